@@ -1,0 +1,44 @@
+"""Which fields a sheet must fill."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from schemewatch.datasets import ENVELOPE
+from schemewatch.functions.cells import position_of
+from schemewatch.functions.text import folded, trimmed
+
+
+def mandatory_rules(field_rules: DataFrame) -> DataFrame:
+    """The lines of the rules sheet that make a field mandatory, cleaned, with each field's error_code.
+
+    A field's code is its place among all mandatory field names, so it is the same in every dataset. The rules
+    are one hand-kept sheet and do not grow with the filings, which is why one window may rank them all.
+    """
+    rules = field_rules.where(folded("rule_text") == "mandatory field").select(
+        "line_no", trimmed("dataset_code").alias("dataset_code"), folded("field_name").alias("field_name")
+    )
+    named = F.col("field_name").isNotNull()
+    place = F.dense_rank().over(Window.partitionBy(named).orderBy("field_name"))
+    return rules.withColumn("error_code", F.when(named, place - 1))
+
+
+def with_requirements(sheets: DataFrame, rules: DataFrame, use_rules: bool = True) -> DataFrame:
+    """Add each sheet's required_fields, their required_positions (0 if absent) and its missing_columns.
+
+    The rules for the sheet's name replace the envelope, which applies if there are none or `use_rules` is off.
+    """
+    in_sheet_order = F.array_sort(F.collect_list(F.struct("line_no", "field_name")))["field_name"]
+    per_dataset = (
+        rules.where(F.col("field_name").isNotNull() & F.lit(use_rules))
+        .groupBy(F.col("dataset_code").alias("sheet_name"))
+        .agg(in_sheet_order.alias("required_fields"))
+    )
+    required = sheets.join(F.broadcast(per_dataset), "sheet_name", "left").withColumn(
+        "required_fields", F.coalesce("required_fields", F.lit(list(ENVELOPE)))
+    )
+    return required.withColumns(
+        {
+            "required_positions": F.transform("required_fields", lambda field: position_of("headers", field)),
+            "missing_columns": F.sort_array(F.array_except("required_fields", "headers")),
+        }
+    )
