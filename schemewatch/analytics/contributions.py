@@ -10,13 +10,13 @@ from schemewatch.operators.batches import (
     ENTITY,
     LOADED,
     PERIOD_KEY,
-    SLICE_KEY,
     all_batch_figures,
     has_period,
+    rows_of_batches,
     standing_rows,
     summarise,
 )
-from schemewatch.operators.skew import piece_by_serial, salted_join, spread_join
+from schemewatch.operators.skew import salted_join
 from schemewatch.register import Register
 from schemewatch.scoring.conduct import punctuality, receipt_day
 from schemewatch.storage.scratch import checkpoint
@@ -57,7 +57,7 @@ def restatements(contributions: DataFrame) -> DataFrame:
     }
     restated = checkpoint(all_batch_figures(batches, measures).where("batches > 1"))
     ends = restated.select(*PERIOD_KEY, F.posexplode("ends").alias("end", LOADED))
-    lines = spread_join(contributions.where("card_no IS NOT NULL"), ends, SLICE_KEY, piece_by_serial("row_id"))
+    lines = rows_of_batches(contributions.where("card_no IS NOT NULL"), ends)
     members = lines.groupBy(*PERIOD_KEY, "card_no").agg(
         F.expr("sum(coalesce(contribution_amount, 0)) FILTER (WHERE end = 0) AS first"),
         F.expr("sum(coalesce(contribution_amount, 0)) FILTER (WHERE end = 1) AS newest"),

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from schemewatch import datasets
 from schemewatch.functions.bands import Ratio
 from schemewatch.functions.parsing import read_date
-from schemewatch.functions.periods import YEAR, month_start
+from schemewatch.functions.periods import CALENDAR_YEARS, LABEL, MONTHS, YEAR, month_number
 from schemewatch.functions.text import loose_key
 from schemewatch.operators.batches import ENTITY, LOADED, all_batch_figures, standing_figures, standing_rows
-from schemewatch.operators.ranking import last_row
+from schemewatch.operators.ranking import consecutive_runs, last_row
 from schemewatch.register import SCHEME, Register
 from schemewatch.scoring.operational import ACCOUNT, account_lines
 
@@ -71,17 +71,14 @@ def unmoved_stretches(accrued_benefits: DataFrame) -> DataFrame:
     account = [ENTITY, *ACCOUNT]
     monthly = (
         account_lines(standing_rows(accrued_benefits))
-        .withColumn("month", month_start())
-        .where("month IS NOT NULL")
-        .groupBy(*account, "month")
+        .where(F.col(YEAR).between(*CALENDAR_YEARS) & F.col(LABEL).isin(MONTHS))
+        .groupBy(*account, (F.col(YEAR) * 12 + month_number() - 1).alias("month"))
         .agg(F.sum("account_total").cast("decimal(38,6)").alias("account_total"))
         .where("account_total != 0")
     )
-    # Among an account's months with one total, a month minus its rank stays the same while the months are consecutive.
-    rank = F.row_number().over(Window.partitionBy(*account, "account_total").orderBy("month"))
-    stretches = (
-        monthly.withColumn("stretch", F.add_months("month", -rank))
-        .groupBy(*account, "account_total", "stretch")
-        .agg(F.min("month").alias("first_month"), F.max("month").alias("last_month"), F.count("*").cast("int").alias("month_count"))
+    return consecutive_runs(monthly, [*account, "account_total"], "month").selectExpr(
+        *account,
+        *(f"make_date({end} DIV 12, {end} % 12 + 1, 1) AS {end}_month" for end in ("first", "last")),
+        "int(last - first + 1) AS month_count",
+        "account_total",
     )
-    return stretches.where("month_count >= 2").select(*account, "first_month", "last_month", "month_count", "account_total")

@@ -49,12 +49,16 @@ def layout_of(sheet: Column) -> list[Column]:
     return [clean_headers(headers).alias("headers"), F.size(headers).alias("width")]
 
 
-def dataset_sheets(submissions: DataFrame, *carried: Column | str) -> DataFrame:
-    """One row per dataset sheet of the opened workbooks: key, sheet_name, headers, width and any carried columns."""
-    tabs = submissions.where(is_opened()).select("*", F.posexplode("sheets").alias("tab", "sheet"))
-    return tabs.where(is_dataset_sheet(F.col("sheet"))).select(
-        "submission_id", (F.col("tab") + 1).alias("sheet_no"), "sheet.sheet_name", *layout_of(F.col("sheet")), *carried
-    )
+def dataset_sheets(submissions: DataFrame, *carried: str, by_key: bool = True) -> DataFrame:
+    """One row per dataset sheet of the opened workbooks: key, sheet_name, headers, width and any carried columns.
+
+    Sheets are nearly always joined by their key next, so `by_key` does that shuffle before the headers are
+    cleaned: headers compress so well that the scan has too few tasks for that work.
+    """
+    tabs = submissions.where(is_opened()).select("submission_id", *carried, F.posexplode("sheets").alias("tab", "sheet"))
+    sheets = tabs.where(is_dataset_sheet(F.col("sheet"))).withColumn("sheet_no", F.col("tab") + 1)
+    sheets = sheets.repartition(*SHEET_KEY) if by_key else sheets
+    return sheets.select(*SHEET_KEY, "sheet.sheet_name", *layout_of(F.col("sheet")), *carried)
 
 
 def rows_of(sheets: DataFrame, sheet_rows: DataFrame) -> DataFrame:

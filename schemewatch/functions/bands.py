@@ -4,7 +4,7 @@ import operator
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from decimal import Decimal
-from functools import reduce
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -27,16 +27,20 @@ class Ratio:
     denominator: Column
     times: int = 1
 
-    @property
+    @cached_property
     def value(self) -> Column:
         """The quotient as a double; null if a part is null or the denominator is 0."""
         return F.try_divide(self.numerator.cast("double"), self.denominator.cast("double")) * self.times
 
+    @cached_property
+    def _over_positive(self) -> tuple[Column, Column]:
+        top, bottom = self.numerator.cast(_EXACT), self.denominator.cast(_EXACT)
+        return F.when(bottom > 0, top).when(bottom < 0, -top), F.abs(bottom)
+
     def meets(self, compare: Comparison, bound: Decimal) -> Column:
         """Compare with a threshold by cross-multiplying; null where `value` is."""
-        top, bottom = self.numerator.cast(_EXACT), self.denominator.cast(_EXACT)
-        signed_top = F.when(bottom > 0, top).when(bottom < 0, -top)
-        return compare(signed_top, F.abs(bottom) * F.lit(bound / self.times))
+        top, bottom = self._over_positive
+        return compare(top, bottom * F.lit(bound / self.times))
 
 
 class Band(NamedTuple):

@@ -1,22 +1,23 @@
 """Reading numbers and dates from the text that filers type. Whatever does not fit becomes null."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DecimalType, LongType, StringType
+from pyspark.sql.types import DataType, DateType, DecimalType, LongType
 
-from schemewatch.functions.text import as_column, trimmed
+from schemewatch.functions.text import as_column
 
 AMOUNT = DecimalType(24, 6)
 
 # `\z` rather than `$`, which would let a trailing line break through.
-_NUMBER = r"^-?[0-9]{1,17}(\.[0-9]+)?\z"
+_NUMBER = r"^\p{IsWhite_Space}*(-?[0-9]{1,17}(\.[0-9]+)?)\p{IsWhite_Space}*\z"
 _DAY_MONTH_YEAR = r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 
 
 def read_amount(text: Column | str) -> Column:
     """A plain decimal number, rounded to six places. Thousands separators and exponents are refused."""
-    digits = trimmed(text)
-    return F.when(digits.rlike(_NUMBER), digits.try_cast(AMOUNT))
+    return F.nullif(F.regexp_extract(text, _NUMBER, 1), F.lit("")).cast(AMOUNT)
 
 
 def read_whole_number(text: Column | str) -> Column:
@@ -39,9 +40,9 @@ def days_between(earlier: Column | str, later: Column | str) -> Column:
     return F.datediff(read_date(later), read_date(earlier))
 
 
-def read_as(text: Column, data_type: DataType) -> Column:
-    """Convert cell text to one of the types a return can declare."""
-    readers = {StringType(): as_column, LongType(): read_whole_number, AMOUNT: read_amount, DateType(): read_date}
+def reader_for(data_type: DataType) -> Callable[[Column], Column]:
+    """The function that converts cell text to one of the types, other than text, that a return can declare."""
+    readers = {LongType(): read_whole_number, AMOUNT: read_amount, DateType(): read_date}
     if data_type not in readers:
         raise ValueError(f"cells cannot be read as {data_type.simpleString()}")
-    return readers[data_type](text)
+    return readers[data_type]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from schemewatch.functions.periods import LABEL, YEAR, Grain
 from schemewatch.operators.ranking import last_row
-from schemewatch.operators.skew import PIECE, piece_by_serial
+from schemewatch.operators.skew import lookup_join, piece_by_serial
 
 ENTITY = "entity_id"
 LOADED = "time_added_to_db"
@@ -75,10 +75,14 @@ def all_batch_figures(rows: DataFrame, measures: Mapping[str, Column], by: Seque
 def standing_rows(rows: DataFrame) -> DataFrame:
     """The standing rows themselves, for work that goes below the period, such as per member.
 
-    Rows are matched against the superseded batches, which are far fewer than the standing ones, piece by piece.
+    Rows are matched against the superseded batches, which are far fewer than the standing ones.
     """
-    rows = rows.where(has_period()).withColumn(PIECE, piece_by_serial("row_id"))
-    keys = [*SLICE_KEY, PIECE]
-    pieces = rows.select(keys).distinct().withColumn("newest", F.max(LOADED).over(Window.partitionBy(PERIOD_KEY)))
-    superseded = pieces.where(F.col(LOADED) < F.col("newest")).select(keys)
-    return rows.join(superseded, keys, "left_anti").drop(PIECE)
+    rows = rows.where(has_period())
+    batches = rows.select(SLICE_KEY).distinct().withColumn("newest", F.max(LOADED).over(Window.partitionBy(PERIOD_KEY)))
+    superseded = batches.where(F.col(LOADED) < F.col("newest")).select(SLICE_KEY)
+    return rows_of_batches(rows, superseded, "left_anti")
+
+
+def rows_of_batches(rows: DataFrame, batches: DataFrame, how: str = "inner") -> DataFrame:
+    """Join staged rows to chosen batches, which are named by entity, period and load time."""
+    return lookup_join(rows, batches, SLICE_KEY, piece_by_serial("row_id"), how)

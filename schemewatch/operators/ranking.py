@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from schemewatch.storage.scratch import checkpoint
@@ -42,6 +42,27 @@ def numbered(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -
     return ranges.withColumn(name, range_start + F.col(name).bitwiseAND(2**_POSITION_BITS - 1))
 
 
+def consecutive_runs(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
+    """`first` and `last` of each group's longest runs of two or more consecutive whole numbers.
+
+    Numbers are first packed into 64-bit masks by a hash aggregation. Masks that neither hold two neighbours nor
+    touch an edge are dropped, so where runs are rare, little is left for the sort that a window needs.
+    """
+    masks = rows.groupBy(*keys, F.expr(f"shiftright({number}, 6) AS block")).agg(
+        F.expr(f"bit_or(shiftleft(1L, int({number} & 63))) AS mask")
+    )
+    candidates = (
+        masks.where("mask & (shiftleft(mask, 1) | 1) != 0 OR mask < 0")
+        .selectExpr("*", "explode(sequence(0, 63)) AS bit")
+        .where("getbit(mask, bit) = 1")
+        .selectExpr(*keys, "block * 64 + bit AS number")
+    )
+    # A number minus its rank stays the same for as long as the numbers are consecutive.
+    run = F.col("number") - F.row_number().over(Window.partitionBy(*keys).orderBy("number"))
+    runs = candidates.withColumn("run", run).groupBy(*keys, "run")
+    return runs.agg(F.min("number").alias("first"), F.max("number").alias("last")).where("last > first").drop("run")
+
+
 def highest(rows: DataFrame, column: str, default=None):
     """The greatest value of a column, or `default` if there is none."""
     value = rows.agg(F.max(column)).first()[0]

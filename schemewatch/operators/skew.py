@@ -1,7 +1,6 @@
 """Joins and group totals that stay balanced when one key holds a large share of all rows.
 
-A key's rows are cut into pieces, and the piece joins the key in every shuffle. Unlike plain salting, the other
-side is repeated only for the pieces that exist, so the many small keys cost nothing extra.
+A key's rows are cut into pieces, and the piece joins the key in every shuffle.
 """
 
 from collections.abc import Callable, Sequence
@@ -9,9 +8,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from schemewatch.storage.scratch import checkpoint
+
 PIECE = "piece"
 MAX_PIECES = 1024
 SALTS = 16
+BROADCAST_BYTES = 32 * 2**20
 
 
 def piece_by_hash(column: Column | str) -> Column:
@@ -20,12 +22,15 @@ def piece_by_hash(column: Column | str) -> Column:
 
 
 def piece_by_serial(serial: Column | str) -> Column:
-    """Keep runs of about a thousand serial numbers together: a small load is one piece, a huge one is many."""
+    """Keep runs of about a thousand serial numbers together: a small sheet is one piece, a huge one is many."""
     return piece_by_hash(F.shiftright(serial, 10))
 
 
 def join_by_piece(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows`, which have a PIECE column, to a lookup of any size. `how` is inner, left, semi or anti."""
+    """An inner, left, semi or anti join of rows that have a PIECE column to a lookup of any size.
+
+    Unlike plain salting, the lookup is repeated only for the pieces that exist, so small keys cost nothing extra.
+    """
     repeated = rows.select(*on, PIECE).distinct().join(lookup, list(on))
     return rows.join(repeated, [*on, PIECE], how)
 
@@ -35,6 +40,38 @@ def spread_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], piece: Co
     return join_by_piece(rows.withColumn(PIECE, piece), lookup, on, how).drop(PIECE)
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], by: str, how: str = "inner") -> DataFrame:
+    """As `spread_join`, for rows that are too costly to go through twice and a lookup much smaller than they are.
+
+    The lookup is repeated SALTS times, and `by` picks each row's copy.
+    """
+    salted = rows.withColumn(PIECE, F.pmod(F.xxhash64(by), F.lit(SALTS)))
+    repeated = lookup.withColumn(PIECE, F.explode(F.expr(f"sequence(0L, {SALTS - 1}L)")))
+    return salted.join(repeated, [*on, PIECE], how).drop(PIECE)
+
+
+def _fits_broadcast(frame: DataFrame) -> bool:
+    """Measure a frame: its values as text, plus a word per column. A session that forbids broadcasts is obeyed."""
+    if frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    size = frame.selectExpr(f"sum(octet_length(string(struct(*))) + {8 * len(frame.columns)})").first()[0]
+    return (size or 0) <= BROADCAST_BYTES
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], piece: Column | None = None, how: str = "inner"
+) -> DataFrame:
+    """Join one of the large tables to a lookup, without shuffling the table if that can be avoided.
+
+    The lookup is computed at once and measured. If it is small it is broadcast; adaptive execution would make the
+    same choice, but only after it had shuffled the table. Otherwise both are shuffled, by `piece` if keys repeat.
+    """
+    lookup = checkpoint(lookup)
+    if _fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return rows.join(lookup, list(on), how) if piece is None else spread_join(rows, lookup, on, piece, how)
+
+
 def with_group_value(
     rows: DataFrame,
     keys: Sequence[str],
@@ -51,13 +88,3 @@ def with_group_value(
     per_piece = rows.groupBy(*keys, PIECE).agg(combine(value).alias(name))
     per_group = per_piece.withColumn(name, combine(name).over(Window.partitionBy(*keys)))
     return rows.join(per_group, [*keys, PIECE], "left").drop(PIECE)
-
-
-def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], by: str, how: str = "inner") -> DataFrame:
-    """As `spread_join`, for rows that are too costly to go through twice and a lookup much smaller than they are.
-
-    The lookup is repeated SALTS times, and `by` picks each row's copy.
-    """
-    salted = rows.withColumn(PIECE, F.pmod(F.xxhash64(by), F.lit(SALTS)))
-    repeated = lookup.withColumn(PIECE, F.explode(F.expr(f"sequence(0L, {SALTS - 1}L)")))
-    return salted.join(repeated, [*on, PIECE], how).drop(PIECE)

@@ -46,11 +46,3 @@ def flat_map(
             yield pa.RecordBatch.from_pylist(pending, arrow_schema)
 
     return rows.select(*keep, F.struct(*arguments).alias("arguments")).mapInArrow(expand_batches, struct)
-
-
-def shared_out(rows: DataFrame, key: str = "file_path") -> DataFrame:
-    """Spread rows that each stand for much work over all cores.
-
-    Left to itself Spark would size the tasks by bytes, which says little about a path or a compressed file.
-    """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)

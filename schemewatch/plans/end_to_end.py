@@ -5,15 +5,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from schemewatch.mart.latest import merge_scores
 from schemewatch.mart.star import LoadLabel
 from schemewatch.operators.frames import run_together
-from schemewatch.plans.calculate import calculate, stored_results
+from schemewatch.plans.calculate import calculate
 from schemewatch.plans.intake import copied_register, copy_register, load_rules, take_in
-from schemewatch.plans.publish import publish, published_facts
+from schemewatch.plans.publish import publish_calculations, published_facts
 from schemewatch.plans.setup import create_tables, load_business_dimensions
-from schemewatch.plans.stage import stage
-from schemewatch.plans.validate import validate
+from schemewatch.plans.stage import validate_and_stage
+from schemewatch.plans.validate import DEFAULT_OPTIONS, ValidationOptions
 from schemewatch.scoring.indicator import Indicator
 from schemewatch.sources.inbox import Inbox
 from schemewatch.staging.declarations import Declarations
@@ -26,6 +25,7 @@ def run_all(
     inbox: Inbox,
     field_rules: DataFrame,
     register_tables: Mapping[str, DataFrame],
+    options: ValidationOptions = DEFAULT_OPTIONS,
     declarations: Declarations | None = None,
     indicators: Sequence[Indicator] | None = None,
     label: LoadLabel = "Valid",
@@ -45,10 +45,7 @@ def run_all(
         ],
     )
     filings, register = warehouse.filings(run), copied_register(warehouse, run)
-
-    def fill_stage() -> None:
-        validate(warehouse, run, filings, register)
-        stage(warehouse, run, filings.sheet_rows, declarations)
+    fill_stage = partial(validate_and_stage, warehouse, run, filings, register, options, declarations)
 
     def prepare_business_layer() -> None:
         create_tables(warehouse, run)
@@ -56,9 +53,5 @@ def run_all(
 
     run_together(spark, [fill_stage, prepare_business_layer])
     calculate(warehouse, run, warehouse.scoring_inputs(register), indicators)
-    results = stored_results(warehouse, [run.id])
-    run_together(
-        spark,
-        [partial(publish, warehouse, run, results, register, label), partial(merge_scores, warehouse.business.latest_scores, results)],
-    )
+    publish_calculations(warehouse, run, register, label)
     return published_facts(warehouse)

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from schemewatch.functions.periods import moment
 from schemewatch.mart import star
+from schemewatch.mart.latest import merge_scores
 from schemewatch.operators.frames import run_together, union_all
+from schemewatch.plans.calculate import stored_results
 from schemewatch.plans.setup import seeding_steps
 from schemewatch.register import Register
 from schemewatch.warehouse import Mart, Run, Warehouse
@@ -46,6 +48,24 @@ def publish(warehouse: Warehouse, run: Run, results: DataFrame, register: Regist
     run_together(warehouse.spark, [parameters, *(partial(table.insert_absent, rows, run.id) for table, rows in offers)])
 
 
+def publish_calculations(warehouse: Warehouse, run: Run, register: Register, label: star.LoadLabel = "Valid") -> None:
+    """Publish every finished calculation of the warehouse that is not yet in the mart, and merge its scores.
+
+    Usually that is just this run's, so the work does not grow with the history. Each is published under the id of
+    the run that calculated it, which lets a later run complete what an earlier one left half published.
+    """
+    finished = set.intersection(*(set(table.loads()) for table in warehouse.business.results.values()))
+    pending = warehouse.business.calculations.read(finished - set(warehouse.mart.published.loads()))
+    for calculation in pending.orderBy("calculation_id").collect():
+        results = stored_results(warehouse, [calculation.run_id])
+        steps = [
+            partial(publish, warehouse, Run(calculation.run_id, run.clock), results, register, label),
+            partial(merge_scores, warehouse.business.latest_scores, results),
+        ]
+        run_together(warehouse.spark, steps)
+        warehouse.mart.published.append(warehouse.business.calculations.read([calculation.run_id]), calculation.run_id)
+
+
 def published_facts(warehouse: Warehouse) -> DataFrame:
     """The three fact tables as one, with the fact_table that each row is in."""
     tables = warehouse.mart.facts.items()

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schemewatch.functions.periods import LABEL, YEAR
-from schemewatch.operators.frames import as_struct, empty_frame, run_together, union_all
+from schemewatch.operators.frames import as_struct, run_together, union_all
 from schemewatch.operators.ranking import highest
 from schemewatch.plans import calculate, intake, publish, setup
 from schemewatch.plans.end_to_end import run_all
-from schemewatch.plans.stage import stage
-from schemewatch.plans.validate import rework, validate
+from schemewatch.plans.stage import stage, validate_and_stage
+from schemewatch.plans.validate import rework, route_workbooks, validate
 from schemewatch.register import APPOINTMENT_SCHEMA
 from schemewatch.scoring.assessment import standard_indicators
 from schemewatch.scoring.queries import REPORTING_PERIOD
@@ -20,35 +20,31 @@ from schemewatch.sources.register_tables import unstacked
 from schemewatch.warehouse import Run, Warehouse
 
 
-def _validated(extract: Extract) -> tuple[Warehouse, Run]:
-    warehouse, run = Warehouse.scratch(extract.spark), Run("1")
+def _warehouse_with_rules(extract: Extract) -> Warehouse:
+    warehouse = Warehouse.scratch(extract.spark)
     intake.load_rules(warehouse, extract.table("field_rules"))
-    validate(warehouse, run, extract.filings, extract.register)
-    return warehouse, run
-
-
-def _staged(extract: Extract) -> Warehouse:
-    warehouse, run = _validated(extract)
-    stage(warehouse, run, extract.filings.sheet_rows)
     return warehouse
 
 
 def load_mandatory_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mandatory-field rules of the rules sheet, each with its field's error code."""
-    warehouse = Warehouse.scratch(spark)
-    intake.load_rules(warehouse, Extract(spark, data_dir).table("field_rules"))
-    return warehouse.rules.current()
+    return _warehouse_with_rules(Extract(spark, data_dir)).rules.current()
 
 
 def prevalidate_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status of every submitted workbook, with the area and the name it was routed to."""
-    warehouse, _ = _validated(Extract(spark, data_dir))
+    extract = Extract(spark, data_dir)
+    warehouse = _warehouse_with_rules(extract)
+    validate(warehouse, Run("1"), extract.filings, extract.register)
     return warehouse.validated.read().select("submission_id", "file_name", "status", "status_code", "area", "routed_name")
 
 
 def stage_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What staging made of each valid workbook, with the tables that hold its rows and their number."""
-    warehouse = _staged(Extract(spark, data_dir))
+    extract, run = Extract(spark, data_dir), Run("1")
+    warehouse = _warehouse_with_rules(extract)
+    route_workbooks(warehouse, run, extract.filings, extract.register)
+    stage(warehouse, run, extract.filings.sheet_rows)
     per_table = warehouse.stage.origins().groupBy("submission_id", "table_name").count()
     outcomes = warehouse.staged.read().join(per_table, "submission_id", "left")
     return outcomes.groupBy("submission_id", "status", "status_code", "area").agg(
@@ -58,14 +54,17 @@ def stage_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def master_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """One audit trail per workbook, through validation and staging."""
-    log = _staged(Extract(spark, data_dir)).master_log.read()
-    return log.drop("run_id", "current_path", "validated_at", "staged_at")
+    extract = Extract(spark, data_dir)
+    warehouse = _warehouse_with_rules(extract)
+    validate_and_stage(warehouse, Run("1"), extract.filings, extract.register)
+    return warehouse.master_log.read().drop("run_id", "current_path", "validated_at", "staged_at")
 
 
 def rework_invalid_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the invalid workbooks as prepared for correction, with their gaps and the columns added."""
-    extract = Extract(spark, data_dir)
-    warehouse, run = _validated(extract)
+    extract, run = Extract(spark, data_dir), Run("1")
+    warehouse = _warehouse_with_rules(extract)
+    route_workbooks(warehouse, run, extract.filings, extract.register)
     rework(warehouse, run, extract.filings.sheet_rows)
     return warehouse.upload.read().select("submission_id", "row_no", "dataset_code", "null_values", "added_columns")
 

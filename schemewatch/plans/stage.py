@@ -6,11 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from schemewatch.filings import dataset_sheets
+from schemewatch.filings import Filings, dataset_sheets
 from schemewatch.operators.batches import LOADED
 from schemewatch.operators.frames import run_together
 from schemewatch.operators.ranking import highest
 from schemewatch.plans.audit import log_entries, logging_steps, merged_logs
+from schemewatch.plans.validate import DEFAULT_OPTIONS, ValidationOptions, report_outcomes, route_workbooks
+from schemewatch.register import Register
 from schemewatch.staging.declarations import Declarations
 from schemewatch.staging.stage import stamped
 from schemewatch.validation import outcomes
@@ -68,3 +70,22 @@ def stage(
             *logging_steps(warehouse, run, warehouse.master_log, merged, "master_log" if export_logs else None),
         ],
     )
+
+
+def validate_and_stage(
+    warehouse: Warehouse,
+    run: Run,
+    filings: Filings,
+    register: Register,
+    options: ValidationOptions = DEFAULT_OPTIONS,
+    declarations: Declarations | None = None,
+) -> None:
+    """Both jobs. The valid workbooks are staged while the reports for the rejected ones are being written."""
+    route_workbooks(warehouse, run, filings, register, options)
+    run_together(
+        warehouse.spark,
+        [
+            partial(stage, warehouse, run, filings.sheet_rows, declarations, options.export_logs),
+            partial(report_outcomes, warehouse, run, filings.sheet_rows, register, options),
+        ],
+    )

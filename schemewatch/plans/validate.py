@@ -1,5 +1,7 @@
 """The validation job, and the job that prepares its rejects for correction."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,17 @@ from schemewatch.validation.rules import with_requirements
 from schemewatch.warehouse import Run, Warehouse
 
 
+class ValidationOptions(NamedTuple):
+    """Without `use_rules` only the envelope is required. `report_pattern` limits the reports to matching file names."""
+
+    use_rules: bool = True
+    report_pattern: str | None = None
+    export_logs: bool = True
+
+
+DEFAULT_OPTIONS = ValidationOptions()
+
+
 def _folder_name(text: str) -> Column:
     """Text from a filer, made safe as a folder name on any file system."""
     return F.substring(F.url_encode(text), 1, 64)
@@ -46,46 +59,50 @@ def error_report(warehouse: Warehouse, run: Run, submission_id: int, sheet_no: i
     return rows.orderBy("row_no").select(*cells, *(F.col(name).alias(name.upper()) for name in ("error_code", "error_description")))
 
 
-def _explain_rejections(routed: DataFrame, sheet_rows: DataFrame, rules: DataFrame, register: Register, use_rules: bool) -> DataFrame:
-    def failing(outcome: outcomes.Outcome, sheet_numbers: str) -> DataFrame:
-        sheets = dataset_sheets(routed.where(outcome.applies()), sheet_numbers)
-        return sheets.where(F.array_contains(sheet_numbers, F.col("sheet_no"))).drop(sheet_numbers)
-
-    incomplete = with_requirements(failing(outcomes.MISSING_FIELDS, "sheets_missing_fields"), rules, use_rules)
-    misnamed = failing(outcomes.WRONG_ENTITY, "sheets_with_wrong_entity")
-    return union_all([missing_field_rows(incomplete, sheet_rows, rules), entity_error_rows(misnamed, sheet_rows, register)])
+def route_workbooks(
+    warehouse: Warehouse, run: Run, filings: Filings, register: Register, options: ValidationOptions = DEFAULT_OPTIONS
+) -> None:
+    """Store each workbook's record in the run's VALID, INVALID or RESUBMISSION area. Staging takes over the first."""
+    if options.use_rules and not warehouse.rules.loads():
+        raise LookupError("no mandatory-field rules have been loaded")
+    if not warehouse.validated.has(run.id):
+        routed = gate(filings, warehouse.rules.current(), register, warehouse.ledger.read(), options.use_rules)
+        warehouse.validated.append(routed, run.id)
 
 
-def validate(
-    warehouse: Warehouse,
-    run: Run,
-    filings: Filings,
-    register: Register,
-    use_rules: bool = True,
-    report_pattern: str | None = None,
-    export_logs: bool = True,
+def report_outcomes(
+    warehouse: Warehouse, run: Run, sheet_rows: DataFrame, register: Register, options: ValidationOptions = DEFAULT_OPTIONS
 ) -> None:
-    """Pass workbooks through the gate, explain the rejections row by row and log the run.
+    """Explain the run's rejections row by row, and log all its workbooks."""
+    routed, rules = warehouse.validated.read([run.id]), warehouse.rules.current()
 
-    Each workbook's record goes to the run's VALID, INVALID or RESUBMISSION area; staging takes over the first.
-    Without `use_rules` only the envelope is required. `report_pattern` limits the reports to matching file names.
-    """
-    if use_rules and not warehouse.rules.loads():
-        raise LookupError("no mandatory-field rules have been loaded")
-    rules = warehouse.rules.current()
-    if not warehouse.validated.has(run.id):
-        warehouse.validated.append(gate(filings, rules, register, warehouse.ledger.read(), use_rules), run.id)
-    routed = warehouse.validated.read([run.id])
+    def failing(outcome: outcomes.Outcome, sheet_numbers: str) -> DataFrame:
+        sheets = dataset_sheets(named_like(routed.where(outcome.applies()), options.report_pattern), sheet_numbers)
+        return sheets.where(F.array_contains(sheet_numbers, F.col("sheet_no")))
+
+    def missing_fields() -> DataFrame:
+        sheets = with_requirements(failing(outcomes.MISSING_FIELDS, "sheets_missing_fields"), rules, options.use_rules)
+        return missing_field_rows(sheets, sheet_rows, rules)
+
+    def wrong_entities() -> DataFrame:
+        return entity_error_rows(failing(outcomes.WRONG_ENTITY, "sheets_with_wrong_entity"), sheet_rows, register)
 
     def explain() -> None:
-        reported = named_like(routed, report_pattern)
-        write_error_reports(warehouse, run, _explain_rejections(reported, filings.sheet_rows, rules, register, use_rules))
+        write_error_reports(warehouse, run, union_all(run_together(warehouse.spark, [missing_fields, wrong_entities])))
 
-    export_as = "validation_log" if export_logs else None
+    export_as = "validation_log" if options.export_logs else None
     logging = logging_steps(warehouse, run, warehouse.validation_log, log_entries(routed, run), export_as)
     run_together(warehouse.spark, [explain, *logging])
 
 
+def validate(
+    warehouse: Warehouse, run: Run, filings: Filings, register: Register, options: ValidationOptions = DEFAULT_OPTIONS
+) -> None:
+    """Pass workbooks through the gate, explain the rejections and log the run."""
+    route_workbooks(warehouse, run, filings, register, options)
+    report_outcomes(warehouse, run, filings.sheet_rows, register, options)
+
+
 def rework(warehouse: Warehouse, run: Run, sheet_rows: DataFrame) -> None:
     """Write the workbooks that the run found INVALID to the upload folder, by dataset, ready to be completed."""
     rejected = warehouse.validated.read([run.id]).where(outcomes.MISSING_FIELDS.applies() | outcomes.WRONG_ENTITY.applies())

@@ -13,10 +13,10 @@ from schemewatch.operators.batches import (
     SLICE_KEY,
     all_batch_figures,
     first_loaded,
+    rows_of_batches,
     standing_figures,
     summarise,
 )
-from schemewatch.operators.skew import piece_by_serial, spread_join
 from schemewatch.register import TRUSTEE
 from schemewatch.scoring.indicator import Indicator, Inputs, attach, from_standing_rows
 
@@ -80,7 +80,7 @@ def _with_unmoved_accounts(slices: DataFrame, inputs: Inputs) -> DataFrame:
     batches = attach(slices, newest, previous_year, previous_label).where("previous_load IS NOT NULL")
     batches = batches.select(ENTITY, F.col(YEAR).alias("slice_year"), F.col(LABEL).alias("slice_label"), F.inline(compared))
     accounts = (
-        account_lines(spread_join(rows, batches, SLICE_KEY, piece_by_serial("row_id")))
+        account_lines(rows_of_batches(rows, batches))
         .groupBy(ENTITY, F.col("slice_year").alias(YEAR), F.col("slice_label").alias(LABEL), *ACCOUNT)
         .agg(
             F.expr("sum(account_total) FILTER (WHERE is_previous) AS before"),

@@ -80,7 +80,8 @@ def allocation_limits(caps: Mapping[str, Decimal] = ALLOCATION_CAPS) -> Indicato
     """Asset classes that take more than their permitted share of assets."""
     total = F.col("total_aum")
     above_cap = (Ratio(F.col(asset_class), total).meets(gt, cap) for asset_class, cap in caps.items())
-    breaches = F.when(allocation_is_complete(), how_many(above_cap))
+    # Counted in an array, since seven exact comparisons in a row generate a method too long for the JIT.
+    breaches = F.when(allocation_is_complete(), F.size(F.filter(F.array(*above_cap), lambda breach: breach)))
     return Indicator(
         number=10,
         dataset=datasets.PORTFOLIO,

@@ -175,6 +175,11 @@ def member_account_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_statistics(Extract(spark, data_dir), statistics.MEMBER_ACCOUNTS)
 
 
+def standing_member_account_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As `member_account_statistics`, but a corrected sheet replaces the earlier one instead of adding to it."""
+    return current_statistics(Extract(spark, data_dir), statistics.MEMBER_ACCOUNTS, standing_only=True)
+
+
 def financial_statement_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scheme's income, fees, liabilities and net assets for its current period."""
     return current_statistics(Extract(spark, data_dir), statistics.FINANCIAL_STATEMENTS)
@@ -211,6 +216,20 @@ def backfill_portfolio_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_history(Extract(spark, data_dir), indicators)
 
 
+def backfill_operational_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The indicators on contributions, accounts and payments, 1 and 17 to 22, for every period on file."""
+    indicators = [
+        conduct.late_contributions(),
+        operational.suspense_balance(),
+        operational.transfer_delay(),
+        operational.uncredited_returns(),
+        operational.payment_delay(),
+        operational.unknown_beneficiaries(),
+        operational.unclaimed_benefits(),
+    ]
+    return score_history(Extract(spark, data_dir), indicators)
+
+
 def current_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entity's newest batch and current period in every dataset."""
     return newest_batches(Extract(spark, data_dir).envelopes())

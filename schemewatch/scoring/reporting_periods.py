@@ -10,6 +10,7 @@ from schemewatch.functions.periods import LABEL, MONTHS, YEAR, month_number, mon
 from schemewatch.operators.batches import ENTITY, LOADED, summarise
 from schemewatch.operators.skew import salted_join
 from schemewatch.register import SCHEME, Register
+from schemewatch.storage.scratch import checkpoint
 
 MONTHLY_DATASETS = (datasets.PORTFOLIO, datasets.HOLDINGS, datasets.CONTRIBUTIONS, datasets.ACCRUED_BENEFITS)
 
@@ -37,13 +38,13 @@ def missing_returns(envelopes: DataFrame, register: Register, monthly: Sequence[
     A month is due once anyone has filed for it. A year's months are kept as twelve bits, so only the gaps are
     ever spelled out as rows.
     """
-    rows = envelopes.where(F.col("dataset").isin(*monthly) & F.col(YEAR).isNotNull() & F.col(LABEL).isin(MONTHS))
-    months = rows.withColumn("month", month_number())
-    filed = months.groupBy(ENTITY, "dataset", YEAR).agg(F.expr("bit_or(shiftleft(1, month - 1)) AS filed"))
+    months = envelopes.where(F.col("dataset").isin(*monthly)).withColumn("month", month_number())
+    years = months.groupBy(ENTITY, "dataset", YEAR).agg(F.expr("bit_or(shiftleft(1, month - 1)) AS filed"))
+    filed = checkpoint(years.dropna())
     due = filed.groupBy("dataset", YEAR).agg(F.bit_or("filed").alias("due"))
     schemes = register.with_providers(register.registered(SCHEME))
     duties = schemes.select(ENTITY, "trustee_id", F.explode(F.lit(list(monthly))).alias("dataset"))
-    years = salted_join(duties, due, ["dataset"], by=ENTITY).join(filed, [ENTITY, "dataset", YEAR], "left")
-    owing = years.withColumn("owed", F.expr("due & ~coalesce(filed, 0)")).where("owed != 0")
+    expected = salted_join(duties, due, ["dataset"], by=ENTITY).join(filed, [ENTITY, "dataset", YEAR], "left")
+    owing = expected.withColumn("owed", F.expr("due & ~coalesce(filed, 0)")).where("owed != 0")
     gaps = owing.select("*", F.posexplode(F.lit(MONTHS)).alias("bit", LABEL)).where("getbit(owed, bit) = 1")
     return gaps.select(ENTITY, "dataset", YEAR, LABEL, "trustee_id")

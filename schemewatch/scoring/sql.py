@@ -14,22 +14,23 @@ from schemewatch.functions.sql import (
     standing,
 )
 
-_LAST_LOADED_FIRST = "ORDER BY time_added_to_db DESC, row_id DESC"
+_LAST_FIRST = "ORDER BY time_added_to_db DESC, row_id DESC"
 _FIRST_MONTH = f"{MONTHS}[3 * right(s.referenceperiod, 1)::INT - 2]"
 _NONE_ALLOWED = "CASE WHEN metric = 0 THEN 1 ELSE 4 END"
+_BATCH_AND_PERIOD = "(time_added_to_db, referenceperiodyear, referenceperiod)"
+_IS_CURRENT = f"""
+    {_BATCH_AND_PERIOD} IS NOT DISTINCT FROM first({_BATCH_AND_PERIOD}) OVER (PARTITION BY entity_id {_LAST_FIRST})"""
+_IS_STANDING = f"time_added_to_db = max(time_added_to_db) OVER (PARTITION BY {PERIOD_KEY})"
 
 
-def _slice(dataset: str, period: str = "referenceperiod", kind: str = "scheme", every_period: bool = False) -> str:
+def _slice(dataset: str, period: str = "referenceperiod", kind: str = "scheme") -> str:
     """The rows that are scored, with their period as referenceperiod and their own label as filed_label."""
-    newest = f"time_added_to_db = max(time_added_to_db) OVER (PARTITION BY {PERIOD_KEY})"
-    batch_and_period = "(time_added_to_db, referenceperiodyear, referenceperiod)"
-    last = f"{batch_and_period} IS NOT DISTINCT FROM first({batch_and_period}) OVER (PARTITION BY entity_id {_LAST_LOADED_FIRST})"
     return f"""
     WITH slice AS (
         SELECT * FROM (
             SELECT * FROM (
                 SELECT * REPLACE ({period} AS referenceperiod), referenceperiod AS filed_label FROM {returns(dataset)}
-            ) QUALIFY {newest if every_period else last}
+            ) QUALIFY {_IS_CURRENT}
         )
         WHERE referenceperiodyear IS NOT NULL AND referenceperiod IS NOT NULL AND entity_id IN {codes(kind)}
     )"""
@@ -61,7 +62,9 @@ def _nulls(columns: str) -> str:
     return " + ".join(f"({column} IS NULL)::INT" for column in columns.split())
 
 
-_UNPAID = _quotient(
+LATE_CONTRIBUTIONS = _slice("0404") + _aggregate(f"max(day({date('contributions_receipt_date')}))::INT", _up_to(14))
+
+UNPAID_CONTRIBUTIONS = _slice("0601", quarter()) + _quotient(
     f"""
     SELECT {PERIOD_KEY}, CASE WHEN employers = 0 THEN 0 ELSE complaints END AS n, greatest(employers, 1) AS d
     FROM (
@@ -76,13 +79,19 @@ _UNPAID = _quotient(
     )""",
     {"= 0": 1, "<= 0.1": 4, "< 0.3": 2},
 )
-_COMMUNICATION = _aggregate("count(*) FILTER (type_of_complaint = 'Lack of communication')", _up_to(4, 10, 20))
-_INACCURACY = _aggregate("count(*) FILTER (type_of_complaint = 'Inaccurate information to scheme members')")
-_RETIREES = _aggregate(
+
+MIS_SELLING = _slice("0602", quarter()) + _aggregate("count(*) FILTER (review_status = 'Misleading')")
+
+POOR_COMMUNICATION = _slice("0601", quarter()) + _aggregate("count(*) FILTER (type_of_complaint = 'Lack of communication')", _up_to(4, 10, 20))
+
+INACCURATE_INFORMATION = _slice("0601", quarter()) + _aggregate("count(*) FILTER (type_of_complaint = 'Inaccurate information to scheme members')")
+
+RETIREE_COMMUNICATION = _slice("0601", quarter()) + _aggregate(
     "count(*) FILTER (type_of_complaint = 'Lack of communication' AND employment_status = '59 years and above(upcoming retiree)')",
     _up_to(4, 10, 20),
 )
-_UNRESOLVED = _scored(f"""
+
+UNRESOLVED_COMPLAINTS = _slice("0601", quarter()) + _scored(f"""
     SELECT {PERIOD_KEY}, count(*) FILTER (carried) AS metric
     FROM (
         SELECT *, EXISTS (
@@ -94,13 +103,19 @@ _UNRESOLVED = _scored(f"""
         FROM slice s
     )
     GROUP BY ALL""")
-_BENCHMARK = _quotient(
+
+BENCHMARK_DEVIATION = _slice("0301") + _quotient(
     f"""SELECT {PERIOD_KEY}, abs(net_return - benchmark_return) AS n, abs(benchmark_return) AS d
         FROM {_first_rows("slice")} JOIN {_first_rows(standing("0603"))} USING ({PERIOD_KEY})""",
     {"< 30": 1, "< 60": 2, "< 80": 3},
     times=100,
 )
-_ALLOCATION = _scored(f"""
+
+UNIT_PRICE_CHANGE = _slice("0303", quarter()) + _aggregate(
+    "CASE WHEN count(unit_price) >= 2 THEN count(DISTINCT unit_price) END", _up_to(1)
+)
+
+ALLOCATION_LIMITS = _slice("0301") + _scored(f"""
     SELECT *, ({ratio_is("government_securities", "total_aum", "> 0.75")})::INT
             + ({ratio_is("local_government_securities", "total_aum", "> 0.25")})::INT
             + ({ratio_is("corporate_debt", "total_aum", "> 0.35")})::INT
@@ -109,15 +124,18 @@ _ALLOCATION = _scored(f"""
             + ({ratio_is("collective_schemes", "total_aum", "> 0.15")})::INT
             + ({ratio_is("alternative_investments", "total_aum", "> 0.25")})::INT AS metric
     FROM {_first_rows("slice")} WHERE total_aum != 0""")
-_IMPAIRMENT = _quotient(
+
+IMPAIRMENT = _slice("0302") + _quotient(
     f"""SELECT {PERIOD_KEY}, sum(amount_impaired) AS n, total_aum AS d
         FROM slice JOIN {_first_rows(standing("0301"))} USING ({PERIOD_KEY}) GROUP BY ALL""",
     {"< 0.1": 1, "< 0.2": 2, "< 0.3": 3},
 )
-_RECEIVABLES = _quotient(
+
+RECEIVABLES = _slice("0301") + _quotient(
     f"SELECT *, investment_receivables AS n, total_aum AS d FROM {_first_rows('slice')}", {"< 1": 1, "< 2": 2, "< 3": 3}, times=100
 )
-_LIQUIDITY = _scored(
+
+LIQUIDITY = _slice("0302") + _scored(
     f"""
     SELECT *, n::DOUBLE / d::DOUBLE AS metric
     FROM (
@@ -131,7 +149,8 @@ _LIQUIDITY = _scored(
     WHERE d != 0 AND tier_type IN (2, 3)""",
     f"""CASE WHEN tier_type = 2 AND {ratio_is("n", "d", ">= 0.2")} OR {ratio_is("n", "d", ">= 0.5")} THEN 4 ELSE 1 END""",
 )
-_RECONCILIATION = _scored(f"""
+
+AUM_RECONCILIATION = _slice("0301") + _scored(f"""
     SELECT {PERIOD_KEY}, (count(*) FILTER (total_aum != reported))::INT AS metric
     FROM (
         SELECT *, (
@@ -147,36 +166,21 @@ _RECONCILIATION = _scored(f"""
     )
     GROUP BY ALL""")
 _DAYS_HELD = f"({date('reporting_date')} - {date('date_of_investment')})"
-_INTEREST = _aggregate(
+
+ACCRUED_INTEREST = _slice("0302") + _aggregate(
     f"""round(max(
         abs(face_value::DOUBLE * (coupon_rate_percent / 364) * greatest(30.33, {_DAYS_HELD}) - accrued_interest_month) / 364
     ) FILTER ({_DAYS_HELD} IS NOT NULL), 9)""",
     "CASE WHEN metric = 0 THEN 1 WHEN metric <= 0.0027 THEN 2 ELSE 4 END",
 )
 
-LATE_CONTRIBUTIONS = _slice("0404") + _aggregate(f"max(day({date('contributions_receipt_date')}))::INT", _up_to(14))
-UNPAID_CONTRIBUTIONS = _slice("0601", quarter()) + _UNPAID
-MIS_SELLING = _slice("0602", quarter()) + _aggregate("count(*) FILTER (review_status = 'Misleading')")
-POOR_COMMUNICATION = _slice("0601", quarter()) + _COMMUNICATION
-INACCURATE_INFORMATION = _slice("0601", quarter()) + _INACCURACY
-RETIREE_COMMUNICATION = _slice("0601", quarter()) + _RETIREES
-UNRESOLVED_COMPLAINTS = _slice("0601", quarter()) + _UNRESOLVED
-BENCHMARK_DEVIATION = _slice("0301") + _BENCHMARK
-UNIT_PRICE_CHANGE = _slice("0303", quarter()) + _aggregate(
-    "CASE WHEN count(unit_price) >= 2 THEN count(DISTINCT unit_price) END", _up_to(1)
-)
-ALLOCATION_LIMITS = _slice("0301") + _ALLOCATION
-IMPAIRMENT = _slice("0302") + _IMPAIRMENT
-RECEIVABLES = _slice("0301") + _RECEIVABLES
-LIQUIDITY = _slice("0302") + _LIQUIDITY
-AUM_RECONCILIATION = _slice("0301") + _RECONCILIATION
-ACCRUED_INTEREST = _slice("0302") + _INTEREST
 FEE_CAPS = _slice("0303") + _aggregate(
     """(max(regulator_fees) > 0.0033 IS TRUE)::INT + (max(trustee_fees) > 0.013 IS TRUE)::INT
        + (max(fund_manager_fees) > 0.005 IS TRUE)::INT + (max(custodian_fees) > 0.0028 IS TRUE)::INT"""
 )
 
 _MONTH_INDEX = f"referenceperiodyear::HUGEINT * 12 + {month()}"
+
 SUSPENSE_BALANCE = _slice("0406") + _scored(
     f"""
     SELECT *, (balance - previous)::DECIMAL(38,6) AS metric
@@ -185,11 +189,13 @@ SUSPENSE_BALANCE = _slice("0406") + _scored(
         USING (entity_id, month)""",
     "CASE WHEN balance = 0 AND previous = 0 THEN 1 WHEN balance = previous THEN 3 ELSE 4 END",
 )
+
 TRANSFER_DELAY = _slice("0201", quarter()) + _aggregate(
     f"max({date('date_of_allocation')} - {date('date_of_receipt')})::INT", _up_to(5)
 )
 
 _ACCOUNT_TOTAL = "entity_id, card_no, employer_enrolment_no, sum(contribution_a + gain_b + withdrawal_c) AS total"
+
 UNCREDITED_RETURNS = _slice("0405") + _scored(f"""
     SELECT {PERIOD_KEY}, count(unmoved) AS metric
     FROM (SELECT referenceperiodyear, referenceperiod, {_MONTH_INDEX} AS month, {_ACCOUNT_TOTAL} FROM slice GROUP BY ALL)
@@ -198,7 +204,9 @@ UNCREDITED_RETURNS = _slice("0405") + _scored(f"""
         FROM (SELECT {_MONTH_INDEX} + 1 AS month, {_ACCOUNT_TOTAL} FROM {standing("0405")} GROUP BY ALL) WHERE total != 0
     ) USING (entity_id, month, card_no, employer_enrolment_no, total)
     WHERE month IS NOT NULL GROUP BY ALL""")
+
 PAYMENT_DELAY = _slice("0204") + _aggregate(f"max({date('date_of_payment')} - {date('date_of_request')})::INT", _up_to(60))
+
 UNKNOWN_BENEFICIARIES = _slice("0204", quarter()) + _scored(f"""
     SELECT {PERIOD_KEY}, count(*) - count(known) AS metric
     FROM slice LEFT JOIN (
@@ -206,6 +214,7 @@ UNKNOWN_BENEFICIARIES = _slice("0204", quarter()) + _scored(f"""
         UNION SELECT entity_id, id_number, true FROM {returns("0402")}
     ) USING (entity_id, beneficiary_card_no)
     GROUP BY ALL""")
+
 UNCLAIMED_BENEFITS = _slice("0205", quarter()) + _quotient(
     f"""SELECT entity_id, referenceperiodyear, s.referenceperiod, sum(current_value) AS n, total_aum AS d
         FROM slice s JOIN {_first_rows(standing("0301"))} p USING (entity_id, referenceperiodyear)
@@ -221,6 +230,7 @@ _EMPTY_MEMBER_CELLS = _nulls(
     "reportcode entityname referenceperiod id_number surname first_name date_of_birth gender marital_status hometown "
     "email_address employer_enrolment_no date_joined_scheme"
 )
+
 DATA_COMPLETENESS = _slice("0403", "'Annual'") + _scored(
     f"""
     SELECT *, (employers + coalesce(members, 0))::BIGINT AS metric
@@ -241,7 +251,9 @@ _SCANS = " ".join(
     for target in ("network", "client", "system", "server")
     for threat in ("disruption", "fraud", "bullying", "malicious_code")
 )
+
 CYBER_FINDINGS = _slice("0503", kind="trustee") + _aggregate(f"sum(16 - ({_nulls(_SCANS)}))::BIGINT", _up_to(3, 8, 12))
+
 BUSINESS_CONTINUITY = _slice("0504", "'Annual'", "trustee") + _scored(
     f"""
     SELECT *, CASE WHEN plan_available = 'NO' THEN 6 ELSE
@@ -251,7 +263,9 @@ BUSINESS_CONTINUITY = _slice("0504", "'Annual'", "trustee") + _scored(
     FROM {_first_rows("slice")}""",
     _up_to(2, 3, 5),
 )
+
 REPORT_SUBMISSION = _slice("0605") + _aggregate("max(submission_status)", "CASE metric WHEN 0 THEN 1 WHEN 1 THEN 2 ELSE 4 END")
+
 SANCTIONS = _slice("0604") + _scored(
     f"""
     SELECT {PERIOD_KEY}, count(*) AS metric FROM slice GROUP BY ALL
@@ -259,6 +273,7 @@ SANCTIONS = _slice("0604") + _scored(
     SELECT entity_code, 2024, 'June', 0 FROM {codes("scheme")} WHERE entity_code NOT IN (SELECT entity_id FROM {returns("0604")})""",
     "CASE WHEN metric = 0 THEN 1 WHEN metric <= 4 THEN 3 ELSE 4 END",
 )
+
 COMPLAINT_RATE = _slice("0601") + _quotient(
     f"""SELECT * FROM (SELECT {PERIOD_KEY}, count(*) AS n FROM slice GROUP BY ALL)
         JOIN (SELECT {PERIOD_KEY}, sum(number_of_contributors) AS d FROM {standing("0403")} GROUP BY ALL)
@@ -267,82 +282,67 @@ COMPLAINT_RATE = _slice("0601") + _quotient(
     times=100,
 )
 
-
-def _stacked(statements: dict[int, str]) -> str:
+_BY_NUMBER = {
+    1: LATE_CONTRIBUTIONS,
+    2: UNPAID_CONTRIBUTIONS,
+    3: MIS_SELLING,
+    4: POOR_COMMUNICATION,
+    5: INACCURATE_INFORMATION,
+    6: RETIREE_COMMUNICATION,
+    7: UNRESOLVED_COMPLAINTS,
+    8: BENCHMARK_DEVIATION,
+    9: UNIT_PRICE_CHANGE,
+    10: ALLOCATION_LIMITS,
+    11: IMPAIRMENT,
+    12: RECEIVABLES,
+    13: LIQUIDITY,
+    14: AUM_RECONCILIATION,
+    15: ACCRUED_INTEREST,
+    16: FEE_CAPS,
+    17: SUSPENSE_BALANCE,
+    18: TRANSFER_DELAY,
+    19: UNCREDITED_RETURNS,
+    20: PAYMENT_DELAY,
+    21: UNKNOWN_BENEFICIARIES,
+    22: UNCLAIMED_BENEFITS,
+    23: DATA_COMPLETENESS,
+    24: CYBER_FINDINGS,
+    25: BUSINESS_CONTINUITY,
+    27: REPORT_SUBMISSION,
+    28: SANCTIONS,
+    29: COMPLAINT_RATE,
+}
+
+
+def _scores(*numbers: int) -> str:
     return " UNION ALL ".join(
-        f"SELECT {PERIOD_KEY}, 'KRI_ID_{number:04d}' AS indicator_id, metric::DOUBLE AS metric, score FROM ({statement})"
-        for number, statement in statements.items()
+        f"""SELECT {PERIOD_KEY}, 'KRI_ID_{number:04d}' AS indicator_id, metric::DOUBLE AS metric, score
+            FROM ({_BY_NUMBER[number]})"""
+        for number in numbers
     )
 
 
-ALL_SCORES = _stacked(
-    {
-        1: LATE_CONTRIBUTIONS,
-        2: UNPAID_CONTRIBUTIONS,
-        3: MIS_SELLING,
-        4: POOR_COMMUNICATION,
-        5: INACCURATE_INFORMATION,
-        6: RETIREE_COMMUNICATION,
-        7: UNRESOLVED_COMPLAINTS,
-        8: BENCHMARK_DEVIATION,
-        9: UNIT_PRICE_CHANGE,
-        10: ALLOCATION_LIMITS,
-        11: IMPAIRMENT,
-        12: RECEIVABLES,
-        13: LIQUIDITY,
-        14: AUM_RECONCILIATION,
-        15: ACCRUED_INTEREST,
-        16: FEE_CAPS,
-        17: SUSPENSE_BALANCE,
-        18: TRANSFER_DELAY,
-        19: UNCREDITED_RETURNS,
-        20: PAYMENT_DELAY,
-        21: UNKNOWN_BENEFICIARIES,
-        22: UNCLAIMED_BENEFITS,
-        23: DATA_COMPLETENESS,
-        24: CYBER_FINDINGS,
-        25: BUSINESS_CONTINUITY,
-        27: REPORT_SUBMISSION,
-        28: SANCTIONS,
-        29: COMPLAINT_RATE,
-    }
-)
+def _history(*numbers: int) -> str:
+    """The same scores with every period's standing rows as a slice, not only the current one's."""
+    return _scores(*numbers).replace(_IS_CURRENT, _IS_STANDING)
 
-_EVERY_QUARTER = _slice("0601", quarter(), every_period=True)
-COMPLAINT_SCORE_HISTORY = _stacked(
-    {
-        2: _EVERY_QUARTER + _UNPAID,
-        4: _EVERY_QUARTER + _COMMUNICATION,
-        5: _EVERY_QUARTER + _INACCURACY,
-        6: _EVERY_QUARTER + _RETIREES,
-        7: _EVERY_QUARTER + _UNRESOLVED,
-    }
-)
 
-_EVERY_PORTFOLIO, _EVERY_HOLDING = _slice("0301", every_period=True), _slice("0302", every_period=True)
-PORTFOLIO_SCORE_HISTORY = _stacked(
-    {
-        8: _EVERY_PORTFOLIO + _BENCHMARK,
-        10: _EVERY_PORTFOLIO + _ALLOCATION,
-        11: _EVERY_HOLDING + _IMPAIRMENT,
-        12: _EVERY_PORTFOLIO + _RECEIVABLES,
-        13: _EVERY_HOLDING + _LIQUIDITY,
-        14: _EVERY_PORTFOLIO + _RECONCILIATION,
-        15: _EVERY_HOLDING + _INTEREST,
-    }
-)
+ALL_SCORES = _scores(*_BY_NUMBER)
+COMPLAINT_SCORE_HISTORY = _history(2, 4, 5, 6, 7)
+PORTFOLIO_SCORE_HISTORY = _history(8, 10, 11, 12, 13, 14, 15)
+OPERATIONAL_SCORE_HISTORY = _history(1, 17, 18, 19, 20, 21, 22)
 
 
-def _statistics(dataset: str, aggregates: dict[int, str], period_dataset: str | None = None) -> str:
+def _statistics(dataset: str, aggregates: dict[int, str], period_dataset: str | None = None, rows=returns) -> str:
     return " UNION ALL ".join(
         f"""
         SELECT entity_id, 'STAT_ID_{number:04d}' AS indicator_id, referenceperiodyear, referenceperiod,
                ({aggregate})::DECIMAL(38,6) AS stat_value
         FROM (
             SELECT {PERIOD_KEY} FROM {returns(period_dataset or dataset)}
-            QUALIFY row_number() OVER (PARTITION BY entity_id {_LAST_LOADED_FIRST}) = 1
+            QUALIFY row_number() OVER (PARTITION BY entity_id {_LAST_FIRST}) = 1
         )
-        LEFT JOIN {returns(dataset)} USING ({PERIOD_KEY})
+        LEFT JOIN {rows(dataset)} USING ({PERIOD_KEY})
         WHERE referenceperiodyear IS NOT NULL AND referenceperiod IS NOT NULL AND entity_id IN {codes("scheme")}
         GROUP BY {PERIOD_KEY}"""
         for number, aggregate in aggregates.items()
@@ -375,6 +375,12 @@ MEMBER_ACCOUNT_STATISTICS = " UNION ALL ".join(
         _statistics("0405", {4: "sum(value_d)", 39: "sum(value_d)"}),
     ]
 )
+STANDING_MEMBER_ACCOUNT_STATISTICS = " UNION ALL ".join(
+    [
+        _statistics("0404", {3: "sum(contribution_amount)", 22: "sum(contribution_receivables)"}, rows=standing),
+        _statistics("0405", {4: "sum(value_d)", 39: "sum(value_d)"}, rows=standing),
+    ]
+)
 FINANCIAL_STATEMENT_STATISTICS = " UNION ALL ".join(
     [
         _statistics("0202", {14: "sum(net_investment_income)", 15: "sum(brokerage_fees)", 16: "sum(audit_fees)"}),
@@ -406,7 +412,7 @@ SELECT dataset, entity_id, count(DISTINCT time_added_to_db) OVER (PARTITION BY d
        referenceperiodyear, referenceperiod, {quarter()} AS quarter_label, {month_start()} AS month_start,
        ({month_start()} - INTERVAL 1 MONTH)::DATE AS previous_month_start
 FROM {_ENVELOPES}
-QUALIFY row_number() OVER (PARTITION BY dataset, entity_id {_LAST_LOADED_FIRST}) = 1
+QUALIFY row_number() OVER (PARTITION BY dataset, entity_id {_LAST_FIRST}) = 1
 """
 
 FILING_GAPS = f"""

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from schemewatch.functions.filenames import file_name, folder_of, is_workbook
 from schemewatch.operators.frames import constant_frame, union_all
-from schemewatch.operators.skew import piece_by_hash, with_group_value
+from schemewatch.operators.skew import lookup_join, piece_by_hash, with_group_value
+from schemewatch.operators.tasks import flat_map
 from schemewatch.sources.folder_tree import list_folder, read_file
-from schemewatch.operators.tasks import flat_map, shared_out
 from schemewatch.storage.scratch import checkpoint
 
+# Workbooks are compressed and slow to decode, so a task gets fewer bytes of them than it would of Parquet.
+FILE_BYTES_PER_TASK = 16 * 2**20
+
 
 class Inbox(Protocol):
     @property
@@ -39,10 +42,13 @@ class TableInbox:
         return self.files.selectExpr("file_path", "received_at", "bigint(length(file_bytes)) AS size_bytes")
 
     def contents(self, wanted: Column) -> DataFrame:
-        return shared_out(self.files.where(wanted).select("file_path", "file_bytes"))
+        """The files stay where they are, unless they sit in too few partitions to keep all cores decoding."""
+        files = self.files.where(wanted).select("file_path", "file_bytes")
+        cores = files.sparkSession.sparkContext.defaultParallelism
+        return files.repartition(cores, "file_path") if files.rdd.getNumPartitions() < cores else files
 
     def with_bytes(self, listed: DataFrame) -> DataFrame:
-        return shared_out(self.files.select("file_path", "file_bytes")).join(listed.hint("shuffle_hash"), "file_path")
+        return lookup_join(self.contents(F.lit(True)), listed, ["file_path"])
 
 
 @dataclass(frozen=True)
@@ -63,7 +69,8 @@ class FolderInbox:
         schema = "file_path string, received_at timestamp_ntz, size_bytes bigint, is_folder boolean"
         folders, levels = constant_frame(spark, [("",)], "file_path string"), []
         while not folders.isEmpty():
-            levels.append(checkpoint(flat_map(shared_out(folders), list_folder, [F.lit(root), "file_path"], schema)))
+            folders = folders.repartition(spark.sparkContext.defaultParallelism, "file_path")
+            levels.append(checkpoint(flat_map(folders, list_folder, [F.lit(root), "file_path"], schema)))
             folders = levels[-1].where("is_folder")
         return cls(root, union_all(levels).where("NOT is_folder").drop("is_folder"))
 
@@ -71,8 +78,10 @@ class FolderInbox:
         return self.with_bytes(self.listing.where(wanted).select("file_path"))
 
     def with_bytes(self, listed: DataFrame) -> DataFrame:
-        arguments = [F.lit(self.root), "file_path"]
-        return flat_map(shared_out(listed), read_file, arguments, "file_bytes binary", listed.columns, batch_size=1)
+        size = self.listing.join(listed, "file_path", "left_semi").agg(F.sum("size_bytes")).first()[0] or 0
+        tasks = max(size // FILE_BYTES_PER_TASK, listed.sparkSession.sparkContext.defaultParallelism)
+        paths, arguments = listed.repartition(tasks, "file_path"), [F.lit(self.root), "file_path"]
+        return flat_map(paths, read_file, arguments, "file_bytes binary", keep=listed.columns, batch_size=1)
 
 
 def list_workbooks(inbox: Inbox) -> DataFrame:

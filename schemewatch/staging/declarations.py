@@ -10,7 +10,7 @@ from pyspark.sql.types import DataType, StringType
 
 from schemewatch import datasets
 from schemewatch.functions.cells import position_of, staged_names
-from schemewatch.functions.parsing import read_as
+from schemewatch.functions.parsing import reader_for
 from schemewatch.functions.text import snake_case
 from schemewatch.operators.frames import constant_frame
 
@@ -52,16 +52,26 @@ class Declarations:
         matched = keyed.join(F.broadcast(wanted), "sheet_name", "left")
         return matched.withColumn("declared_positions", F.transform("wanted", leftmost)).drop("wanted", "header_keys")
 
-    def typed(self, table: str, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The `keep` columns of one table's rows, with its declared columns and the `unreadable` among them."""
+    def typed(self, table: str, rows: DataFrame, keep: Sequence[Column | str]) -> DataFrame:
+        """The `keep` columns of one table's rows, with its declared columns and the `unreadable` among them.
+
+        Cells are converted an array per type. A conversion per column would generate a method too long for the JIT.
+        """
         columns = self.tables.get(table)
         if not columns:
             return rows.select(*keep)
-        texts = rows.selectExpr(
-            *keep, *(f"get(cells, declared_positions[{index}] - 1) AS text_{column.name}" for index, column in enumerate(columns))
+        text = {column.name: f"get(cells, declared_positions[{index}] - 1)" for index, column in enumerate(columns)}
+        value = dict(text)
+        for data_type in dict.fromkeys(column.data_type for column in columns if column.data_type != StringType()):
+            names = [column.name for column in columns if column.data_type == data_type]
+            converted = f"as_{data_type.typeName()}"
+            texts = F.expr(f"array({', '.join(text[name] for name in names)})")
+            rows = rows.withColumn(converted, F.transform(texts, reader_for(data_type)))
+            value |= {name: f"{converted}[{index}]" for index, name in enumerate(names)}
+        failures = (
+            f"if({text[name]} IS NOT NULL AND {value[name]} IS NULL, '{name}', NULL)"
+            for name in sorted(text)
+            if value[name] != text[name]
         )
-        converted = texts.withColumns({name: read_as(F.col(f"text_{name}"), data_type) for name, data_type, _ in columns})
-        fallible = sorted(column.name for column in columns if column.data_type != StringType())
-        failures = ", ".join(f"if(text_{name} IS NOT NULL AND {name} IS NULL, '{name}', NULL)" for name in fallible)
-        unreadable = f"array_compact(CAST(array({failures}) AS array<string>)) AS unreadable"
-        return converted.selectExpr(*keep, *(column.name for column in columns), unreadable)
+        unreadable = F.expr(f"array_compact(CAST(array({', '.join(failures)}) AS array<string>)) AS unreadable")
+        return rows.select(*keep, *(F.expr(f"{value[name]} AS {name}") for name in text), unreadable)

@@ -12,9 +12,9 @@ from schemewatch.functions.cells import has_repeats, staged_names
 from schemewatch.functions.parsing import AMOUNT
 from schemewatch.functions.periods import moment
 from schemewatch.functions.text import as_column
+from schemewatch.sources.extract import Extract
 from schemewatch.staging.declarations import Declarations, DeclaredColumn
 from schemewatch.staging.stage import stamped
-from schemewatch.sources.extract import Extract
 from schemewatch.warehouse import Run, Warehouse
 
 CONTRIBUTION_SHEET = datasets.SHEET_PREFIX + datasets.CONTRIBUTIONS
@@ -33,7 +33,8 @@ SECOND_LOAD_FROM = datetime(2024, 4, 1)
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stage column name of every submitted header, and whether another header of its sheet gets the same."""
-    sheets = dataset_sheets(Extract(spark, data_dir).filings.submissions).withColumn("names", staged_names("headers"))
+    sheets = dataset_sheets(Extract(spark, data_dir).filings.submissions, by_key=False)
+    sheets = sheets.withColumn("names", staged_names("headers"))
     repeated = F.filter("names", lambda name, index: F.array_position("names", name) <= index)
     sheets = sheets.withColumns({"repeated": repeated, "columns": F.arrays_zip("headers", "names")})
     columns = sheets.select(*SHEET_KEY, "repeated", F.posexplode("columns").alias("index", "column"))

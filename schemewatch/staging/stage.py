@@ -19,10 +19,10 @@ from pyspark.sql.types import IntegerType
 
 from schemewatch import datasets
 from schemewatch.filings import ROW_KEY, SHEET_KEY, data_rows
-from schemewatch.functions.cells import cell_at, position_of, staged_names
+from schemewatch.functions.cells import position_of, staged_names
 from schemewatch.functions.periods import moment
 from schemewatch.operators.batches import LOADED
-from schemewatch.operators.frames import empty_frame, run_together, union_all
+from schemewatch.operators.frames import constant_frame, empty_frame, run_together, union_all
 from schemewatch.operators.ranking import numbered
 from schemewatch.staging.declarations import Declarations
 from schemewatch.storage.scratch import working_folder
@@ -45,21 +45,31 @@ class Stage(TableFolder):
         Rows meet their sheets once and are set down by table. Each table is then written from its own share, so
         the work does not grow with the number of tables. Earlier loads are never rewritten for a new column.
         """
-        layouts = declarations.with_positions(sheets).select(
-            *SHEET_KEY, "sheet_name", "width", LOADED, "declared_positions", staged_names("headers").alias("names")
+        sheets = sheets.withColumns({"names": staged_names("headers"), "share": F.md5("sheet_name")})
+        tables = _table_definitions(sheets)
+        columns = constant_frame(self.spark, tables, "share string, sheet_name string, columns array<string>")
+        layouts = declarations.with_positions(sheets).join(F.broadcast(columns), "share").select(
+            *SHEET_KEY,
+            "share",
+            "width",
+            LOADED,
+            "declared_positions",
+            F.transform("columns", lambda name: position_of("names", name)).alias("positions"),
         )
-        rows = data_rows(layouts.withColumn("share", F.md5("sheet_name")), sheet_rows)
+        rows = data_rows(layouts, sheet_rows).drop("width")
         with working_folder(self.spark, "staging") as folder:
             rows.sortWithinPartitions("share", *ROW_KEY).write.partitionBy("share").parquet(f"{folder}/rows")
             shares = self.spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+            used = _columns_with_rows(shares)
 
-            def write(definition: Row) -> None:
-                submitted = F.struct(*(cell_at(position_of("names", name)).alias(name) for name in definition.names))
-                share = shares.where(F.col("share") == definition.share).withColumn("submitted", submitted)
-                typed = declarations.typed(definition.sheet_name, share, keep=[*ROW_KEY, LOADED, "submitted"])
-                self.table(definition.sheet_name).append(typed, load)
+            def write(table: Row) -> None:
+                cells = {table.columns[index]: f"get(cells, positions[{index}] - 1)" for index in used[table.share]}
+                submitted = F.struct(*(F.expr(cell).alias(name) for name, cell in cells.items())).alias("submitted")
+                share = shares.where(F.col("share") == table.share)
+                typed = declarations.typed(table.sheet_name, share, keep=[*ROW_KEY, LOADED, submitted])
+                self.table(table.sheet_name).append(typed, load)
 
-            run_together(self.spark, (partial(write, definition) for definition in _table_definitions(shares)))
+            run_together(self.spark, (partial(write, table) for table in tables if table.share in used))
 
     def returns(self, dataset: str, loads: Iterable[str] | None = None) -> DataFrame:
         """A dataset's declared columns, for scoring. A sheet is a batch, so its row numbers serve as row_id."""
@@ -90,11 +100,18 @@ class Stage(TableFolder):
         return union_all([nothing, *run_together(self.spark, (partial(profile, name) for name in self.table_names()))])
 
 
-def _table_definitions(shares: DataFrame) -> list[Row]:
-    """The tables that a load writes, each with the staged names of all its sheets."""
-    layouts = shares.select("share", "sheet_name", "names").distinct()
-    columns = layouts.withColumn("names", F.explode("names")).distinct().limit(MAX_COLUMNS_PER_LOAD + 1)
-    tables = columns.groupBy("share", "sheet_name").agg(F.sort_array(F.collect_list("names")).alias("names")).collect()
-    if sum(len(table.names) for table in tables) > MAX_COLUMNS_PER_LOAD:
+def _table_definitions(sheets: DataFrame) -> list[Row]:
+    """The tables that sheets go to, each with the staged names of all its sheets as `columns`."""
+    names = sheets.select("share", "sheet_name", F.explode("names").alias("name")).distinct()
+    bounded = names.limit(MAX_COLUMNS_PER_LOAD + 1).groupBy("share", "sheet_name")
+    tables = bounded.agg(F.sort_array(F.collect_list("name")).alias("columns")).collect()
+    if sum(len(table.columns) for table in tables) > MAX_COLUMNS_PER_LOAD:
         raise ValueError(f"the sheets of this load have more than {MAX_COLUMNS_PER_LOAD} different columns")
     return tables
+
+
+def _columns_with_rows(shares: DataFrame) -> dict[str, list[int]]:
+    """By table, the indexes of the columns that some row's sheet has. A sheet without rows adds no column."""
+    positions = shares.select("share", F.posexplode("positions").alias("index", "position")).where("position > 0")
+    indexes = positions.select("share", "index").distinct().groupBy("share")
+    return dict(indexes.agg(F.sort_array(F.collect_list("index"))).collect())

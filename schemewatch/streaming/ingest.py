@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from schemewatch.filings import SUBMISSION_SCHEMA, Filings
-from schemewatch.plans.stage import stage
-from schemewatch.plans.validate import validate
+from schemewatch.filings import Filings
+from schemewatch.plans.stage import validate_and_stage
+from schemewatch.plans.validate import ValidationOptions
 from schemewatch.register import Register
 from schemewatch.staging.declarations import Declarations
 from schemewatch.streaming import running
@@ -17,29 +17,28 @@ from schemewatch.warehouse import Run, Warehouse
 
 def follow_submissions(
     warehouse: Warehouse,
-    landing_folder: str,
+    submissions: DataFrame,
     sheet_rows: Callable[[], DataFrame],
     register: Callable[[], Register],
     declarations: Declarations | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Run the validation and staging jobs on the submissions that land in a folder as Parquet files.
+    """Run the validation and staging jobs on a stream of submissions.
 
     Each micro-batch is a run named after its batch id, so after a stop it is simply restarted, and the ledger keeps
     out content that was staged however long ago. `sheet_rows` and `register` are called for every batch, so that it
-    sees them as they are then; a submission's rows must be in place before it lands.
+    sees them as they are then; a submission's rows must be in place before it arrives.
     """
 
-    def process(submissions: DataFrame, batch_id: int) -> None:
+    def process(arrived: DataFrame, batch_id: int) -> None:
         run = Run(f"ingest-{batch_id}")
         # Ids rise over time, so their range lets Parquet skip the rows of nearly all other submissions.
-        first, last = submissions.agg(F.min("submission_id"), F.max("submission_id")).first()
+        first, last = arrived.agg(F.min("submission_id"), F.max("submission_id")).first()
         rows = sheet_rows().where(F.col("submission_id").between(first, last))
-        validate(warehouse, run, Filings(submissions, rows), register(), export_logs=False)
-        stage(warehouse, run, rows, declarations, export_logs=False)
+        options = ValidationOptions(export_logs=False)
+        validate_and_stage(warehouse, run, Filings(arrived, rows), register(), options, declarations)
 
-    arriving = warehouse.spark.readStream.schema(SUBMISSION_SCHEMA).parquet(landing_folder)
-    return running.start(arriving, process, f"{warehouse.root}/intake/progress", every)
+    return running.start(submissions, process, f"{warehouse.root}/intake/progress", every)
 
 
 def staged_contents(warehouse: Warehouse) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from schemewatch.filings import SUBMISSION_SCHEMA
 from schemewatch.functions.periods import moment
 from schemewatch.plans.intake import load_rules
 from schemewatch.sources.extract import Extract
@@ -24,7 +25,9 @@ def ingest_incremental(spark: SparkSession, data_dir: str, restart_at: datetime
     early = F.col("received_at") < moment(restart_at)
     for arrived in (early, ~early):
         extract.filings.submissions.where(arrived).write.parquet(landing, mode="append")
-        follow_submissions(warehouse, landing, lambda: extract.filings.sheet_rows, lambda: extract.register).awaitTermination()
+        stream = spark.readStream.schema(SUBMISSION_SCHEMA).parquet(landing)
+        ingest = follow_submissions(warehouse, stream, lambda: extract.filings.sheet_rows, lambda: extract.register)
+        ingest.awaitTermination()
     return staged_contents(warehouse)
 
 

@@ -38,7 +38,8 @@ def missing_field_rows(failing_sheets: DataFrame, sheet_rows: DataFrame, rules:
     """The data rows of sheets that have their requirements, each with an error_code and error_description."""
     coded_fields = rules.where("field_name IS NOT NULL").select(F.struct("field_name", "error_code").alias("entry"))
     codes = coded_fields.agg(F.map_from_entries(F.collect_set("entry"))).scalar()
-    rows = data_rows(failing_sheets, sheet_rows).withColumns({"gaps": _gaps(), "codes": codes})
+    sheets = failing_sheets.select(*SHEET_KEY, "sheet_name", "headers", "width", "required_fields", "required_positions")
+    rows = data_rows(sheets, sheet_rows).withColumns({"gaps": _gaps(), "codes": codes})
 
     def listed(items: Column | str) -> Column:
         return F.when(F.size("gaps") > 0, F.array_join(items, "-", "None")).otherwise("NO_ERROR")

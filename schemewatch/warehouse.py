@@ -28,6 +28,10 @@ class Run:
     id: str
     clock: datetime = field(default_factory=_now)
 
+    def __post_init__(self) -> None:
+        if self.clock.tzinfo is not None:
+            raise ValueError("a run's clock is a time without zone, like all times in the warehouse")
+
 
 class StagedInputs(NamedTuple):
     returns: Callable[[str], DataFrame]
@@ -85,10 +89,11 @@ class Mart:
         self.parameters = Table(
             spark, f"{folder}/calculation_parameter_value", schemas.PARAMETER_SNAPSHOT, key=["calculation_id"]
         )
+        self.published = Table(spark, f"{folder}/calculation", schemas.CALCULATION)
 
     def tables(self) -> list[Table]:
         dimensions = [self.schemes, self.trustees, self.scheme_types]
-        return [*dimensions, *self.facts.values(), self.statistic_totals, self.parameters]
+        return [*dimensions, *self.facts.values(), self.statistic_totals, self.parameters, self.published]
 
 
 class Warehouse:
@@ -128,6 +133,8 @@ class Warehouse:
 
     def filings(self, run: Run) -> Filings:
         """The workbooks that a run took in."""
+        if not self.submissions.has(run.id):
+            raise LookupError(f"run {run.id} has not taken in the drop folder")
         return Filings(self.submissions.read([run.id]), self.sheet_rows.read([run.id]))
 
     def scoring_inputs(self, register: Register) -> StagedInputs:
