@@ -1,7 +1,9 @@
 """Building small extracts and comparing results."""
 
+import io
 import math
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -43,6 +45,12 @@ def in_order(tuples: Iterable[tuple]) -> list[tuple]:
     return sorted(tuples, key=lambda row: [(value is not None, value) for value in row if not isinstance(value, list)])
 
 
+def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
 def _close(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-12, abs_tol=2e-9)

@@ -77,6 +77,8 @@ STATEMENTS = {
     scoring.member_movement_statistics: scoring_sql.MEMBER_MOVEMENT_STATISTICS,
     scoring.backfill_complaint_scores: scoring_sql.COMPLAINT_SCORE_HISTORY,
     scoring.backfill_portfolio_scores: scoring_sql.PORTFOLIO_SCORE_HISTORY,
+    scoring.backfill_operational_scores: scoring_sql.OPERATIONAL_SCORE_HISTORY,
+    scoring.standing_member_account_statistics: scoring_sql.STANDING_MEMBER_ACCOUNT_STATISTICS,
     scoring.filing_gaps: scoring_sql.FILING_GAPS,
     mart.scheme_dimension: mart_sql.SCHEME_DIMENSION,
     mart.statistic_totals: mart_sql.STATISTIC_TOTALS,
