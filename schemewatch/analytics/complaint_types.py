@@ -32,7 +32,8 @@ def suggest_types(complaints: DataFrame, learn_before: datetime) -> DataFrame:
     examples, new = described.where("NOT is_new AND filed_type IS NOT NULL"), described.where("is_new")
     types = StringIndexer(inputCol="filed_type", outputCol="label").fit(examples)
     if len(types.labels) < 2:
-        return new.select("row_id", "filed_type", F.lit(min(types.labels, default=None)).cast("string").alias("suggested_type"))
+        only_type = F.lit(min(types.labels, default=None)).cast("string")
+        return new.select("row_id", "filed_type", only_type.alias("suggested_type"))
     buckets = max(min(WORD_BUCKETS, MAX_MODEL_WEIGHTS // len(types.labels)), 1)
     counter = HashingTF(inputCol="words", outputCol="features", numFeatures=buckets)
     # Most buckets stay empty, so the usual smoothing of 1 would drown the words of the rarer types.

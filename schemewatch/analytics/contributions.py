@@ -10,8 +10,8 @@ from schemewatch.operators.batches import (
     ENTITY,
     LOADED,
     PERIOD_KEY,
-    all_batch_figures,
     has_period,
+    per_period,
     rows_of_batches,
     standing_rows,
     summarise,
@@ -33,7 +33,8 @@ def _total(amount: Column) -> Column:
 
 def employer_remittances(contributions: DataFrame) -> DataFrame:
     """The test of indicator 1 for every employer of every entity and period, with the amounts that came late."""
-    receipts = standing_rows(contributions).withColumns({"employer_key": loose_key("employer_name"), "day": receipt_day()})
+    derived = {"employer_key": loose_key("employer_name"), "day": receipt_day()}
+    receipts = standing_rows(contributions).withColumns(derived)
     late = F.col("day") > CONTRIBUTION_DUE_DAY
     measures = {
         "receipts": F.count("day"),
@@ -41,7 +42,7 @@ def employer_remittances(contributions: DataFrame) -> DataFrame:
         "late_receipts": F.count_if(late),
         "late_amount": _total(F.sum(F.when(late, F.col("contribution_amount")))),
     }
-    employers = all_batch_figures(receipts.where("employer_name IS NOT NULL"), measures, by=["employer_key"])
+    employers = per_period(receipts.where("employer_name IS NOT NULL"), measures, by=["employer_key"])
     return employers.where("receipts > 0").withColumn("score", punctuality(F.col("latest_day")))
 
 
@@ -55,7 +56,7 @@ def restatements(contributions: DataFrame) -> DataFrame:
         "all_batches_total": _total(F.sum("total")),
         "ends": F.array(F.min(LOADED), F.max(LOADED)),
     }
-    restated = checkpoint(all_batch_figures(batches, measures).where("batches > 1"))
+    restated = checkpoint(per_period(batches, measures).where("batches > 1"))
     ends = restated.select(*PERIOD_KEY, F.posexplode("ends").alias("end", LOADED))
     lines = rows_of_batches(contributions.where("card_no IS NOT NULL"), ends)
     members = lines.groupBy(*PERIOD_KEY, "card_no").agg(
@@ -67,7 +68,7 @@ def restatements(contributions: DataFrame) -> DataFrame:
         "members_removed": F.expr("count_if(newest IS NULL)"),
         "members_changed": F.expr("count_if(first != newest)"),
     }
-    return restated.drop("ends").join(all_batch_figures(members, changes), PERIOD_KEY, "left").fillna(0, list(changes))
+    return restated.drop("ends").join(per_period(members, changes), PERIOD_KEY, "left").fillna(0, list(changes))
 
 
 def distinct_contributors(contributions: DataFrame, register: Register, precision: int = 14) -> DataFrame:
@@ -80,7 +81,7 @@ def distinct_contributors(contributions: DataFrame, register: Register, precisio
     sketched = {"row_count": F.count("*"), "cards": F.hll_sketch_agg(F.xxhash64("card_no"), precision)}
     merged = [F.sum("row_count").alias("row_count"), F.hll_union_agg("cards").alias("cards")]
     tiers = register.schemes().selectExpr(ENTITY, "coalesce(string(tier_type), 'UNKNOWN') AS tier")
-    monthly = all_batch_figures(lines, sketched).join(tiers, ENTITY).groupBy("tier", YEAR, LABEL).agg(*merged)
+    monthly = per_period(lines, sketched).join(tiers, ENTITY).groupBy("tier", YEAR, LABEL).agg(*merged)
     levels = monthly.withColumn("tier", F.explode(F.array("tier", F.lit("ALL")))).withColumn(
         LABEL, F.explode(F.array(LABEL, quarter_of(), F.lit(ANNUAL)))
     )
@@ -101,5 +102,6 @@ def amount_quantiles(contributions: DataFrame, accuracy: int = 2000) -> DataFram
     if periods.where(F.greatest(*map(F.abs, QUANTILES)) >= _EXACT_AS_DOUBLE).isEmpty():
         return periods
     # The sketch works in doubles and has rounded some estimate, so look up the amounts that were meant.
-    meant = (F.min(F.when(amount.cast("double") == F.col(name).cast("double"), amount)).alias(name) for name in QUANTILES)
+    rounded = amount.cast("double")
+    meant = (F.min(F.when(rounded == F.col(name).cast("double"), amount)).alias(name) for name in QUANTILES)
     return salted_join(lines, periods, [YEAR, LABEL], by="row_id").groupBy(YEAR, LABEL, "amount_count").agg(*meant)

@@ -8,7 +8,7 @@ from schemewatch.functions.bands import Ratio
 from schemewatch.functions.parsing import read_date
 from schemewatch.functions.periods import CALENDAR_YEARS, LABEL, MONTHS, YEAR, month_number
 from schemewatch.functions.text import loose_key
-from schemewatch.operators.batches import ENTITY, LOADED, all_batch_figures, standing_figures, standing_rows
+from schemewatch.operators.batches import ENTITY, LOADED, per_period, standing_figures, standing_rows
 from schemewatch.operators.ranking import consecutive_runs, last_row
 from schemewatch.register import SCHEME, Register
 from schemewatch.scoring.operational import ACCOUNT, account_lines
@@ -17,9 +17,9 @@ SCORED_COMPLAINT_TYPES = (datasets.LACK_OF_COMMUNICATION, datasets.NON_PAYMENT,
 
 
 def withdrawals_by_type(withdrawals: DataFrame, register: Register) -> DataFrame:
-    """Number and value of each registered scheme's withdrawals by period and type, over all batches like statistic 5."""
+    """Number and value of each registered scheme's withdrawals by period and type. All batches count."""
     measures = {"withdrawals": F.count("*"), "total_benefits": F.sum("accrued_benefits").cast("decimal(38,6)")}
-    return all_batch_figures(withdrawals, measures, by=["type_of_benefit"]).join(register.codes(SCHEME), ENTITY)
+    return per_period(withdrawals, measures, by=["type_of_benefit"]).join(register.codes(SCHEME), ENTITY)
 
 
 def completeness(rows: DataFrame, dataset: str) -> DataFrame:
@@ -31,14 +31,21 @@ def completeness(rows: DataFrame, dataset: str) -> DataFrame:
         [ENTITY, "dataset", YEAR, "total_rows"], fields, "field_name", "null_cells"
     )
     return per_field.selectExpr(
-        ENTITY, "dataset", YEAR, "field_name", "total_rows", "null_cells", "(total_rows - null_cells) / total_rows AS filled_share"
+        ENTITY,
+        "dataset",
+        YEAR,
+        "field_name",
+        "total_rows",
+        "null_cells",
+        "(total_rows - null_cells) / total_rows AS filled_share",
     )
 
 
 def misspelled_complaint_types(complaints: DataFrame) -> DataFrame:
     """Per entity and scored type, the complaints that match it loosely; the indicators count only the exact ones."""
     spellings = complaints.groupBy(ENTITY, "type_of_complaint").count()
-    scored_types = F.create_map(*(part for kind in SCORED_COMPLAINT_TYPES for part in (loose_key(F.lit(kind)), F.lit(kind))))
+    kinds = [F.lit(kind) for kind in SCORED_COMPLAINT_TYPES]
+    scored_types = F.map_from_arrays(F.array(*map(loose_key, kinds)), F.array(*kinds))
     matched = spellings.withColumn("scored_type", F.try_element_at(scored_types, loose_key("type_of_complaint")))
     return (
         matched.where("scored_type IS NOT NULL")
@@ -53,7 +60,8 @@ def misspelled_complaint_types(complaints: DataFrame) -> DataFrame:
 
 def price_changes(valuations: DataFrame) -> DataFrame:
     """Each valuation day's unit price against the one before. The window sees one row per calendar day at most."""
-    priced = valuations.select(ENTITY, read_date("date_of_valuation").alias("valuation_date"), "unit_price", LOADED, "row_id")
+    valuation_date = read_date("date_of_valuation").alias("valuation_date")
+    priced = valuations.select(ENTITY, valuation_date, "unit_price", LOADED, "row_id")
     daily = last_row(priced.dropna(), [ENTITY, "valuation_date"], [LOADED, "row_id"]).drop(LOADED, "row_id")
     history = Window.partitionBy(ENTITY).orderBy("valuation_date")
     compared = daily.withColumns(

@@ -46,7 +46,9 @@ def forecast_late_remittances(remittances: DataFrame) -> DataFrame:
     """For each employer of the latest month, its chance of being late, learned from the earlier months alone."""
     monthly = checkpoint(
         remittances.where(F.col(LABEL).isin(MONTHS)).select(
-            *EMPLOYER, F.struct(YEAR, month_number().alias("number")).alias("month"), (F.col("late_receipts") > 0).alias("late")
+            *EMPLOYER,
+            F.struct(YEAR, month_number().alias("number")).alias("month"),
+            (F.col("late_receipts") > 0).alias("late"),
         )
     )
     marked = monthly.withColumn("is_target", F.col("month") == monthly.agg(F.max("month")).scalar())

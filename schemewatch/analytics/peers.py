@@ -13,12 +13,13 @@ from schemewatch.storage.scratch import checkpoint
 
 
 def peer_groups(portfolios: DataFrame, register: Register, groups: int = 4) -> DataFrame:
-    """Each scheme's peer_group by its current shares of the seven asset classes, and its distance from the group's mean.
+    """Each scheme's peer_group by its current shares of the seven asset classes, and its distance from their mean.
 
     K-means starts from equally large groups in order of government share, the usual rule of thumb for how
     cautiously a scheme invests, and can only improve on it.
     """
-    allocations = current(summarise(portfolios, allocation_limits().measures)).where(has_period() & allocation_is_complete())
+    slices = current(summarise(portfolios, allocation_limits().measures))
+    allocations = slices.where(has_period() & allocation_is_complete())
     shares = (Ratio(F.col(asset_class), F.col("total_aum")).value.alias(asset_class) for asset_class in ALLOCATION_CAPS)
     points = checkpoint(allocations.join(register.codes(SCHEME), ENTITY).select(ENTITY, *shares))
     points = numbered(points, ["government_securities", ENTITY], "rank", start=0)

@@ -50,13 +50,17 @@ WITH monthly AS (
     GROUP BY ALL HAVING account_total != 0
 ),
 marked AS (
-    SELECT *, (lag(account_total) OVER account = account_total AND date_diff('month', lag(month) OVER account, month) = 1)
-               IS NOT TRUE AS starts
+    SELECT *, (
+        lag(account_total) OVER account = account_total AND date_diff('month', lag(month) OVER account, month) = 1
+    ) IS NOT TRUE AS starts
     FROM monthly WINDOW account AS (PARTITION BY entity_id, card_no, employer_enrolment_no ORDER BY month)
 )
 SELECT entity_id, card_no, employer_enrolment_no, min(month) AS first_month, max(month) AS last_month,
        count(*)::INT AS month_count, account_total
-FROM (SELECT *, sum(starts::INT) OVER (PARTITION BY entity_id, card_no, employer_enrolment_no ORDER BY month) AS stretch FROM marked)
+FROM (
+    SELECT *, sum(starts::INT) OVER (PARTITION BY entity_id, card_no, employer_enrolment_no ORDER BY month) AS stretch
+    FROM marked
+)
 GROUP BY entity_id, card_no, employer_enrolment_no, account_total, stretch HAVING count(*) >= 2
 """
 
@@ -82,7 +86,8 @@ FROM compared GROUP BY ALL HAVING batches >= 2
 
 EMPLOYER_REMITTANCES = f"""
 SELECT {PERIOD_KEY}, {loose("employer_name")} AS employer_key, count(*) AS receipts, max(day)::INT AS latest_day,
-       count(*) FILTER (day > 14) AS late_receipts, coalesce(sum(contribution_amount) FILTER (day > 14), 0) AS late_amount,
+       count(*) FILTER (day > 14) AS late_receipts,
+       coalesce(sum(contribution_amount) FILTER (day > 14), 0) AS late_amount,
        CASE WHEN max(day) > 14 THEN 4 ELSE 1 END AS score
 FROM (SELECT *, day({date("contributions_receipt_date")}) AS day FROM {standing("0404")})
 WHERE employer_name IS NOT NULL AND day IS NOT NULL
@@ -92,7 +97,7 @@ GROUP BY ALL
 IDENTITY_CLUSTERS = f"""
 WITH RECURSIVE links AS (
     SELECT DISTINCT upper({trimmed("card_no")}) AS card,
-           CASE WHEN regexp_matches(social_security_no, '[0-9]') THEN upper({trimmed("social_security_no")}) END AS number
+           if(regexp_matches(social_security_no, '[0-9]'), upper({trimmed("social_security_no")}), NULL) AS number
     FROM contributions WHERE regexp_matches(card_no, '[0-9]')
 ),
 reach(card_no, card) AS (

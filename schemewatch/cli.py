@@ -18,6 +18,7 @@ from schemewatch.sources.inbox import FolderInbox
 from schemewatch.sources.spreadsheets import read_rules
 from schemewatch.staging.declarations import Declarations
 from schemewatch.staging.form_headers import form_headers
+from schemewatch.validation.reports import as_sheet
 from schemewatch.warehouse import Run, Warehouse
 
 Options = argparse.Namespace
@@ -36,7 +37,7 @@ def _rules_options(parser: argparse.ArgumentParser) -> None:
 def _register_options(parser: argparse.ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--register", help="a folder with the register's schemes_* tables as Parquet")
-    source.add_argument("--register-namespace", help="a Spark namespace with those tables, such as one of a JDBC catalog")
+    source.add_argument("--register-namespace", help="a Spark namespace with those tables, as in a JDBC catalog")
 
 
 def _validation_options(parser: argparse.ArgumentParser) -> None:
@@ -45,7 +46,7 @@ def _validation_options(parser: argparse.ArgumentParser) -> None:
 
 
 def _staging_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--regulator", default="regulator", help="the supervisor's short name in the forms' fee headers")
+    parser.add_argument("--regulator", default="regulator", help="the supervisor's short name in the fee headers")
 
 
 def _scoring_options(parser: argparse.ArgumentParser) -> None:
@@ -58,12 +59,13 @@ def _scoring_options(parser: argparse.ArgumentParser) -> None:
 
 
 def _publishing_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--label", choices=get_args(LoadLabel), default="Valid", help="the label of the published facts")
+    parser.add_argument("--label", choices=get_args(LoadLabel), default="Valid", help="the label of the new facts")
 
 
 def _report_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--submission", type=int, required=True, help="the submission_id from the validation log")
     parser.add_argument("--sheet", type=int, required=True, help="the tab's position, from 1")
+    parser.add_argument("--reworked", action="store_true", help="export the sheet as the rework job prepared it")
 
 
 def _rules(spark: SparkSession, options: Options) -> DataFrame:
@@ -118,9 +120,10 @@ def _validate(warehouse: Warehouse, run: Run, options: Options) -> None:
 
 
 def _report(warehouse: Warehouse, run: Run, options: Options) -> None:
-    """Export one rejected sheet with its error columns as CSV, to send back to its filer."""
-    report = validate.error_report(warehouse, run, options.submission, options.sheet)
-    warehouse.export("error_reports").write(report, f"{options.submission}-{options.sheet}")
+    """Export one rejected sheet with its findings as CSV, to send back to its filer."""
+    name, table = ("reworked", warehouse.upload) if options.reworked else ("error_reports", warehouse.error_reports)
+    sheet = as_sheet(table.read([run.id]), options.submission, options.sheet)
+    warehouse.export(name).write(sheet, f"{options.submission}-{options.sheet}")
 
 
 def _rework(warehouse: Warehouse, run: Run, options: Options) -> None:

@@ -55,7 +55,8 @@ def dataset_sheets(submissions: DataFrame, *carried: str, by_key: bool = True) -
     Sheets are nearly always joined by their key next, so `by_key` does that shuffle before the headers are
     cleaned: headers compress so well that the scan has too few tasks for that work.
     """
-    tabs = submissions.where(is_opened()).select("submission_id", *carried, F.posexplode("sheets").alias("tab", "sheet"))
+    tab = F.posexplode("sheets").alias("tab", "sheet")
+    tabs = submissions.where(is_opened()).select("submission_id", *carried, tab)
     sheets = tabs.where(is_dataset_sheet(F.col("sheet"))).withColumn("sheet_no", F.col("tab") + 1)
     sheets = sheets.repartition(*SHEET_KEY) if by_key else sheets
     return sheets.select(*SHEET_KEY, "sheet.sheet_name", *layout_of(F.col("sheet")), *carried)

@@ -63,7 +63,9 @@ def standing(dataset: str) -> str:
 
 
 def codes(kind: str) -> str:
-    return f"(SELECT DISTINCT entity_code FROM register_entities WHERE entity_kind = '{kind}' AND entity_code IS NOT NULL)"
+    return f"""(
+        SELECT DISTINCT entity_code FROM register_entities WHERE entity_kind = '{kind}' AND entity_code IS NOT NULL
+    )"""
 
 
 def _provider(kind: str) -> str:

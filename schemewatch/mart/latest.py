@@ -15,9 +15,11 @@ def merge_scores(table: UpsertTable, results: DataFrame) -> None:
     depend on how the runs are split into merges. Only keys that change are written.
     """
     key = list(table.key)
-    entry = F.struct("calculation_id", "result_id", YEAR, LABEL, F.col("raw_value").cast("decimal(24,6)").alias("score"))
+    score = F.col("raw_value").cast("decimal(24,6)").alias("score")
+    entry = F.struct("calculation_id", "result_id", YEAR, LABEL, score)
     incoming = results.where(is_score()).select(*key, entry.alias("entry"), F.lit(False).alias("stored"))
-    stored = table.current(matching=incoming.select(key)).selectExpr(*key, "explode(array(latest, previous)) AS entry", "true")
+    touched = table.current(matching=incoming.select(key))
+    stored = touched.selectExpr(*key, "explode(array(latest, previous)) AS entry", "true AS stored")
     per_run = (
         incoming.union(stored.where("entry IS NOT NULL"))
         .groupBy(*key, F.col("entry.calculation_id").alias("run"))

@@ -19,7 +19,10 @@ def risk_categories(spark: SparkSession) -> DataFrame:
 
 def risks(spark: SparkSession) -> DataFrame:
     measure = {True: "Qualitative Measure", False: "Quantitative Measure"}
-    rows = [(kri_id(risk.number), risk.name, category_id(risk.category), risk.weight, measure[risk.qualitative]) for risk in RISKS]
+    rows = [
+        (kri_id(risk.number), risk.name, category_id(risk.category), risk.weight, measure[risk.qualitative])
+        for risk in RISKS
+    ]
     return _unstamped(spark, rows, schemas.RISK)
 
 

@@ -48,7 +48,8 @@ def risk_profiles(results: DataFrame) -> DataFrame:
     )
     entity = Window.partitionBy(RUN, ENTITY)
     overall = F.expr("sum(category_score * category_weight)").over(entity) / F.sum("category_weight").over(entity)
-    return _by_category(scores, [RUN, ENTITY], ["category_score"]).withColumn("overall_score", overall).drop("category_weight")
+    categories = _by_category(scores, [RUN, ENTITY], ["category_score"])
+    return categories.withColumn("overall_score", overall).drop("category_weight")
 
 
 def _sizes(results: DataFrame) -> DataFrame:
@@ -63,7 +64,11 @@ def _with_impact(sizes: DataFrame, sector: Sequence[str]) -> DataFrame:
     totalled = with_group_value(sizes, sector, piece_by_hash(ENTITY), "sector_total", F.sum, "raw_value")
     share = Ratio(F.col("raw_value"), F.col("sector_total"))
     *lower, top = IMPACT_BANDS
-    bands = [below(lower[0].share_from, None), *(below(band.share_to, band.value) for band in lower), at_most(top.share_to, top.value)]
+    bands = [
+        below(lower[0].share_from, None),
+        *(below(band.share_to, band.value) for band in lower),
+        at_most(top.share_to, top.value),
+    ]
     return totalled.withColumns({"sector_share": share.value, "impact_value": banded(share, *bands, otherwise=None)})
 
 
@@ -80,10 +85,10 @@ def sector_rollup(results: DataFrame, register: Register) -> DataFrame:
         .groupBy(RUN, "indicator_id", ENTITY)
         .agg(F.sum("raw_value").alias("value"))
     )
-    levels = F.expr(
-        "explode(map('scheme_type', scheme_type_code, 'tier', string(tier_type), 'trustee', trustee_id, 'sector', 'ALL'))"
-    ).alias("level_name", "group_code")
-    placed = per_scheme.join(register.with_providers(register.schemes()), ENTITY).select(RUN, "indicator_id", "value", levels)
+    groups = F.expr("map('scheme_type', scheme_type_code, 'tier', string(tier_type), 'trustee', trustee_id)")
+    levels = F.explode(F.map_concat(groups, F.expr("map('sector', 'ALL')"))).alias("level_name", "group_code")
+    schemes = register.with_providers(register.schemes())
+    placed = per_scheme.join(schemes, ENTITY).select(RUN, "indicator_id", "value", levels)
     return (
         placed.fillna("UNKNOWN", ["group_code"])
         .groupBy(RUN, "indicator_id", "level_name", "group_code")
@@ -112,9 +117,8 @@ def net_risk_ratings(
     - rating is the impact band whose stretch of the risk scale holds net_risk. Without any score it is null.
     """
     newest = [RUN, "result_id"]
-    schemes = register.with_providers(register.schemes()).join(
-        scheme_type_dimension(register).select("scheme_type_key", "scheme_type_weight"), "scheme_type_key", "left"
-    )
+    weights = scheme_type_dimension(register).select("scheme_type_key", "scheme_type_weight")
+    schemes = salted_join(register.with_providers(register.schemes()), weights, ["scheme_type_key"], ENTITY, "left")
     gross = F.col("raw_value").cast("double")
     scores = results.where(is_score() & gross.isNotNull()).select(
         *newest,
@@ -141,7 +145,8 @@ def net_risk_ratings(
 
     rated = schemes.join(likelihood, ENTITY, "left").join(impact, ENTITY, "left")
     rated = rated.fillna({"indicators": 0, "impact_value": IMPACT_BANDS[0].value})
-    net_risk = F.col("net_score") * F.col("impact_value") * F.coalesce(F.col("scheme_type_weight") * SCHEME_TYPES, F.lit(1))
+    relative_weight = F.coalesce(F.col("scheme_type_weight") * SCHEME_TYPES, F.lit(1))
+    net_risk = F.col("net_score") * F.col("impact_value") * relative_weight
     rating = banded(net_risk, *(below(band.risk_to, band.value) for band in IMPACT_BANDS), otherwise=top.value)
     return rated.select(
         F.col(ENTITY).alias("scheme_id"),

@@ -17,7 +17,8 @@ FROM {SCHEMES}
 
 STATISTIC_TOTALS = """
 SELECT calculation_id, indicator_id, count(*) OVER run AS results,
-       round(sum(raw_value) OVER run, 2)::DECIMAL(30,2) AS total_value, (max(calculated_at) OVER run)::DATE AS calc_date,
+       round(sum(raw_value) OVER run, 2)::DECIMAL(30,2) AS total_value,
+       (max(calculated_at) OVER run)::DATE AS calc_date,
        'Valid' AS valid_invalid, referenceperiodyear, referenceperiod
 FROM (
     SELECT *, count(*) OVER (PARTITION BY calculation_id, indicator_id, referenceperiodyear, referenceperiod) AS alike

@@ -81,4 +81,5 @@ def parameter_snapshot(
     in_force = indicators.withColumns(
         {"calculation_id": latest_run.scalar(), "band": top_band.scalar(), "types": weighted_types.scalar()}
     )
-    return in_force.where("calculation_id IS NOT NULL").select("calculation_id", *indicators.columns, "band.*", F.inline("types"))
+    snapshot = in_force.select("calculation_id", *indicators.columns, "band.*", F.inline("types"))
+    return snapshot.where("calculation_id IS NOT NULL")

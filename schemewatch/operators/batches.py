@@ -66,8 +66,8 @@ def standing_figures(rows: DataFrame, measures: Mapping[str, Column], grain: Gra
     return standing(summarise(rows, measures, grain).drop("last_row_id")).drop(LOADED)
 
 
-def all_batch_figures(rows: DataFrame, measures: Mapping[str, Column], by: Sequence[str] = ()) -> DataFrame:
-    """The measures over every row of each entity and period, so that corrections add up."""
+def per_period(rows: DataFrame, measures: Mapping[str, Column], by: Sequence[str] = ()) -> DataFrame:
+    """The measures over every row of each entity and period. Over staged rows, corrections therefore add up."""
     groups = rows.where(has_period()).groupBy(*PERIOD_KEY, *by)
     return groups.agg(*(measure.alias(name) for name, measure in measures.items()))
 

@@ -12,22 +12,23 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
+Schema = StructType | str
 
 CONCURRENT_STEPS = 8
 
 
-def as_struct(schema: StructType | str) -> StructType:
+def as_struct(schema: Schema) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
-def constant_frame(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
+def constant_frame(spark: SparkSession, rows: Sequence[Sequence], schema: Schema) -> DataFrame:
     """A few constant rows as a local relation, whose size the optimiser knows and which needs no Python worker."""
     schema = as_struct(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
+def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
     """A frame that the optimiser knows to be empty, so that joins and aggregations over it are dropped."""
     return constant_frame(spark, [], schema)
 

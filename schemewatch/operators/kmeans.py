@@ -18,14 +18,15 @@ def _squared_distance(features: Sequence[str], centre: np.ndarray) -> str:
 
 
 def _nearest(features: Sequence[str], centres: Centres) -> Column:
-    candidates = (f"struct({_squared_distance(features, at)} AS distance, {group} AS id)" for group, at in centres.items())
+    candidates = (f"struct({_squared_distance(features, at)} AS gap, {group} AS id)" for group, at in centres.items())
     return F.expr(f"array_min(array({', '.join(candidates)})).id")
 
 
 def _regroup(points: DataFrame, features: Sequence[str], old: Column, new: Column) -> tuple[Centres, float]:
     """The means of the `new` groups, and the share of points that were in another group before. Collects k² rows."""
     totals = F.array(*map(F.sum, features))
-    cells = points.groupBy(old.alias("old"), new.alias("new")).agg(F.count("*").alias("size"), totals.alias("totals")).collect()
+    moves = points.groupBy(old.alias("old"), new.alias("new"))
+    cells = moves.agg(F.count("*").alias("size"), totals.alias("totals")).collect()
     centres = {}
     for group in sorted({cell.new for cell in cells}):
         members = [cell for cell in cells if cell.new == group]

@@ -45,7 +45,9 @@ def merged_logs(validation: DataFrame, staging: DataFrame) -> DataFrame:
     ).fillna(NO_ENTRY)
 
 
-def logging_steps(warehouse: Warehouse, run: Run, log: Table, entries: DataFrame, export_as: str | None) -> list[Callable[[], None]]:
+def logging_steps(
+    warehouse: Warehouse, run: Run, log: Table, entries: DataFrame, export_as: str | None
+) -> list[Callable[[], None]]:
     """Independent steps that append a run's entries to a log and, if named, export them and the full history as CSV."""
     steps = [partial(log.append, entries, run.id)]
     if export_as:

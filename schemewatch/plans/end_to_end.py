@@ -12,7 +12,7 @@ from schemewatch.plans.intake import copied_register, copy_register, load_rules,
 from schemewatch.plans.publish import publish_calculations, published_facts
 from schemewatch.plans.setup import create_tables, load_business_dimensions
 from schemewatch.plans.stage import validate_and_stage
-from schemewatch.plans.validate import DEFAULT_OPTIONS, ValidationOptions
+from schemewatch.plans.validate import DEFAULTS, ValidationOptions
 from schemewatch.scoring.indicator import Indicator
 from schemewatch.sources.inbox import Inbox
 from schemewatch.staging.declarations import Declarations
@@ -25,7 +25,7 @@ def run_all(
     inbox: Inbox,
     field_rules: DataFrame,
     register_tables: Mapping[str, DataFrame],
-    options: ValidationOptions = DEFAULT_OPTIONS,
+    options: ValidationOptions = DEFAULTS,
     declarations: Declarations | None = None,
     indicators: Sequence[Indicator] | None = None,
     label: LoadLabel = "Valid",

@@ -13,11 +13,12 @@ from schemewatch.operators.frames import run_together, union_all
 from schemewatch.plans.calculate import stored_results
 from schemewatch.plans.setup import seeding_steps
 from schemewatch.register import Register
-from schemewatch.warehouse import Mart, Run, Warehouse
+from schemewatch.warehouse import FACT_TABLES, Mart, Run, Warehouse
 
 
 def publish_scheme_types(mart: Mart, run: Run, register: Register) -> None:
-    mart.scheme_types.insert_absent(star.scheme_type_dimension(register).withColumn("loaded_at", moment(run.clock)), run.id)
+    scheme_types = star.scheme_type_dimension(register).withColumn("loaded_at", moment(run.clock))
+    mart.scheme_types.insert_absent(scheme_types, run.id)
 
 
 def snapshot_parameters(mart: Mart, run: Run, results: DataFrame) -> None:
@@ -26,7 +27,9 @@ def snapshot_parameters(mart: Mart, run: Run, results: DataFrame) -> None:
     mart.parameters.insert_absent(star.parameter_snapshot(results, *(table.read() for table in stored)), run.id)
 
 
-def publish(warehouse: Warehouse, run: Run, results: DataFrame, register: Register, label: star.LoadLabel = "Valid") -> None:
+def publish(
+    warehouse: Warehouse, run: Run, results: DataFrame, register: Register, label: star.LoadLabel = "Valid"
+) -> None:
     """Add to the mart whatever it lacks of the results and the register. Nothing that is published ever changes.
 
     `results` must hold whole calculations, since a calculation's totals are written only once.
@@ -36,7 +39,8 @@ def publish(warehouse: Warehouse, run: Run, results: DataFrame, register: Regist
     mart = warehouse.mart
 
     def parameters() -> None:
-        run_together(warehouse.spark, [*seeding_steps(mart.model, run), partial(publish_scheme_types, mart, run, register)])
+        scheme_types = partial(publish_scheme_types, mart, run, register)
+        run_together(warehouse.spark, [*seeding_steps(mart.model, run), scheme_types])
         snapshot_parameters(mart, run, results)
 
     offers = [
@@ -69,5 +73,5 @@ def publish_calculations(warehouse: Warehouse, run: Run, register: Register, lab
 def published_facts(warehouse: Warehouse) -> DataFrame:
     """The three fact tables as one, with the fact_table that each row is in."""
     tables = warehouse.mart.facts.items()
-    facts = union_all(table.read().withColumn("fact_table", F.lit(Mart.FACT_TABLES[kind])) for kind, table in tables)
+    facts = union_all(table.read().withColumn("fact_table", F.lit(FACT_TABLES[kind])) for kind, table in tables)
     return facts.select("result_id", "fact_table", *facts.drop("result_id", "fact_table").columns)

@@ -36,7 +36,8 @@ def prevalidate_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     extract = Extract(spark, data_dir)
     warehouse = _warehouse_with_rules(extract)
     validate(warehouse, Run("1"), extract.filings, extract.register)
-    return warehouse.validated.read().select("submission_id", "file_name", "status", "status_code", "area", "routed_name")
+    routed = warehouse.validated.read()
+    return routed.select("submission_id", "file_name", "status", "status_code", "area", "routed_name")
 
 
 def stage_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +49,8 @@ def stage_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     per_table = warehouse.stage.origins().groupBy("submission_id", "table_name").count()
     outcomes = warehouse.staged.read().join(per_table, "submission_id", "left")
     return outcomes.groupBy("submission_id", "status", "status_code", "area").agg(
-        F.expr("sort_array(collect_list(table_name)) AS staged_tables"), F.expr("coalesce(sum(count), 0) AS staged_rows")
+        F.expr("sort_array(collect_list(table_name)) AS staged_tables"),
+        F.expr("coalesce(sum(count), 0) AS staged_rows"),
     )
 
 
@@ -104,11 +106,9 @@ def calculation_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indicator_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every indicator for every registered entity: the metric behind its score, or why it has none."""
-    warehouse, run = Warehouse.scratch(spark), Run("1")
-    calculation = calculate.open_calculation(warehouse, run)
-    indicators = standard_indicators(REPORTING_PERIOD)
-    assessments = calculate.record_assessments(warehouse, run, calculation, Extract(spark, data_dir), indicators)
-    calculate.record_evidence(warehouse, run, assessments)
+    warehouse, extract = Warehouse.scratch(spark), Extract(spark, data_dir)
+    calculation = calculate.open_calculation(warehouse, Run("1"))
+    assessments = calculate.record_assessments(warehouse, calculation, extract, standard_indicators(REPORTING_PERIOD))
     return assessments.drop("calculation_id", "subject", "figures")
 
 

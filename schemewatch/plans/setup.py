@@ -19,7 +19,11 @@ def seeding_steps(tables: RiskModel, run: Run) -> list[Callable[[], None]]:
     """
     content = repr((catalogue.RISK_CATEGORIES, catalogue.RISKS, catalogue.IMPACT_BANDS))
     load = f"catalogue-{hashlib.sha256(content.encode()).hexdigest()[:12]}"
-    seeds = ((tables.categories, model.risk_categories), (tables.risks, model.risks), (tables.impact_bands, model.impact_bands))
+    seeds = (
+        (tables.categories, model.risk_categories),
+        (tables.risks, model.risks),
+        (tables.impact_bands, model.impact_bands),
+    )
     return [
         partial(table.insert_absent, rows(table.spark).withColumn("loaded_at", moment(run.clock)).coalesce(1), load)
         for table, rows in seeds

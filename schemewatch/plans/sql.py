@@ -19,7 +19,8 @@ WHERE g.status = 'VALID' GROUP BY g.submission_id, collides
 
 MASTER_LOG = f"""
 WITH {GATE}
-SELECT submission_id, file_name, file_path AS original_path, status AS validation_status, status_code AS validation_code,
+SELECT submission_id, file_name, file_path AS original_path,
+       status AS validation_status, status_code AS validation_code,
        CASE WHEN status != 'VALID' THEN 'N.A' WHEN collides THEN 'DUPLICATE_COLUMN' ELSE 'VALID' END AS stage_status,
        CASE WHEN status != 'VALID' THEN 'N.A' WHEN collides THEN 'DUPCO' ELSE 'VLD' END AS stage_code
 FROM gate
@@ -57,7 +58,7 @@ QUALIFY entity_key = min(entity_key) OVER (PARTITION BY entity_kind, entity_code
 CALCULATION_RESULTS = f"""
 SELECT (SELECT coalesce(max(calculation_id), 0) + 1 FROM calculation_history) AS calculation_id, *
 FROM (
-    SELECT CASE WHEN indicator_id IN ('KRI_ID_0024', 'KRI_ID_0025') THEN 'trustee_kri' ELSE 'scheme_kri' END AS result_kind,
+    SELECT if(indicator_id IN ('KRI_ID_0024', 'KRI_ID_0025'), 'trustee_kri', 'scheme_kri') AS result_kind,
            entity_id, indicator_id, referenceperiodyear, referenceperiod, score::DECIMAL(38,6) AS raw_value,
            regulatory_mitigation, onsite_mitigation
     FROM ({scoring.ALL_SCORES}) LEFT JOIN ({scoring.MITIGATION_VALUES}) USING ({PERIOD_KEY}, indicator_id)
@@ -97,7 +98,8 @@ JOIN (VALUES ('scheme_kri', 'scheme_ri'), ('trustee_kri', 'trustee_ri'), ('stati
 PARAMETER_SNAPSHOT = f"""
 SELECT * FROM (
     SELECT (SELECT max(calculation_id) FROM calculation_history WHERE result_kind = 'scheme_kri') AS calculation_id,
-           unnest((SELECT list(entity_code ORDER BY entity_code DESC)[1:8] FROM {codes("scheme_type")})) AS scheme_type_code,
+           unnest((SELECT list(entity_code ORDER BY entity_code DESC)[1:8] FROM {codes("scheme_type")}))
+               AS scheme_type_code,
            kri_id, risk_category_id, 0.125 AS scheme_type_weight, 4 AS impact_factor_id
     FROM {CATALOGUE}
 )

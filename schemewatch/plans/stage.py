@@ -11,7 +11,7 @@ from schemewatch.operators.batches import LOADED
 from schemewatch.operators.frames import run_together
 from schemewatch.operators.ranking import highest
 from schemewatch.plans.audit import log_entries, logging_steps, merged_logs
-from schemewatch.plans.validate import DEFAULT_OPTIONS, ValidationOptions, report_outcomes, route_workbooks
+from schemewatch.plans.validate import DEFAULTS, ValidationOptions, report_outcomes, route_workbooks
 from schemewatch.register import Register
 from schemewatch.staging.declarations import Declarations
 from schemewatch.staging.stage import stamped
@@ -23,11 +23,9 @@ from schemewatch.warehouse import Run, Warehouse
 
 def _decide(warehouse: Warehouse, run: Run) -> DataFrame:
     """Store what becomes of each valid workbook. The ledger is checked again, as it may have grown since validation."""
-    if not warehouse.validated.has(run.id):
-        raise LookupError(f"run {run.id} has not been validated")
     if unfinished := set(warehouse.staged.loads()) - set(warehouse.ledger.loads()) - {run.id}:
-        raise RuntimeError(f"run {min(unfinished)} stopped while staging; restart it first, or its content could be staged twice")
-    valid = warehouse.validated.read([run.id]).where(outcomes.VALID.applies())
+        raise RuntimeError(f"run {min(unfinished)} stopped while staging; restart it before staging another")
+    valid = warehouse.validated_in(run).where(outcomes.VALID.applies())
     decided = outcomes.route(
         with_ledger_match(valid, warehouse.ledger.read()),
         (F.col("in_ledger"), outcomes.ALREADY_STAGED),
@@ -48,7 +46,11 @@ def _stamp(warehouse: Warehouse, run: Run, accepted: DataFrame) -> DataFrame:
 
 
 def stage(
-    warehouse: Warehouse, run: Run, sheet_rows: DataFrame, declarations: Declarations | None = None, export_logs: bool = True
+    warehouse: Warehouse,
+    run: Run,
+    sheet_rows: DataFrame,
+    declarations: Declarations | None = None,
+    export_logs: bool = True,
 ) -> None:
     """Append the sheets of the run's valid workbooks to the stage, extend the ledger and log the outcome.
 
@@ -61,7 +63,7 @@ def stage(
         sheets = _stamp(warehouse, run, accepted)
         warehouse.stage.append(sheets, sheet_rows, run.id, declarations or Declarations.of_datasets())
     entries = log_entries(decided, run)
-    merged = merged_logs(log_entries(warehouse.validated.read([run.id]), run), entries)
+    merged = merged_logs(log_entries(warehouse.validated_in(run), run), entries)
     run_together(
         warehouse.spark,
         [
@@ -77,7 +79,7 @@ def validate_and_stage(
     run: Run,
     filings: Filings,
     register: Register,
-    options: ValidationOptions = DEFAULT_OPTIONS,
+    options: ValidationOptions = DEFAULTS,
     declarations: Declarations | None = None,
 ) -> None:
     """Both jobs. The valid workbooks are staged while the reports for the rejected ones are being written."""

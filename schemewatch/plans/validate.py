@@ -1,24 +1,23 @@
 """The validation job, and the job that prepares its rejects for correction."""
 
-from typing import NamedTuple
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from schemewatch.filings import ROW_KEY, Filings, dataset_sheets
-from schemewatch.functions.filenames import file_name
-from schemewatch.operators.frames import run_together, union_all
+from schemewatch.filings import Filings, dataset_sheets
+from schemewatch.operators.frames import run_together
 from schemewatch.plans.audit import log_entries, logging_steps
 from schemewatch.register import Register
-from schemewatch.validation import outcomes
-from schemewatch.validation.entities import entity_error_rows
+from schemewatch.validation import reports
 from schemewatch.validation.gate import gate
-from schemewatch.validation.mandatory import missing_field_rows, reworked_rows
-from schemewatch.validation.rules import with_requirements
+from schemewatch.validation.mandatory import with_requirements
+from schemewatch.validation.outcomes import MISSING_FIELDS, WRONG_ENTITY, Outcome
 from schemewatch.warehouse import Run, Warehouse
 
 
-class ValidationOptions(NamedTuple):
+@dataclass(frozen=True)
+class ValidationOptions:
     """Without `use_rules` only the envelope is required. `report_pattern` limits the reports to matching file names."""
 
     use_rules: bool = True
@@ -26,41 +25,11 @@ class ValidationOptions(NamedTuple):
     export_logs: bool = True
 
 
-DEFAULT_OPTIONS = ValidationOptions()
-
-
-def _folder_name(text: str) -> Column:
-    """Text from a filer, made safe as a folder name on any file system."""
-    return F.substring(F.url_encode(text), 1, 64)
-
-
-def named_like(submissions: DataFrame, pattern: str | None) -> DataFrame:
-    """The submissions whose file name holds a match of a regular expression; all if there is no pattern."""
-    return submissions if pattern is None else submissions.where(file_name().rlike(pattern))
-
-
-def write_error_reports(warehouse: Warehouse, run: Run, rows: DataFrame) -> None:
-    """Store report rows in a folder per report sheet, sorted so that Parquet statistics find a submission quickly.
-
-    A folder per submission would mean millions of tiny files; `error_report` picks one sheet out.
-    """
-    filed = rows.withColumn("sheet", _folder_name("report_sheet"))
-    warehouse.error_reports.append(filed.sortWithinPartitions("sheet", *ROW_KEY), run.id)
-
-
-def error_report(warehouse: Warehouse, run: Run, submission_id: int, sheet_no: int) -> DataFrame:
-    """One rejected sheet as its filer gets it back: the submitted columns, ERROR_CODE and ERROR_DESCRIPTION."""
-    rows = warehouse.error_reports.read([run.id])
-    rows = rows.where((F.col("submission_id") == submission_id) & (F.col("sheet_no") == sheet_no))
-    sheet = rows.select("headers").first()
-    if sheet is None:
-        raise LookupError(f"run {run.id} has no report for sheet {sheet_no} of submission {submission_id}")
-    cells = (F.get("cells", index).alias(header) for index, header in enumerate(sheet.headers))
-    return rows.orderBy("row_no").select(*cells, *(F.col(name).alias(name.upper()) for name in ("error_code", "error_description")))
+DEFAULTS = ValidationOptions()
 
 
 def route_workbooks(
-    warehouse: Warehouse, run: Run, filings: Filings, register: Register, options: ValidationOptions = DEFAULT_OPTIONS
+    warehouse: Warehouse, run: Run, filings: Filings, register: Register, options: ValidationOptions = DEFAULTS
 ) -> None:
     """Store each workbook's record in the run's VALID, INVALID or RESUBMISSION area. Staging takes over the first."""
     if options.use_rules and not warehouse.rules.loads():
@@ -71,24 +40,21 @@ def route_workbooks(
 
 
 def report_outcomes(
-    warehouse: Warehouse, run: Run, sheet_rows: DataFrame, register: Register, options: ValidationOptions = DEFAULT_OPTIONS
+    warehouse: Warehouse, run: Run, sheet_rows: DataFrame, register: Register, options: ValidationOptions = DEFAULTS
 ) -> None:
     """Explain the run's rejections row by row, and log all its workbooks."""
-    routed, rules = warehouse.validated.read([run.id]), warehouse.rules.current()
-
-    def failing(outcome: outcomes.Outcome, sheet_numbers: str) -> DataFrame:
-        sheets = dataset_sheets(named_like(routed.where(outcome.applies()), options.report_pattern), sheet_numbers)
-        return sheets.where(F.array_contains(sheet_numbers, F.col("sheet_no")))
-
-    def missing_fields() -> DataFrame:
-        sheets = with_requirements(failing(outcomes.MISSING_FIELDS, "sheets_missing_fields"), rules, options.use_rules)
-        return missing_field_rows(sheets, sheet_rows, rules)
+    routed, rules = warehouse.validated_in(run), warehouse.rules.current()
 
-    def wrong_entities() -> DataFrame:
-        return entity_error_rows(failing(outcomes.WRONG_ENTITY, "sheets_with_wrong_entity"), sheet_rows, register)
+    def failing(outcome: Outcome, sheet_numbers: str) -> DataFrame:
+        rejected = reports.named_like(routed.where(outcome.applies()), options.report_pattern)
+        return dataset_sheets(rejected, sheet_numbers).where(F.array_contains(sheet_numbers, F.col("sheet_no")))
 
     def explain() -> None:
-        write_error_reports(warehouse, run, union_all(run_together(warehouse.spark, [missing_fields, wrong_entities])))
+        incomplete = with_requirements(failing(MISSING_FIELDS, "sheets_missing_fields"), rules, options.use_rules)
+        misnamed = failing(WRONG_ENTITY, "sheets_with_wrong_entity")
+        rows = reports.missing_field_rows(incomplete, sheet_rows, rules)
+        rows = rows.union(reports.entity_error_rows(misnamed, sheet_rows, register))
+        reports.file_under(warehouse.error_reports, rows, "report_sheet", run.id)
 
     export_as = "validation_log" if options.export_logs else None
     logging = logging_steps(warehouse, run, warehouse.validation_log, log_entries(routed, run), export_as)
@@ -96,7 +62,7 @@ def report_outcomes(
 
 
 def validate(
-    warehouse: Warehouse, run: Run, filings: Filings, register: Register, options: ValidationOptions = DEFAULT_OPTIONS
+    warehouse: Warehouse, run: Run, filings: Filings, register: Register, options: ValidationOptions = DEFAULTS
 ) -> None:
     """Pass workbooks through the gate, explain the rejections and log the run."""
     route_workbooks(warehouse, run, filings, register, options)
@@ -105,7 +71,6 @@ def validate(
 
 def rework(warehouse: Warehouse, run: Run, sheet_rows: DataFrame) -> None:
     """Write the workbooks that the run found INVALID to the upload folder, by dataset, ready to be completed."""
-    rejected = warehouse.validated.read([run.id]).where(outcomes.MISSING_FIELDS.applies() | outcomes.WRONG_ENTITY.applies())
-    rows = reworked_rows(Filings(rejected, sheet_rows), warehouse.rules.current())
-    filed = rows.withColumn("dataset", _folder_name("dataset_code"))
-    warehouse.upload.append(filed.sortWithinPartitions("dataset", *ROW_KEY), run.id)
+    rejected = warehouse.validated_in(run).where(MISSING_FIELDS.applies() | WRONG_ENTITY.applies())
+    rows = reports.reworked_rows(Filings(rejected, sheet_rows), warehouse.rules.current())
+    reports.file_under(warehouse.upload, rows, "dataset_code", run.id)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from schemewatch.operators.ranking import first_row
+from schemewatch.operators.skew import salted_join
 
 SCHEME = "scheme"
 SCHEME_TYPE = "scheme_type"
@@ -61,7 +62,7 @@ class Register:
         """The registered schemes with scheme_type_code and tier_type. An unknown type shows its key as the code."""
         types = self.scheme_types().withColumn("known_type", F.lit(True))
         code = F.when(F.col("known_type"), F.col("scheme_type_code")).otherwise(F.col("scheme_type_key").cast("string"))
-        typed = self.registered(SCHEME).join(types, "scheme_type_key", "left")
+        typed = salted_join(self.registered(SCHEME), types, ["scheme_type_key"], "entity_key", "left")
         return typed.withColumn("scheme_type_code", code).drop("known_type")
 
     def with_providers(self, schemes: DataFrame) -> DataFrame:
@@ -72,7 +73,8 @@ class Register:
             for kind in PROVIDER_KINDS
         )
         appointed = self._active_appointments().join(providers, "provider_key")
-        return schemes.join(appointed.groupBy(F.col("scheme_key").alias("entity_key")).agg(*roles), "entity_key", "left")
+        per_scheme = appointed.groupBy(F.col("scheme_key").alias("entity_key")).agg(*roles)
+        return schemes.join(per_scheme, "entity_key", "left")
 
     def managed_schemes(self) -> DataFrame:
         """Every distinct trustee_id and scheme_id that an active appointment links."""

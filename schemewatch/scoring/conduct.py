@@ -7,7 +7,7 @@ from schemewatch import datasets
 from schemewatch.functions.bands import Ratio, at_most, banded, below, exactly, none_allowed
 from schemewatch.functions.parsing import read_date
 from schemewatch.functions.periods import LABEL, MONTHS, Grain, first_month_of, month_of_quarter
-from schemewatch.operators.batches import SLICE_KEY, all_batch_figures, summarise
+from schemewatch.operators.batches import SLICE_KEY, per_period, summarise
 from schemewatch.scoring.indicator import Indicator, Inputs, attach
 
 
@@ -49,7 +49,7 @@ def unpaid_contributions(population: Column | None = None) -> Indicator:
 
     def with_employers(slices: DataFrame, inputs: Inputs) -> DataFrame:
         opening_months = inputs.returns(datasets.EMPLOYERS).where(F.col(LABEL).isin(MONTHS[::3]))
-        employers = all_batch_figures(opening_months, {"employers": F.count("*") if population is None else population})
+        employers = per_period(opening_months, {"employers": F.count("*") if population is None else population})
         return attach(slices, employers, label=first_month_of())
 
     on_file = F.col("employers") != 0

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schemewatch.catalogue import kri_id
@@ -26,6 +26,7 @@ from schemewatch.register import SCHEME, Register
 class Inputs(Protocol):
     """What scoring reads: an extract, or the stage of a warehouse."""
 
+    spark: SparkSession
     register: Register
 
     def returns(self, dataset: str) -> DataFrame:
@@ -61,12 +62,17 @@ class Indicator:
 
 def attach(slices: DataFrame, figures: DataFrame, year: Column | None = None, label: Column | None = None) -> DataFrame:
     """Add the figures of each slice's entity for the slice's own period, or for one derived from it."""
-    wanted = {"wanted_year": F.col(YEAR) if year is None else year, "wanted_label": F.col(LABEL) if label is None else label}
+    wanted = {
+        "wanted_year": F.col(YEAR) if year is None else year,
+        "wanted_label": F.col(LABEL) if label is None else label,
+    }
     offered = figures.withColumnsRenamed(dict(zip([YEAR, LABEL], wanted, strict=True)))
     return slices.withColumns(wanted).join(offered, [ENTITY, *wanted], "left").drop(*wanted)
 
 
-def from_standing_rows(dataset: str, grain: Grain = Grain.MONTH, label: Column | None = None, **measures: Column) -> Lookup:
+def from_standing_rows(
+    dataset: str, grain: Grain = Grain.MONTH, label: Column | None = None, **measures: Column
+) -> Lookup:
     """A lookup of measures over the entity's standing rows in another dataset.
 
     Every sheet has a load time of its own, so another dataset's rows are matched by period, never by batch.
@@ -106,7 +112,8 @@ def _measured_slices(
 def current_scores(inputs: Inputs, indicator: Indicator) -> DataFrame:
     """One indicator's period, metric and score for each registered entity that can be scored."""
     slices, _ = _measured_slices(inputs, [indicator], every_period=False)
-    scored = slices.where(has_period()).select(*PERIOD_KEY, indicator.metric.alias("metric"), indicator.score.alias("score"))
+    outcome = indicator.metric.alias("metric"), indicator.score.alias("score")
+    scored = slices.where(has_period()).select(*PERIOD_KEY, *outcome)
     return scored.where("score IS NOT NULL").join(inputs.register.codes(indicator.subject), ENTITY)
 
 
@@ -139,5 +146,5 @@ def score_history(inputs: Inputs, indicators: Iterable[Indicator]) -> DataFrame:
     by_subject = defaultdict(list)
     for family in families(indicators):
         by_subject[family[0].subject].append(assess(inputs, family, every_period=True))
-    registered = (union_all(found).join(inputs.register.codes(subject), ENTITY) for subject, found in by_subject.items())
+    registered = (union_all(found).join(inputs.register.codes(kind), ENTITY) for kind, found in by_subject.items())
     return union_all(registered).where("score IS NOT NULL").select(*PERIOD_KEY, "indicator_id", "metric", "score")

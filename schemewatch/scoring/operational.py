@@ -11,8 +11,8 @@ from schemewatch.operators.batches import (
     ENTITY,
     LOADED,
     SLICE_KEY,
-    all_batch_figures,
     first_loaded,
+    per_period,
     rows_of_batches,
     standing_figures,
     summarise,
@@ -24,7 +24,8 @@ ACCOUNT = ["card_no", "employer_enrolment_no"]
 
 
 def _with_previous_balance(slices: DataFrame, inputs: Inputs) -> DataFrame:
-    balances = standing_figures(inputs.returns(datasets.SUSPENSE_ACCOUNTS), {"previous_balance": F.sum("total_balance")})
+    accounts = inputs.returns(datasets.SUSPENSE_ACCOUNTS)
+    balances = standing_figures(accounts, {"previous_balance": F.sum("total_balance")})
     return attach(slices, balances, *previous_month())
 
 
@@ -69,25 +70,22 @@ def _with_unmoved_accounts(slices: DataFrame, inputs: Inputs) -> DataFrame:
     """
     rows = inputs.returns(datasets.ACCRUED_BENEFITS)
     previous_year, previous_label = previous_month()
-    newest = all_batch_figures(rows, {"previous_load": F.max(LOADED)})
-
-    def batch(year: Column, label: Column, load: str, is_previous: bool) -> Column:
-        return F.struct(year.alias(YEAR), label.alias(LABEL), F.col(load).alias(LOADED), F.lit(is_previous).alias("is_previous"))
-
-    compared = F.array(
-        batch(F.col(YEAR), F.col(LABEL), LOADED, False), batch(previous_year, previous_label, "previous_load", True)
-    )
-    batches = attach(slices, newest, previous_year, previous_label).where("previous_load IS NOT NULL")
-    batches = batches.select(ENTITY, F.col(YEAR).alias("slice_year"), F.col(LABEL).alias("slice_label"), F.inline(compared))
+    newest = per_period(rows, {"previous_load": F.max(LOADED)})
+    paired = attach(slices, newest, previous_year, previous_label).where("previous_load IS NOT NULL")
+    own = F.struct(YEAR, LABEL, LOADED)
+    before = F.struct(previous_year.alias(YEAR), previous_label.alias(LABEL), F.col("previous_load").alias(LOADED))
+    both = F.posexplode(F.array(own, before)).alias("months_back", "batch")
+    batches = paired.select(ENTITY, own.alias("slice"), both)
+    batches = batches.selectExpr(ENTITY, "batch.*", "months_back", f"slice.{YEAR} AS year", f"slice.{LABEL} AS label")
     accounts = (
         account_lines(rows_of_batches(rows, batches))
-        .groupBy(ENTITY, F.col("slice_year").alias(YEAR), F.col("slice_label").alias(LABEL), *ACCOUNT)
+        .groupBy(ENTITY, F.col("year").alias(YEAR), F.col("label").alias(LABEL), *ACCOUNT)
         .agg(
-            F.expr("sum(account_total) FILTER (WHERE is_previous) AS before"),
-            F.expr("sum(account_total) FILTER (WHERE NOT is_previous) AS after"),
+            F.expr("sum(account_total) FILTER (WHERE months_back = 1) AS before"),
+            F.expr("sum(account_total) FILTER (WHERE months_back = 0) AS after"),
         )
     )
-    unmoved = all_batch_figures(accounts, {"unmoved_accounts": F.expr("count_if(before = after AND after != 0)")})
+    unmoved = per_period(accounts, {"unmoved_accounts": F.expr("count_if(before = after AND after != 0)")})
     return attach(slices, unmoved).fillna(0, ["unmoved_accounts"])
 
 

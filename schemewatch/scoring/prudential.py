@@ -11,7 +11,7 @@ from schemewatch import datasets
 from schemewatch.functions.bands import Ratio, at_most, banded, below, exactly, how_many, none_allowed
 from schemewatch.functions.parsing import days_between
 from schemewatch.functions.periods import LABEL, YEAR, Grain
-from schemewatch.operators.batches import ENTITY, PERIOD_KEY, all_batch_figures, first_loaded, standing_rows
+from schemewatch.operators.batches import ENTITY, first_loaded, per_period, standing_rows
 from schemewatch.operators.skew import piece_by_hash, spread_join
 from schemewatch.register import CUSTODIAN, FUND_MANAGER, SCHEME
 from schemewatch.scoring.indicator import Indicator, Inputs, attach, from_standing_rows
@@ -112,7 +112,10 @@ def receivables() -> Indicator:
     return Indicator(
         number=12,
         dataset=datasets.PORTFOLIO,
-        measures={"investment_receivables": first_loaded("investment_receivables"), "assets": first_loaded("total_aum")},
+        measures={
+            "investment_receivables": first_loaded("investment_receivables"),
+            "assets": first_loaded("total_aum"),
+        },
         metric=percent.value,
         score=banded(percent, below(1, 1), below(2, 2), below(3, 3), otherwise=4),
         unscorable="the receivables or non-zero total assets are missing",
@@ -121,7 +124,7 @@ def receivables() -> Indicator:
 
 def _with_withdrawals_and_tier(slices: DataFrame, inputs: Inputs) -> DataFrame:
     projections = inputs.returns(datasets.UNCLAIMED_BENEFITS)
-    projected = all_batch_figures(projections, {"projected_withdrawals": F.sum("yearly_projected_withdrawals")})
+    projected = per_period(projections, {"projected_withdrawals": F.sum("yearly_projected_withdrawals")})
     return attach(slices, projected).join(inputs.register.schemes().select(ENTITY, "tier_type"), ENTITY, "left")
 
 
@@ -147,23 +150,21 @@ def liquidity(thresholds: Mapping[int, Decimal] = LIQUIDITY_THRESHOLDS) -> Indic
 def _with_provider_figures(slices: DataFrame, inputs: Inputs) -> DataFrame:
     """Add custodian_aum and fund_manager_aum: each provider's first line that names the scheme or names none.
 
-    The two kinds of line are joined apart, so a provider's many named lines are never paired with its many schemes.
+    Each mandate asks for just those two lines, so a provider's many lines are never paired with its many schemes.
     """
+    roles = {f"{kind}_id": f"{kind}_aum" for kind in (CUSTODIAN, FUND_MANAGER)}
     schemes = inputs.register.with_providers(inputs.register.registered(SCHEME))
-    mandates = schemes.selectExpr("entity_id AS scheme_id", f"{CUSTODIAN}_id", f"{FUND_MANAGER}_id")
-    mandates = mandates.unpivot("scheme_id", None, "role", ENTITY).where("entity_id IS NOT NULL")
+    mandates = schemes.unpivot(ENTITY, list(roles), "role", "provider").where("provider IS NOT NULL")
+    # The scheme that a line names is wrapped in an array, in which a null equals a null.
+    wanted = mandates.selectExpr("*", "explode(array(array(entity_id), array(NULL))) AS names")
     lines = (
         standing_rows(inputs.returns(datasets.PORTFOLIO))
-        .groupBy(*PERIOD_KEY, F.col("for_scheme").alias("scheme_id"))
+        .groupBy(F.col(ENTITY).alias("provider"), F.array("for_scheme").alias("names"), YEAR, LABEL)
         .agg(F.min("row_id").alias("row_id"), first_loaded("total_aum").alias("total_aum"))
     )
-    named = mandates.join(lines, [ENTITY, "scheme_id"])
-    unnamed = spread_join(mandates, lines.where("scheme_id IS NULL").drop("scheme_id"), [ENTITY], piece_by_hash("scheme_id"))
-    figures = (
-        F.min_by("total_aum", F.when(F.col("role") == f"{kind}_id", F.col("row_id"))).alias(f"{kind}_aum")
-        for kind in (CUSTODIAN, FUND_MANAGER)
-    )
-    return attach(slices, named.unionByName(unnamed).groupBy(F.col("scheme_id").alias(ENTITY), YEAR, LABEL).agg(*figures))
+    reported = spread_join(wanted, lines, ["provider", "names"], piece_by_hash(ENTITY))
+    figures = {roles[role]: F.expr(f"min_by(total_aum, row_id) FILTER (WHERE role = '{role}')") for role in roles}
+    return attach(slices, per_period(reported, figures))
 
 
 def aum_reconciliation() -> Indicator:

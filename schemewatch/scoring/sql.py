@@ -51,11 +51,13 @@ def _aggregate(metric: str, score: str = _NONE_ALLOWED) -> str:
 def _quotient(parts: str, bands: dict[str, int], times: int = 1) -> str:
     """Scores `n / d` of a statement by the first band that holds, else 4."""
     cases = " ".join(f"WHEN {ratio_is(f'n * {times}', 'd', test)} THEN {score}" for test, score in bands.items())
-    return _scored(f"SELECT *, n::DOUBLE / d::DOUBLE * {times} AS metric FROM ({parts}) WHERE d != 0", f"CASE {cases} ELSE 4 END")
+    figures = f"SELECT *, n::DOUBLE / d::DOUBLE * {times} AS metric FROM ({parts}) WHERE d != 0"
+    return _scored(figures, f"CASE {cases} ELSE 4 END")
 
 
 def _up_to(*limits: int) -> str:
-    return "CASE " + " ".join(f"WHEN metric <= {limit} THEN {score}" for score, limit in enumerate(limits, 1)) + " ELSE 4 END"
+    cases = " ".join(f"WHEN metric <= {limit} THEN {score}" for score, limit in enumerate(limits, 1))
+    return f"CASE {cases} ELSE 4 END"
 
 
 def _nulls(columns: str) -> str:
@@ -70,10 +72,12 @@ UNPAID_CONTRIBUTIONS = _slice("0601", quarter()) + _quotient(
     FROM (
         SELECT *, (
             SELECT count(*) FROM {returns("0403")} e
-            WHERE (e.entity_id, e.referenceperiodyear, e.referenceperiod) = (s.entity_id, s.referenceperiodyear, {_FIRST_MONTH})
+            WHERE e.entity_id = s.entity_id AND e.referenceperiodyear = s.referenceperiodyear
+              AND e.referenceperiod = {_FIRST_MONTH}
         ) AS employers
         FROM (
-            SELECT {PERIOD_KEY}, count(*) FILTER (type_of_complaint = 'Non Payment of contributions Tier #2') AS complaints
+            SELECT {PERIOD_KEY},
+                   count(*) FILTER (type_of_complaint = 'Non Payment of contributions Tier #2') AS complaints
             FROM slice GROUP BY ALL
         ) s
     )""",
@@ -82,12 +86,18 @@ UNPAID_CONTRIBUTIONS = _slice("0601", quarter()) + _quotient(
 
 MIS_SELLING = _slice("0602", quarter()) + _aggregate("count(*) FILTER (review_status = 'Misleading')")
 
-POOR_COMMUNICATION = _slice("0601", quarter()) + _aggregate("count(*) FILTER (type_of_complaint = 'Lack of communication')", _up_to(4, 10, 20))
+POOR_COMMUNICATION = _slice("0601", quarter()) + _aggregate(
+    "count(*) FILTER (type_of_complaint = 'Lack of communication')", _up_to(4, 10, 20)
+)
 
-INACCURATE_INFORMATION = _slice("0601", quarter()) + _aggregate("count(*) FILTER (type_of_complaint = 'Inaccurate information to scheme members')")
+INACCURATE_INFORMATION = _slice("0601", quarter()) + _aggregate(
+    "count(*) FILTER (type_of_complaint = 'Inaccurate information to scheme members')"
+)
 
 RETIREE_COMMUNICATION = _slice("0601", quarter()) + _aggregate(
-    "count(*) FILTER (type_of_complaint = 'Lack of communication' AND employment_status = '59 years and above(upcoming retiree)')",
+    """count(*) FILTER (
+        type_of_complaint = 'Lack of communication' AND employment_status = '59 years and above(upcoming retiree)'
+    )""",
     _up_to(4, 10, 20),
 )
 
@@ -132,7 +142,9 @@ IMPAIRMENT = _slice("0302") + _quotient(
 )
 
 RECEIVABLES = _slice("0301") + _quotient(
-    f"SELECT *, investment_receivables AS n, total_aum AS d FROM {_first_rows('slice')}", {"< 1": 1, "< 2": 2, "< 3": 3}, times=100
+    f"SELECT *, investment_receivables AS n, total_aum AS d FROM {_first_rows('slice')}",
+    {"< 1": 1, "< 2": 2, "< 3": 3},
+    times=100,
 )
 
 LIQUIDITY = _slice("0302") + _scored(
@@ -147,7 +159,7 @@ LIQUIDITY = _slice("0302") + _scored(
         USING ({PERIOD_KEY})
     JOIN {SCHEMES} USING (entity_id)
     WHERE d != 0 AND tier_type IN (2, 3)""",
-    f"""CASE WHEN tier_type = 2 AND {ratio_is("n", "d", ">= 0.2")} OR {ratio_is("n", "d", ">= 0.5")} THEN 4 ELSE 1 END""",
+    f"""if(tier_type = 2 AND {ratio_is("n", "d", ">= 0.2")} OR {ratio_is("n", "d", ">= 0.5")}, 4, 1)""",
 )
 
 AUM_RECONCILIATION = _slice("0301") + _scored(f"""
@@ -169,7 +181,7 @@ _DAYS_HELD = f"({date('reporting_date')} - {date('date_of_investment')})"
 
 ACCRUED_INTEREST = _slice("0302") + _aggregate(
     f"""round(max(
-        abs(face_value::DOUBLE * (coupon_rate_percent / 364) * greatest(30.33, {_DAYS_HELD}) - accrued_interest_month) / 364
+        abs(face_value * (coupon_rate_percent / 364) * greatest(30.33, {_DAYS_HELD}) - accrued_interest_month) / 364
     ) FILTER ({_DAYS_HELD} IS NOT NULL), 9)""",
     "CASE WHEN metric = 0 THEN 1 WHEN metric <= 0.0027 THEN 2 ELSE 4 END",
 )
@@ -185,8 +197,10 @@ SUSPENSE_BALANCE = _slice("0406") + _scored(
     f"""
     SELECT *, (balance - previous)::DECIMAL(38,6) AS metric
     FROM (SELECT {PERIOD_KEY}, {_MONTH_INDEX} AS month, sum(total_balance) AS balance FROM slice GROUP BY ALL)
-    JOIN (SELECT entity_id, {_MONTH_INDEX} + 1 AS month, sum(total_balance) AS previous FROM {standing("0406")} GROUP BY ALL)
-        USING (entity_id, month)""",
+    JOIN (
+        SELECT entity_id, {_MONTH_INDEX} + 1 AS month, sum(total_balance) AS previous
+        FROM {standing("0406")} GROUP BY ALL
+    ) USING (entity_id, month)""",
     "CASE WHEN balance = 0 AND previous = 0 THEN 1 WHEN balance = previous THEN 3 ELSE 4 END",
 )
 
@@ -198,14 +212,19 @@ _ACCOUNT_TOTAL = "entity_id, card_no, employer_enrolment_no, sum(contribution_a
 
 UNCREDITED_RETURNS = _slice("0405") + _scored(f"""
     SELECT {PERIOD_KEY}, count(unmoved) AS metric
-    FROM (SELECT referenceperiodyear, referenceperiod, {_MONTH_INDEX} AS month, {_ACCOUNT_TOTAL} FROM slice GROUP BY ALL)
+    FROM (
+        SELECT referenceperiodyear, referenceperiod, {_MONTH_INDEX} AS month, {_ACCOUNT_TOTAL} FROM slice GROUP BY ALL
+    )
     LEFT JOIN (
         SELECT *, true AS unmoved
-        FROM (SELECT {_MONTH_INDEX} + 1 AS month, {_ACCOUNT_TOTAL} FROM {standing("0405")} GROUP BY ALL) WHERE total != 0
+        FROM (SELECT {_MONTH_INDEX} + 1 AS month, {_ACCOUNT_TOTAL} FROM {standing("0405")} GROUP BY ALL)
+        WHERE total != 0
     ) USING (entity_id, month, card_no, employer_enrolment_no, total)
     WHERE month IS NOT NULL GROUP BY ALL""")
 
-PAYMENT_DELAY = _slice("0204") + _aggregate(f"max({date('date_of_payment')} - {date('date_of_request')})::INT", _up_to(60))
+PAYMENT_DELAY = _slice("0204") + _aggregate(
+    f"max({date('date_of_payment')} - {date('date_of_request')})::INT", _up_to(60)
+)
 
 UNKNOWN_BENEFICIARIES = _slice("0204", quarter()) + _scored(f"""
     SELECT {PERIOD_KEY}, count(*) - count(known) AS metric
@@ -264,13 +283,16 @@ BUSINESS_CONTINUITY = _slice("0504", "'Annual'", "trustee") + _scored(
     _up_to(2, 3, 5),
 )
 
-REPORT_SUBMISSION = _slice("0605") + _aggregate("max(submission_status)", "CASE metric WHEN 0 THEN 1 WHEN 1 THEN 2 ELSE 4 END")
+REPORT_SUBMISSION = _slice("0605") + _aggregate(
+    "max(submission_status)", "CASE metric WHEN 0 THEN 1 WHEN 1 THEN 2 ELSE 4 END"
+)
 
 SANCTIONS = _slice("0604") + _scored(
     f"""
     SELECT {PERIOD_KEY}, count(*) AS metric FROM slice GROUP BY ALL
     UNION ALL
-    SELECT entity_code, 2024, 'June', 0 FROM {codes("scheme")} WHERE entity_code NOT IN (SELECT entity_id FROM {returns("0604")})""",
+    SELECT entity_code, 2024, 'June', 0 FROM {codes("scheme")}
+    WHERE entity_code NOT IN (SELECT entity_id FROM {returns("0604")})""",
     "CASE WHEN metric = 0 THEN 1 WHEN metric <= 4 THEN 3 ELSE 4 END",
 )
 
@@ -351,7 +373,9 @@ def _statistics(dataset: str, aggregates: dict[int, str], period_dataset: str |
 
 # The mean in whole millionths, halves away from zero, so that no floating point is involved.
 _MEAN_RETURN = """
-    (sign(sum(net_return)) * ((abs(sum(net_return)) * 2000000 + count(net_return))::HUGEINT // nullif(2 * count(net_return), 0))
+    (
+        sign(sum(net_return))
+        * ((abs(sum(net_return)) * 2000000 + count(net_return))::HUGEINT // nullif(2 * count(net_return), 0))
     )::DECIMAL(30,0) * 0.000001"""
 
 PORTFOLIO_STATISTICS = " UNION ALL ".join(
@@ -408,7 +432,8 @@ _ENVELOPES = f"""(
 
 CURRENT_PERIODS = f"""
 SELECT dataset, entity_id, count(DISTINCT time_added_to_db) OVER (PARTITION BY dataset, entity_id) AS batches,
-       time_added_to_db AS newest_load, count(*) OVER (PARTITION BY dataset, entity_id, time_added_to_db) AS newest_rows,
+       time_added_to_db AS newest_load,
+       count(*) OVER (PARTITION BY dataset, entity_id, time_added_to_db) AS newest_rows,
        referenceperiodyear, referenceperiod, {quarter()} AS quarter_label, {month_start()} AS month_start,
        ({month_start()} - INTERVAL 1 MONTH)::DATE AS previous_month_start
 FROM {_ENVELOPES}
@@ -431,10 +456,13 @@ def _deciding_rows(dataset: str) -> str:
         SELECT entity_id, referenceperiodyear, served AS referenceperiod, d{dataset}
         FROM (
             SELECT *, unnest([referenceperiod, {quarter()}]) AS served FROM other_returns
-            WHERE dataset = '{dataset}' AND referenceperiodyear IS NOT NULL AND referenceperiod NOT IN ('Q1', 'Q2', 'Q3', 'Q4')
+            WHERE dataset = '{dataset}' AND referenceperiodyear IS NOT NULL
+              AND referenceperiod NOT IN ('Q1', 'Q2', 'Q3', 'Q4')
         )
         WHERE served IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY entity_id, referenceperiodyear, served ORDER BY time_added_to_db, row_id) = 1
+        QUALIFY row_number() OVER (
+            PARTITION BY entity_id, referenceperiodyear, served ORDER BY time_added_to_db, row_id
+        ) = 1
     )"""
 
 

@@ -22,7 +22,7 @@ OWN_TABLES = {
 STACKED_TABLE = "other_returns"
 
 _COMMON_FIELDS = datasets.ENVELOPE_FIELDS | datasets.LOAD_FIELDS
-_STRUCTS = {f"d{code}": datasets.struct_of(fields) for code, fields in datasets.FIELDS.items() if code not in OWN_TABLES}
+_STRUCTS = {f"d{code}": datasets.struct_of(datasets.FIELDS[code]) for code in datasets.FIELDS if code not in OWN_TABLES}
 
 SCHEMAS: dict[str, StructType | str] = {
     "inbox_files": "file_path string, received_at timestamp_ntz, file_bytes binary",

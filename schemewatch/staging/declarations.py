@@ -35,7 +35,7 @@ class Declarations:
         def columns(dataset: str) -> list[DeclaredColumn]:
             alias_of = (aliases or {}).get(dataset, {})
             fields = datasets.ENVELOPE_FIELDS | datasets.FIELDS[dataset]
-            return [DeclaredColumn(name, kind, sorted({name, alias_of.get(name, name)})) for name, kind in fields.items()]
+            return [DeclaredColumn(name, kind, [name, alias_of.get(name, name)]) for name, kind in fields.items()]
 
         return cls({datasets.SHEET_PREFIX + dataset: columns(dataset) for dataset in datasets.FIELDS})
 
@@ -43,7 +43,8 @@ class Declarations:
         """Add declared_positions: for each declared column, the place of the leftmost header that fills it."""
         declared = [(table, [list(column.headers) for column in columns]) for table, columns in self.tables.items()]
         wanted = constant_frame(sheets.sparkSession, declared, "sheet_name string, wanted array<array<string>>")
-        wanted = wanted.withColumn("wanted", F.transform("wanted", lambda headers: F.transform(headers, self.header_key)))
+        as_keys = F.transform("wanted", lambda headers: F.array_distinct(F.transform(headers, self.header_key)))
+        wanted = wanted.withColumn("wanted", as_keys)
 
         def leftmost(keys: Column) -> Column:
             return F.array_min(F.array_remove(F.transform(keys, lambda key: position_of("header_keys", key)), 0))

@@ -58,7 +58,9 @@ def stage_typed_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage.table(CONTRIBUTION_SHEET, columns).read()
 
 
-def stage_evolving_schema(spark: SparkSession, data_dir: str, second_load_from: datetime = SECOND_LOAD_FROM) -> DataFrame:
+def stage_evolving_schema(
+    spark: SparkSession, data_dir: str, second_load_from: datetime = SECOND_LOAD_FROM
+) -> DataFrame:
     """The columns of each stage table, and how full they are, after two loads of sheets whose columns drift."""
     stage, filings = Warehouse.scratch(spark).stage, Extract(spark, data_dir).filings
     sheets = dataset_sheets(filings.submissions, "received_at").where(~has_repeats(staged_names("headers")))

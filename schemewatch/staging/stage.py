@@ -96,8 +96,9 @@ class Stage(TableFolder):
             per_column = F.explode("filled").alias("column_name", "filled_cells")
             return counts.select(F.lit(table_name).alias("table_name"), "table_rows", per_column)
 
-        nothing = empty_frame(self.spark, "table_name string, column_name string, table_rows bigint, filled_cells bigint")
-        return union_all([nothing, *run_together(self.spark, (partial(profile, name) for name in self.table_names()))])
+        profiles = run_together(self.spark, (partial(profile, name) for name in self.table_names()))
+        columns = "table_name string, column_name string, table_rows bigint, filled_cells bigint"
+        return union_all([empty_frame(self.spark, columns), *profiles])
 
 
 def _table_definitions(sheets: DataFrame) -> list[Row]:

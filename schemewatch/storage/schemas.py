@@ -65,7 +65,9 @@ LATEST_SCORE = (
     "version bigint"
 )
 
-RISK_CATEGORY = "risk_category_id string, risk_category_name string, category_weight decimal(3,2), loaded_at timestamp_ntz"
+RISK_CATEGORY = (
+    "risk_category_id string, risk_category_name string, category_weight decimal(3,2), loaded_at timestamp_ntz"
+)
 RISK = (
     "kri_id string, kri_name string, risk_category_id string, kri_weight decimal(4,2), measure string, "
     "loaded_at timestamp_ntz"

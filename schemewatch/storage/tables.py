@@ -13,9 +13,8 @@ from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from schemewatch.operators.frames import as_struct, empty_frame
+from schemewatch.operators.frames import Schema, as_struct, empty_frame
 from schemewatch.operators.ranking import last_row
 from schemewatch.storage import files
 
@@ -60,7 +59,7 @@ class CsvExport(LoadFolders):
 class Table(LoadFolders):
     """A table with a declared schema, or, without one, with the columns of all its loads together."""
 
-    schema: StructType | str | None = None
+    schema: Schema | None = None
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
 
@@ -82,7 +81,7 @@ class Table(LoadFolders):
         if loads is not None:
             folders = {name: folders[name] for name in map(str, loads) if name in folders}
         if not folders:
-            return empty_frame(self.spark, self.schema or StructType())
+            return empty_frame(self.spark, self.schema) if self.schema else self.spark.range(0).select()
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read.option("mergeSchema", True)
         if self.partition_by:
             return reader.option("basePath", self.path).parquet(*folders.values()).drop("load")
@@ -99,13 +98,15 @@ class Table(LoadFolders):
 
 @dataclass(frozen=True)
 class TableFolder:
-    """A folder of tables whose names come from the data, and so may hold any character."""
+    """A folder of tables. Their names may come from the data, and so may hold any character."""
 
     spark: SparkSession
     path: str
 
-    def table(self, name: str, schema: StructType | str | None = None) -> Table:
-        return Table(self.spark, f"{self.path}/{quote(name, safe='')}", schema)
+    def table(
+        self, name: str, schema: Schema | None = None, key: Sequence[str] = (), partition_by: Sequence[str] = ()
+    ) -> Table:
+        return Table(self.spark, f"{self.path}/{quote(name, safe='')}", schema, key, partition_by)
 
     def table_names(self) -> list[str]:
         return sorted(map(unquote, files.folders_holding(self.spark, self.path, "*/_SUCCESS")))

@@ -20,7 +20,11 @@ class ComplaintScores:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
-        self.indicators = [conduct.poor_communication(), conduct.inaccurate_information(), conduct.retiree_communication()]
+        self.indicators = [
+            conduct.poor_communication(),
+            conduct.inaccurate_information(),
+            conduct.retiree_communication(),
+        ]
         self.counts = {name: count for indicator in self.indicators for name, count in indicator.measures.items()}
         counts = ", ".join(f"{name} bigint" for name in self.counts)
         self.tallies = UpsertTable(

@@ -43,7 +43,8 @@ class ContributionTotals:
         self.table.upsert(periods, batch_id)
 
     def follow(self, contributions: DataFrame, every: str | None = None) -> StreamingQuery:
-        return running.start(contributions.select(*PERIOD_KEY, LOADED, "contribution_amount", "contribution_receivables"), self.merge, f"{self.folder}/progress", every)
+        lines = contributions.select(*PERIOD_KEY, LOADED, "contribution_amount", "contribution_receivables")
+        return running.start(lines, self.merge, f"{self.folder}/progress", every)
 
     def read(self) -> DataFrame:
         return self.table.current()

@@ -42,7 +42,7 @@ def follow_submissions(
 
 
 def staged_contents(warehouse: Warehouse) -> DataFrame:
-    """For each content in the ledger: its acceptable copies, the one that was staged, and all their rows in the stage."""
+    """For each content in the ledger: its acceptable copies, the one staged, and their rows in the stage."""
     acceptable = warehouse.validated.read().where("sound AND NOT columns_collide")
     rows = warehouse.stage.origins().groupBy("submission_id").count()
     contents = (

@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 
-def start(stream: DataFrame, process: Callable[[DataFrame, int], None], progress_folder: str, every: str | None) -> StreamingQuery:
+def start(
+    stream: DataFrame, process: Callable[[DataFrame, int], None], progress_folder: str, every: str | None
+) -> StreamingQuery:
     """Process a stream `every` so often, such as '5 minutes', or, if that is None, what is there now and then stop."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return stream.writeStream.foreachBatch(process).option("checkpointLocation", progress_folder).trigger(**trigger).start()
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", progress_folder)
+    return writer.trigger(**trigger).start()

@@ -3,67 +3,31 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from schemewatch.filings import ROW_KEY, SHEET_KEY, data_rows
+from schemewatch.filings import SHEET_KEY, data_rows
 from schemewatch.functions.cells import cell_at, position_of
-from schemewatch.operators.ranking import first_row
 from schemewatch.operators.skew import salted_join
 from schemewatch.register import Register
-from schemewatch.validation.mandatory import REPORT_SUFFIX
-
-# The code and description that filers see beside each row.
-NO_ID_AT_ALL = ("MISSING:E", "MISSING Entity_ID : ERROR")
-USUAL_ID = ("COMMON:NE", "Common Entity_ID : NO_ERROR")
-OTHER_ID = ("UNCOMMON:E", "Different Entity_ID : ERROR")
 
 
 def entity_position() -> Column:
     return position_of("headers", "entity_id").alias("entity_position")
 
 
-def _entity_ids(sheets: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+def entity_id_counts(sheets: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     """How many data rows of each sheet hold each entity_id, null included."""
     rows = data_rows(sheets.select(*SHEET_KEY, "width", entity_position()), sheet_rows)
     return rows.groupBy(*SHEET_KEY, cell_at("entity_position").alias("entity_id")).count()
 
 
-def with_standing(sheets: DataFrame, register: Register) -> DataFrame:
+def with_filer(sheets: DataFrame, register: Register) -> DataFrame:
     """Add the entity_kind of each sheet's entity_id, null if it is not registered, and whether it may_file."""
     return salted_join(sheets, register.filers(), ["entity_id"], "submission_id", "left").fillna(False, ["may_file"])
 
 
 def check_entities(sheets: DataFrame, sheet_rows: DataFrame, register: Register) -> DataFrame:
     """Add distinct_ids, the entity_id if there is just one, its entity_kind, and passed."""
-    named = _entity_ids(sheets, sheet_rows).groupBy(SHEET_KEY).agg(
+    named = entity_id_counts(sheets, sheet_rows).groupBy(SHEET_KEY).agg(
         F.count("*").alias("distinct_ids"), F.when(F.count("*") == 1, F.max("entity_id")).alias("entity_id")
     )
     counted = sheets.join(named, SHEET_KEY, "left").fillna(0, ["distinct_ids"])
-    return with_standing(counted, register).withColumnRenamed("may_file", "passed")
-
-
-def entity_error_rows(failing_sheets: DataFrame, sheet_rows: DataFrame, register: Register) -> DataFrame:
-    """The data rows of the sheets, each marked by whether it holds the sheet's most frequent, registered id."""
-    sheets = failing_sheets.select(*SHEET_KEY, "sheet_name", "headers", "width")
-    by_rarity = _entity_ids(sheets, sheet_rows).where("entity_id IS NOT NULL").withColumn("count", -F.col("count"))
-    usual = with_standing(first_row(by_rarity, SHEET_KEY, ["count", "entity_id"]), register).select(
-        *SHEET_KEY, F.col("entity_id").alias("common_id"), F.col("entity_kind").isNotNull().alias("registered")
-    )
-    rows = data_rows(sheets.join(usual, SHEET_KEY, "left").select("*", entity_position()), sheet_rows)
-    entity_id = cell_at("entity_position")
-
-    def marked(part: int) -> Column:
-        return (
-            F.when(F.col("common_id").isNull(), NO_ID_AT_ALL[part])
-            .when(F.col("registered") & (entity_id == F.col("common_id")), USUAL_ID[part])
-            .otherwise(OTHER_ID[part])
-        )
-
-    return rows.select(
-        *ROW_KEY,
-        F.concat("sheet_name", F.lit(REPORT_SUFFIX)).alias("report_sheet"),
-        "headers",
-        "cells",
-        entity_id.alias("entity_id"),
-        "common_id",
-        marked(0).alias("error_code"),
-        marked(1).alias("error_description"),
-    )
+    return with_filer(counted, register).withColumnRenamed("may_file", "passed")

@@ -40,7 +40,8 @@ def hashed_rows(sheets: DataFrame, sheet_rows: DataFrame, *kept: Column) -> Data
     later = Window.partitionBy(SHEET_KEY).orderBy(F.desc(PIECE)).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*SHEET_KEY, PIECE, F.sum("count").over(later).alias("offset"))
 
-    rows = data_rows(sheets, sheet_rows).select(*SHEET_KEY, PIECE, "row_no", _digest(F.col("cells")).alias("digest"), *kept)
+    digest = _digest(F.col("cells")).alias("digest")
+    rows = data_rows(sheets, sheet_rows).select(*SHEET_KEY, PIECE, "row_no", digest, *kept)
     within_piece = F.row_number().over(Window.partitionBy(*SHEET_KEY, PIECE).orderBy(F.desc("row_no")))
     placed = rows.withColumn("place", within_piece).join(offsets, [*SHEET_KEY, PIECE], "left")
     place = F.col("place") + F.coalesce("offset", F.lit(0))

@@ -10,9 +10,8 @@ from schemewatch.operators.skew import piece_by_hash, spread_join, with_group_va
 from schemewatch.register import Register
 from schemewatch.storage.scratch import checkpoint
 from schemewatch.validation import fingerprint, outcomes
-from schemewatch.validation.entities import entity_position, with_standing
-from schemewatch.validation.mandatory import fields_pass, has_gap
-from schemewatch.validation.rules import with_requirements
+from schemewatch.validation.entities import entity_position, with_filer
+from schemewatch.validation.mandatory import fields_pass, has_gap, with_requirements
 
 
 def _inspect_sheets(filings: Filings, rules: DataFrame, register: Register, use_rules: bool) -> DataFrame:
@@ -40,7 +39,7 @@ def _inspect_sheets(filings: Filings, rules: DataFrame, register: Register, use_
         has_repeats(staged_names("headers")).alias("columns_collide"),
         fingerprint.sheet_digest(),
     )
-    return with_standing(inspected, register)
+    return with_filer(inspected, register)
 
 
 def inspect_workbooks(filings: Filings, rules: DataFrame, register: Register, use_rules: bool = True) -> DataFrame:

@@ -1,14 +1,48 @@
-"""The mandatory-field check, and the reports that show a filer which cells to fill."""
+"""The mandatory-field check: which fields a sheet must fill, and whether it does."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from schemewatch.filings import ROW_KEY, SHEET_KEY, Filings, data_rows, layout_of, rows_of
-from schemewatch.functions.cells import cell_at, fitted, position_of
-from schemewatch.functions.filenames import dataset_code_of, file_name
-from schemewatch.validation.rules import with_requirements
+from schemewatch.datasets import ENVELOPE
+from schemewatch.filings import SHEET_KEY, data_rows
+from schemewatch.functions.cells import cell_at, position_of
+from schemewatch.functions.text import folded, trimmed
 
-REPORT_SUFFIX = "_ERROR"
+
+def mandatory_rules(field_rules: DataFrame) -> DataFrame:
+    """The lines of the rules sheet that make a field mandatory, cleaned, with each field's error_code.
+
+    A field's code is its place among all mandatory field names, so it is the same in every dataset. The rules
+    are one hand-kept sheet and do not grow with the filings, which is why one window may rank them all.
+    """
+    rules = field_rules.where(folded("rule_text") == "mandatory field").select(
+        "line_no", trimmed("dataset_code").alias("dataset_code"), folded("field_name").alias("field_name")
+    )
+    named = F.col("field_name").isNotNull()
+    place = F.dense_rank().over(Window.partitionBy(named).orderBy("field_name"))
+    return rules.withColumn("error_code", F.when(named, place - 1))
+
+
+def with_requirements(sheets: DataFrame, rules: DataFrame, use_rules: bool = True) -> DataFrame:
+    """Add each sheet's required_fields, their required_positions (0 if absent) and its missing_columns.
+
+    The rules for the sheet's name replace the envelope, which applies if there are none or `use_rules` is off.
+    """
+    in_sheet_order = F.array_sort(F.collect_list(F.struct("line_no", "field_name")))["field_name"]
+    per_dataset = (
+        rules.where(F.col("field_name").isNotNull() & F.lit(use_rules))
+        .groupBy(F.col("dataset_code").alias("sheet_name"))
+        .agg(in_sheet_order.alias("required_fields"))
+    )
+    required = sheets.join(F.broadcast(per_dataset), "sheet_name", "left").withColumn(
+        "required_fields", F.coalesce("required_fields", F.lit(list(ENVELOPE)))
+    )
+    return required.withColumns(
+        {
+            "required_positions": F.transform("required_fields", lambda field: position_of("headers", field)),
+            "missing_columns": F.sort_array(F.array_except("required_fields", "headers")),
+        }
+    )
 
 
 def has_gap() -> Column:
@@ -16,7 +50,7 @@ def has_gap() -> Column:
     return F.exists("required_positions", lambda position: cell_at(position).isNull())
 
 
-def _gaps() -> Column:
+def gaps() -> Column:
     """The required fields that a row lacks, in rule order and with repeats."""
     return F.filter("required_fields", lambda _, index: cell_at(F.get("required_positions", index)).isNull())
 
@@ -32,50 +66,3 @@ def check_fields(sheets: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     counts = rows.groupBy(SHEET_KEY).agg(F.count("*").alias("data_rows"), F.count_if(has_gap()).alias("failing_rows"))
     counted = sheets.join(counts, SHEET_KEY, "left").fillna(0, ["data_rows", "failing_rows"])
     return counted.withColumn("passed", fields_pass())
-
-
-def missing_field_rows(failing_sheets: DataFrame, sheet_rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """The data rows of sheets that have their requirements, each with an error_code and error_description."""
-    coded_fields = rules.where("field_name IS NOT NULL").select(F.struct("field_name", "error_code").alias("entry"))
-    codes = coded_fields.agg(F.map_from_entries(F.collect_set("entry"))).scalar()
-    sheets = failing_sheets.select(*SHEET_KEY, "sheet_name", "headers", "width", "required_fields", "required_positions")
-    rows = data_rows(sheets, sheet_rows).withColumns({"gaps": _gaps(), "codes": codes})
-
-    def listed(items: Column | str) -> Column:
-        return F.when(F.size("gaps") > 0, F.array_join(items, "-", "None")).otherwise("NO_ERROR")
-
-    gap_codes = F.transform("gaps", lambda field: F.try_element_at("codes", field).cast("string"))
-    count = F.size("gaps").cast("string")
-    return rows.select(
-        *ROW_KEY,
-        F.concat("sheet_name", F.lit(REPORT_SUFFIX)).alias("report_sheet"),
-        "headers",
-        "cells",
-        cell_at(position_of("headers", "entity_id")).alias("entity_id"),
-        F.lit(None).cast("string").alias("common_id"),
-        F.concat(listed(gap_codes), F.lit("::"), count).alias("error_code"),
-        F.concat(F.lit("MISSING_COLUMNS:"), listed("gaps"), F.lit("::NULL_VALUES:"), count).alias("error_description"),
-    )
-
-
-def reworked_rows(rejected: Filings, rules: DataFrame) -> DataFrame:
-    """The first sheet of each rejected workbook, made ready to be filled in and uploaded again.
-
-    The file name says which dataset was meant. Required columns that the sheet lacks are added, empty, and each
-    row, blank or not, counts its gaps as null_values.
-    """
-    first_sheets = rejected.submissions.where(F.size("sheets") > 0).select(
-        "submission_id",
-        F.lit(1).alias("sheet_no"),
-        dataset_code_of(file_name()).alias("sheet_name"),
-        *layout_of(F.get("sheets", 0)),
-    )
-    sheets = with_requirements(first_sheets.where("sheet_name IS NOT NULL"), rules)
-    return rows_of(sheets, rejected.sheet_rows).select(
-        *ROW_KEY,
-        F.col("sheet_name").alias("dataset_code"),
-        F.concat("headers", "missing_columns").alias("headers"),
-        fitted("cells", F.col("width") + F.size("missing_columns")).alias("cells"),
-        F.size(_gaps()).alias("null_values"),
-        F.col("missing_columns").alias("added_columns"),
-    )

@@ -1,31 +1,31 @@
-"""The single checks and their reports, over every opened workbook in an extract, valid or not."""
+"""The rules, the single checks and their reports, over every opened workbook in an extract, valid or not."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schemewatch.filings import ROW_KEY, SHEET_KEY, arrival, dataset_sheets
 from schemewatch.operators.skew import piece_by_hash, with_group_value
-from schemewatch.plans.validate import named_like, write_error_reports
 from schemewatch.sources.extract import Extract
 from schemewatch.storage.scratch import checkpoint
-from schemewatch.validation.entities import check_entities, entity_error_rows
+from schemewatch.validation import reports
+from schemewatch.validation.entities import check_entities
 from schemewatch.validation.fingerprint import fingerprinted, ledger_entries
-from schemewatch.validation.mandatory import check_fields, missing_field_rows
-from schemewatch.validation.rules import mandatory_rules, with_requirements
-from schemewatch.warehouse import Run, Warehouse
+from schemewatch.validation.mandatory import check_fields, mandatory_rules, with_requirements
+from schemewatch.warehouse import Warehouse
 
 
-def _reported(rows: DataFrame, *columns: str) -> DataFrame:
-    warehouse = Warehouse.scratch(rows.sparkSession)
-    write_error_reports(warehouse, Run("1"), rows)
-    return warehouse.error_reports.read().select(*ROW_KEY, "report_sheet", *columns, "error_code", "error_description")
+def _stored_report(rows: DataFrame, *columns: str) -> DataFrame:
+    table = Warehouse.scratch(rows.sparkSession).error_reports
+    reports.file_under(table, rows, "report_sheet", load="1")
+    return table.read().select(*ROW_KEY, "report_sheet", *columns, "error_code", "error_description")
 
 
 def workbook_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every opened workbook described and fingerprinted, with the earliest submission of the same content."""
     entries = checkpoint(ledger_entries(fingerprinted(Extract(spark, data_dir).filings)))
     compared = with_group_value(entries, ["fingerprint"], piece_by_hash("submission_id"), "first", F.min, arrival())
-    return compared.select(*entries.columns, F.col("first.submission_id").alias("first_submission_id")).drop("received_at")
+    first_id = F.col("first.submission_id").alias("first_submission_id")
+    return compared.select(*entries.drop("received_at").columns, first_id)
 
 
 def check_mandatory_fields(spark: SparkSession, data_dir: str, use_rules: bool = True) -> DataFrame:
@@ -42,9 +42,9 @@ def missing_field_report(spark: SparkSession, data_dir: str, file_pattern: str |
     """Row by row, the mandatory fields that the failing sheets lack."""
     extract = Extract(spark, data_dir)
     rules, sheet_rows = mandatory_rules(extract.table("field_rules")), extract.filings.sheet_rows
-    sheets = with_requirements(dataset_sheets(named_like(extract.filings.submissions, file_pattern)), rules)
+    sheets = with_requirements(dataset_sheets(reports.named_like(extract.filings.submissions, file_pattern)), rules)
     failing = check_fields(sheets, sheet_rows).where("NOT passed")
-    return _reported(missing_field_rows(failing, sheet_rows, rules))
+    return _stored_report(reports.missing_field_rows(failing, sheet_rows, rules))
 
 
 def check_sheet_entities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,5 +59,5 @@ def entity_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     extract = Extract(spark, data_dir)
     sheet_rows = extract.filings.sheet_rows
     checked = check_entities(dataset_sheets(extract.filings.submissions), sheet_rows, extract.register)
-    rows = entity_error_rows(checkpoint(checked.where("NOT passed")), sheet_rows, extract.register)
-    return _reported(rows, "entity_id", "common_id")
+    rows = reports.entity_error_rows(checkpoint(checked.where("NOT passed")), sheet_rows, extract.register)
+    return _stored_report(rows, "entity_id", "common_id")

@@ -37,7 +37,8 @@ data_rows AS (
 FIELD_CHECKS = f"""
 rules AS ({MANDATORY_RULES}),
 demands AS (
-    SELECT dataset_code, list(field_name ORDER BY line_no) AS fields FROM rules WHERE field_name IS NOT NULL GROUP BY ALL
+    SELECT dataset_code, list(field_name ORDER BY line_no) AS fields
+    FROM rules WHERE field_name IS NOT NULL GROUP BY ALL
 ),
 required AS (
     SELECT s.*, coalesce(d.fields, {ENVELOPE}) AS required_fields
@@ -105,7 +106,8 @@ contents AS (
 GATE = f"""{SHEETS}, {FIELD_CHECKS}, {ENTITY_CHECKS}, {CONTENTS},
 faults AS (
     SELECT submission_id, file_path, received_at, string_split(file_path, '/')[-1] AS file_name, content, data_rows,
-           submission_id IN (SELECT submission_id FROM dataset_sheets WHERE list_unique(names) < len(names)) AS collides,
+           submission_id IN (SELECT submission_id FROM dataset_sheets WHERE list_unique(names) < len(names))
+               AS collides,
            CASE
                WHEN ends_with(file_path, '_ERROR.xlsx') OR ends_with(file_path, '_CORRUPT.xls') THEN 'sent back'
                WHEN content IS NULL OR submission_id IN (

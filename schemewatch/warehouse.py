@@ -1,10 +1,9 @@
 """The warehouse: every table that the jobs keep, under one root folder."""
 
-from collections.abc import Callable
+from collections.abc import Collection
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
-from functools import partial
-from typing import NamedTuple
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +15,9 @@ from schemewatch.storage import schemas
 from schemewatch.storage.scratch import new_folder
 from schemewatch.storage.tables import CsvExport, SnapshotTable, Table, TableFolder, UpsertTable
 
+# The mart's fact table for each kind of result.
+FACT_TABLES = {SCHEME_KRI: "scheme_ri", TRUSTEE_KRI: "trustee_ri", STATISTIC: "stat_ki"}
+
 
 def _now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
@@ -33,18 +35,26 @@ class Run:
             raise ValueError("a run's clock is a time without zone, like all times in the warehouse")
 
 
-class StagedInputs(NamedTuple):
-    returns: Callable[[str], DataFrame]
+@dataclass(frozen=True)
+class StagedInputs:
+    """Some loads of a stage, with a register, as the inputs of scoring."""
+
+    spark: SparkSession
+    stage: Stage
+    loads: Collection[str]
     register: Register
 
+    def returns(self, dataset: str) -> DataFrame:
+        return self.stage.returns(dataset, self.loads)
+
 
 class RiskModel:
     """The catalogue as tables. The business layer and the mart each keep a copy."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.categories = Table(spark, f"{folder}/risk_category", schemas.RISK_CATEGORY, key=["risk_category_id"])
-        self.risks = Table(spark, f"{folder}/risk", schemas.RISK, key=["kri_id"])
-        self.impact_bands = Table(spark, f"{folder}/impact_factor_values", schemas.IMPACT_FACTOR, key=["impact_factor_id"])
+    def __init__(self, folder: TableFolder) -> None:
+        self.categories = folder.table("risk_category", schemas.RISK_CATEGORY, key=["risk_category_id"])
+        self.risks = folder.table("risk", schemas.RISK, key=["kri_id"])
+        self.impact_bands = folder.table("impact_factor_values", schemas.IMPACT_FACTOR, key=["impact_factor_id"])
 
     def tables(self) -> list[Table]:
         return [self.categories, self.risks, self.impact_bands]
@@ -53,45 +63,39 @@ class RiskModel:
 class Business:
     """What calculation runs store."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.model = RiskModel(spark, folder)
+    def __init__(self, folder: TableFolder) -> None:
+        self.model = RiskModel(folder)
         self.entities = {
-            kind: Table(spark, f"{folder}/{kind}", schemas.BUSINESS_ENTITY, key=["entity_id"]) for kind in (SCHEME, TRUSTEE)
+            kind: folder.table(kind, schemas.BUSINESS_ENTITY, key=["entity_id"]) for kind in (SCHEME, TRUSTEE)
         }
-        self.calculations = Table(spark, f"{folder}/calculation", schemas.CALCULATION)
-        self.assessments = Table(spark, f"{folder}/assessment", schemas.ASSESSMENT)
-        self.evidence = Table(spark, f"{folder}/evidence", schemas.EVIDENCE)
-        self.results = {kind: Table(spark, f"{folder}/{kind}", schemas.RESULT) for kind in (SCHEME_KRI, TRUSTEE_KRI, STATISTIC)}
-        self.latest_scores = UpsertTable(
-            spark, f"{folder}/latest_kri", schemas.LATEST_SCORE, key=["result_kind", "entity_id", "indicator_id"]
-        )
+        self.calculations = folder.table("calculation", schemas.CALCULATION)
+        self.assessments = folder.table("assessment", schemas.ASSESSMENT)
+        self.evidence = folder.table("evidence", schemas.EVIDENCE)
+        self.results = {kind: folder.table(kind, schemas.RESULT) for kind in FACT_TABLES}
+        score_key = ["result_kind", "entity_id", "indicator_id"]
+        self.latest_scores = UpsertTable(folder.spark, f"{folder.path}/latest_kri", schemas.LATEST_SCORE, score_key)
 
     def tables(self) -> list[Table]:
+        """The append-only tables besides those of the model."""
         return [*self.entities.values(), self.calculations, self.assessments, self.evidence, *self.results.values()]
 
 
 class Mart:
-    """The star schema."""
-
-    FACT_TABLES = {SCHEME_KRI: "scheme_ri", TRUSTEE_KRI: "trustee_ri", STATISTIC: "stat_ki"}
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.model = RiskModel(spark, folder)
-        self.schemes = Table(spark, f"{folder}/scheme", schemas.SCHEME, key=["scheme_id"])
-        self.trustees = Table(spark, f"{folder}/trustee", schemas.TRUSTEE, key=["trustee_id"])
-        self.scheme_types = Table(spark, f"{folder}/scheme_type", schemas.SCHEME_TYPE, key=["scheme_type_key"])
-        self.facts = {
-            kind: Table(spark, f"{folder}/{name}", schemas.FACT, key=["result_id"]) for kind, name in self.FACT_TABLES.items()
-        }
-        self.statistic_totals = Table(
-            spark, f"{folder}/stat_ki_sum", schemas.STATISTIC_TOTAL, key=["calculation_id", "indicator_id"]
-        )
-        self.parameters = Table(
-            spark, f"{folder}/calculation_parameter_value", schemas.PARAMETER_SNAPSHOT, key=["calculation_id"]
-        )
-        self.published = Table(spark, f"{folder}/calculation", schemas.CALCULATION)
+    """The star schema, and the calculations that have been published to it."""
+
+    def __init__(self, folder: TableFolder) -> None:
+        run = "calculation_id"
+        self.model = RiskModel(folder)
+        self.schemes = folder.table("scheme", schemas.SCHEME, key=["scheme_id"])
+        self.trustees = folder.table("trustee", schemas.TRUSTEE, key=["trustee_id"])
+        self.scheme_types = folder.table("scheme_type", schemas.SCHEME_TYPE, key=["scheme_type_key"])
+        self.facts = {kind: folder.table(name, schemas.FACT, key=["result_id"]) for kind, name in FACT_TABLES.items()}
+        self.statistic_totals = folder.table("stat_ki_sum", schemas.STATISTIC_TOTAL, key=[run, "indicator_id"])
+        self.parameters = folder.table("calculation_parameter_value", schemas.PARAMETER_SNAPSHOT, key=[run])
+        self.published = folder.table("calculation", schemas.CALCULATION)
 
     def tables(self) -> list[Table]:
+        """The tables besides those of the model."""
         dimensions = [self.schemes, self.trustees, self.scheme_types]
         return [*dimensions, *self.facts.values(), self.statistic_totals, self.parameters, self.published]
 
@@ -99,35 +103,39 @@ class Mart:
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self.root = root = str(root).rstrip("/")
+        self.root = str(root).rstrip("/")
+        intake, validation, stage, logs = map(self._folder, ["intake", "validation", "stage", "logs"])
 
-        self.arrivals = Table(spark, f"{root}/intake/arrivals", schemas.ARRIVAL)
-        self.submissions = Table(spark, f"{root}/intake/submissions", SUBMISSION_SCHEMA)
-        self.sheet_rows = Table(spark, f"{root}/intake/sheet_rows", SHEET_ROW_SCHEMA)
+        self.arrivals = intake.table("arrivals", schemas.ARRIVAL)
+        self.submissions = intake.table("submissions", SUBMISSION_SCHEMA)
+        self.sheet_rows = intake.table("sheet_rows", SHEET_ROW_SCHEMA)
 
-        self.rules = SnapshotTable(spark, f"{root}/validation/mandatory_fields", schemas.MANDATORY_FIELDS)
-        self.validated = Table(spark, f"{root}/validation/workbooks", schemas.ROUTED_WORKBOOK, partition_by=["area"])
-        self.error_reports = Table(spark, f"{root}/validation/error_reports", schemas.ERROR_REPORT, partition_by=["sheet"])
-        self.upload = Table(spark, f"{root}/validation/upload", schemas.REWORKED_ROW, partition_by=["dataset"])
+        self.rules = SnapshotTable(spark, f"{validation.path}/mandatory_fields", schemas.MANDATORY_FIELDS)
+        self.validated = validation.table("workbooks", schemas.ROUTED_WORKBOOK, partition_by=["area"])
+        self.error_reports = validation.table("error_reports", schemas.ERROR_REPORT, partition_by=["sheet"])
+        self.upload = validation.table("upload", schemas.REWORKED_ROW, partition_by=["dataset"])
 
-        self.staged = Table(spark, f"{root}/stage/workbooks", schemas.ROUTED_WORKBOOK, partition_by=["area"])
-        self.staged_sheets = Table(spark, f"{root}/stage/sheets", schemas.STAGED_SHEET)
-        self.ledger = Table(spark, f"{root}/stage/ledger", schemas.LEDGER)
-        self.stage = Stage(spark, f"{root}/stage/returns")
-        self.register_copies = TableFolder(spark, f"{root}/stage/register")
+        self.staged = stage.table("workbooks", schemas.ROUTED_WORKBOOK, partition_by=["area"])
+        self.staged_sheets = stage.table("sheets", schemas.STAGED_SHEET)
+        self.ledger = stage.table("ledger", schemas.LEDGER)
+        self.stage = Stage(spark, f"{stage.path}/returns")
+        self.register_copies = self._folder("stage/register")
 
-        self.validation_log = Table(spark, f"{root}/logs/validation", schemas.JOB_LOG)
-        self.staging_log = Table(spark, f"{root}/logs/staging", schemas.JOB_LOG)
-        self.master_log = Table(spark, f"{root}/logs/master", schemas.MASTER_LOG)
+        self.validation_log = logs.table("validation", schemas.JOB_LOG)
+        self.staging_log = logs.table("staging", schemas.JOB_LOG)
+        self.master_log = logs.table("master", schemas.MASTER_LOG)
 
-        self.business = Business(spark, f"{root}/business")
-        self.mart = Mart(spark, f"{root}/mart")
+        self.business = Business(self._folder("business"))
+        self.mart = Mart(self._folder("mart"))
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in the cluster's shared scratch folder, for trying a job out."""
         return cls(spark, new_folder(spark, "warehouse"))
 
+    def _folder(self, name: str) -> TableFolder:
+        return TableFolder(self.spark, f"{self.root}/{name}")
+
     def export(self, name: str) -> CsvExport:
         return CsvExport(self.spark, f"{self.root}/exports/{name}")
 
@@ -137,6 +145,17 @@ class Warehouse:
             raise LookupError(f"run {run.id} has not taken in the drop folder")
         return Filings(self.submissions.read([run.id]), self.sheet_rows.read([run.id]))
 
+    def validated_in(self, run: Run) -> DataFrame:
+        """A run's workbooks with their outcome at the gate."""
+        if not self.validated.has(run.id):
+            raise LookupError(f"run {run.id} has not been validated")
+        return self.validated.read([run.id])
+
     def scoring_inputs(self, register: Register) -> StagedInputs:
         """The stage as scoring sees it: only the runs that have reached the ledger, so never half a workbook."""
-        return StagedInputs(partial(self.stage.returns, loads=list(self.ledger.loads())), register)
+        return StagedInputs(self.spark, self.stage, list(self.ledger.loads()), register)
+
+    def create_mart_views(self) -> None:
+        """Make the mart's tables, as they are now, available to `spark.sql` under their names."""
+        for table in (*self.mart.model.tables(), *self.mart.tables()):
+            table.read().createOrReplaceTempView(basename(table.path))

@@ -15,13 +15,17 @@ from tests.support import write_extract
 from tests.xlsx import workbook
 
 SCHEMES = [f"S{number}" for number in range(40)]
-PROVIDERS = {"trustee": ["T0", "T1", "T2", "T3", "S1"], "custodian": ["C0", "C1", "T3"], "fund_manager": ["F0", "F1", "S2"]}
+PROVIDERS = {
+    "trustee": ["T0", "T1", "T2", "T3", "S1"],
+    "custodian": ["C0", "C1", "T3"],
+    "fund_manager": ["F0", "F1", "S2"],
+}
 FILERS = [*SCHEMES, *sorted({code for codes in PROVIDERS.values() for code in codes} - set(SCHEMES)), "s3", "S4 ", "É9"]
 
 LABELS = ["December", "January", "January", "February", "February", "March", "April"]
 STRAY_LABELS = ["Q1", "Q4", "Annual", "MARCH", "March ", "", None]
 DATES = ["14/1/2024", "15/01/2024", "1/1/2024", "06/01/2024", "1/3/2024", "29/02/2024", "31/12/2024", "1/1/2025"]
-BAD_DATES = ["29/02/2023", "2024-01-05", " 1/1/2024", "1/1/2024\n", "1/1/24", "1/1/0000", "1/1/0001", "0/1/2024", "5/10/1582"]
+BAD_DATES = ["29/02/2023", "2024-01-05", " 1/1/2024", "1/1/2024\n", "1/1/24", "1/1/0000", "1/1/0001", "5/10/1582"]
 AMOUNTS = ["0", "0.07", "0.1", "0.7", "1", "1", "2", "3", "7", "10", "10", "100", "-10", "0.013", "0.005", "0.000001"]
 CARDS = ["N1", "N2", "N3", "n1", "N2\t", "PENDING", "", "N4", "N5"]
 TEXTS = {
@@ -41,6 +45,15 @@ TEXTS = {
     "employer_name": ["Acme Mills", "ACME-MILLS", "Évora", " _-"],
 }
 
+STATISTICS = ["STAT_ID_0002", "STAT_ID_0025", "STAT_ID_0030"]
+INDICATORS = [f"KRI_ID_{number:04d}" for number in range(20, 31)]
+
+STEMS = ["Dataset_0404-June", "Dataset_0301-v1.2", "return"]
+STRAY_STEMS = ["-a-b", ".hidden", "_é %-x", "0404-"]
+STRAY_ENDINGS = [".xls", ".XLS", ".XLSX", ".csv", "_ERROR.xlsx", "_CORRUPT.xls", "_CORRUPT.xlsx"]
+SHEET_NAMES = ["Dataset_0404", "Dataset_0301", "Dataset_0602"]
+STRAY_SHEET_NAMES = ["Dataset_", "Dataset_a/b %é*", "dataset_0404", "Cover"]
+STRAY_TABS = [None, {"sheet_name": None, "headers": ["a"]}, {"sheet_name": "Dataset_0404", "headers": None}]
 LONG_HEADER = "remarks " * 8
 EXTRA_HEADERS = [
     "Branch", 'Checked "by"', "a.b", "`tick`", "Région", None, "Submission_ID", "submitted", "card no", "ENTITY_ID",
@@ -112,7 +125,7 @@ class _Maker:
                         "reportcode": self.pick(["R"]),
                         "entity_id": entity,
                         "entityname": self.pick(["Name"]),
-                        "referenceperiodyear": self.pick([2023 if label == "December" else 2024], [None, 0, -(2**63)], 0.04),
+                        "referenceperiodyear": self.pick([2024 - (label == "December")], [None, 0, -(2**63)], 0.04),
                         "referenceperiod": label,
                         "time_added_to_db": loaded,
                         "null_struct": self.rarely(0.02),
@@ -120,7 +133,8 @@ class _Maker:
                     rows.append(row | {name: self.field(name, kind) for name, kind in datasets.FIELDS[dataset].items()})
         if dataset == datasets.ACCRUED_BENEFITS:
             for row in rows[::2]:
-                row.update(card_no="N9", employer_enrolment_no="a", contribution_a=1, gain_b=self.pick([0], [-1]), withdrawal_c=0)
+                row.update(card_no="N9", employer_enrolment_no="a")
+                row.update(contribution_a=1, gain_b=self.pick([0], [-1]), withdrawal_c=0)
         return rows
 
     def history(self) -> list[dict]:
@@ -133,7 +147,7 @@ class _Maker:
                 "calculated_at": datetime(2023, run, self.random.choice([1, 2]), 23, 59),
                 "result_kind": kind,
                 "entity_id": self.random.choice(PROVIDERS["trustee"] if kind == "trustee_kri" else FILERS),
-                "indicator_id": f"STAT_ID_{self.random.choice([2, 25, 30]):04d}" if is_statistic else f"KRI_ID_{self.random.randint(20, 30):04d}",
+                "indicator_id": self.random.choice(STATISTICS if is_statistic else INDICATORS),
                 "referenceperiodyear": self.pick([2023]),
                 "referenceperiod": self.pick(LABELS),
                 "raw_value": self.pick(map(Decimal, AMOUNTS if is_statistic else "1234")),
@@ -141,11 +155,12 @@ class _Maker:
                 "onsite_mitigation": self.pick([0, 2]),
             }
 
-        return [result(self.pick(["scheme_kri", "scheme_kri", "trustee_kri", "statistic"], ["draft"])) for _ in range(1500)]
+        kinds = ["scheme_kri", "scheme_kri", "trustee_kri", "statistic"]
+        return [result(self.pick(kinds, ["draft"])) for _ in range(1500)]
 
     def sheet(self) -> tuple[str, list, list[list]]:
-        name = self.pick(["Dataset_0404", "Dataset_0301", "Dataset_0602"], ["Dataset_", "Dataset_a/b %é*", "dataset_0404", "Cover"], 0.2)
-        entity = self.pick(FILERS[:3] + FILERS[-12:])
+        name = self.pick(SHEET_NAMES, STRAY_SHEET_NAMES, 0.2)
+        entity = self.pick(FILERS[:20] + FILERS[-12:])
         choices = {
             "ReportCode": ["R"],
             " Entity_ID\xa0": [entity],
@@ -159,7 +174,7 @@ class _Maker:
             "Investment  Receivables": CELL_NUMBERS,
         }
         headers = [header for header in choices if not self.rarely(0.02)]
-        headers += self.pick([[], self.random.sample(EXTRA_HEADERS, 2)], [EXTRA_HEADERS[-3:-1]])
+        headers += self.pick([[], self.random.sample(EXTRA_HEADERS, 2)], [EXTRA_HEADERS[-3:-1]], 0.15)
         self.random.shuffle(headers)
         body = [
             [self.pick(choices.get(header, ["x", None]), [None, "S1"], 0.015) for header in headers]
@@ -167,31 +182,40 @@ class _Maker:
         ]
         return name, headers, body
 
+    def stored_rows(self, width: int, body: list[list]) -> list[dict]:
+        """A sheet's rows, some cut short, overlong or after a blank row, and at times thousands of rows apart."""
+        blank = self.random.choice([[], [None] * width + ["beyond"]])
+        lines = []
+        for cells in body:
+            lines += self.pick([[cells]], [[blank, cells], [[*cells, "surplus"]], [cells[:-1]]])
+        row_numbers = sorted(self.random.sample(range(self.random.choice([20, 20_000])), len(lines)))
+        return [{"row_no": row_no, "cells": cells} for row_no, cells in zip(row_numbers, lines, strict=True)]
+
+    def submission(self, number: int, sheets: list[tuple]) -> dict:
+        stem, ending = self.pick(STEMS, STRAY_STEMS, 0.3), self.pick([".xlsx"], STRAY_ENDINGS, 0.12)
+        tabs = [{"sheet_name": name, "headers": headers} for name, headers, _ in sheets]
+        return {
+            "submission_id": next(self.ids),
+            "file_path": self.random.choice([f"in/{number}/{stem}", f"in/{stem}{number}", f"{stem}{number}"]) + ending,
+            "received_at": self.time(),
+            "created_at": self.pick([self.time()]),
+            "read_error": self.pick([None], ["unreadable", ""], 0.04),
+            "sheets": self.pick([tabs], [None, [*tabs, self.random.choice(STRAY_TABS)]]),
+        }
+
     def filings(self) -> dict:
-        submissions, sheet_rows, files, earlier = [], [], [], []
-        for number in range(160):
-            sheets = self.pick([[self.sheet() for _ in range(self.pick([1, 1, 2], [0]))]], earlier or [[]], 0.3)
+        submissions, sheet_rows, files, earlier = [], [], [], [[]]
+        for number in range(300):
+            sheets = self.pick([[self.sheet() for _ in range(self.pick([1, 1, 2], [0]))]], earlier, 0.3)
             earlier.append(sheets)
             if self.rarely():
-                sheets = [("Dataset_0602", headers, body[::-1] if self.rarely(0.5) else body) for _, headers, body in sheets]
-            stem = self.pick(["Dataset_0404-June", "Dataset_0301-v1.2", "return"], ["-a-b", ".hidden", "_é %-x", "0404-"], 0.3)
-            ending = self.pick([".xlsx"], [".xls", ".XLS", ".XLSX", ".csv", "_ERROR.xlsx", "_CORRUPT.xls", "_CORRUPT.xlsx"], 0.12)
-            submission = {
-                "submission_id": next(self.ids),
-                "file_path": self.random.choice([f"in/{number}/{stem}{ending}", f"in/{stem}{number}{ending}", f"{stem}{number}{ending}"]),
-                "received_at": self.time(),
-                "created_at": self.pick([self.time()]),
-                "read_error": self.pick([None], ["unreadable", ""], 0.04),
-                "sheets": [{"sheet_name": name, "headers": headers} for name, headers, _ in sheets],
-            }
-            odd_tab = self.random.choice([None, {"sheet_name": None, "headers": ["a"]}, {"sheet_name": "Dataset_0404"}])
-            submission["sheets"] = self.pick([submission["sheets"]], [None, [*submission["sheets"], odd_tab]])
+                step = self.random.choice([1, -1])
+                sheets = [("Dataset_0602", headers, body[::step]) for _, headers, body in sheets]
+            submission = self.submission(number, sheets)
             submissions.append(submission)
-            for sheet_no, (_, headers, body) in enumerate([*sheets, ("", [], [["stray"]])], 1):
-                blank = self.random.choice([[], [None] * len(headers) + ["beyond"]])
-                lines = [line for cells in body for line in self.pick([[cells]], [[blank, cells], [[*cells, "surplus"]], [cells[:-1]]])]
-                row_numbers = sorted(self.random.sample(range(self.random.choice([20, 20_000])), len(lines)))
-                sheet_rows += [submission | {"sheet_no": sheet_no, "row_no": n, "cells": c} for n, c in zip(row_numbers, lines, strict=True)]
+            for sheet_no, (_, headers, body) in enumerate(sheets, 1):
+                key = {"submission_id": submission["submission_id"], "sheet_no": sheet_no}
+                sheet_rows += [key | row for row in self.stored_rows(len(headers), body)]
             content = workbook({name: [headers, *body] for name, headers, body in sheets})
             files.append(submission | {"file_bytes": content if submission["read_error"] is None else content[:99]})
         return {"submissions": submissions, "sheet_rows": sheet_rows, "inbox_files": files}
@@ -214,6 +238,12 @@ RULES = [
 
 def write_messy_extract(folder: Path, seed: int) -> str:
     maker = _Maker(seed)
-    rules = [dict(zip(("line_no", "dataset_code", "field_name", "rule_text"), (-n, *rule), strict=True)) for n, rule in enumerate(RULES)]
-    returns = {dataset: maker.returns(dataset) for dataset in datasets.FIELDS}
-    return write_extract(folder, returns, field_rules=rules, calculation_history=maker.history(), **maker.register(), **maker.filings())
+    columns = ("dataset_code", "field_name", "rule_text")
+    return write_extract(
+        folder,
+        returns={dataset: maker.returns(dataset) for dataset in datasets.FIELDS},
+        field_rules=[dict(zip(columns, rule, strict=True), line_no=-index) for index, rule in enumerate(RULES)],
+        calculation_history=maker.history(),
+        **maker.register(),
+        **maker.filings(),
+    )

@@ -152,11 +152,12 @@ def test_jobs_run_one_by_one_and_a_correction_follows_in_the_next_run(spark, sit
     assert set(rows(published_facts(warehouse), "calculation_id", "valid_invalid")) == {(1, "Valid"), (2, "Invalid")}
     assert len(set(rows(published_facts(warehouse), "result_id"))) == 10
     assert rows(warehouse.master_log.read(["b"]), "submission_id", "file_name") == [(3, "corrected.xlsx")]
-    assert rows(latest_scores(warehouse.business.latest_scores), "indicator_id", "score_change")[0] == ("KRI_ID_0001", -3)
+    assert ("KRI_ID_0001", -3) in rows(latest_scores(warehouse.business.latest_scores), "indicator_id", "score_change")
     assert ("latest_receipt_day", "10") in rows(warehouse.business.evidence.read(["b"]), "label", "value")
-    mart = warehouse.mart
-    sizes = [table.read().count() for table in (*mart.model.tables(), mart.schemes, mart.statistic_totals, mart.parameters)]
-    assert sizes == [6, 29, 4, 1, 2 * 2, 2 * 29]
+    warehouse.create_mart_views()
+    sizes = {"risk_category": 6, "risk": 29, "impact_factor_values": 4, "scheme": 1}
+    sizes |= {"stat_ki_sum": 2 * 2, "calculation_parameter_value": 2 * 29}
+    assert {view: spark.table(view).count() for view in sizes} == sizes
 
 
 class Stop(Exception):

@@ -22,7 +22,8 @@ def check(spark):
 
 def test_trimming_removes_all_kinds_of_white_space(check):
     ideographic_space, zero_width_space = chr(0x3000), chr(0x200B)
-    check(text.trimmed, {f"\t\xa0a b\r\n{ideographic_space}": "a b", " ": "", zero_width_space: zero_width_space, None: None})
+    check(text.trimmed, {f"\t\xa0a b\r\n{ideographic_space}": "a b", " ": "", None: None})
+    check(text.trimmed, {zero_width_space: zero_width_space})
 
 
 def test_loose_key_ignores_only_case_spaces_hyphens_and_underscores(check):
@@ -34,7 +35,8 @@ def test_snake_case(check):
 
 
 def test_amounts(check):
-    readable = {" 7.5\t": "7.5", "-0.0000005": "-0.000001", "0.0000004": "0", "9" * 17 + ".9999999": "1e17", "1." + "0" * 60: "1"}
+    readable = {" 7.5\t": "7.5", "-0.0000005": "-0.000001", "0.0000004": "0"}
+    readable |= {"9" * 17 + ".9999999": "1e17", "1." + "0" * 60: "1"}
     check(parsing.read_amount, {cell: Decimal(amount) for cell, amount in readable.items()})
     check(parsing.read_amount, dict.fromkeys(["1,250.00", "1e3", ".5", "5.", "+5", "1" * 18, "nil", "", "٣", None]))
 
@@ -45,26 +47,31 @@ def test_whole_numbers(check):
 
 def test_dates(check):
     check(parsing.read_date, {"5/3/2023": date(2023, 3, 5), "29/02/2024": date(2024, 2, 29), "1/1/0001": date(1, 1, 1)})
-    check(parsing.read_date, dict.fromkeys(["29/02/2023", "2024-01-05", " 1/1/2024", "1/1/2024\n", "1/1/24", "1/1/0000"]))
+    unreadable = ["29/02/2023", "0/1/2024", "2024-01-05", " 1/1/2024", "1/1/2024\n", "1/1/24", "1/1/0000"]
+    check(parsing.read_date, dict.fromkeys(unreadable))
 
 
 def test_quarters_need_exact_labels(check):
-    check(periods.quarter_of, {"March": "Q1", "October": "Q4", "Q2": "Q2", "MARCH": None, "March ": None, "Annual": None})
+    check(periods.quarter_of, {"March": "Q1", "October": "Q4", "Q2": "Q2"})
+    check(periods.quarter_of, dict.fromkeys(["MARCH", "March ", "Annual"]))
 
 
 def test_the_month_before_january_is_in_the_year_before(check):
-    check(lambda label: F.struct(*periods.previous_month(F.lit(2024), label)), {"January": (2023, "December"), "June": (2024, "May")})
+    cases = {"January": (2023, "December"), "June": (2024, "May")}
+    check(lambda label: F.struct(*periods.previous_month(F.lit(2024), label)), cases)
     assert periods.Period.month_before(datetime(2024, 1, 31)) == (2023, "December")
     assert periods.Period.month_before(datetime(2024, 7, 1)) == (2024, "June")
 
 
 def test_implausible_years_have_no_calendar_date(check):
-    check(lambda year: periods.month_start(year, F.lit("May")), {1900: date(1900, 5, 1), 1899: None, 2**62: None}, "bigint")
+    cases = {1900: date(1900, 5, 1), 1899: None, 2**62: None}
+    check(lambda year: periods.month_start(year, F.lit("May")), cases, "bigint")
 
 
 def test_null_and_nan_get_no_score(check):
     bands = (exactly(0, 1), below(1, 2), at_most(2, 3))
-    check(lambda x: banded(x, *bands, otherwise=4), {0: 1, 0.5: 2, 1: 3, 2: 3, 2.1: 4, None: None, float("nan"): None}, "double")
+    cases = {0: 1, 0.5: 2, 1: 3, 2: 3, 2.1: 4, None: None, float("nan"): None}
+    check(lambda x: banded(x, *bands, otherwise=4), cases, "double")
     check(none_allowed, {0: 1, 1: 4, None: None}, "bigint")
 
 
@@ -83,12 +90,15 @@ def test_file_names(check):
     check(filenames.is_workbook, {"a.xlsx": True, "a.XLS": True, "a.XLSX": False, "a.xlsx\n": False, "axlsx": False})
     check(filenames.was_sent_back, {"a_ENTITY_ERROR.xlsx": True, "a_CORRUPT.xls": True, "a_CORRUPT.xlsx": False})
     check(filenames.dataset_code_of, {"Dataset_0404-a-b.csv": "Dataset_0404", "-a-b": "-a", "-a": None, "a": None})
-    check(lambda name: filenames.with_suffix(name, F.lit("_CORRUPT")), {"a.v2.xls": "a_CORRUPT.xls", ".xls": "_CORRUPT.xls"})
+    rejected = {"a.v2.xls": "a_CORRUPT.xls", ".xls": "_CORRUPT.xls"}
+    check(lambda name: filenames.with_suffix(name, F.lit("_CORRUPT")), rejected)
 
 
 def test_rows_are_fitted_to_their_headers(check):
-    check(lambda row: cells.fitted(row, F.lit(2)), {(): [None, None], ("a",): ["a", None], ("a", "b", "c"): ["a", "b"]}, "array<string>")
+    cases = {(): [None, None], ("a",): ["a", None], ("a", "b", "c"): ["a", "b"]}
+    check(lambda row: cells.fitted(row, F.lit(2)), cases, "array<string>")
 
 
 def test_a_lone_space_is_a_value_but_null_markers_are_not(check):
-    check(cells.without_null_markers, {("N/A", "", " ", "na", "NULL", None): [None, None, " ", "na", None, None]}, "array<string>")
+    cases = {("N/A", "", " ", "na", "NULL", None): [None, None, " ", "na", None, None]}
+    check(cells.without_null_markers, cases, "array<string>")

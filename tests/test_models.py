@@ -119,6 +119,7 @@ def test_suggested_types_beat_the_commonest_type_on_later_complaints(spark, samp
         ([], [None] * 4),
         ([(None, "late")], [None] * 4),
         ([("De-lay", "late")], ["delay"] * 4),
+        ([(" - ", "late"), ("", "..."), ("Wrong", "écart")], ["wrong", "wrong", "", ""]),
         ([("Delay", "late"), ("delay", "very late"), ("Wrong", "ÉCART")], ["wrong", "wrong", "delay", "delay"]),
     ],
 )
@@ -158,5 +159,5 @@ def test_a_rating_is_mitigated_likelihood_times_impact(spark, tmp_path):
 def test_every_registered_scheme_gets_one_rating_within_the_scale(spark, any_extract):
     ratings = net_risk_rating(spark, any_extract)
     assert rows(ratings, "scheme_id") == rows(run_sql(any_extract, f"SELECT entity_id FROM {SCHEMES}"))
-    for gross, net, risk, rating in rows(ratings.where("indicators > 0"), "gross_score", "net_score", "net_risk", "rating"):
+    for *_, gross, net, _, risk, rating in rows(ratings.where("indicators > 0")):
         assert 1 <= net <= gross <= 4 and 1 <= risk <= 16 and rating == min(risk // 4 + 1, 4)

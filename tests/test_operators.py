@@ -55,12 +55,14 @@ def test_group_values_equal_a_window(skewed, combine):
 @pytest.mark.parametrize("size", [0, 3, 2000])
 def test_numbers_are_consecutive_across_partitions(spark, without_adaptive_execution, size):
     shuffled = spark.range(size).selectExpr("pmod(hash(id), 7) AS major", "id")
-    assert [row[-1] for row in rows(numbered(shuffled, ["major", "id"], "number", start=10))] == list(range(10, 10 + size))
+    numbers = [number for *_, number in rows(numbered(shuffled, ["major", "id"], "number", start=10))]
+    assert numbers == list(range(10, 10 + size))
 
 
 def test_consecutive_runs_cross_the_edges_of_their_masks(spark):
     groups = {"a": [1, 2, 3, 5, 63, 64, 127, 129], "b": [*range(-70, 200), 300], "c": [0], "d": [63, 65]}
-    numbers = constant_frame(spark, [(key, n) for key, values in groups.items() for n in values], "key string, n bigint")
+    pairs = [(key, number) for key, values in groups.items() for number in values]
+    numbers = constant_frame(spark, pairs, "key string, n bigint")
     assert rows(consecutive_runs(numbers, ["key"], "n")) == [("a", 1, 3), ("a", 63, 64), ("b", -70, 199)]
 
 
@@ -73,7 +75,8 @@ def test_components_equal_a_brute_force_search(spark, finishing_edges):
     edges = [*chain, *star, *scattered, (7, 7), (2, 1), (900, 900)]
     expected = []
     for ends in (set(edge) for edge in edges if edge[0] != edge[1]):
-        expected = [part for part in expected if not part & ends] + [ends.union(*(part for part in expected if part & ends))]
+        touching = [part for part in expected if part & ends]
+        expected = [part for part in expected if part not in touching] + [ends.union(*touching)]
     found = connected_components(constant_frame(spark, edges, "a bigint, b bigint"), finishing_edges)
     components = found.groupBy("component").agg(F.collect_list("node").alias("nodes")).collect()
     assert sorted(sorted(row.nodes) for row in components) == sorted(map(sorted, expected))

@@ -30,7 +30,9 @@ def test_statistics_share_one_scan_per_dataset(spark, sample_extract):
     assert sum("EqualTo(dataset," in scan for scan in scans(plan)) == 2
 
 
-@pytest.mark.parametrize("query", [scoring.late_contributions, scoring.member_account_statistics, scoring.current_periods])
+@pytest.mark.parametrize(
+    "query", [scoring.late_contributions, scoring.member_account_statistics, scoring.current_periods]
+)
 def test_rows_are_aggregated_before_any_shuffle(spark, sample_extract, no_broadcasts, query):
     lines = plan_of(query(spark, sample_extract), "simple").splitlines()
     shuffled = [below for line, below in zip(lines, lines[1:], strict=False) if "Exchange" in line]

@@ -29,7 +29,7 @@ def deliver(spark, extract, tmp_path, monkeypatch):
 
         def save_and_fail(folders, writer, load):
             save(folders, writer, load)
-            if folders.path.endswith(failing_table):
+            if failing_table in folders.path:
                 raise OSError("lost the cluster")
 
         for number, part in enumerate(extract.table(table).randomSplit([1.0] * 3, seed=1)):
@@ -46,14 +46,14 @@ def deliver(spark, extract, tmp_path, monkeypatch):
 
 def test_contribution_totals(spark, extract, tmp_path, deliver):
     totals = ContributionTotals(spark, f"{tmp_path}/state")
-    deliver("contributions", totals.follow, failing_table="totals")
+    deliver("contributions", totals.follow, failing_table="state/totals")
     assert sorted(totals.table.loads()) == ["0", "1", "2"]
     assert_same_rows(totals.read(), run_sql(extract.folder, sql.CONTRIBUTION_TOTALS))
 
 
 def test_complaint_scores(spark, extract, tmp_path, deliver):
     scores = ComplaintScores(spark, f"{tmp_path}/state")
-    deliver("complaints", scores.follow, failing_table="tallies")
+    deliver("complaints", scores.follow, failing_table="state/tallies")
     assert_same_rows(scores.read(extract.register), run_sql(extract.folder, sql.COMMUNICATION_SCORES))
 
 
@@ -62,7 +62,7 @@ def test_each_content_is_staged_once(extract, warehouse, deliver):
         return follow_submissions(warehouse, stream, lambda: extract.filings.sheet_rows, lambda: extract.register)
 
     load_rules(warehouse, extract.table("field_rules"))
-    deliver("submissions", follow, failing_table="Dataset_0404")
+    deliver("submissions", follow, failing_table="stage/returns/")
     expected = run_sql(extract.folder, sql.STAGED_CONTENTS).drop_columns("staged_submission_id")
     assert_same_rows(staged_contents(warehouse).drop("staged_submission_id"), expected)
     workbooks = extract.filings.submissions.where(r"file_path RLIKE '[.](xlsx|xls|XLS)$'")

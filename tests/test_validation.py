@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from schemewatch.plans.intake import load_rules
 from schemewatch.plans.stage import stage, validate_and_stage
-from schemewatch.plans.validate import ValidationOptions, error_report, rework, route_workbooks, validate
+from schemewatch.plans.validate import ValidationOptions, rework, route_workbooks, validate
 from schemewatch.sources.extract import Extract
 from schemewatch.staging import stage as stage_tables
 from schemewatch.validation.fingerprint import fingerprinted
 from schemewatch.validation.gate import gate
-from schemewatch.validation.rules import mandatory_rules
+from schemewatch.validation.mandatory import mandatory_rules
+from schemewatch.validation.reports import as_sheet
 from schemewatch.warehouse import Run
 from tests.support import rows, write_extract
 
@@ -91,7 +92,8 @@ def test_each_workbook_gets_the_first_outcome_that_applies(extract_of):
 def test_fingerprints_of_long_sheets_ignore_blank_rows_but_not_order(extract_of):
     body = [[str(number % 7)] for number in range(9000)]
     swapped = [*body[:4093], body[4094], body[4093], *body[4095:]]
-    variants = [body, [*[[]] * 5000, *body], swapped, body[:-1], [["a", "b"]], [["ab"]], [[None, "ab"]], [["null", "ab"]]]
+    short = [[["a", "b"]], [["ab"]], [[None, "ab"]], [["null", "ab"]]]
+    variants = [body, [*[[]] * 5000, *body], swapped, body[:-1], *short]
     extract = extract_of({f"{number}.xlsx": [sheet(*variant)] for number, variant in enumerate(variants)})
     prints = [fingerprint for _, fingerprint in rows(fingerprinted(extract.filings), "submission_id", "fingerprint")]
     assert prints[0] == prints[1] and len(set(prints)) == len(variants) - 1
@@ -102,16 +104,17 @@ def test_reports_return_the_submitted_cells_with_two_error_columns(warehouse, ex
     extract = extract_of({"gaps.xlsx": [sheet(row()), gaps], "mixed.xlsx": [sheet(row(), row("B"), row())]})
     run = Run("1")
     validate(warehouse, run, extract.filings, extract.register)
-    report = error_report(warehouse, run, submission_id=1, sheet_no=2)
+    report = as_sheet(warehouse.error_reports.read(), submission_id=1, sheet_no=2)
     assert report.columns == [*(header.lower() for header in ENVELOPE), "ERROR_CODE", "ERROR_DESCRIPTION"]
     assert report.collect() == [
         (*row(None), "1-0::2", "MISSING_COLUMNS:entity_id-card no.::NULL_VALUES:2"),
         (*row(), "0::1", "MISSING_COLUMNS:card no.::NULL_VALUES:1"),
     ]
-    codes = [line.ERROR_CODE for line in error_report(warehouse, run, submission_id=2, sheet_no=1).collect()]
+    mixed = as_sheet(warehouse.error_reports.read(), submission_id=2, sheet_no=1)
+    codes = [line.ERROR_CODE for line in mixed.collect()]
     assert codes == ["COMMON:NE", "UNCOMMON:E", "COMMON:NE"]
     with pytest.raises(LookupError):
-        error_report(warehouse, run, submission_id=1, sheet_no=1)
+        as_sheet(warehouse.error_reports.read(), submission_id=1, sheet_no=1)
 
 
 def test_rules_can_be_switched_off_and_reports_limited_by_name(warehouse, extract_of):
@@ -136,7 +139,8 @@ def test_later_runs_widen_the_stage_and_never_stage_content_again(spark, warehou
     original = [sheet(row("A", "May", "1"), more=('A.b "c"',))]
     drifted = [sheet(row("A", "June", "2", "3"), more=("Région", "Submission_ID"))]
     colliding = [sheet(row()), sheet(row(), more=("x" * 63 + "a", "x" * 63 + "b"))]
-    first, second = extract_of({"a.xlsx": original}), extract_of({"b.xlsx": original, "c.xlsx": drifted, "d.xlsx": colliding}, 2)
+    first = extract_of({"a.xlsx": original})
+    second = extract_of({"b.xlsx": original, "c.xlsx": drifted, "d.xlsx": colliding}, first_id=2)
     validate_and_stage(warehouse, Run("1", CLOCK), first.filings, first.register)
     validate_and_stage(warehouse, Run("2", CLOCK - timedelta(days=1)), second.filings, second.register)
 
@@ -152,7 +156,8 @@ def test_later_runs_widen_the_stage_and_never_stage_content_again(spark, warehou
         (4, "VLD", "DUPCO", "2/NOT_ADDED_TO_STAGE/d_DUPLICATE_COLUMN_ERROR.xlsx"),
     ]
     exports = {"validation_log": 3, "validation_log_history": 4, "master_log": 3, "master_log_history": 4}
-    assert {name: spark.read.csv(warehouse.export(name).loads()["2"], header=True).count() for name in exports} == exports
+    for name, size in exports.items():
+        assert spark.read.csv(warehouse.export(name).loads()["2"], header=True).count() == size
 
 
 def test_staging_checks_the_ledger_again(warehouse, extract_of):

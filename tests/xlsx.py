@@ -53,16 +53,19 @@ def workbook(sheets: dict[str, list[list]], options: str = "") -> bytes:
 
     members = [f"worksheets/sheet{number}.xml" for number in range(len(sheets), 0, -1)]
     tabs = "".join(f'<sheet name={quoteattr(name)} r:id="r{n}"/>' for n, name in enumerate(sheets))
-    parts = [*(("worksheet", member) for member in members), ("styles", "/xl/styles.xml"), ("sharedStrings", "sharedStrings.xml")]
+    parts = [("worksheet", member) for member in members]
+    parts += [("styles", "/xl/styles.xml"), ("sharedStrings", "sharedStrings.xml")]
     file = io.BytesIO()
     with ZipFile(file, "w") as archive:
         for member, rows in zip(members, sheets.values(), strict=True):
             body = "".join(row(number, values) for number, values in enumerate(rows, 1) if values)
             archive.writestr(f"xl/{member}", f'<worksheet xmlns="{MAIN}"><sheetData>{body}</sheetData></worksheet>')
-        archive.writestr("_rels/.rels", _links([("officeDocument", "xl/workbook.xml"), ("core-properties", "core.xml")]))
+        package = [("officeDocument", "xl/workbook.xml"), ("core-properties", "core.xml")]
+        archive.writestr("_rels/.rels", _links(package))
         archive.writestr("core.xml", PROPERTIES)
         archive.writestr("xl/_rels/workbook.xml.rels", _links(parts))
-        archive.writestr("xl/workbook.xml", f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}">{options}<sheets>{tabs}</sheets></workbook>')
+        book = f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}">{options}<sheets>{tabs}</sheets></workbook>'
+        archive.writestr("xl/workbook.xml", book)
         archive.writestr("xl/styles.xml", STYLES)
         archive.writestr("xl/sharedStrings.xml", f'<sst xmlns="{MAIN}">{"".join(strings)}</sst>')
     return file.getvalue()
@@ -97,7 +100,8 @@ def read_naively(content: bytes) -> list[tuple[str, dict[int, dict[str, str]]]]
     sheets = []
     for name, link in re.findall('<sheet name="(.*?)".*?r:id="(.*?)"', parts["xl/workbook.xml"]):
         grid = {}
-        for column, number, attributes, xml in re.findall(r'<c r="([A-Z]+)(\d+)"([^>/]*)>(.*?)</c>', parts[f"xl/{targets[link]}"], re.S):
+        cells = re.findall(r'<c r="([A-Z]+)(\d+)"([^>/]*)>(.*?)</c>', parts[f"xl/{targets[link]}"], re.S)
+        for column, number, attributes, xml in cells:
             if filled := value(attributes, xml):
                 grid.setdefault(int(number), {})[column] = filled
         sheets.append((html.unescape(name), grid))
@@ -114,4 +118,5 @@ def as_table(grid: dict[int, dict[str, str]], null_markers) -> tuple[list, dict[
         for number, cells in grid.items()
         if number > 1
     }
-    return [header_row.get(letter) for letter in letters], {number: cells for number, cells in body.items() if any(cells)}
+    filled = {number: cells for number, cells in body.items() if any(cells)}
+    return [header_row.get(letter) for letter in letters], filled
