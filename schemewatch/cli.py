@@ -184,9 +184,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         command.add_argument("--root", required=True, help="the warehouse's root folder")
         command.add_argument("--run-id", required=True, help="names the run; pass it again to restart the run")
         command.add_argument("--clock", type=datetime.fromisoformat, help="the run's time (default: now, in UTC)")
+        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         for add_options in option_groups:
             add_options(command)
         command.set_defaults(job=job)
     options = parser.parse_args(arguments)
     run = Run(options.run_id, options.clock) if options.clock else Run(options.run_id)
-    options.job(Warehouse(get_session(), options.root), run, options)
+    spark = get_session(dict(setting.split("=", 1) for setting in options.conf))
+    options.job(Warehouse(spark, options.root), run, options)

@@ -55,7 +55,7 @@ def publish(
 def publish_calculations(warehouse: Warehouse, run: Run, register: Register, label: star.LoadLabel = "Valid") -> None:
     """Publish every finished calculation of the warehouse that is not yet in the mart, and merge its scores.
 
-    Usually that is just this run's, so the work does not grow with the history. Each is published under the id of
+    Usually that is just this run's, so of the history only the keys are read. Each is published under the id of
     the run that calculated it, which lets a later run complete what an earlier one left half published.
     """
     finished = set.intersection(*(set(table.loads()) for table in warehouse.business.results.values()))

@@ -2,7 +2,7 @@
 
 Each table is named like the sheets it receives. A row has:
 
-- submission_id, sheet_no, row_no and time_added_to_db, which say where it came from and fix its load order;
+- table_name, submission_id, sheet_no, row_no and time_added_to_db: where it came from, and its load order;
 - `submitted`, a struct of the cells as filed, under their staged names. Its fields grow as filers add columns,
   and being a struct it cannot clash with the other columns, whatever a header says;
 - for a declared dataset, the declared columns in their types, and `unreadable`, the names of those whose cell
@@ -65,8 +65,8 @@ class Stage(TableFolder):
             def write(table: Row) -> None:
                 cells = {table.columns[index]: f"get(cells, positions[{index}] - 1)" for index in used[table.share]}
                 submitted = F.struct(*(F.expr(cell).alias(name) for name, cell in cells.items())).alias("submitted")
-                share = shares.where(F.col("share") == table.share)
-                typed = declarations.typed(table.sheet_name, share, keep=[*ROW_KEY, LOADED, submitted])
+                share, name = shares.where(F.col("share") == table.share), F.lit(table.sheet_name).alias("table_name")
+                typed = declarations.typed(table.sheet_name, share, keep=[name, *ROW_KEY, LOADED, submitted])
                 self.table(table.sheet_name).append(typed, load)
 
             run_together(self.spark, (partial(write, table) for table in tables if table.share in used))
@@ -79,22 +79,21 @@ class Stage(TableFolder):
 
     def origins(self) -> DataFrame:
         """table_name and submission_id of every staged row."""
-        tables = (
-            self.table(name, "submission_id bigint").read().withColumn("table_name", F.lit(name))
-            for name in self.table_names()
-        )
-        return union_all([empty_frame(self.spark, "table_name string, submission_id bigint"), *tables])
+        columns = "table_name string, submission_id bigint"
+        tables = (self.table(name, columns).read() for name in self.table_names())
+        return union_all([empty_frame(self.spark, columns), *tables])
 
     def column_profile(self) -> DataFrame:
         """Every submitted column of every table, with the table's rows and the column's filled cells."""
 
-        def profile(table_name: str) -> DataFrame:
-            cells = self.table(table_name).read().select("submitted.*")
-            slots = [f"cell_{index}" for index in range(len(cells.columns))]
-            filled = F.map_from_arrays(F.lit(cells.columns), F.array(*map(F.count, slots)))
-            counts = cells.toDF(*slots).agg(F.count("*").alias("table_rows"), filled.alias("filled"))
-            per_column = F.explode("filled").alias("column_name", "filled_cells")
-            return counts.select(F.lit(table_name).alias("table_name"), "table_rows", per_column)
+        def profile(name: str) -> DataFrame:
+            cells = self.table(name).read().select("table_name", "submitted.*")
+            names = cells.columns[1:]
+            slots = [f"cell_{index}" for index in range(len(names))]
+            filled = F.map_from_arrays(F.lit(names), F.array(*map(F.count, slots))).alias("filled")
+            by_table = cells.toDF("table_name", *slots).groupBy("table_name")
+            counts = by_table.agg(F.count("*").alias("table_rows"), filled)
+            return counts.select("table_name", "table_rows", F.explode("filled").alias("column_name", "filled_cells"))
 
         profiles = run_together(self.spark, (partial(profile, name) for name in self.table_names()))
         columns = "table_name string, column_name string, table_rows bigint, filled_cells bigint"

@@ -52,7 +52,7 @@ STEMS = ["Dataset_0404-June", "Dataset_0301-v1.2", "return"]
 STRAY_STEMS = ["-a-b", ".hidden", "_é %-x", "0404-"]
 STRAY_ENDINGS = [".xls", ".XLS", ".XLSX", ".csv", "_ERROR.xlsx", "_CORRUPT.xls", "_CORRUPT.xlsx"]
 SHEET_NAMES = ["Dataset_0404", "Dataset_0301", "Dataset_0602"]
-STRAY_SHEET_NAMES = ["Dataset_", "Dataset_a/b %é*", "dataset_0404", "Cover"]
+STRAY_SHEET_NAMES = ["Dataset_", "Dataset_a/b %é*", "Dataset_" + "é" * 200, "dataset_0404", "Cover"]
 STRAY_TABS = [None, {"sheet_name": None, "headers": ["a"]}, {"sheet_name": "Dataset_0404", "headers": None}]
 LONG_HEADER = "remarks " * 8
 EXTRA_HEADERS = [
