@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from schemewatch.datasets import SHEET_PREFIX
 from schemewatch.functions.cells import clean_headers, fitted, has_value
 from schemewatch.functions.filenames import is_xlsx
-from schemewatch.operators.skew import PIECE, join_by_piece
+from schemewatch.operators.skew import PIECE, join_by_piece, lookup_join, piece_by_serial
+from schemewatch.storage.scratch import checkpoint
 
 SHEETS_TYPE = "array<struct<sheet_name:string,headers:array<string>>>"
 SUBMISSION_SCHEMA = (
@@ -62,6 +63,11 @@ def dataset_sheets(submissions: DataFrame, *carried: str, by_key: bool = True) -
     return sheets.select(*SHEET_KEY, "sheet.sheet_name", *layout_of(F.col("sheet")), *carried)
 
 
+def set_apart(sheet_rows: DataFrame, sheets: DataFrame) -> DataFrame:
+    """The stored rows of a minority of sheets, picked out once so that later steps need not shuffle all rows."""
+    return checkpoint(lookup_join(sheet_rows, sheets.select(SHEET_KEY), SHEET_KEY, piece_by_serial("row_no"), "semi"))
+
+
 def rows_of(sheets: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     """The rows of the given sheets, with one cell per header, their PIECE and all columns of `sheets`."""
     piece = F.greatest(F.floor(F.col("row_no") / ROWS_PER_PIECE), F.lit(0))

@@ -26,7 +26,7 @@ SLICE_KEY = [*PERIOD_KEY, LOADED]
 
 
 def has_period() -> Column:
-    return F.col(YEAR).isNotNull() & F.col(LABEL).isNotNull()
+    return F.expr(f"{YEAR} IS NOT NULL AND {LABEL} IS NOT NULL")
 
 
 def first_loaded(value: Column | str) -> Column:

@@ -12,7 +12,7 @@ from schemewatch.storage.scratch import checkpoint
 
 PIECE = "piece"
 MAX_PIECES = 1024
-SALTS = 16
+SALTS = 8
 BROADCAST_BYTES = 32 * 2**20
 
 
@@ -43,7 +43,8 @@ def spread_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], piece: Co
 def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], by: str, how: str = "inner") -> DataFrame:
     """As `spread_join`, for rows that are too costly to go through twice and a lookup much smaller than they are.
 
-    The lookup is repeated SALTS times, and `by` picks each row's copy.
+    The lookup is repeated SALTS times, and `by` picks each row's copy. Both sides then come straight from a shuffle,
+    which is the shape in which adaptive execution can split a key that is still too large.
     """
     salted = rows.withColumn(PIECE, F.pmod(F.xxhash64(by), F.lit(SALTS)))
     repeated = lookup.withColumn(PIECE, F.explode(F.expr(f"sequence(0L, {SALTS - 1}L)")))

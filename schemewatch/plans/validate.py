@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from schemewatch.filings import Filings, dataset_sheets
+from schemewatch.filings import Filings, dataset_sheets, set_apart
 from schemewatch.operators.frames import run_together
 from schemewatch.plans.audit import log_entries, logging_steps
 from schemewatch.register import Register
@@ -50,11 +50,14 @@ def report_outcomes(
         return dataset_sheets(rejected, sheet_numbers).where(F.array_contains(sheet_numbers, F.col("sheet_no")))
 
     def explain() -> None:
-        incomplete = with_requirements(failing(MISSING_FIELDS, "sheets_missing_fields"), rules, options.use_rules)
+        if warehouse.error_reports.has(run.id):
+            return
+        incomplete = failing(MISSING_FIELDS, "sheets_missing_fields")
         misnamed = failing(WRONG_ENTITY, "sheets_with_wrong_entity")
-        rows = reports.missing_field_rows(incomplete, sheet_rows, rules)
-        rows = rows.union(reports.entity_error_rows(misnamed, sheet_rows, register))
-        reports.file_under(warehouse.error_reports, rows, "report_sheet", run.id)
+        rows = set_apart(sheet_rows, incomplete.union(misnamed))
+        gaps = reports.missing_field_rows(with_requirements(incomplete, rules, options.use_rules), rows, rules)
+        strangers = reports.entity_error_rows(misnamed, rows, register)
+        reports.file_under(warehouse.error_reports, gaps.union(strangers), "report_sheet", run.id)
 
     export_as = "validation_log" if options.export_logs else None
     logging = logging_steps(warehouse, run, warehouse.validation_log, log_entries(routed, run), export_as)

@@ -117,34 +117,37 @@ def current_scores(inputs: Inputs, indicator: Indicator) -> DataFrame:
     return scored.where("score IS NOT NULL").join(inputs.register.codes(indicator.subject), ENTITY)
 
 
-def assess(inputs: Inputs, family: Sequence[Indicator], every_period: bool = False) -> DataFrame:
-    """A row per slice and indicator of one family, for all filers, scored or not.
+def _outcome(indicator: Indicator, *details: Column) -> Column:
+    metric, score = indicator.metric.cast("double"), F.when(has_period(), indicator.score)
+    return F.struct(F.lit(indicator.id).alias("indicator_id"), metric.alias("metric"), score.alias("score"), *details)
 
-    Besides the period it has indicator_id, metric, score, the reason if there is no score, and the `figures`
-    that went in, as labels with values.
+
+def score_slices(slices: DataFrame, indicators: Iterable[Indicator]) -> DataFrame:
+    """A row per slice and indicator, with indicator_id, metric and score, for slices that have their figures."""
+    return slices.select(*PERIOD_KEY, F.inline(F.array(*map(_outcome, indicators))))
+
+
+def assess(inputs: Inputs, family: Sequence[Indicator]) -> DataFrame:
+    """As `score_slices` for every filer's current slice, with two more columns.
+
+    `reason` says why there is no score, and `figures` lists what went in, as labels with values.
     """
-    slices, figures = _measured_slices(inputs, family, every_period)
+    slices, figures = _measured_slices(inputs, family, every_period=False)
     no_period = f"the last-loaded row of dataset {family[0].dataset} names no usable period"
-    dated = has_period()
 
-    def outcome(indicator: Indicator) -> Column:
-        labelled = (f"struct('{name}' AS label, string({name}) AS value)" for name in figures[indicator])
-        return F.struct(
-            F.lit(indicator.id).alias("indicator_id"),
-            indicator.metric.cast("double").alias("metric"),
-            F.when(dated, indicator.score).alias("score"),
-            F.when(dated, indicator.unscorable).otherwise(no_period).alias("reason"),
-            F.expr(f"array({', '.join(labelled)}) AS figures"),
-        )
+    def explained(indicator: Indicator) -> Column:
+        labelled = ", ".join(f"struct('{name}' AS label, string({name}) AS value)" for name in figures[indicator])
+        return _outcome(indicator, F.lit(indicator.unscorable).alias("reason"), F.expr(f"array({labelled}) AS figures"))
 
-    outcomes = slices.select(*PERIOD_KEY, F.inline(F.array(*map(outcome, family))))
-    return outcomes.withColumn("reason", F.when(F.col("score").isNull(), F.col("reason")))
+    reason = F.when(~has_period(), no_period).when(F.col("score").isNull(), F.col("reason"))
+    return slices.select(*PERIOD_KEY, F.inline(F.array(*map(explained, family)))).withColumn("reason", reason)
 
 
 def score_history(inputs: Inputs, indicators: Iterable[Indicator]) -> DataFrame:
     """The scores of registered entities for every period on file, each from the period's standing rows."""
-    by_subject = defaultdict(list)
-    for family in families(indicators):
-        by_subject[family[0].subject].append(assess(inputs, family, every_period=True))
-    registered = (union_all(found).join(inputs.register.codes(kind), ENTITY) for kind, found in by_subject.items())
-    return union_all(registered).where("score IS NOT NULL").select(*PERIOD_KEY, "indicator_id", "metric", "score")
+
+    def scores(family: Sequence[Indicator]) -> DataFrame:
+        slices, _ = _measured_slices(inputs, family, every_period=True)
+        return score_slices(slices.join(inputs.register.codes(family[0].subject), ENTITY), family)
+
+    return union_all(map(scores, families(indicators))).where("score IS NOT NULL")

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from schemewatch.functions.periods import LABEL, YEAR, Grain
-from schemewatch.operators.batches import ENTITY, LOADED, PERIOD_KEY, SLICE_KEY, current, has_period, summarise
+from schemewatch.functions.periods import Grain
+from schemewatch.operators.batches import ENTITY, LOADED, PERIOD_KEY, SLICE_KEY, current, summarise
 from schemewatch.operators.ranking import last_row
 from schemewatch.register import SCHEME, Register
 from schemewatch.scoring import conduct
+from schemewatch.scoring.indicator import score_slices
 from schemewatch.storage.tables import UpsertTable
 from schemewatch.streaming import running
 
@@ -50,15 +51,7 @@ class ComplaintScores:
         self.tallies.upsert(last_row(batches, PERIOD_KEY, [LOADED]), batch_id)
 
         slices = current(self.tallies.current(matching=self.tallies.read([batch_id]).select(ENTITY)))
-        outcomes = (
-            F.struct(
-                F.lit(indicator.id).alias("indicator_id"),
-                indicator.metric.alias("metric"),
-                F.when(has_period(), indicator.score).alias("score"),
-            )
-            for indicator in self.indicators
-        )
-        self.scores.upsert(slices.select(ENTITY, YEAR, LABEL, F.inline(F.array(*outcomes))), batch_id)
+        self.scores.upsert(score_slices(slices, self.indicators), batch_id)
 
     def follow(self, complaints: DataFrame, every: str | None = None) -> StreamingQuery:
         lines = complaints.select(*SLICE_KEY, "row_id", "type_of_complaint", "employment_status")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schemewatch.filings import ROW_KEY, SHEET_KEY, arrival, dataset_sheets
+from schemewatch.filings import ROW_KEY, SHEET_KEY, arrival, dataset_sheets, set_apart
 from schemewatch.operators.skew import piece_by_hash, with_group_value
 from schemewatch.sources.extract import Extract
 from schemewatch.storage.scratch import checkpoint
@@ -43,8 +43,8 @@ def missing_field_report(spark: SparkSession, data_dir: str, file_pattern: str |
     extract = Extract(spark, data_dir)
     rules, sheet_rows = mandatory_rules(extract.table("field_rules")), extract.filings.sheet_rows
     sheets = with_requirements(dataset_sheets(reports.named_like(extract.filings.submissions, file_pattern)), rules)
-    failing = check_fields(sheets, sheet_rows).where("NOT passed")
-    return _stored_report(reports.missing_field_rows(failing, sheet_rows, rules))
+    failing = checkpoint(check_fields(sheets, sheet_rows).where("NOT passed"))
+    return _stored_report(reports.missing_field_rows(failing, set_apart(sheet_rows, failing), rules))
 
 
 def check_sheet_entities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,5 +59,6 @@ def entity_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     extract = Extract(spark, data_dir)
     sheet_rows = extract.filings.sheet_rows
     checked = check_entities(dataset_sheets(extract.filings.submissions), sheet_rows, extract.register)
-    rows = reports.entity_error_rows(checkpoint(checked.where("NOT passed")), sheet_rows, extract.register)
+    failing = checkpoint(checked.where("NOT passed"))
+    rows = reports.entity_error_rows(failing, set_apart(sheet_rows, failing), extract.register)
     return _stored_report(rows, "entity_id", "common_id")

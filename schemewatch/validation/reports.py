@@ -97,13 +97,14 @@ def reworked_rows(rejected: Filings, rules: DataFrame) -> DataFrame:
 
 
 def file_under(table: Table, rows: DataFrame, column: str, load: str) -> None:
-    """Store rows in a folder per value of `column`, sorted so that Parquet statistics find a submission quickly.
+    """Store rows in a folder per value of `column`, each file with a range of submissions, in sheet and row order.
 
-    A folder per submission would mean millions of tiny files. The value comes from a filer, so it is encoded.
+    Parquet statistics then lead a reader straight to one submission's sheet, whereas a folder per submission would
+    mean millions of tiny files. The value comes from a filer, so it is encoded.
     """
     [folder] = table.partition_by
     filed = rows.withColumn(folder, F.substring(F.url_encode(column), 1, 64))
-    table.append(filed.sortWithinPartitions(folder, *ROW_KEY), load)
+    table.append(filed.orderBy(folder, *ROW_KEY), load)
 
 
 def as_sheet(stored: DataFrame, submission_id: int, sheet_no: int) -> DataFrame:

@@ -1,10 +1,13 @@
 """Hand-worked cases for the gate, its reports and the stage."""
 
 from datetime import datetime, timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from schemewatch.filings import ROW_KEY
 from schemewatch.plans.intake import load_rules
 from schemewatch.plans.stage import stage, validate_and_stage
 from schemewatch.plans.validate import ValidationOptions, rework, route_workbooks, validate
@@ -160,6 +163,17 @@ def test_later_runs_widen_the_stage_and_never_stage_content_again(spark, warehou
         assert spark.read.csv(warehouse.export(name).loads()["2"], header=True).count() == size
 
 
+def test_stored_files_keep_sheets_and_rows_in_order(spark, warehouse, sample_extract):
+    extract = Extract(spark, sample_extract)
+    validate_and_stage(warehouse, Run("1"), extract.filings, extract.register)
+    for table in (warehouse.error_reports, warehouse.stage):
+        files = list(Path(table.path).rglob("*.parquet"))
+        assert len(files) > 1
+        for file in files:
+            keys = [tuple(key.values()) for key in pq.ParquetFile(file).read(ROW_KEY).to_pylist()]
+            assert keys == sorted(keys)
+
+
 def test_staging_checks_the_ledger_again(warehouse, extract_of):
     extracts = {Run(str(number)): extract_of({"a.xlsx": [sheet(row())]}, number) for number in (1, 2)}
     for run, extract in extracts.items():
