@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from schemewatch.datasets import SHEET_PREFIX
 from schemewatch.functions.cells import clean_headers, fitted, has_value
 from schemewatch.functions.filenames import is_xlsx
+from schemewatch.operators.frames import as_struct
 from schemewatch.operators.skew import PIECE, join_by_piece, lookup_join, piece_by_serial
 from schemewatch.storage.scratch import checkpoint
 
@@ -30,6 +31,14 @@ class Filings:
     submissions: DataFrame
     sheet_rows: DataFrame
 
+    @classmethod
+    def from_parts(cls, opened: DataFrame) -> "Filings":
+        """Separate a frame that holds both, with the name of either in its column `part`."""
+        return cls(
+            opened.where("part = 'submissions'").select(as_struct(SUBMISSION_SCHEMA).names),
+            opened.where("part = 'sheet_rows'").select(as_struct(SHEET_ROW_SCHEMA).names),
+        )
+
 
 def arrival() -> Column:
     """The order in which submissions count as having arrived."""

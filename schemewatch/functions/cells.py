@@ -11,7 +11,7 @@ NULL_MARKERS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "n/a", "nan", "null",
 )
 
-# The longest column name that the SQL databases fed from the stage accept.
+# Stage column names are cut to PostgreSQL's limit, so that the tables can be exchanged with such a database.
 STAGED_NAME_LENGTH = 63
 
 

@@ -9,7 +9,7 @@ from schemewatch.catalogue import SCHEME_KRI, SCHEME_TYPE_WEIGHT, SCHEME_TYPES,
 from schemewatch.functions.periods import LABEL, YEAR
 from schemewatch.register import TRUSTEE, Register
 
-# Whether the supervisor stands behind a load's figures. Reports hide the facts of an 'Invalid' load.
+# A mark that every fact of a load carries, so that reports can leave a trial or faulty load out.
 LoadLabel = Literal["Valid", "Invalid"]
 
 

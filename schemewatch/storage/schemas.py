@@ -8,6 +8,7 @@ _OUTCOME = "file_name string, status string, status_code string, suffix string,
 _SHEET_ROW = "submission_id bigint, sheet_no int, row_no int, headers array<string>, cells array<string>"
 
 ARRIVAL = "submission_id bigint, file_path string, received_at timestamp_ntz"
+OPENED = f"{SUBMISSION_SCHEMA}, sheet_no int, row_no int, cells array<string>, part string"
 FIELD_RULES = "line_no bigint, dataset_code string, field_name string, rule_text string"
 MANDATORY_FIELDS = "line_no bigint, dataset_code string, field_name string, error_code int"
 

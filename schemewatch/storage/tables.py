@@ -5,7 +5,6 @@ A load that is complete is never written again, which is what makes jobs safe to
 or deleted, so a reader never meets a half-replaced table. One writer at a time is assumed.
 """
 
-import hashlib
 import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -20,7 +19,6 @@ from schemewatch.operators.ranking import last_row
 from schemewatch.storage import files
 
 _LOAD_NAME = re.compile(r"[A-Za-z0-9_.-]+")
-_MAX_FOLDER_NAME = 200
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
@@ -100,7 +98,7 @@ class Table(LoadFolders):
 
 @dataclass(frozen=True)
 class TableFolder:
-    """A folder of tables. Names may come from the data, so they are encoded, and shortened if too long for a folder."""
+    """A folder of tables. Names may come from the data, so they are encoded for use as folder names."""
 
     spark: SparkSession
     path: str
@@ -108,8 +106,6 @@ class TableFolder:
     def table(
         self, name: str, schema: Schema | None = None, key: Sequence[str] = (), partition_by: Sequence[str] = ()
     ) -> Table:
-        if len(quote(name, safe="")) > _MAX_FOLDER_NAME:
-            name = f"{name[:12]}~{hashlib.sha256(name.encode()).hexdigest()[:32]}"
         return Table(self.spark, f"{self.path}/{quote(name, safe='')}", schema, key, partition_by)
 
     def table_names(self) -> list[str]:

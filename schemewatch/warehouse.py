@@ -8,7 +8,7 @@ from posixpath import basename
 from pyspark.sql import DataFrame, SparkSession
 
 from schemewatch.catalogue import SCHEME_KRI, STATISTIC, TRUSTEE_KRI
-from schemewatch.filings import SHEET_ROW_SCHEMA, SUBMISSION_SCHEMA, Filings
+from schemewatch.filings import Filings
 from schemewatch.register import SCHEME, TRUSTEE, Register
 from schemewatch.staging.stage import Stage
 from schemewatch.storage import schemas
@@ -107,8 +107,7 @@ class Warehouse:
         intake, validation, stage, logs = map(self._folder, ["intake", "validation", "stage", "logs"])
 
         self.arrivals = intake.table("arrivals", schemas.ARRIVAL)
-        self.submissions = intake.table("submissions", SUBMISSION_SCHEMA)
-        self.sheet_rows = intake.table("sheet_rows", SHEET_ROW_SCHEMA)
+        self.opened = intake.table("opened", schemas.OPENED, partition_by=["part"])
 
         self.rules = SnapshotTable(spark, f"{validation.path}/mandatory_fields", schemas.MANDATORY_FIELDS)
         self.validated = validation.table("workbooks", schemas.ROUTED_WORKBOOK, partition_by=["area"])
@@ -141,9 +140,9 @@ class Warehouse:
 
     def filings(self, run: Run) -> Filings:
         """The workbooks that a run took in."""
-        if not self.submissions.has(run.id):
+        if not self.opened.has(run.id):
             raise LookupError(f"run {run.id} has not taken in the drop folder")
-        return Filings(self.submissions.read([run.id]), self.sheet_rows.read([run.id]))
+        return Filings.from_parts(self.opened.read([run.id]))
 
     def validated_in(self, run: Run) -> DataFrame:
         """A run's workbooks with their outcome at the gate."""

@@ -165,7 +165,7 @@ class Stop(Exception):
 
 
 def test_a_run_that_is_stopped_again_and_again_ends_with_the_same_mart(spark, site, monkeypatch):
-    stops = ["intake/submissions", "returns/Dataset_0303", "stage/ledger", "business/statistic", "mart/scheme_ri"]
+    stops = ["intake/opened", "returns/Dataset_0303", "stage/ledger", "business/statistic", "mart/scheme_ri"]
     save = LoadFolders._save
 
     def stopping(table, writer, load):

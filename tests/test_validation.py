@@ -2,6 +2,7 @@
 
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,12 +14,14 @@ from schemewatch.plans.stage import stage, validate_and_stage
 from schemewatch.plans.validate import ValidationOptions, rework, route_workbooks, validate
 from schemewatch.sources.extract import Extract
 from schemewatch.staging import stage as stage_tables
+from schemewatch.staging.queries import stage_evolving_schema
+from schemewatch.staging.sql import STAGE_COLUMN_PROFILE
 from schemewatch.validation.fingerprint import fingerprinted
 from schemewatch.validation.gate import gate
 from schemewatch.validation.mandatory import mandatory_rules
 from schemewatch.validation.reports import as_sheet
 from schemewatch.warehouse import Run
-from tests.support import rows, write_extract
+from tests.support import assert_same_rows, rows, run_sql, write_extract
 
 CLOCK = datetime(2024, 7, 1)
 ENVELOPE = ["ReportCode", "Entity_ID", "EntityName", "ReferencePeriodYear", "ReferencePeriod"]
@@ -147,10 +150,11 @@ def test_later_runs_widen_the_stage_and_never_stage_content_again(spark, warehou
     validate_and_stage(warehouse, Run("1", CLOCK), first.filings, first.register)
     validate_and_stage(warehouse, Run("2", CLOCK - timedelta(days=1)), second.filings, second.register)
 
-    staged = warehouse.stage.table("Dataset_9").read().orderBy("time_added_to_db").collect()
-    assert [line.submission_id for line in staged] == [1, 3]
-    extras = [[line.submitted[name] for name in ('a.b "c"', "région", "submission_id")] for line in staged]
-    assert extras == [["1", None, None], [None, "2", "3"]]
+    extras = ['a.b "c"', "région", "submission_id"]
+    for stored in (warehouse.stage.table("Dataset_9").read(), warehouse.stage.submitted("Dataset_9", extras)):
+        staged = stored.orderBy("time_added_to_db").collect()
+        assert [line.submission_id for line in staged] == [1, 3]
+        assert [[line.submitted[name] for name in extras] for line in staged] == [["1", None, None], [None, "2", "3"]]
     assert rows(warehouse.ledger.read(), "submission_id") == [(1,), (3,)]
     assert rows(warehouse.master_log.read(), "submission_id", "validation_code", "stage_code", "current_path") == [
         (1, "VLD", "VLD", "1/SUCCESSFULLY_ADDED_TO_STAGE/a.xlsx"),
@@ -163,6 +167,24 @@ def test_later_runs_widen_the_stage_and_never_stage_content_again(spark, warehou
         assert spark.read.csv(warehouse.export(name).loads()["2"], header=True).count() == size
 
 
+def test_columns_and_tables_beyond_the_schemas_limits_are_counted_all_the_same(spark, messy_extract, monkeypatch):
+    monkeypatch.setattr(stage_tables, "MAX_COLUMNS", 3)
+    monkeypatch.setattr(stage_tables, "MAX_TABLES", 2)
+    assert_same_rows(stage_evolving_schema(spark, messy_extract), run_sql(messy_extract, STAGE_COLUMN_PROFILE))
+
+
+def test_rare_columns_and_sheets_read_like_any_other(warehouse, extract_of, monkeypatch):
+    monkeypatch.setattr(stage_tables, "MAX_COLUMNS", len(ENVELOPE))
+    long_name = "Dataset_" + "é" * 200
+    noted = [sheet(row("A", "May", name), name=name, more=("Note",)) for name in ("Dataset_9", long_name)]
+    extract = extract_of({"a.xlsx": [sheet(row()), *noted]})
+    validate_and_stage(warehouse, Run("1"), extract.filings, extract.register)
+    assert warehouse.stage.table_names() == ["Dataset_9", stage_tables.SHARED_TABLE]
+    for name, notes in [("Dataset_9", [None, "Dataset_9"]), (long_name, [long_name])]:
+        cells = warehouse.stage.submitted(name, ["entity_id", "note"]).select("submitted.*")
+        assert rows(cells) == [("A", note) for note in notes]
+
+
 def test_stored_files_keep_sheets_and_rows_in_order(spark, warehouse, sample_extract):
     extract = Extract(spark, sample_extract)
     validate_and_stage(warehouse, Run("1"), extract.filings, extract.register)
@@ -188,8 +210,8 @@ def test_a_run_that_stopped_while_staging_must_be_finished_first(warehouse, extr
     extract = extract_of({"a.xlsx": [sheet(row())]})
     for run_id in ("1", "2"):
         route_workbooks(warehouse, Run(run_id), extract.filings, extract.register)
-    with monkeypatch.context() as patch, pytest.raises(ValueError, match="different columns"):
-        patch.setattr(stage_tables, "MAX_COLUMNS_PER_LOAD", 4)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost the cluster"):
+        patch.setattr(stage_tables.Stage, "append", Mock(side_effect=OSError("lost the cluster")))
         stage(warehouse, Run("1"), extract.filings.sheet_rows)
     with pytest.raises(RuntimeError, match="run 1 stopped"):
         stage(warehouse, Run("2"), extract.filings.sheet_rows)

@@ -40,13 +40,13 @@ def workbook(sheets: dict[str, list[list]], options: str = "") -> bytes:
     """A workbook whose rows are lists of shared texts, numbers, Raw cells and None. Tabs are stored in reverse."""
     strings = []
 
-    def cell(reference: str, value) -> str:
+    def cell(address: str, value) -> str:
         if isinstance(value, Raw):
-            return f'<c r="{reference}" {value}</c>'
+            return f'<c r="{address}" {value}</c>'
         if isinstance(value, str):
             strings.append(f'<si><t xml:space="preserve">{escape(value)}</t></si>')
-            return f'<c r="{reference}" t="s"><v>{len(strings) - 1}</v></c>'
-        return "" if value is None else f'<c r="{reference}"><v>{value}</v></c>'
+            return f'<c r="{address}" t="s"><v>{len(strings) - 1}</v></c>'
+        return "" if value is None else f'<c r="{address}"><v>{value}</v></c>'
 
     def row(number: int, values: list) -> str:
         return f'<row r="{number}">{"".join(cell(f"{_column(i)}{number}", v) for i, v in enumerate(values))}</row>'
