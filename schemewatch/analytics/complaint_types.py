@@ -3,7 +3,7 @@
 from datetime import datetime
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,17 +11,16 @@ from schemewatch.functions.periods import moment
 from schemewatch.functions.text import loose_key
 from schemewatch.operators.batches import LOADED
 
-# Words are hashed into buckets, so the model that every task receives does not grow with the vocabulary.
-# It has a weight per type and bucket; with very many types there are fewer buckets.
-WORD_BUCKETS = 2**15
-MAX_MODEL_WEIGHTS = 2**23
+# Words are hashed into this many buckets, so the model that every task receives does not grow with the vocabulary.
+WORD_BUCKETS = 2**14
 
 
-def suggest_types(complaints: DataFrame, learn_before: datetime) -> DataFrame:
-    """filed_type and suggested_type for the described complaints loaded from `learn_before` on.
+def suggest_types(complaints: DataFrame, learn_before: datetime, choices: int = 200) -> DataFrame:
+    """filed_type and suggested_type for every described complaint loaded from `learn_before` on.
 
     A multinomial naive Bayes model learns from the words of the typed complaints loaded before then. Types are
-    compared loosely, so that different spellings make one class.
+    compared loosely, so that different spellings make one class. The type is free text, so its long tail consists
+    of the very slips that this is meant to catch; suggestions are made from the commonest `choices` types.
     """
     described = complaints.where("description_of_complaint IS NOT NULL").select(
         "row_id",
@@ -30,13 +29,14 @@ def suggest_types(complaints: DataFrame, learn_before: datetime) -> DataFrame:
         F.regexp_extract_all(F.lower("description_of_complaint"), F.lit(r"[\p{L}\p{N}]+"), 0).alias("words"),
     )
     examples, new = described.where("NOT is_new AND filed_type IS NOT NULL"), described.where("is_new")
-    types = StringIndexer(inputCol="filed_type", outputCol="label").fit(examples)
-    if len(types.labels) < 2:
-        only_type = F.lit(min(types.labels, default=None)).cast("string")
-        return new.select("row_id", "filed_type", only_type.alias("suggested_type"))
-    buckets = max(min(WORD_BUCKETS, MAX_MODEL_WEIGHTS // len(types.labels)), 1)
-    counter = HashingTF(inputCol="words", outputCol="features", numFeatures=buckets)
+    commonest = examples.groupBy("filed_type").count().orderBy(F.desc("count"), "filed_type").take(choices)
+    types = F.lit([row.filed_type for row in commonest]).cast("array<string>")
+    if len(commonest) < 2:
+        return new.select("row_id", "filed_type", F.get(types, 0).alias("suggested_type"))
+
+    counter = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS)
+    labelled = examples.withColumn("label", F.array_position(types, F.col("filed_type")) - 1).where("label >= 0")
     # Most buckets stay empty, so the usual smoothing of 1 would drown the words of the rarer types.
-    model = NaiveBayes(smoothing=0.01).fit(counter.transform(types.transform(examples)))
-    named = IndexToString(inputCol="prediction", outputCol="suggested_type", labels=types.labels)
-    return named.transform(model.transform(counter.transform(new))).select("row_id", "filed_type", "suggested_type")
+    model = NaiveBayes(smoothing=0.01).fit(counter.transform(labelled))
+    suggestion = F.get(types, F.col("prediction").cast("int")).alias("suggested_type")
+    return model.transform(counter.transform(new)).select("row_id", "filed_type", suggestion)

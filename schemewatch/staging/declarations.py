@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
 from schemewatch import datasets
+from schemewatch.filings import SHEET_KEY
 from schemewatch.functions.cells import position_of, staged_names
 from schemewatch.functions.parsing import reader_for
 from schemewatch.functions.text import snake_case
@@ -53,6 +54,20 @@ class Declarations:
         matched = keyed.join(F.broadcast(wanted), "sheet_name", "left")
         return matched.withColumn("declared_positions", F.transform("wanted", leftmost)).drop("wanted", "header_keys")
 
+    def undeclared(self, sheets: DataFrame) -> DataFrame:
+        """The staged names that fill no declared column, with the number of their sheets and when those arrived.
+
+        The stage accepts any column, but scoring sees only the declared ones, so this is where a changed form shows.
+        """
+        placed = self.with_positions(sheets).select("*", F.posexplode(staged_names("headers")).alias("index", "name"))
+        unused = placed.where("array_contains(declared_positions, index + 1) IS NOT TRUE")
+        per_sheet = unused.select(*SHEET_KEY, "sheet_name", "name", "received_at").distinct()
+        return per_sheet.groupBy(F.col("sheet_name").alias("table_name"), F.col("name").alias("column_name")).agg(
+            F.count("*").alias("sheets"),
+            F.min("received_at").alias("first_received"),
+            F.max("received_at").alias("last_received"),
+        )
+
     def typed(self, table: str, rows: DataFrame, keep: Sequence[Column | str]) -> DataFrame:
         """The `keep` columns of one table's rows, with its declared columns and the `unreadable` among them.
 

@@ -47,6 +47,12 @@ def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def undeclared_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The submitted columns that scoring cannot see, because they match no field of their dataset."""
+    sheets = dataset_sheets(Extract(spark, data_dir).filings.submissions, "received_at")
+    return Declarations.of_datasets().undeclared(sheets)
+
+
 def stage_typed_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contribution sheets staged under a declared schema, with the cells that did not convert named."""
     stage, run, filings = Warehouse.scratch(spark).stage, Run("1"), Extract(spark, data_dir).filings

@@ -1,5 +1,6 @@
 """The results of staging, stated for DuckDB."""
 
+from schemewatch.datasets import ENVELOPE, FIELDS
 from schemewatch.functions.sql import date, number
 from schemewatch.validation.sql import SHEETS
 
@@ -13,6 +14,23 @@ FROM (
 )
 """
 
+_DECLARED = ", ".join(
+    f"('Dataset_{dataset}', '{field}')" for dataset, fields in FIELDS.items() for field in (*ENVELOPE, *fields)
+)
+
+UNDECLARED_COLUMNS = f"""
+WITH {SHEETS}
+SELECT sheet_name AS table_name, column_name, count(DISTINCT (submission_id, sheet_no)) AS sheets,
+       min(received_at) AS first_received, max(received_at) AS last_received
+FROM (
+    SELECT *, trim(regexp_replace(column_name, '[^a-z0-9]+', '_', 'g'), '_') AS field
+    FROM (SELECT *, unnest(names) AS column_name, generate_subscripts(names, 1) AS column_no FROM dataset_sheets)
+    QUALIFY column_no > min(column_no) OVER (PARTITION BY submission_id, sheet_no, field)
+         OR (sheet_name, field) NOT IN ({_DECLARED})
+)
+GROUP BY ALL
+"""
+
 TYPED_CONTRIBUTIONS = f"""
 WITH {SHEETS},
 texts AS (

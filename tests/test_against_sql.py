@@ -37,6 +37,7 @@ STATEMENTS = {
     validation.check_sheet_entities: validation_sql.SHEET_ENTITY_CHECK,
     validation.entity_error_report: validation_sql.ENTITY_ERROR_REPORT,
     staging.normalize_headers: staging_sql.NORMALIZED_HEADERS,
+    staging.undeclared_columns: staging_sql.UNDECLARED_COLUMNS,
     staging.stage_typed_contributions: staging_sql.TYPED_CONTRIBUTIONS,
     staging.stage_evolving_schema: staging_sql.STAGE_COLUMN_PROFILE,
     scoring.current_periods: scoring_sql.CURRENT_PERIODS,
