@@ -1,6 +1,6 @@
 """From stored results to a supervisory view: weighted scores, impact, sector totals and an overall rating."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from schemewatch.operators.skew import piece_by_hash, salted_join, with_group_va
 from schemewatch.register import Register
 
 RUN = "calculation_id"
+RECENCY = [RUN, "result_id"]
 
 # The statistics that a scheme's weight in the sector is measured by.
 IMPACT_BASES = {stat_id(25): "assets", stat_id(2): "members"}
@@ -103,6 +104,28 @@ def _mitigated(score: Column, relief_per_point: float, max_relief: float) -> Col
     return score - (score - 1) * relief
 
 
+def _likelihood(results: DataFrame, schemes: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """Per scheme, the weighted mean of each value over the latest score of its own and its trustee's indicators."""
+    score_key = ["result_kind", ENTITY, "indicator_id"]
+    scores = results.where(is_score() & F.col("raw_value").isNotNull()).withColumns(dict(values))
+    latest = last_row(scores.select(*score_key, *RECENCY, *values), score_key, RECENCY)
+    of_trustees = latest.where(F.col("result_kind") == TRUSTEE_KRI).withColumnRenamed(ENTITY, "trustee_id")
+    inherited = salted_join(schemes.select(ENTITY, "trustee_id"), of_trustees, ["trustee_id"], by=ENTITY)
+    applicable = latest.where(F.col("result_kind") == SCHEME_KRI).unionByName(inherited.drop("trustee_id"))
+    # Rounded, so that floating-point noise cannot carry a mean of equal scores across a band's edge.
+    means = (F.expr(f"round(sum({name} * category_weight) / sum(category_weight), 9) AS {name}") for name in values)
+    categories = _by_category(applicable, [ENTITY], list(values))
+    return categories.groupBy(ENTITY).agg(F.sum("indicators").alias("indicators"), *means)
+
+
+def _latest_impact(results: DataFrame) -> DataFrame:
+    """Per scheme, the higher of its bands by latest assets and members. One beyond the top band belongs to it."""
+    top = IMPACT_BANDS[-1]
+    sizes = _with_impact(last_row(_sizes(results), [ENTITY, "basis"], RECENCY), ["basis"])
+    band = F.when(F.col("sector_share") > top.share_to, top.value).otherwise(F.col("impact_value"))
+    return sizes.groupBy(ENTITY).agg(F.max(band).alias("impact_value"))
+
+
 def net_risk_ratings(
     results: DataFrame, register: Register, relief_per_point: float = 0.1, max_relief: float = 0.6
 ) -> DataFrame:
@@ -111,50 +134,27 @@ def net_risk_ratings(
     - gross_score weighs the latest score of every indicator, the scheme's own and its trustee's.
     - net_score does the same after mitigation. The risk model does not say how much a mitigation point is worth,
       so that is left to `relief_per_point` and `max_relief`.
-    - impact_value is the higher of the scheme's bands by its latest assets and members. A scheme larger than the
-      top band belongs to it, and one that never reported its size to the lowest.
+    - impact_value goes by the scheme's latest share of the sector; the lowest if it never reported its size.
     - net_risk is net_score times impact_value times the weight of the scheme's type relative to an equal split.
     - rating is the impact band whose stretch of the risk scale holds net_risk. Without any score it is null.
     """
-    newest = [RUN, "result_id"]
     weights = scheme_type_dimension(register).select("scheme_type_key", "scheme_type_weight")
     schemes = salted_join(register.with_providers(register.schemes()), weights, ["scheme_type_key"], ENTITY, "left")
     gross = F.col("raw_value").cast("double")
-    scores = results.where(is_score() & gross.isNotNull()).select(
-        *newest,
-        "result_kind",
-        ENTITY,
-        "indicator_id",
-        gross.alias("gross_score"),
-        _mitigated(gross, relief_per_point, max_relief).alias("net_score"),
-    )
-    scores = last_row(scores, ["result_kind", ENTITY, "indicator_id"], newest)
-    of_trustees = scores.where(F.col("result_kind") == TRUSTEE_KRI).withColumnRenamed(ENTITY, "trustee_id")
-    inherited = salted_join(schemes.select(ENTITY, "trustee_id"), of_trustees, ["trustee_id"], by=ENTITY)
-    own_and_inherited = scores.where(F.col("result_kind") == SCHEME_KRI).unionByName(inherited.drop("trustee_id"))
-    kinds = ["gross_score", "net_score"]
-    likelihood = _by_category(own_and_inherited, [ENTITY], kinds).groupBy(ENTITY).agg(
-        F.sum("indicators").alias("indicators"),
-        *(F.expr(f"round(sum({kind} * category_weight) / sum(category_weight), 9) AS {kind}") for kind in kinds),
-    )
-
-    top = IMPACT_BANDS[-1]
-    sizes = _with_impact(last_row(_sizes(results), [ENTITY, "basis"], newest), ["basis"])
-    band = F.when(F.col("sector_share") > top.share_to, top.value).otherwise(F.col("impact_value"))
-    impact = sizes.groupBy(ENTITY).agg(F.max(band).alias("impact_value"))
-
-    rated = schemes.join(likelihood, ENTITY, "left").join(impact, ENTITY, "left")
+    scores = {"gross_score": gross, "net_score": _mitigated(gross, relief_per_point, max_relief)}
+    rated = schemes.join(_likelihood(results, schemes, scores), ENTITY, "left")
+    rated = rated.join(_latest_impact(results), ENTITY, "left")
     rated = rated.fillna({"indicators": 0, "impact_value": IMPACT_BANDS[0].value})
     relative_weight = F.coalesce(F.col("scheme_type_weight") * SCHEME_TYPES, F.lit(1))
     net_risk = F.col("net_score") * F.col("impact_value") * relative_weight
-    rating = banded(net_risk, *(below(band.risk_to, band.value) for band in IMPACT_BANDS), otherwise=top.value)
+    stretches = (below(band.risk_to, band.value) for band in IMPACT_BANDS)
     return rated.select(
         F.col(ENTITY).alias("scheme_id"),
         "scheme_type_code",
         "trustee_id",
         "indicators",
-        *kinds,
+        *scores,
         "impact_value",
         net_risk.alias("net_risk"),
-        rating.alias("rating"),
+        banded(net_risk, *stretches, otherwise=IMPACT_BANDS[-1].value).alias("rating"),
     )

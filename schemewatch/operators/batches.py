@@ -12,7 +12,7 @@ summaries. That reads the table once and never shuffles a large scheme's rows.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from schemewatch.functions.periods import LABEL, YEAR, Grain
@@ -75,14 +75,14 @@ def per_period(rows: DataFrame, measures: Mapping[str, Column], by: Sequence[str
 def standing_rows(rows: DataFrame) -> DataFrame:
     """The standing rows themselves, for work that goes below the period, such as per member.
 
-    Rows are matched against the superseded batches, which are far fewer than the standing ones.
+    Only the periods that were corrected need looking up, and those are few.
     """
-    rows = rows.where(has_period())
-    batches = rows.select(SLICE_KEY).distinct().withColumn("newest", F.max(LOADED).over(Window.partitionBy(PERIOD_KEY)))
-    superseded = batches.where(F.col(LOADED) < F.col("newest")).select(SLICE_KEY)
-    return rows_of_batches(rows, superseded, "left_anti")
+    loads = per_period(rows, {"oldest_load": F.min(LOADED), "newest_load": F.max(LOADED)})
+    corrected = loads.where("oldest_load < newest_load").drop("oldest_load")
+    compared = lookup_join(rows.where(has_period()), corrected, PERIOD_KEY, piece_by_serial("row_id"), "left")
+    return compared.where(f"newest_load IS NULL OR newest_load = {LOADED}").drop("newest_load")
 
 
-def rows_of_batches(rows: DataFrame, batches: DataFrame, how: str = "inner") -> DataFrame:
-    """Join staged rows to chosen batches, which are named by entity, period and load time."""
-    return lookup_join(rows, batches, SLICE_KEY, piece_by_serial("row_id"), how)
+def rows_of_batches(rows: DataFrame, batches: DataFrame) -> DataFrame:
+    """The staged rows of chosen batches, which are named by entity, period and load time, with the batches' columns."""
+    return lookup_join(rows, batches, SLICE_KEY, piece_by_serial("row_id"))

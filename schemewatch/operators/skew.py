@@ -40,15 +40,25 @@ def spread_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], piece: Co
     return join_by_piece(rows.withColumn(PIECE, piece), lookup, on, how).drop(PIECE)
 
 
+def _salt(rows: DataFrame, lookup: DataFrame, by: str) -> tuple[DataFrame, DataFrame]:
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(by), F.lit(SALTS)))
+    return salted, lookup.withColumn("salt", F.explode(F.expr(f"sequence(0L, {SALTS - 1}L)")))
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], by: str, how: str = "inner") -> DataFrame:
     """As `spread_join`, for rows that are too costly to go through twice and a lookup much smaller than they are.
 
     The lookup is repeated SALTS times, and `by` picks each row's copy. Both sides then come straight from a shuffle,
     which is the shape in which adaptive execution can split a key that is still too large.
     """
-    salted = rows.withColumn(PIECE, F.pmod(F.xxhash64(by), F.lit(SALTS)))
-    repeated = lookup.withColumn(PIECE, F.explode(F.expr(f"sequence(0L, {SALTS - 1}L)")))
-    return salted.join(repeated, [*on, PIECE], how).drop(PIECE)
+    salted, repeated = _salt(rows, lookup, by)
+    return salted.join(repeated, [*on, "salt"], how).drop("salt")
+
+
+def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str], left_by: str, right_by: str) -> DataFrame:
+    """An inner join in which a key may be hot on either side. Each side is split by a column of its own."""
+    salted, repeated = _salt(right, left, right_by)
+    return spread_join(repeated, salted, [*on, "salt"], piece_by_hash(left_by)).drop("salt")
 
 
 def _fits_broadcast(frame: DataFrame) -> bool:

@@ -41,8 +41,10 @@ class Register:
     def _coded(self, *kinds: str) -> DataFrame:
         return self._of_kind(*kinds).where("entity_code IS NOT NULL").withColumnRenamed("entity_code", "entity_id")
 
-    def _active_appointments(self) -> DataFrame:
-        return self.appointments.where("is_active").select("scheme_key", "provider_key")
+    def _appointed(self, providers: DataFrame) -> DataFrame:
+        """The providers, which have a provider_key, once for each scheme_key that they actively serve."""
+        active = self.appointments.where("is_active").select("scheme_key", "provider_key").distinct()
+        return salted_join(active, providers, ["provider_key"], by="scheme_key")
 
     def codes(self, kind: str) -> DataFrame:
         """The distinct codes registered under a kind, as entity_id."""
@@ -72,15 +74,14 @@ class Register:
             F.min_by("entity_code", F.when(F.col("entity_kind") == kind, F.col("provider_key"))).alias(f"{kind}_id")
             for kind in PROVIDER_KINDS
         )
-        appointed = self._active_appointments().join(providers, "provider_key")
-        per_scheme = appointed.groupBy(F.col("scheme_key").alias("entity_key")).agg(*roles)
+        per_scheme = self._appointed(providers).groupBy(F.col("scheme_key").alias("entity_key")).agg(*roles)
         return schemes.join(per_scheme, "entity_key", "left")
 
     def managed_schemes(self) -> DataFrame:
         """Every distinct trustee_id and scheme_id that an active appointment links."""
         trustees = self._coded(TRUSTEE).selectExpr("entity_key AS provider_key", "entity_id AS trustee_id")
         schemes = self._coded(SCHEME).selectExpr("entity_key AS scheme_key", "entity_id AS scheme_id")
-        links = self._active_appointments().join(trustees, "provider_key").join(schemes, "scheme_key")
+        links = salted_join(self._appointed(trustees), schemes, ["scheme_key"], by="provider_key")
         return links.select("trustee_id", "scheme_id").distinct()
 
     def filers(self) -> DataFrame:
@@ -89,8 +90,8 @@ class Register:
         A scheme need only be registered; a provider must hold an active appointment. Where a code is registered
         under several kinds, the first of FILER_KINDS decides.
         """
-        appointed = self._active_appointments().selectExpr("provider_key AS entity_key", "true AS appointed").distinct()
-        rows = self._coded(*FILER_KINDS).join(appointed, "entity_key", "left")
+        appointed = self.appointments.where("is_active").selectExpr("provider_key AS entity_key", "true AS appointed")
+        rows = self._coded(*FILER_KINDS).join(appointed.distinct(), "entity_key", "left")
         ranked = rows.select(
             "entity_id",
             "entity_kind",

@@ -30,6 +30,11 @@ def test_skew_safe_joins_equal_a_plain_join(skewed, how):
     assert_same_rows(skew.salted_join(many, lookup, ["key"], "id", how), expected)
 
 
+def test_a_many_to_many_join_equals_a_plain_join(skewed):
+    many, lookup = skewed
+    assert_same_rows(skew.many_to_many_join(many, lookup, ["key"], "id", "value"), many.join(lookup, "key"))
+
+
 def test_a_hot_key_is_shared_by_all_tasks(skewed, without_adaptive_execution, no_broadcasts):
     joined = skew.spread_join(*skewed, ["key"], skew.piece_by_hash("id")).withColumn("task", F.spark_partition_id())
     sizes = [size for _, size in rows(joined.groupBy("task").count())]

@@ -1,5 +1,7 @@
 """Hand-worked cases for the gate, its reports and the stage."""
 
+import hashlib
+import json
 from datetime import datetime, timedelta
 from pathlib import Path
 from unittest.mock import Mock
@@ -105,6 +107,20 @@ def test_fingerprints_of_long_sheets_ignore_blank_rows_but_not_order(extract_of)
     assert prints[0] == prints[1] and len(set(prints)) == len(variants) - 1
 
 
+def test_the_fingerprint_does_not_change_between_releases(extract_of):
+    """Ledgers keep fingerprints for ever, so this spells the recipe out once more."""
+
+    def digest(value, suffix: str = "") -> str:
+        text = value if isinstance(value, str) else json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+        return hashlib.sha256((text + suffix).encode()).hexdigest()
+
+    first, last = row('É"'), row(None)
+    hashes = [digest(digest(first), "2"), digest(digest(last), "1")]
+    lanes = [int(hashes[0][start : start + 15], 16) ^ int(hashes[1][start : start + 15], 16) for start in (0, 15)]
+    expected = digest(digest({"headers": [header.lower() for header in ENVELOPE], "rows_hash": lanes}))
+    assert rows(fingerprinted(extract_of({"a.xlsx": [sheet(first, last)]}).filings), "fingerprint") == [(expected,)]
+
+
 def test_reports_return_the_submitted_cells_with_two_error_columns(warehouse, extract_of):
     gaps = sheet(row(None), row(), name="Dataset_0404")
     extract = extract_of({"gaps.xlsx": [sheet(row()), gaps], "mixed.xlsx": [sheet(row(), row("B"), row())]})
