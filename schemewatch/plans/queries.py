@@ -13,7 +13,7 @@ from schemewatch.plans.end_to_end import run_all
 from schemewatch.plans.stage import stage, validate_and_stage
 from schemewatch.plans.validate import rework, route_workbooks, validate
 from schemewatch.register import APPOINTMENT_SCHEMA
-from schemewatch.scoring.assessment import standard_indicators
+from schemewatch.scoring.assessment import Assessment, standard_indicators
 from schemewatch.scoring.queries import REPORTING_PERIOD
 from schemewatch.sources.extract import Extract
 from schemewatch.sources.register_tables import unstacked
@@ -108,8 +108,8 @@ def indicator_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every indicator for every registered entity: the metric behind its score, or why it has none."""
     warehouse, extract = Warehouse.scratch(spark), Extract(spark, data_dir)
     calculation = calculate.open_calculation(warehouse, Run("1"))
-    assessments = calculate.record_assessments(warehouse, calculation, extract, standard_indicators(REPORTING_PERIOD))
-    return assessments.drop("calculation_id", "subject", "figures")
+    assessment = Assessment(extract, standard_indicators(REPORTING_PERIOD))
+    return calculate.record_outcomes(warehouse, calculation, assessment).drop("calculation_id", "subject", "figures")
 
 
 def publish_datamart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from schemewatch import datasets
 from schemewatch.functions.bands import Ratio, at_most, banded, below, exactly, none_allowed
 from schemewatch.functions.parsing import read_date
-from schemewatch.functions.periods import LABEL, MONTHS, Grain, first_month_of, month_of_quarter
-from schemewatch.operators.batches import SLICE_KEY, per_period, summarise
-from schemewatch.scoring.indicator import Indicator, Inputs, attach
+from schemewatch.functions.periods import Grain, first_month_of, month_of_quarter
+from schemewatch.operators.batches import SLICE_KEY, summarise
+from schemewatch.scoring.indicator import Indicator, Related
+from schemewatch.scoring.inputs import Inputs
 
 
 def _complaint_of(kind: str) -> Column:
@@ -43,15 +44,10 @@ def late_contributions() -> Indicator:
 def unpaid_contributions(population: Column | None = None) -> Indicator:
     """Complaints about unpaid contributions per employer on file in the quarter's first month.
 
-    `population` is an aggregate over the employer rows to divide by instead of their number. The supervisor's
+    `population` is a sum or count over the employer rows to divide by instead of their number. The supervisor's
     bands leave rates up to 0.1 with the worst score.
     """
-
-    def with_employers(slices: DataFrame, inputs: Inputs) -> DataFrame:
-        opening_months = inputs.returns(datasets.EMPLOYERS).where(F.col(LABEL).isin(MONTHS[::3]))
-        employers = per_period(opening_months, {"employers": F.count("*") if population is None else population})
-        return attach(slices, employers, label=first_month_of())
-
+    employers = {"employers": F.count("*") if population is None else population}
     on_file = F.col("employers") != 0
     rate = Ratio(
         F.when(on_file, F.col("non_payment_complaints")).otherwise(0), F.when(on_file, F.col("employers")).otherwise(1)
@@ -61,7 +57,7 @@ def unpaid_contributions(population: Column | None = None) -> Indicator:
         dataset=datasets.COMPLAINTS,
         grain=Grain.QUARTER,
         measures={"non_payment_complaints": F.count_if(_complaint_of(datasets.NON_PAYMENT))},
-        lookup=with_employers,
+        related=Related(datasets.EMPLOYERS, employers, label=first_month_of(), all_batches=True),
         metric=rate.value,
         score=banded(rate, exactly(0, 1), at_most(0.1, 4), below(0.3, 2), otherwise=4),
     )

@@ -3,46 +3,46 @@
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from schemewatch.catalogue import kri_id
 from schemewatch.functions.periods import LABEL, YEAR, Grain
-from schemewatch.operators.batches import (
-    ENTITY,
-    PERIOD_KEY,
-    current,
-    has_period,
-    standing,
-    standing_figures,
-    summarise,
-)
+from schemewatch.operators.batches import ENTITY, PERIOD_KEY, current, has_period, per_period, standing
 from schemewatch.operators.frames import union_all
-from schemewatch.register import SCHEME, Register
+from schemewatch.register import SCHEME
+from schemewatch.scoring.inputs import Inputs, Summaries, Summary, summarise_all
 
 
-class Inputs(Protocol):
-    """What scoring reads: an extract, or the stage of a warehouse."""
+@dataclass(frozen=True, eq=False)
+class Related(Summary):
+    """Figures that a slice's entity filed in another dataset, or for another period.
 
-    spark: SparkSession
-    register: Register
-
-    def returns(self, dataset: str) -> DataFrame:
-        """The staged rows of a dataset, under `datasets.returns_schema`."""
+    Every sheet has a load time of its own, so they are matched by period: the slice's own, unless `year` or `label`
+    derives another from it. They come from the standing rows, or with `all_batches` are added up over every batch.
+    """
 
+    year: Column | None = None
+    label: Column | None = None
+    all_batches: bool = False
 
-Lookup = Callable[[DataFrame, Inputs], DataFrame]
+    def attach_to(self, slices: DataFrame, summaries: DataFrame) -> DataFrame:
+        if self.all_batches:
+            figures = per_period(summaries, {name: F.sum(name) for name in self.measures})
+        else:
+            figures = standing(summaries.drop("last_row_id")).select(*PERIOD_KEY, *self.measures)
+        return attach(slices, figures, self.year, self.label)
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
 class Indicator:
     """A score from 1 (low risk) to 4 (high) for a slice: an entity's rows of one batch and period.
 
-    `measures` are aggregates over the slice's rows. `lookup` adds figures from elsewhere to the slices without
-    dropping any. `metric` and `score` are expressions over both; a null score means that the slice cannot be
-    scored, for the reason in `unscorable`. Use `dataclasses.replace` to try other thresholds.
+    Its figures come from `measures`, which are aggregates over the slice's rows, from `related` rows, and from
+    `lookup`, a function that adds any other columns to the slices without dropping one. `metric` and `score` are
+    expressions over the figures; a null score means that the slice cannot be scored, for the reason in
+    `unscorable`. Use `dataclasses.replace` to try other thresholds.
     """
 
     number: int
@@ -50,7 +50,8 @@ class Indicator:
     grain: Grain = Grain.MONTH
     subject: str = SCHEME
     measures: Mapping[str, Column] = field(default_factory=dict)
-    lookup: Lookup | None = None
+    related: Related | None = None
+    lookup: Callable[[DataFrame, Inputs], DataFrame] | None = None
     metric: Column
     score: Column
     unscorable: str = "a figure that the score needs is missing"
@@ -70,53 +71,6 @@ def attach(slices: DataFrame, figures: DataFrame, year: Column | None = None, la
     return slices.withColumns(wanted).join(offered, [ENTITY, *wanted], "left").drop(*wanted)
 
 
-def from_standing_rows(
-    dataset: str, grain: Grain = Grain.MONTH, label: Column | None = None, **measures: Column
-) -> Lookup:
-    """A lookup of measures over the entity's standing rows in another dataset.
-
-    Every sheet has a load time of its own, so another dataset's rows are matched by period, never by batch.
-    """
-
-    def lookup(slices: DataFrame, inputs: Inputs) -> DataFrame:
-        return attach(slices, standing_figures(inputs.returns(dataset), measures, grain), label=label)
-
-    return lookup
-
-
-def families(indicators: Iterable[Indicator]) -> list[list[Indicator]]:
-    """Group the indicators that share their slices, so that one pass over the dataset serves them all."""
-    grouped = defaultdict(list)
-    for indicator in indicators:
-        grouped[indicator.dataset, indicator.grain, indicator.subject].append(indicator)
-    return list(grouped.values())
-
-
-def _measured_slices(
-    inputs: Inputs, family: Sequence[Indicator], every_period: bool
-) -> tuple[DataFrame, dict[Indicator, list[str]]]:
-    """A family's slices with all its figures, and the names of the figures behind each indicator."""
-    measures = {name: measure for indicator in family for name, measure in indicator.measures.items()}
-    if len(measures) < sum(len(indicator.measures) for indicator in family):
-        raise ValueError(f"indicators of dataset {family[0].dataset} must give their measures different names")
-    summaries = summarise(inputs.returns(family[0].dataset), measures, family[0].grain)
-    slices = standing(summaries) if every_period else current(summaries)
-    figures = {}
-    for indicator in family:
-        known = set(slices.columns)
-        slices = indicator.lookup(slices, inputs) if indicator.lookup else slices
-        figures[indicator] = [*indicator.measures, *(name for name in slices.columns if name not in known)]
-    return slices, figures
-
-
-def current_scores(inputs: Inputs, indicator: Indicator) -> DataFrame:
-    """One indicator's period, metric and score for each registered entity that can be scored."""
-    slices, _ = _measured_slices(inputs, [indicator], every_period=False)
-    outcome = indicator.metric.alias("metric"), indicator.score.alias("score")
-    scored = slices.where(has_period()).select(*PERIOD_KEY, *outcome)
-    return scored.where("score IS NOT NULL").join(inputs.register.codes(indicator.subject), ENTITY)
-
-
 def _outcome(indicator: Indicator, *details: Column) -> Column:
     metric, score = indicator.metric.cast("double"), F.when(has_period(), indicator.score)
     return F.struct(F.lit(indicator.id).alias("indicator_id"), metric.alias("metric"), score.alias("score"), *details)
@@ -127,27 +81,73 @@ def score_slices(slices: DataFrame, indicators: Iterable[Indicator]) -> DataFram
     return slices.select(*PERIOD_KEY, F.inline(F.array(*map(_outcome, indicators))))
 
 
-def assess(inputs: Inputs, family: Sequence[Indicator]) -> DataFrame:
-    """As `score_slices` for every filer's current slice, with two more columns.
-
-    `reason` says why there is no score, and `figures` lists what went in, as labels with values.
-    """
-    slices, figures = _measured_slices(inputs, family, every_period=False)
-    no_period = f"the last-loaded row of dataset {family[0].dataset} names no usable period"
+class Family:
+    """Indicators with the same dataset, grain and subject. They share their slices."""
+
+    def __init__(self, indicators: Sequence[Indicator]) -> None:
+        first = indicators[0]
+        measures = {name: measure for indicator in indicators for name, measure in indicator.measures.items()}
+        if len(measures) < sum(len(indicator.measures) for indicator in indicators):
+            raise ValueError(f"indicators of dataset {first.dataset} must give their measures different names")
+        self.indicators, self.subject = indicators, first.subject
+        self.own = Summary(first.dataset, measures, first.grain)
+        self.requests = [self.own, *(indicator.related for indicator in indicators if indicator.related)]
+
+    def slices(
+        self, inputs: Inputs, summaries: Summaries, choose: Callable[[DataFrame], DataFrame] = current
+    ) -> tuple[DataFrame, dict[Indicator, list[str]]]:
+        """The current or the standing slices with all figures, and the names of the figures behind each indicator."""
+        slices, figures = choose(summaries[self.own]), {}
+        for indicator in self.indicators:
+            known = set(slices.columns)
+            if indicator.related:
+                slices = indicator.related.attach_to(slices, summaries[indicator.related])
+            if indicator.lookup:
+                slices = indicator.lookup(slices, inputs)
+            figures[indicator] = [*indicator.measures, *(name for name in slices.columns if name not in known)]
+        return slices, figures
+
+    def assess(self, inputs: Inputs, summaries: Summaries) -> DataFrame:
+        """As `score_slices` for every filer's current slice, with two more columns.
+
+        `reason` says why there is no score, and `figures` lists what went in, as labels with values.
+        """
+        slices, figures = self.slices(inputs, summaries)
+
+        def explained(indicator: Indicator) -> Column:
+            labelled = ", ".join(f"struct('{name}' AS label, string({name}) AS value)" for name in figures[indicator])
+            details = F.lit(indicator.unscorable).alias("reason"), F.expr(f"array({labelled}) AS figures")
+            return _outcome(indicator, *details)
+
+        no_period = f"the last-loaded row of dataset {self.own.dataset} names no usable period"
+        reason = F.when(~has_period(), no_period).when(F.col("score").isNull(), F.col("reason"))
+        outcomes = slices.select(*PERIOD_KEY, F.inline(F.array(*map(explained, self.indicators))))
+        return outcomes.withColumn("reason", reason)
+
+
+def families_of(indicators: Iterable[Indicator]) -> list[Family]:
+    alike = defaultdict(list)
+    for indicator in indicators:
+        alike[indicator.dataset, indicator.grain, indicator.subject].append(indicator)
+    return [Family(members) for members in alike.values()]
 
-    def explained(indicator: Indicator) -> Column:
-        labelled = ", ".join(f"struct('{name}' AS label, string({name}) AS value)" for name in figures[indicator])
-        return _outcome(indicator, F.lit(indicator.unscorable).alias("reason"), F.expr(f"array({labelled}) AS figures"))
 
-    reason = F.when(~has_period(), no_period).when(F.col("score").isNull(), F.col("reason"))
-    return slices.select(*PERIOD_KEY, F.inline(F.array(*map(explained, family)))).withColumn("reason", reason)
+def current_scores(inputs: Inputs, indicator: Indicator) -> DataFrame:
+    """One indicator's period, metric and score for each registered entity that can be scored."""
+    family = Family([indicator])
+    slices, _ = family.slices(inputs, summarise_all(inputs, family.requests))
+    outcome = indicator.metric.alias("metric"), indicator.score.alias("score")
+    scored = slices.where(has_period()).select(*PERIOD_KEY, *outcome)
+    return scored.where("score IS NOT NULL").join(inputs.register.codes(indicator.subject), ENTITY)
 
 
 def score_history(inputs: Inputs, indicators: Iterable[Indicator]) -> DataFrame:
     """The scores of registered entities for every period on file, each from the period's standing rows."""
+    families = families_of(indicators)
+    summaries = summarise_all(inputs, (request for family in families for request in family.requests))
 
-    def scores(family: Sequence[Indicator]) -> DataFrame:
-        slices, _ = _measured_slices(inputs, family, every_period=True)
-        return score_slices(slices.join(inputs.register.codes(family[0].subject), ENTITY), family)
+    def scores(family: Family) -> DataFrame:
+        slices, _ = family.slices(inputs, summaries, choose=standing)
+        return score_slices(slices.join(inputs.register.codes(family.subject), ENTITY), family.indicators)
 
-    return union_all(map(scores, families(indicators))).where("score IS NOT NULL")
+    return union_all(map(scores, families)).where("score IS NOT NULL")

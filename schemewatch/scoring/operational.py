@@ -14,19 +14,18 @@ from schemewatch.operators.batches import (
     first_loaded,
     per_period,
     rows_of_batches,
-    standing_figures,
     summarise,
 )
 from schemewatch.register import TRUSTEE
-from schemewatch.scoring.indicator import Indicator, Inputs, attach, from_standing_rows
+from schemewatch.scoring.indicator import Indicator, Related, attach
+from schemewatch.scoring.inputs import Inputs
 
 ACCOUNT = ["card_no", "employer_enrolment_no"]
 
 
-def _with_previous_balance(slices: DataFrame, inputs: Inputs) -> DataFrame:
-    accounts = inputs.returns(datasets.SUSPENSE_ACCOUNTS)
-    balances = standing_figures(accounts, {"previous_balance": F.sum("total_balance")})
-    return attach(slices, balances, *previous_month())
+def _month_before(dataset: str, **measures: Column) -> Related:
+    year, label = previous_month()
+    return Related(dataset, measures, year=year, label=label)
 
 
 def suspense_balance() -> Indicator:
@@ -36,7 +35,7 @@ def suspense_balance() -> Indicator:
         number=17,
         dataset=datasets.SUSPENSE_ACCOUNTS,
         measures={"balance": F.sum("total_balance")},
-        lookup=_with_previous_balance,
+        related=_month_before(datasets.SUSPENSE_ACCOUNTS, previous_balance=F.sum("total_balance")),
         metric=(balance - previous).cast("decimal(38,6)"),
         score=F.when(balance != previous, 4).when(balance == previous, F.when(balance == 0, 1).otherwise(3)),
         unscorable="the balance of this month or of the month before is missing",
@@ -70,12 +69,10 @@ def _with_unmoved_accounts(slices: DataFrame, inputs: Inputs) -> DataFrame:
     """
     rows = inputs.returns(datasets.ACCRUED_BENEFITS)
     previous_year, previous_label = previous_month()
-    newest = per_period(rows, {"previous_load": F.max(LOADED)})
-    paired = attach(slices, newest, previous_year, previous_label).where("previous_load IS NOT NULL")
     own = F.struct(YEAR, LABEL, LOADED)
     before = F.struct(previous_year.alias(YEAR), previous_label.alias(LABEL), F.col("previous_load").alias(LOADED))
     both = F.posexplode(F.array(own, before)).alias("months_back", "batch")
-    batches = paired.select(ENTITY, own.alias("slice"), both)
+    batches = slices.where("previous_load IS NOT NULL").select(ENTITY, own.alias("slice"), both)
     batches = batches.selectExpr(ENTITY, "batch.*", "months_back", f"slice.{YEAR} AS year", f"slice.{LABEL} AS label")
     accounts = (
         account_lines(rows_of_batches(rows, batches))
@@ -95,6 +92,7 @@ def uncredited_returns() -> Indicator:
     return Indicator(
         number=19,
         dataset=datasets.ACCRUED_BENEFITS,
+        related=_month_before(datasets.ACCRUED_BENEFITS, previous_load=F.max(LOADED)),
         lookup=_with_unmoved_accounts,
         metric=accounts,
         score=none_allowed(accounts),
@@ -146,7 +144,7 @@ def unclaimed_benefits() -> Indicator:
         dataset=datasets.UNCLAIMED_BENEFITS,
         grain=Grain.QUARTER,
         measures={"unclaimed_value": F.sum(F.when(month_of_quarter() == 1, F.col("current_value")))},
-        lookup=from_standing_rows(datasets.PORTFOLIO, label=first_month_of(), total_aum=first_loaded("total_aum")),
+        related=Related(datasets.PORTFOLIO, {"total_aum": first_loaded("total_aum")}, label=first_month_of()),
         metric=share.value,
         score=banded(share, at_most(0.01, 1), otherwise=4),
         unscorable="unclaimed benefits or non-zero total assets for the quarter's first month are missing",
@@ -166,7 +164,7 @@ def data_completeness() -> Indicator:
         dataset=datasets.EMPLOYERS,
         grain=Grain.YEAR,
         measures={"empty_employer_cells": _empty_cells(datasets.EMPLOYERS)},
-        lookup=from_standing_rows(datasets.MEMBERS, Grain.YEAR, empty_member_cells=_empty_cells(datasets.MEMBERS)),
+        related=Related(datasets.MEMBERS, {"empty_member_cells": _empty_cells(datasets.MEMBERS)}, Grain.YEAR),
         metric=cells,
         score=banded(cells, exactly(0, 1), at_most(4, 2), at_most(9, 3), otherwise=4),
     )

@@ -14,7 +14,8 @@ from schemewatch.functions.periods import LABEL, YEAR, Grain
 from schemewatch.operators.batches import ENTITY, first_loaded, per_period, standing_rows
 from schemewatch.operators.skew import piece_by_hash, spread_join
 from schemewatch.register import CUSTODIAN, FUND_MANAGER, SCHEME
-from schemewatch.scoring.indicator import Indicator, Inputs, attach, from_standing_rows
+from schemewatch.scoring.indicator import Indicator, Related, attach
+from schemewatch.scoring.inputs import Inputs
 
 # The largest share of assets that each asset class may take.
 ALLOCATION_CAPS = {
@@ -51,7 +52,7 @@ def benchmark_deviation() -> Indicator:
         number=8,
         dataset=datasets.PORTFOLIO,
         measures={"net_return": first_loaded("net_return")},
-        lookup=from_standing_rows(datasets.BENCHMARKS, benchmark_return=first_loaded("benchmark_return")),
+        related=Related(datasets.BENCHMARKS, {"benchmark_return": first_loaded("benchmark_return")}),
         metric=deviation.value,
         score=banded(deviation, below(30, 1), below(60, 2), below(80, 3), otherwise=4),
         unscorable="the net return or a non-zero benchmark for the period is missing",
@@ -99,7 +100,7 @@ def impairment() -> Indicator:
         number=11,
         dataset=datasets.HOLDINGS,
         measures={"amount_impaired": F.sum("amount_impaired")},
-        lookup=from_standing_rows(datasets.PORTFOLIO, total_aum=first_loaded("total_aum")),
+        related=Related(datasets.PORTFOLIO, {"total_aum": first_loaded("total_aum")}),
         metric=share.value,
         score=banded(share, below(0.1, 1), below(0.2, 2), below(0.3, 3), otherwise=4),
         unscorable="the impaired amounts or non-zero total assets for the period are missing",
@@ -122,15 +123,14 @@ def receivables() -> Indicator:
     )
 
 
-def _with_withdrawals_and_tier(slices: DataFrame, inputs: Inputs) -> DataFrame:
-    projections = inputs.returns(datasets.UNCLAIMED_BENEFITS)
-    projected = per_period(projections, {"projected_withdrawals": F.sum("yearly_projected_withdrawals")})
-    return attach(slices, projected).join(inputs.register.schemes().select(ENTITY, "tier_type"), ENTITY, "left")
+def _with_tier(slices: DataFrame, inputs: Inputs) -> DataFrame:
+    return slices.join(inputs.register.schemes().select(ENTITY, "tier_type"), ENTITY, "left")
 
 
 def liquidity(thresholds: Mapping[int, Decimal] = LIQUIDITY_THRESHOLDS) -> Indicator:
     """Holdings that mature within a year, against a year's projected withdrawals."""
     matures_soon = days_between("reporting_date", "maturity_date") <= 365
+    projected = {"projected_withdrawals": F.sum("yearly_projected_withdrawals")}
     ratio = Ratio(F.col("maturing_value"), F.col("projected_withdrawals"))
     by_tier = (
         F.when(F.col("tier_type") == tier, banded(ratio, below(threshold, 1), otherwise=4))
@@ -140,7 +140,8 @@ def liquidity(thresholds: Mapping[int, Decimal] = LIQUIDITY_THRESHOLDS) -> Indic
         number=13,
         dataset=datasets.HOLDINGS,
         measures={"maturing_value": F.coalesce(F.sum(F.when(matures_soon, F.col("market_value"))), F.lit(0))},
-        lookup=_with_withdrawals_and_tier,
+        related=Related(datasets.UNCLAIMED_BENEFITS, projected, all_batches=True),
+        lookup=_with_tier,
         metric=ratio.value,
         score=F.coalesce(*by_tier),
         unscorable="non-zero projected withdrawals are missing, or the scheme's tier has no threshold",

@@ -47,9 +47,11 @@ class Extract:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
-    def stream(self, name: str) -> DataFrame:
-        """A table as a stream. The braces make the path a glob, which may name a single file as well as a folder."""
-        return self.spark.readStream.schema(SCHEMAS[name]).parquet(f"{self.folder}/{{{name}.parquet}}")
+    def stream(self, name: str, bytes_per_batch: int = 64 * 2**30) -> DataFrame:
+        """A table as a stream, in batches small enough that little is lost when one has to be replayed."""
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
+        # The braces make the path a glob, which may name a single file as well as a folder.
+        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
     @cached_property
     def _stacked(self) -> DataFrame:

@@ -1,16 +1,22 @@
 """Properties of the physical plans that decide whether a query holds up on a large cluster."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from schemewatch.analytics import queries as analytics
 from schemewatch.analytics import sql as analytics_sql
+from schemewatch.datasets import CONTRIBUTIONS
 from schemewatch.mart import queries as mart
+from schemewatch.operators.batches import summarise
 from schemewatch.plans import queries as plans
 from schemewatch.plans import sql as plans_sql
 from schemewatch.scoring import queries as scoring
 from schemewatch.scoring import sql as scoring_sql
+from schemewatch.scoring.inputs import Summary, summarise_all
+from schemewatch.sources.extract import Extract
 from schemewatch.validation import queries as validation
 from tests.support import assert_same_rows, plan_of, run_sql
 
@@ -25,6 +31,17 @@ def test_an_indicator_reads_only_its_dataset_and_fields(spark, sample_extract):
     assert re.findall(r"d\d{4}:struct<(.*?)>", scan) == ["total_aum:decimal(24,6),investment_receivables:decimal(24,6)"]
 
 
+def test_requests_for_the_same_dataset_and_grain_share_one_pass(spark, sample_extract):
+    extract = Extract(spark, sample_extract)
+    watched = Mock(wraps=extract, spark=spark)
+    requests = [Summary(CONTRIBUTIONS, {"figure": total("contribution_amount")}) for total in (F.sum, F.max)]
+    summaries = summarise_all(watched, requests)
+    watched.returns.assert_called_once_with(CONTRIBUTIONS)
+    for request in requests:
+        assert not scans(plan_of(summaries[request]))
+        assert_same_rows(summaries[request], summarise(extract.returns(CONTRIBUTIONS), request.measures))
+
+
 def test_statistics_share_one_scan_per_dataset(spark, sample_extract):
     plan = plan_of(scoring.financial_statement_statistics(spark, sample_extract))
     assert sum("EqualTo(dataset," in scan for scan in scans(plan)) == 2
