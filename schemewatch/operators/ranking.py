@@ -31,7 +31,8 @@ def last_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
 def numbered(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
     """Add consecutive numbers in the given order, as `row_number` over the whole table would, but in parallel.
 
-    Rows are sorted into ranges, and each range starts counting where the one before it ends.
+    Rows are sorted into ranges, and each range starts counting where the one before it ends. Only the ranges'
+    sizes are collected.
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     ranges = checkpoint(ranges.withColumn(name, F.monotonically_increasing_id()))

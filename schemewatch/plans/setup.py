@@ -24,6 +24,7 @@ def seeding_steps(tables: RiskModel, run: Run) -> list[Callable[[], None]]:
         (tables.risks, model.risks),
         (tables.impact_bands, model.impact_bands),
     )
+    # The catalogue is a few dozen constant rows, so one file per table is enough.
     return [
         partial(table.insert_absent, rows(table.spark).withColumn("loaded_at", moment(run.clock)).coalesce(1), load)
         for table, rows in seeds

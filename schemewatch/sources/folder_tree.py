@@ -26,6 +26,11 @@ def list_folder(root: str, folder: str) -> Iterator[dict]:
 
 
 def read_file(root: str, file_path: str) -> Iterator[dict]:
+    """A file's bytes. One that was withdrawn after it was listed reads as empty, and so is logged as unreadable."""
     file_system, top = _open(root)
-    with file_system.open_input_file(posixpath.join(top, file_path)) as stream:
-        yield {"file_bytes": stream.read()}
+    try:
+        with file_system.open_input_file(posixpath.join(top, file_path)) as stream:
+            content = stream.read()
+    except FileNotFoundError:
+        content = b""
+    yield {"file_bytes": content}

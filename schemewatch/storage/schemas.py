@@ -29,6 +29,7 @@ LEDGER = (
     "submission_id bigint, file_name string, created_at timestamp_ntz, modified_at timestamp_ntz, "
     "sheet_names array<string>, first_five_columns array<string>, data_rows bigint, fingerprint string"
 )
+REGISTER_SNAPSHOT = "table_names array<string>"
 JOB_LOG = (
     "run_id string, submission_id bigint, file_name string, original_path string, status string, "
     "status_code string, current_path string, logged_at timestamp_ntz"

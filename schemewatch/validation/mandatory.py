@@ -27,6 +27,7 @@ def with_requirements(sheets: DataFrame, rules: DataFrame, use_rules: bool = Tru
     """Add each sheet's required_fields, their required_positions (0 if absent) and its missing_columns.
 
     The rules for the sheet's name replace the envelope, which applies if there are none or `use_rules` is off.
+    They are broadcast, being no more than one sheet's worth.
     """
     in_sheet_order = F.array_sort(F.collect_list(F.struct("line_no", "field_name")))["field_name"]
     per_dataset = (

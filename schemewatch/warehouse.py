@@ -119,6 +119,7 @@ class Warehouse:
         self.ledger = stage.table("ledger", schemas.LEDGER)
         self.stage = Stage(spark, f"{stage.path}/returns")
         self.register_copies = self._folder("stage/register")
+        self.register_snapshots = stage.table("register_snapshots", schemas.REGISTER_SNAPSHOT)
 
         self.validation_log = logs.table("validation", schemas.JOB_LOG)
         self.staging_log = logs.table("staging", schemas.JOB_LOG)
