@@ -20,11 +20,12 @@ def identity_clusters(contributions: DataFrame, finishing_edges: int = FINISHING
     Each number is first tied to its smallest card, its anchor. Only cards that share a number with another card
     then enter the graph, which leaves out nearly all members.
     """
-    lines = contributions.select(_usable("card_no").alias("card_no"), _usable("social_security_no").alias("number"))
-    pairs = checkpoint(lines.distinct()).where("card_no IS NOT NULL")
+    filed = contributions.select("card_no", "social_security_no").distinct()
+    cleaned = filed.select(_usable("card_no").alias("card_no"), _usable("social_security_no").alias("number"))
+    pairs = checkpoint(cleaned).where("card_no IS NOT NULL")
     links = pairs.where("number IS NOT NULL")
-    anchors = checkpoint(links.groupBy("number").agg(F.min("card_no").alias("anchor"), F.count("*").alias("holders")))
-    shared = spread_join(links, anchors.where("holders > 1"), ["number"], piece_by_hash("card_no"))
+    anchors = checkpoint(links.groupBy("number").agg(F.min("card_no").alias("anchor"), F.max("card_no").alias("last")))
+    shared = spread_join(links, anchors.where("anchor < last"), ["number"], piece_by_hash("card_no"))
     components = connected_components(shared.select("card_no", "anchor"), finishing_edges).toDF("card_no", "component")
 
     tallies = pairs.selectExpr("card_no", "0 AS anchored").union(anchors.selectExpr("anchor", "1"))

@@ -1,5 +1,6 @@
 """Opened workbooks: a row per file with its sheets' headers, and a row per spreadsheet row with its cells."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -72,9 +73,9 @@ def dataset_sheets(submissions: DataFrame, *carried: str, by_key: bool = True) -
     return sheets.select(*SHEET_KEY, "sheet.sheet_name", *layout_of(F.col("sheet")), *carried)
 
 
-def set_apart(sheet_rows: DataFrame, sheets: DataFrame) -> DataFrame:
-    """The stored rows of a minority of sheets, picked out once so that later steps need not shuffle all rows."""
-    return checkpoint(lookup_join(sheet_rows, sheets.select(SHEET_KEY), SHEET_KEY, piece_by_serial("row_no"), "semi"))
+def set_apart(sheet_rows: DataFrame, chosen: DataFrame, key: Sequence[str] = SHEET_KEY) -> DataFrame:
+    """The rows of a minority of sheets or submissions, picked out once so that later steps need not shuffle all."""
+    return checkpoint(lookup_join(sheet_rows, chosen.select(*key), key, piece_by_serial("row_no"), "semi"))
 
 
 def rows_of(sheets: DataFrame, sheet_rows: DataFrame) -> DataFrame:

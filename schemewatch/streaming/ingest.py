@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from schemewatch.filings import Filings
+from schemewatch.filings import Filings, set_apart
 from schemewatch.plans.stage import validate_and_stage
 from schemewatch.plans.validate import ValidationOptions
 from schemewatch.register import Register
@@ -32,9 +32,9 @@ def follow_submissions(
 
     def process(arrived: DataFrame, batch_id: int) -> None:
         run = Run(f"ingest-{batch_id}")
-        # Ids rise over time, so their range lets Parquet skip the rows of nearly all other submissions.
+        # Where ids rise over time, their range lets Parquet skip the rows of nearly all other submissions.
         first, last = arrived.agg(F.min("submission_id"), F.max("submission_id")).first()
-        rows = sheet_rows().where(F.col("submission_id").between(first, last))
+        rows = set_apart(sheet_rows().where(F.col("submission_id").between(first, last)), arrived, ["submission_id"])
         options = ValidationOptions(export_logs=False)
         validate_and_stage(warehouse, run, Filings(arrived, rows), register(), options, declarations)
 
