@@ -1,7 +1,7 @@
 """Building blocks for the DuckDB statements that the tests hold the Spark queries to.
 
 Each package's `sql` module states its queries' results in the plainest SQL, with no thought for scale. The
-statements spell out their own constants, so that a slip in the Spark code cannot carry over.
+statements spell out their own thresholds and texts, so that a slip in the Spark code cannot carry over.
 """
 
 MONTHS = (

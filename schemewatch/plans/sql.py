@@ -3,7 +3,9 @@
 from schemewatch.functions.sql import PERIOD_KEY, codes
 from schemewatch.mart.sql import CATALOGUE
 from schemewatch.scoring import sql as scoring
-from schemewatch.validation.sql import ENVELOPE, GATE
+from schemewatch.validation.sql import ENVELOPE, GATE, MANDATORY_RULES
+
+STORED_RULES = f"SELECT line_no, dataset_code, field_name, error_code FROM ({MANDATORY_RULES})"
 
 VALIDATED_WORKBOOKS = f"WITH {GATE} SELECT submission_id, file_name, status, status_code, area, routed_name FROM gate"
 

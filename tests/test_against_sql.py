@@ -21,7 +21,7 @@ from schemewatch.validation import sql as validation_sql
 from tests.support import assert_same_rows, rows, run_sql
 
 STATEMENTS = {
-    plans.load_mandatory_rules: validation_sql.MANDATORY_RULES,
+    plans.load_mandatory_rules: plans_sql.STORED_RULES,
     plans.prevalidate_submissions: plans_sql.VALIDATED_WORKBOOKS,
     plans.stage_submissions: plans_sql.STAGED_WORKBOOKS,
     plans.rework_invalid_files: plans_sql.REWORKED_ROWS,

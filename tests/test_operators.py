@@ -100,6 +100,13 @@ def test_kmeans_finds_clear_groups_from_a_poor_start(spark):
     assert max(distance for (distance,) in rows(grouped, "distance")) < 0.5
 
 
+def test_kmeans_reunites_equal_points_that_start_in_different_groups(spark):
+    frame = constant_frame(spark, [(number, 0.1) for number in range(8)], "id int, x double")
+    grouped = refine_groups(frame, ["x"], start=F.col("id") % 4)
+    assert len(set(rows(grouped, "group"))) == 1
+    assert max(distance for (distance,) in rows(grouped, "distance")) < 1e-12
+
+
 def test_steps_that_run_together_all_end_before_an_error_is_raised(spark):
     ended = []
     with pytest.raises(ZeroDivisionError):

@@ -51,6 +51,20 @@ def test_contribution_totals(spark, extract, tmp_path, deliver):
     assert_same_rows(totals.read(), run_sql(extract.folder, sql.CONTRIBUTION_TOTALS))
 
 
+def test_a_stream_that_keeps_running_picks_up_new_files(spark, extract, tmp_path):
+    totals, landing = ContributionTotals(spark, f"{tmp_path}/state"), tmp_path / "landing"
+    landing.mkdir()
+    query = totals.follow(spark.readStream.schema(SCHEMAS["contributions"]).parquet(str(landing)), every="1 second")
+    try:
+        for part in extract.table("contributions").randomSplit([1.0, 1.0], seed=3):
+            part.write.parquet(str(landing), mode="append")
+            query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert_same_rows(totals.read(), run_sql(extract.folder, sql.CONTRIBUTION_TOTALS))
+
+
 def test_complaint_scores(spark, extract, tmp_path, deliver):
     scores = ComplaintScores(spark, f"{tmp_path}/state")
     deliver("complaints", scores.follow, failing_table="state/tallies")
