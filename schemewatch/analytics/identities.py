@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from schemewatch.functions.text import trimmed
-from schemewatch.operators.components import FINISHING_EDGES, connected_components
+from schemewatch.operators.components import connected_components
 from schemewatch.operators.skew import piece_by_hash, spread_join
 from schemewatch.storage.scratch import checkpoint
 
@@ -14,7 +14,7 @@ def _usable(identifier: str) -> Column:
     return F.when(F.col(identifier).rlike("[0-9]"), F.upper(trimmed(identifier)))
 
 
-def identity_clusters(contributions: DataFrame, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
+def identity_clusters(contributions: DataFrame) -> DataFrame:
     """For every card, the smallest card of its cluster and the cluster's numbers of cards and of social numbers.
 
     Each number is first tied to its smallest card, its anchor. Only cards that share a number with another card
@@ -26,7 +26,7 @@ def identity_clusters(contributions: DataFrame, finishing_edges: int = FINISHING
     links = pairs.where("number IS NOT NULL")
     anchors = checkpoint(links.groupBy("number").agg(F.min("card_no").alias("anchor"), F.max("card_no").alias("last")))
     shared = spread_join(links, anchors.where("anchor < last"), ["number"], piece_by_hash("card_no"))
-    components = connected_components(shared.select("card_no", "anchor"), finishing_edges).toDF("card_no", "component")
+    components = connected_components(shared.select("card_no", "anchor")).toDF("card_no", "component")
 
     tallies = pairs.selectExpr("card_no", "0 AS anchored").union(anchors.selectExpr("anchor", "1"))
     cards = tallies.groupBy("card_no").agg(F.sum("anchored").alias("anchored"))

@@ -1,22 +1,18 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node takes the name of the neighbour, or itself, with the lowest hash. That merges a constant
-share of the nodes whatever the shape of the graph, so even a long chain needs only logarithmically many passes,
-and components that are complete drop out.
+In each pass every node takes the name of the neighbour, or itself, that comes first in some order. A random order
+merges a constant share of the nodes whatever the shape of the graph, so even a long chain needs only logarithmically
+many passes, and components that are complete drop out.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from schemewatch.operators.skew import piece_by_hash, spread_join
-from schemewatch.operators.tasks import send_with_tasks
+from schemewatch.operators.skew import salted_join
 from schemewatch.storage.scratch import checkpoint
 
-# Once no more edges than this remain, one task finishes them faster than further passes could be scheduled.
-FINISHING_EDGES = 200_000
+# A merged node bears the first name of its members, so under the same order it draws in all its neighbours next.
+_PASSES_PER_ORDER = 3
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -26,50 +22,35 @@ def _simple(edges: DataFrame) -> DataFrame:
     return checkpoint(ends.distinct())
 
 
-def _new_names(edges: DataFrame, seed: int) -> DataFrame:
+def _first_name(pass_no: int) -> Column:
+    """The nodes' own order is tried first: it collapses at once any group whose members link to their smallest."""
+    seed = pass_no // _PASSES_PER_ORDER
+    return F.min_by("name", F.xxhash64(F.lit(seed), "name")) if seed else F.min("name")
+
+
+def _new_names(edges: DataFrame, pass_no: int) -> DataFrame:
     ends = edges.selectExpr("inline(array(struct(node, neighbour), struct(neighbour AS node, node AS neighbour)))")
     offers = ends.select("node", F.explode(F.array("node", "neighbour")).alias("name"))
-    return checkpoint(offers.groupBy("node").agg(F.min_by("name", F.xxhash64(F.lit(seed), "name")).alias("name")))
+    return checkpoint(offers.groupBy("node").agg(_first_name(pass_no).alias("name")))
 
 
 def _renamed(rows: DataFrame, column: str, names: DataFrame, spread_by: str) -> DataFrame:
     """Replace a column's nodes by their new names, where they have one. A hub's rows are spread by `spread_by`."""
-    lookup = names.toDF(column, "new_name")
-    joined = spread_join(rows, lookup, [column], piece_by_hash(spread_by), "left")
+    joined = salted_join(rows, names.toDF(column, "new_name"), [column], spread_by, "left")
     return joined.withColumn(column, F.coalesce("new_name", column)).select(rows.columns)
 
 
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent, node_type = {}, None
-
-    def root(node):
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for batch in batches:
-        node_type = batch.schema.types[0]
-        for node, neighbour in zip(*batch.to_pydict().values(), strict=True):
-            lower, higher = sorted((root(node), root(neighbour)))
-            parent[higher] = lower
-    if parent:
-        nodes = list(parent)
-        yield pa.record_batch({"node": pa.array(nodes, node_type), "name": pa.array(map(root, nodes), node_type)})
-
-
-def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component` for every node that a two-column frame of edges links to another.
 
     A component is named after an arbitrary one of its nodes.
     """
     edges, passes = _simple(edges.toDF("node", "neighbour")), []
-    while edges.count() > finishing_edges:
-        names = _new_names(edges, seed=len(passes))
+    while not edges.isEmpty():
+        names = _new_names(edges, len(passes))
         edges = _simple(_renamed(_renamed(edges, "node", names, "neighbour"), "neighbour", names, "node"))
         passes.append(names)
-    send_with_tasks(_union_find)
-    components = checkpoint(edges.coalesce(1).mapInArrow(_union_find, edges.toDF("node", "name").schema))
+    components = passes.pop() if passes else edges
     for names in reversed(passes):
         components = checkpoint(_renamed(names, "name", components, "node"))
-    return components.withColumnRenamed("name", "component")
+    return components.toDF("node", "component")

@@ -52,9 +52,9 @@ def test_quantiles_are_filed_amounts_at_nearly_the_right_rank(spark, any_extract
             assert first <= last and first - slack <= share * size <= last + slack
 
 
-def test_identity_clusters_are_the_same_when_contracted_to_the_last_edge(spark, sample_extract):
+def test_identity_clusters_match_a_recursive_search(spark, sample_extract):
     contributions = Extract(spark, sample_extract).returns(datasets.CONTRIBUTIONS)
-    assert_same_rows(identity_clusters(contributions, finishing_edges=0), run_sql(sample_extract, IDENTITY_CLUSTERS))
+    assert_same_rows(identity_clusters(contributions), run_sql(sample_extract, IDENTITY_CLUSTERS))
 
 
 def test_the_forecast_is_as_good_as_a_smoothed_late_rate(spark, sample_extract):

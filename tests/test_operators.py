@@ -71,8 +71,7 @@ def test_consecutive_runs_cross_the_edges_of_their_masks(spark):
     assert rows(consecutive_runs(numbers, ["key"], "n")) == [("a", 1, 3), ("a", 63, 64), ("b", -70, 199)]
 
 
-@pytest.mark.parametrize("finishing_edges", [25, 10_000])
-def test_components_equal_a_brute_force_search(spark, finishing_edges):
+def test_components_equal_a_brute_force_search(spark):
     generator = random.Random(1)
     chain = [(node, node + 1) for node in range(150)]
     star = [(500, node) for node in range(501, 600)]
@@ -82,7 +81,7 @@ def test_components_equal_a_brute_force_search(spark, finishing_edges):
     for ends in (set(edge) for edge in edges if edge[0] != edge[1]):
         touching = [part for part in expected if part & ends]
         expected = [part for part in expected if part not in touching] + [ends.union(*touching)]
-    found = connected_components(constant_frame(spark, edges, "a bigint, b bigint"), finishing_edges)
+    found = connected_components(constant_frame(spark, edges, "a bigint, b bigint"))
     components = found.groupBy("component").agg(F.collect_list("node").alias("nodes")).collect()
     assert sorted(sorted(row.nodes) for row in components) == sorted(map(sorted, expected))
 
