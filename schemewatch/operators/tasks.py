@@ -12,12 +12,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def send_with_tasks(function: Callable) -> None:
-    """Make a function's module travel with the task, so that executors do not need this package installed.
-
-    The function must use nothing from the package's other modules.
-    """
-    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
+def send_package_with_tasks() -> None:
+    """Make the functions that a task needs travel with it, so that executors do not need this package installed."""
+    cloudpickle.register_pickle_by_value(sys.modules["schemewatch"])
 
 
 def flat_map(
@@ -32,7 +29,7 @@ def flat_map(
 
     Data moves through Arrow, and at most `batch_size` records are held at a time.
     """
-    send_with_tasks(expand)
+    send_package_with_tasks()
     struct = StructType([*rows.select(*keep).schema, *StructType.fromDDL(schema)])
     large_types = rows.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
     arrow_schema = to_arrow_schema(struct, prefers_large_types=large_types)

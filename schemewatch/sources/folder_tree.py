@@ -5,16 +5,12 @@ from collections.abc import Iterator
 
 from pyarrow import fs
 
-
-def _open(root: str) -> tuple[fs.FileSystem, str]:
-    if root.startswith("/"):
-        return fs.LocalFileSystem(), root
-    return fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
+from schemewatch.storage.files import open_in_task
 
 
 def list_folder(root: str, folder: str) -> Iterator[dict]:
     """The files and folders directly inside one folder. File times are in UTC."""
-    file_system, top = _open(root)
+    file_system, top = open_in_task(root)
     for entry in file_system.get_file_info(fs.FileSelector(posixpath.join(top, folder))):
         if entry.type in (fs.FileType.File, fs.FileType.Directory):
             yield {
@@ -27,7 +23,7 @@ def list_folder(root: str, folder: str) -> Iterator[dict]:
 
 def read_file(root: str, file_path: str) -> Iterator[dict]:
     """A file's bytes. One that was withdrawn after it was listed reads as empty, and so is logged as unreadable."""
-    file_system, top = _open(root)
+    file_system, top = open_in_task(root)
     try:
         with file_system.open_input_file(posixpath.join(top, file_path)) as stream:
             content = stream.read()

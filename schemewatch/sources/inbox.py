@@ -1,9 +1,7 @@
 """The drop folder that filers upload to: a real folder tree, or a table with one row per file."""
 
-import os
 from dataclasses import dataclass
 from typing import Protocol
-from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +11,7 @@ from schemewatch.operators.frames import constant_frame, union_all
 from schemewatch.operators.skew import lookup_join, piece_by_hash, with_group_value
 from schemewatch.operators.tasks import flat_map
 from schemewatch.sources.folder_tree import list_folder, read_file
+from schemewatch.storage.files import full_address
 from schemewatch.storage.scratch import checkpoint
 
 # Workbooks are compressed and slow to decode, so a task gets fewer bytes of them than it would of Parquet.
@@ -65,7 +64,7 @@ class FolderInbox:
     @classmethod
     def scan(cls, spark: SparkSession, root: str) -> "FolderInbox":
         """List the tree one level at a time, with each level's folders shared among the executors."""
-        root = str(root) if urlparse(str(root)).scheme else os.path.abspath(root)
+        root = full_address(spark, str(root))
         schema = "file_path string, received_at timestamp_ntz, size_bytes bigint, is_folder boolean"
         folders, levels = constant_frame(spark, [("",)], "file_path string"), []
         while not folders.isEmpty():

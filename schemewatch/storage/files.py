@@ -1,8 +1,10 @@
 """The few folder operations that Spark's DataFrame API lacks, on any file system that Spark can read."""
 
 import re
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -12,6 +14,17 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_address(spark: SparkSession, path: str) -> str:
+    """The URI that Spark would read for a path. A bare path means the default file system, not a task's own disk."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
+
+
+def open_in_task(address: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system that serves a `full_address`, and the path in Arrow's terms."""
+    return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", address), safe="%/:@"))
+
+
 def folders_holding(spark: SparkSession, parent: str, pattern: str) -> set[str]:
     """Names of the folders directly under `parent` in which the glob `pattern` matches something."""
     literal_parent = re.sub(r"([*?\[\]{}\\])", r"\\\1", parent)
