@@ -1,9 +1,10 @@
 """Running a small Python function on the executors, for the few steps that Spark has no built-in for."""
 
 import sys
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -11,12 +12,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from schemewatch.operators.frames import Schema, as_struct
+
+Columns = Mapping[str, np.ndarray | pa.Array | list]
+
 
 def send_package_with_tasks() -> None:
     """Make the functions that a task needs travel with it, so that executors do not need this package installed."""
     cloudpickle.register_pickle_by_value(sys.modules["schemewatch"])
 
 
+def map_batches(
+    rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: Schema
+) -> DataFrame:
+    """`mapInArrow` for a function that yields its results as columns by name."""
+    send_package_with_tasks()
+    large_types = rows.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
+    arrow_schema = to_arrow_schema(as_struct(schema), prefers_large_types=large_types)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.RecordBatch.from_pydict(dict(columns), arrow_schema) for columns in compute(batches))
+
+    return rows.mapInArrow(run, as_struct(schema))
+
+
 def flat_map(
     rows: DataFrame,
     expand: Callable[..., Iterable[dict]],
@@ -29,17 +48,14 @@ def flat_map(
 
     Data moves through Arrow, and at most `batch_size` records are held at a time.
     """
-    send_package_with_tasks()
     struct = StructType([*rows.select(*keep).schema, *StructType.fromDDL(schema)])
-    large_types = rows.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
-    arrow_schema = to_arrow_schema(struct, prefers_large_types=large_types)
 
     def records_of(row: dict) -> Iterator[dict]:
         return (row | record for record in expand(*row.pop("arguments").values()))
 
-    def expand_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def expand_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         records = (record for batch in batches for row in batch.to_pylist() for record in records_of(row))
         while pending := list(islice(records, batch_size)):
-            yield pa.RecordBatch.from_pylist(pending, arrow_schema)
+            yield {name: [record.get(name) for record in pending] for name in struct.names}
 
-    return rows.select(*keep, F.struct(*arguments).alias("arguments")).mapInArrow(expand_batches, struct)
+    return map_batches(rows.select(*keep, F.struct(*arguments).alias("arguments")), expand_batches, struct)

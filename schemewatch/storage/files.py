@@ -1,10 +1,14 @@
 """The few folder operations that Spark's DataFrame API lacks, on any file system that Spark can read."""
 
+import posixpath
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 from pyspark.sql import SparkSession
 
 
@@ -25,6 +29,21 @@ def open_in_task(address: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", address), safe="%/:@"))
 
 
+@contextmanager
+def new_file(address: str, path: str) -> Iterator[NativeFile]:
+    """Write a file under a folder's `full_address`, in a task.
+
+    It gets its name only when it is complete, so a task that is lost or run twice leaves no half file.
+    """
+    file_system, top = open_in_task(address)
+    folder, name = posixpath.split(posixpath.join(top, path))
+    file_system.create_dir(folder)
+    unfinished = f"{folder}/.{uuid.uuid4().hex}.open"
+    with file_system.open_output_stream(unfinished, buffer_size=2**16) as file:
+        yield file
+    file_system.move(unfinished, f"{folder}/{name}")
+
+
 def folders_holding(spark: SparkSession, parent: str, pattern: str) -> set[str]:
     """Names of the folders directly under `parent` in which the glob `pattern` matches something."""
     literal_parent = re.sub(r"([*?\[\]{}\\])", r"\\\1", parent)

@@ -4,7 +4,9 @@ from schemewatch.filings import SUBMISSION_SCHEMA
 
 _PERIOD = "referenceperiodyear bigint, referenceperiod string"
 _MITIGATION = "regulatory_mitigation bigint, onsite_mitigation bigint"
-_OUTCOME = "file_name string, status string, status_code string, suffix string, routed_name string, area string"
+_OUTCOME = (
+    "file_name string, status string, status_code string, suffix string, reason string, routed_name string, area string"
+)
 _SHEET_ROW = "submission_id bigint, sheet_no int, row_no int, headers array<string>, cells array<string>"
 
 ARRIVAL = "submission_id bigint, file_path string, received_at timestamp_ntz"
@@ -21,6 +23,11 @@ ERROR_REPORT = (
     "error_description string, sheet string"
 )
 REWORKED_ROW = f"{_SHEET_ROW}, dataset_code string, null_values int, added_columns array<string>, dataset string"
+RETURNED_SHEET = (
+    "submission_id bigint, sheet_no int, area string, routed_name string, reason string, report_sheet string, "
+    "file_path string"
+)
+INFERRED_COLUMN = "table_name string, column_name string, column_type string"
 STAGED_SHEET = (
     "submission_id bigint, sheet_no int, sheet_name string, headers array<string>, width int, "
     "time_added_to_db timestamp_ntz"
@@ -32,7 +39,7 @@ LEDGER = (
 REGISTER_SNAPSHOT = "table_names array<string>"
 JOB_LOG = (
     "run_id string, submission_id bigint, file_name string, original_path string, status string, "
-    "status_code string, current_path string, logged_at timestamp_ntz"
+    "status_code string, reason string, current_path string, logged_at timestamp_ntz"
 )
 MASTER_LOG = (
     "run_id string, submission_id bigint, file_name string, original_path string, validation_status string, "
@@ -56,6 +63,10 @@ ASSESSMENT = (
     "metric double, score int, reason string, figures array<struct<label:string,value:string>>"
 )
 EVIDENCE = f"calculation_id bigint, entity_id string, indicator_id string, {_PERIOD}, label string, value string"
+LINEAGE = (
+    "calculation_id bigint, dataset string, row_id bigint, entity_id string, indicator_ids array<string>, "
+    f"reportcode string, entityname string, {_PERIOD}, time_added_to_db timestamp_ntz"
+)
 BUSINESS_ENTITY = "entity_id string, entity_name string, scheme_type_key bigint"
 
 _STORED_SCORE = (

@@ -5,13 +5,14 @@ A load that is complete is never written again, which is what makes jobs safe to
 or deleted, so a reader never meets a half-replaced table. One writer at a time is assumed.
 """
 
+import hashlib
 import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import count
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from schemewatch.operators.frames import Schema, as_struct, empty_frame
@@ -19,9 +20,15 @@ from schemewatch.operators.ranking import last_row
 from schemewatch.storage import files
 
 _LOAD_NAME = re.compile(r"[A-Za-z0-9_.-]+")
+_PLAIN_NAME = "[A-Za-z0-9][A-Za-z0-9_.-]{0,99}"
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+def folder_name(name: Column) -> Column:
+    """A folder name that belongs to one name from the data alone: the name itself if it is plain, else its digest."""
+    return F.when(name.rlike(rf"^{_PLAIN_NAME}\z"), name).otherwise(F.concat(F.lit("~"), F.sha2(name, 256)))
+
+
 @dataclass(frozen=True)
 class LoadFolders:
     """A folder that receives named loads."""
@@ -34,6 +41,11 @@ class LoadFolders:
         complete = sorted(files.folders_holding(self.spark, self.path, "_SUCCESS"))
         return {name.removeprefix("load=").partition("~")[0]: f"{self.path}/{name}" for name in complete}
 
+    def _folders(self, loads: Iterable[str | int] | None) -> list[str]:
+        """The folders of all complete loads, or of some."""
+        folders = self.loads()
+        return [folders[name] for name in map(str, folders if loads is None else loads) if name in folders]
+
     def has(self, load: str | int) -> bool:
         return str(load) in self.loads()
 
@@ -77,15 +89,13 @@ class Table(LoadFolders):
 
     def read(self, loads: Iterable[str | int] | None = None) -> DataFrame:
         """All rows, or those of some loads. A table or load that was never written reads as empty."""
-        folders = self.loads()
-        if loads is not None:
-            folders = {name: folders[name] for name in map(str, loads) if name in folders}
+        folders = self._folders(loads)
         if not folders:
             return empty_frame(self.spark, self.schema) if self.schema else self.spark.range(0).select()
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read.option("mergeSchema", True)
         if self.partition_by:
-            return reader.option("basePath", self.path).parquet(*folders.values()).drop("load")
-        return reader.parquet(*folders.values())
+            return reader.option("basePath", self.path).parquet(*folders).drop("load")
+        return reader.parquet(*folders)
 
     def read_except(self, load: str | int) -> DataFrame:
         """What the table holds apart from one load, as a restarted run must see it."""
@@ -96,6 +106,31 @@ class Table(LoadFolders):
         self.append(rows.join(self.read().select(*self.key), list(self.key), "left_anti"), load)
 
 
+class NamedTables(LoadFolders):
+    """Any number of tables whose names come from the data. A load is one write, with a folder for each table."""
+
+    def append(self, rows: DataFrame, load: str | int, order: Sequence[str]) -> None:
+        """Add each row to the table that its table_name names."""
+        filed = rows.withColumn("table", folder_name(F.col("table_name"))).sortWithinPartitions("table", *order)
+        self._save(filed.write.format("parquet").partitionBy("table"), load)
+
+    def folders_of(self, name: str, loads: Iterable[str | int] | None = None) -> list[str]:
+        """Where one table's rows are. No other table's folder is listed."""
+        own = "table=" + (name if re.fullmatch(_PLAIN_NAME, name) else f"~{hashlib.sha256(name.encode()).hexdigest()}")
+        holding = {f"{self.path}/{load}" for load in files.folders_holding(self.spark, self.path, own)}
+        return [f"{load}/{own}" for load in self._folders(loads) if load in holding] if holding else []
+
+    def _read(self, folders: list[str], schema: Schema) -> DataFrame:
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*folders) if folders else empty_frame(self.spark, schema)
+
+    def read_one(self, name: str, schema: Schema, loads: Iterable[str | int] | None = None) -> DataFrame:
+        return self._read(self.folders_of(name, loads), schema)
+
+    def read_all(self, schema: Schema, loads: Iterable[str | int] | None = None) -> DataFrame:
+        return self._read(self._folders(loads), schema)
+
+
 @dataclass(frozen=True)
 class TableFolder:
     """A folder of tables. Names may come from the data, so they are encoded for use as folder names."""
