@@ -1,23 +1,19 @@
 """Running this package's Python steps on the executors, over Arrow and a bounded amount of text at a time."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from schemewatch.llm.documents import text_or_empty
-from schemewatch.operators.frames import Schema, as_struct
-from schemewatch.operators.tasks import send_package_with_tasks
+from schemewatch.operators.tasks import Columns, map_batches, send_package_with_tasks
 
 BLOCK_BYTES = 2**19
 
-Columns = Mapping[str, np.ndarray | pa.Array | list]
-
 
 def text_bytes() -> Column:
     """Texts cross to Python as bytes, because Spark tolerates malformed UTF-8 in strings and Arrow does not."""
@@ -46,20 +42,6 @@ def per_text(compute: Callable[[pa.Array], np.ndarray | pa.Array], result_type:
     return F.arrow_udf(run, result_type)(text_bytes())
 
 
-def map_batches(
-    rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: Schema
-) -> DataFrame:
-    """`mapInArrow` for a function that yields its results as columns by name."""
-    send_package_with_tasks()
-    large_types = rows.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
-    arrow_schema = to_arrow_schema(as_struct(schema), prefers_large_types=large_types)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.RecordBatch.from_pydict(dict(columns), arrow_schema) for columns in compute(batches))
-
-    return rows.mapInArrow(run, as_struct(schema))
-
-
 def expand_texts(
     docs: DataFrame, keep: Column, expand: Callable[[list[str]], tuple[np.ndarray, Columns]], schema: str
 ) -> DataFrame:

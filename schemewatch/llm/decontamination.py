@@ -18,12 +18,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from schemewatch.llm.batches import Columns, expand_texts, map_batches
+from schemewatch.llm.batches import expand_texts
 from schemewatch.llm.documents import DOCUMENT, document_key, with_findings, without
 from schemewatch.llm.templates import template_of
 from schemewatch.llm.tokens import SYMBOL, run_starts, tokenize
 from schemewatch.operators.ranking import first_row
 from schemewatch.operators.skew import lookup_join, piece_by_hash
+from schemewatch.operators.tasks import Columns, map_batches
 from schemewatch.storage.scratch import checkpoint
 
 # 32 MB. A larger benchmark lets more windows through to the join, which gives the same result.

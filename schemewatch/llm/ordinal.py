@@ -13,9 +13,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from schemewatch.llm.batches import Columns, blocks, decoded, expand_texts, map_batches, per_text, text_bytes
+from schemewatch.llm.batches import blocks, decoded, expand_texts, per_text, text_bytes
 from schemewatch.llm.cumulative_link import SparseRows, fit_cumulative_link
 from schemewatch.llm.tokens import positions_in
+from schemewatch.operators.tasks import Columns, map_batches
 from schemewatch.storage.scratch import checkpoint
 
 MAX_EXAMPLES = 20_000

@@ -18,9 +18,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from schemewatch.llm.batches import Columns, blocks, decoded, expand_texts, text_bytes
+from schemewatch.llm.batches import blocks, decoded, expand_texts, text_bytes
 from schemewatch.llm.documents import DOCUMENT, document_key, with_findings
-from schemewatch.operators.tasks import send_package_with_tasks
+from schemewatch.operators.tasks import Columns, send_package_with_tasks
 
 # A piece keeps the white space after it, so a text is the concatenation of its pieces.
 _SENTENCE_END = re.compile(r"""([.!?…]["'”’)\]]*\s+|[\n。！？]\s*)""")

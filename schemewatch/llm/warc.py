@@ -5,7 +5,6 @@ file system that both Spark and Arrow know: a shared mount, HDFS, S3 or GCS.
 """
 
 import gzip
-import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from itertools import chain
@@ -16,11 +15,11 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schemewatch.llm.batches import Columns, map_batches
 from schemewatch.llm.salvage import END_OF_PART, digest_of, salvage
 from schemewatch.operators.frames import as_struct
 from schemewatch.operators.ranking import first_row
 from schemewatch.operators.skew import lookup_join, piece_by_hash, spread_join
+from schemewatch.operators.tasks import Columns, map_batches
 from schemewatch.storage import files
 
 PAGE_ID_FIELD = "WARC-Page-ID"
@@ -93,16 +92,12 @@ def write_archives(
         rows = (row for batch in batches for at in range(0, len(batch), 64) for row in batch.slice(at, 64).to_pylist())
         if (first := next(rows, None)) is None:
             return
-        file_system, top = files.open_in_task(address)
-        file_system.create_dir(top)
-        name = f"part-{TaskContext.get().partitionId():05d}.warc" + ".gz" * compress
-        unfinished, records = f"{top}/.{uuid.uuid4().hex}.open", 0
-        with file_system.open_output_stream(unfinished, buffer_size=_BATCH_BYTES) as archive:
+        name, records = f"part-{TaskContext.get().partitionId():05d}.warc" + ".gz" * compress, 0
+        with files.new_file(address, name) as archive:
             for page in chain([first], rows):
                 record = _record(page, date)
                 archive.write(gzip.compress(record, 4, mtime=0) if compress else record)
                 records += 1
-        file_system.move(unfinished, f"{top}/{name}")
         yield {"archive": [name], "records": [records]}
 
     planned = _planned_records(pages, min_revisit_bytes)
