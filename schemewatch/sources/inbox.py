@@ -79,8 +79,13 @@ class FolderInbox:
     def with_bytes(self, listed: DataFrame) -> DataFrame:
         size = self.listing.join(listed, "file_path", "left_semi").agg(F.sum("size_bytes")).first()[0] or 0
         tasks = max(size // FILE_BYTES_PER_TASK, listed.sparkSession.sparkContext.defaultParallelism)
-        paths, arguments = listed.repartition(tasks, "file_path"), [F.lit(self.root), "file_path"]
-        return flat_map(paths, read_file, arguments, "file_bytes binary", keep=listed.columns, batch_size=1)
+        return read_files(listed.repartition(tasks, "file_path"), self.root)
+
+
+def read_files(listed: DataFrame, address: str) -> DataFrame:
+    """Add file_bytes to rows whose file_path lies under a folder's full address."""
+    arguments = [F.lit(address), "file_path"]
+    return flat_map(listed, read_file, arguments, "file_bytes binary", keep=listed.columns, batch_size=1)
 
 
 def list_workbooks(inbox: Inbox) -> DataFrame:
