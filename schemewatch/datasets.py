@@ -129,6 +129,13 @@ FIELDS: dict[str, dict[str, DataType]] = {
     ONSITE_MITIGATION: _fields(counts=" ".join(map(mitigation_field, range(1, 30)))),
 }
 
+# A trustee's own accounts and board. This return has no dataset code yet.
+BALANCE_SHEET_FIELDS = _fields(
+    amounts="total_assets current_assets total_liabilities current_liabilities capital required_capital "
+    "income expenses",
+    counts="directors independent_directors",
+)
+
 ENVELOPE_FIELDS: dict[str, DataType] = {
     name: LongType() if name == "referenceperiodyear" else StringType() for name in ENVELOPE
 }
@@ -141,6 +148,11 @@ def struct_of(fields: dict[str, DataType]) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in fields.items()])
 
 
+def declared_schema(dataset: str) -> StructType:
+    """What a sheet of the dataset fills."""
+    return struct_of(ENVELOPE_FIELDS | FIELDS[dataset])
+
+
 def returns_schema(dataset: str) -> StructType:
     """The staged rows of a dataset, as the scoring code reads them."""
     return struct_of(ENVELOPE_FIELDS | LOAD_FIELDS | FIELDS[dataset])

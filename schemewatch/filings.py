@@ -79,7 +79,7 @@ def set_apart(sheet_rows: DataFrame, sheets: DataFrame) -> DataFrame:
 
 def rows_of(sheets: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     """The rows of the given sheets, with one cell per header, their PIECE and all columns of `sheets`."""
-    piece = F.greatest(F.floor(F.col("row_no") / ROWS_PER_PIECE), F.lit(0))
+    piece = F.floor(F.col("row_no") / ROWS_PER_PIECE)
     rows = join_by_piece(sheet_rows.withColumn(PIECE, piece), sheets, SHEET_KEY)
     return rows.withColumn("cells", fitted("cells", "width"))
 

@@ -39,6 +39,17 @@ def cell_at(position: Column | str, cells: Column | str = "cells") -> Column:
     return F.get(cells, as_column(position) - 1)
 
 
+def leftmost_positions(names: str) -> Column:
+    """A map from each distinct name in an array column to the position of its first occurrence."""
+    distinct = F.array_distinct(names)
+    return F.map_from_arrays(distinct, F.transform(distinct, lambda name: position_of(names, name)))
+
+
+def cells_under(positions: Column | str) -> Column:
+    """A row's cells by name, for a map from `leftmost_positions`."""
+    return F.transform_values(positions, lambda _, position: cell_at(position))
+
+
 def fitted(cells: Column | str, width: Column | str) -> Column:
     """Exactly `width` cells: short rows are padded with nulls and cells beyond the last header are dropped."""
     cells, width = as_column(cells), as_column(width)

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DecimalType, LongType
+from pyspark.sql.types import DataType, DateType, DecimalType, LongType, StringType
 
 from schemewatch.functions.text import as_column
 
@@ -12,6 +12,7 @@ AMOUNT = DecimalType(24, 6)
 
 # `\z` rather than `$`, which would let a trailing line break through.
 _NUMBER = r"^\p{IsWhite_Space}*(-?[0-9]{1,17}(\.[0-9]+)?)\p{IsWhite_Space}*\z"
+_SCIENTIFIC = r"^\p{IsWhite_Space}*(-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]{1,3})?)\p{IsWhite_Space}*\z"
 _DAY_MONTH_YEAR = r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 
 
@@ -20,10 +21,17 @@ def read_amount(text: Column | str) -> Column:
     return F.nullif(F.regexp_extract(text, _NUMBER, 1), F.lit("")).cast(AMOUNT)
 
 
-def read_whole_number(text: Column | str) -> Column:
+def read_scientific(text: Column | str) -> Column:
+    """A number that may have an exponent, as when a spreadsheet stores 0.004 as '4.0000000000000001E-3'."""
+    # Spark judges a number's size by its exponent, even that of a zero.
+    number = F.regexp_replace(F.regexp_extract(text, _SCIENTIFIC, 1), r"^-?[0.]+[eE].*", "0")
+    return F.nullif(number, F.lit("")).try_cast("decimal(38,6)")
+
+
+def read_whole_number(text: Column | str, read: Callable[[Column | str], Column] = read_amount) -> Column:
     """A number without a fraction. Spreadsheets often write 2023 as '2023.0', which is accepted."""
-    number = read_amount(text)
-    return F.when(number % 1 == 0, number.cast("bigint"))
+    number = read(text)
+    return F.when(number % 1 == 0, number.try_cast("bigint"))
 
 
 def read_date(text: Column | str) -> Column:
@@ -40,9 +48,15 @@ def days_between(earlier: Column | str, later: Column | str) -> Column:
     return F.datediff(read_date(later), read_date(earlier))
 
 
-def reader_for(data_type: DataType) -> Callable[[Column], Column]:
-    """The function that converts cell text to one of the types, other than text, that a return can declare."""
-    readers = {LongType(): read_whole_number, AMOUNT: read_amount, DateType(): read_date}
+def reader_for(data_type: DataType, exponents: bool = False) -> Callable[[Column], Column]:
+    """The function that converts cell text to one of the types that a return can declare."""
+    number = read_scientific if exponents else read_amount
+    readers = {
+        StringType(): as_column,
+        LongType(): lambda text: read_whole_number(text, number),
+        AMOUNT: lambda text: number(text).try_cast(AMOUNT),
+        DateType(): read_date,
+    }
     if data_type not in readers:
         raise ValueError(f"cells cannot be read as {data_type.simpleString()}")
     return readers[data_type]

@@ -31,6 +31,11 @@ def number(text: str) -> str:
     return f"CASE WHEN {readable} THEN try_cast({trimmed(text)} AS DECIMAL(24,6)) END"
 
 
+def scientific(text: str) -> str:
+    readable = rf"regexp_full_match({trimmed(text)}, '-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]{{1,3}})?')"
+    return f"CASE WHEN {readable} THEN try_cast({trimmed(text)} AS DECIMAL(24,6)) END"
+
+
 def month(label: str = "referenceperiod") -> str:
     return f"list_position({MONTHS}, {label})"
 

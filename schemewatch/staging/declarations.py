@@ -6,14 +6,15 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType
+from pyspark.sql.types import DataType
 
 from schemewatch import datasets
 from schemewatch.filings import SHEET_KEY
-from schemewatch.functions.cells import position_of, staged_names
+from schemewatch.functions.cells import STAGED_NAME_LENGTH, cell_at, position_of, staged_names
 from schemewatch.functions.parsing import reader_for
 from schemewatch.functions.text import snake_case
 from schemewatch.operators.frames import constant_frame
+from schemewatch.staging.form_headers import form_headers
 
 
 class DeclaredColumn(NamedTuple):
@@ -24,13 +25,20 @@ class DeclaredColumn(NamedTuple):
 
 @dataclass(frozen=True)
 class Declarations:
-    """Typed columns by table name. A staged name matches a declared header if `header_key` makes them equal."""
+    """Typed columns by table name. A clean header matches a declared one if `header_key` makes them equal.
+
+    A declared header that is as long as a staged name can be is taken to be cut, and matches whatever follows it.
+    With `exponents`, numbers may be written as spreadsheets store them, such as 4.0000000000000001E-3.
+    """
 
     tables: Mapping[str, Sequence[DeclaredColumn]] = field(default_factory=dict)
     header_key: Callable[[Column], Column] = snake_case
+    exponents: bool = False
 
     @classmethod
-    def of_datasets(cls, aliases: Mapping[str, Mapping[str, str]] | None = None) -> "Declarations":
+    def of_datasets(
+        cls, aliases: Mapping[str, Mapping[str, str]] | None = None, exponents: bool = False
+    ) -> "Declarations":
         """Every field of every dataset, filled from a header like its name or like its alias (by dataset and field)."""
 
         def columns(dataset: str) -> list[DeclaredColumn]:
@@ -38,56 +46,82 @@ class Declarations:
             fields = datasets.ENVELOPE_FIELDS | datasets.FIELDS[dataset]
             return [DeclaredColumn(name, kind, [name, alias_of.get(name, name)]) for name, kind in fields.items()]
 
-        return cls({datasets.SHEET_PREFIX + dataset: columns(dataset) for dataset in datasets.FIELDS})
+        return cls({datasets.SHEET_PREFIX + code: columns(code) for code in datasets.FIELDS}, exponents=exponents)
+
+    @classmethod
+    def of_official_forms(cls, regulator: str = "regulator") -> "Declarations":
+        """The datasets as the supervisor's own forms head them and as a spreadsheet program stores their numbers."""
+        return cls.of_datasets(form_headers(regulator), exponents=True)
+
+    def _with_keys(self, sheets: DataFrame) -> DataFrame:
+        """Add the header_keys of a sheet, and as `declared` its table's columns with the keys that fill each."""
+        declared = [
+            (table, [(column.name, column.data_type.typeName(), list(column.headers)) for column in columns])
+            for table, columns in self.tables.items()
+        ]
+        headers = (header for _, columns in declared for *_, known in columns for header in known)
+        cut_headers = [header for header in headers if len(header) == STAGED_NAME_LENGTH]
+
+        def as_keys(column: Column) -> Column:
+            return column.withField("keys", F.array_distinct(F.transform(column["keys"], self.header_key)))
+
+        def key_of(header: Column, staged_name: Column) -> Column:
+            return self.header_key(F.when(staged_name.isin(cut_headers), staged_name).otherwise(header))
+
+        schema = "sheet_name string, declared array<struct<name:string,kind:string,keys:array<string>>>"
+        wanted = constant_frame(sheets.sparkSession, declared, schema)
+        wanted = wanted.withColumn("declared", F.transform("declared", as_keys))
+        keyed = sheets.withColumn("header_keys", F.zip_with("headers", staged_names("headers"), key_of))
+        return keyed.join(F.broadcast(wanted), "sheet_name", "left")
 
     def with_positions(self, sheets: DataFrame) -> DataFrame:
-        """Add declared_positions: for each declared column, the place of the leftmost header that fills it."""
-        declared = [(table, [list(column.headers) for column in columns]) for table, columns in self.tables.items()]
-        wanted = constant_frame(sheets.sparkSession, declared, "sheet_name string, wanted array<array<string>>")
-        as_keys = F.transform("wanted", lambda headers: F.array_distinct(F.transform(headers, self.header_key)))
-        wanted = wanted.withColumn("wanted", as_keys)
+        """Add `declared`: each declared column's name and kind, and where its leftmost header stands."""
 
-        def leftmost(keys: Column) -> Column:
-            return F.array_min(F.array_remove(F.transform(keys, lambda key: position_of("header_keys", key)), 0))
+        def placed(column: Column) -> Column:
+            positions = F.transform(column["keys"], lambda key: position_of("header_keys", key))
+            return column.withField("position", F.array_min(F.array_remove(positions, 0))).dropFields("keys")
 
-        keyed = sheets.withColumn("header_keys", F.transform(staged_names("headers"), self.header_key))
-        matched = keyed.join(F.broadcast(wanted), "sheet_name", "left")
-        return matched.withColumn("declared_positions", F.transform("wanted", leftmost)).drop("wanted", "header_keys")
+        return self._with_keys(sheets).withColumn("declared", F.transform("declared", placed)).drop("header_keys")
 
     def undeclared(self, sheets: DataFrame) -> DataFrame:
-        """The staged names that fill no declared column, with the number of their sheets and when those arrived.
+        """The clean headers that match no declared column, with the number of their sheets and when those arrived.
 
         The stage accepts any column, but scoring sees only the declared ones, so this is where a changed form shows.
         """
-        placed = self.with_positions(sheets).select("*", F.posexplode(staged_names("headers")).alias("index", "name"))
-        unused = placed.where("array_contains(declared_positions, index + 1) IS NOT TRUE")
-        per_sheet = unused.select(*SHEET_KEY, "sheet_name", "name", "received_at").distinct()
-        return per_sheet.groupBy(F.col("sheet_name").alias("table_name"), F.col("name").alias("column_name")).agg(
+        keyed = self._with_keys(sheets).withColumn("known", F.coalesce(F.flatten("declared.keys"), F.array()))
+        unknown = F.filter("headers", lambda _, index: ~F.array_contains("known", F.get("header_keys", index)))
+        uses = keyed.select(*SHEET_KEY, "sheet_name", "received_at", F.explode(F.array_distinct(unknown)).alias("name"))
+        return uses.groupBy(F.col("sheet_name").alias("table_name"), F.col("name").alias("column_name")).agg(
             F.count("*").alias("sheets"),
             F.min("received_at").alias("first_received"),
             F.max("received_at").alias("last_received"),
         )
 
-    def typed(self, table: str, rows: DataFrame, keep: Sequence[Column | str]) -> DataFrame:
-        """The `keep` columns of one table's rows, with its declared columns and the `unreadable` among them.
+    def typed(self, rows: DataFrame, keep: Sequence[Column | str]) -> DataFrame:
+        """The `keep` columns, a struct per declared table that is filled in that table's rows, and `unreadable`.
 
-        Cells are converted an array per type. A conversion per column would generate a method too long for the JIT.
+        Cells are converted in one loop. A conversion per column would generate more code than the JIT compiles.
         """
-        columns = self.tables.get(table)
-        if not columns:
+        types = {column.data_type.typeName(): column.data_type for table in self.tables.values() for column in table}
+        if not types:
             return rows.select(*keep)
-        text = {column.name: f"get(cells, declared_positions[{index}] - 1)" for index, column in enumerate(columns)}
-        value = dict(text)
-        for data_type in dict.fromkeys(column.data_type for column in columns if column.data_type != StringType()):
-            names = [column.name for column in columns if column.data_type == data_type]
-            converted = f"as_{data_type.typeName()}"
-            texts = F.expr(f"array({', '.join(text[name] for name in names)})")
-            rows = rows.withColumn(converted, F.transform(texts, reader_for(data_type)))
-            value |= {name: f"{converted}[{index}]" for index, name in enumerate(names)}
-        failures = (
-            f"if({text[name]} IS NOT NULL AND {value[name]} IS NULL, '{name}', NULL)"
-            for name in sorted(text)
-            if value[name] != text[name]
-        )
-        unreadable = F.expr(f"array_compact(CAST(array({', '.join(failures)}) AS array<string>)) AS unreadable")
-        return rows.select(*keep, *(F.expr(f"{value[name]} AS {name}") for name in text), unreadable)
+
+        def converted(column: Column) -> Column:
+            cell = cell_at(column["position"])
+            values = (
+                F.when(column["kind"] == kind, reader_for(data_type, self.exponents)(cell)).alias(kind)
+                for kind, data_type in types.items()
+            )
+            return F.struct(F.when(cell.isNotNull(), column["name"]).alias("filled"), *values)
+
+        def failed(value: Column) -> Column:
+            return value["filled"].isNotNull() & ~F.array_max(F.array(*(value[kind].isNotNull() for kind in types)))
+
+        def struct_for(table: str) -> Column:
+            columns = enumerate(self.tables[table])
+            fields = (f"converted[{index}].{kind.typeName()} AS {name}" for index, (name, kind, _) in columns)
+            return F.when(F.col("table_name") == table, F.expr(f"struct({', '.join(fields)})")).alias(table)
+
+        rows = rows.withColumn("converted", F.transform("declared", converted))
+        unreadable = F.sort_array(F.filter("converted", failed)["filled"]).alias("unreadable")
+        return rows.select(*keep, unreadable, *map(struct_for, self.tables))

@@ -1,6 +1,7 @@
 """The headers of the supervisor's return forms, where they are not simply the field's name."""
 
 from schemewatch import datasets
+from schemewatch.catalogue import RISKS
 
 _SCAN_TARGETS = {"network": "network", "client": "client service", "system": "system", "server": "server"}
 _SCAN_THREATS = {
@@ -10,6 +11,11 @@ _SCAN_THREATS = {
     "malicious_code": "malicious code",
 }
 
+
+def _mitigation_headers(kind: str) -> dict[str, str]:
+    return {datasets.mitigation_field(risk.number): f"kri_id_{risk.number:04d}-{kind}" for risk in RISKS}
+
+
 # By dataset and field, the header as the form prints it, misspellings included. {regulator} stands for the
 # supervisor's short name.
 _FORM_HEADERS = {
@@ -106,6 +112,8 @@ _FORM_HEADERS = {
     datasets.BENCHMARKS: {"equity_index": "gse index", "benchmark_return": "gfim"},
     datasets.SANCTIONS: {"sanction_amount": "sanctions amount"},
     datasets.REPORT_DELIVERY: {"submission_status": "status"},
+    datasets.REGULATORY_MITIGATION: _mitigation_headers("regulatory"),
+    datasets.ONSITE_MITIGATION: _mitigation_headers("onsite"),
 }
 
 

@@ -1,0 +1,88 @@
+"""A stage whose columns take their types from their own cells, so that fields nobody declared can be queried too."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from schemewatch.filings import ROW_KEY, SHEET_KEY, data_rows
+from schemewatch.functions.cells import cell_at, cells_under, leftmost_positions
+from schemewatch.functions.parsing import AMOUNT, read_date, read_scientific
+from schemewatch.operators.skew import lookup_join, piece_by_hash
+from schemewatch.storage.scratch import checkpoint
+from schemewatch.storage.tables import NamedTables, Table
+
+COLUMN_KEY = ["table_name", "column_name"]
+_CELL = "struct<whole:bigint,number:decimal(24,6),day:date,text:string,misfit:string>"
+_ROW = f"table_name string, submission_id bigint, sheet_no int, row_no int, cells map<string,{_CELL}>"
+
+
+def _number(cell: Column | str) -> Column:
+    return read_scientific(cell).try_cast(AMOUNT)
+
+
+def _column_types(layouts: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+    """A column has the type of more than half of its filled cells. It is whole only if all its numbers are."""
+    cell = F.explode(cells_under("positions")).alias("column_name", "cell")
+    headed = layouts.select("table_name", F.explode(F.map_keys("positions")), F.lit(None))
+    cells = data_rows(layouts, sheet_rows).select("table_name", cell).union(headed)
+    cells = cells.withColumn("number", _number("cell"))
+    numeric = F.when(F.bool_and(F.col("number") % 1 == 0), "bigint").otherwise("decimal")
+    column_type = (
+        F.when(2 * F.count("number") > F.count("cell"), numeric)
+        .when(2 * F.count(read_date("cell")) > F.count("cell"), "date")
+        .otherwise("string")
+    )
+    return cells.groupBy(COLUMN_KEY).agg(column_type.alias("column_type"))
+
+
+def _typed_cell(_: Column, column: Column) -> Column:
+    """Null for an empty cell, else a struct with one field filled: that of the column's type, or `misfit`."""
+    cell, kind = cell_at(column["position"]), column["column_type"]
+    values = {
+        "whole": F.when(kind == "bigint", _number(cell).cast("bigint")),
+        "number": F.when(kind == "decimal", _number(cell)),
+        "day": F.when(kind == "date", read_date(cell)),
+        "text": F.when(kind == "string", cell),
+    }
+    values["misfit"] = F.when(F.least(*map(F.isnull, values.values())), cell)
+    return F.when(cell.isNotNull(), F.struct(*(value.alias(name) for name, value in values.items())))
+
+
+@dataclass(frozen=True)
+class InferredStage:
+    """`columns` has each load's types. A row's `cells` map each clean header to a value or a misfit text."""
+
+    columns: Table
+    tables: NamedTables
+
+    def append(self, sheets: DataFrame, sheet_rows: DataFrame, load: str) -> None:
+        """Type each table's columns, and stage every data row. Of equal headers, the leftmost counts."""
+        positions = leftmost_positions("headers").alias("positions")
+        layouts = checkpoint(sheets.select(*SHEET_KEY, F.col("sheet_name").alias("table_name"), "width", positions))
+        self.columns.append(_column_types(layouts, sheet_rows), load)
+
+        headers = layouts.select("*", F.explode("positions").alias("column_name", "position"))
+        typed = lookup_join(headers, self.columns.read([load]), COLUMN_KEY, piece_by_hash("submission_id"))
+        entries = F.sort_array(F.collect_list(F.struct("column_name", F.struct("position", "column_type"))))
+        plans = typed.groupBy(*SHEET_KEY, "table_name", "width").agg(F.map_from_entries(entries).alias("columns"))
+        cells = F.transform_values("columns", _typed_cell)
+        rows = data_rows(plans, sheet_rows).select("table_name", *ROW_KEY, cells.alias("cells"))
+        self.tables.append(rows, load, order=ROW_KEY)
+
+    def cells(self, load: str) -> DataFrame:
+        """A row per cell of a load, with its place, its column_name, and whole, number, day, text or misfit."""
+        rows = self.tables.read_all(_ROW, [load])
+        cells = rows.select("table_name", *ROW_KEY, F.explode("cells").alias("column_name", "cell"))
+        return cells.select(*ROW_KEY, *COLUMN_KEY, "cell.*")
+
+    def column_profile(self, load: str) -> DataFrame:
+        """Each column's type, its filled and misfitting cells, and its total or its range of dates."""
+        figures = self.cells(load).groupBy(COLUMN_KEY).agg(
+            F.expr("count(whole) + count(number) + count(day) + count(text) + count(misfit) AS filled_cells"),
+            F.count("misfit").alias("misfit_cells"),
+            F.sum(F.coalesce("number", "whole")).cast("decimal(38,6)").alias("number_total"),
+            F.min("day").alias("first_date"),
+            F.max("day").alias("last_date"),
+        )
+        return self.columns.read([load]).join(figures, COLUMN_KEY, "left").fillna(0, ["filled_cells", "misfit_cells"])

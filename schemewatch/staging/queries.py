@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType
 
 from schemewatch import datasets
-from schemewatch.filings import SHEET_KEY, dataset_sheets
+from schemewatch.filings import ROW_KEY, SHEET_KEY, dataset_sheets
 from schemewatch.functions.cells import has_repeats, staged_names
 from schemewatch.functions.parsing import AMOUNT
 from schemewatch.functions.periods import moment
@@ -48,9 +48,9 @@ def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def undeclared_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The submitted columns that scoring cannot see, because they match no field of their dataset."""
+    """The submitted columns that scoring cannot see, because they match no field of their dataset or its form."""
     sheets = dataset_sheets(Extract(spark, data_dir).filings.submissions, "received_at")
-    return Declarations.of_datasets().undeclared(sheets)
+    return Declarations.of_official_forms().undeclared(sheets)
 
 
 def stage_typed_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +59,8 @@ def stage_typed_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     sheets = dataset_sheets(filings.submissions, "received_at").where(F.col("sheet_name") == CONTRIBUTION_SHEET)
     declarations = Declarations({CONTRIBUTION_SHEET: CONTRIBUTION_COLUMNS}, header_key=as_column)
     stage.append(stamped(sheets, run.clock), filings.sheet_rows, run.id, declarations)
-    typed = ", ".join(f"{column.name} {column.data_type.simpleString()}" for column in CONTRIBUTION_COLUMNS)
-    columns = f"submission_id bigint, sheet_no int, row_no int, {typed}, unreadable array<string>"
-    return stage.table(CONTRIBUTION_SHEET, columns).read()
+    columns = datasets.struct_of({column.name: column.data_type for column in CONTRIBUTION_COLUMNS})
+    return stage.typed(CONTRIBUTION_SHEET, columns).select(*ROW_KEY, *columns.names, "unreadable")
 
 
 def stage_evolving_schema(
@@ -74,3 +73,10 @@ def stage_evolving_schema(
     for run_id, arrived in (("1", early), ("2", ~early)):
         stage.append(stamped(sheets.where(arrived), Run(run_id).clock), filings.sheet_rows, run_id, Declarations())
     return stage.column_profile()
+
+
+def infer_stage_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every submitted column with the type that its cells suggest, and its figures once staged under that type."""
+    stage, filings = Warehouse.scratch(spark).inferred_stage, Extract(spark, data_dir).filings
+    stage.append(dataset_sheets(filings.submissions), filings.sheet_rows, "1")
+    return stage.column_profile("1")

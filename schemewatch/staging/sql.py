@@ -1,7 +1,8 @@
 """The results of staging, stated for DuckDB."""
 
 from schemewatch.datasets import ENVELOPE, FIELDS
-from schemewatch.functions.sql import date, number
+from schemewatch.functions.sql import date, number, scientific
+from schemewatch.staging.form_headers import form_headers
 from schemewatch.validation.sql import SHEETS
 
 NORMALIZED_HEADERS = f"""
@@ -15,19 +16,24 @@ FROM (
 """
 
 _DECLARED = ", ".join(
-    f"('Dataset_{dataset}', '{field}')" for dataset, fields in FIELDS.items() for field in (*ENVELOPE, *fields)
+    f"('Dataset_{dataset}', '{header}')"
+    for dataset, fields in FIELDS.items()
+    for field in (*ENVELOPE, *fields)
+    for header in (field, form_headers().get(dataset, {}).get(field, field))
 )
 
+
+def _key(header: str) -> str:
+    return f"trim(regexp_replace({header}, '[^a-z0-9]+', '_', 'g'), '_')"
+
+
 UNDECLARED_COLUMNS = f"""
 WITH {SHEETS}
 SELECT sheet_name AS table_name, column_name, count(DISTINCT (submission_id, sheet_no)) AS sheets,
        min(received_at) AS first_received, max(received_at) AS last_received
-FROM (
-    SELECT *, trim(regexp_replace(column_name, '[^a-z0-9]+', '_', 'g'), '_') AS field
-    FROM (SELECT *, unnest(names) AS column_name, generate_subscripts(names, 1) AS column_no FROM dataset_sheets)
-    QUALIFY column_no > min(column_no) OVER (PARTITION BY submission_id, sheet_no, field)
-         OR (sheet_name, field) NOT IN ({_DECLARED})
-)
+FROM (SELECT *, unnest(headers) AS column_name FROM dataset_sheets)
+ANTI JOIN (VALUES {_DECLARED}) known(form, header)
+    ON form = sheet_name AND ({_key("header")} = {_key("column_name")} OR header = left(column_name, 63))
 GROUP BY ALL
 """
 
@@ -66,3 +72,23 @@ SELECT table_name, column_name, table_rows, count(cell) AS filled_cells
 FROM (SELECT sheet_name AS table_name, table_rows, unnest(names) AS column_name, unnest(row_cells) AS cell FROM staged)
 GROUP BY ALL
 """
+
+INFERRED_COLUMN_PROFILE = f"""
+WITH {SHEETS},
+cells AS (
+    SELECT *, {scientific("cell")} AS n, {date("cell")} AS d FROM (
+        SELECT c.sheet_name AS table_name, column_name, row_cells[list_position(c.headers, column_name)] AS cell
+        FROM (SELECT *, unnest(list_distinct(headers)) AS column_name FROM dataset_sheets) c
+        LEFT JOIN data_rows USING (submission_id, sheet_no)
+    )
+)
+SELECT table_name, column_name,
+       CASE WHEN count(n) > count(cell) / 2 THEN if(bool_and(n = round(n)), 'bigint', 'decimal')
+            WHEN count(d) > count(cell) / 2 THEN 'date' ELSE 'string' END AS column_type,
+       count(cell) AS filled_cells,
+       count(cell) - CASE column_type WHEN 'string' THEN count(cell) WHEN 'date' THEN count(d) ELSE count(n) END
+           AS misfit_cells,
+       if(column_type IN ('bigint', 'decimal'), sum(n), NULL) AS number_total,
+       if(column_type = 'date', min(d), NULL) AS first_date, if(column_type = 'date', max(d), NULL) AS last_date
+FROM cells GROUP BY table_name, column_name
+"""

@@ -1,43 +1,37 @@
-"""The stage tables and the append that widens them.
+"""The stage: a table for every sheet name, whose columns grow as filers add them.
 
-Each table is named like the sheets it receives. A row has:
+Filers can invent any number of headers and sheet names, so neither is part of a schema. A load is one write, with a
+folder per table, and every row has:
 
 - table_name, submission_id, sheet_no, row_no and time_added_to_db: where it came from, and its load order;
-- `submitted`, a struct of the cells as filed, under their staged names. Its fields grow as filers add columns,
-  and being a struct it cannot clash with the other columns, whatever a header says;
-- for a declared dataset, the declared columns in their types, and `unreadable`, the names of those whose cell
-  could not be converted.
-
-Filers can invent any number of headers and sheet names, but a schema has to stay small. So in each load a table's
-MAX_COLUMNS commonest columns become fields, and any others go to the map `rare_cells`. Likewise the sheets beyond
-the MAX_TABLES commonest names share one table. Nothing is dropped, and `Stage.submitted` reads all these places.
+- `submitted`, a map from staged name to the cell as filed, which `Stage.submitted` turns into columns;
+- if its table is declared, a struct named like the table with the declared columns in their types, and `unreadable`,
+  the names of those whose cell could not be converted.
 """
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import StructType
 
 from schemewatch import datasets
 from schemewatch.filings import ROW_KEY, SHEET_KEY, data_rows
-from schemewatch.functions.cells import cell_at, position_of, staged_names
+from schemewatch.functions.cells import cells_under, leftmost_positions, staged_names
 from schemewatch.functions.periods import moment
 from schemewatch.operators.batches import LOADED
-from schemewatch.operators.frames import constant_frame, empty_frame, run_together, union_all
+from schemewatch.operators.frames import as_struct
 from schemewatch.operators.ranking import numbered
+from schemewatch.operators.skew import salted_join
 from schemewatch.staging.declarations import Declarations
-from schemewatch.storage.scratch import working_folder
-from schemewatch.storage.tables import TableFolder
+from schemewatch.storage.tables import NamedTables
 
-MAX_COLUMNS = 256
-MAX_TABLES = 128
-SHARED_TABLE = "rare_sheets"
-
-# A longer sheet name, once encoded, might not fit in a folder's name, so it goes to the shared table too.
-_MAX_NAME_BYTES = 80
+_COLUMNS = (
+    f"table_name string, submission_id bigint, sheet_no int, row_no int, {LOADED} timestamp_ntz, "
+    "submitted map<string,string>, unreadable array<string>"
+)
 
 
 def stamped(sheets: DataFrame, start: datetime) -> DataFrame:
@@ -46,133 +40,46 @@ def stamped(sheets: DataFrame, start: datetime) -> DataFrame:
     return in_order.withColumn(LOADED, moment(start) + F.expr("INTERVAL 1 MICROSECOND * sequence")).drop("sequence")
 
 
-def _choose_columns(sheets: DataFrame, declared: Sequence[str]) -> dict[str, list[str]]:
-    """The tables that a load writes, each with the staged names that become its fields."""
-    uses = sheets.select("sheet_name", F.explode("names").alias("name")).groupBy("sheet_name", "name").count()
-    commonness = F.row_number().over(Window.partitionBy("sheet_name").orderBy(F.desc("count"), "name"))
-    tables = (
-        uses.where(F.octet_length("sheet_name") <= _MAX_NAME_BYTES)
-        .withColumn("commonness", commonness)
-        .where(F.col("commonness") <= MAX_COLUMNS)
-        .groupBy("sheet_name")
-        .agg(F.sort_array(F.collect_list("name")).alias("columns"), F.max("count").alias("sheets"))
-        .orderBy(F.col("sheet_name").isin(*declared).desc(), F.desc("sheets"), "sheet_name")
-        .limit(max(MAX_TABLES, len(declared)))
-    )
-    return {SHARED_TABLE: []} | {table.sheet_name: table.columns for table in tables.collect()}
-
-
-def _with_places(sheets: DataFrame, tables: dict[str, list[str]]) -> DataFrame:
-    """Add each sheet's table_no among `tables`, and where in the sheet that table's fields and the rare cells are."""
-    definitions = [(number, name, columns) for number, (name, columns) in enumerate(tables.items())]
-    known = constant_frame(sheets.sparkSession, definitions, "table_no int, sheet_name string, columns array<string>")
-    placed = sheets.join(F.broadcast(known), "sheet_name", "left").fillna(0, ["table_no"])
-    columns = F.coalesce("columns", F.array())
-
-    def positions(names: Column) -> Column:
-        return F.transform(names, lambda name: position_of("names", name))
-
-    rare = F.array_except("names", columns)
-    places = {"positions": positions(columns), "rare_positions": F.map_from_arrays(rare, positions(rare))}
-    return placed.withColumns(places)
-
-
-def _fields_with_rows(rows: DataFrame) -> dict[int, list[int]]:
-    """By table_no, the indexes of the fields that some row's sheet has. A sheet without rows adds no column."""
-    index = F.when(F.col("position") > 0, F.col("index")).alias("index")
-    positions = rows.select("table_no", F.posexplode_outer("positions").alias("index", "position"))
-    per_table = positions.select("table_no", index).distinct().groupBy("table_no")
-    return dict(per_table.agg(F.sort_array(F.collect_list("index"))).collect())
-
-
-def _stored_columns(fields: dict[str, int]) -> list[Column | str]:
-    """A table's columns other than the declared ones, given the index of each of its fields."""
-    cells = [F.expr(f"get(cells, positions[{index}] - 1)").alias(name) for name, index in fields.items()]
-    submitted = [F.struct(*cells).alias("submitted")] if cells else []
-    rare_cells = F.transform_values("rare_positions", lambda _, position: cell_at(position)).alias("rare_cells")
-    return [F.col("sheet_name").alias("table_name"), *ROW_KEY, LOADED, *submitted, rare_cells]
-
+@dataclass(frozen=True)
+class Stage:
+    tables: NamedTables
 
-def _field_names(stored: DataFrame) -> list[str]:
-    return stored.schema["submitted"].dataType.names if "submitted" in stored.columns else []
-
-
-class Stage(TableFolder):
     def append(self, sheets: DataFrame, sheet_rows: DataFrame, load: str, declarations: Declarations) -> None:
-        """Append the data rows of stamped sheets to their tables. Of two equal staged names, the leftmost is kept.
-
-        Rows meet their sheets once and are set down by table. Each table is then written from its own share, so
-        the work does not grow with the number of tables. Earlier loads are never rewritten for a new column.
-        """
-        sheets = sheets.withColumn("names", staged_names("headers"))
-        tables = _choose_columns(sheets, list(declarations.tables))
-        layouts = _with_places(declarations.with_positions(sheets), tables).select(
-            *SHEET_KEY, "sheet_name", "table_no", "width", LOADED, "declared_positions", "positions", "rare_positions"
-        )
-        rows = data_rows(layouts, sheet_rows)
-        with working_folder(self.spark, "staging") as folder:
-            rows.sortWithinPartitions("table_no", *ROW_KEY).write.partitionBy("table_no").parquet(f"{folder}/rows")
-            by_table = self.spark.read.schema(rows.schema).parquet(f"{folder}/rows")
-
-            def write(table_no: int, indexes: list[int]) -> None:
-                name = list(tables)[table_no]
-                columns = _stored_columns({tables[name][index]: index for index in indexes})
-                share = by_table.where(F.col("table_no") == table_no)
-                self.table(name).append(declarations.typed(name, share, keep=columns), load)
-
-            run_together(self.spark, (partial(write, *table) for table in _fields_with_rows(by_table).items()))
+        """Append the data rows of stamped sheets to their tables. Of two equal staged names, the leftmost is kept."""
+        named = declarations.with_positions(sheets).withColumn("names", staged_names("headers"))
+        positions = leftmost_positions("names").alias("positions")
+        layouts = named.select(*SHEET_KEY, "sheet_name", "width", LOADED, "declared", positions)
+        rows = data_rows(layouts, sheet_rows).withColumnRenamed("sheet_name", "table_name")
+        stored = ["table_name", *ROW_KEY, LOADED, cells_under("positions").alias("submitted")]
+        self.tables.append(declarations.typed(rows, keep=stored), load, order=ROW_KEY)
+
+    def typed(self, table_name: str, columns: StructType, loads: Iterable[str] | None = None) -> DataFrame:
+        """A table's rows, with some of its declared columns as plain columns."""
+        rows = self.tables.read_one(table_name, as_struct(_COLUMNS).add(table_name, columns), loads)
+        return rows.select("*", f"{table_name}.*").drop(table_name)
 
     def returns(self, dataset: str, loads: Iterable[str] | None = None) -> DataFrame:
         """A dataset's declared columns, for scoring. A sheet is a batch, so its row numbers serve as row_id."""
-        schema = datasets.returns_schema(dataset).add("row_no", IntegerType())
-        rows = self.table(datasets.SHEET_PREFIX + dataset, schema).read(loads)
-        return rows.withColumn("row_id", F.col("row_no").cast("bigint")).drop("row_no")
+        rows = self.typed(datasets.SHEET_PREFIX + dataset, datasets.declared_schema(dataset), loads)
+        return rows.withColumn("row_id", F.col("row_no").cast("bigint")).select(datasets.returns_schema(dataset).names)
 
     def submitted(self, table_name: str, columns: Sequence[str]) -> DataFrame:
-        """A table's rows with the chosen columns, as filed, in `submitted`. A column that a sheet lacked is null."""
-
-        def read(name: str) -> DataFrame:
-            stored = self.table(name).read().where(F.col("table_name") == table_name)
+        """A table's rows with the chosen columns, as filed, in the struct `submitted`, so that no header can clash.
 
-            def cell(column: str) -> Column:
-                rare = F.try_element_at("rare_cells", F.lit(column))
-                return F.coalesce(F.col("submitted")[column], rare) if column in _field_names(stored) else rare
-
-            cells = F.struct(*(cell(column).alias(column) for column in columns))
-            return stored.select(*ROW_KEY, LOADED, cells.alias("submitted"))
-
-        places = [name for name in self.table_names() if name in (table_name, SHARED_TABLE)]
-        if not places:
-            raise LookupError(f"nothing has been staged for {table_name}")
-        return union_all(map(read, places))
-
-    def _all_tables(self, columns: str) -> DataFrame:
-        tables = (self.table(name, columns).read() for name in self.table_names())
-        return union_all([empty_frame(self.spark, columns), *tables])
+        A row is null in the columns that its sheet lacked. `column_profile` lists the columns that there are.
+        """
+        cells = F.struct(*(F.col("submitted")[column].alias(column) for column in columns))
+        return self.tables.read_one(table_name, _COLUMNS).select(*ROW_KEY, LOADED, cells.alias("submitted"))
 
     def origins(self) -> DataFrame:
         """table_name and submission_id of every staged row."""
-        return self._all_tables("table_name string, submission_id bigint")
+        return self.tables.read_all(_COLUMNS).select("table_name", "submission_id")
 
     def column_profile(self) -> DataFrame:
         """Every submitted column of every table, with the table's rows and the column's filled cells."""
-
-        def in_fields(name: str) -> DataFrame:
-            stored = self.table(name).read()
-            names = _field_names(stored)
-            slots = [f"cell_{index}" for index in range(len(names))]
-            cells = stored.select("table_name", "submitted.*").toDF("table_name", *slots)
-            filled = F.map_from_arrays(F.lit(names), F.array(*map(F.count, slots))).alias("filled")
-            return cells.groupBy("table_name").agg(filled).select("table_name", F.explode("filled"))
-
-        rows = self._all_tables("table_name string, rare_cells map<string,string>")
-        rare = rows.select("table_name", F.explode("rare_cells"))
-        in_maps = rare.withColumn("value", F.col("value").isNotNull().cast("bigint"))
-        with_fields = (partial(in_fields, name) for name in self.table_names() if name != SHARED_TABLE)
-        filled = (
-            union_all([in_maps, *run_together(self.spark, with_fields)])
-            .groupBy("table_name", F.col("key").alias("column_name"))
-            .agg(F.sum("value").alias("filled_cells"))
-        )
+        rows = self.tables.read_all(_COLUMNS)
+        cells = rows.select("table_name", F.explode("submitted").alias("column_name", "cell"))
+        filled = cells.groupBy("table_name", "column_name").agg(F.count("cell").alias("filled_cells"))
         sizes = rows.groupBy("table_name").agg(F.count("*").alias("table_rows"))
-        return filled.join(sizes, "table_name").select("table_name", "column_name", "table_rows", "filled_cells")
+        profile = salted_join(filled, sizes, ["table_name"], by="column_name")
+        return profile.select("table_name", "column_name", "table_rows", "filled_cells")

@@ -1,19 +1,23 @@
 """The warehouse: every table that the jobs keep, under one root folder."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from schemewatch.catalogue import SCHEME_KRI, STATISTIC, TRUSTEE_KRI
+from schemewatch.datasets import SHEET_PREFIX
 from schemewatch.filings import Filings
+from schemewatch.operators.frames import union_all
 from schemewatch.register import SCHEME, TRUSTEE, Register
+from schemewatch.staging.inferred import InferredStage
 from schemewatch.staging.stage import Stage
 from schemewatch.storage import schemas
 from schemewatch.storage.scratch import new_folder
-from schemewatch.storage.tables import CsvExport, SnapshotTable, Table, TableFolder, UpsertTable
+from schemewatch.storage.tables import CsvExport, NamedTables, SnapshotTable, Table, TableFolder, UpsertTable
 
 # The mart's fact table for each kind of result.
 FACT_TABLES = {SCHEME_KRI: "scheme_ri", TRUSTEE_KRI: "trustee_ri", STATISTIC: "stat_ki"}
@@ -47,6 +51,13 @@ class StagedInputs:
     def returns(self, dataset: str) -> DataFrame:
         return self.stage.returns(dataset, self.loads)
 
+    def table_of(self, dataset: str) -> str | None:
+        name = SHEET_PREFIX + dataset
+        return name if self.stage.tables.folders_of(name, self.loads) else None
+
+    def stacked(self, codes: Sequence[str]) -> DataFrame:
+        return union_all(self.returns(code).withColumn("dataset", F.lit(code)) for code in codes)
+
 
 class RiskModel:
     """The catalogue as tables. The business layer and the mart each keep a copy."""
@@ -72,6 +83,7 @@ class Business:
         self.assessments = folder.table("assessment", schemas.ASSESSMENT)
         self.evidence = folder.table("evidence", schemas.EVIDENCE)
         self.results = {kind: folder.table(kind, schemas.RESULT) for kind in FACT_TABLES}
+        self.lineage = NamedTables(folder.spark, f"{folder.path}/lineage")
         score_key = ["result_kind", "entity_id", "indicator_id"]
         self.latest_scores = UpsertTable(folder.spark, f"{folder.path}/latest_kri", schemas.LATEST_SCORE, score_key)
 
@@ -112,12 +124,15 @@ class Warehouse:
         self.rules = SnapshotTable(spark, f"{validation.path}/mandatory_fields", schemas.MANDATORY_FIELDS)
         self.validated = validation.table("workbooks", schemas.ROUTED_WORKBOOK, partition_by=["area"])
         self.error_reports = validation.table("error_reports", schemas.ERROR_REPORT, partition_by=["sheet"])
+        self.returned = validation.table("returned", schemas.RETURNED_SHEET)
         self.upload = validation.table("upload", schemas.REWORKED_ROW, partition_by=["dataset"])
 
         self.staged = stage.table("workbooks", schemas.ROUTED_WORKBOOK, partition_by=["area"])
         self.staged_sheets = stage.table("sheets", schemas.STAGED_SHEET)
         self.ledger = stage.table("ledger", schemas.LEDGER)
-        self.stage = Stage(spark, f"{stage.path}/returns")
+        self.stage = Stage(NamedTables(spark, f"{stage.path}/returns"))
+        inferred_columns = stage.table("inferred_columns", schemas.INFERRED_COLUMN)
+        self.inferred_stage = InferredStage(inferred_columns, NamedTables(spark, f"{stage.path}/inferred"))
         self.register_copies = self._folder("stage/register")
         self.register_snapshots = stage.table("register_snapshots", schemas.REGISTER_SNAPSHOT)
 
@@ -139,6 +154,10 @@ class Warehouse:
     def export(self, name: str) -> CsvExport:
         return CsvExport(self.spark, f"{self.root}/exports/{name}")
 
+    def outbox(self, run: Run) -> str:
+        """The folder of the files that a run sends back to filers."""
+        return f"{self.root}/exports/returned/{run.id}"
+
     def filings(self, run: Run) -> Filings:
         """The workbooks that a run took in."""
         if not self.opened.has(run.id):
