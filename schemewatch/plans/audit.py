@@ -22,6 +22,7 @@ def log_entries(routed: DataFrame, run: Run) -> DataFrame:
         F.col("file_path").alias("original_path"),
         "status",
         "status_code",
+        "reason",
         F.concat_ws("/", F.lit(run.id), "area", "routed_name").alias("current_path"),
         moment(run.clock).alias("logged_at"),
     )

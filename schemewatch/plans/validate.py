@@ -1,15 +1,17 @@
-"""The validation job, and the job that prepares its rejects for correction."""
+"""The validation job, and the jobs that send its rejects back and prepare them for correction."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from schemewatch.filings import Filings, dataset_sheets, set_apart
-from schemewatch.operators.frames import run_together
+from schemewatch.operators.frames import run_together, union_all
 from schemewatch.plans.audit import log_entries, logging_steps
 from schemewatch.register import Register
-from schemewatch.validation import reports
+from schemewatch.storage.scratch import checkpoint
+from schemewatch.validation import reports, returning
 from schemewatch.validation.gate import gate
 from schemewatch.validation.mandatory import with_requirements
 from schemewatch.validation.outcomes import MISSING_FIELDS, WRONG_ENTITY, Outcome
@@ -39,28 +41,35 @@ def route_workbooks(
         warehouse.validated.append(routed, run.id)
 
 
+def _failing_sheets(routed: DataFrame, outcome: Outcome, *carried: str) -> DataFrame:
+    """The sheets for which workbooks were rejected with that outcome."""
+    numbers = {MISSING_FIELDS: "sheets_missing_fields", WRONG_ENTITY: "sheets_with_wrong_entity"}[outcome]
+    sheets = dataset_sheets(routed.where(outcome.applies()), numbers, *carried)
+    return sheets.where(F.array_contains(numbers, F.col("sheet_no"))).drop(numbers)
+
+
+def explain_rejections(
+    warehouse: Warehouse, run: Run, sheet_rows: DataFrame, register: Register, options: ValidationOptions = DEFAULTS
+) -> None:
+    """Store the rows of the run's failing sheets, each with what is wrong in it."""
+    if warehouse.error_reports.has(run.id):
+        return
+    routed, rules = reports.named_like(warehouse.validated_in(run), options.report_pattern), warehouse.rules.current()
+    incomplete, misnamed = _failing_sheets(routed, MISSING_FIELDS), _failing_sheets(routed, WRONG_ENTITY)
+    rows = set_apart(sheet_rows, incomplete.union(misnamed))
+    gaps = reports.missing_field_rows(with_requirements(incomplete, rules, options.use_rules), rows, rules)
+    strangers = reports.entity_error_rows(misnamed, rows, register)
+    reports.file_under(warehouse.error_reports, gaps.union(strangers), "report_sheet", run.id)
+
+
 def report_outcomes(
     warehouse: Warehouse, run: Run, sheet_rows: DataFrame, register: Register, options: ValidationOptions = DEFAULTS
 ) -> None:
     """Explain the run's rejections row by row, and log all its workbooks."""
-    routed, rules = warehouse.validated_in(run), warehouse.rules.current()
-
-    def failing(outcome: Outcome, sheet_numbers: str) -> DataFrame:
-        rejected = reports.named_like(routed.where(outcome.applies()), options.report_pattern)
-        return dataset_sheets(rejected, sheet_numbers).where(F.array_contains(sheet_numbers, F.col("sheet_no")))
-
-    def explain() -> None:
-        if warehouse.error_reports.has(run.id):
-            return
-        incomplete = failing(MISSING_FIELDS, "sheets_missing_fields")
-        misnamed = failing(WRONG_ENTITY, "sheets_with_wrong_entity")
-        rows = set_apart(sheet_rows, incomplete.union(misnamed))
-        gaps = reports.missing_field_rows(with_requirements(incomplete, rules, options.use_rules), rows, rules)
-        strangers = reports.entity_error_rows(misnamed, rows, register)
-        reports.file_under(warehouse.error_reports, gaps.union(strangers), "report_sheet", run.id)
-
+    entries = log_entries(warehouse.validated_in(run), run)
     export_as = "validation_log" if options.export_logs else None
-    logging = logging_steps(warehouse, run, warehouse.validation_log, log_entries(routed, run), export_as)
+    explain = partial(explain_rejections, warehouse, run, sheet_rows, register, options)
+    logging = logging_steps(warehouse, run, warehouse.validation_log, entries, export_as)
     run_together(warehouse.spark, [explain, *logging])
 
 
@@ -72,6 +81,24 @@ def validate(
     report_outcomes(warehouse, run, filings.sheet_rows, register, options)
 
 
+def return_rejects(warehouse: Warehouse, run: Run, file_pattern: str | None = None) -> None:
+    """List the run's rejected workbooks with their reasons, and write a CSV file for each sheet that failed.
+
+    The files hold what validation reported, so `file_pattern` should not be wider than its `report_pattern` was.
+    """
+    if not warehouse.error_reports.has(run.id):
+        raise LookupError(f"run {run.id} has not been validated")
+    if warehouse.returned.has(run.id):
+        return
+    described = ["area", "routed_name", "reason"]
+    rejected = reports.named_like(warehouse.validated_in(run), file_pattern).where("reason IS NOT NULL")
+    failing = union_all(_failing_sheets(rejected, outcome, *described) for outcome in (MISSING_FIELDS, WRONG_ENTITY))
+    failing = checkpoint(failing.withColumn("report_sheet", F.concat("sheet_name", F.lit("_ERROR"))))
+    written = returning.write_sheets(failing, warehouse.error_reports.read([run.id]), warehouse.outbox(run))
+    unread = rejected.where("status != 'INVALID'").select("submission_id", F.lit(0).alias("sheet_no"), *described)
+    warehouse.returned.append(union_all([written, unread]), run.id)
+
+
 def rework(warehouse: Warehouse, run: Run, sheet_rows: DataFrame) -> None:
     """Write the workbooks that the run found INVALID to the upload folder, by dataset, ready to be completed."""
     rejected = warehouse.validated_in(run).where(MISSING_FIELDS.applies() | WRONG_ENTITY.applies())

@@ -1,67 +1,74 @@
 """A fingerprint of a workbook's content, so that a return is recognised under any file name.
 
-Content is the sequence of dataset sheets, each with its clean headers and its data rows in order. Blank rows and
-row numbers do not count. Each row is hashed together with its place in the sequence and the hashes are XORed, so
-order matters although no task ever sees a whole sheet.
+Content is the sequence of dataset sheets, each with its clean headers and its data rows in order. Blank rows and row
+numbers do not count. SHA-256 is applied to each row, to each block of consecutive rows' digests, to a sheet's blocks
+and to a workbook's sheets. So order matters at every level, although no task ever sees a whole long sheet.
 """
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from schemewatch.filings import (
-    ROWS_PER_PIECE,
-    SHEET_KEY,
-    Filings,
-    data_rows,
-    dataset_sheets,
-    is_dataset_sheet,
-    is_opened,
-)
+from schemewatch.filings import SHEET_KEY, Filings, data_rows, dataset_sheets, is_dataset_sheet, is_opened
 from schemewatch.functions.cells import clean_headers
 from schemewatch.functions.filenames import file_name
+from schemewatch.functions.text import as_column
+from schemewatch.operators.frames import union_all
 from schemewatch.operators.skew import PIECE
+from schemewatch.storage.scratch import checkpoint
+
+# Part of the recipe: another value would give long sheets other fingerprints than the ledgers hold.
+ROWS_PER_BLOCK = 4096
+_DIGEST_LENGTH = 64
+
+# An aggregate that can be applied to its own results, such as sum, min or max, and the value to apply it to.
+Measure = tuple[Callable[[Column | str], Column], Column]
 
 
-def _digest(value: Column) -> Column:
+def _digest(value: Column | str) -> Column:
     """JSON keeps cell boundaries and tells null from any text."""
     return F.sha2(F.to_json(value), 256)
 
 
-def hashed_rows(sheets: DataFrame, sheet_rows: DataFrame, *kept: Column) -> DataFrame:
-    """The data rows of the sheets, reduced to their sheet key, a row_hash and the `kept` expressions.
+def _joined(digest: Column | str, order: str) -> Column:
+    """Aggregate: the digests one after the other."""
+    return F.concat_ws("", F.sort_array(F.collect_list(F.struct(order, as_column(digest).alias("text"))))["text"])
 
-    A row's place is counted from the end of its sheet: its place within its piece, plus the data rows of the
-    later pieces. Counted that way only rows beyond a sheet's first piece need a second look, and most sheets
-    have none.
-    """
-    tails = data_rows(sheets.select(*SHEET_KEY, "width"), sheet_rows.where(F.col("row_no") >= ROWS_PER_PIECE))
-    # Piece 0 is listed so that it gets an offset; its own count is never used.
-    sizes = tails.withColumn(PIECE, F.explode(F.array(PIECE, F.lit(0)))).groupBy(*SHEET_KEY, PIECE).count()
-    later = Window.partitionBy(SHEET_KEY).orderBy(F.desc(PIECE)).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*SHEET_KEY, PIECE, F.sum("count").over(later).alias("offset"))
 
-    digest = _digest(F.col("cells")).alias("digest")
-    rows = data_rows(sheets, sheet_rows).select(*SHEET_KEY, PIECE, "row_no", digest, *kept)
-    within_piece = F.row_number().over(Window.partitionBy(*SHEET_KEY, PIECE).orderBy(F.desc("row_no")))
-    placed = rows.withColumn("place", within_piece).join(offsets, [*SHEET_KEY, PIECE], "left")
-    place = F.col("place") + F.coalesce("offset", F.lit(0))
-    return placed.withColumn("row_hash", F.sha2(F.concat("digest", place.cast("string")), 256))
+def _block_digests(pieces: DataFrame) -> DataFrame:
+    """Regroup the rows' digests from pieces, which go by row number, into blocks, which go by place among data rows."""
+    earlier = Window.partitionBy(SHEET_KEY).orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.select(*SHEET_KEY, PIECE, F.sum("data_rows").over(earlier).alias("offset")).dropna()
+    placed = pieces.join(offsets, [*SHEET_KEY, PIECE], "left").fillna(0, ["offset"])
+    blocks = F.expr(f"explode(sequence(offset div {ROWS_PER_BLOCK}, (offset + data_rows - 1) div {ROWS_PER_BLOCK}))")
+    end = ((F.col("block") + 1) * ROWS_PER_BLOCK - F.col("offset")) * _DIGEST_LENGTH
+    start = F.greatest(end - ROWS_PER_BLOCK * _DIGEST_LENGTH, F.lit(0))
+    share = F.substr("digests", (start + 1).cast("int"), (end - start).cast("int"))
+    by_block = placed.withColumn("block", blocks).groupBy(*SHEET_KEY, "block")
+    return by_block.agg(F.sha2(_joined(share, PIECE), 256).alias("block_digest"))
 
 
-def rows_hash() -> Column:
-    """Aggregate over `hashed_rows`: 120 bits that stand for a sheet's rows in their order."""
-    lanes = (F.conv(F.substring("row_hash", start, 15), 16, 10).cast("bigint") for start in (1, 16))
-    return F.array(*map(F.bit_xor, lanes)).alias("rows_hash")
+def digested(sheets: DataFrame, sheet_rows: DataFrame, measures: Mapping[str, Measure] | None = None) -> DataFrame:
+    """The sheets with a sheet_digest in place of their headers, their data_rows, and any `measures` over those rows.
 
+    The layouts are worked out once and the cells are read once; all that follows works on their digests.
+    """
+    measures = {"data_rows": (F.sum, F.lit(1)), **(measures or {})}
+    layouts = checkpoint(sheets.withColumn("sheet_digest", _digest("headers")).drop("headers"))
+    by_piece = data_rows(layouts, sheet_rows).groupBy(*SHEET_KEY, PIECE)
+    partial = (combine(value).alias(name) for name, (combine, value) in measures.items())
+    pieces = checkpoint(by_piece.agg(_joined(_digest("cells"), "row_no").alias("digests"), *partial))
 
-def sheet_digest() -> Column:
-    """A sheet's content, from its clean headers and its rows_hash, which is null without rows."""
-    return _digest(F.struct("headers", "rows_hash")).alias("sheet_digest")
+    totals = (combine(name).alias(name) for name, (combine, _) in measures.items())
+    by_sheet = union_all([pieces.drop("digests"), _block_digests(pieces)]).groupBy(SHEET_KEY)
+    summed = layouts.join(by_sheet.agg(_joined("block_digest", "block").alias("blocks"), *totals), SHEET_KEY, "left")
+    return summed.withColumn("sheet_digest", F.sha2(F.concat_ws("", "sheet_digest", "blocks"), 256)).drop("blocks")
 
 
 def sheet_digests() -> Column:
     """Aggregate over a workbook's sheets: their digests in tab order."""
-    return F.array_sort(F.collect_list(F.struct("sheet_no", "sheet_digest")))["sheet_digest"].alias("sheet_digests")
+    return _joined("sheet_digest", "sheet_no").alias("sheet_digests")
 
 
 def fingerprint() -> Column:
@@ -89,10 +96,7 @@ def ledger_entries(workbooks: DataFrame) -> DataFrame:
 
 def fingerprinted(filings: Filings) -> DataFrame:
     """The opened workbooks with their number of data_rows and their fingerprint."""
-    sheets = dataset_sheets(filings.submissions)
-    rows = hashed_rows(sheets.select(*SHEET_KEY, "width"), filings.sheet_rows)
-    per_sheet = rows.groupBy(SHEET_KEY).agg(F.count("*").alias("data_rows"), rows_hash())
-    digested = sheets.join(per_sheet, SHEET_KEY, "left").select(*SHEET_KEY, "data_rows", sheet_digest())
-    per_workbook = digested.groupBy("submission_id").agg(F.sum("data_rows").alias("data_rows"), sheet_digests())
+    sheets = digested(dataset_sheets(filings.submissions).drop("sheet_name"), filings.sheet_rows)
+    per_workbook = sheets.groupBy("submission_id").agg(F.sum("data_rows").alias("data_rows"), sheet_digests())
     workbooks = filings.submissions.where(is_opened()).join(per_workbook, "submission_id", "left")
     return workbooks.select("*", fingerprint()).drop("sheet_digests").fillna(0, ["data_rows"])

@@ -1,4 +1,4 @@
-"""The validation gate: one outcome for every submitted workbook, from a single pass over the rows."""
+"""The validation gate: one outcome for every submitted workbook, from a single pass over the cells."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,36 +17,37 @@ from schemewatch.validation.mandatory import fields_pass, has_gap, with_requirem
 def _inspect_sheets(filings: Filings, rules: DataFrame, register: Register, use_rules: bool) -> DataFrame:
     """Both checks and the digest of every dataset sheet."""
     sheets = with_requirements(dataset_sheets(filings.submissions), rules, use_rules)
-    rows = fingerprint.hashed_rows(
-        sheets.select(*SHEET_KEY, "width", "required_positions", entity_position()),
-        filings.sheet_rows,
-        has_gap().alias("has_gap"),
-        cell_at("entity_position").alias("entity_id"),
-    )
-    one_entity = (F.count("entity_id") == F.count("*")) & (F.min("entity_id") == F.max("entity_id"))
-    per_sheet = rows.groupBy(SHEET_KEY).agg(
-        F.count("*").alias("data_rows"),
-        F.count_if("has_gap").alias("failing_rows"),
-        F.when(one_entity, F.min("entity_id")).alias("entity_id"),
-        fingerprint.rows_hash(),
-    )
-    inspected = sheets.join(per_sheet, SHEET_KEY, "left").select(
+    layouts = sheets.select(
         *SHEET_KEY,
-        "data_rows",
-        "entity_id",
-        fields_pass().alias("fields_pass"),
+        "headers",
+        "width",
+        "required_positions",
+        "missing_columns",
+        entity_position(),
         has_repeats("headers").alias("repeats_header"),
         has_repeats(staged_names("headers")).alias("columns_collide"),
-        fingerprint.sheet_digest(),
     )
-    return with_filer(inspected, register)
+    # An id is wrapped in an array, so that a null counts as one more value.
+    entity = F.array(cell_at("entity_position"))
+    measures = {"failing_rows": (F.sum, has_gap().cast("int")), "least": (F.min, entity), "greatest": (F.max, entity)}
+    measured = fingerprint.digested(layouts, filings.sheet_rows, measures)
+    mixed = F.col("least") != F.col("greatest")
+    inspected = measured.withColumns({"fields_pass": fields_pass(), "entity_id": F.when(~mixed, F.col("least")[0])})
+    entity_fault = (
+        F.when(mixed, "MIXED_ENTITY")
+        .when(F.isnull("entity_id"), "NO_ENTITY")
+        .when(F.isnull("entity_kind"), "UNKNOWN_ENTITY")
+        .when(~F.col("may_file"), "INACTIVE_PROVIDER")
+    )
+    return with_filer(inspected, register).withColumn("entity_fault", entity_fault)
 
 
 def inspect_workbooks(filings: Filings, rules: DataFrame, register: Register, use_rules: bool = True) -> DataFrame:
     """What can be said of each workbook on its own.
 
     Adds its fingerprint (null unless it could be read), data_rows, the numbers of the sheets that fail each
-    check, whether two of its stage column names collide, and whether it is `sound`: valid but for being a copy.
+    check, the first entity_fault, whether two of its stage column names collide, and whether it is `sound`: valid
+    but for being a copy.
     """
     workbooks = filings.submissions.where(is_workbook())
     sheets = _inspect_sheets(Filings(workbooks.where(~was_sent_back()), filings.sheet_rows), rules, register, use_rules)
@@ -61,6 +62,7 @@ def inspect_workbooks(filings: Filings, rules: DataFrame, register: Register, us
         F.bool_and(F.col("fields_pass") & F.col("may_file")).alias("sound"),
         sheets_failing("fields_pass").alias("sheets_missing_fields"),
         sheets_failing("may_file").alias("sheets_with_wrong_entity"),
+        F.min_by("entity_fault", F.when(~F.col("may_file"), F.col("sheet_no"))).alias("entity_fault"),
         fingerprint.sheet_digests(),
     )
     inspected = workbooks.join(per_workbook, "submission_id", "left").fillna(
@@ -100,4 +102,5 @@ def gate(
         (F.size("sheets_with_wrong_entity") > 0, outcomes.WRONG_ENTITY),
         otherwise=outcomes.VALID,
     )
-    return routed.drop("first_valid", "in_ledger")
+    reason = F.when(outcomes.WRONG_ENTITY.applies(), F.col("entity_fault")).otherwise(F.col("reason"))
+    return routed.withColumn("reason", reason).drop("first_valid", "in_ledger", "entity_fault")

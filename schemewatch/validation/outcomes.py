@@ -1,4 +1,4 @@
-"""What can become of a workbook: its status, the code in the logs, the area it goes to and its name's suffix."""
+"""What can become of a workbook: its status and code, the area it goes to, its name's suffix and the reason."""
 
 from typing import NamedTuple
 
@@ -13,6 +13,7 @@ class Outcome(NamedTuple):
     status_code: str
     area: str
     suffix: str | None = None
+    reason: str | None = None
 
     def applies(self) -> Column:
         """Whether a routed workbook has this outcome."""
@@ -20,16 +21,19 @@ class Outcome(NamedTuple):
 
 
 # At the validation gate.
-SENT_BACK_UNFIXED = Outcome("INVALID_RESUBMISSION", "INVRES", "INVALID")
-CORRUPT = Outcome("CORRUPT", "CRPT", "INVALID", "_CORRUPT")
-RESUBMISSION = Outcome("RESUBMISSION", "RESUB", "RESUBMISSION", "_RESUBMISSION_ERROR")
-MISSING_FIELDS = Outcome("INVALID", "INV", "INVALID", "_INVALID_ERROR")
+SENT_BACK_UNFIXED = Outcome("INVALID_RESUBMISSION", "INVRES", "INVALID", reason="INVALID_RESUBMISSION")
+CORRUPT = Outcome("CORRUPT", "CRPT", "INVALID", "_CORRUPT", "CORRUPT")
+RESUBMISSION = Outcome("RESUBMISSION", "RESUB", "RESUBMISSION", "_RESUBMISSION_ERROR", "RESUBMISSION")
+MISSING_FIELDS = Outcome("INVALID", "INV", "INVALID", "_INVALID_ERROR", "MISSING_FIELDS")
+# Its reason is the fault of the first sheet that fails the entity check.
 WRONG_ENTITY = Outcome("INVALID", "INV", "INVALID", "_ENTITY_ERROR")
 VALID = Outcome("VALID", "VLD", "VALID")
 
 # At staging.
-ALREADY_STAGED = Outcome("RESUBMISSION", "RESUB", "NOT_ADDED_TO_STAGE", "_RESUBMISSION_ERROR")
-DUPLICATE_COLUMN = Outcome("DUPLICATE_COLUMN", "DUPCO", "NOT_ADDED_TO_STAGE", "_DUPLICATE_COLUMN_ERROR")
+ALREADY_STAGED = Outcome("RESUBMISSION", "RESUB", "NOT_ADDED_TO_STAGE", "_RESUBMISSION_ERROR", "RESUBMISSION")
+DUPLICATE_COLUMN = Outcome(
+    "DUPLICATE_COLUMN", "DUPCO", "NOT_ADDED_TO_STAGE", "_DUPLICATE_COLUMN_ERROR", "DUPLICATE_COLUMN"
+)
 STAGED = Outcome("VALID", "VLD", "SUCCESSFULLY_ADDED_TO_STAGE")
 
 

@@ -10,6 +10,8 @@ from schemewatch.storage.scratch import checkpoint
 from schemewatch.validation import reports
 from schemewatch.validation.entities import check_entities
 from schemewatch.validation.fingerprint import fingerprinted, ledger_entries
+from schemewatch.validation.follow_up import follow_rejections
+from schemewatch.validation.gate import gate
 from schemewatch.validation.mandatory import check_fields, mandatory_rules, with_requirements
 from schemewatch.warehouse import Warehouse
 
@@ -62,3 +64,10 @@ def entity_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     failing = checkpoint(checked.where("NOT passed"))
     rows = reports.entity_error_rows(failing, set_apart(sheet_rows, failing), extract.register)
     return _stored_report(rows, "entity_id", "common_id")
+
+
+def rejection_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each return in an invalid workbook, with the accepted workbook that replaced it or the days it has been open."""
+    extract = Extract(spark, data_dir)
+    routed = gate(extract.filings, mandatory_rules(extract.table("field_rules")), extract.register)
+    return follow_rejections(routed, extract.filings)

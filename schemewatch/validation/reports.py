@@ -8,10 +8,13 @@ from schemewatch.functions.cells import cell_at, fitted
 from schemewatch.functions.filenames import dataset_code_of, file_name
 from schemewatch.operators.ranking import first_row
 from schemewatch.register import Register
-from schemewatch.storage.tables import Table
+from schemewatch.storage.tables import Table, folder_name
 from schemewatch.validation.entities import entity_id_counts, entity_position, with_filer
 from schemewatch.validation.mandatory import gaps, with_requirements
 
+# The code of a complete row in the report of missing fields.
+NO_GAPS = "NO_ERROR::0"
+
 # The codes and descriptions of the entity report.
 NO_ID_AT_ALL = ("MISSING:E", "MISSING Entity_ID : ERROR")
 USUAL_ID = ("COMMON:NE", "Common Entity_ID : NO_ERROR")
@@ -100,10 +103,10 @@ def file_under(table: Table, rows: DataFrame, column: str, load: str) -> None:
     """Store rows in a folder per value of `column`, each file with a range of submissions, in sheet and row order.
 
     Parquet statistics then lead a reader straight to one submission's sheet, whereas a folder per submission would
-    mean millions of tiny files. The value comes from a filer, so it is encoded.
+    mean millions of tiny files.
     """
     [folder] = table.partition_by
-    filed = rows.withColumn(folder, F.substring(F.url_encode(column), 1, 64))
+    filed = rows.withColumn(folder, folder_name(F.col(column)))
     table.append(filed.orderBy(folder, *ROW_KEY), load)
 
 

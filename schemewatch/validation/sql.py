@@ -1,6 +1,6 @@
 """The results of the checks and the gate, stated for DuckDB."""
 
-from schemewatch.functions.sql import trimmed
+from schemewatch.functions.sql import number, trimmed
 
 MANDATORY_RULES = f"""
 WITH kept AS (
@@ -189,3 +189,39 @@ SELECT submission_id, string_split(file_path, '/')[-1] AS file_name, created_at,
        first(submission_id) OVER (PARTITION BY content ORDER BY received_at, submission_id) AS first_submission_id
 FROM submissions JOIN contents USING (submission_id)
 """
+
+
+def _first_filled(header: str) -> str:
+    cell = f"row_cells[list_position(s.headers, '{header}')]"
+    return f"first({cell} ORDER BY row_no) FILTER ({cell} IS NOT NULL)"
+
+
+FOLLOWED_REJECTIONS = f"""
+WITH {GATE},
+filed AS (
+    SELECT *, CASE WHEN {number("year_text")} % 1 = 0 THEN ({number("year_text")})::BIGINT END AS referenceperiodyear
+    FROM (
+        SELECT submission_id, sheet_no, s.sheet_name, {_first_filled("entity_id")} AS entity_id,
+               {_first_filled("referenceperiodyear")} AS year_text,
+               {_first_filled("referenceperiod")} AS referenceperiod
+        FROM dataset_sheets s LEFT JOIN data_rows USING (submission_id, sheet_no) GROUP BY ALL
+    ) JOIN (SELECT submission_id, received_at, status AS outcome, collides FROM gate) USING (submission_id)
+),
+matched AS (
+    SELECT r.*, count(m.submission_id) AS matches,
+           min({{'at': m.received_at, 'id': m.submission_id}}) FILTER (
+               m.received_at > r.received_at OR m.received_at = r.received_at AND m.submission_id > r.submission_id
+           ) AS later
+    FROM filed r LEFT JOIN (FROM filed WHERE outcome = 'VALID' AND NOT collides) m
+        USING (sheet_name, entity_id, referenceperiodyear, referenceperiod)
+    WHERE r.outcome = 'INVALID' GROUP BY ALL
+)
+SELECT submission_id, sheet_no, sheet_name, entity_id, referenceperiodyear, referenceperiod,
+       CASE WHEN entity_id IS NULL OR referenceperiodyear IS NULL OR referenceperiod IS NULL THEN 'UNIDENTIFIED'
+            WHEN later IS NOT NULL THEN 'REPLACED' WHEN matches > 0 THEN 'EARLIER_STANDS' ELSE 'OUTSTANDING'
+       END AS status,
+       later.id AS replaced_by,
+       (if(status = 'OUTSTANDING', (SELECT max(received_at) FROM submissions), later."at")::DATE
+            - received_at::DATE)::INT AS days_open
+FROM matched
+"""

@@ -1,8 +1,11 @@
 """Hand-worked cases for the gate, its reports and the stage."""
 
+import csv
 import hashlib
+import io
 import json
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
+from decimal import Decimal
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -10,20 +13,22 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from schemewatch.filings import ROW_KEY
+from schemewatch.datasets import declared_schema
+from schemewatch.filings import ROW_KEY, dataset_sheets
 from schemewatch.plans.intake import load_rules
 from schemewatch.plans.stage import stage, validate_and_stage
-from schemewatch.plans.validate import ValidationOptions, rework, route_workbooks, validate
+from schemewatch.plans.validate import ValidationOptions, return_rejects, rework, route_workbooks, validate
 from schemewatch.sources.extract import Extract
-from schemewatch.staging import stage as stage_tables
-from schemewatch.staging.queries import stage_evolving_schema
-from schemewatch.staging.sql import STAGE_COLUMN_PROFILE
+from schemewatch.staging.declarations import Declarations
+from schemewatch.staging.stage import Stage, stamped
+from schemewatch.validation import follow_up
 from schemewatch.validation.fingerprint import fingerprinted
 from schemewatch.validation.gate import gate
 from schemewatch.validation.mandatory import mandatory_rules
+from schemewatch.validation.queries import rejection_follow_up
 from schemewatch.validation.reports import as_sheet
 from schemewatch.warehouse import Run
-from tests.support import assert_same_rows, rows, run_sql, write_extract
+from tests.support import rows, write_extract
 
 CLOCK = datetime(2024, 7, 1)
 ENVELOPE = ["ReportCode", "Entity_ID", "EntityName", "ReferencePeriodYear", "ReferencePeriod"]
@@ -110,15 +115,15 @@ def test_fingerprints_of_long_sheets_ignore_blank_rows_but_not_order(extract_of)
 def test_the_fingerprint_does_not_change_between_releases(extract_of):
     """Ledgers keep fingerprints for ever, so this spells the recipe out once more."""
 
-    def digest(value, suffix: str = "") -> str:
+    def digest(value) -> str:
         text = value if isinstance(value, str) else json.dumps(value, separators=(",", ":"), ensure_ascii=False)
-        return hashlib.sha256((text + suffix).encode()).hexdigest()
+        return hashlib.sha256(text.encode()).hexdigest()
 
-    first, last = row('É"'), row(None)
-    hashes = [digest(digest(first), "2"), digest(digest(last), "1")]
-    lanes = [int(hashes[0][start : start + 15], 16) ^ int(hashes[1][start : start + 15], 16) for start in (0, 15)]
-    expected = digest(digest({"headers": [header.lower() for header in ENVELOPE], "rows_hash": lanes}))
-    assert rows(fingerprinted(extract_of({"a.xlsx": [sheet(first, last)]}).filings), "fingerprint") == [(expected,)]
+    body = [row('É"'), row(None), *(row(str(number)) for number in range(9000))]
+    blocks = (digest("".join(map(digest, body[start : start + 4096]))) for start in range(0, len(body), 4096))
+    expected = digest(digest(digest([header.lower() for header in ENVELOPE]) + "".join(blocks)))
+    extract = extract_of({"a.xlsx": [sheet(*[[]] * 100, *body)]})
+    assert rows(fingerprinted(extract.filings), "fingerprint") == [(expected,)]
 
 
 def test_reports_return_the_submitted_cells_with_two_error_columns(warehouse, extract_of):
@@ -167,10 +172,8 @@ def test_later_runs_widen_the_stage_and_never_stage_content_again(spark, warehou
     validate_and_stage(warehouse, Run("2", CLOCK - timedelta(days=1)), second.filings, second.register)
 
     extras = ['a.b "c"', "région", "submission_id"]
-    for stored in (warehouse.stage.table("Dataset_9").read(), warehouse.stage.submitted("Dataset_9", extras)):
-        staged = stored.orderBy("time_added_to_db").collect()
-        assert [line.submission_id for line in staged] == [1, 3]
-        assert [[line.submitted[name] for name in extras] for line in staged] == [["1", None, None], [None, "2", "3"]]
+    staged = warehouse.stage.submitted("Dataset_9", extras).orderBy("time_added_to_db").collect()
+    assert [(line.submission_id, *line.submitted) for line in staged] == [(1, "1", None, None), (3, None, "2", "3")]
     assert rows(warehouse.ledger.read(), "submission_id") == [(1,), (3,)]
     assert rows(warehouse.master_log.read(), "submission_id", "validation_code", "stage_code", "current_path") == [
         (1, "VLD", "VLD", "1/SUCCESSFULLY_ADDED_TO_STAGE/a.xlsx"),
@@ -183,28 +186,121 @@ def test_later_runs_widen_the_stage_and_never_stage_content_again(spark, warehou
         assert spark.read.csv(warehouse.export(name).loads()["2"], header=True).count() == size
 
 
-def test_columns_and_tables_beyond_the_schemas_limits_are_counted_all_the_same(spark, messy_extract, monkeypatch):
-    monkeypatch.setattr(stage_tables, "MAX_COLUMNS", 3)
-    monkeypatch.setattr(stage_tables, "MAX_TABLES", 2)
-    assert_same_rows(stage_evolving_schema(spark, messy_extract), run_sql(messy_extract, STAGE_COLUMN_PROFILE))
+def test_any_number_of_columns_and_tables_is_stored_alike(warehouse, extract_of):
+    names = [*(f"Dataset_{number}" for number in range(150)), "Dataset_" + "é" * 200, "Dataset_" + "é" * 201]
+    wide = tuple(f"column {number}" for number in range(300))
+    sheets = [sheet(row("A", "May", name), name=name, more=("Note",)) for name in names]
+    extract = extract_of({"a.xlsx": sheets, "b.xlsx": [sheet(row("A", "May", *wide), more=wide)]})
+    for number in (1, 2):
+        own = dataset_sheets(extract.filings.submissions.where(F.col("submission_id") == number), "received_at")
+        warehouse.stage.append(stamped(own, CLOCK), extract.filings.sheet_rows, str(number), Declarations())
+    assert len(list(Path(warehouse.stage.tables.path).glob("load=1/table=*"))) == len(names)
+    assert rows(warehouse.stage.origins()) == sorted([*((name, 1) for name in names), ("Dataset_9", 2)])
+    assert rows(warehouse.stage.submitted(names[-1], ["entity_id", "note"]).select("submitted.*")) == [("A", names[-1])]
+    cells = warehouse.stage.submitted("Dataset_9", ["entity_id", *wide]).select("submitted.*")
+    assert rows(cells) == [("A", *[None] * len(wide)), ("A", *wide)]
+
+
+def test_the_whole_header_decides_which_field_it_fills(warehouse, extract_of):
+    cut = "Total net assets available for benefits  (L = J plus statement of changes)"
+    look_alike = "Contribution Amount" + " " * 44 + "(previous month)"
+    headers = (look_alike, "Contribution Amount", "contribution-amount", "Ghana Card Number", "Basic Salary", "Branch")
+    contributions = sheet(row("A", "May", "7", "1E+2", "5", "N1", "1,5"), name="Dataset_0404", more=headers)
+    extract = extract_of({"a.xlsx": [contributions, sheet(row("A", "May", "0e999"), name="Dataset_0203", more=(cut,))]})
+    sheets, forms = dataset_sheets(extract.filings.submissions, "received_at"), Declarations.of_official_forms()
+    warehouse.stage.append(stamped(sheets, CLOCK), extract.filings.sheet_rows, "1", forms)
+    staged = warehouse.stage.typed("Dataset_0404", declared_schema("0404"))
+    assert rows(staged, "contribution_amount", "card_no", "unreadable") == [(100, "N1", ["basic_salary"])]
+    assert rows(warehouse.stage.returns("0203"), "total_net_assets") == [(0,)]
+    assert rows(forms.undeclared(sheets), "column_name") == [("branch",), (look_alike.lower(),)]
+
+
+def test_columns_take_the_type_of_most_of_their_cells(warehouse, extract_of):
+    columns = {
+        "whole": ["2023.0", " 1e1", "1,250.00"],
+        "fraction": ["4.0000000000000001E-3", "1", "1e18"],
+        "day": ["29/2/2024", "1/1/2020", "29/2/2023"],
+        "half": ["1", "x", None],
+        "empty": [None] * 3,
+    }
+    body = [list(cells) for cells in zip(*columns.values(), strict=True)]
+    extract = extract_of({"a.xlsx": [("Dataset_9", list(columns), body)]})
+    stage = warehouse.inferred_stage
+    stage.append(dataset_sheets(extract.filings.submissions), extract.filings.sheet_rows, "1")
+    assert rows(stage.column_profile("1").drop("table_name")) == [
+        ("day", "date", 3, 1, None, date(2020, 1, 1), date(2024, 2, 29)),
+        ("empty", "string", 0, 0, None, None, None),
+        ("fraction", "decimal", 3, 1, Decimal("1.004"), None, None),
+        ("half", "string", 2, 0, None, None, None),
+        ("whole", "bigint", 3, 1, 2033, None, None),
+    ]
+    misfits = rows(stage.cells("1").where("misfit IS NOT NULL"), "row_no", "column_name", "misfit")
+    assert misfits == [(4, "day", "29/2/2023"), (4, "fraction", "1e18"), (4, "whole", "1,250.00")]
+
+
+def test_every_failing_sheet_goes_back_as_a_file_of_its_own(warehouse, extract_of):
+    awkward = 'a,"b"\r\né\r'
+    workbooks = {
+        "x/a.xlsx": [sheet(row()), sheet(row("A", None, awkward), [], row("A", "May", ""), more=("Note",))],
+        "y/a.xlsx": [sheet(row("T"))],
+        "none.xlsx": [sheet()],
+        "old.xls": [],
+        "unwanted.xls": [],
+        "valid.xlsx": [sheet(row())],
+    }
+    extract, run = extract_of(workbooks), Run("1")
+    validate(warehouse, run, extract.filings, extract.register)
+    for _ in range(2):
+        return_rejects(warehouse, run, file_pattern="^[^u]")
+    reasons = [(1, "MISSING_FIELDS"), (2, "INACTIVE_PROVIDER"), (3, "NO_ENTITY"), (4, "CORRUPT")]
+    assert rows(warehouse.returned.read(), "submission_id", "reason") == reasons
+    assert rows(warehouse.validation_log.read(), "submission_id", "reason") == [*reasons, (5, "CORRUPT"), (6, None)]
+
+    outbox = Path(warehouse.outbox(run))
+    files = {
+        str(path.relative_to(outbox)): list(csv.reader(io.StringIO(path.read_bytes().decode("utf-8-sig"), newline="")))
+        for path in outbox.rglob("*.*")
+    }
+    headers, findings = [header.lower() for header in ENVELOPE], ["ERROR_CODE", "ERROR_DESCRIPTION"]
+    assert files == {
+        "INVALID/1/sheet-2.csv": [
+            [*headers, "note", *findings],
+            [*row("A", "", awkward), "None::1", "MISSING_COLUMNS:referenceperiod::NULL_VALUES:1"],
+            [*row("A", "May", ""), "NO_ERROR::0", "MISSING_COLUMNS:NO_ERROR::NULL_VALUES:0"],
+        ],
+        "INVALID/2/sheet-1.csv": [[*headers, *findings], [*row("T"), "COMMON:NE", "Common Entity_ID : NO_ERROR"]],
+        "INVALID/3/sheet-1.csv": [[*headers, *findings]],
+    }
 
 
-def test_rare_columns_and_sheets_read_like_any_other(warehouse, extract_of, monkeypatch):
-    monkeypatch.setattr(stage_tables, "MAX_COLUMNS", len(ENVELOPE))
-    long_name = "Dataset_" + "é" * 200
-    noted = [sheet(row("A", "May", name), name=name, more=("Note",)) for name in ("Dataset_9", long_name)]
-    extract = extract_of({"a.xlsx": [sheet(row()), *noted]})
-    validate_and_stage(warehouse, Run("1"), extract.filings, extract.register)
-    assert warehouse.stage.table_names() == ["Dataset_9", stage_tables.SHARED_TABLE]
-    for name, notes in [("Dataset_9", [None, "Dataset_9"]), (long_name, [long_name])]:
-        cells = warehouse.stage.submitted(name, ["entity_id", "note"]).select("submitted.*")
-        assert rows(cells) == [("A", note) for note in notes]
+def test_a_rejected_return_is_replaced_by_the_next_accepted_one(spark, extract_of, monkeypatch):
+    def filed(period: str, valid: bool, note: str = "") -> list[tuple]:
+        return [sheet(row("A", period, note), row("A" if valid else "B", period), more=("Note",))]
+
+    monkeypatch.setattr(follow_up, "_SHEETS_PER_PIECE", 2)
+    arrivals = [("June", True), ("May", False), ("May", False), ("June", False), ("May", True), ("May", True, "again")]
+    arrivals += [("July", False), (None, False)]
+    extract = extract_of({f"{number}.xlsx": filed(*arrival) for number, arrival in enumerate(arrivals)})
+    assert rows(rejection_follow_up(spark, extract.folder), "submission_id", "status", "replaced_by", "days_open") == [
+        (2, "REPLACED", 5, 0),
+        (3, "REPLACED", 5, 0),
+        (4, "EARLIER_STANDS", None, None),
+        (7, "OUTSTANDING", None, 0),
+        (8, "UNIDENTIFIED", None, None),
+    ]
+
+
+def test_long_dataset_codes_do_not_share_an_upload_folder(warehouse, extract_of):
+    extract, run = extract_of({f"{'中' * 30}{end}-a.xlsx": [sheet(row("nobody"))] for end in "12"}), Run("1")
+    route_workbooks(warehouse, run, extract.filings, extract.register)
+    rework(warehouse, run, extract.filings.sheet_rows)
+    assert len({Path(file).parent for file in warehouse.upload.read().inputFiles()}) == 2
 
 
 def test_stored_files_keep_sheets_and_rows_in_order(spark, warehouse, sample_extract):
     extract = Extract(spark, sample_extract)
     validate_and_stage(warehouse, Run("1"), extract.filings, extract.register)
-    for table in (warehouse.error_reports, warehouse.stage):
+    for table in (warehouse.error_reports, warehouse.stage.tables):
         files = list(Path(table.path).rglob("*.parquet"))
         assert len(files) > 1
         for file in files:
@@ -227,7 +323,7 @@ def test_a_run_that_stopped_while_staging_must_be_finished_first(warehouse, extr
     for run_id in ("1", "2"):
         route_workbooks(warehouse, Run(run_id), extract.filings, extract.register)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="lost the cluster"):
-        patch.setattr(stage_tables.Stage, "append", Mock(side_effect=OSError("lost the cluster")))
+        patch.setattr(Stage, "append", Mock(side_effect=OSError("lost the cluster")))
         stage(warehouse, Run("1"), extract.filings.sheet_rows)
     with pytest.raises(RuntimeError, match="run 1 stopped"):
         stage(warehouse, Run("2"), extract.filings.sheet_rows)
