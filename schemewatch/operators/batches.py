@@ -83,6 +83,10 @@ def standing_rows(rows: DataFrame) -> DataFrame:
     return compared.where(f"newest_load IS NULL OR newest_load = {LOADED}").drop("newest_load")
 
 
-def rows_of_batches(rows: DataFrame, batches: DataFrame) -> DataFrame:
-    """The staged rows of chosen batches, which are named by entity, period and load time, with the batches' columns."""
-    return lookup_join(rows, batches, SLICE_KEY, piece_by_serial("row_id"))
+def rows_of_batches(rows: DataFrame, batches: DataFrame, grain: Grain = Grain.MONTH) -> DataFrame:
+    """The staged rows of chosen batches, which are named by entity, period and load time, with the batches' columns.
+
+    Each row has its period at the given grain as its label, and its own as filed_label.
+    """
+    labelled = rows.withColumns({"filed_label": F.col(LABEL), LABEL: grain.label()})
+    return lookup_join(labelled, batches, SLICE_KEY, piece_by_serial("row_id"))

@@ -10,8 +10,9 @@ from schemewatch.operators.frames import run_together
 from schemewatch.plans.calculate import calculate
 from schemewatch.plans.intake import copied_register, copy_register, load_rules, take_in
 from schemewatch.plans.publish import publish_calculations, published_facts
-from schemewatch.plans.setup import create_tables, load_business_dimensions
+from schemewatch.plans.setup import create_tables, load_business_dimensions, seeding_steps
 from schemewatch.plans.stage import validate_and_stage
+from schemewatch.plans.trace import trace
 from schemewatch.plans.validate import DEFAULTS, ValidationOptions
 from schemewatch.scoring.indicator import Indicator
 from schemewatch.sources.inbox import Inbox
@@ -29,8 +30,9 @@ def run_all(
     declarations: Declarations | None = None,
     indicators: Sequence[Indicator] | None = None,
     label: LoadLabel = "Valid",
+    traced: bool = False,
 ) -> DataFrame:
-    """Take in, validate, stage, score and publish, and return the mart's facts.
+    """Take in, validate, stage, score and publish, and return the mart's facts. If `traced`, keep the lineage too.
 
     Jobs that do not depend on each other run side by side. After a stop at any point, calling this again with the
     same run id completes the run and gives the same mart.
@@ -46,12 +48,12 @@ def run_all(
     )
     filings, register = warehouse.filings(run), copied_register(warehouse, run)
     fill_stage = partial(validate_and_stage, warehouse, run, filings, register, options, declarations)
-
-    def prepare_business_layer() -> None:
-        create_tables(warehouse, run)
-        load_business_dimensions(warehouse, run, register)
-
-    run_together(spark, [fill_stage, prepare_business_layer])
-    calculate(warehouse, run, warehouse.scoring_inputs(register), indicators)
-    publish_calculations(warehouse, run, register, label)
+    dimensions = partial(load_business_dimensions, warehouse, run, register)
+    seeding = (step for layer in (warehouse.business, warehouse.mart) for step in seeding_steps(layer.model, run))
+    run_together(spark, [fill_stage, dimensions, *seeding])
+    inputs = warehouse.scoring_inputs(register)
+    calculate(warehouse, run, inputs, indicators)
+    tracing = [partial(trace, warehouse, run, inputs, indicators)] if traced else []
+    run_together(spark, [partial(publish_calculations, warehouse, run, register, label), *tracing])
+    create_tables(warehouse, run)
     return published_facts(warehouse)

@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 from schemewatch.functions.periods import LABEL, YEAR
 from schemewatch.operators.frames import as_struct, run_together, union_all
 from schemewatch.operators.ranking import highest
-from schemewatch.plans import calculate, intake, publish, setup
+from schemewatch.plans import calculate, intake, publish, setup, trace
 from schemewatch.plans.end_to_end import run_all
 from schemewatch.plans.stage import stage, validate_and_stage
-from schemewatch.plans.validate import rework, route_workbooks, validate
+from schemewatch.plans.validate import explain_rejections, return_rejects, rework, route_workbooks, validate
 from schemewatch.register import APPOINTMENT_SCHEMA
 from schemewatch.scoring.assessment import Assessment, standard_indicators
+from schemewatch.scoring.deciding import DETAILS
 from schemewatch.scoring.queries import REPORTING_PERIOD
 from schemewatch.sources.extract import Extract
 from schemewatch.sources.register_tables import unstacked
+from schemewatch.storage.schemas import LINEAGE
+from schemewatch.validation.returning import read_back
 from schemewatch.warehouse import Run, Warehouse
 
 
@@ -71,6 +74,16 @@ def rework_invalid_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.upload.read().select("submission_id", "row_no", "dataset_code", "null_values", "added_columns")
 
 
+def return_rejected_workbooks(spark: SparkSession, data_dir: str, file_pattern: str | None = None) -> DataFrame:
+    """Each rejected workbook with its reason, and what the CSV file for each of its failing sheets holds."""
+    extract, run = Extract(spark, data_dir), Run("1")
+    warehouse = _warehouse_with_rules(extract)
+    route_workbooks(warehouse, run, extract.filings, extract.register)
+    explain_rejections(warehouse, run, extract.filings.sheet_rows, extract.register)
+    return_rejects(warehouse, run, file_pattern)
+    return read_back(warehouse.returned.read(), warehouse.outbox(run)).drop("file_path")
+
+
 def replicate_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stage's copies of the register after runs 1 and 2 and a restart of run 2."""
     warehouse, tables = Warehouse.scratch(spark), unstacked(Extract(spark, data_dir).register)
@@ -112,6 +125,24 @@ def indicator_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return calculate.record_outcomes(warehouse, calculation, assessment).drop("calculation_id", "subject", "figures")
 
 
+def calculation_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged rows that a new calculation rests on, as copied under its id, with the indicators that use each."""
+    warehouse, extract, run = Warehouse.scratch(spark), Extract(spark, data_dir), Run("1")
+    indicators = standard_indicators(REPORTING_PERIOD)
+    calculate.calculate(warehouse, run, extract, indicators, archive=extract.history)
+    trace.record_lineage(warehouse, trace.finished_calculation(warehouse, run), extract, indicators)
+    copies = warehouse.business.lineage.read_all(LINEAGE)
+    return copies.select("calculation_id", "dataset", "row_id", "entity_id", "indicator_ids")
+
+
+def deciding_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What decided each score of indicators 9, 18, 19 and 20, as added to the evidence table."""
+    warehouse = Warehouse.scratch(spark)
+    calculation = calculate.open_calculation(warehouse, Run("1"))
+    decided = trace.record_deciding_inputs(warehouse, calculation, Extract(spark, data_dir))
+    return decided.select("entity_id", "indicator_id", YEAR, LABEL, "score", *DETAILS)
+
+
 def publish_datamart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart's facts after publishing the history without its newest calculation, and then all of it."""
     warehouse, extract = Warehouse.scratch(spark), Extract(spark, data_dir)

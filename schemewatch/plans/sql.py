@@ -1,9 +1,9 @@
 """What the jobs store, stated for DuckDB."""
 
-from schemewatch.functions.sql import PERIOD_KEY, codes
+from schemewatch.functions.sql import MONTHS, PERIOD_KEY, SCHEMES, codes, month, quarter, standing
 from schemewatch.mart.sql import CATALOGUE
 from schemewatch.scoring import sql as scoring
-from schemewatch.validation.sql import ENVELOPE, GATE, MANDATORY_RULES
+from schemewatch.validation.sql import ENTITY_ERROR_REPORT, ENVELOPE, GATE, MANDATORY_RULES, MISSING_FIELD_REPORT
 
 STORED_RULES = f"SELECT line_no, dataset_code, field_name, error_code FROM ({MANDATORY_RULES})"
 
@@ -41,6 +41,40 @@ FROM (SELECT *, coalesce(fields, {ENVELOPE}) AS wanted FROM first_sheets LEFT JO
 JOIN sheet_rows USING (submission_id, sheet_no)
 """
 
+RETURNED_SHEETS = f"""
+WITH {GATE},
+entity_faults AS (
+    SELECT submission_id, arg_min(
+        CASE WHEN distinct_ids > 1 THEN 'MIXED_ENTITY' WHEN entity_id IS NULL THEN 'NO_ENTITY'
+             WHEN entity_kind IS NULL THEN 'UNKNOWN_ENTITY' ELSE 'INACTIVE_PROVIDER' END, sheet_no) AS entity_fault
+    FROM entity_checks WHERE NOT passed GROUP BY ALL
+),
+failing AS (
+    SELECT submission_id, sheet_no, 'fields' AS verdict FROM field_checks WHERE NOT passed
+    UNION ALL SELECT submission_id, sheet_no, 'entity' FROM entity_checks WHERE NOT passed
+),
+reported AS (
+    SELECT submission_id, sheet_no, verdict, count(*) AS lines,
+           count(*) FILTER (error_code NOT IN ('NO_ERROR::0', 'COMMON:NE')) AS errors
+    FROM (
+        SELECT submission_id, sheet_no, 'fields' AS verdict, error_code FROM ({MISSING_FIELD_REPORT})
+        UNION ALL SELECT submission_id, sheet_no, 'entity', error_code FROM ({ENTITY_ERROR_REPORT})
+    ) GROUP BY ALL
+),
+files AS (
+    SELECT submission_id, sheet_no, verdict, sheet_name || '_ERROR' AS report_sheet,
+           headers || ['ERROR_CODE', 'ERROR_DESCRIPTION'] AS headers,
+           coalesce(lines, 0) AS report_rows, coalesce(errors, 0) AS error_rows
+    FROM failing JOIN dataset_sheets USING (submission_id, sheet_no)
+    LEFT JOIN reported USING (submission_id, sheet_no, verdict)
+)
+SELECT submission_id, coalesce(sheet_no, 0) AS sheet_no, area, routed_name,
+       CASE verdict WHEN 'fields' THEN 'MISSING_FIELDS' WHEN 'entity' THEN entity_fault ELSE status END AS reason,
+       report_sheet, headers, report_rows, error_rows
+FROM gate LEFT JOIN entity_faults USING (submission_id) LEFT JOIN files USING (submission_id, verdict)
+WHERE status != 'VALID'
+"""
+
 REGISTER_COPIES = """
 SELECT unnest([1, 2]) AS run_id, * FROM (
     SELECT 'schemes_' || entity_kind AS table_name, entity_key, entity_code, entity_name, scheme_type_key, tier_type
@@ -107,3 +141,71 @@ SELECT * FROM (
 )
 WHERE calculation_id IS NOT NULL
 """
+
+# The dataset of each indicator's slice, and of each statistic's value, by number.
+_SLICED = {
+    "0201": [18], "0204": [20, 21], "0205": [22], "0301": [8, 10, 12, 14], "0302": [11, 13, 15], "0303": [9, 16],
+    "0402": [23], "0403": [23], "0404": [1], "0405": [19], "0406": [17], "0503": [24], "0504": [25],
+    "0601": [2, 4, 5, 6, 7, 29], "0602": [3], "0604": [28], "0605": [27],
+}
+_SUMMED = {
+    "0201": [29], "0202": range(14, 22), "0203": [26, 27, 28, 37], "0204": [5], "0205": [38], "0208": [2, 6, 7, 8, 9],
+    "0301": [1, 23, 24, 25, *range(30, 37)], "0404": [3, 22], "0405": [4, 39],
+}
+
+
+def _pairs(numbers_by_dataset: dict) -> str:
+    return ", ".join(f"({number}, '{code}')" for code, numbers in numbers_by_dataset.items() for number in numbers)
+
+
+_SHARED = f"row_id, time_added_to_db, {PERIOD_KEY}"
+_NEWEST = "time_added_to_db = max(time_added_to_db) OVER (PARTITION BY indicator_id, entity_id, dataset)"
+_FIRST_OF_NEWEST = """row_number() OVER (
+    PARTITION BY indicator_id, entity_id, dataset ORDER BY time_added_to_db DESC, row_id) = 1"""
+_FIRST_MONTH = f"{MONTHS}[3 * try_cast(right(label, 1) AS INT) - 2]"
+
+ROWS_BEHIND_RESULTS = f"""
+WITH results AS MATERIALIZED (
+    SELECT calculation_id, entity_id, indicator_id, result_kind != 'statistic' AS is_score,
+           right(indicator_id, 2)::INT AS n, referenceperiodyear AS year, referenceperiod AS label
+    FROM ({CALCULATION_RESULTS})
+),
+pairs AS MATERIALIZED (
+    FROM results JOIN (
+        SELECT dataset, {_SHARED} FROM other_returns UNION ALL SELECT '0302', {_SHARED} FROM holdings
+        UNION ALL SELECT '0404', {_SHARED} FROM contributions UNION ALL SELECT '0405', {_SHARED} FROM accrued_benefits
+        UNION ALL SELECT '0601', {_SHARED} FROM complaints
+    ) USING (entity_id)
+),
+scored_year AS (FROM pairs WHERE is_score AND referenceperiodyear = year),
+uses AS (
+    FROM pairs WHERE NOT is_score AND (n, dataset) IN ({_pairs(_SUMMED)})
+        AND referenceperiodyear = year AND referenceperiod = label
+    UNION ALL
+    FROM scored_year WHERE (n, dataset) IN ({_pairs(_SLICED)}) AND CASE
+        WHEN n IN (23, 25) THEN true WHEN n IN (2, 3, 4, 5, 6, 7, 9, 18, 21, 22) THEN {quarter()} = label
+        ELSE referenceperiod = label END
+    QUALIFY if(n = 25, {_FIRST_OF_NEWEST}, {_NEWEST})
+    UNION ALL
+    FROM scored_year
+    WHERE (n, dataset) IN ((2, '0403'), (8, '0603'), (11, '0301'), (13, '0205'), (22, '0301'), (29, '0403'))
+        AND referenceperiod = if(n IN (2, 22), {_FIRST_MONTH}, label)
+    QUALIFY n IN (2, 13) OR if(n = 29, {_NEWEST}, {_FIRST_OF_NEWEST})
+    UNION ALL
+    FROM pairs WHERE is_score AND (n, dataset) IN ((17, '0406'), (19, '0405'))
+        AND referenceperiodyear::HUGEINT * 12 + {month()} = year::HUGEINT * 12 + {month("label")} - 1
+    QUALIFY {_NEWEST}
+    UNION ALL
+    FROM pairs WHERE is_score AND n = 21 AND dataset IN ('0401', '0402')
+    UNION ALL BY NAME
+    SELECT calculation_id, indicator_id, '0301' AS dataset, p.row_id, p.entity_id
+    FROM (
+        SELECT *, unnest([custodian_id, fund_manager_id]) AS provider FROM results JOIN {SCHEMES} USING (entity_id)
+        WHERE is_score AND n = 14
+    ) s JOIN {standing("0301")} p ON p.entity_id = provider AND referenceperiodyear = year AND referenceperiod = label
+        AND coalesce(for_scheme, s.entity_id) = s.entity_id
+    QUALIFY p.row_id = min(p.row_id) OVER (PARTITION BY s.entity_id, provider)
+)
+SELECT calculation_id, dataset, row_id, entity_id, list_sort(list(DISTINCT indicator_id)) AS indicator_ids
+FROM uses GROUP BY ALL
+"""

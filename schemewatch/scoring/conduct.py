@@ -7,9 +7,10 @@ from schemewatch import datasets
 from schemewatch.functions.bands import Ratio, at_most, banded, below, exactly, none_allowed
 from schemewatch.functions.parsing import read_date
 from schemewatch.functions.periods import Grain, first_month_of, month_of_quarter
-from schemewatch.operators.batches import SLICE_KEY, summarise
+from schemewatch.operators.batches import SLICE_KEY, rows_of_batches
 from schemewatch.scoring.indicator import Indicator, Related
 from schemewatch.scoring.inputs import Inputs
+from schemewatch.storage.scratch import checkpoint
 
 
 def _complaint_of(kind: str) -> Column:
@@ -118,9 +119,10 @@ def retiree_communication() -> Indicator:
 
 def _with_carried_over(slices: DataFrame, inputs: Inputs) -> DataFrame:
     """Counting each case's lines per month replaces a self-join, which a much-repeated number would blow up."""
-    month = month_of_quarter()
-    lines = {f"month_{number}": F.count_if(month == number) for number in (1, 2, 3)}
-    cases = summarise(inputs.returns(datasets.COMPLAINTS), lines, Grain.QUARTER, by=["complaint_no"])
+    slices = checkpoint(slices)
+    rows = rows_of_batches(inputs.returns(datasets.COMPLAINTS), slices.select(SLICE_KEY), Grain.QUARTER)
+    lines = (F.count_if(month_of_quarter("filed_label") == number).alias(f"month_{number}") for number in (1, 2, 3))
+    cases = rows.groupBy(*SLICE_KEY, "complaint_no").agg(*lines)
     carried = F.expr("sum(if(month_2 > 0, month_1, 0) + if(month_3 > 0, month_2, 0)) AS carried_over")
     return slices.join(cases.groupBy(SLICE_KEY).agg(carried), SLICE_KEY, "left")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from schemewatch.catalogue import kri_id
 from schemewatch.functions.periods import LABEL, YEAR, Grain
-from schemewatch.operators.batches import ENTITY, PERIOD_KEY, current, has_period, per_period, standing
+from schemewatch.operators.batches import ENTITY, PERIOD_KEY, current, first_loaded, has_period, per_period, standing
 from schemewatch.operators.frames import union_all
 from schemewatch.register import SCHEME
 from schemewatch.scoring.inputs import Inputs, Summaries, Summary, summarise_all
@@ -21,11 +21,13 @@ class Related(Summary):
 
     Every sheet has a load time of its own, so they are matched by period: the slice's own, unless `year` or `label`
     derives another from it. They come from the standing rows, or with `all_batches` are added up over every batch.
+    `first_row_only` tells lineage that the measures read just the first standing row.
     """
 
     year: Column | None = None
     label: Column | None = None
     all_batches: bool = False
+    first_row_only: bool = False
 
     def attach_to(self, slices: DataFrame, summaries: DataFrame) -> DataFrame:
         if self.all_batches:
@@ -43,6 +45,9 @@ class Indicator:
     `lookup`, a function that adds any other columns to the slices without dropping one. `metric` and `score` are
     expressions over the figures; a null score means that the slice cannot be scored, for the reason in
     `unscorable`. Use `dataclasses.replace` to try other thresholds.
+
+    Lineage takes a score to rest on its whole slice, or with `first_row_only` on its first row. Of the rows that a
+    lookup reads, it needs to be told the datasets that it `consults` in full, or a function for the rows `looked_up`.
     """
 
     number: int
@@ -55,6 +60,10 @@ class Indicator:
     metric: Column
     score: Column
     unscorable: str = "a figure that the score needs is missing"
+    scores_non_filers: bool = False
+    first_row_only: bool = False
+    consults: Sequence[str] = ()
+    looked_up: Callable[[DataFrame, Inputs], DataFrame] | None = None
 
     @property
     def id(self) -> str:
@@ -71,6 +80,11 @@ def attach(slices: DataFrame, figures: DataFrame, year: Column | None = None, la
     return slices.withColumns(wanted).join(offered, [ENTITY, *wanted], "left").drop(*wanted)
 
 
+def first_standing(dataset: str, name: str, label: Column | None = None) -> Related:
+    """One field of the first standing row of another dataset."""
+    return Related(dataset, {name: first_loaded(name)}, label=label, first_row_only=True)
+
+
 def _outcome(indicator: Indicator, *details: Column) -> Column:
     metric, score = indicator.metric.cast("double"), F.when(has_period(), indicator.score)
     return F.struct(F.lit(indicator.id).alias("indicator_id"), metric.alias("metric"), score.alias("score"), *details)
@@ -132,15 +146,19 @@ def families_of(indicators: Iterable[Indicator]) -> list[Family]:
     return [Family(members) for members in alike.values()]
 
 
-def current_scores(inputs: Inputs, indicator: Indicator) -> DataFrame:
-    """One indicator's period, metric and score for each registered entity that can be scored."""
+def scored_slices(inputs: Inputs, indicator: Indicator) -> DataFrame:
+    """The current slice of each registered entity that can be scored, with its figures, metric and score."""
     family = Family([indicator])
     slices, _ = family.slices(inputs, summarise_all(inputs, family.requests))
-    outcome = indicator.metric.alias("metric"), indicator.score.alias("score")
-    scored = slices.where(has_period()).select(*PERIOD_KEY, *outcome)
+    scored = slices.where(has_period()).withColumns({"metric": indicator.metric, "score": indicator.score})
     return scored.where("score IS NOT NULL").join(inputs.register.codes(indicator.subject), ENTITY)
 
 
+def current_scores(inputs: Inputs, indicator: Indicator) -> DataFrame:
+    """One indicator's period, metric and score for each registered entity that can be scored."""
+    return scored_slices(inputs, indicator).select(*PERIOD_KEY, "metric", "score")
+
+
 def score_history(inputs: Inputs, indicators: Iterable[Indicator]) -> DataFrame:
     """The scores of registered entities for every period on file, each from the period's standing rows."""
     families = families_of(indicators)

@@ -7,6 +7,7 @@ from functools import partial
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from schemewatch.functions.periods import Grain
 from schemewatch.operators.batches import SLICE_KEY, summarise
@@ -14,6 +15,9 @@ from schemewatch.operators.frames import run_together
 from schemewatch.register import Register
 from schemewatch.storage.scratch import checkpoint
 
+# Datasets that share a table share a pass over it, as long as its aggregation stays this narrow.
+_MEASURES_PER_PASS = 16
+
 
 class Inputs(Protocol):
     """An extract, or the stage of a warehouse."""
@@ -24,6 +28,12 @@ class Inputs(Protocol):
     def returns(self, dataset: str) -> DataFrame:
         """The staged rows of a dataset, under `datasets.returns_schema`."""
 
+    def table_of(self, dataset: str) -> str | None:
+        """The table that holds a dataset, perhaps with others. None if nothing is staged for it."""
+
+    def stacked(self, codes: Sequence[str]) -> DataFrame:
+        """The rows of several datasets, with `dataset` and the fields of all of them."""
+
 
 @dataclass(frozen=True, eq=False)
 class Summary:
@@ -38,26 +48,40 @@ Summaries = Mapping[Summary, DataFrame]
 
 
 def _in_one_pass(inputs: Inputs, requests: Sequence[Summary]) -> dict[Summary, DataFrame]:
-    rows, grain = inputs.returns(requests[0].dataset), requests[0].grain
+    grain = requests[0].grain
     if len(requests) == 1:
-        return {requests[0]: summarise(rows, requests[0].measures, grain)}
+        return {requests[0]: summarise(inputs.returns(requests[0].dataset), requests[0].measures, grain)}
     prefixes = {request: f"request_{number}_" for number, request in enumerate(requests)}
     measures = {prefixes[request] + name: measure for request in requests for name, measure in request.measures.items()}
-    shared = checkpoint(summarise(rows, measures, grain))
-    keys = [*SLICE_KEY, "last_row_id"]
-    return {
-        request: shared.selectExpr(*keys, *(f"{prefix}{name} AS {name}" for name in request.measures))
-        for request, prefix in prefixes.items()
-    }
+    rows = inputs.stacked(sorted({request.dataset for request in requests}))
+    shared = checkpoint(summarise(rows, measures, grain, by=["dataset"]))
+
+    def answer(request: Summary) -> DataFrame:
+        own = (f"{prefixes[request]}{name} AS {name}" for name in request.measures)
+        return shared.where(F.col("dataset") == request.dataset).selectExpr(*SLICE_KEY, "last_row_id", *own)
+
+    return {request: answer(request) for request in requests}
+
+
+def _passes(inputs: Inputs, requests: Iterable[Summary]) -> list[list[Summary]]:
+    alike, by_table = defaultdict(list), defaultdict(list)
+    for request in requests:
+        alike[request.dataset, request.grain].append(request)
+    for (dataset, grain), group in alike.items():
+        planned = by_table[inputs.table_of(dataset) or dataset, grain]
+        for others in planned:
+            if sum(len(request.measures) for request in others + group) <= _MEASURES_PER_PASS:
+                others += group
+                break
+        else:
+            planned.append(group)
+    return [group for planned in by_table.values() for group in planned]
 
 
 def summarise_all(inputs: Inputs, requests: Iterable[Summary]) -> Summaries:
-    """Answer the requests with one aggregation per dataset and grain, since Catalyst does not merge separate ones.
+    """Answer the requests with at most one aggregation per dataset and grain, since Catalyst merges none.
 
     An aggregation that serves several requests is computed at once; the others stay lazy.
     """
-    alike = defaultdict(list)
-    for request in requests:
-        alike[request.dataset, request.grain].append(request)
-    answers = run_together(inputs.spark, (partial(_in_one_pass, inputs, group) for group in alike.values()))
+    answers = run_together(inputs.spark, (partial(_in_one_pass, inputs, group) for group in _passes(inputs, requests)))
     return {request: summaries for answer in answers for request, summaries in answer.items()}

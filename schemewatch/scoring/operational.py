@@ -7,20 +7,17 @@ from schemewatch import datasets
 from schemewatch.functions.bands import Ratio, at_most, banded, exactly, how_many, none_allowed
 from schemewatch.functions.parsing import days_between
 from schemewatch.functions.periods import LABEL, MONTHS, YEAR, Grain, first_month_of, month_of_quarter, previous_month
-from schemewatch.operators.batches import (
-    ENTITY,
-    LOADED,
-    SLICE_KEY,
-    first_loaded,
-    per_period,
-    rows_of_batches,
-    summarise,
-)
+from schemewatch.operators.batches import ENTITY, LOADED, SLICE_KEY, first_loaded, per_period, rows_of_batches
+from schemewatch.operators.skew import lookup_join, piece_by_serial
 from schemewatch.register import TRUSTEE
-from schemewatch.scoring.indicator import Indicator, Related, attach
+from schemewatch.scoring.indicator import Indicator, Related, attach, first_standing
 from schemewatch.scoring.inputs import Inputs
+from schemewatch.storage.scratch import checkpoint
 
 ACCOUNT = ["card_no", "employer_enrolment_no"]
+TRANSFER_DATES = ("date_of_receipt", "date_of_allocation")
+PAYMENT_DATES = ("date_of_request", "date_of_payment")
+_KNOWN_PEOPLE = (datasets.NOMINEES, datasets.MEMBERS)
 
 
 def _month_before(dataset: str, **measures: Column) -> Related:
@@ -49,7 +46,7 @@ def transfer_delay() -> Indicator:
         number=18,
         dataset=datasets.TRANSFERS,
         grain=Grain.QUARTER,
-        measures={"longest_allocation_days": F.max(days_between("date_of_receipt", "date_of_allocation"))},
+        measures={"longest_allocation_days": F.max(days_between(*TRANSFER_DATES))},
         metric=days,
         score=banded(days, at_most(5, 1), otherwise=4),
         unscorable="no transfer has readable dates of receipt and allocation",
@@ -62,9 +59,10 @@ def account_lines(accrued_benefits: DataFrame) -> DataFrame:
     return lines.withColumn("account_total", F.expr("contribution_a + gain_b + withdrawal_c"))
 
 
-def _with_unmoved_accounts(slices: DataFrame, inputs: Inputs) -> DataFrame:
-    """Compare each slice with the standing batch of the month before, account by account.
+def unmoved_accounts(slices: DataFrame, inputs: Inputs) -> DataFrame:
+    """The accounts of each slice whose `total` is not 0 and is the same in the standing batch of the month before.
 
+    Each has its number of `lines` in the slice and the first one's row_id.
     Only those two batches' lines are shuffled, and by account, so a large scheme is shared by many tasks.
     """
     rows = inputs.returns(datasets.ACCRUED_BENEFITS)
@@ -79,10 +77,17 @@ def _with_unmoved_accounts(slices: DataFrame, inputs: Inputs) -> DataFrame:
         .groupBy(ENTITY, F.col("year").alias(YEAR), F.col("label").alias(LABEL), *ACCOUNT)
         .agg(
             F.expr("sum(account_total) FILTER (WHERE months_back = 1) AS before"),
-            F.expr("sum(account_total) FILTER (WHERE months_back = 0) AS after"),
+            F.expr("sum(account_total) FILTER (WHERE months_back = 0) AS total"),
+            F.expr("count_if(months_back = 0) AS lines"),
+            F.expr("min(row_id) FILTER (WHERE months_back = 0) AS row_id"),
         )
     )
-    unmoved = per_period(accounts, {"unmoved_accounts": F.expr("count_if(before = after AND after != 0)")})
+    return accounts.where("before = total AND total != 0")
+
+
+def _with_unmoved_accounts(slices: DataFrame, inputs: Inputs) -> DataFrame:
+    slices = checkpoint(slices)
+    unmoved = per_period(unmoved_accounts(slices, inputs), {"unmoved_accounts": F.count("*")})
     return attach(slices, unmoved).fillna(0, ["unmoved_accounts"])
 
 
@@ -106,7 +111,7 @@ def payment_delay() -> Indicator:
     return Indicator(
         number=20,
         dataset=datasets.WITHDRAWALS,
-        measures={"longest_payment_days": F.max(days_between("date_of_request", "date_of_payment"))},
+        measures={"longest_payment_days": F.max(days_between(*PAYMENT_DATES))},
         metric=days,
         score=banded(days, at_most(60, 1), otherwise=4),
         unscorable="no withdrawal has readable dates of request and payment",
@@ -114,12 +119,14 @@ def payment_delay() -> Indicator:
 
 
 def _with_unknown_beneficiaries(slices: DataFrame, inputs: Inputs) -> DataFrame:
-    payee = [ENTITY, "beneficiary_card_no"]
-    nominees = inputs.returns(datasets.NOMINEES).select(ENTITY, "card_no")
-    members = inputs.returns(datasets.MEMBERS).select(ENTITY, "id_number")
-    known = nominees.union(members).toDF(*payee).distinct()
-    payments = summarise(inputs.returns(datasets.WITHDRAWALS), {"payments": F.count("*")}, Grain.QUARTER, by=payee[1:])
-    unknown = payments.join(known, payee, "left_anti").groupBy(SLICE_KEY).agg(F.sum("payments").alias("unknown_payees"))
+    """Only the slices' payees are shuffled, and of all the members and nominees ever listed only those paid."""
+    slices, payee = checkpoint(slices), [ENTITY, "beneficiary_card_no"]
+    rows = rows_of_batches(inputs.returns(datasets.WITHDRAWALS), slices.select(SLICE_KEY), Grain.QUARTER)
+    payments = checkpoint(rows.groupBy(*SLICE_KEY, "beneficiary_card_no").count())
+    listed = inputs.stacked(_KNOWN_PEOPLE).select(ENTITY, F.coalesce("card_no", "id_number").alias(payee[1]), "row_id")
+    known = lookup_join(listed, payments.select(payee).distinct(), payee, piece_by_serial("row_id"), "left_semi")
+    unknown = payments.join(known.select(payee).distinct(), payee, "left_anti")
+    unknown = unknown.groupBy(SLICE_KEY).agg(F.sum("count").alias("unknown_payees"))
     return slices.join(unknown, SLICE_KEY, "left").fillna(0, ["unknown_payees"])
 
 
@@ -131,6 +138,7 @@ def unknown_beneficiaries() -> Indicator:
         dataset=datasets.WITHDRAWALS,
         grain=Grain.QUARTER,
         lookup=_with_unknown_beneficiaries,
+        consults=_KNOWN_PEOPLE,
         metric=payments,
         score=none_allowed(payments),
     )
@@ -144,7 +152,7 @@ def unclaimed_benefits() -> Indicator:
         dataset=datasets.UNCLAIMED_BENEFITS,
         grain=Grain.QUARTER,
         measures={"unclaimed_value": F.sum(F.when(month_of_quarter() == 1, F.col("current_value")))},
-        related=Related(datasets.PORTFOLIO, {"total_aum": first_loaded("total_aum")}, label=first_month_of()),
+        related=first_standing(datasets.PORTFOLIO, "total_aum", label=first_month_of()),
         metric=share.value,
         score=banded(share, at_most(0.01, 1), otherwise=4),
         unscorable="unclaimed benefits or non-zero total assets for the quarter's first month are missing",
@@ -194,6 +202,7 @@ def business_continuity() -> Indicator:
         grain=Grain.YEAR,
         subject=TRUSTEE,
         measures={answer: first_loaded(answer) for answer in datasets.FIELDS[datasets.CONTINUITY_PLANS]},
+        first_row_only=True,
         metric=points,
         score=banded(points, at_most(2, 1), at_most(3, 2), at_most(5, 3), otherwise=4),
     )

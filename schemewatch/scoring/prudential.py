@@ -11,11 +11,12 @@ from schemewatch import datasets
 from schemewatch.functions.bands import Ratio, at_most, banded, below, exactly, how_many, none_allowed
 from schemewatch.functions.parsing import days_between
 from schemewatch.functions.periods import LABEL, YEAR, Grain
-from schemewatch.operators.batches import ENTITY, first_loaded, per_period, standing_rows
-from schemewatch.operators.skew import piece_by_hash, spread_join
+from schemewatch.operators.batches import ENTITY, LOADED, PERIOD_KEY, first_loaded, per_period
+from schemewatch.operators.skew import lookup_join, piece_by_hash, piece_by_serial, spread_join, with_group_value
 from schemewatch.register import CUSTODIAN, FUND_MANAGER, SCHEME
-from schemewatch.scoring.indicator import Indicator, Related, attach
+from schemewatch.scoring.indicator import Indicator, Related, attach, first_standing
 from schemewatch.scoring.inputs import Inputs
+from schemewatch.storage.scratch import checkpoint
 
 # The largest share of assets that each asset class may take.
 ALLOCATION_CAPS = {
@@ -43,6 +44,8 @@ LIQUIDITY_THRESHOLDS = {2: Decimal("0.2"), 3: Decimal("0.5")}
 DAYS_PER_YEAR = 364
 DAYS_PER_MONTH = Decimal("30.33")
 
+_REPORTING_PROVIDERS = (CUSTODIAN, FUND_MANAGER)
+
 
 def benchmark_deviation() -> Indicator:
     """How far the net return lies from the market benchmark, in percent of the benchmark."""
@@ -52,7 +55,7 @@ def benchmark_deviation() -> Indicator:
         number=8,
         dataset=datasets.PORTFOLIO,
         measures={"net_return": first_loaded("net_return")},
-        related=Related(datasets.BENCHMARKS, {"benchmark_return": first_loaded("benchmark_return")}),
+        related=first_standing(datasets.BENCHMARKS, "benchmark_return"),
         metric=deviation.value,
         score=banded(deviation, below(30, 1), below(60, 2), below(80, 3), otherwise=4),
         unscorable="the net return or a non-zero benchmark for the period is missing",
@@ -66,7 +69,12 @@ def unit_price_change() -> Indicator:
         number=9,
         dataset=datasets.VALUATIONS,
         grain=Grain.QUARTER,
-        measures={"priced_valuations": F.count("unit_price"), "different_prices": F.count_distinct("unit_price")},
+        measures={
+            "priced_valuations": F.count("unit_price"),
+            "different_prices": F.count_distinct("unit_price"),
+            "lowest_price": F.min("unit_price"),
+            "highest_price": F.max("unit_price"),
+        },
         metric=prices,
         score=banded(prices, exactly(1, 1), otherwise=4),
         unscorable="fewer than two valuations have a unit price",
@@ -100,7 +108,7 @@ def impairment() -> Indicator:
         number=11,
         dataset=datasets.HOLDINGS,
         measures={"amount_impaired": F.sum("amount_impaired")},
-        related=Related(datasets.PORTFOLIO, {"total_aum": first_loaded("total_aum")}),
+        related=first_standing(datasets.PORTFOLIO, "total_aum"),
         metric=share.value,
         score=banded(share, below(0.1, 1), below(0.2, 2), below(0.3, 3), otherwise=4),
         unscorable="the impaired amounts or non-zero total assets for the period are missing",
@@ -148,35 +156,49 @@ def liquidity(thresholds: Mapping[int, Decimal] = LIQUIDITY_THRESHOLDS) -> Indic
     )
 
 
-def _with_provider_figures(slices: DataFrame, inputs: Inputs) -> DataFrame:
-    """Add custodian_aum and fund_manager_aum: each provider's first line that names the scheme or names none.
+def _provider_lines(periods: DataFrame, inputs: Inputs) -> DataFrame:
+    """For each scheme's period and `role`, the provider's first standing line that names the scheme or names none.
 
-    Each mandate asks for just those two lines, so a provider's many lines are never paired with its many schemes.
+    Only those providers' lines for those periods are shuffled. Each mandate asks for just its two candidates, so a
+    provider's many lines are never paired with its many schemes.
     """
-    roles = {f"{kind}_id": f"{kind}_aum" for kind in (CUSTODIAN, FUND_MANAGER)}
     schemes = inputs.register.with_providers(inputs.register.registered(SCHEME))
-    mandates = schemes.unpivot(ENTITY, list(roles), "role", "provider").where("provider IS NOT NULL")
+    mandates = schemes.unpivot(ENTITY, [f"{kind}_id" for kind in _REPORTING_PROVIDERS], "role", "provider").dropna()
+    wanted, filing = checkpoint(periods.select(PERIOD_KEY).join(mandates, ENTITY)), ["provider", YEAR, LABEL]
+    rows = inputs.returns(datasets.PORTFOLIO).withColumnRenamed(ENTITY, "provider")
+    rows = lookup_join(rows, wanted.select(filing).distinct(), filing, piece_by_serial("row_id"), "left_semi")
     # The scheme that a line names is wrapped in an array, in which a null equals a null.
-    wanted = mandates.selectExpr("*", "explode(array(array(entity_id), array(NULL))) AS names")
-    lines = (
-        standing_rows(inputs.returns(datasets.PORTFOLIO))
-        .groupBy(F.col(ENTITY).alias("provider"), F.array("for_scheme").alias("names"), YEAR, LABEL)
-        .agg(F.min("row_id").alias("row_id"), first_loaded("total_aum").alias("total_aum"))
-    )
-    reported = spread_join(wanted, lines, ["provider", "names"], piece_by_hash(ENTITY))
-    figures = {roles[role]: F.expr(f"min_by(total_aum, row_id) FILTER (WHERE role = '{role}')") for role in roles}
-    return attach(slices, per_period(reported, figures))
+    lines = rows.groupBy(*filing, LOADED, F.array("for_scheme").alias("names"))
+    lines = checkpoint(lines.agg(F.min("row_id").alias("row_id"), first_loaded("total_aum").alias("total_aum")))
+    compared = with_group_value(lines, filing, piece_by_hash("names"), "newest", F.max, LOADED)
+    standing = compared.where(f"newest = {LOADED}")
+    asked = wanted.selectExpr("*", "explode(array(array(entity_id), array(NULL))) AS names")
+    offered = spread_join(asked, standing, [*filing, "names"], piece_by_hash(ENTITY))
+    first = F.max(LOADED).alias(LOADED), F.min("row_id").alias("row_id"), first_loaded("total_aum").alias("total_aum")
+    return offered.groupBy(*PERIOD_KEY, "role", "provider").agg(*first)
+
+
+def _with_provider_figures(slices: DataFrame, inputs: Inputs) -> DataFrame:
+    slices = checkpoint(slices)
+    figures = {f"{kind}_aum": F.expr(f"max(if(role = '{kind}_id', total_aum, NULL))") for kind in _REPORTING_PROVIDERS}
+    return attach(slices, per_period(_provider_lines(slices, inputs), figures))
+
+
+def _provider_rows(scores: DataFrame, inputs: Inputs) -> DataFrame:
+    lines = _provider_lines(scores, inputs)
+    return lines.select(F.lit(datasets.PORTFOLIO).alias("dataset"), F.col("provider").alias(ENTITY), LOADED, "row_id")
 
 
 def aum_reconciliation() -> Indicator:
     """Providers, custodian and fund manager, that report other assets than the scheme does."""
     own = F.col("scheme_aum")
-    disagreeing = F.when(own.isNotNull(), how_many(F.col(f"{kind}_aum") != own for kind in (CUSTODIAN, FUND_MANAGER)))
+    disagreeing = F.when(own.isNotNull(), how_many(F.col(f"{kind}_aum") != own for kind in _REPORTING_PROVIDERS))
     return Indicator(
         number=14,
         dataset=datasets.PORTFOLIO,
         measures={"scheme_aum": first_loaded("total_aum")},
         lookup=_with_provider_figures,
+        looked_up=_provider_rows,
         metric=disagreeing,
         score=none_allowed(disagreeing),
         unscorable="the scheme's own total assets are missing",

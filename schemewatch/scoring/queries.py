@@ -141,8 +141,9 @@ def business_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trustee_financial_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Indicator 26, provisional: each trustee judged by the liabilities and late reports of its schemes."""
-    return governance.trustee_financial_health(Extract(spark, data_dir))
+    """Indicator 26: each trustee's capital, earnings, board and liquidity in its current balance sheet."""
+    extract = Extract(spark, data_dir)
+    return governance.trustee_financial_health(extract.table("trustee_balance_sheets"), extract.register)
 
 
 def report_submission(spark: SparkSession, data_dir: str) -> DataFrame:

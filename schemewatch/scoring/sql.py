@@ -486,3 +486,69 @@ JOIN appointments a ON a.is_active AND a.provider_key = t.entity_key
 JOIN register_entities s ON s.entity_kind = 'scheme' AND s.entity_key = a.scheme_key AND s.entity_code IS NOT NULL
 WHERE h.result_kind = 'trustee_kri'
 """
+
+TRUSTEE_HEALTH = f"""
+WITH sheets AS (
+    SELECT *, [capital < required_capital, income < expenses, independent_directors < 1,
+               current_assets < current_liabilities] AS fails
+    FROM (FROM trustee_balance_sheets QUALIFY {_IS_CURRENT})
+    QUALIFY row_id = min(row_id) OVER (PARTITION BY entity_id)
+),
+judged AS (
+    SELECT *, CASE WHEN row_id IS NULL THEN 'NO_RETURN'
+                   WHEN referenceperiodyear IS NULL OR referenceperiod IS NULL THEN 'NO_PERIOD'
+                   WHEN list_count(fails) = 0 THEN 'NO_FIGURES' END AS reason
+    FROM {codes("trustee")} t(entity_id) LEFT JOIN sheets USING (entity_id)
+)
+SELECT {PERIOD_KEY}, list_count(fails)::INT AS checks_made,
+       list_filter(['capital', 'earnings', 'governance', 'liquidity'], lambda name, i: fails[i]) AS failed_checks,
+       len(failed_checks)::INT AS metric, least(metric + 1, 4) AS score, reason
+FROM judged WHERE reason IS NULL
+UNION ALL BY NAME SELECT entity_id, reason FROM judged WHERE reason IS NOT NULL
+"""
+
+
+def _decided(number: int, scores: str, inputs: str, decides: str) -> str:
+    """`inputs` selects rows with a value, a card_no and two dates. The first that meets `decides` decides."""
+    deciding = ", ".join(
+        f"first({column} ORDER BY row_id) FILTER (decides) AS {name}"
+        for column, name in [("row_id", "deciding_row_id"), ("card", "card_no"), ("a", "start_date"), ("b", "end_date")]
+    )
+    return f"""
+    SELECT entity_id, 'KRI_ID_{number:04d}' AS indicator_id, referenceperiodyear, referenceperiod, score,
+           count(row_id) AS input_rows, min(x)::DECIMAL(38,6) AS low_value, max(x)::DECIMAL(38,6) AS high_value,
+           {deciding}
+    FROM ({scores}) LEFT JOIN (
+        SELECT entity_id, row_id, x, card, a, b, {decides} AS decides FROM ({inputs}) WHERE x IS NOT NULL
+    ) USING (entity_id) GROUP BY ALL"""
+
+
+def _delays(slice_rows: str, card: str, start: str, end: str) -> str:
+    return f"{slice_rows} SELECT *, {card} AS card, {date(start)} AS a, {date(end)} AS b, b - a AS x FROM slice"
+
+
+_NO_DATES = "NULL::DATE AS a, NULL::DATE AS b"
+_LONGEST = "x = max(x) OVER (PARTITION BY entity_id)"
+_TOTAL = "contribution_a + gain_b + withdrawal_c"
+_UNMOVED_LINES = f"""{_slice("0405")}
+    SELECT * FROM (
+        SELECT *, card_no AS card, {_NO_DATES},
+               sum({_TOTAL}) OVER (PARTITION BY entity_id, card_no, employer_enrolment_no) AS x
+        FROM slice WHERE {_TOTAL} IS NOT NULL
+    ) s WHERE x != 0 AND x = (
+        SELECT sum({_TOTAL}) FROM {standing("0405")} p
+        WHERE p.entity_id = s.entity_id AND p.card_no = s.card_no AND p.employer_enrolment_no = s.employer_enrolment_no
+          AND p.referenceperiodyear::HUGEINT * 12 + {month("p.referenceperiod")}
+            = s.referenceperiodyear::HUGEINT * 12 + {month("s.referenceperiod")} - 1)"""
+_PRICES = f"{_slice('0303', quarter())} SELECT *, unit_price AS x, NULL::VARCHAR AS card, {_NO_DATES} FROM slice"
+_TRANSFERS = _delays(_slice("0201", quarter()), "card_no", "date_of_receipt", "date_of_allocation")
+_PAYMENTS = _delays(_slice("0204"), "beneficiary_card_no", "date_of_request", "date_of_payment")
+
+DECIDING_INPUTS = " UNION ALL ".join(
+    [
+        _decided(9, UNIT_PRICE_CHANGE, _PRICES, "x != first(x) OVER (PARTITION BY entity_id ORDER BY row_id)"),
+        _decided(18, TRANSFER_DELAY, _TRANSFERS, _LONGEST),
+        _decided(19, UNCREDITED_RETURNS, _UNMOVED_LINES, "true"),
+        _decided(20, PAYMENT_DELAY, _PAYMENTS, _LONGEST),
+    ]
+)

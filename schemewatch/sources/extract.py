@@ -1,5 +1,7 @@
 """An extract: one folder that holds each input of the jobs as a Parquet table named `<table>.parquet`."""
 
+from collections import defaultdict
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +10,7 @@ from pyspark.sql.types import StringType, StructType
 
 from schemewatch import datasets
 from schemewatch.filings import SHEET_ROW_SCHEMA, SUBMISSION_SCHEMA, Filings
+from schemewatch.operators.frames import union_all
 from schemewatch.register import APPOINTMENT_SCHEMA, ENTITY_SCHEMA, Register
 from schemewatch.sources.inbox import TableInbox
 from schemewatch.storage.schemas import FIELD_RULES, RESULT_HISTORY
@@ -34,6 +37,7 @@ SCHEMAS: dict[str, StructType | str] = {
     **{table: datasets.returns_schema(code) for code, table in OWN_TABLES.items()},
     STACKED_TABLE: datasets.struct_of(_COMMON_FIELDS | {"dataset": StringType()} | _STRUCTS),
     "calculation_history": RESULT_HISTORY,
+    "trustee_balance_sheets": datasets.struct_of(_COMMON_FIELDS | datasets.BALANCE_SHEET_FIELDS),
 }
 
 
@@ -63,6 +67,22 @@ class Extract:
             return self.table(OWN_TABLES[dataset])
         return self._stacked.where(F.col("dataset") == dataset).select(*_COMMON_FIELDS, f"d{dataset}.*")
 
+    def table_of(self, dataset: str) -> str:
+        return OWN_TABLES.get(dataset, STACKED_TABLE)
+
+    def stacked(self, codes: Sequence[str]) -> DataFrame:
+        """The rows of several datasets, with `dataset` and the fields of all of them. Reads each table once."""
+        frames = [self.returns(code).withColumn("dataset", F.lit(code)) for code in codes if code in OWN_TABLES]
+        if together := [code for code in codes if code not in OWN_TABLES]:
+            sources = defaultdict(str)
+            for code in together:
+                for name in datasets.FIELDS[code]:
+                    sources[name] += f" WHEN '{code}' THEN d{code}.{name}"
+            fields = (f"CASE dataset{cases} END AS {name}" for name, cases in sources.items())
+            rows = self._stacked.where(F.col("dataset").isin(together))
+            frames.append(rows.selectExpr("dataset", *_COMMON_FIELDS, *fields))
+        return union_all(frames)
+
     def envelopes(self) -> DataFrame:
         """The columns that all datasets share, with `dataset`, for every staged row. Reads each table once."""
         rows = self._stacked.select("dataset", *_COMMON_FIELDS)

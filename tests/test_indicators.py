@@ -10,14 +10,19 @@ from pyspark.sql import functions as F
 
 from schemewatch import datasets as d
 from schemewatch.functions.bands import at_most, banded
-from schemewatch.scoring import conduct, queries
+from schemewatch.plans.calculate import open_calculation
+from schemewatch.plans.trace import record_deciding_inputs
+from schemewatch.scoring import conduct, governance, queries
 from schemewatch.scoring.indicator import current_scores, score_history
 from schemewatch.scoring.prudential import ALLOCATION_CAPS
 from schemewatch.sources.extract import Extract
+from schemewatch.warehouse import Run
 from tests.support import rows, write_extract
 
 ROW_IDS = count()
 NO_SCORE = None
+OWED = {"investment_receivables": 3, "total_aum": 100}
+INACCURACY = {"type_of_complaint": d.INACCURATE_INFORMATION}
 
 
 def line(dataset: str, label: str | None = "January", year: int | None = 2024, batch: int = 1, **fields) -> dict:
@@ -201,9 +206,9 @@ CASES = {
 }
 
 
-def extract_of(folder, lines_by_entity: dict[str, list[dict]], providers=(), appointments=()) -> str:
-    """Every entity is registered as a tier 2 scheme, with keys from 1, and as a trustee, with keys from 101."""
-    entities = [{"entity_key": 0, "entity_kind": "scheme_type", "tier_type": 2}, *providers]
+def extract_of(folder, lines_by_entity: dict[str, list[dict]], providers=(), appointments=(), tier: int = 2) -> str:
+    """Every entity is registered as a scheme, with keys from 1, and as a trustee, with keys from 101."""
+    entities = [{"entity_key": 0, "entity_kind": "scheme_type", "tier_type": tier}, *providers]
     returns = {}
     for key, (code, lines) in enumerate(lines_by_entity.items(), 1):
         entities.append({"entity_key": key, "entity_kind": "scheme", "entity_code": code, "scheme_type_key": 0})
@@ -231,19 +236,103 @@ def test_a_custodians_first_line_for_the_scheme_or_for_none_is_compared(spark, t
     assert dict(scores) == {"named": 1, "unnamed": 4, "alone": 1}
 
 
-def test_a_trustee_takes_the_worse_of_its_schemes_finances_and_reporting(spark, tmp_path):
-    def scheme(liabilities: int, status: int) -> list[dict]:
-        statement = line(d.NET_ASSETS, total_liabilities=liabilities, total_net_assets=100)
-        return [statement, line(d.REPORT_DELIVERY, submission_status=status)]
-
-    schemes = {"a": scheme(1, 0), "b": scheme(19, 0), "c": scheme(1, 2), "d": []}
-    extract = extract_of(tmp_path, schemes, appointments=[(1, 101), (1, 102), (2, 102), (1, 103), (3, 103), (4, 103)])
+def test_a_trustee_scores_a_point_per_failed_check_or_gets_a_reason(spark, tmp_path):
+    sound = {"capital": 5, "required_capital": 5, "income": 2, "expenses": 2, "independent_directors": 1}
+    failing = {"capital": 4, "income": 1, "independent_directors": 0, "current_assets": 1, "current_liabilities": 2}
+    sheets = {
+        "failing": [line("", **sound | failing), line("", **sound)],
+        "no figures": [line("", **sound), line("", batch=2)],
+        "no period": [line("", None, **sound)],
+        "no return": [],
+        "sound": [line("", **sound)],
+    }
+    extract = write_extract(
+        tmp_path,
+        trustee_balance_sheets=[row | {"entity_id": code} for code, lines in sheets.items() for row in lines],
+        register_entities=[{"entity_kind": "trustee", "entity_code": code} for code in sheets],
+    )
     assert rows(queries.trustee_financial_health(spark, extract)) == [
-        ("a", 1, 0.01, 0.0, 1, 1, 1),
-        ("b", 2, 0.1, 0.0, 4, 1, 4),
-        ("c", 3, 0.01, 0.5, 1, 3, 3),
-        ("d", 0, None, None, None, None, None),
+        ("failing", 2024, "January", 4, ["capital", "earnings", "governance", "liquidity"], 4, 4, None),
+        ("no figures", *[None] * 6, "NO_FIGURES"),
+        ("no period", *[None] * 6, "NO_PERIOD"),
+        ("no return", *[None] * 6, "NO_RETURN"),
+        ("sound", 2024, "January", 3, [], 0, 1, None),
+    ]
+    inputs, stricter = Extract(spark, extract), governance.HealthLimits(capital_cover=Decimal("1.1"))
+    judged = governance.trustee_financial_health(inputs.table("trustee_balance_sheets"), inputs.register, stricter)
+    assert rows(judged.where("entity_id = 'sound'"), "failed_checks", "score") == [(["capital"], 2)]
+
+
+@pytest.mark.parametrize(("tier", "scores"), [(1, []), (3, [("49", 1), ("50", 4)])])
+def test_liquidity_thresholds_go_by_tier(spark, tmp_path, tier, scores):
+    extract = extract_of(tmp_path, {str(value): maturing(value) for value in (49, 50)}, tier=tier)
+    assert rows(queries.liquidity(spark, extract), "entity_id", "score") == scores
+
+
+def test_statistics_that_borrow_a_period_count_or_average(spark, tmp_path):
+    lines = [line(d.HOLDINGS), line(d.PORTFOLIO, total_aum=10), line(d.NOMINEES, "March")]
+    lines += [line(d.PORTFOLIO, "May", batch=2, total_aum=7, net_return=value) for value in (1, 1, 0, None)]
+    lines += [line(d.UNCLAIMED_BENEFITS, label, current_value=value) for label, value in [("March", 5), ("April", 9)]]
+    lines += [line(d.TRANSFERS, card_no=card) for card in ("N1", "N1", None)]
+    extract = extract_of(tmp_path, {"S": lines})
+    found = queries.portfolio_statistics(spark, extract).union(queries.member_movement_statistics(spark, extract))
+    assert rows(found.dropna(), "indicator_id", "referenceperiod", "stat_value") == [
+        ("STAT_ID_0001", "January", 10),
+        ("STAT_ID_0025", "May", 28),
+        ("STAT_ID_0029", "January", 2),
+        ("STAT_ID_0030", "May", Decimal("0.666667")),
+        ("STAT_ID_0038", "March", 5),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("query", "indicator", "dataset", "bad", "good", "periods"),
+    [
+        (queries.backfill_complaint_scores, 5, d.COMPLAINTS, INACCURACY, {}, "Q1 Q2"),
+        (queries.backfill_portfolio_scores, 12, d.PORTFOLIO, OWED, OWED | {"total_aum": 500}, "January April"),
+        (queries.backfill_operational_scores, 21, d.WITHDRAWALS, {}, {"beneficiary_card_no": "N1"}, "Q1 Q2"),
+    ],
+    ids=["complaints", "portfolio", "operational"],
+)
+def test_a_backfill_follows_corrections(spark, tmp_path, query, indicator, dataset, bad, good, periods):
+    filed = [line(dataset, **bad), line(dataset, "April", batch=2, **bad), line(dataset, batch=3, **good)]
+    extract = extract_of(tmp_path, {"S": [*filed, line(d.NOMINEES, card_no="N1")]})
+    scores = query(spark, extract).where(F.col("indicator_id") == f"KRI_ID_{indicator:04d}")
+    assert dict(rows(scores, "referenceperiod", "score")) == dict(zip(periods.split(), (1, 4), strict=True))
+
+
+def test_a_month_that_anyone_filed_is_due_from_everyone(spark, tmp_path):
+    filed = {"prompt": [line(d.HOLDINGS), line(d.HOLDINGS, "March")], "sloppy": [line(d.HOLDINGS, "MARCH")]}
+    filed["sloppy"] += [line(d.HOLDINGS), line(d.PORTFOLIO, "Q1")]
+    gaps = queries.filing_gaps(spark, extract_of(tmp_path, filed, appointments=[(2, 101)]))
+    assert rows(gaps) == [("sloppy", d.HOLDINGS, 2024, "March", "prompt")]
+
+
+def test_the_deciding_inputs_are_stored_as_evidence(spark, tmp_path, warehouse):
+    prices = [line(d.VALUATIONS, unit_price=price) for price in (2, None, 2, 3, 1)]
+    paid = [("N1", "3/1/2024"), ("N2", "9/1/2024"), ("N3", "9/1/2024"), ("N4", "never")]
+    payments = [
+        line(d.WITHDRAWALS, beneficiary_card_no=card, date_of_request="1/1/2024", date_of_payment=day)
+        for card, day in paid
     ]
+    transfer = line(d.TRANSFERS, date_of_receipt="1/1/2024", date_of_allocation="7/1/2024")
+    account = {"card_no": "N5", "employer_enrolment_no": "E", "contribution_a": 4, "gain_b": 1, "withdrawal_c": 0}
+    accounts = [line(d.ACCRUED_BENEFITS, label, **account) for label in ("January", "February")]
+    inputs = Extract(spark, extract_of(tmp_path, {"S": [*prices, *payments, transfer, *accounts]}))
+    record_deciding_inputs(warehouse, open_calculation(warehouse, Run("1")), inputs)
+    lines = rows(warehouse.business.evidence.read(), "indicator_id", "label", "value")
+    evidence = {(int(indicator[-2:]), label): value for indicator, label, value in lines}
+    expected = {
+        (9, "input_rows"): "4",
+        (9, "low_value"): "1.000000",
+        (9, "deciding_row_id"): str(prices[3]["row_id"]),
+        (18, "end_date"): "2024-01-07",
+        (19, "card_no"): "N5",
+        (19, "high_value"): "5.000000",
+        (20, "input_rows"): "3",
+        (20, "card_no"): "N2",
+    }
+    assert {key: evidence.get(key) for key in expected} == expected
 
 
 def test_a_late_correction_sets_the_period_and_counts_twice_unless_asked_not_to(spark, tmp_path):

@@ -18,7 +18,9 @@ from schemewatch.scoring import sql as scoring_sql
 from schemewatch.scoring.inputs import Summary, summarise_all
 from schemewatch.sources.extract import Extract
 from schemewatch.validation import queries as validation
-from tests.support import assert_same_rows, plan_of, run_sql
+from schemewatch.validation.gate import gate
+from schemewatch.validation.mandatory import mandatory_rules
+from tests.support import assert_same_rows, plan_of, rows_read, run_sql
 
 
 def scans(plan: str) -> list[str]:
@@ -36,15 +38,32 @@ def test_requests_for_the_same_dataset_and_grain_share_one_pass(spark, sample_ex
     watched = Mock(wraps=extract, spark=spark)
     requests = [Summary(CONTRIBUTIONS, {"figure": total("contribution_amount")}) for total in (F.sum, F.max)]
     summaries = summarise_all(watched, requests)
-    watched.returns.assert_called_once_with(CONTRIBUTIONS)
+    watched.stacked.assert_called_once_with([CONTRIBUTIONS])
     for request in requests:
         assert not scans(plan_of(summaries[request]))
         assert_same_rows(summaries[request], summarise(extract.returns(CONTRIBUTIONS), request.measures))
 
 
-def test_statistics_share_one_scan_per_dataset(spark, sample_extract):
-    plan = plan_of(scoring.financial_statement_statistics(spark, sample_extract))
-    assert sum("EqualTo(dataset," in scan for scan in scans(plan)) == 2
+def test_a_calculation_reads_the_staged_rows_only_a_few_times(spark, sample_extract):
+    staged = Extract(spark, sample_extract).envelopes().count()
+    assert staged <= rows_read(spark, lambda: plans.calculation_run(spark, sample_extract)) <= 5 * staged
+
+
+def test_the_gate_scans_the_sheet_rows_twice_and_their_cells_once(spark, sample_extract, monkeypatch):
+    def recording(frame):
+        computed.append(plan_of(frame))
+        return checkpoint(frame)
+
+    extract, computed, checkpoint = Extract(spark, sample_extract), [], type(spark.range(0)).checkpoint
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", recording)
+    recording(gate(extract.filings, mandatory_rules(extract.table("field_rules")), extract.register))
+    of_rows = [scan for plan in computed for scan in scans(plan) if "row_no" in scan]
+    assert sorted("cells" in scan for scan in of_rows) == [False, True]
+
+
+def test_statistics_of_two_datasets_share_one_scan(spark, sample_extract):
+    once = sum(Extract(spark, sample_extract).table(name).count() for name in ("other_returns", "register_entities"))
+    assert 0 < rows_read(spark, lambda: scoring.financial_statement_statistics(spark, sample_extract).collect()) <= once
 
 
 @pytest.mark.parametrize(
@@ -79,6 +98,8 @@ def test_no_python_and_no_all_pairs_joins(spark, sample_extract, query):
     [
         (scoring.uncredited_returns, scoring_sql.UNCREDITED_RETURNS),
         (scoring.aum_reconciliation, scoring_sql.AUM_RECONCILIATION),
+        (scoring.unknown_beneficiaries, scoring_sql.UNKNOWN_BENEFICIARIES),
+        (analytics.reconcile_member_contributions, analytics_sql.RECONCILED_MEMBERS),
         (analytics.employer_late_remittances, analytics_sql.EMPLOYER_REMITTANCES),
         (analytics.contribution_restatements, analytics_sql.CONTRIBUTION_RESTATEMENTS),
         (plans.prevalidate_submissions, plans_sql.VALIDATED_WORKBOOKS),
