@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from schemewatch.functions.periods import Period
 from schemewatch.mart.star import LoadLabel
-from schemewatch.plans import calculate, end_to_end, intake, publish, setup, stage, validate
+from schemewatch.plans import calculate, end_to_end, intake, publish, setup, stage, trace, validate
 from schemewatch.scoring.assessment import standard_indicators
 from schemewatch.scoring.indicator import Indicator
 from schemewatch.session import get_session
@@ -17,7 +17,6 @@ from schemewatch.sources import register_tables
 from schemewatch.sources.inbox import FolderInbox
 from schemewatch.sources.spreadsheets import read_rules
 from schemewatch.staging.declarations import Declarations
-from schemewatch.staging.form_headers import form_headers
 from schemewatch.validation.reports import as_sheet
 from schemewatch.warehouse import Run, Warehouse
 
@@ -62,6 +61,14 @@ def _publishing_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--label", choices=get_args(LoadLabel), default="Valid", help="the label of the new facts")
 
 
+def _tracing_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--trace", action="store_true", help="run the trace job too")
+
+
+def _returning_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--file-pattern", help="send back only the files whose name matches this expression")
+
+
 def _report_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--submission", type=int, required=True, help="the submission_id from the validation log")
     parser.add_argument("--sheet", type=int, required=True, help="the tab's position, from 1")
@@ -83,7 +90,7 @@ def _validation(options: Options) -> validate.ValidationOptions:
 
 
 def _declarations(options: Options) -> Declarations:
-    return Declarations.of_datasets(form_headers(options.regulator))
+    return Declarations.of_official_forms(options.regulator)
 
 
 def _indicators(options: Options) -> list[Indicator] | None:
@@ -95,7 +102,7 @@ def _run_all(warehouse: Warehouse, run: Run, options: Options) -> None:
     spark = warehouse.spark
     sources = FolderInbox.scan(spark, options.inbox), _rules(spark, options), _register_tables(spark, options)
     settings = _validation(options), _declarations(options), _indicators(options), options.label
-    end_to_end.run_all(warehouse, run, *sources, *settings)
+    end_to_end.run_all(warehouse, run, *sources, *settings, traced=options.trace)
 
 
 def _load_rules(warehouse: Warehouse, run: Run, options: Options) -> None:
@@ -126,6 +133,11 @@ def _report(warehouse: Warehouse, run: Run, options: Options) -> None:
     warehouse.export(name).write(sheet, f"{options.submission}-{options.sheet}")
 
 
+def _return_rejects(warehouse: Warehouse, run: Run, options: Options) -> None:
+    """Write a CSV file for every failing sheet, and list all rejected workbooks with their reasons."""
+    validate.return_rejects(warehouse, run, options.file_pattern)
+
+
 def _rework(warehouse: Warehouse, run: Run, options: Options) -> None:
     """Prepare the run's invalid workbooks for correction."""
     validate.rework(warehouse, run, warehouse.filings(run).sheet_rows)
@@ -152,13 +164,18 @@ def _calculate(warehouse: Warehouse, run: Run, options: Options) -> None:
     calculate.calculate(warehouse, run, inputs, _indicators(options))
 
 
+def _trace(warehouse: Warehouse, run: Run, options: Options) -> None:
+    """Copy the staged rows behind the run's results, and record the rows that decided its scores."""
+    trace.trace(warehouse, run, warehouse.scoring_inputs(intake.copied_register(warehouse, run)))
+
+
 def _publish(warehouse: Warehouse, run: Run, options: Options) -> None:
     """Add the new calculations and register entries to the mart."""
     publish.publish_calculations(warehouse, run, intake.copied_register(warehouse, run), options.label)
 
 
 _SOURCES = (_inbox_options, _rules_options, _register_options)
-_SETTINGS = (_validation_options, _staging_options, _scoring_options, _publishing_options)
+_SETTINGS = (_validation_options, _staging_options, _scoring_options, _publishing_options, _tracing_options)
 
 JOBS: dict[str, tuple[Callable[[Warehouse, Run, Options], None], Sequence[Callable]]] = {
     "run-all": (_run_all, (*_SOURCES, *_SETTINGS)),
@@ -166,12 +183,14 @@ JOBS: dict[str, tuple[Callable[[Warehouse, Run, Options], None], Sequence[Callab
     "copy-register": (_copy_register, [_register_options]),
     "take-in": (_take_in, [_inbox_options]),
     "validate": (_validate, [_validation_options]),
+    "return-rejects": (_return_rejects, [_returning_options]),
     "report": (_report, [_report_options]),
     "rework": (_rework, []),
     "stage": (_stage, [_staging_options]),
     "create-tables": (_create_tables, []),
     "load-dimensions": (_load_dimensions, []),
     "calculate": (_calculate, [_scoring_options]),
+    "trace": (_trace, []),
     "publish": (_publish, [_publishing_options]),
 }
 

@@ -5,6 +5,7 @@ import re
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql.types import LongType, StringType
@@ -12,12 +13,16 @@ from pyspark.sql.types import LongType, StringType
 from schemewatch import cli, datasets
 from schemewatch.functions.cells import NULL_MARKERS
 from schemewatch.mart.latest import latest_scores
-from schemewatch.plans import queries, sql
+from schemewatch.plans import intake, queries, sql
 from schemewatch.plans.publish import published_facts
+from schemewatch.plans.trace import copied_rows
 from schemewatch.storage.tables import LoadFolders
 from schemewatch.warehouse import Warehouse
 from tests.support import in_order, rows, run_sql, write_extract
-from tests.xlsx import as_table, read_naively, workbook
+from tests.xlsx import Raw, as_table, read_naively, workbook
+
+ENVELOPE = ["ReportCode", "Entity_ID", "EntityName", "ReferencePeriodYear", "ReferencePeriod"]
+FILER = ["R", "S", "Scheme", 2024, "May"]
 
 
 def typed_naively(text: str | None, data_type):
@@ -74,13 +79,11 @@ def test_the_mart_holds_what_the_steps_give_one_by_one(spark, any_extract, tmp_p
 
 def contribution_return(receipt_date: str, amount: int, card: str | None = "N1") -> bytes:
     """A return under the headers of the supervisor's forms, with a valuation sheet beside the contributions."""
-    envelope = ["ReportCode", "Entity_ID", "EntityName", "ReferencePeriodYear", "ReferencePeriod"]
-    filer = ["R", "S", "Scheme", 2024, "May"]
     contributions = ["Ghana Card Number", "Contributions Receipt Date", "Contribution Amount"]
     return workbook(
         {
-            "Dataset_0404": [envelope + contributions, [*filer, card, receipt_date, amount]],
-            "Dataset_0303": [[*envelope, "PSA Fees"], [*filer, 0.004]],
+            "Dataset_0404": [ENVELOPE + contributions, [*FILER, card, receipt_date, amount]],
+            "Dataset_0303": [[*ENVELOPE, "PSA Fees"], [*FILER, Raw("><v>4.0000000000000001E-3</v>")]],
         }
     )
 
@@ -139,8 +142,12 @@ def test_jobs_run_one_by_one_and_a_correction_follows_in_the_next_run(spark, sit
     [line] = csv.DictReader(report.read_text().splitlines())
     assert (line["contribution amount"], line["ERROR_CODE"]) == ("5", "0::1")
 
+    job(site, "return-rejects", "a")
+    assert "0::1" in (site / "root/exports/returned/a/INVALID/2/sheet-1.csv").read_text()
+    job(site, "trace", "a")
+
     (site / "inbox/2024/corrected.xlsx").write_bytes(contribution_return("10/6/2024", 120))
-    run_all(site, "b", "--label", "Invalid", "--period", "2024", "July")
+    run_all(site, "b", "--label", "Invalid", "--period", "2024", "July", "--trace")
     assert facts(warehouse) == [
         *FIRST_FACTS,
         (2, "KRI_ID_0001", "May", 1),
@@ -154,18 +161,36 @@ def test_jobs_run_one_by_one_and_a_correction_follows_in_the_next_run(spark, sit
     assert rows(warehouse.master_log.read(["b"]), "submission_id", "file_name") == [(3, "corrected.xlsx")]
     assert ("KRI_ID_0001", -3) in rows(latest_scores(warehouse.business.latest_scores), "indicator_id", "score_change")
     assert ("latest_receipt_day", "10") in rows(warehouse.business.evidence.read(["b"]), "label", "value")
+    assert rows(copied_rows(warehouse, "0404"), "calculation_id", "contribution_amount", "indicator_ids") == [
+        (1, 100, ["KRI_ID_0001", "STAT_ID_0003", "STAT_ID_0022"]),
+        (2, 100, ["STAT_ID_0003", "STAT_ID_0022"]),
+        (2, 120, ["KRI_ID_0001", "STAT_ID_0003", "STAT_ID_0022"]),
+    ]
     warehouse.create_mart_views()
     sizes = {"risk_category": 6, "risk": 29, "impact_factor_values": 4, "scheme": 1}
     sizes |= {"stat_ki_sum": 2 * 2, "calculation_parameter_value": 2 * 29}
     assert {view: spark.table(view).count() for view in sizes} == sizes
 
 
+def test_mitigation_under_the_forms_headers_reaches_the_mart(spark, site):
+    forms = {
+        "Dataset_0601": {"Type of Complaint(s)": "Lack of communication"},
+        "Dataset_0606": {"KRI_ID_0004-Risk Management": 9, "KRI_ID_0004-Regulatory": 2},
+        "Dataset_0607": {"KRI_ID_0004-Onsite": 3},
+    }
+    sheets = {name: [[*ENVELOPE, *cells], [*FILER, *cells.values()]] for name, cells in forms.items()}
+    (site / "inbox/mitigation.xlsx").write_bytes(workbook(sheets))
+    run_all(site, "a")
+    published = published_facts(Warehouse(spark, site / "root")).where("indicator_id = 'KRI_ID_0004'")
+    assert rows(published, "referenceperiod", "regulatory_mitigation", "onsite_mitigation") == [("Q2", 2, 3)]
+
+
 class Stop(Exception):
     pass
 
 
 def test_a_run_that_is_stopped_again_and_again_ends_with_the_same_mart(spark, site, monkeypatch):
-    stops = ["intake/opened", "returns/Dataset_0303", "stage/ledger", "business/statistic", "mart/scheme_ri"]
+    stops = ["intake/opened", "stage/returns", "stage/ledger", "business/statistic", "mart/scheme_ri"]
     save = LoadFolders._save
 
     def stopping(table, writer, load):
@@ -186,7 +211,15 @@ def test_a_run_that_is_stopped_again_and_again_ends_with_the_same_mart(spark, si
     assert rows(warehouse.master_log.read(), "submission_id", "stage_code") == [(1, "VLD"), (2, "N.A")]
 
 
-@pytest.mark.parametrize("name", ["validate", "stage", "calculate"])
+def test_a_new_run_is_refused_while_another_has_files_in_hand(site, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(intake, "open_workbooks", Mock(side_effect=Stop))
+        job(site, "take-in", "a", "--inbox", f"{site}/inbox")
+    with pytest.raises(RuntimeError, match="run a has not staged"):
+        job(site, "take-in", "b", "--inbox", f"{site}/inbox")
+
+
+@pytest.mark.parametrize("name", ["validate", "return-rejects", "trace", "stage", "calculate"])
 def test_a_job_names_the_step_that_must_come_before_it(spark, tmp_path, name):
     with pytest.raises(LookupError, match="run a has not"):
         job(tmp_path, name, "a")
