@@ -6,14 +6,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from schemewatch.filings import Filings
+from schemewatch.filings import ROW_KEY, Filings
+from schemewatch.operators.skew import lookup_join, piece_by_serial
 from schemewatch.plans.stage import validate_and_stage
 from schemewatch.plans.validate import ValidationOptions
 from schemewatch.register import Register
 from schemewatch.staging.declarations import Declarations
+from schemewatch.storage.scratch import checkpoint
 from schemewatch.streaming import running
 from schemewatch.warehouse import Run, Warehouse
 
+_ROWS_PER_PAGE = 100
+_ID_BUCKETS = 512
+_IDS_NOT_WORTH_SKIPPING = 16
+
+
+def cluster_by_submission(sheet_rows: DataFrame, folder: str) -> None:
+    """Append rows to a Parquet table by submission and in small pages, so that `rows_of_arrivals` reads little."""
+    in_order = sheet_rows.orderBy(ROW_KEY).write.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
+    in_order.parquet(folder, mode="append")
+
+
+def _id_ranges(arrived: DataFrame) -> list[list[int]]:
+    """At most _ID_BUCKETS ranges that cover all ids. A stray old or new id widens none of them."""
+    first, last = arrived.agg(F.min("submission_id"), F.max("submission_id")).first()
+    bucket = F.width_bucket("submission_id", F.lit(first), F.lit(last), _ID_BUCKETS - 1)
+    buckets = arrived.groupBy(bucket).agg(F.array(F.min("submission_id"), F.max("submission_id")).alias("ids"))
+    ranges = []
+    for low, high in sorted(row.ids for row in buckets.collect()):
+        if ranges and low - ranges[-1][1] <= _IDS_NOT_WORTH_SKIPPING:
+            low = ranges.pop()[0]
+        ranges.append([low, high])
+    return ranges
+
+
+def _within(ranges: list[list[int]]) -> str:
+    """Halved rather than chained, since a deep expression would overflow the optimiser's stack."""
+    if len(ranges) > 1:
+        return f"({_within(ranges[::2])} OR {_within(ranges[1::2])})"
+    return "(submission_id >= {}L AND submission_id <= {}L)".format(*ranges[0]) if ranges else "false"
+
+
+def rows_of_arrivals(sheet_rows: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Exactly the rows of the arrived submissions, picked out once. Parquet skips the pages outside their id ranges."""
+    nearby = sheet_rows.where(_within(_id_ranges(arrived)))
+    ids = arrived.select("submission_id")
+    return checkpoint(lookup_join(nearby, ids, ["submission_id"], piece_by_serial("row_no"), "left_semi"))
+
 
 def follow_submissions(
     warehouse: Warehouse,
@@ -32,9 +71,7 @@ def follow_submissions(
 
     def process(arrived: DataFrame, batch_id: int) -> None:
         run = Run(f"ingest-{batch_id}")
-        # Ids rise over time, so their range lets Parquet skip the rows of nearly all other submissions.
-        first, last = arrived.agg(F.min("submission_id"), F.max("submission_id")).first()
-        rows = sheet_rows().where(F.col("submission_id").between(first, last))
+        rows = rows_of_arrivals(sheet_rows(), arrived)
         options = ValidationOptions(export_logs=False)
         validate_and_stage(warehouse, run, Filings(arrived, rows), register(), options, declarations)
 

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schemewatch.filings import SUBMISSION_SCHEMA
+from schemewatch.filings import SHEET_ROW_SCHEMA, SUBMISSION_SCHEMA
 from schemewatch.functions.periods import moment
 from schemewatch.plans.intake import load_rules
 from schemewatch.sources.extract import Extract
@@ -13,7 +13,7 @@ from schemewatch.staging.queries import SECOND_LOAD_FROM
 from schemewatch.storage.scratch import new_folder
 from schemewatch.streaming.complaint_scores import ComplaintScores
 from schemewatch.streaming.contribution_totals import ContributionTotals
-from schemewatch.streaming.ingest import follow_submissions, staged_contents
+from schemewatch.streaming.ingest import cluster_by_submission, follow_submissions, staged_contents
 from schemewatch.warehouse import Warehouse
 
 
@@ -21,12 +21,14 @@ def ingest_incremental(spark: SparkSession, data_dir: str, restart_at: datetime
     """Each distinct content that was staged when the submissions stream in with one stop and restart in between."""
     warehouse, extract = Warehouse.scratch(spark), Extract(spark, data_dir)
     load_rules(warehouse, extract.table("field_rules"))
-    landing = f"{warehouse.root}/intake/landing"
+    landing, row_store = f"{warehouse.root}/intake/landing", f"{warehouse.root}/intake/rows"
+    cluster_by_submission(extract.filings.sheet_rows, row_store)
+    sheet_rows = spark.read.schema(SHEET_ROW_SCHEMA).parquet(row_store)
     early = F.col("received_at") < moment(restart_at)
     for arrived in (early, ~early):
         extract.filings.submissions.where(arrived).write.parquet(landing, mode="append")
         stream = spark.readStream.schema(SUBMISSION_SCHEMA).parquet(landing)
-        ingest = follow_submissions(warehouse, stream, lambda: extract.filings.sheet_rows, lambda: extract.register)
+        ingest = follow_submissions(warehouse, stream, lambda: sheet_rows, lambda: extract.register)
         ingest.awaitTermination()
     return staged_contents(warehouse)
 

@@ -8,11 +8,11 @@ from schemewatch.mart.latest import latest_scores, merge_scores
 from schemewatch.plans.intake import load_rules
 from schemewatch.sources.extract import SCHEMAS, Extract
 from schemewatch.storage.tables import LoadFolders
-from schemewatch.streaming import sql
+from schemewatch.streaming import ingest, sql
 from schemewatch.streaming.complaint_scores import ComplaintScores
 from schemewatch.streaming.contribution_totals import ContributionTotals
-from schemewatch.streaming.ingest import follow_submissions, staged_contents
-from tests.support import assert_same_rows, rows, run_sql
+from schemewatch.streaming.ingest import cluster_by_submission, follow_submissions, rows_of_arrivals, staged_contents
+from tests.support import assert_same_rows, rows, rows_read, run_sql
 
 
 @pytest.fixture
@@ -76,13 +76,36 @@ def test_each_content_is_staged_once(extract, warehouse, deliver):
         return follow_submissions(warehouse, stream, lambda: extract.filings.sheet_rows, lambda: extract.register)
 
     load_rules(warehouse, extract.table("field_rules"))
-    deliver("submissions", follow, failing_table="stage/returns/")
+    deliver("submissions", follow, failing_table="stage/returns")
     expected = run_sql(extract.folder, sql.STAGED_CONTENTS).drop_columns("staged_submission_id")
     assert_same_rows(staged_contents(warehouse).drop("staged_submission_id"), expected)
     workbooks = extract.filings.submissions.where(r"file_path RLIKE '[.](xlsx|xls|XLS)$'")
     assert rows(warehouse.master_log.read(), "submission_id") == rows(workbooks, "submission_id")
 
 
+def test_the_gate_gets_only_its_batchs_rows_when_ids_are_shuffled(spark, extract, warehouse, tmp_path, monkeypatch):
+    def record(warehouse, run, filings, *settings):
+        batches.append((rows(filings.submissions, "submission_id"), rows(filings.sheet_rows)))
+
+    batches, all_rows = [], rows(extract.filings.sheet_rows)
+    monkeypatch.setattr(ingest, "validate_and_stage", record)
+    extract.filings.submissions.repartition(4).write.parquet(f"{tmp_path}/landing")
+    one_file_at_a_time = spark.readStream.schema(SCHEMAS["submissions"]).option("maxFilesPerTrigger", 1)
+    stream = one_file_at_a_time.parquet(f"{tmp_path}/landing")
+    follow_submissions(warehouse, stream, lambda: extract.filings.sheet_rows, lambda: None).awaitTermination()
+    assert len(batches) == 4
+    for ids, received in batches:
+        assert received == [row for row in all_rows if row[:1] in ids]
+
+
+def test_a_batch_of_scattered_ids_reads_little_of_the_history(spark, tmp_path):
+    history = spark.range(200_000).selectExpr("id div 10 AS submission_id", "1 AS sheet_no", "int(id % 10) AS row_no")
+    cluster_by_submission(history, f"{tmp_path}/rows")
+    stored = spark.read.parquet(f"{tmp_path}/rows")
+    arrived = spark.range(7, 20_000, 400).toDF("submission_id")
+    assert 500 <= rows_read(spark, lambda: rows_of_arrivals(stored, arrived)) <= 10_000
+
+
 def test_latest_scores_do_not_depend_on_how_results_are_split(extract, warehouse):
     table = warehouse.business.latest_scores
     for part in extract.history.randomSplit([1.0] * 3, seed=2):
