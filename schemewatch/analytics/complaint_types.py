@@ -2,41 +2,56 @@
 
 from datetime import datetime
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from schemewatch.functions.periods import moment
 from schemewatch.functions.text import loose_key
 from schemewatch.operators.batches import LOADED
-
-# Words are hashed into this many buckets, so the model that every task receives does not grow with the vocabulary.
-WORD_BUCKETS = 2**14
+from schemewatch.operators.skew import lookup_join, piece_by_hash, salted_join
+from schemewatch.storage.scratch import checkpoint
+
+# Most pairs of word and type never occur, so the usual smoothing of 1 would drown the words of the rarer types.
+_SMOOTHING = 0.01
+
+
+def _word_weights(examples: DataFrame, types: DataFrame) -> DataFrame:
+    """A row for each word and type that occur together, with the `gain` over an unseen word and the type's figures."""
+    uses = checkpoint(examples.select("type", F.explode("words").alias("word")).groupBy("word", "type").count())
+    vocabulary = uses.agg(F.count_distinct("word")).scalar()
+    return salted_join(uses, types, ["type"], by="word").select(
+        "word",
+        "type",
+        F.log1p(F.col("count") / _SMOOTHING).alias("gain"),
+        F.log("complaints").alias("prior"),
+        F.log(F.col("length") / _SMOOTHING + vocabulary).alias("cost_per_word"),
+    )
 
 
-def suggest_types(complaints: DataFrame, learn_before: datetime, choices: int = 200) -> DataFrame:
+def suggest_types(complaints: DataFrame, learn_before: datetime) -> DataFrame:
     """filed_type and suggested_type for every described complaint loaded from `learn_before` on.
 
-    A multinomial naive Bayes model learns from the words of the typed complaints loaded before then. Types are
-    compared loosely, so that different spellings make one class. The type is free text, so its long tail consists
-    of the very slips that this is meant to catch; suggestions are made from the commonest `choices` types.
+    A multinomial naive Bayes model learns from the distinct words of the typed complaints loaded before then. Its
+    counts stay in a table, so every word and every type is learnt. The likeliest of the types that share a word with
+    the description is suggested, or else the commonest type. Different spellings of a type count as one.
     """
+    words = F.regexp_extract_all(F.lower("description_of_complaint"), F.lit(r"[\p{L}\p{N}]+"), 0)
     described = complaints.where("description_of_complaint IS NOT NULL").select(
         "row_id",
         (F.col(LOADED) >= moment(learn_before)).alias("is_new"),
         loose_key("type_of_complaint").alias("filed_type"),
-        F.regexp_extract_all(F.lower("description_of_complaint"), F.lit(r"[\p{L}\p{N}]+"), 0).alias("words"),
+        F.array_distinct(words).alias("words"),
     )
-    examples, new = described.where("NOT is_new AND filed_type IS NOT NULL"), described.where("is_new")
-    commonest = examples.groupBy("filed_type").count().orderBy(F.desc("count"), "filed_type").take(choices)
-    types = F.lit([row.filed_type for row in commonest]).cast("array<string>")
-    if len(commonest) < 2:
-        return new.select("row_id", "filed_type", F.get(types, 0).alias("suggested_type"))
-
-    counter = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS)
-    labelled = examples.withColumn("label", F.array_position(types, F.col("filed_type")) - 1).where("label >= 0")
-    # Most buckets stay empty, so the usual smoothing of 1 would drown the words of the rarer types.
-    model = NaiveBayes(smoothing=0.01).fit(counter.transform(labelled))
-    suggestion = F.get(types, F.col("prediction").cast("int")).alias("suggested_type")
-    return model.transform(counter.transform(new)).select("row_id", "filed_type", suggestion)
+    examples = described.where("NOT is_new AND filed_type IS NOT NULL").withColumnRenamed("filed_type", "type")
+    sizes = F.count("*").alias("complaints"), F.sum(F.size("words")).alias("length")
+    types = checkpoint(examples.groupBy("type").agg(*sizes))
+    new = described.where("is_new")
+    new_words = new.select("row_id", F.size("words").alias("size"), F.explode("words").alias("word"))
+    matched = lookup_join(new_words, _word_weights(examples, types), ["word"], piece_by_hash("row_id"))
+    # Summed in decimal, so that equal descriptions tie exactly whatever order their words arrive in.
+    likelihood = F.expr("sum(CAST(gain AS decimal(18,9))) + max(prior - size * cost_per_word) AS likelihood")
+    by_type = matched.groupBy("row_id", "type").agg(likelihood)
+    best = by_type.groupBy("row_id").agg(F.max_by("type", F.struct("likelihood", "type")).alias("type"))
+    commonest = types.agg(F.min_by("type", F.struct(-F.col("complaints"), "type"))).scalar()
+    suggestion = F.coalesce("type", commonest).alias("suggested_type")
+    return new.join(best, "row_id", "left").select("row_id", "filed_type", suggestion)

@@ -16,16 +16,13 @@ from schemewatch.operators.batches import (
     standing_rows,
     summarise,
 )
-from schemewatch.operators.skew import salted_join
+from schemewatch.operators.skew import lookup_join, piece_by_serial
 from schemewatch.register import Register
 from schemewatch.scoring.conduct import punctuality, receipt_day
 from schemewatch.storage.scratch import checkpoint
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# Below this, an amount with six decimal places has at most 15 digits and comes back from a double unchanged.
-_EXACT_AS_DOUBLE = 10**9
-
 
 def _total(amount: Column) -> Column:
     return F.coalesce(amount, F.lit(0)).cast("decimal(38,6)")
@@ -74,14 +71,14 @@ def restatements(contributions: DataFrame) -> DataFrame:
 def distinct_contributors(contributions: DataFrame, register: Register, precision: int = 14) -> DataFrame:
     """Estimated numbers of different contributors by tier and sector-wide, for each month, quarter and year.
 
-    The lines are read once, into a HyperLogLog sketch per scheme and month; all other levels merge those sketches.
+    The lines are read once, into a HyperLogLog sketch per tier and month; all other levels merge those sketches.
     With 2**precision buckets the standard error is 1.04 / sqrt(2**precision), which is 0.8% by default.
     """
-    lines = contributions.where(F.col("card_no").isNotNull() & F.col(LABEL).isin(MONTHS))
-    sketched = {"row_count": F.count("*"), "cards": F.hll_sketch_agg(F.xxhash64("card_no"), precision)}
+    lines = contributions.where(F.col("card_no").isNotNull() & F.col(YEAR).isNotNull() & F.col(LABEL).isin(MONTHS))
+    sketched = [F.count("*").alias("row_count"), F.hll_sketch_agg(F.xxhash64("card_no"), precision).alias("cards")]
     merged = [F.sum("row_count").alias("row_count"), F.hll_union_agg("cards").alias("cards")]
     tiers = register.schemes().selectExpr(ENTITY, "coalesce(string(tier_type), 'UNKNOWN') AS tier")
-    monthly = per_period(lines, sketched).join(tiers, ENTITY).groupBy("tier", YEAR, LABEL).agg(*merged)
+    monthly = lookup_join(lines, tiers, [ENTITY], piece_by_serial("row_id")).groupBy("tier", YEAR, LABEL).agg(*sketched)
     levels = monthly.withColumn("tier", F.explode(F.array("tier", F.lit("ALL")))).withColumn(
         LABEL, F.explode(F.array(LABEL, quarter_of(), F.lit(ANNUAL)))
     )
@@ -92,16 +89,13 @@ def distinct_contributors(contributions: DataFrame, register: Register, precisio
 def amount_quantiles(contributions: DataFrame, accuracy: int = 2000) -> DataFrame:
     """The sector's median and upper quantiles of standing contributions per period.
 
-    Each is a filed amount whose rank is off by at most 1 / `accuracy` of the period's amounts.
+    Each is a filed amount whose rank is off by at most 1 / `accuracy` of the period's amounts. The sketch works in
+    doubles, which round large amounts, so a second pass looks up the amounts that were meant.
     """
     amount = F.col("contribution_amount")
-    lines = standing_rows(contributions).where(amount.isNotNull())
-    sketch = F.percentile_approx(amount, list(QUANTILES.values()), accuracy)
-    estimates = (sketch[index].alias(name) for index, name in enumerate(QUANTILES))
-    periods = checkpoint(lines.groupBy(YEAR, LABEL).agg(F.count("*").alias("amount_count"), *estimates))
-    if periods.where(F.greatest(*map(F.abs, QUANTILES)) >= _EXACT_AS_DOUBLE).isEmpty():
-        return periods
-    # The sketch works in doubles and has rounded some estimate, so look up the amounts that were meant.
-    rounded = amount.cast("double")
-    meant = (F.min(F.when(rounded == F.col(name).cast("double"), amount)).alias(name) for name in QUANTILES)
-    return salted_join(lines, periods, [YEAR, LABEL], by="row_id").groupBy(YEAR, LABEL, "amount_count").agg(*meant)
+    lines, rounded = standing_rows(contributions).where(amount.isNotNull()), amount.cast("double")
+    sketch = F.percentile_approx(rounded, list(QUANTILES.values()), accuracy).alias("estimates")
+    periods = lines.groupBy(YEAR, LABEL).agg(F.count("*").alias("amount_count"), sketch)
+    meant = (F.min(F.when(rounded == F.get("estimates", at), amount)).alias(name) for at, name in enumerate(QUANTILES))
+    compared = lookup_join(lines, periods, [YEAR, LABEL], piece_by_serial("row_id"))
+    return compared.groupBy(YEAR, LABEL, "amount_count").agg(*meant)

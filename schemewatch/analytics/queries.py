@@ -10,6 +10,7 @@ from schemewatch.analytics.complaint_types import suggest_types
 from schemewatch.analytics.forecast import forecast_late_remittances
 from schemewatch.analytics.identities import identity_clusters
 from schemewatch.analytics.peers import peer_groups
+from schemewatch.analytics.reconciliation import reconcile_members
 from schemewatch.operators.frames import union_all
 from schemewatch.sources.extract import Extract
 
@@ -55,6 +56,12 @@ def employer_late_remittances(spark: SparkSession, data_dir: str) -> DataFrame:
     return contributions.employer_remittances(Extract(spark, data_dir).returns(datasets.CONTRIBUTIONS))
 
 
+def reconcile_member_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every member and month, whether what the scheme received was credited to the member's account."""
+    extract = Extract(spark, data_dir)
+    return reconcile_members(extract.returns(datasets.CONTRIBUTIONS), extract.returns(datasets.ACCRUED_BENEFITS))
+
+
 def distinct_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many different people contribute, estimated per tier and sector-wide, by month, quarter and year."""
     extract = Extract(spark, data_dir)

@@ -108,3 +108,29 @@ reach(card_no, card) AS (
 SELECT card_no, min(card) AS cluster_card, count(DISTINCT card) AS cards, count(DISTINCT number) AS social_numbers
 FROM reach JOIN links USING (card) GROUP BY ALL
 """
+
+RECONCILED_MEMBERS = f"""
+WITH payments AS (
+    SELECT {PERIOD_KEY}, {month_start()} AS m, card_no, sum(contribution_amount) AS total,
+           bool_or(contribution_amount IS NULL) AS gaps
+    FROM {standing("0404")} WHERE m IS NOT NULL GROUP BY ALL
+),
+accounts AS (
+    SELECT {PERIOD_KEY}, {month_start()} AS m, card_no, sum(contribution_a) AS total,
+           bool_or(contribution_a IS NULL) AS gaps
+    FROM {standing("0405")} WHERE m IS NOT NULL GROUP BY ALL
+),
+month_before AS (SELECT entity_id, (m + INTERVAL 1 MONTH)::DATE AS m, card_no, total, gaps FROM accounts),
+cards AS (
+    SELECT DISTINCT {PERIOD_KEY}, m, card_no FROM (FROM payments UNION ALL FROM accounts)
+    SEMI JOIN payments USING (entity_id, m) SEMI JOIN accounts USING (entity_id, m)
+    SEMI JOIN month_before USING (entity_id, m) WHERE card_no IS NOT NULL
+)
+SELECT entity_id, c.referenceperiodyear, c.referenceperiod, card_no, coalesce(p.total, 0) AS paid,
+       coalesce(a.total, 0) - coalesce(b.total, 0) AS credited, paid - credited AS difference,
+       CASE WHEN a.gaps IS NULL THEN 'NO_ACCOUNT' WHEN b.gaps IS NULL THEN 'NEW_ACCOUNT'
+            WHEN p.gaps OR a.gaps OR b.gaps THEN 'INCOMPLETE' WHEN difference = 0 THEN 'MATCHED'
+            WHEN difference > 0 THEN 'UNDER_CREDITED' ELSE 'OVER_CREDITED' END AS status
+FROM cards c LEFT JOIN payments p USING (entity_id, m, card_no) LEFT JOIN accounts a USING (entity_id, m, card_no)
+LEFT JOIN month_before b USING (entity_id, m, card_no)
+"""

@@ -5,10 +5,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from schemewatch.catalogue import IMPACT_BANDS, SCHEME_KRI, SCHEME_TYPES, STATISTIC, TRUSTEE_KRI, is_score, stat_id
+from schemewatch.catalogue import (
+    IMPACT_BANDS,
+    SCHEME_KRI,
+    SCHEME_TYPE_WEIGHT,
+    SCHEME_TYPES,
+    STATISTIC,
+    TRUSTEE_KRI,
+    is_score,
+    stat_id,
+)
 from schemewatch.functions.bands import Ratio, at_most, banded, below
 from schemewatch.mart import model
-from schemewatch.mart.star import scheme_type_dimension
 from schemewatch.operators.batches import ENTITY
 from schemewatch.operators.ranking import last_row
 from schemewatch.operators.skew import piece_by_hash, salted_join, with_group_value
@@ -127,7 +135,11 @@ def _latest_impact(results: DataFrame) -> DataFrame:
 
 
 def net_risk_ratings(
-    results: DataFrame, register: Register, relief_per_point: float = 0.1, max_relief: float = 0.6
+    results: DataFrame,
+    register: Register,
+    relief_per_point: float = 0.1,
+    max_relief: float = 0.6,
+    type_weights: Mapping[str, float] | None = None,
 ) -> DataFrame:
     """One rating per registered scheme, from 1 (routine supervision) to 4, as likelihood times impact.
 
@@ -136,18 +148,21 @@ def net_risk_ratings(
       so that is left to `relief_per_point` and `max_relief`.
     - impact_value goes by the scheme's latest share of the sector; the lowest if it never reported its size.
     - net_risk is net_score times impact_value times the weight of the scheme's type relative to an equal split.
-    - rating is the impact band whose stretch of the risk scale holds net_risk. Without any score it is null.
+      `type_weights` has those weights by scheme_type_code; a type that it lacks has an equal share.
+    - rating is the impact band whose stretch of the risk scale holds net_risk. Most schemes are too small ever to
+      leave the lowest stretch, so it is also at least the weighted net score, rounded. Without a score it is null.
     """
-    weights = scheme_type_dimension(register).select("scheme_type_key", "scheme_type_weight")
-    schemes = salted_join(register.with_providers(register.schemes()), weights, ["scheme_type_key"], ENTITY, "left")
+    schemes = register.with_providers(register.schemes())
     gross = F.col("raw_value").cast("double")
     scores = {"gross_score": gross, "net_score": _mitigated(gross, relief_per_point, max_relief)}
     rated = schemes.join(_likelihood(results, schemes, scores), ENTITY, "left")
     rated = rated.join(_latest_impact(results), ENTITY, "left")
     rated = rated.fillna({"indicators": 0, "impact_value": IMPACT_BANDS[0].value})
-    relative_weight = F.coalesce(F.col("scheme_type_weight") * SCHEME_TYPES, F.lit(1))
-    net_risk = F.col("net_score") * F.col("impact_value") * relative_weight
+    named = (F.when(F.col("scheme_type_code") == code, float(weight)) for code, weight in (type_weights or {}).items())
+    likelihood = F.col("net_score") * (F.coalesce(*named, F.lit(float(SCHEME_TYPE_WEIGHT))) * SCHEME_TYPES)
+    net_risk, top = likelihood * F.col("impact_value"), IMPACT_BANDS[-1].value
     stretches = (below(band.risk_to, band.value) for band in IMPACT_BANDS)
+    rating = F.greatest(banded(net_risk, *stretches, otherwise=top), F.round(likelihood).cast("int"))
     return rated.select(
         F.col(ENTITY).alias("scheme_id"),
         "scheme_type_code",
@@ -156,5 +171,5 @@ def net_risk_ratings(
         *scores,
         "impact_value",
         net_risk.alias("net_risk"),
-        banded(net_risk, *stretches, otherwise=IMPACT_BANDS[-1].value).alias("rating"),
+        F.when(rating > top, top).otherwise(rating).alias("rating"),
     )

@@ -36,12 +36,12 @@ def _regroup(points: DataFrame, features: Sequence[str], old: Column, new: Colum
 
 
 def refine_groups(
-    points: DataFrame, features: Sequence[str], start: Column, tolerance: float = 0.005, max_iterations: int = 100
+    points: DataFrame, features: Sequence[str], start: Column, tolerance: float = 0.005, max_iterations: int = 1000
 ) -> DataFrame:
     """Add `group` and `distance`, from the point to its group's mean. Equal points always share a group.
 
-    It stops once at most `tolerance` of the points have a nearer mean than their own. `points` is read once per
-    iteration, so it should be checkpointed.
+    It stops once at most `tolerance` of the points have a nearer mean than their own, and raises an error if
+    that is not so after `max_iterations`. `points` is read once per iteration, so it should be checkpointed.
     """
     centres, _ = _regroup(points, features, start, start)
     if not centres:
@@ -53,5 +53,7 @@ def refine_groups(
         if iteration > 0 and moved <= tolerance:
             break
         group, centres = nearest, next_centres
+    else:
+        raise RuntimeError(f"the groups have not settled after {max_iterations} iterations")
     own = " ".join(f"WHEN {number} THEN sqrt({_squared_distance(features, at)})" for number, at in centres.items())
     return points.withColumn("group", group).withColumn("distance", F.expr(f"CASE `group` {own} END"))

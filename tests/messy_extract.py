@@ -137,6 +137,12 @@ class _Maker:
                 row.update(contribution_a=1, gain_b=self.pick([0], [-1]), withdrawal_c=0)
         return rows
 
+    def balance_sheets(self) -> list[dict]:
+        def figures() -> dict:
+            return {name: self.field(name, kind) for name, kind in datasets.BALANCE_SHEET_FIELDS.items()}
+
+        return [row | self.pick([figures()], [{}], 0.2) for row in self.returns(datasets.NOMINEES)]
+
     def history(self) -> list[dict]:
         def result(kind: str) -> dict:
             run = self.random.choice([1, 2, 9, 10])
@@ -246,4 +252,5 @@ def write_messy_extract(folder: Path, seed: int) -> str:
         calculation_history=maker.history(),
         **maker.register(),
         **maker.filings(),
+        trustee_balance_sheets=maker.balance_sheets(),
     )

@@ -2,14 +2,15 @@
 
 import io
 import math
-from collections.abc import Iterable, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Mapping
 from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from schemewatch.operators.frames import as_struct
@@ -65,3 +66,16 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     differing = [(a, b) for a, b in zip(got, wanted, strict=False) if not all(map(_close, a, b))]
     assert not differing, f"{len(differing)} of {len(wanted)} rows differ, first {differing[0]}"
     assert len(got) == len(wanted)
+
+
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many records the tasks of an action read from files."""
+    context, tracker, group = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker(), uuid.uuid4().hex
+    spark.sparkContext.setJobGroup(group, "counting rows read")
+    try:
+        action()
+    finally:
+        context.clearJobGroup()
+    context.listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)

@@ -98,6 +98,13 @@ STATEMENTS = {
     streaming.ingest_incremental: streaming_sql.STAGED_CONTENTS,
     streaming.contribution_totals: streaming_sql.CONTRIBUTION_TOTALS,
     streaming.complaint_scores: streaming_sql.COMMUNICATION_SCORES,
+    scoring.trustee_financial_health: scoring_sql.TRUSTEE_HEALTH,
+    plans.return_rejected_workbooks: plans_sql.RETURNED_SHEETS,
+    plans.calculation_lineage: plans_sql.ROWS_BEHIND_RESULTS,
+    plans.deciding_inputs: scoring_sql.DECIDING_INPUTS,
+    staging.infer_stage_types: staging_sql.INFERRED_COLUMN_PROFILE,
+    analytics.reconcile_member_contributions: analytics_sql.RECONCILED_MEMBERS,
+    validation.rejection_follow_up: validation_sql.FOLLOWED_REJECTIONS,
 }
 
 

@@ -3,6 +3,7 @@
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from datetime import datetime
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -16,6 +17,7 @@ from schemewatch.analytics.identities import identity_clusters
 from schemewatch.analytics.sql import EMPLOYER_REMITTANCES, IDENTITY_CLUSTERS
 from schemewatch.functions.sql import SCHEMES, loose, month, quarter, standing
 from schemewatch.mart.queries import net_risk_rating
+from schemewatch.mart.ratings import net_risk_ratings
 from schemewatch.operators.frames import constant_frame
 from schemewatch.scoring.prudential import ALLOCATION_CAPS
 from schemewatch.scoring.sql import ALLOCATION_LIMITS
@@ -52,6 +54,13 @@ def test_quantiles_are_filed_amounts_at_nearly_the_right_rank(spark, any_extract
             assert first <= last and first - slack <= share * size <= last + slack
 
 
+def test_quantiles_of_the_largest_amount(spark, tmp_path):
+    largest = Decimal("999999999999999999.999999")
+    line = {"entity_id": "S", "referenceperiodyear": 2024, "referenceperiod": "May", "contribution_amount": largest}
+    extract = write_extract(tmp_path, {"0404": [line | {"row_id": 1, "time_added_to_db": datetime(2024, 6, 1)}]})
+    assert rows(queries.contribution_quantiles(spark, extract)) == [(2024, "May", 1, largest, largest, largest)]
+
+
 def test_identity_clusters_match_a_recursive_search(spark, sample_extract):
     contributions = Extract(spark, sample_extract).returns(datasets.CONTRIBUTIONS)
     assert_same_rows(identity_clusters(contributions), run_sql(sample_extract, IDENTITY_CLUSTERS))
@@ -131,6 +140,14 @@ def test_suggestions_with_little_to_learn_from(spark, earlier, expected):
     assert [row[-1] for row in rows(suggest_types(constant_frame(spark, lines, schema), after))] == expected
 
 
+def test_the_rarest_of_many_types_can_be_suggested(spark):
+    before, after = datetime(2024, 6, 30), datetime(2024, 7, 1)
+    lines = [(-1, before, f"type{number}", f"about matter{number}") for number in range(300)] * 2
+    lines += [(-1, before, "Rare", "about zebras"), (1, after, None, "About the zebras"), (2, after, None, "matter299")]
+    schema = "row_id int, time_added_to_db timestamp_ntz, type_of_complaint string, description_of_complaint string"
+    assert rows(suggest_types(constant_frame(spark, lines, schema), after)) == [(1, None, "rare"), (2, None, "type299")]
+
+
 def test_a_rating_is_mitigated_likelihood_times_impact(spark, tmp_path):
     stored = [
         (1, "scheme_kri", "large", "KRI_ID_0001", 1, None),
@@ -156,8 +173,20 @@ def test_a_rating_is_mitigated_likelihood_times_impact(spark, tmp_path):
     ]
 
 
+def test_a_high_score_or_a_heavy_type_lifts_a_small_scheme(spark, tmp_path):
+    schemes = {"clean": (1, 0), "risky": (4, 0), "weighty": (1, 1)}
+    entities = [{"entity_key": key, "entity_kind": "scheme_type", "entity_code": code} for key, code in enumerate("AB")]
+    history = []
+    for key, (code, (score, type_key)) in enumerate(schemes.items(), 2):
+        entities.append({"entity_key": key, "entity_kind": "scheme", "entity_code": code, "scheme_type_key": type_key})
+        history.append(dict(result_kind="scheme_kri", entity_id=code, indicator_id="KRI_ID_0001", raw_value=score))
+    extract = Extract(spark, write_extract(tmp_path, calculation_history=history, register_entities=entities))
+    ratings = net_risk_ratings(extract.history, extract.register, type_weights={"B": 0.25})
+    assert rows(ratings, "scheme_id", "impact_value", "rating") == [("clean", 1, 1), ("risky", 1, 4), ("weighty", 1, 2)]
+
+
 def test_every_registered_scheme_gets_one_rating_within_the_scale(spark, any_extract):
     ratings = net_risk_rating(spark, any_extract)
     assert rows(ratings, "scheme_id") == rows(run_sql(any_extract, f"SELECT entity_id FROM {SCHEMES}"))
     for *_, gross, net, _, risk, rating in rows(ratings.where("indicators > 0")):
-        assert 1 <= net <= gross <= 4 and 1 <= risk <= 16 and rating == min(risk // 4 + 1, 4)
+        assert 1 <= net <= gross <= 4 and 1 <= risk <= 16 and rating == min(max(risk // 4 + 1, int(net + 0.5)), 4)
