@@ -24,11 +24,12 @@ def decoded(texts: pa.Array) -> list[str]:
     return [text.decode(errors="replace") for text in texts.to_pylist()]
 
 
-def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[slice]:
-    """Cut a column of texts into runs of about `size` bytes. A text is never cut."""
-    block_no = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64) + 1) // size
+def blocks(values: pa.Array, size: int = BLOCK_BYTES) -> Iterator[slice]:
+    """Cut a column of texts into runs of about `size` bytes, or one of lists by elements. A value is never cut."""
+    lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
+    block_no = np.cumsum(lengths.fill_null(0).to_numpy().astype(np.int64) + 1) // size
     starts = np.flatnonzero(np.diff(block_no, prepend=-1)).tolist()
-    return map(slice, starts, [*starts[1:], len(texts)])
+    return map(slice, starts, [*starts[1:], len(values)])
 
 
 def per_text(compute: Callable[[pa.Array], np.ndarray | pa.Array], result_type: str) -> Column:

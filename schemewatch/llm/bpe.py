@@ -87,11 +87,8 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for ids in batches:
-            if packed:
-                ids = ids.fill_null(b"")
-                yield from (texts_of(_unpacked(ids[block])) for block in blocks(ids, _BLOCK_BYTES))
-            else:
-                yield texts_of(ids)
+            for block in blocks(ids, _BLOCK_BYTES):
+                yield texts_of(_unpacked(ids[block].fill_null(b"")) if packed else ids[block])
 
     send_package_with_tasks()
     return rows.withColumn("decoded_text", F.arrow_udf(run, "string")("token_ids"))
