@@ -21,6 +21,8 @@ _MONTH = "(?:January|February|March|April|May|June|July|August|September|October
 _DATE_LAYOUTS = ("yyyy-MM-dd", "dd/MM/yyyy", "d/M/yyyy", "dd.MM.yyyy", "d.M.yyyy", "d MMMM yyyy", "MMMM d, yyyy")
 # The years 1800 to 2199 are one cycle of the calendar, whose 146,097 days are 189 times 773.
 _YEAR, _FIRST_DAY, _DAY_RADICES = r"(?:18|19|20|21)\d\d", "1800-01-01", [189, 773]
+# A value does not touch a letter or digit, except that a time of day may follow it.
+_BEFORE_VALUE, _AFTER_VALUE = r"(?<![\p{L}\p{N}])", r"(?:(?![\p{L}\p{N}])|(?=T\d\d:))"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 
 
@@ -172,7 +174,7 @@ FORMATS = (
 
 
 def _replace_values(docs: DataFrame, cipher: Feistel, formats: tuple[Format, ...]) -> DataFrame:
-    pattern = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(known.pattern for known in formats)})(?![\p{{L}}\p{{N}}])"
+    pattern = f"{_BEFORE_VALUE}(?:{'|'.join(known.pattern for known in formats)}){_AFTER_VALUE}"
 
     def outcome(value: Column) -> Column:
         def attempt(known: Format) -> Column:

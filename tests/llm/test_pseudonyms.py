@@ -28,6 +28,7 @@ VALID = {
     "Ann.Lée42@mail.example.com": "email",
     "ANN.LÉE42@MAIL.EXAMPLE.COM": "email",
     "2000-02-29": "date",
+    "1999-12-31T23:59": "date",
     "29/02/2000": "date",
     "29 February 2000": "date",
     "February 29, 2000": "date",
