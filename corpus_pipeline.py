@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from schemewatch.llm import bpe, decontamination, secret_scan, simhash, toxicity
 from schemewatch.llm.corpus import Corpus, standard_vocabulary
-from schemewatch.storage.scratch import new_folder
+from schemewatch.storage.scratch import new_folder, working_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +56,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the corpus's documents. Their results are Parquet tables in the checkpoint folder."""
-    docs, folder = Corpus(spark, sf_dir).table("documents"), new_folder(spark, "corpus")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+    """Apply all stages to the corpus's documents.
+
+    Each result is written as Parquet to the shared checkpoint folder and read again. Only the last one is kept there.
+    """
+    docs = Corpus(spark, sf_dir).table("documents")
+    with working_folder(spark, "corpus-stages") as scratch:
+        for number, (name, stage) in enumerate(STAGES, 1):
+            table = f"{scratch}/{name}" if number < len(STAGES) else new_folder(spark, "corpus")
+            stage(spark, docs, sf_dir).write.parquet(table)
+            docs = spark.read.parquet(table)
     return docs
