@@ -28,10 +28,12 @@ def cluster_by_submission(sheet_rows: DataFrame, folder: str) -> None:
 
 
 def _id_ranges(arrived: DataFrame) -> list[list[int]]:
-    """At most _ID_BUCKETS ranges that cover all ids. A stray old or new id widens none of them."""
-    first, last = arrived.agg(F.min("submission_id"), F.max("submission_id")).first()
-    bucket = F.width_bucket("submission_id", F.lit(first), F.lit(last), _ID_BUCKETS - 1)
-    buckets = arrived.groupBy(bucket).agg(F.array(F.min("submission_id"), F.max("submission_id")).alias("ids"))
+    """At most _ID_BUCKETS ranges that cover all ids. They hold equally many, so sparse ids get a range each."""
+    shares = ", ".join(f"{number / _ID_BUCKETS}D" for number in range(1, _ID_BUCKETS))
+    cuts = arrived.agg(F.percentile_approx("submission_id", F.expr(f"array({shares})"))).scalar()
+    bucket = F.size(F.filter("cuts", lambda cut: cut < F.col("submission_id")))
+    arrived = arrived.withColumn("cuts", cuts).withColumn("bucket", bucket)
+    buckets = arrived.groupBy("bucket").agg(F.array(F.min("submission_id"), F.max("submission_id")).alias("ids"))
     ranges = []
     for low, high in sorted(row.ids for row in buckets.collect()):
         if ranges and low - ranges[-1][1] <= _IDS_NOT_WORTH_SKIPPING:

@@ -102,7 +102,7 @@ def test_a_batch_of_scattered_ids_reads_little_of_the_history(spark, tmp_path):
     history = spark.range(200_000).selectExpr("id div 10 AS submission_id", "1 AS sheet_no", "int(id % 10) AS row_no")
     cluster_by_submission(history, f"{tmp_path}/rows")
     stored = spark.read.parquet(f"{tmp_path}/rows")
-    arrived = spark.range(7, 20_000, 400).toDF("submission_id")
+    arrived = spark.range(7, 20_000, 400).union(spark.range(10**12, 10**12 + 1)).toDF("submission_id")
     assert 500 <= rows_read(spark, lambda: rows_of_arrivals(stored, arrived)) <= 10_000
 
 
