@@ -7,9 +7,9 @@ or deleted, so a reader never meets a half-replaced table. One writer at a time
 
 import hashlib
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import count
+from itertools import count, takewhile
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -41,13 +41,20 @@ class LoadFolders:
         complete = sorted(files.folders_holding(self.spark, self.path, "_SUCCESS"))
         return {name.removeprefix("load=").partition("~")[0]: f"{self.path}/{name}" for name in complete}
 
+    def _attempts(self, load: str | int) -> Iterator[str]:
+        return (f"{self.path}/load={load}" + (f"~{retry}" if retry else "") for retry in count())
+
     def _folders(self, loads: Iterable[str | int] | None) -> list[str]:
-        """The folders of all complete loads, or of some."""
+        """The folders of all complete loads, or of some. A single load is found without listing the others."""
+        names = None if loads is None else list(map(str, loads))
+        if names is not None and len(names) == 1:
+            made = takewhile(lambda folder: files.exists(self.spark, folder), self._attempts(names[0]))
+            return [folder for folder in made if files.exists(self.spark, f"{folder}/_SUCCESS")]
         folders = self.loads()
-        return [folders[name] for name in map(str, folders if loads is None else loads) if name in folders]
+        return [folders[name] for name in (folders if names is None else names) if name in folders]
 
     def has(self, load: str | int) -> bool:
-        return str(load) in self.loads()
+        return bool(self._folders([load]))
 
     def _save(self, writer: DataFrameWriter, load: str | int) -> None:
         """Write a load unless it is complete. A retry takes a new folder, beside what the failed attempt left."""
@@ -55,8 +62,7 @@ class LoadFolders:
             raise ValueError(f"{load!r} cannot name a load: use letters, digits, '_', '.' and '-'")
         if self.has(load):
             return
-        attempts = (f"{self.path}/load={load}" + (f"~{retry}" if retry else "") for retry in count())
-        folder = next(attempt for attempt in attempts if not files.exists(self.spark, attempt))
+        folder = next(attempt for attempt in self._attempts(load) if not files.exists(self.spark, attempt))
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(folder)
 
 
