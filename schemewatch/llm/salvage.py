@@ -85,7 +85,7 @@ def _fields_at(source: _Source, offset: int) -> tuple[dict[str, str], int]:
     if not _VERSION_LINE.match(head := source.read(offset, size)):
         raise Damaged("no version line")
     while (end := head.find(END_OF_PART)) < 0:
-        if len(head) < size or b"\0" in head:
+        if len(head) < size or b"\0" in head or _START.search(head, 1):
             raise Damaged("unterminated header")
         head = source.read(offset, size := 4 * size)
     unfolded = re.sub(r"\r\n[ \t]+", " ", head[_START_BYTES:end].decode(errors="replace"))
