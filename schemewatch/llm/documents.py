@@ -32,15 +32,19 @@ def with_derived(frame: DataFrame, value: Column, derive: Callable[[Column], Map
     return frame.withColumn(name, value).withColumns(dict(derive(F.col(name)))).drop(name)
 
 
-def with_findings(docs: DataFrame, findings: DataFrame, derive: Callable[[Column], Mapping[str, Column]]) -> DataFrame:
+def with_findings(
+    docs: DataFrame, findings: DataFrame, derive: Callable[[Column], Mapping[str, Column]], rare: bool = True
+) -> DataFrame:
     """Add the columns that `derive` makes from each document's row of `findings`, a frame keyed by DOCUMENT.
 
-    `derive` gets that row as a struct, or null. The texts are only shuffled if the findings are too many to broadcast.
+    `derive` gets that row as a struct, or null. Findings that are `rare` are measured, and broadcast if they fit.
+    Otherwise the texts are shuffled.
     """
     key, found = spare_name(docs, "key"), spare_name(docs, "found")
     details = [name for name in findings.columns if name != DOCUMENT]
     lookup = findings.select(F.col(DOCUMENT).alias(key), F.struct(*details).alias(found))
-    joined = lookup_join(docs.withColumn(key, document_key()), lookup, [key], how="left")
+    keyed = docs.withColumn(key, document_key())
+    joined = lookup_join(keyed, lookup, [key], how="left") if rare else keyed.join(lookup, key, "left")
     return joined.withColumns(dict(derive(F.col(found)))).drop(key, found)
 
 

@@ -135,4 +135,4 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
             "removed_ranges": trimmed["ranges"],
         }
 
-    return with_findings(docs, by_document, result)
+    return with_findings(docs, by_document, result, rare=False)
