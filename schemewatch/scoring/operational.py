@@ -62,8 +62,8 @@ def account_lines(accrued_benefits: DataFrame) -> DataFrame:
 def unmoved_accounts(slices: DataFrame, inputs: Inputs) -> DataFrame:
     """The accounts of each slice whose `total` is not 0 and is the same in the standing batch of the month before.
 
-    Each has its number of `lines` in the slice and the first one's row_id.
-    Only those two batches' lines are shuffled, and by account, so a large scheme is shared by many tasks.
+    Each has its number of `lines` in the slice and the first one's row_id. Only the two batches' lines are shuffled,
+    and by account, so a large scheme is shared by many tasks.
     """
     rows = inputs.returns(datasets.ACCRUED_BENEFITS)
     previous_year, previous_label = previous_month()

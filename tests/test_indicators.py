@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from schemewatch import datasets as d
+from schemewatch.analytics.queries import reconcile_member_contributions
 from schemewatch.functions.bands import at_most, banded
 from schemewatch.plans.calculate import open_calculation
 from schemewatch.plans.trace import record_deciding_inputs
@@ -308,6 +309,26 @@ def test_a_month_that_anyone_filed_is_due_from_everyone(spark, tmp_path):
     assert rows(gaps) == [("sloppy", d.HOLDINGS, 2024, "March", "prompt")]
 
 
+def test_each_members_payments_are_compared_with_the_growth_of_the_account(spark, tmp_path):
+    cards = {
+        "INCOMPLETE": ([None], [5], [5]),
+        "MATCHED": ([3, 4], [17], [10]),
+        "NEW_ACCOUNT": ([7], [7], []),
+        "NO_ACCOUNT": ([7], [], [1]),
+        "OVER_CREDITED": ([], [11], [10]),
+        "UNDER_CREDITED": ([7], [12], [10]),
+        "left": ([], [], [10]),
+    }
+    lines = [line(d.CONTRIBUTIONS, card_no="corrected away", contribution_amount=1)]
+    for card, (paid, closing, opening) in cards.items():
+        lines += [line(d.CONTRIBUTIONS, batch=2, card_no=card, contribution_amount=amount) for amount in paid]
+        lines += [line(d.ACCRUED_BENEFITS, card_no=card, contribution_a=amount) for amount in closing]
+        lines += [line(d.ACCRUED_BENEFITS, "December", 2023, card_no=card, contribution_a=amount) for amount in opening]
+    found = reconcile_member_contributions(spark, extract_of(tmp_path, {"S": lines}))
+    expected = [(card, card, gap) for card, gap in zip(cards, [0, 0, 0, 8, -1, 5], strict=False)]
+    assert rows(found, "card_no", "status", "difference") == expected
+
+
 def test_the_deciding_inputs_are_stored_as_evidence(spark, tmp_path, warehouse):
     prices = [line(d.VALUATIONS, unit_price=price) for price in (2, None, 2, 3, 1)]
     paid = [("N1", "3/1/2024"), ("N2", "9/1/2024"), ("N3", "9/1/2024"), ("N4", "never")]

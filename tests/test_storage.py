@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from schemewatch.operators.frames import constant_frame
-from schemewatch.storage import scratch
+from schemewatch.storage import files, scratch
 from schemewatch.storage.tables import SnapshotTable, Table, TableFolder, UpsertTable
 from tests.support import rows
 
@@ -91,6 +91,18 @@ def test_a_working_folder_lies_in_the_shared_folder_and_is_removed(spark, frame)
     assert shared.exists() and not Path(folder).exists()
 
 
+def test_a_task_that_is_lost_or_repeated_leaves_one_whole_file(spark, tmp_path):
+    address = files.full_address(spark, str(tmp_path))
+    with pytest.raises(OSError), files.new_file(address, "a/b.txt") as file:
+        file.write(b"half")
+        raise OSError("lost the executor")
+    assert not (tmp_path / "a/b.txt").exists()
+    for _ in range(2):
+        with files.new_file(address, "a/b.txt") as file:
+            file.write(b"whole")
+    assert [path.read_text() for path in tmp_path.glob("a/[!.]*")] == ["whole"]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
