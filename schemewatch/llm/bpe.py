@@ -5,7 +5,7 @@ together along a prefix trie.
 """
 
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 from struct import pack
 
@@ -18,21 +18,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from schemewatch.llm.batches import blocks, decoded, text_bytes
+from schemewatch.llm.documents import with_derived
 from schemewatch.llm.prefix_trie import TrieEncoder
 from schemewatch.llm.vocabulary import Vocabulary
 from schemewatch.operators.tasks import send_package_with_tasks
 
 ID_BYTES = 4
+_ID_TYPES = {True: "binary", False: "array<int>"}
 # How byte-level BPE cuts a text into words.
 _WORD = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-_BLOCK_BYTES = 2**21
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORDS = 300_000
 
 
 def _words(text: str) -> list[str]:
     """Whether a very new character is a letter depends on a library's Unicode tables, so there we ask for theirs."""
     if text.isascii() or "Cn" not in map(unicodedata.category, set(text)):
-        return _WORD.findall(text)
+        return _WORD.findall(text, concurrent=False)
     cuts = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str(text)
     return [text[start:end] for _, (start, end) in cuts]
 
@@ -42,32 +43,50 @@ def _unpacked(packed: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.cumsum([0, *sizes]), np.frombuffer(b"".join(packed.to_pylist()), "<i4"))
 
 
+def _encoded_blocks(batches: Iterator[pa.Array], vocabulary: Vocabulary, match_specials: bool) -> Iterator[pa.Array]:
+    """The packed ids of each text."""
+    specials = {text: pack("<I", number) for text, number in vocabulary.specials.items() if match_specials}
+    special = regex.compile(f"({'|'.join(map(regex.escape, sorted(specials, key=len, reverse=True))) or '(?!)'})")
+
+    def cut(text: str) -> list[str]:
+        return list(chain.from_iterable([part] if part in specials else _words(part) for part in special.split(text)))
+
+    encoder, known = TrieEncoder(vocabulary), dict(specials)
+    for texts in batches:
+        for block in blocks(texts):
+            if len(known) > _REMEMBERED_WORDS:
+                known = dict(specials)
+            words = [cut(text) for text in decoded(texts[block])]
+            new = set(chain.from_iterable(words)).difference(known)
+            known.update((word.decode(), ids) for word, ids in encoder.encode(map(str.encode, new)))
+            yield pa.array([b"".join(map(known.__getitem__, text)) for text in words], pa.binary())
+
+
+def _decoder(vocabulary: Vocabulary) -> Callable[[pa.ListArray], pa.Array]:
+    by_id = vocabulary.contents_by_id()
+    contents, unknown = pa.array([*by_id, b""], pa.binary()), len(by_id)
+
+    def texts_of(lists: pa.ListArray) -> pa.Array:
+        ids = lists.flatten().fill_null(unknown).to_numpy()
+        pieces = contents.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
+        offsets = np.cumsum([0, *pc.list_value_length(lists).fill_null(0).to_numpy()])
+        return pa.array(decoded(pc.binary_join(pa.ListArray.from_arrays(offsets, pieces), b"")), pa.string())
+
+    return texts_of
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False, match_specials: bool = True) -> DataFrame:
     """Add `token_ids`: an array, or if `packed` the little-endian 32-bit integers that training jobs map into memory.
 
     A null or empty text has no tokens. No special token is added, but one that is written out in a text gets its id
     unless `match_specials` is off.
     """
-    specials = {text: pack("<I", number) for text, number in vocabulary.specials.items() if match_specials}
-    special = regex.compile(f"({'|'.join(map(regex.escape, sorted(specials, key=len, reverse=True))) or '(?!)'})")
-
-    def cut(text: str) -> list[str]:
-        return list(chain.from_iterable([part] if part in specials else _words(part) for part in special.split(text)))
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder, known = TrieEncoder(vocabulary), dict(specials)
-        for texts in batches:
-            for block in blocks(texts, _BLOCK_BYTES):
-                if len(known) > _REMEMBERED_WORDS:
-                    known = dict(specials)
-                words = [cut(text) for text in decoded(texts[block])]
-                new = set(chain.from_iterable(words)).difference(known)
-                known.update((word.decode(), ids) for word, ids in encoder.encode(map(str.encode, new)))
-                encoded = pa.array([b"".join(map(known.__getitem__, text)) for text in words], pa.binary())
-                yield encoded if packed else _unpacked(encoded)
+        return (ids if packed else _unpacked(ids) for ids in _encoded_blocks(batches, vocabulary, match_specials))
 
     send_package_with_tasks()
-    return docs.withColumn("token_ids", F.arrow_udf(run, "binary" if packed else "array<int>")(text_bytes()))
+    return docs.withColumn("token_ids", F.arrow_udf(run, _ID_TYPES[packed])(text_bytes()))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -75,20 +94,26 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Null gives the empty text, null and unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD.
     """
-    by_id = vocabulary.contents_by_id()
-    contents, unknown = pa.array([*by_id, b""], pa.binary()), len(by_id)
-    packed = dict(rows.dtypes)["token_ids"] == "binary"
-
-    def texts_of(lists: pa.ListArray) -> pa.Array:
-        ids = lists.flatten().fill_null(unknown).to_numpy()
-        pieces = contents.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
-        offsets = np.cumsum([0, *pc.list_value_length(lists).fill_null(0).to_numpy()])
-        return pa.array(decoded(pc.binary_join(pa.ListArray.from_arrays(offsets, pieces), b"")), pa.string())
+    texts_of, packed = _decoder(vocabulary), dict(rows.dtypes)["token_ids"] == _ID_TYPES[True]
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for ids in batches:
-            for block in blocks(ids, _BLOCK_BYTES):
+            for block in blocks(ids):
                 yield texts_of(_unpacked(ids[block].fill_null(b"")) if packed else ids[block])
 
     send_package_with_tasks()
     return rows.withColumn("decoded_text", F.arrow_udf(run, "string")("token_ids"))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False, match_specials: bool = True) -> DataFrame:
+    """`encode` and then `decode`, with one Python process per task instead of two."""
+    texts_of, names = _decoder(vocabulary), ["token_ids", "decoded_text"]
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in _encoded_blocks(batches, vocabulary, match_specials):
+            lists = _unpacked(ids)
+            yield pa.StructArray.from_arrays([ids if packed else lists, texts_of(lists)], names)
+
+    send_package_with_tasks()
+    both = F.arrow_udf(run, f"token_ids {_ID_TYPES[packed]}, decoded_text string")(text_bytes())
+    return with_derived(docs, both, lambda result: {name: result[name] for name in names})

@@ -38,8 +38,7 @@ def toxicity_severity(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document: its number of tokens, and digests of the ids and of the decoded text."""
-    vocabulary = standard_vocabulary()
-    return bpe.decode(bpe.encode(_texts(spark, folder), vocabulary, packed=True), vocabulary).select(
+    return bpe.round_trip(_texts(spark, folder), standard_vocabulary(), packed=True).select(
         "doc_id",
         (F.length("token_ids") / bpe.ID_BYTES).cast("bigint").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

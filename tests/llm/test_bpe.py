@@ -75,6 +75,13 @@ def test_odd_texts_encode_as_in_the_library_and_decode_to_themselves(spark, voca
         assert row["decoded_text"] == (row["text"] or "")
 
 
+@pytest.mark.parametrize("is_packed", [False, True])
+def test_a_round_trip_is_encoding_and_then_decoding(spark, vocabulary, is_packed):
+    docs = with_clashing_columns(documents(spark, [None, "", "naïve 中文<|endoftext|>", prose(1)]))
+    in_two_steps = bpe.decode(bpe.encode(docs, vocabulary, is_packed), vocabulary)
+    assert collected(bpe.round_trip(docs, vocabulary, is_packed)) == collected(in_two_steps)
+
+
 def test_special_tokens_can_be_read_as_plain_text(spark, vocabulary):
     [row] = collected(bpe.encode(documents(spark, ["<|endoftext|>"]), vocabulary, match_specials=False))
     assert len(row["token_ids"]) > 1 and vocabulary.specials["<|endoftext|>"] not in row["token_ids"]
