@@ -37,8 +37,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add `token_ids`, `n_tokens`, and whether the ids decode to the text again. A null text has no tokens."""
-    vocabulary = standard_vocabulary()
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    decoded = bpe.round_trip(docs, standard_vocabulary())
     summary = {
         "n_tokens": F.size("token_ids").cast("bigint"),
         "decodes_to_text": F.col("decoded_text") == F.coalesce("text", F.lit("")),
