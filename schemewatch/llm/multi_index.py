@@ -90,19 +90,23 @@ class _Block:
         entries = entries.sort_by("vec_id")
         self.ids, self.cells = entries["vec_id"].to_numpy(), entries["cell"].to_numpy()
         self.vectors = _matrix(entries, dimensions)
+        self._squares = np.square(self.vectors).sum(axis=1)
+
+    def _shortlist(self, rows: np.ndarray, vector: np.ndarray, k: int) -> np.ndarray:
+        """The rows that may be among the nearest, by dot products with a wide margin for their rounding."""
+        rough = (self._squares - 2 * (self.vectors @ vector))[rows]
+        margin = 1e-9 * (self._squares[rows] + vector @ vector)
+        return rows[~(rough - margin > np.partition(rough + margin, k - 1)[k - 1])] if len(rows) > k else rows
 
     def nearest(self, queries: pa.RecordBatch | pa.Table, k: int, eligible: Iterator[np.ndarray | bool]) -> Columns:
         """For each query, the `k` nearest of its `eligible` entries by exact distance, apart from itself."""
         found = []
         vectors = _matrix(queries, self.vectors.shape[1])
         for query_id, vector, mask in zip(queries["vec_id"].to_numpy(), vectors, eligible, strict=False):
-            rows = np.flatnonzero(mask & (self.ids != query_id))
+            rows = self._shortlist(np.flatnonzero(mask & (self.ids != query_id)), vector, k)
             distances = np.sqrt(np.square(self.vectors[rows] - vector).sum(axis=1))
-            if len(rows) > k:
-                close = np.flatnonzero(distances <= np.partition(distances, k - 1)[k - 1])
-                best = close[np.argsort(distances[close], kind="stable")[:k]]
-                rows, distances = rows[best], distances[best]
-            found.append((np.full(len(rows), query_id), self.ids[rows], self.cells[rows], distances))
+            best = np.argsort(distances, kind="stable")[:k]
+            found.append((np.full(len(best), query_id), self.ids[rows[best]], self.cells[rows[best]], distances[best]))
         names = ("query_id", "vec_id", "cell", "distance")
         return dict(zip(names, map(np.concatenate, zip(*found, strict=True)), strict=True))
 
@@ -198,7 +202,9 @@ def search(index: MultiIndex, queries: DataFrame, k: int, to_visit: int) -> Data
                     block = block or _Block(pa.Table.from_batches(entries), dimensions)
                     yield block.nearest(rows, k, eligible(block, rows))
 
-    rows = _dealt_to_blocks(index, _searchable(index, queries).repartition(tasks, "vec_id"), to_visit, block_size)
+    # Queries are small but slow to route, so they get more tasks than their size would earn them.
+    spread = _searchable(index, queries).repartition(tasks, F.xxhash64("vec_id"))
+    rows = _dealt_to_blocks(index, spread, to_visit, block_size)
     rows = rows.withColumn("part", 2 * F.col("block") + F.isnotnull("visited").cast("int"))
     matches = map_batches(rows.repartitionById(tasks, "block").sortWithinPartitions("part"), rerank, _MATCH_SCHEMA)
     return _ranked(matches, k).select("query_id", "rank", "vec_id", "distance")
