@@ -12,7 +12,7 @@ from schemewatch.llm.batches import per_text
 from schemewatch.llm.documents import DOCUMENT, document_key, one_row_of_each, without
 from schemewatch.llm.hamming import BITS, near_links
 from schemewatch.operators.components import connected_components
-from schemewatch.operators.skew import piece_by_hash, spread_join, with_group_value
+from schemewatch.operators.skew import piece_by_hash, spread_join
 from schemewatch.storage.scratch import checkpoint
 
 SHINGLE_WORDS = 4
@@ -58,8 +58,8 @@ def _memberships(docs: DataFrame, shingle_words: int, max_distance: int) -> Data
     components = connected_components(near_links(distinct, max_distance)).toDF("fingerprint", "component")
     shared = distinct.join(components, "fingerprint", "left").where("rows > 1 OR component IS NOT NULL")
     shared = checkpoint(shared.select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("group")))
-    groups = with_group_value(shared, ["group"], piece_by_hash("fingerprint"), "group_first", F.min, "first")
-    firsts = groups.select("fingerprint", "group_first")
+    groups = shared.groupBy("group").agg(F.min("first").alias("group_first"))
+    firsts = spread_join(shared.drop("first"), groups, ["group"], piece_by_hash("fingerprint")).drop("group")
     members = spread_join(rows, firsts, ["fingerprint"], piece_by_hash(DOCUMENT), "left")
     return members.select(DOCUMENT, "fingerprint", F.coalesce("group_first", DOCUMENT).alias("first"))
 
