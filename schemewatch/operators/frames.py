@@ -8,6 +8,7 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -15,6 +16,8 @@ Result = TypeVar("Result")
 Schema = StructType | str
 
 CONCURRENT_STEPS = 8
+# monotonically_increasing_id() holds the partition above this many bits of position within the partition.
+POSITION_BITS = 33
 
 
 def as_struct(schema: Schema) -> StructType:
@@ -46,3 +49,14 @@ def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) ->
     with ThreadPoolExecutor(CONCURRENT_STEPS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def over_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out the rows of a scan that would leave most cores idle, for work that costs far more than reading them.
+
+    Partitions are counted by their first rows, since a file of one row group leaves all its splits empty but one. The
+    count reads no column and stops once it has enough, and a table with that many partitions stays where it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    firsts = rows.selectExpr("monotonically_increasing_id() AS id").where(F.col("id") % 2**POSITION_BITS == 0)
+    return rows.repartition(cores) if 0 < len(firsts.take(cores // 2 + 1)) <= cores // 2 else rows

@@ -6,11 +6,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from schemewatch.operators.frames import POSITION_BITS
 from schemewatch.storage.scratch import checkpoint
 
-# monotonically_increasing_id() holds the partition above this many bits of position within the partition.
-_POSITION_BITS = 33
-
 
 def _row_by(choose: Callable[..., Column], rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
@@ -36,11 +34,11 @@ def numbered(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     ranges = checkpoint(ranges.withColumn(name, F.monotonically_increasing_id()))
-    range_no = F.shiftright(name, _POSITION_BITS).cast("int")
+    range_no = F.shiftright(name, POSITION_BITS).cast("int")
     sizes = dict(ranges.groupBy(range_no).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
     range_start = F.get(F.expr(f"array({', '.join(f'{number}L' for number in starts)})"), range_no)
-    return ranges.withColumn(name, range_start + F.col(name).bitwiseAND(2**_POSITION_BITS - 1))
+    return ranges.withColumn(name, range_start + F.col(name).bitwiseAND(2**POSITION_BITS - 1))
 
 
 def consecutive_runs(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from schemewatch.operators import skew
 from schemewatch.operators.components import connected_components
-from schemewatch.operators.frames import constant_frame, run_together
+from schemewatch.operators.frames import constant_frame, over_all_cores, run_together
 from schemewatch.operators.kmeans import refine_groups
 from schemewatch.operators.ranking import consecutive_runs, numbered
 from tests.support import assert_same_rows, plan_of, rows
@@ -111,3 +111,14 @@ def test_steps_that_run_together_all_end_before_an_error_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, [lambda: 1 / 0, lambda: ended.append(spark.range(5).count())])
     assert ended == [5]
+
+
+def test_only_a_scan_that_leaves_cores_idle_is_dealt_out(spark):
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(100 * cores, numPartitions=cores)
+    lumped, empty = wide.where("id < 100"), wide.where("id < 0")
+    assert over_all_cores(wide) is wide
+    assert over_all_cores(empty) is empty
+    dealt = over_all_cores(lumped)
+    assert dealt.select(F.spark_partition_id()).distinct().count() == min(cores, 100)
+    assert_same_rows(dealt, lumped)
