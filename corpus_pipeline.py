@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from schemewatch.llm import bpe, decontamination, secret_scan, simhash, toxicity
 from schemewatch.llm.corpus import Corpus, standard_vocabulary
+from schemewatch.operators.frames import over_all_cores
 from schemewatch.storage.scratch import new_folder, working_folder
 
 
@@ -59,7 +60,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Each result is written as Parquet to the shared checkpoint folder and read again. Only the last one is kept there.
     """
-    docs = Corpus(spark, sf_dir).table("documents")
+    docs = over_all_cores(Corpus(spark, sf_dir).table("documents"))
     with working_folder(spark, "corpus-stages") as scratch:
         for number, (name, stage) in enumerate(STAGES, 1):
             table = f"{scratch}/{name}" if number < len(STAGES) else new_folder(spark, "corpus")

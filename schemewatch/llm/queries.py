@@ -14,6 +14,7 @@ from schemewatch.llm.quality import fit_quality, with_quality
 from schemewatch.llm.sentence_spans import remove_repeated_spans
 from schemewatch.llm.simhash import near_duplicate_groups
 from schemewatch.llm.toxicity import fit_severity, with_severity
+from schemewatch.operators.frames import over_all_cores
 from schemewatch.storage.scratch import checkpoint, new_folder, working_folder
 
 PSEUDONYM_KEY_SETTING = "spark.schemewatch.pseudonym.secret"
@@ -25,20 +26,24 @@ def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return Corpus(spark, folder).table("documents").select("doc_id", "text")
 
 
+def _spread_texts(spark: SparkSession, folder: str) -> DataFrame:
+    return over_all_cores(_texts(spark, folder))
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, whether it holds benchmark items, as they are or with other names and numbers."""
-    return with_leaks(_texts(spark, folder), Corpus(spark, folder).table("benchmark")).drop("text")
+    return with_leaks(_spread_texts(spark, folder), Corpus(spark, folder).table("benchmark")).drop("text")
 
 
 def toxicity_severity(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's expected severity, and whether it is toxic."""
-    docs = _texts(spark, folder)
+    docs = _spread_texts(spark, folder)
     return with_severity(docs, fit_severity(docs, Corpus(spark, folder).severity_ratings())).drop("text")
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document: its number of tokens, and digests of the ids and of the decoded text."""
-    return bpe.round_trip(_texts(spark, folder), standard_vocabulary(), packed=True).select(
+    return bpe.round_trip(_spread_texts(spark, folder), standard_vocabulary(), packed=True).select(
         "doc_id",
         (F.length("token_ids") / bpe.ID_BYTES).cast("bigint").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
@@ -56,12 +61,12 @@ def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that occurred earlier in the corpus."""
-    return remove_repeated_spans(_texts(spark, folder))
+    return remove_repeated_spans(_spread_texts(spark, folder))
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash, in hexadecimal, and the smallest id in its group of near copies."""
-    groups = near_duplicate_groups(_texts(spark, folder))
+    groups = near_duplicate_groups(_spread_texts(spark, folder))
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
@@ -112,7 +117,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's expected grade, and whether it is more likely than not to be proper prose."""
-    docs = _texts(spark, folder)
+    docs = _spread_texts(spark, folder)
     return with_quality(docs, fit_quality(docs, Corpus(spark, folder).quality_ratings()), min_grade=1).drop("text")
 
 
