@@ -7,11 +7,13 @@
    consistent: where the item uses one value twice, so does the document, and the other way round.
 
 Names are known by their capitals, which a copy in upper or lower case has lost. So each text has two readings, one
-with names as slots and one with names as plain words.
+with names as slots and one with names as plain words. An item shorter than a window has too little fixed wording to be
+known with other values, so it is one window of its own length, hashed with its values.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +22,8 @@ from pyspark.sql import functions as F
 
 from schemewatch.llm.batches import expand_texts
 from schemewatch.llm.documents import DOCUMENT, document_key, with_findings, without
-from schemewatch.llm.templates import template_of
-from schemewatch.llm.tokens import SYMBOL, run_starts, tokenize
+from schemewatch.llm.templates import Template, template_of
+from schemewatch.llm.tokens import SYMBOL, RunHasher, run_starts, tokenize
 from schemewatch.operators.ranking import first_row
 from schemewatch.operators.skew import lookup_join, piece_by_hash
 from schemewatch.operators.tasks import Columns, map_batches
@@ -29,49 +31,90 @@ from schemewatch.storage.scratch import checkpoint
 
 # 32 MB. A larger benchmark lets more windows through to the join, which gives the same result.
 MAX_FILTER_CELLS = 2**22
-_NAMES_AS_SLOTS, _NAMES_AS_WORDS = range(2)
+_NAMES_AS_SLOTS = 0
 _WINDOW_SCHEMA = "reading int, window bigint, position int, places int, back array<int>"
 
 WindowFilter = Callable[[np.ndarray], np.ndarray]
 
 
+class Reading(NamedTuple):
+    """One way to cut a text into windows. A `literal` one has no slots."""
+
+    length: int
+    names: bool = False
+    literal: bool = False
+
+    def hashes(self, template: Template, starts: np.ndarray) -> np.ndarray:
+        if self.literal:
+            return RunHasher(template.value)(starts, starts + self.length).view(np.int64)
+        return template.window_hashes(starts, self.length).view(np.int64)
+
+    def back_references(self, template: Template, starts: np.ndarray) -> np.ndarray:
+        if self.literal:
+            return np.full(len(starts) * self.length, -1, np.int32)
+        return template.back_references()[starts[:, None] + np.arange(self.length)].ravel()
+
+
 @dataclass(frozen=True)
 class LeakRule:
     """A leak has `min_words` places in matching windows, or all of a shorter item's.
 
-    An item of fewer than `window_words` places says too little to be recognised. `min_consistency` is the share of
-    slots that must agree; it is below 1 because two numbers of a question may be equal by chance.
+    An item of fewer than `window_words` places is found word for word. One of fewer than `min_item_words` would occur
+    by chance, and is no sign of a leak. `min_consistency` is the share of slots that must agree; it is below 1 because
+    two numbers of a question may be equal by chance.
     """
 
     window_words: int = 8
     min_words: int = 13
     min_consistency: float = 0.8
+    min_item_words: int = 5
 
+    def readings(self) -> dict[int, Reading]:
+        literal = (Reading(length, literal=True) for length in range(self.min_item_words, self.window_words))
+        return dict(enumerate([Reading(self.window_words, names=True), Reading(self.window_words), *literal]))
 
-def _windows(rows: DataFrame, keep: Column, length: int, wanted: WindowFilter | None = None) -> DataFrame:
+
+def _windows(
+    rows: DataFrame, keep: Column, readings: Mapping[int, Reading], wanted: WindowFilter | None = None
+) -> DataFrame:
     """A row per template window and reading, with the back references of the window's places."""
 
     def expand(texts: list[str]) -> tuple[np.ndarray, Columns]:
         tokens = tokenize(texts)
-        words, readings = tokens.where(tokens.shape != SYMBOL), []
-        for reading in (_NAMES_AS_SLOTS, _NAMES_AS_WORDS):
-            template = template_of(words, names=reading == _NAMES_AS_SLOTS)
-            starts = run_starts(template.text_no, length)
-            hashes = template.window_hashes(starts, length).view(np.int64)
+        words, found = tokens.where(tokens.shape != SYMBOL), []
+        templates = {names: template_of(words, names) for names in (False, True)}
+        for number, reading in readings.items():
+            template = templates[reading.names]
+            starts = run_starts(template.text_no, reading.length)
+            hashes = reading.hashes(template, starts)
             if wanted:
                 kept = wanted(hashes)
                 starts, hashes = starts[kept], hashes[kept]
-            text_no = template.text_no[starts]
+            text_no, back = template.text_no[starts], reading.back_references(template, starts)
             first, end = np.searchsorted(template.text_no, [text_no, text_no + 1])
-            back = template.back_references()[starts[:, None] + np.arange(length)].ravel()
-            readings.append((text_no, np.full(len(starts), reading), hashes, starts - first, end - first, back))
-        text_no, reading, window, position, places, back = map(np.concatenate, zip(*readings, strict=True))
-        back = pa.ListArray.from_arrays(np.arange(len(text_no) + 1) * length, back)
-        return text_no, {"reading": reading, "window": window, "position": position, "places": places, "back": back}
+            numbers, lengths = np.full(len(starts), number), np.full(len(starts), reading.length)
+            found.append((text_no, numbers, hashes, starts - first, end - first, lengths, back))
+        text_no, numbers, window, position, places, lengths, back = map(np.concatenate, zip(*found, strict=True))
+        back = pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(lengths))), back)
+        return text_no, {"reading": numbers, "window": window, "position": position, "places": places, "back": back}
 
     return expand_texts(rows, keep, expand, _WINDOW_SCHEMA)
 
 
+def _item_index(benchmark: DataFrame, rule: LeakRule) -> tuple[DataFrame, dict[int, Reading]]:
+    """The items' windows, and the readings that it takes to find them.
+
+    A window that many items share is listed once, so that the join cannot multiply rows. It is listed under the
+    shortest item, which needs the fewest words to count as leaked.
+    """
+    readings = rule.readings()
+    windows = _windows(benchmark, F.col("item_id"), readings)
+    fitting = windows.where(F.size("back") == F.least("places", F.lit(rule.window_words)))
+    index = checkpoint(first_row(fitting, ["reading", "window", "back"], ["places", "item_id", "position"]))
+    in_use = index.agg(F.collect_set("reading")).first()[0]
+    return index, {number: reading for number, reading in readings.items() if number in in_use or not reading.literal}
+
+
 def _bloom_filter(windows: DataFrame) -> WindowFilter:
     cells = min(2 ** (4 * windows.count()).bit_length(), MAX_FILTER_CELLS)
 
@@ -95,12 +138,11 @@ def _bloom_filter(windows: DataFrame) -> WindowFilter:
     return may_hold
 
 
-def _matching_windows(docs: DataFrame, benchmark: DataFrame, length: int) -> DataFrame:
+def _matching_windows(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     """Each document window that an item has too. `agreement` says per slot whether its back reference is the item's."""
-    item_windows = _windows(benchmark, F.col("item_id"), length)
-    # A window that many items share is listed once, under the first, so that the join cannot multiply rows.
-    index = checkpoint(first_row(item_windows, ["reading", "window", "back"], ["item_id", "position", "places"]))
-    candidates = checkpoint(_windows(docs, document_key().alias(DOCUMENT), length, _bloom_filter(index)).drop("places"))
+    index, readings = _item_index(benchmark, rule)
+    windows = _windows(docs, document_key().alias(DOCUMENT), readings, _bloom_filter(index))
+    candidates = checkpoint(windows.drop("places"))
     index = index.withColumnsRenamed({"position": "item_position", "back": "item_back"})
     matches = lookup_join(candidates, index, ["reading", "window"], piece_by_hash(DOCUMENT))
 
@@ -110,7 +152,7 @@ def _matching_windows(docs: DataFrame, benchmark: DataFrame, length: int) -> Dat
 
     compared = matches.withColumn("agreement", F.transform("back", agrees)).drop("window", "back", "item_back")
     compared = compared.withColumn("conflicts", F.size(F.filter("agreement", lambda agreed: ~agreed)))
-    return first_row(compared, [DOCUMENT, "reading", "position"], ["conflicts", "item_id", "item_position"])
+    return first_row(compared, [DOCUMENT, "reading", "position"], ["conflicts", "places", "item_id", "item_position"])
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
@@ -119,11 +161,11 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     A passage may skip up to a window of edited words, except where names are plain words: there, skipping a changed
     name would get round the check of its slot.
     """
-    length = rule.window_words
+    length = F.size("agreement")
     in_order = Window.partitionBy(DOCUMENT, "reading").orderBy("position")
     step = F.col("position") - F.lag("position").over(in_order)
     breaks = step > F.when(F.col("reading") == _NAMES_AS_SLOTS, 2 * length).otherwise(length)
-    windows = _matching_windows(docs, benchmark, length)
+    windows = _matching_windows(docs, benchmark, rule)
     windows = windows.withColumns({"breaks": breaks, "new": F.least(step, F.lit(length))})
     windows = windows.withColumn("passage", F.count_if("breaks").over(in_order))
     new_slots = F.array_compact(F.slice("agreement", -F.col("new"), "new"))
@@ -145,7 +187,7 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     """Add `contaminated`, the `item_ids` of `benchmark` (item_id, text) found, and `leaked_words`, the longest leak.
 
     Null and empty texts match nothing, and an empty benchmark leaves all documents clean. Wording that several items
-    share is put down to the smallest id. An item without an id contaminates but is not listed.
+    share is put down to the shortest, then the smallest id. An item without an id contaminates but is not listed.
     """
 
     def verdict(leak: Column) -> dict[str, Column]:

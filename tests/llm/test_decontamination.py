@@ -13,7 +13,7 @@ QUESTION = (
 ORIGINAL = QUESTION.format("Tom", "Mary", "Tom", "Mary", "Mary", 5, 3, "$2", "his")
 SHORT = "Which gas do plants take in through their leaves?"
 ITEMS = [(1, ORIGINAL), (2, SHORT), (3, prose(50, 6)), (3, prose(50, 6)), (4, None), (5, ""), (6, "Why?")]
-ITEMS += [(7, ORIGINAL), (None, prose(51, 3))]
+ITEMS += [(7, ORIGINAL), (None, prose(51, 3)), (8, "What is the capital of Peru?"), (9, "Name 3 moons of Mars.")]
 
 CASES = {
     "verbatim": (f"{prose(1)} see {ORIGINAL} {prose(2)}", [1]),
@@ -27,6 +27,8 @@ CASES = {
     "one word edited": (prose(50, 2).replace(prose(50, 2).split()[7], "x") + " " + prose(50, 6)[82:], [3]),
     "a few shared words": ("how much money will Bo need to pay for all that", []),
     "two items in a very long text": (f"{SHORT} {prose(5, 30_000)} {ORIGINAL}", [1, 2]),
+    "items shorter than a window": (f"{prose(7)} WHAT IS THE CAPITAL OF PERU; name 3 moons of Mars", [8, 9]),
+    "an item shorter than a window, with other values": ("What is the capital of Chad? Name 4 moons of Mars.", []),
     "too short an item": ("Why?", []),
     "clean": (prose(6), []),
     "empty": ("", []),
@@ -76,3 +78,9 @@ def test_a_corpus_is_judged_as_by_a_search_for_every_item(spark, sample_extract)
     assert sum(map(bool, expected.values())) > 10
     found = collected(queries.benchmark_leaks(spark, sample_extract))
     assert {row["doc_id"]: row["item_ids"] for row in found} == expected
+
+
+def test_an_item_is_found_although_a_longer_one_quotes_it(spark):
+    items = benchmark(spark, [(1, f"{prose(60, 2)} so {SHORT} so {prose(61, 2)}"), (2, SHORT)])
+    [row] = collected(with_leaks(documents(spark, [f"{prose(3)} {SHORT}"]), items))
+    assert (row["contaminated"], row["item_ids"]) == (True, [2])
