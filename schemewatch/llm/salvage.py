@@ -1,4 +1,4 @@
-"""What a task does with one WARC archive: stream out every sound record, and note the bytes between them.
+"""What a task does with a piece of a WARC archive: stream out every sound record, and note the bytes between them.
 
 A record is sound if its gzip member, version line, fields, length and block digest all hold. After a failed check the
 search goes on from the next byte, for the next gzip member or version line, so damage costs only the records it hits.
@@ -6,6 +6,7 @@ search goes on from the next byte, for the next gzip member or version line, so
 
 import base64
 import hashlib
+import math
 import re
 import zlib
 from collections.abc import Generator, Iterator
@@ -133,9 +134,8 @@ def _next_start(source: _Source, offset: int) -> int:
     return offset
 
 
-def _entries(source: _Source) -> Iterator[dict]:
-    offset = 0
-    while magic := source.read(offset, len(_GZIP_MAGIC)):
+def _entries(source: _Source, offset: int = 0, end: float = math.inf) -> Iterator[dict]:
+    while offset < end and (magic := source.read(offset, len(_GZIP_MAGIC))):
         source.forget_before(offset)
         reader = _member_at if magic == _GZIP_MAGIC and isinstance(source, _Archive) else _record_at
         try:
@@ -151,10 +151,16 @@ def _continues(gap: dict, entry: dict) -> bool:
     return "offset_in_member" not in gap or gap["offset"] == entry["offset"]
 
 
-def salvage(file: NativeFile) -> Iterator[dict]:
-    """The records and gaps of a plain or gzipped archive, in order. False starts do not divide a gap."""
+def first_record(file: NativeFile, start: int, wanted: range) -> int | None:
+    """The first of the `wanted` offsets at which a reader that sets out from `start` finds a sound record."""
+    entries = _entries(_Archive(file), start, wanted.stop) if wanted else ()
+    return next((entry["offset"] for entry in entries if "fault" not in entry and entry["offset"] in wanted), None)
+
+
+def salvage(file: NativeFile, start: int = 0, end: float = math.inf) -> Iterator[dict]:
+    """The records and gaps that begin in a piece of a plain or gzipped archive. False starts do not divide a gap."""
     gap = None
-    for entry in _entries(_Archive(file)):
+    for entry in _entries(_Archive(file), start, end):
         if gap and _continues(gap, entry):
             gap["gap_bytes"] += entry["gap_bytes"]
             continue

@@ -1,6 +1,6 @@
 """Writing web pages as WARC 1.1 archives, and salvaging what can be read from damaged ones.
 
-Each task writes or reads whole archives as streams, so it needs memory for a few records only. Archives may be on any
+Each task writes or reads its archives as streams, so it needs memory for a few records only. Archives may be on any
 file system that both Spark and Arrow know: a shared mount, HDFS, S3 or GCS.
 """
 
@@ -15,6 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from schemewatch.llm.archive_pieces import PIECE_BYTES, open_archive, pieces_of
 from schemewatch.llm.salvage import END_OF_PART, digest_of, salvage
 from schemewatch.operators.frames import as_struct
 from schemewatch.operators.ranking import first_row
@@ -104,21 +105,21 @@ def write_archives(
     map_batches(planned, write_partition, "archive string, records bigint").write.parquet(f"{folder}/_manifest")
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+def read_archives(spark: SparkSession, folder: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """Every sound record and every gap in the `.warc` and `.warc.gz` files under a folder; see `records` and `gaps`.
 
     `offset` is in the file. For what lies inside a sound gzip member it is the member's, and `offset_in_member` counts
-    inflated bytes.
+    inflated bytes. An archive of more than `piece_bytes` is shared among several tasks, with the same result.
     """
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
-    archives = reader.load(folder).select("_metadata.file_path")
+    archives = reader.load(folder).selectExpr("_metadata.file_path AS archive", "length AS size")
     columns = as_struct(ENTRY_SCHEMA).names
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for address in chain.from_iterable(batch[0].to_pylist() for batch in batches):
-            file_system, path = files.open_in_task(address)
-            with file_system.open_input_file(path) as file:
-                yield from (entry | {"archive": address} for entry in salvage(file))
+        for piece in chain.from_iterable(batch.to_pylist() for batch in batches):
+            address, start, end = piece.values()
+            with open_archive(address) as file:
+                yield from (entry | {"archive": address} for entry in salvage(file, start, end))
 
     def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         pending, size = [], 0
@@ -130,7 +131,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 pending, size = [], 0
         yield {name: [entry.get(name) for entry in pending] for name in columns}
 
-    salvaged = map_batches(archives, in_batches, ENTRY_SCHEMA)
+    salvaged = map_batches(pieces_of(archives, piece_bytes), in_batches, ENTRY_SCHEMA)
     return salvaged.withColumn("payload_bytes", F.length("payload").cast("bigint"))
 
 

@@ -7,6 +7,7 @@ import random
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from schemewatch.llm import queries, warc
 from schemewatch.llm.salvage import salvage
@@ -131,3 +132,27 @@ def test_written_archives_are_salvaged_and_their_gaps_logged(spark, tmp_path):
     assert rows(warc.gaps(entries), "offset", "gap_bytes") == [(offsets[3], offsets[4] - offsets[3])]
     with pytest.raises(FileExistsError):
         warc.write_archives(pages, str(folder))
+
+
+def test_large_archives_are_read_in_pieces_as_in_one_go(spark, tmp_path):
+    def stored(content):
+        return gzip.compress(content, 0)
+
+    nested = record(50, b"".join(record(90) + stored(record(91)) for _ in range(3)))
+    parts = [*map(record, range(8)), nested, record(8)[:-50], b"junk" * 1500, *map(record, range(9, 16))]
+    archives = {
+        "plain.warc": b"junk" + b"".join(parts),
+        "members.warc.gz": flipped(b"".join(map(stored, parts)), 2100)[:-9],
+        "whole.warc.gz": stored(b"".join(parts[:8])),
+        "small.warc": record(0),
+    }
+    expected = []
+    shown = ("offset", "offset_in_member", "payload_digest", "gap_bytes", "fault")
+    for name, content in archives.items():
+        (tmp_path / name).write_bytes(content)
+        expected += [(name, *map(entry.get, shown)) for entry in salvage(pa.BufferReader(content))]
+
+    entries = warc.read_archives(spark, str(tmp_path), piece_bytes=2000)
+    found = entries.select(F.spark_partition_id(), F.substring_index("archive", "/", -1), *shown).collect()
+    assert in_order(row[1:] for row in found) == in_order(expected)
+    assert len({row[0] for row in found if row[1] == "plain.warc"}) > 1
