@@ -94,7 +94,7 @@ class _Block:
 
     def _shortlist(self, rows: np.ndarray, vector: np.ndarray, k: int) -> np.ndarray:
         """The rows that may be among the nearest, by dot products with a wide margin for their rounding."""
-        rough = (self._squares - 2 * (self.vectors @ vector))[rows]
+        rough = self._squares[rows] - 2 * (self.vectors.take(rows, axis=0) @ vector)
         margin = 1e-9 * (self._squares[rows] + vector @ vector)
         return rows[~(rough - margin > np.partition(rough + margin, k - 1)[k - 1])] if len(rows) > k else rows
 
