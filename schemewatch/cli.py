@@ -37,6 +37,9 @@ def _register_options(parser: argparse.ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--register", help="a folder with the register's schemes_* tables as Parquet")
     source.add_argument("--register-namespace", help="a Spark namespace with those tables, as in a JDBC catalog")
+    parser.add_argument(
+        "--register-connections", type=int, default=register_tables.CONNECTIONS, help="database connections per table"
+    )
 
 
 def _validation_options(parser: argparse.ArgumentParser) -> None:
@@ -82,7 +85,7 @@ def _rules(spark: SparkSession, options: Options) -> DataFrame:
 def _register_tables(spark: SparkSession, options: Options) -> dict[str, DataFrame]:
     if options.register:
         return register_tables.tables_in_folder(spark, options.register)
-    return register_tables.tables_in_catalog(spark, options.register_namespace)
+    return register_tables.tables_in_catalog(spark, options.register_namespace, options.register_connections)
 
 
 def _validation(options: Options) -> validate.ValidationOptions:
