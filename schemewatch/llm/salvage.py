@@ -5,6 +5,7 @@ search goes on from the next byte, for the next gzip member or version line, so
 """
 
 import base64
+import copy
 import hashlib
 import math
 import re
@@ -19,12 +20,18 @@ _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _START = re.compile(_GZIP_MAGIC + b"|" + _VERSION_LINE.pattern)
 _START_BYTES = len(b"WARC/1.1\r\n")
 _REQUIRED = ("warc-type", "warc-record-id", "content-length")
+_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
+_NO_VERSION_LINE = "no version line"
 _GLANCE_BYTES = 2**13
 _BUFFER_BYTES = 2**21
 
 
 class Damaged(Exception):
-    """A check has failed. The message says which."""
+    """A check has failed. The message says which. Bytes before `salvaged_until` are not searched again."""
+
+    def __init__(self, fault: str, salvaged_until: int = 0) -> None:
+        super().__init__(fault)
+        self.salvaged_until = salvaged_until
 
 
 class _Archive:
@@ -41,6 +48,8 @@ class _Archive:
             self._start, self._buffer = offset, self._file.read_at(max(size, _BUFFER_BYTES), offset)
         return self._buffer[offset - self._start : offset - self._start + size]
 
+    peek = read
+
     def forget_before(self, offset: int) -> None:
         """The buffer is bounded already."""
 
@@ -49,25 +58,45 @@ class _Member:
     """The content of one gzip member, inflated as it is read.
 
     It inflates well ahead of the reader, so the member's checksum is tested before its last record is handed out.
+    The content of a damaged member ends at the damage, and `fault` says what that was.
     """
 
     def __init__(self, archive: _Archive, offset: int) -> None:
-        self.end = offset
+        self.end, self.fault = offset, None
         self._archive, self._inflater, self._start, self._buffer = archive, zlib.decompressobj(31), 0, bytearray()
 
+    @property
+    def _inflated(self) -> int:
+        return self._start + len(self._buffer)
+
+    def _lacks(self, offset: int) -> bool:
+        return self._inflated < offset and not (self._inflater.eof or self.fault)
+
+    def _inflate_more(self) -> None:
+        if not (packed := self._archive.read(self.end, _GLANCE_BYTES)):
+            self.fault = "truncated gzip member"
+        try:
+            self._buffer += self._inflater.decompress(packed)
+        except zlib.error:
+            self.fault = "corrupt gzip member"
+        self.end += len(packed) - len(self._inflater.unused_data)
+
     def read(self, offset: int, size: int) -> bytes:
-        inflater = self._inflater
-        while not inflater.eof and self._start + len(self._buffer) < offset + size + _BUFFER_BYTES:
-            packed = self._archive.read(self.end, _GLANCE_BYTES)
-            if not packed:
-                raise Damaged("truncated gzip member")
-            try:
-                self._buffer += inflater.decompress(packed)
-            except zlib.error as error:
-                raise Damaged("corrupt gzip member") from error
-            self.end += len(packed) - len(inflater.unused_data)
+        while self._lacks(offset + size + _BUFFER_BYTES):
+            self._inflate_more()
         return bytes(self._buffer[offset - self._start : offset - self._start + size])
 
+    def peek(self, offset: int, size: int) -> bytes:
+        """As `read`, but without holding all that lies before `offset`, since a damaged length can point anywhere."""
+        if not self._lacks(offset):
+            return self.read(offset, size)
+        scout = copy.copy(self)
+        scout._inflater, scout._start, scout._buffer = self._inflater.copy(), self._inflated, bytearray()
+        while scout._lacks(offset):
+            scout.forget_before(scout._inflated)
+            scout._inflate_more()
+        return scout.read(offset, size)
+
     def forget_before(self, offset: int) -> None:
         del self._buffer[: offset - self._start]
         self._start = offset
@@ -84,7 +113,7 @@ def _fields_at(source: _Source, offset: int) -> tuple[dict[str, str], int]:
     """A record's fields by lower-case name, and where its block starts."""
     size = _GLANCE_BYTES
     if not _VERSION_LINE.match(head := source.read(offset, size)):
-        raise Damaged("no version line")
+        raise Damaged(_NO_VERSION_LINE)
     while (end := head.find(END_OF_PART)) < 0:
         if len(head) < size or b"\0" in head or _START.search(head, 1):
             raise Damaged("unterminated header")
@@ -101,14 +130,20 @@ def _fields_at(source: _Source, offset: int) -> tuple[dict[str, str], int]:
     return fields, offset + end + len(END_OF_PART)
 
 
+def _stated_digest(fields: dict[str, str]) -> tuple[str | None, str]:
+    """The algorithm of a record's block digest, or None if it cannot be checked, and its value."""
+    algorithm, _, value = fields.get("warc-block-digest", "").lower().partition(":")
+    return algorithm if algorithm in _ALGORITHMS else None, value
+
+
 def _record_at(source: _Source, offset: int) -> Generator[dict, None, int]:
     fields, start = _fields_at(source, offset)
     length = int(fields["content-length"])
-    if source.read(start + length, len(END_OF_PART)) != END_OF_PART:
+    if source.peek(start + length, len(END_OF_PART)) != END_OF_PART:
         raise Damaged("wrong length")
     block = source.read(start, length)
-    algorithm, _, stated = fields.get("warc-block-digest", "").lower().partition(":")
-    if algorithm in ("md5", "sha1", "sha256", "sha512") and stated.rstrip("=") != digest_of(block, algorithm).lower():
+    algorithm, stated = _stated_digest(fields)
+    if algorithm and stated.rstrip("=") != digest_of(block, algorithm).lower():
         if stated != hashlib.new(algorithm, block).hexdigest():
             raise Damaged("wrong block digest")
     is_http = fields.get("content-type", "").lower().startswith("application/http")
@@ -117,10 +152,29 @@ def _record_at(source: _Source, offset: int) -> Generator[dict, None, int]:
     return start + length + len(END_OF_PART)
 
 
+def _packed_end(archive: _Archive, offset: int, inflated: int) -> int:
+    """Where in the archive the first `inflated` bytes of the member at `offset` end. They must be readable."""
+    inflater = zlib.decompressobj(31)
+    while inflated:
+        packed = archive.read(offset, _GLANCE_BYTES)
+        inflated -= len(inflater.decompress(packed, inflated))
+        offset += len(packed) - len(inflater.unconsumed_tail)
+    return offset
+
+
 def _member_at(archive: _Archive, offset: int) -> Generator[dict, None, int]:
-    member = _Member(archive, offset)
+    """A damaged member is quarantined whole. It still gives each record that has a right digest and a successor."""
+    member, held, salvaged = _Member(archive, offset), {}, 0
     for entry in _entries(member):
-        yield entry | {"offset": offset, "offset_in_member": entry["offset"]}
+        vouched_for = _stated_digest(held.get("fields", {}))[0] and entry.get("fault") != _NO_VERSION_LINE
+        if held and (vouched_for or not member.fault):
+            yield held
+            salvaged = entry["offset"] if "fields" in held else salvaged
+        held = entry | {"offset": offset, "offset_in_member": entry["offset"]}
+    if member.fault:
+        raise Damaged(member.fault, _packed_end(archive, offset, salvaged))
+    if held:
+        yield held
     return member.end
 
 
@@ -141,7 +195,7 @@ def _entries(source: _Source, offset: int = 0, end: float = math.inf) -> Iterato
         try:
             offset = yield from reader(source, offset)
         except Damaged as fault:
-            start, offset = offset, _next_start(source, offset + 1)
+            start, offset = offset, _next_start(source, max(offset + 1, fault.salvaged_until))
             yield {"offset": start, "gap_bytes": offset - start, "fault": str(fault)}
 
 

@@ -145,7 +145,7 @@ def records(entries: DataFrame) -> DataFrame:
 
 
 def gaps(entries: DataFrame) -> DataFrame:
-    """The quarantine log: each stretch of bytes that gave no record, with the first check that failed there."""
+    """The quarantine log: each stretch of damaged bytes, with the first check that failed there."""
     return entries.where("fault IS NOT NULL").select("archive", "offset", "offset_in_member", "gap_bytes", "fault")
 
 

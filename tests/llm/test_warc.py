@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import random
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -87,6 +88,24 @@ def test_an_archive_gzipped_as_a_whole_is_salvaged_inside():
     assert (numbers, gaps) == ([0, 1, 2], [(0, 4, "no version line")])
 
 
+@pytest.mark.parametrize("level", [0, 6])
+def test_a_cut_off_member_gives_the_records_that_their_digests_vouch_for_once(level):
+    unchecked = record(2).replace(b"WARC-Block-Digest", b"X-Other")
+    cut = gzip.compress(record(0) + record(1) + unchecked + record(3) + record(4), level)[:-100]
+    assert read(cut) == ([0, 1, 3], [(0, len(cut), "truncated gzip member")])
+
+
+def test_a_damaged_length_does_not_pull_the_whole_member_into_memory():
+    damaged = record(0).replace(b"Length: ", b"Length: 99999999999")
+    archive = gzip.compress(damaged + record(1, prose(1, 2000).encode()) * 800, 1)
+    tracemalloc.start()
+    faults = [entry.get("fault") for entry in salvage(pa.BufferReader(archive))]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert faults == ["wrong length", *[None] * 800]
+    assert peak < 16 * 2**20
+
+
 def expected_summary(pages):
     def summary(page_id, _, html):
         payload = (html or "").encode()
