@@ -10,7 +10,7 @@ import zlib
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,9 +35,20 @@ def _cut_after(ending: re.Pattern, text: str) -> Iterator[str]:
     return filter(None, map(str.__add__, parts[::2], [*parts[1::2], ""]))
 
 
-def _cut_by_content(text: str) -> Iterator[str]:
-    """Cut after words chosen by their hash, so that a passage is cut alike wherever it stands."""
-    cuts = [word.end() for word in _WORD.finditer(text) if zlib.crc32(word[1].lower().encode()) % _WORDS_PER_CUT == 0]
+def _cut_by_content(text: str, longest: int) -> Iterator[str]:
+    """Cut after words chosen by their hash, so that a passage is cut alike wherever it stands.
+
+    Any `longest` words in a row without such a word are cut after the last one with their lowest hash.
+    """
+    words = list(_WORD.finditer(text))
+    hashes = [zlib.crc32(word[1].lower().encode()) for word in words]
+    chosen = [at for at, value in enumerate(hashes) if value % _WORDS_PER_CUT == 0]
+    lowest = {
+        min(reversed(range(start, start + longest)), key=hashes.__getitem__)
+        for before, after in pairwise([-1, *chosen, len(words)])
+        for start in range(before + 1, after - longest + 1)
+    }
+    cuts = [words[at].end() for at in sorted([*chosen, *lowest])]
     return (text[start:end] for start, end in zip([0, *cuts], [*cuts, len(text)], strict=True) if start < end)
 
 
@@ -45,7 +56,8 @@ def _cut_by_content(text: str) -> Iterator[str]:
 class SpanRule:
     """A span is `span_sentences` sentences, and more while it has under `min_words`, as short ones recur by chance.
 
-    A sentence of more than `run_on_words` counts as several, so that text with few full stops is covered too.
+    A sentence of more than `run_on_words` counts as several of at most that length, so that text with few full stops
+    is covered too.
     """
 
     span_sentences: int = 3
@@ -58,19 +70,23 @@ class SpanRule:
                 yield sentence
                 continue
             for clause in _cut_after(_CLAUSE_END, sentence):
-                yield from _cut_by_content(clause) if self._runs_on(clause) else (clause,)
+                yield from _cut_by_content(clause, self.run_on_words) if self._runs_on(clause) else (clause,)
 
     def _runs_on(self, piece: str) -> bool:
         return len(piece) > 2 * self.run_on_words and len(piece.split()) > self.run_on_words
 
-    def span_ends(self, word_counts: Iterator[int]) -> list[int]:
-        """For each sentence that starts a span, the number of the first sentence after that span."""
+    def spans(self, word_counts: Iterator[int]) -> list[tuple[int, int]]:
+        """Each span as [start, end) in sentences. Together they cover any text of at least `min_words`."""
         before = list(accumulate(word_counts, initial=0))
         ends = (
             max(start + self.span_sentences, bisect_left(before, words + self.min_words))
             for start, words in enumerate(before)
         )
-        return [end for end in ends if end < len(before)]
+        spans = list(enumerate(end for end in ends if end < len(before)))
+        start, end = spans[-1] if spans else (0, 0)
+        if end < len(before) - 1 and before[-1] >= self.min_words:
+            spans.append((start, len(before) - 1))
+        return spans
 
 
 def _spans(docs: DataFrame, rule: SpanRule) -> DataFrame:
@@ -79,8 +95,8 @@ def _spans(docs: DataFrame, rule: SpanRule) -> DataFrame:
     def digests(text: str) -> bytes:
         words = [sentence.lower().split() for sentence in rule.sentences(text)]
         plain = [" ".join(sentence).encode() for sentence in words]
-        ends = rule.span_ends(map(len, words))
-        return b"".join(xxhash.xxh3_128_digest(b" ".join(plain[start:end])) for start, end in enumerate(ends))
+        spans = rule.spans(map(len, words))
+        return b"".join(xxhash.xxh3_128_digest(b" ".join(plain[start:end])) for start, end in spans)
 
     def expand(texts: list[str]) -> tuple[np.ndarray, Columns]:
         hashed = [digests(text) for text in texts]
@@ -95,8 +111,8 @@ def _spans(docs: DataFrame, rule: SpanRule) -> DataFrame:
 def _trimmed(text: str, first_spans: set[int], rule: SpanRule) -> dict:
     sentences = list(rule.sentences(text))
     covered = [False] * len(sentences)
-    for start, end in enumerate(rule.span_ends(len(sentence.split()) for sentence in sentences)):
-        if start not in first_spans:
+    for span_no, (start, end) in enumerate(rule.spans(len(sentence.split()) for sentence in sentences)):
+        if span_no not in first_spans:
             covered[start:end] = [True] * (end - start)
     kept, ranges, offset = [], [], 0
     for removed, run in groupby(zip(covered, sentences, strict=True), key=lambda pair: pair[0]):
@@ -113,7 +129,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     """Remove from `text` each sentence that a repeated span covers; add `removed_sentences` and `removed_ranges`.
 
     The first occurrence is that in the document with the smallest id, and within a document the earliest. Ranges are
-    [start, end) in code points of the original text. A text that is null, empty or shorter than a span stays as it
+    [start, end) in code points of the original text. A text that is null, empty or under `min_words` stays as it
     is, and a whole copy becomes empty. Rows equal in id and text do not count as repeats of each other.
     """
     firsts = _spans(docs, rule).groupBy("high", "low").agg(F.min(F.struct(DOCUMENT, "span_no")).alias("first"))

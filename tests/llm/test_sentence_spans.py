@@ -6,6 +6,8 @@ from tests.llm.support import collected, documents, prose, table, with_clashing_
 
 PASSAGE = prose(100, 4)
 RUN_ON = " ".join(words(101, 120))
+# Keyword stuffing made up for these tests.
+STUFFED = ["Oure " * 200, "As " * 20 + "oran " * 20 + "thre " * 20]
 CASES = {
     "the first occurrence stays": (f"{prose(1)} {PASSAGE} {prose(2)}", None),
     "a later one goes": (f"{prose(3)}\n{PASSAGE} {prose(4)}", f"{prose(3)}\n{prose(4)}"),
@@ -47,6 +49,21 @@ def test_repeated_rows_stay_alike_and_a_null_id_comes_last(results):
     assert found == [(60, prose(11)), (60, prose(11)), (None, ""), (None, prose(12))]
 
 
+def test_a_whole_copy_becomes_empty_however_it_is_punctuated(spark):
+    texts = [*STUFFED, " ".join(words(20, 16)), prose(21, 2, 20), f"{prose(22, 3, 20)} Yes. No. So. Well."]
+    found = [row["text"] for row in collected(remove_repeated_spans(documents(spark, texts * 2)))]
+    assert all(found[: len(STUFFED)])
+    assert found[len(STUFFED) :] == texts[len(STUFFED) :] + [""] * len(texts)
+
+
+def test_text_without_punctuation_is_cut_into_pieces_of_bounded_length():
+    rule = SpanRule()
+    for text in [*STUFFED, " ".join(words(23, 5_000))]:
+        pieces = list(rule.sentences(text))
+        assert "".join(pieces) == text
+        assert max(len(piece.split()) for piece in pieces) <= rule.run_on_words
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_spans(documents(spark, [])).isEmpty()
 
@@ -56,12 +73,18 @@ def test_a_corpus_is_trimmed_as_by_reading_it_in_order(spark, sample_extract):
     for doc in sorted(table(sample_extract, "documents"), key=lambda doc: doc["doc_id"]):
         sentences, covered = list(rule.sentences(doc["text"])), set()
         assert "".join(sentences) == doc["text"]
+        bounds = []
         for start in range(len(sentences)):
             for end in range(start + rule.span_sentences, len(sentences) + 1):
-                span = tuple(" ".join(sentences[start:end]).lower().split())
-                if len(span) >= rule.min_words:
-                    covered.update(range(start, end) if span in seen else ())
-                    seen.add(span)
+                if len(" ".join(sentences[start:end]).split()) >= rule.min_words:
+                    bounds.append((start, end))
                     break
+        closing = (bounds[-1][0] if bounds else 0, len(sentences))
+        if closing not in bounds and len(" ".join(sentences).split()) >= rule.min_words:
+            bounds.append(closing)
+        for start, end in bounds:
+            span = tuple(" ".join(sentences[start:end]).lower().split())
+            covered.update(range(start, end) if span in seen else ())
+            seen.add(span)
         expected.append("".join(sentence for at, sentence in enumerate(sentences) if at not in covered))
     assert [row["text"] for row in collected(queries.documents_without_repeats(spark, sample_extract))] == expected
