@@ -3,14 +3,17 @@
 Every run of a few consecutive sentences is hashed, and one aggregation over the whole corpus finds each hash's first
 occurrence. It is combined map-side, so a passage that a third of all documents share costs one row per task. The first
 occurrences are joined back to their documents, where every other span is a repeat and loses its sentences.
+
+A passage that starts or ends inside a sentence may hold no such run. So windows of a fixed number of words are spans
+too, chosen by winnowing (Schleimer et al., 2003): every long passage holds one, the same wherever the passage stands.
 """
 
 import re
 import zlib
-from bisect import bisect_left
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate, groupby, pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 
 from schemewatch.llm.batches import blocks, decoded, expand_texts, text_bytes
 from schemewatch.llm.documents import DOCUMENT, document_key, with_findings
+from schemewatch.llm.tokens import scrambled
 from schemewatch.operators.tasks import Columns, send_package_with_tasks
 
 # A piece keeps the white space after it, so a text is the concatenation of its pieces.
@@ -27,6 +31,7 @@ _SENTENCE_END = re.compile(r"""([.!?…]["'”’)\]]*\s+|[\n。！？]\s*)""")
 _CLAUSE_END = re.compile(r"([,;:|]\s+)")
 _WORD = re.compile(r"\s*(\S+)\s*")
 _WORDS_PER_CUT = 8
+_WINDOW_SEED = 1
 _RESULT = pa.struct({"text": pa.string(), "sentences": pa.int64(), "ranges": pa.list_(pa.list_(pa.int32()))})
 
 
@@ -57,12 +62,14 @@ class SpanRule:
     """A span is `span_sentences` sentences, and more while it has under `min_words`, as short ones recur by chance.
 
     A sentence of more than `run_on_words` counts as several of at most that length, so that text with few full stops
-    is covered too.
+    is covered too. A repeat of `2 * window_words - 1` words or more is found wherever its sentences end, and fewer
+    than `window_words` stay at either end of it.
     """
 
     span_sentences: int = 3
     min_words: int = 16
     run_on_words: int = 24
+    window_words: int = 26
 
     def sentences(self, text: str) -> Iterator[str]:
         for sentence in _cut_after(_SENTENCE_END, text):
@@ -75,7 +82,7 @@ class SpanRule:
     def _runs_on(self, piece: str) -> bool:
         return len(piece) > 2 * self.run_on_words and len(piece.split()) > self.run_on_words
 
-    def spans(self, word_counts: Iterator[int]) -> list[tuple[int, int]]:
+    def spans(self, word_counts: Iterable[int]) -> list[tuple[int, int]]:
         """Each span as [start, end) in sentences. Together they cover any text of at least `min_words`."""
         before = list(accumulate(word_counts, initial=0))
         ends = (
@@ -88,49 +95,98 @@ class SpanRule:
             spans.append((start, len(before) - 1))
         return spans
 
+    def windows(self, plain: bytes) -> list[tuple[int, int, int]]:
+        """Of every `window_words` windows in a row, the last with the lowest hash. These leave no gap between them.
+
+        `plain` has one space after each word. A window is given as its first word's number and [start, end) in bytes.
+        """
+        size = self.window_words
+        offsets = np.flatnonzero(np.frombuffer(b" " + plain, np.uint8) == ord(" "))
+        count = len(offsets) - size
+        if count < size:
+            return []
+        eight_bytes_from = np.ndarray(len(plain), "<u8", plain + bytes(7), strides=1)
+        # The low half of each hash counts down to the last window, so a minimum also says where it stands.
+        lowest = scrambled(eight_bytes_from[offsets[:count]]) << 32 | np.arange(count, dtype=np.uint64)[::-1]
+        seen = 1
+        while step := min(seen, size - seen):
+            lowest, seen = np.minimum(lowest[step:], lowest[:-step]), seen + step
+        chosen = np.flatnonzero(np.bincount(count - 1 - lowest.astype(np.uint32)))
+        return list(zip(chosen.tolist(), offsets[chosen].tolist(), offsets[chosen + size].tolist(), strict=True))
+
+
+def _plain(sentences: Iterable[str]) -> tuple[list[bytes], list[int]]:
+    """The sentences in lower case with one space after each word, and their numbers of words."""
+    plain = [" ".join([*sentence.lower().split(), ""]).encode() for sentence in sentences]
+    return plain, [sentence.count(b" ") for sentence in plain]
+
 
 def _spans(docs: DataFrame, rule: SpanRule) -> DataFrame:
-    """A 128-bit hash per span, since 64 bits would collide in a large corpus. It ignores case and spacing."""
+    """A 128-bit hash per span, since 64 bits would collide in a large corpus. It ignores case and spacing.
+
+    A text's spans are numbered 2, 4, 6 and so on, and the last gets 1 more, so that a complete set can be recognised.
+    """
 
     def digests(text: str) -> bytes:
-        words = [sentence.lower().split() for sentence in rule.sentences(text)]
-        plain = [" ".join(sentence).encode() for sentence in words]
-        spans = rule.spans(map(len, words))
-        return b"".join(xxhash.xxh3_128_digest(b" ".join(plain[start:end])) for start, end in spans)
+        sentences, counts = _plain(rule.sentences(text))
+        plain, offsets = b"".join(sentences), list(accumulate(map(len, sentences), initial=0))
+        runs = [xxhash.xxh3_128_digest(plain[offsets[start] : offsets[end]]) for start, end in rule.spans(counts)]
+        # Seeded apart, or a window with just the words of a run of sentences would count as its repeat.
+        windows = [xxhash.xxh3_128_digest(plain[start:end], _WINDOW_SEED) for _, start, end in rule.windows(plain)]
+        return b"".join(runs + windows)
 
     def expand(texts: list[str]) -> tuple[np.ndarray, Columns]:
         hashed = [digests(text) for text in texts]
         counts = [len(packed) // 16 for packed in hashed]
         high, low = np.frombuffer(b"".join(hashed), np.int64).reshape(-1, 2).T.copy()
-        span_no = np.concatenate([np.arange(count, dtype=np.int32) for count in counts])
+        span_no = np.concatenate([2 * np.arange(1, count + 1, dtype=np.int32) for count in counts])
+        span_no += span_no == 2 * np.repeat(counts, counts)
         return np.repeat(np.arange(len(texts)), counts), {"span_no": span_no, "high": high, "low": low}
 
     return expand_texts(docs, document_key().alias(DOCUMENT), expand, "span_no int, high bigint, low bigint")
 
 
+def _repeats(sentences: list[str], offsets: list[int], first_spans: set[int], rule: SpanRule) -> Iterator[list[int]]:
+    """Each span that is not a first occurrence, as [start, end) in code points. `offsets` are the sentences'."""
+    plain, counts = _plain(sentences)
+    before, spans = list(accumulate(counts, initial=0)), rule.spans(counts)
+
+    def offset_of(word_no: int) -> int:
+        if word_no == before[-1]:
+            return offsets[-1]
+        at = bisect_right(before, word_no) - 1
+        return offsets[at + 1] - len(sentences[at].split(maxsplit=word_no - before[at])[-1])
+
+    for span_no, (start, end) in enumerate(spans, 1):
+        if span_no not in first_spans:
+            yield [offsets[start], offsets[end]]
+    for span_no, (start, _, _) in enumerate(rule.windows(b"".join(plain)), len(spans) + 1):
+        if span_no not in first_spans:
+            yield [offset_of(start), offset_of(start + rule.window_words)]
+
+
 def _trimmed(text: str, first_spans: set[int], rule: SpanRule) -> dict:
+    if 2 * len(first_spans) + 1 in first_spans:
+        return {"text": None, "sentences": 0, "ranges": []}
     sentences = list(rule.sentences(text))
-    covered = [False] * len(sentences)
-    for span_no, (start, end) in enumerate(rule.spans(len(sentence.split()) for sentence in sentences)):
-        if span_no not in first_spans:
-            covered[start:end] = [True] * (end - start)
-    kept, ranges, offset = [], [], 0
-    for removed, run in groupby(zip(covered, sentences, strict=True), key=lambda pair: pair[0]):
-        passage = "".join(sentence for _, sentence in run)
-        if removed:
-            ranges.append([offset, offset + len(passage)])
+    offsets, ranges = list(accumulate(map(len, sentences), initial=0)), []
+    for start, end in sorted(_repeats(sentences, offsets, {span_no // 2 for span_no in first_spans}, rule)):
+        if ranges and start <= ranges[-1][1]:
+            ranges[-1][1] = max(ranges[-1][1], end)
         else:
-            kept.append(passage)
-        offset += len(passage)
-    return {"text": "".join(kept) if ranges else None, "sentences": sum(covered), "ranges": ranges}
+            ranges.append([start, end])
+    kept = (text[end:start] for (_, end), (start, _) in pairwise([(0, 0), *ranges, (len(text), len(text))]))
+    touched = {at for start, end in ranges for at in range(bisect_right(offsets, start) - 1, bisect_left(offsets, end))}
+    return {"text": "".join(kept) if ranges else None, "sentences": len(touched), "ranges": ranges}
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """Remove from `text` each sentence that a repeated span covers; add `removed_sentences` and `removed_ranges`.
+    """Remove from `text` all that a repeated span covers; add `removed_sentences` and `removed_ranges`.
 
     The first occurrence is that in the document with the smallest id, and within a document the earliest. Ranges are
     [start, end) in code points of the original text. A text that is null, empty or under `min_words` stays as it
-    is, and a whole copy becomes empty. Rows equal in id and text do not count as repeats of each other.
+    is, and a whole copy becomes empty. Rows equal in id and text do not count as repeats of each other. A sentence
+    counts as removed if it loses any of its words.
     """
     firsts = _spans(docs, rule).groupBy("high", "low").agg(F.min(F.struct(DOCUMENT, "span_no")).alias("first"))
     by_document = firsts.select("first.*").groupBy(DOCUMENT).agg(F.collect_list("span_no").alias("first_spans"))

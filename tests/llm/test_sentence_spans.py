@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from schemewatch.llm import queries
@@ -64,12 +66,26 @@ def test_text_without_punctuation_is_cut_into_pieces_of_bounded_length():
         assert max(len(piece.split()) for piece in pieces) <= rule.run_on_words
 
 
+def test_a_repeat_of_51_words_is_found_wherever_its_sentences_end(spark):
+    sources = [prose(200 + at, 5, 24) for at in range(48)] + [" ".join(words(300 + at, 120)) for at in range(48)]
+    copies = []
+    for at, source in enumerate(sources):
+        passage = (" " if at // 24 % 2 else "\n").join(source.split()[at % 24 :][:51])
+        copies.append((" ".join(words(400 + at, 1 + at % 30)), passage, " ".join(words(500 + at, 1 + at % 7))))
+    found = collected(remove_repeated_spans(documents(spark, [*sources, *map(" ".join, copies)])))
+    assert [row["text"] for row in found[: len(sources)]] == sources
+    for row, (head, _, tail) in zip(found[len(sources) :], copies, strict=True):
+        assert row["text"].startswith(head) and row["text"].endswith(tail)
+        assert len(row["text"][len(head) : -len(tail)].split()) <= 25
+        assert row["removed_sentences"] > 0
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_spans(documents(spark, [])).isEmpty()
 
 
 def test_a_corpus_is_trimmed_as_by_reading_it_in_order(spark, sample_extract):
-    rule, seen, expected = SpanRule(), set(), []
+    rule, seen, seen_windows, expected = SpanRule(), set(), set(), []
     for doc in sorted(table(sample_extract, "documents"), key=lambda doc: doc["doc_id"]):
         sentences, covered = list(rule.sentences(doc["text"])), set()
         assert "".join(sentences) == doc["text"]
@@ -86,5 +102,14 @@ def test_a_corpus_is_trimmed_as_by_reading_it_in_order(spark, sample_extract):
             span = tuple(" ".join(sentences[start:end]).lower().split())
             covered.update(range(start, end) if span in seen else ())
             seen.add(span)
-        expected.append("".join(sentence for at, sentence in enumerate(sentences) if at not in covered))
+        gone = [at in covered for at, sentence in enumerate(sentences) for _ in sentence]
+        placed = list(re.finditer(r"(\S+)\s*", doc["text"]))
+        plain = [word[1].lower().encode() for word in placed]
+        for start, _, _ in rule.windows(b" ".join([*plain, b""])):
+            window = tuple(plain[start : start + rule.window_words])
+            if window in seen_windows:
+                first, last = placed[start].start(), placed[start + rule.window_words - 1].end()
+                gone[first:last] = [True] * (last - first)
+            seen_windows.add(window)
+        expected.append("".join(character for at, character in enumerate(doc["text"]) if not gone[at]))
     assert [row["text"] for row in collected(queries.documents_without_repeats(spark, sample_extract))] == expected
