@@ -1,6 +1,7 @@
 """Finding benchmark items in documents, even with other numbers, names and units.
 
-1. Documents and items are reduced to templates, and every window of a few places is hashed.
+1. Documents and items are reduced to templates, and every window of a few places is hashed. One that is mostly
+   slots is extended until it has enough fixed words, or to the whole item.
 2. The windows are hash-joined. A Bloom filter of the items' windows, of bounded size, keeps nearly all of the corpus
    out of that join.
 3. Matching windows that follow each other form a passage. A passage is a leak if it is long enough and its slots are
@@ -31,23 +32,34 @@ from schemewatch.storage.scratch import checkpoint
 
 # 32 MB. A larger benchmark lets more windows through to the join, which gives the same result.
 MAX_FILTER_CELLS = 2**22
-_NAMES_AS_SLOTS = 0
+_NAMES_AS_SLOTS, _NAMES_AS_WORDS = range(2)
 _WINDOW_SCHEMA = "reading int, window bigint, position int, places int, back array<int>"
 
 WindowFilter = Callable[[np.ndarray], np.ndarray]
 
 
 class Reading(NamedTuple):
-    """One way to cut a text into windows. A `literal` one has no slots."""
+    """One way to cut a text into windows, which are extended to `min_fixed` fixed words. A `literal` one has no slots.
+
+    A `sparse` one is for whole items that have fixed words, but fewer than that.
+    """
 
     length: int
     names: bool = False
+    min_fixed: int = 0
     literal: bool = False
-
-    def hashes(self, template: Template, starts: np.ndarray) -> np.ndarray:
-        if self.literal:
-            return RunHasher(template.value)(starts, starts + self.length).view(np.int64)
-        return template.window_hashes(starts, self.length).view(np.int64)
+    sparse: bool = False
+
+    def windows(self, template: Template) -> tuple[np.ndarray, np.ndarray]:
+        """The windows' starts and hashes."""
+        if not (self.literal or self.sparse):
+            return template.windows(self.length, self.min_fixed)
+        starts = run_starts(template.text_no, self.length)
+        if self.sparse:
+            before = template.fixed_before()
+            fixed = before[starts + self.length] - before[starts]
+            starts = starts[(fixed > 0) & (fixed < self.min_fixed)]
+        return starts, RunHasher(template.value if self.literal else template.symbols())(starts, starts + self.length)
 
     def back_references(self, template: Template, starts: np.ndarray) -> np.ndarray:
         if self.literal:
@@ -69,9 +81,37 @@ class LeakRule:
     min_consistency: float = 0.8
     min_item_words: int = 5
 
-    def readings(self) -> dict[int, Reading]:
+    @property
+    def min_fixed(self) -> int:
+        return (self.window_words + 1) // 2
+
+    def readings(self) -> list[Reading]:
         literal = (Reading(length, literal=True) for length in range(self.min_item_words, self.window_words))
-        return dict(enumerate([Reading(self.window_words, names=True), Reading(self.window_words), *literal]))
+        return [*(Reading(self.window_words, names, self.min_fixed) for names in (True, False)), *literal]
+
+
+def _templates(texts: list[str]) -> dict[bool, Template]:
+    """With names as slots, and without."""
+    tokens = tokenize(texts)
+    words = tokens.where(tokens.shape != SYMBOL)
+    return {names: template_of(words, names) for names in (True, False)}
+
+
+def _sparse_readings(benchmark: DataFrame, rule: LeakRule) -> list[Reading]:
+    """A reading for each length of the items in which no window can be extended to enough fixed words."""
+
+    def expand(texts: list[str]) -> tuple[np.ndarray, Columns]:
+        found = []
+        for names, template in _templates(texts).items():
+            edges = np.searchsorted(template.text_no, np.arange(len(texts) + 1))
+            places, fixed = np.diff(edges), np.diff(template.fixed_before()[edges])
+            sparse = np.flatnonzero((places >= rule.window_words) & (fixed > 0) & (fixed < rule.min_fixed))
+            found.append((sparse, places[sparse], np.full(len(sparse), names)))
+        text_no, places, names = map(np.concatenate, zip(*found, strict=True))
+        return text_no, {"places": places, "names": names}
+
+    shapes = expand_texts(benchmark, F.col("item_id"), expand, "places int, names boolean").drop("item_id").distinct()
+    return [Reading(places, names, rule.min_fixed, sparse=True) for places, names in sorted(shapes.collect())]
 
 
 def _windows(
@@ -80,13 +120,11 @@ def _windows(
     """A row per template window and reading, with the back references of the window's places."""
 
     def expand(texts: list[str]) -> tuple[np.ndarray, Columns]:
-        tokens = tokenize(texts)
-        words, found = tokens.where(tokens.shape != SYMBOL), []
-        templates = {names: template_of(words, names) for names in (False, True)}
+        templates, found = _templates(texts), []
         for number, reading in readings.items():
             template = templates[reading.names]
-            starts = run_starts(template.text_no, reading.length)
-            hashes = reading.hashes(template, starts)
+            starts, hashes = reading.windows(template)
+            hashes = hashes.view(np.int64)
             if wanted:
                 kept = wanted(hashes)
                 starts, hashes = starts[kept], hashes[kept]
@@ -107,9 +145,9 @@ def _item_index(benchmark: DataFrame, rule: LeakRule) -> tuple[DataFrame, dict[i
     A window that many items share is listed once, so that the join cannot multiply rows. It is listed under the
     shortest item, which needs the fewest words to count as leaked.
     """
-    readings = rule.readings()
+    readings = dict(enumerate([*rule.readings(), *_sparse_readings(benchmark, rule)]))
     windows = _windows(benchmark, F.col("item_id"), readings)
-    fitting = windows.where(F.size("back") == F.least("places", F.lit(rule.window_words)))
+    fitting = windows.where((F.col("reading") <= _NAMES_AS_WORDS) | (F.size("back") == F.col("places")))
     index = checkpoint(first_row(fitting, ["reading", "window", "back"], ["places", "item_id", "position"]))
     in_use = index.agg(F.collect_set("reading")).first()[0]
     return index, {number: reading for number, reading in readings.items() if number in in_use or not reading.literal}

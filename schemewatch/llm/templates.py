@@ -7,7 +7,17 @@ from typing import NamedTuple
 
 import numpy as np
 
-from schemewatch.llm.tokens import DIGIT, TITLE, UNIT_SIGN, RunHasher, Tokens, positions_in, scrambled, tokenize
+from schemewatch.llm.tokens import (
+    DIGIT,
+    TITLE,
+    UNIT_SIGN,
+    RunHasher,
+    Tokens,
+    positions_in,
+    run_starts,
+    scrambled,
+    tokenize,
+)
 
 WORD, NUMBER, NAME, UNIT, PRONOUN = range(5)
 
@@ -39,14 +49,34 @@ class Template(NamedTuple):
     kind: np.ndarray
     value: np.ndarray
 
-    def window_hashes(self, starts: np.ndarray, length: int) -> np.ndarray:
-        """A window that is mostly slots would match too freely, so it is hashed with its values."""
-        symbols = np.where(self.kind == WORD, self.value, self.kind)
-        hashes = RunHasher(symbols)(starts, starts + length)
-        slots_before = np.concatenate(([0], np.cumsum(self.kind != WORD)))
-        vague = 2 * (slots_before[starts + length] - slots_before[starts]) > length
-        hashes[vague] = RunHasher(self.value)(starts[vague], starts[vague] + length)
-        return hashes
+    def symbols(self) -> np.ndarray:
+        return np.where(self.kind == WORD, self.value, self.kind)
+
+    def fixed_before(self) -> np.ndarray:
+        """The number of fixed words, which are no slots, before each place and before the end."""
+        return np.concatenate(([0], np.cumsum(self.kind == WORD)))
+
+    def windows(self, length: int, min_fixed: int) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and hashes of all windows of `length` places.
+
+        A window of under `min_fixed` fixed words would match too freely. It has a hash for each way of extending it,
+        to the left and right, until it has that many, and one of its values, which needs no surroundings.
+        """
+        starts, hasher, before = run_starts(self.text_no, length), RunHasher(self.symbols()), self.fixed_before()
+        vague = before[starts + length] - before[starts] < min_fixed
+        clear, starts = starts[~vague], starts[vague]
+        found = [(clear, hasher(clear, clear + length)), (starts, RunHasher(self.value)(starts, starts + length))]
+
+        # The places of the fixed words, with some beyond either end so that every window has enough on both sides.
+        fixed = np.pad(np.flatnonzero(self.kind == WORD), min_fixed, constant_values=(-1, len(self.kind)))
+        first, after = before[starts] + min_fixed, before[starts + length] + min_fixed
+        text_start, text_end = np.searchsorted(self.text_no, [self.text_no[starts], self.text_no[starts] + 1])
+        for left in range(min_fixed + 1):
+            low = np.minimum(starts, fixed[first - left])
+            high = np.maximum(starts + length, fixed[first - left + min_fixed - 1] + 1)
+            fits = (after - first + left <= min_fixed) & (low >= text_start) & (high <= text_end)
+            found.append((starts[fits], hasher(low[fits], high[fits]) ^ scrambled((starts - low)[fits])))
+        return tuple(map(np.concatenate, zip(*found, strict=True)))
 
     def back_references(self) -> np.ndarray:
         """For each slot, the distance back to the last one with its value, or 0; -1 for words and pronouns.

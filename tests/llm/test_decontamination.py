@@ -84,3 +84,21 @@ def test_an_item_is_found_although_a_longer_one_quotes_it(spark):
     items = benchmark(spark, [(1, f"{prose(60, 2)} so {SHORT} so {prose(61, 2)}"), (2, SHORT)])
     [row] = collected(with_leaks(documents(spark, [f"{prose(3)} {SHORT}"]), items))
     assert (row["contaminated"], row["item_ids"]) == (True, [2])
+
+
+def test_items_that_are_mostly_slots_are_found_with_other_values(spark):
+    # Word problems made up for this test.
+    race = "{} drove {} km in {} hours and {} drove {} km in {} hours. Who was faster?"
+    total = "What is the total of {} kg, {} g, {} mg, {} oz and {} lb?"
+    sparse = "add {} km {} m and {} miles {} yards"
+    items = [race.format("Tom", 120, 2, "Ann", 90, 3), total.format(1, 2, 3, 4, 5), sparse.format(1, 2, 3, 4)]
+    expected = {
+        race.format("Bob", 150, 4, "Eve", 80, 5): ([0], 18),
+        f"{prose(1)} {total.format(6, 7, 8, 9, 10)} {prose(2)}": ([1], 16),
+        f"{prose(3)} {sparse.format(6, 7, 8, 9)} {prose(4)}": ([2], 10),
+        race.format("Bob", 4, 4, "Bob", 4, 4): ([], 0),
+        race.format("Bob", 150, 4, "Eve", 80, 5).replace("drove", "flew"): ([], 0),
+        "we sell 6 kg, 7 g, 8 mg, 9 oz and 10 lb, 11 km 12 m and 13 miles 14 yards": ([], 0),
+    }
+    found = collected(with_leaks(documents(spark, list(expected)), benchmark(spark, list(enumerate(items)))))
+    assert [(row["item_ids"], row["leaked_words"]) for row in found] == list(expected.values())
