@@ -6,13 +6,15 @@
    out of that join.
 3. Matching windows that follow each other form a passage. A passage is a leak if it is long enough and its slots are
    consistent: where the item uses one value twice, so does the document, and the other way round.
+4. Up to here one item stands for all that share a window. The documents with a leak are then compared with each of
+   those items, so that every leaked one is named.
 
 Names are known by their capitals, which a copy in upper or lower case has lost. So each text has two readings, one
 with names as slots and one with names as plain words. An item shorter than a window has too little fixed wording to be
 known with other values, so it is one window of its own length, hashed with its values.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -140,15 +142,11 @@ def _windows(
 
 
 def _item_index(benchmark: DataFrame, rule: LeakRule) -> tuple[DataFrame, dict[int, Reading]]:
-    """The items' windows, and the readings that it takes to find them.
-
-    A window that many items share is listed once, so that the join cannot multiply rows. It is listed under the
-    shortest item, which needs the fewest words to count as leaked.
-    """
+    """The items' windows, and the readings that it takes to find them."""
     readings = dict(enumerate([*rule.readings(), *_sparse_readings(benchmark, rule)]))
     windows = _windows(benchmark, F.col("item_id"), readings)
     fitting = windows.where((F.col("reading") <= _NAMES_AS_WORDS) | (F.size("back") == F.col("places")))
-    index = checkpoint(first_row(fitting, ["reading", "window", "back"], ["places", "item_id", "position"]))
+    index = checkpoint(fitting.withColumnsRenamed({"position": "item_position", "back": "item_back"}))
     in_use = index.agg(F.collect_set("reading")).first()[0]
     return index, {number: reading for number, reading in readings.items() if number in in_use or not reading.literal}
 
@@ -176,13 +174,8 @@ def _bloom_filter(windows: DataFrame) -> WindowFilter:
     return may_hold
 
 
-def _matching_windows(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    """Each document window that an item has too. `agreement` says per slot whether its back reference is the item's."""
-    index, readings = _item_index(benchmark, rule)
-    windows = _windows(docs, document_key().alias(DOCUMENT), readings, _bloom_filter(index))
-    candidates = checkpoint(windows.drop("places"))
-    index = index.withColumnsRenamed({"position": "item_position", "back": "item_back"})
-    matches = lookup_join(candidates, index, ["reading", "window"], piece_by_hash(DOCUMENT))
+def _best_matches(matches: DataFrame, keys: list[str]) -> DataFrame:
+    """One match per position and `keys`. `agreement` says per slot whether its back reference is the item's."""
 
     def agrees(back: Column, offset: Column) -> Column:
         within_item = F.when(back <= F.col("item_position") + offset, back).otherwise(0)
@@ -190,24 +183,24 @@ def _matching_windows(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) ->
 
     compared = matches.withColumn("agreement", F.transform("back", agrees)).drop("window", "back", "item_back")
     compared = compared.withColumn("conflicts", F.size(F.filter("agreement", lambda agreed: ~agreed)))
-    return first_row(compared, [DOCUMENT, "reading", "position"], ["conflicts", "places", "item_id", "item_position"])
+    return first_row(compared, [*keys, "position"], ["conflicts", "places", "item_id", "item_position"])
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    """A row per contaminated document.
+def _leaked_passages(matches: DataFrame, rule: LeakRule, apart: Sequence[str] = ()) -> DataFrame:
+    """The passages that are leaks. Matches that differ in the columns `apart` are judged separately.
 
     A passage may skip up to a window of edited words, except where names are plain words: there, skipping a changed
     name would get round the check of its slot.
     """
-    length = F.size("agreement")
-    in_order = Window.partitionBy(DOCUMENT, "reading").orderBy("position")
+    keys, length = [DOCUMENT, "reading", *apart], F.size("agreement")
+    in_order = Window.partitionBy(*keys).orderBy("position")
     step = F.col("position") - F.lag("position").over(in_order)
     breaks = step > F.when(F.col("reading") == _NAMES_AS_SLOTS, 2 * length).otherwise(length)
-    windows = _matching_windows(docs, benchmark, rule)
+    windows = _best_matches(matches, keys)
     windows = windows.withColumns({"breaks": breaks, "new": F.least(step, F.lit(length))})
     windows = windows.withColumn("passage", F.count_if("breaks").over(in_order))
     new_slots = F.array_compact(F.slice("agreement", -F.col("new"), "new"))
-    passages = windows.groupBy(DOCUMENT, "reading", "passage").agg(
+    passages = windows.groupBy(*keys, "passage").agg(
         F.sum("new").alias("words"),
         F.min("places").alias("item_words"),
         F.sum(F.size(new_slots)).alias("slots"),
@@ -216,16 +209,50 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     )
     long_enough = F.col("words") >= F.least("item_words", F.lit(rule.min_words))
     consistent = F.col("agreeing") >= rule.min_consistency * F.col("slots")
-    item_ids = F.array_sort(F.array_distinct(F.flatten(F.collect_set("item_ids"))))
-    leaks = passages.where(long_enough & consistent).groupBy(DOCUMENT)
-    return leaks.agg(item_ids.alias("item_ids"), F.max("words").alias("words"))
+    return passages.where(long_enough & consistent)
+
+
+def _search(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> tuple[DataFrame, DataFrame]:
+    """The documents' windows that an item may have too, and the items' windows."""
+    index, readings = _item_index(benchmark, rule)
+    windows = _windows(docs, document_key().alias(DOCUMENT), readings, _bloom_filter(index))
+    return checkpoint(windows.drop("places")), index
+
+
+def _matches(candidates: DataFrame, index: DataFrame) -> DataFrame:
+    return lookup_join(candidates, index, ["reading", "window"], piece_by_hash(DOCUMENT))
+
+
+def _leaks(candidates: DataFrame, index: DataFrame, rule: LeakRule) -> DataFrame:
+    """A row per contaminated document.
+
+    A window that many items share is joined once, so that the join cannot multiply rows. It is put down to the
+    shortest item, which needs the fewest words to count as leaked.
+    """
+    shortest = first_row(index, ["reading", "window", "item_back"], ["places", "item_id", "item_position"])
+    passages = _leaked_passages(_matches(candidates, shortest), rule)
+    return passages.groupBy(DOCUMENT).agg(_all_item_ids().alias("item_ids"), F.max("words").alias("words"))
+
+
+def _all_item_ids() -> Column:
+    return F.array_sort(F.array_distinct(F.flatten(F.collect_set("item_ids"))))
+
+
+def _named_leaks(candidates: DataFrame, index: DataFrame, rule: LeakRule) -> DataFrame:
+    """As `_leaks`, with every item whose own windows make a leak."""
+    leaks = checkpoint(_leaks(candidates, index, rule))
+    leaking = lookup_join(candidates, leaks.select(DOCUMENT), [DOCUMENT], how="left_semi")
+    passages = _leaked_passages(_matches(leaking, index), rule, apart=["item_id", "places"])
+    named = leaks.join(passages.groupBy(DOCUMENT).agg(_all_item_ids().alias("named")), DOCUMENT, "left")
+    return named.select(DOCUMENT, F.coalesce("named", "item_ids").alias("item_ids"), "words")
 
 
 def with_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """Add `contaminated`, the `item_ids` of `benchmark` (item_id, text) found, and `leaked_words`, the longest leak.
 
-    Null and empty texts match nothing, and an empty benchmark leaves all documents clean. Wording that several items
-    share is put down to the shortest, then the smallest id. An item without an id contaminates but is not listed.
+    Null and empty texts match nothing, and an empty benchmark leaves all documents clean. Every item that is a leak by
+    itself is listed, also where several share a template. If none is, the leak is pieced together from several items,
+    and the shortest with each piece is listed. An item without an id contaminates but is not listed.
     """
 
     def verdict(leak: Column) -> dict[str, Column]:
@@ -235,9 +262,9 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
             "leaked_words": F.coalesce(leak["words"], F.lit(0)),
         }
 
-    return with_findings(docs, _leaks(docs, benchmark, rule), verdict)
+    return with_findings(docs, _named_leaks(*_search(docs, benchmark, rule), rule), verdict)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The rows that `with_leaks` finds clean, unchanged."""
-    return without(docs, _leaks(docs, benchmark, rule))
+    return without(docs, _leaks(*_search(docs, benchmark, rule), rule))

@@ -16,17 +16,20 @@ ITEMS = [(1, ORIGINAL), (2, SHORT), (3, prose(50, 6)), (3, prose(50, 6)), (4, No
 ITEMS += [(7, ORIGINAL), (None, prose(51, 3)), (8, "What is the capital of Peru?"), (9, "Name 3 moons of Mars.")]
 
 CASES = {
-    "verbatim": (f"{prose(1)} see {ORIGINAL} {prose(2)}", [1]),
-    "upper case": (ORIGINAL.upper(), [1]),
-    "lower case and rewrapped": (ORIGINAL.lower().replace(" ", "\n"), [1]),
-    "every word capitalised": (ORIGINAL.title(), [1]),
-    "other values": (QUESTION.format("Bo Lu", "Ike", "Bo Lu", "Ike", "Ike", "1,250", "ten", "7.50 euros", "her"), [1]),
+    "verbatim": (f"{prose(1)} see {ORIGINAL} {prose(2)}", [1, 7]),
+    "upper case": (ORIGINAL.upper(), [1, 7]),
+    "lower case and rewrapped": (ORIGINAL.lower().replace(" ", "\n"), [1, 7]),
+    "every word capitalised": (ORIGINAL.title(), [1, 7]),
+    "other values": (
+        QUESTION.format("Bo Lu", "Ike", "Bo Lu", "Ike", "Ike", "1,250", "ten", "7.50 euros", "her"),
+        [1, 7],
+    ),
     "unrelated names in one name's slots": (QUESTION.format("Ana", "Ike", "Joe", "Kim", "Lea", 8, 9, "$4", "his"), []),
     "a short item, whole": (f"{prose(3)} {SHORT}", [2]),
     "part of a long item": (prose(4) + " " + prose(50, 6)[60:180], [3]),
     "one word edited": (prose(50, 2).replace(prose(50, 2).split()[7], "x") + " " + prose(50, 6)[82:], [3]),
     "a few shared words": ("how much money will Bo need to pay for all that", []),
-    "two items in a very long text": (f"{SHORT} {prose(5, 30_000)} {ORIGINAL}", [1, 2]),
+    "two items in a very long text": (f"{SHORT} {prose(5, 30_000)} {ORIGINAL}", [1, 2, 7]),
     "items shorter than a window": (f"{prose(7)} WHAT IS THE CAPITAL OF PERU; name 3 moons of Mars", [8, 9]),
     "an item shorter than a window, with other values": ("What is the capital of Chad? Name 4 moons of Mars.", []),
     "too short an item": ("Why?", []),
@@ -55,7 +58,7 @@ def test_verdict(verdicts, case):
 
 def test_rows_with_repeated_or_null_ids_are_judged_by_their_own_text(verdicts):
     found = [(row["doc_id"], row["contaminated"], row["item_ids"]) for row in verdicts[len(CASES) :]]
-    assert found == [(100, False, []), (100, True, [1]), (100, True, [1]), (None, True, [])]
+    assert found == [(100, False, []), (100, True, [1, 7]), (100, True, [1, 7]), (None, True, [])]
 
 
 def test_only_contaminated_rows_are_dropped(spark):
@@ -102,3 +105,10 @@ def test_items_that_are_mostly_slots_are_found_with_other_values(spark):
     }
     found = collected(with_leaks(documents(spark, list(expected)), benchmark(spark, list(enumerate(items)))))
     assert [(row["item_ids"], row["leaked_words"]) for row in found] == list(expected.values())
+
+
+def test_all_items_with_a_leaked_template_are_named_but_not_one_that_shares_a_few_words(spark):
+    variant = QUESTION.format("Ana", "Ike", "Ana", "Ike", "Ike", 8, 9, "$4", "her")
+    items = [(1, ORIGINAL), (2, variant), (3, f"{prose(70, 1)} need to pay for all of the fruit")]
+    [row] = collected(with_leaks(documents(spark, [variant]), benchmark(spark, items)))
+    assert row["item_ids"] == [1, 2]
