@@ -6,4 +6,6 @@ The operators on text take *documents*: any frame with the columns `doc_id` and
 - The result has a row for each input row, and none for an empty frame.
 - Rows that agree in `doc_id` and `text` are one document and get the same result. A null `doc_id` sorts last.
 - Other columns pass through whatever their names, except that a result column replaces one of the same name.
+
+Corpus-wide counts, of words and of linked tokens, take every row as it comes, so a repeated row counts again.
 """
