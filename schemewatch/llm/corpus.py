@@ -7,9 +7,11 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from schemewatch.llm.tokenizer_pair import TokenizerPair
 from schemewatch.llm.vocabulary import Vocabulary
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
 
 @dataclass(frozen=True)
@@ -35,3 +37,9 @@ class Corpus:
 def standard_vocabulary(folder: str | None = None) -> Vocabulary:
     """The vocabulary in TOKENIZER_FILE. The folder defaults to the environment variable TOKENIZER_DIR."""
     return Vocabulary.from_file(Path(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+
+
+def standard_tokenizers(folder: str | None = None) -> TokenizerPair:
+    """The tokenizers in TOKENIZER_FILE and PIECE_MODEL_FILE, from the same folder as `standard_vocabulary`."""
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    return TokenizerPair.from_files(Path(folder, TOKENIZER_FILE), Path(folder, PIECE_MODEL_FILE))

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schemewatch.llm import bpe, secret_scan, warc
-from schemewatch.llm.corpus import Corpus, standard_vocabulary
+from schemewatch.llm.alignment import with_agreement, with_alignment
+from schemewatch.llm.corpus import Corpus, standard_tokenizers, standard_vocabulary
 from schemewatch.llm.decontamination import with_leaks
+from schemewatch.llm.embedding_dedup import near_duplicate_embeddings
 from schemewatch.llm.multi_index import nearest_neighbours
 from schemewatch.llm.pseudonyms import pseudonymise
 from schemewatch.llm.quality import fit_quality, with_quality
@@ -125,3 +127,17 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors, among all, for each vector whose id is divisible by 100."""
     vectors = Corpus(spark, folder).table("embeddings")
     return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0")).withColumnRenamed("distance", "score")
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """For every vector, how many others have a cosine of 0.95 or more with it, its group, and whether it is kept."""
+    return near_duplicate_embeddings(Corpus(spark, folder).table("embeddings")).vectors
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, how its tokens under two tokenizers line up, and how usual their links are in the corpus."""
+    sizes = ["n_a", "n_b", "n_groups", "n_links"]
+    aligned = with_alignment(_spread_texts(spark, folder), standard_tokenizers(), [*sizes, "groups", "id_pairs"])
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    scored = with_agreement(aligned.select("doc_id", *sizes, "id_pairs", digest))
+    return scored.select("doc_id", *sizes, "n_best", "count_sum", "groups_sha256")
