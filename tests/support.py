@@ -2,7 +2,6 @@
 
 import io
 import math
-import uuid
 from collections.abc import Callable, Iterable, Mapping
 from contextlib import redirect_stdout
 from pathlib import Path
@@ -68,14 +67,19 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     assert len(got) == len(wanted)
 
 
+def _counted(spark: SparkSession, metric: str, action: Callable[[], object]) -> int:
+    """From the local executor's running total, which unlike Spark's record of stages never forgets anything."""
+    source = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
+    counter = source.metricRegistry().getCounters()[metric]
+    before = counter.getCount()
+    action()
+    return counter.getCount() - before
+
+
 def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many records the tasks of an action read from files."""
-    context, tracker, group = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker(), uuid.uuid4().hex
-    spark.sparkContext.setJobGroup(group, "counting rows read")
-    try:
-        action()
-    finally:
-        context.clearJobGroup()
-    context.listenerBus().waitUntilEmpty()
-    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    return _counted(spark, "recordsRead", action)
+
+
+def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    return _counted(spark, "shuffleRecordsWritten", action)
