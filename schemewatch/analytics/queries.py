@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from schemewatch import datasets
 from schemewatch.analytics import contributions, drilldowns
 from schemewatch.analytics.complaint_types import suggest_types
+from schemewatch.analytics.exposure import issuer_exposures
 from schemewatch.analytics.forecast import forecast_late_remittances
 from schemewatch.analytics.identities import identity_clusters
 from schemewatch.analytics.peers import peer_groups
@@ -92,3 +93,9 @@ def allocation_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def complaint_type_suggestions(spark: SparkSession, data_dir: str, learn_before: datetime = LEARN_BEFORE) -> DataFrame:
     """A suggested type for each new complaint, learned from the descriptions of earlier ones."""
     return suggest_types(Extract(spark, data_dir).returns(datasets.COMPLAINTS), learn_before)
+
+
+def issuer_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sector's exposure to each issuer in every period, and the scheme that depends on it most."""
+    extract = Extract(spark, data_dir)
+    return issuer_exposures(extract.returns(datasets.HOLDINGS), extract.register)

@@ -134,3 +134,25 @@ SELECT entity_id, c.referenceperiodyear, c.referenceperiod, card_no, coalesce(p.
 FROM cards c LEFT JOIN payments p USING (entity_id, m, card_no) LEFT JOIN accounts a USING (entity_id, m, card_no)
 LEFT JOIN month_before b USING (entity_id, m, card_no)
 """
+
+ISSUER_EXPOSURES = f"""
+WITH positions AS (
+    SELECT {PERIOD_KEY}, coalesce(nullif(lower({trimmed("issuer_name")}), ''), 'UNKNOWN') AS issuer,
+           coalesce(sum(market_value), 0) AS held, coalesce(sum(amount_impaired), 0) AS written_down
+    FROM {standing("0302")} WHERE entity_id IN {codes("scheme")} GROUP BY ALL
+),
+shares AS (
+    SELECT *, CASE WHEN portfolio > 0 THEN (held * 1000000)::HUGEINT / (portfolio * 1000000)::HUGEINT END AS share
+    FROM (
+        SELECT *, sum(held) OVER (PARTITION BY {PERIOD_KEY}) AS portfolio,
+               sum(held) OVER (PARTITION BY referenceperiodyear, referenceperiod) AS sector
+        FROM positions
+    )
+)
+SELECT referenceperiodyear, referenceperiod, issuer, sum(held) AS exposure, sum(written_down) AS impaired,
+       count(*) AS schemes, count(*) FILTER (written_down > 0) AS impairing_schemes,
+       CASE WHEN sector > 0 THEN sum(held) / sector END AS sector_share,
+       first(entity_id ORDER BY share DESC, entity_id) FILTER (share IS NOT NULL) AS top_scheme,
+       max(share) AS top_concentration
+FROM shares GROUP BY referenceperiodyear, referenceperiod, issuer, sector
+"""

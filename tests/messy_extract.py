@@ -41,6 +41,7 @@ TEXTS = {
     "plan_available": ["YES", "NO", "No"],
     "plan_tested": ["YES", "NO"],
     "remediation": ["YES", "NO", "NO MITIGATION NEEDED"],
+    "issuer_name": ["Bank\xa0", " "],
     "for_scheme": [None, None, *SCHEMES[:8]],
     "employer_name": ["Acme Mills", "ACME-MILLS", "Évora", " _-"],
 }
