@@ -27,6 +27,15 @@ def is_xlsx(path: Column | str = "file_path") -> Column:
     return as_column(path).endswith(".xlsx")
 
 
+def is_csv(path: Column | str = "file_path") -> Column:
+    return as_column(path).endswith(".csv")
+
+
+def is_return(csv_files: bool) -> Column:
+    """Whether a file goes through the gate: a workbook or, if they are accepted, a CSV file."""
+    return is_workbook() | is_csv() if csv_files else is_workbook()
+
+
 def was_sent_back(path: Column | str = "file_path") -> Column:
     """Whether the file still carries the suffix it was rejected with."""
     return as_column(path).rlike(_SENT_BACK)

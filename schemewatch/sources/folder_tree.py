@@ -1,5 +1,6 @@
 """What a task does with one folder or file of the drop folder."""
 
+import os
 import posixpath
 from collections.abc import Iterator
 
@@ -8,10 +9,19 @@ from pyarrow import fs
 from schemewatch.storage.files import open_in_task
 
 
+def _entries(file_system: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+    """A mounted folder is streamed. Other stores hand over all its entries at once; see `inventory` for those."""
+    if isinstance(file_system, fs.LocalFileSystem):
+        with os.scandir(folder) as names:
+            yield from (file_system.get_file_info(entry.path) for entry in names)
+    else:
+        yield from file_system.get_file_info(fs.FileSelector(folder))
+
+
 def list_folder(root: str, folder: str) -> Iterator[dict]:
     """The files and folders directly inside one folder. File times are in UTC."""
     file_system, top = open_in_task(root)
-    for entry in file_system.get_file_info(fs.FileSelector(posixpath.join(top, folder))):
+    for entry in _entries(file_system, posixpath.join(top, folder)):
         if entry.type in (fs.FileType.File, fs.FileType.Directory):
             yield {
                 "file_path": posixpath.join(folder, entry.base_name),

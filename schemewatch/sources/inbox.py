@@ -2,15 +2,18 @@
 
 from dataclasses import dataclass
 from typing import Protocol
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schemewatch.functions.filenames import file_name, folder_of, is_workbook
+from schemewatch.functions.filenames import file_name, folder_of, is_csv, is_workbook
 from schemewatch.operators.frames import constant_frame, union_all
 from schemewatch.operators.skew import lookup_join, piece_by_hash, with_group_value
 from schemewatch.operators.tasks import flat_map
+from schemewatch.sources.csv_ranges import read_in_ranges
 from schemewatch.sources.folder_tree import list_folder, read_file
+from schemewatch.sources.inventory import InventoryColumns, inventory_listing
 from schemewatch.storage.files import full_address
 from schemewatch.storage.scratch import checkpoint
 
@@ -27,7 +30,7 @@ class Inbox(Protocol):
         """file_path and file_bytes of the files whose file_path meets a condition."""
 
     def with_bytes(self, listed: DataFrame) -> DataFrame:
-        """Add file_bytes to rows that have a file_path."""
+        """Add file_bytes to rows that have a file_path. A large CSV file may come as several, each with its `part`."""
 
 
 @dataclass(frozen=True)
@@ -55,11 +58,21 @@ class FolderInbox:
     """A folder tree that the executors list and read.
 
     Spark's binaryFile source would do, except that it skips empty files and names starting with '_' or '.',
-    and every upload must reach the audit log.
+    and every upload must reach the audit log. A CSV file of more than `range_bytes` is shared among tasks.
     """
 
     root: str
     listing: DataFrame
+    range_bytes: int = FILE_BYTES_PER_TASK
+
+    @classmethod
+    def from_inventory(
+        cls, inventory: DataFrame, root: str, prefix: str | None = None, names: InventoryColumns = InventoryColumns()
+    ) -> "FolderInbox":
+        """List from a storage inventory, whose keys start with `prefix`: by default the root's path in its store."""
+        root = full_address(inventory.sparkSession, str(root))
+        prefix = unquote(urlsplit(root).path).lstrip("/") if prefix is None else prefix
+        return cls(root, inventory_listing(inventory, prefix, names))
 
     @classmethod
     def scan(cls, spark: SparkSession, root: str) -> "FolderInbox":
@@ -77,9 +90,15 @@ class FolderInbox:
         return self.with_bytes(self.listing.where(wanted).select("file_path"))
 
     def with_bytes(self, listed: DataFrame) -> DataFrame:
-        size = self.listing.join(listed, "file_path", "left_semi").agg(F.sum("size_bytes")).first()[0] or 0
-        tasks = max(size // FILE_BYTES_PER_TASK, listed.sparkSession.sparkContext.defaultParallelism)
-        return read_files(listed.repartition(tasks, "file_path"), self.root)
+        sized = listed.join(self.listing.select("file_path", "size_bytes"), "file_path", "left")
+        is_large = is_csv() & F.coalesce(F.col("size_bytes") > self.range_bytes, F.lit(False))
+        size, any_large = sized.agg(F.sum("size_bytes"), F.bool_or(is_large)).first()
+        tasks = max((size or 0) // FILE_BYTES_PER_TASK, listed.sparkSession.sparkContext.defaultParallelism)
+        if not any_large:
+            return read_files(listed.repartition(tasks, "file_path"), self.root)
+        whole = read_files(sized.where(~is_large).repartition(tasks, "file_path"), self.root)
+        parts = read_in_ranges(sized.where(is_large), self.root, self.range_bytes, tasks)
+        return union_all([whole, parts]).drop("size_bytes")
 
 
 def read_files(listed: DataFrame, address: str) -> DataFrame:
