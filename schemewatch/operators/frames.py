@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import cache, reduce
 from typing import TypeVar
 
 import pyarrow as pa
@@ -20,8 +20,13 @@ CONCURRENT_STEPS = 8
 POSITION_BITS = 33
 
 
+@cache
+def _parsed(schema: str) -> StructType:
+    return StructType.fromDDL(schema)
+
+
 def as_struct(schema: Schema) -> StructType:
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return StructType(list(_parsed(schema))) if isinstance(schema, str) else schema
 
 
 def constant_frame(spark: SparkSession, rows: Sequence[Sequence], schema: Schema) -> DataFrame:

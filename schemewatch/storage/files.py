@@ -4,18 +4,26 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from functools import lru_cache
 from urllib.parse import quote
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyarrow import NativeFile, fs
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext) -> tuple[JavaClass, JavaObject]:
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves a path, and the path in Hadoop's terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    path_class, configuration = _hadoop(spark.sparkContext)
+    location = path_class(path)
+    return location.getFileSystem(configuration), location
 
 
 def full_address(spark: SparkSession, path: str) -> str:
@@ -49,7 +57,15 @@ def folders_holding(spark: SparkSession, parent: str, pattern: str) -> set[str]:
     literal_parent = re.sub(r"([*?\[\]{}\\])", r"\\\1", parent)
     file_system, glob = locate(spark, f"{literal_parent}/*/{pattern}")
     depth = pattern.count("/") + 2
-    return {match.getPath().toString().split("/")[-depth] for match in file_system.globStatus(glob) or ()}
+    return {path.split("/")[-depth] for path in _paths(spark, file_system.globStatus(glob))}
+
+
+def _paths(spark: SparkSession, entries: JavaObject | None) -> list[str]:
+    """Fetched as one text, since every call into the JVM takes longer than listing an entry does."""
+    if entries is None:
+        return []
+    paths, separator = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries), "////"
+    return list(filter(None, spark._jvm.scala.Predef.genericWrapArray(paths).mkString(separator).split(separator)))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -59,4 +75,26 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = locate(spark, folder)
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+    return sorted(map(posixpath.basename, _paths(spark, file_system.listStatus(location))))
+
+
+def size_of(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The bytes and the number of the files under a folder, at any depth."""
+    file_system, location = locate(spark, folder)
+    summary = file_system.getContentSummary(location)
+    return summary.getLength(), summary.getFileCount()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, which gets its name only when it is complete."""
+    file_system, unfinished = locate(spark, f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}.open")
+    with closing(file_system.create(unfinished, False)) as stream:
+        stream.write(text.encode())
+    if not file_system.rename(unfinished, locate(spark, path)[1]):
+        raise OSError(f"{path} could not be written")
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()

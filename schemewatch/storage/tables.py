@@ -3,23 +3,39 @@
 Every write goes to a folder of its own, `load=<name>`, which counts once Spark has put its _SUCCESS marker there.
 A load that is complete is never written again, which is what makes jobs safe to restart. Nothing is overwritten
 or deleted, so a reader never meets a half-replaced table. One writer at a time is assumed.
+
+Compaction copies many loads into one folder under `merged`, where each row carries its LOAD_NAME, and then notes which
+loads that folder holds. They keep their names and can still be read apart.
 """
 
 import hashlib
+import json
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import count, takewhile
+from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from schemewatch.operators.frames import Schema, as_struct, empty_frame
 from schemewatch.operators.ranking import last_row
+from schemewatch.operators.skew import lookup_join
 from schemewatch.storage import files
 
-_LOAD_NAME = re.compile(r"[A-Za-z0-9_.-]+")
+Loads = Iterable[str | int] | None
+
+LOAD_NAME = "load_name"
+# A filter on a column that files are sorted by skips this many rows at a time.
+ROWS_PER_PAGE = 4096
+# Up to this many keys are looked for by a filter, which Parquet can use to skip files.
+PUSHED_KEYS = 1024
+
+_VALID_LOAD = re.compile(r"[A-Za-z0-9_.-]+")
+_LOAD_OF_FILE = "/load=([^/~]+)(?!.*/load=)"
 _PLAIN_NAME = "[A-Za-z0-9][A-Za-z0-9_.-]{0,99}"
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -29,6 +45,18 @@ def folder_name(name: Column) -> Column:
     return F.when(name.rlike(rf"^{_PLAIN_NAME}\z"), name).otherwise(F.concat(F.lit("~"), F.sha2(name, 256)))
 
 
+def load_of_row() -> Column:
+    """The load that a stored row came with: as recorded if it has been merged, else as its folder is named."""
+    return F.coalesce(LOAD_NAME, F.regexp_extract("_metadata.file_path", _LOAD_OF_FILE, 1))
+
+
+class _Selection(NamedTuple):
+    """The folders of some loads, and the other loads that have been merged into the same folders."""
+
+    folders: list[str]
+    others: list[str]
+
+
 @dataclass(frozen=True)
 class LoadFolders:
     """A folder that receives named loads."""
@@ -36,35 +64,89 @@ class LoadFolders:
     spark: SparkSession
     path: str
 
+    @property
+    def merges(self) -> "LoadFolders":
+        return LoadFolders(self.spark, f"{self.path}/merged")
+
+    def finished_merges(self) -> list[str]:
+        """Their names, oldest first."""
+        names = files.names_in(self.spark, self.merges.path) if files.exists(self.spark, self.merges.path) else []
+        return [name.removesuffix(".json") for name in names if name.endswith(".json")]
+
+    def merged_loads(self) -> dict[str, str]:
+        """The folder of each load that has been merged."""
+        if not (merges := self.finished_merges()):
+            return {}
+        holders = json.loads(files.read_note(self.spark, f"{self.merges.path}/{merges[-1]}.json"))
+        return {load: f"{self.merges.path}/{folder}" for load, folder in holders.items()}
+
+    def finish_merge(self, merge: str, loads: Iterable[str]) -> None:
+        """From now on, read these loads from the merge's folder. This one write retires their earlier folders."""
+        holders = self.merged_loads() | dict.fromkeys(loads, self.merges.loads()[merge])
+        note = json.dumps({load: folder.rpartition("/")[2] for load, folder in holders.items()})
+        files.write_note(self.spark, f"{self.merges.path}/{merge}.json", note)
+
     def loads(self) -> dict[str, str]:
         """The folder of each complete load, by name."""
         complete = sorted(files.folders_holding(self.spark, self.path, "_SUCCESS"))
-        return {name.removeprefix("load=").partition("~")[0]: f"{self.path}/{name}" for name in complete}
+        written = {name.removeprefix("load=").partition("~")[0]: f"{self.path}/{name}" for name in complete}
+        return written | self.merged_loads()
 
     def _attempts(self, load: str | int) -> Iterator[str]:
         return (f"{self.path}/load={load}" + (f"~{retry}" if retry else "") for retry in count())
 
-    def _folders(self, loads: Iterable[str | int] | None) -> list[str]:
-        """The folders of all complete loads, or of some. A single load is found without listing the others."""
-        names = None if loads is None else list(map(str, loads))
-        if names is not None and len(names) == 1:
-            made = takewhile(lambda folder: files.exists(self.spark, folder), self._attempts(names[0]))
-            return [folder for folder in made if files.exists(self.spark, f"{folder}/_SUCCESS")]
-        folders = self.loads()
-        return [folders[name] for name in (folders if names is None else names) if name in folders]
+    def _select(self, loads: Loads) -> _Selection:
+        """All complete loads, or some. A single load is found without listing the others."""
+        names = None if loads is None else set(map(str, loads))
+        if names is not None and len(names) == 1 and names.isdisjoint(self.merged_loads()):
+            made = takewhile(lambda folder: files.exists(self.spark, folder), self._attempts(*names))
+            return _Selection([folder for folder in made if files.exists(self.spark, f"{folder}/_SUCCESS")], [])
+        stored = self.loads()
+        wanted = stored.keys() if names is None else stored.keys() & names
+        folders = {stored[name] for name in wanted}
+        return _Selection(sorted(folders), sorted(name for name in stored.keys() - wanted if stored[name] in folders))
+
+    def _scan(self, selection: _Selection, schema: Schema, **options: str | bool) -> DataFrame:
+        """The selected loads' rows. The schema may ask for their LOAD_NAME."""
+        fields = as_struct(schema)
+        if not selection.folders:
+            return empty_frame(self.spark, fields)
+        stored = StructType([*(f for f in fields if f.name != LOAD_NAME), StructField(LOAD_NAME, StringType())])
+        rows = self.spark.read.schema(stored).options(**options).parquet(*selection.folders)
+        if selection.others:
+            rows = rows.where(f"{LOAD_NAME} IS NULL OR {LOAD_NAME} NOT IN ({', '.join(map(repr, selection.others))})")
+        if LOAD_NAME in fields.names:
+            rows = rows.withColumn(LOAD_NAME, load_of_row())
+        return rows.selectExpr(*(f"`{name}`" for name in fields.names))
 
     def has(self, load: str | int) -> bool:
-        return bool(self._folders([load]))
+        return bool(self._select([load]).folders)
+
+    def in_turn(self, name: str) -> str:
+        """For loads whose order matters: the name behind the number that it was stored under, or else the next."""
+        stored = self.loads()
+        return next((load for load in stored if load.partition("-")[2] == name), f"{len(stored) + 1:08d}-{name}")
 
     def _save(self, writer: DataFrameWriter, load: str | int) -> None:
         """Write a load unless it is complete. A retry takes a new folder, beside what the failed attempt left."""
-        if not _LOAD_NAME.fullmatch(str(load)):
+        if not _VALID_LOAD.fullmatch(str(load)):
             raise ValueError(f"{load!r} cannot name a load: use letters, digits, '_', '.' and '-'")
         if self.has(load):
             return
         folder = next(attempt for attempt in self._attempts(load) if not files.exists(self.spark, attempt))
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(folder)
 
+    def _writer(self, rows: DataFrame, order: Sequence[str] = ()) -> DataFrameWriter:
+        if not order:
+            return rows.write.format("parquet")
+        in_order = rows.sortWithinPartitions(*order).write.format("parquet")
+        return in_order.option("parquet.page.row.count.limit", ROWS_PER_PAGE)
+
+    def write_merge(self, rows: DataFrame, merge: str, order: Sequence[str]) -> str:
+        """Store rows of several loads, laid out as a load is, and return their folder. Nobody reads it yet."""
+        self.merges._save(self._writer(rows, order), merge)
+        return self.merges.loads()[merge]
+
 
 class CsvExport(LoadFolders):
     """Files for people rather than for jobs."""
@@ -75,66 +157,101 @@ class CsvExport(LoadFolders):
 
 @dataclass(frozen=True)
 class Table(LoadFolders):
-    """A table with a declared schema, or, without one, with the columns of all its loads together."""
+    """A table with a declared schema, or, without one, with the columns of all its loads together.
+
+    `found_by` names the column by which a batch looks rows up. If the table is `confirmed_by` another, a load counts
+    only once that one has a load of the same name, which lets several tables change together.
+    """
 
     schema: Schema | None = None
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    found_by: str | None = None
+    confirmed_by: LoadFolders | None = None
+
+    def _writer(self, rows: DataFrame, order: Sequence[str] = ()) -> DataFrameWriter:
+        writer = super()._writer(rows, order).partitionBy(*self.partition_by)
+        if self.found_by in (None, *self.partition_by):
+            return writer
+        bloom_filter = {f"enabled#{self.found_by}": True, f"fpp#{self.found_by}": 1e-5, "adaptive.enabled": True}
+        return writer.options(**{f"parquet.bloom.filter.{option}": value for option, value in bloom_filter.items()})
 
     def append(self, rows: DataFrame, load: str | int) -> None:
         """Add the rows as one load. Repeating a load that is complete changes nothing."""
         if self.schema is not None:
             fields = as_struct(self.schema)
             rows = rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields))
-        self._save(rows.write.format("parquet").partitionBy(*self.partition_by), load)
+        self._save(self._writer(rows), load)
 
     def create(self) -> None:
         """Give a table that has no loads an empty one, so that other tools find it and its columns."""
         if not self.loads():
             self.append(empty_frame(self.spark, self.schema), "created")
 
-    def read(self, loads: Iterable[str | int] | None = None) -> DataFrame:
-        """All rows, or those of some loads. A table or load that was never written reads as empty."""
-        folders = self._folders(loads)
-        if not folders:
-            return empty_frame(self.spark, self.schema) if self.schema else self.spark.range(0).select()
-        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read.option("mergeSchema", True)
-        if self.partition_by:
-            return reader.option("basePath", self.path).parquet(*folders).drop("load")
-        return reader.parquet(*folders)
+    def counted_loads(self) -> set[str]:
+        loads = set(self.loads())
+        return loads & set(self.confirmed_by.loads()) if self.confirmed_by else loads
+
+    def read(self, loads: Loads = None, schema: Schema | None = None) -> DataFrame:
+        """The rows of the loads that count, or of some. A table or load that was never written reads as empty."""
+        selection = self._select(self.counted_loads() if loads is None and self.confirmed_by else loads)
+        if schema := schema or self.schema:
+            return self._scan(selection, schema, **({"basePath": self.path} if self.partition_by else {}))
+        reader = self.spark.read.option("mergeSchema", True)
+        return reader.parquet(*selection.folders) if selection.folders else self.spark.range(0).select()
 
     def read_except(self, load: str | int) -> DataFrame:
         """What the table holds apart from one load, as a restarted run must see it."""
-        return self.read(set(self.loads()) - {str(load)})
+        return self.read(self.counted_loads() - {str(load)})
+
+    def look_up(self, batch: DataFrame, ignoring: Iterable[str] = ()) -> DataFrame:
+        """The stored rows that share their `found_by` value with a row of the batch, outside the ignored loads.
+
+        A few values become a filter, so partitions, statistics and Bloom filters keep nearly all of the table unread.
+        More are broadcast over a scan of it. Only a batch too large for that has the table shuffled.
+        """
+        loads = self.counted_loads() - set(ignoring)
+        stored, values = self.read(loads), batch.select(self.found_by).dropna().distinct()
+        few = [value for (value,) in values.take(PUSHED_KEYS + 1)] if loads else []
+        if len(few) <= PUSHED_KEYS:
+            return stored.where(F.col(self.found_by).isin(few))
+        return lookup_join(stored, values, [self.found_by], how="left_semi")
 
     def insert_absent(self, rows: DataFrame, load: str | int) -> None:
         """Add the rows whose key the table lacks. The first write of a key stands for ever."""
-        self.append(rows.join(self.read().select(*self.key), list(self.key), "left_anti"), load)
+        if not self.has(load):
+            stored = self.look_up(rows) if self.found_by else self.read()
+            self.append(rows.join(stored.select(*self.key), list(self.key), "left_anti"), load)
 
 
 class NamedTables(LoadFolders):
     """Any number of tables whose names come from the data. A load is one write, with a folder for each table."""
 
+    def _writer(self, rows: DataFrame, order: Sequence[str] = ()) -> DataFrameWriter:
+        filed = rows.withColumn("table", folder_name(F.col("table_name")))
+        return super()._writer(filed, ["table", *order]).partitionBy("table")
+
     def append(self, rows: DataFrame, load: str | int, order: Sequence[str]) -> None:
         """Add each row to the table that its table_name names."""
-        filed = rows.withColumn("table", folder_name(F.col("table_name"))).sortWithinPartitions("table", *order)
-        self._save(filed.write.format("parquet").partitionBy("table"), load)
+        self._save(self._writer(rows, order), load)
 
-    def folders_of(self, name: str, loads: Iterable[str | int] | None = None) -> list[str]:
-        """Where one table's rows are. No other table's folder is listed."""
+    def _select_one(self, name: str, loads: Loads) -> _Selection:
+        """No other table's folder is listed."""
         own = "table=" + (name if re.fullmatch(_PLAIN_NAME, name) else f"~{hashlib.sha256(name.encode()).hexdigest()}")
-        holding = {f"{self.path}/{load}" for load in files.folders_holding(self.spark, self.path, own)}
-        return [f"{load}/{own}" for load in self._folders(loads) if load in holding] if holding else []
+        folders, others = self._select(loads)
+        parents = {folder.rpartition("/")[0] for folder in folders}
+        holding = {f"{parent}/{load}" for parent in parents for load in files.folders_holding(self.spark, parent, own)}
+        return _Selection([f"{folder}/{own}" for folder in folders if folder in holding], others)
 
-    def _read(self, folders: list[str], schema: Schema) -> DataFrame:
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(*folders) if folders else empty_frame(self.spark, schema)
+    def holds(self, name: str, loads: Loads = None) -> bool:
+        """Whether a table has a folder in any of the loads."""
+        return bool(self._select_one(name, loads).folders)
 
-    def read_one(self, name: str, schema: Schema, loads: Iterable[str | int] | None = None) -> DataFrame:
-        return self._read(self.folders_of(name, loads), schema)
+    def read_one(self, name: str, schema: Schema, loads: Loads = None) -> DataFrame:
+        return self._scan(self._select_one(name, loads), schema, recursiveFileLookup=True)
 
-    def read_all(self, schema: Schema, loads: Iterable[str | int] | None = None) -> DataFrame:
-        return self._read(self._folders(loads), schema)
+    def read_all(self, schema: Schema, loads: Loads = None) -> DataFrame:
+        return self._scan(self._select(loads), schema, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)
@@ -144,10 +261,8 @@ class TableFolder:
     spark: SparkSession
     path: str
 
-    def table(
-        self, name: str, schema: Schema | None = None, key: Sequence[str] = (), partition_by: Sequence[str] = ()
-    ) -> Table:
-        return Table(self.spark, f"{self.path}/{quote(name, safe='')}", schema, key, partition_by)
+    def table(self, name: str, schema: Schema | None = None, **layout) -> Table:
+        return Table(self.spark, f"{self.path}/{quote(name, safe='')}", schema, **layout)
 
     def table_names(self) -> list[str]:
         return sorted(map(unquote, files.folders_holding(self.spark, self.path, "*/_SUCCESS")))
@@ -156,14 +271,14 @@ class TableFolder:
 class SnapshotTable(Table):
     """A table that is replaced as a whole. Earlier versions stay on disk as a record of what was in force."""
 
-    def _version(self) -> int:
+    def version(self) -> int:
         return max(map(int, self.loads()), default=0)
 
     def replace(self, rows: DataFrame) -> None:
-        self.append(rows, self._version() + 1)
+        self.append(rows, self.version() + 1)
 
     def current(self) -> DataFrame:
-        return self.read([self._version()])
+        return self.read([self.version()])
 
 
 class UpsertTable(Table):
