@@ -9,14 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from schemewatch.functions.periods import Period
 from schemewatch.mart.star import LoadLabel
-from schemewatch.plans import calculate, end_to_end, intake, publish, setup, stage, trace, validate
-from schemewatch.scoring.assessment import standard_indicators
-from schemewatch.scoring.indicator import Indicator
+from schemewatch.plans import calculate, compact, end_to_end, intake, publish, replay, setup, stage, trace, validate
+from schemewatch.register import Register
 from schemewatch.session import get_session
 from schemewatch.sources import register_tables
+from schemewatch.sources.extract import Extract
 from schemewatch.sources.inbox import FolderInbox
+from schemewatch.sources.inventory import InventoryColumns
 from schemewatch.sources.spreadsheets import read_rules
 from schemewatch.staging.declarations import Declarations
+from schemewatch.storage.compaction import TARGET_BYTES
+from schemewatch.streaming.drop_folder import FILES_PER_BATCH, DropFolder
 from schemewatch.validation.reports import as_sheet
 from schemewatch.warehouse import Run, Warehouse
 
@@ -25,6 +28,20 @@ Options = argparse.Namespace
 
 def _inbox_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--inbox", required=True, help="the drop folder")
+    parser.add_argument("--csv", action="store_true", help="also take CSV files, named like Dataset_0404-June.csv")
+
+
+def _inventory_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--inventory", help="a storage inventory in Parquet, to read instead of listing the folder")
+    parser.add_argument("--inventory-prefix", help="what its keys start with (default: the folder's path in its store)")
+    parser.add_argument(
+        "--inventory-columns", nargs=3, default=[], metavar=("KEY", "SIZE", "TIME"), help="default: as in Amazon S3"
+    )
+
+
+def _watching_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--every", type=float, metavar="SECONDS", help="keep watching (default: catch up and stop)")
+    parser.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="cut a backlog into such runs")
 
 
 def _rules_options(parser: argparse.ArgumentParser) -> None:
@@ -42,8 +59,12 @@ def _register_options(parser: argparse.ArgumentParser) -> None:
     )
 
 
-def _validation_options(parser: argparse.ArgumentParser) -> None:
+def _gate_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--envelope-only", action="store_true", help="switch the mandatory-field rules off")
+
+
+def _validation_options(parser: argparse.ArgumentParser) -> None:
+    _gate_options(parser)
     parser.add_argument("--report-pattern", help="write error reports only for file names matching this expression")
 
 
@@ -60,7 +81,12 @@ def _scoring_options(parser: argparse.ArgumentParser) -> None:
     )
 
 
+def _naming_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--mart-database", help="keep the mart's tables by name in this database of Spark's catalog")
+
+
 def _publishing_options(parser: argparse.ArgumentParser) -> None:
+    _naming_options(parser)
     parser.add_argument("--label", choices=get_args(LoadLabel), default="Valid", help="the label of the new facts")
 
 
@@ -68,6 +94,18 @@ def _tracing_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--trace", action="store_true", help="run the trace job too")
 
 
+def _take_over_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--extract", required=True, help="a folder with the five tables of staged returns as Parquet")
+
+
+def _replay_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--calculation", type=int, required=True, help="the calculation_id to reproduce")
+
+
+def _compaction_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--target-mb", type=int, default=TARGET_BYTES // 2**20, help="the size of the new files")
+
+
 def _returning_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--file-pattern", help="send back only the files whose name matches this expression")
 
@@ -78,6 +116,13 @@ def _report_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--reworked", action="store_true", help="export the sheet as the rework job prepared it")
 
 
+def _inbox(spark: SparkSession, options: Options) -> FolderInbox:
+    if not options.inventory:
+        return FolderInbox.scan(spark, options.inbox)
+    inventory, names = spark.read.parquet(options.inventory), InventoryColumns(*options.inventory_columns)
+    return FolderInbox.from_inventory(inventory, options.inbox, options.inventory_prefix, names)
+
+
 def _rules(spark: SparkSession, options: Options) -> DataFrame:
     return read_rules(spark, options.rules, options.rules_sheet, options.rules_header_row)
 
@@ -88,23 +133,23 @@ def _register_tables(spark: SparkSession, options: Options) -> dict[str, DataFra
     return register_tables.tables_in_catalog(spark, options.register_namespace, options.register_connections)
 
 
-def _validation(options: Options) -> validate.ValidationOptions:
-    return validate.ValidationOptions(use_rules=not options.envelope_only, report_pattern=options.report_pattern)
+def _validation(options: Options, csv_files: bool) -> validate.ValidationOptions:
+    return validate.ValidationOptions(not options.envelope_only, options.report_pattern, csv_files=csv_files)
 
 
 def _declarations(options: Options) -> Declarations:
     return Declarations.of_official_forms(options.regulator)
 
 
-def _indicators(options: Options) -> list[Indicator] | None:
-    return standard_indicators(Period(int(options.period[0]), options.period[1])) if options.period else None
+def _period(options: Options) -> Period | None:
+    return Period(int(options.period[0]), options.period[1]) if options.period else None
 
 
 def _run_all(warehouse: Warehouse, run: Run, options: Options) -> None:
     """Run all jobs, from the drop folder to the mart."""
     spark = warehouse.spark
-    sources = FolderInbox.scan(spark, options.inbox), _rules(spark, options), _register_tables(spark, options)
-    settings = _validation(options), _declarations(options), _indicators(options), options.label
+    sources = _inbox(spark, options), _rules(spark, options), _register_tables(spark, options)
+    settings = _validation(options, options.csv), _declarations(options), _period(options), options.label
     end_to_end.run_all(warehouse, run, *sources, *settings, traced=options.trace)
 
 
@@ -120,13 +165,39 @@ def _copy_register(warehouse: Warehouse, run: Run, options: Options) -> None:
 
 def _take_in(warehouse: Warehouse, run: Run, options: Options) -> None:
     """Open the new workbooks in the drop folder."""
-    intake.take_in(warehouse, run, FolderInbox.scan(warehouse.spark, options.inbox))
+    intake.take_in(warehouse, run, _inbox(warehouse.spark, options), options.csv)
+
+
+def _take_over(warehouse: Warehouse, run: Run, options: Options) -> None:
+    """Append returns that another system staged, keeping their load times and row ids."""
+    intake.take_over(warehouse, run, Extract(warehouse.spark, options.extract).records_by_table())
+
+
+def _watch(warehouse: Warehouse, run: Run, options: Options) -> None:
+    """Validate and stage the files of the drop folder as they arrive, each content once across restarts."""
+
+    def register() -> Register:
+        return register_tables.stacked(warehouse.spark, _register_tables(warehouse.spark, options))
+
+    settings = options.csv, not options.envelope_only, _declarations(options), options.files_per_batch
+    folder = DropFolder(warehouse, options.inbox, register, *settings)
+    if options.every is None:
+        folder.catch_up()
+    else:
+        folder.watch(options.every)
+
+
+def _compact(warehouse: Warehouse, run: Run, options: Options) -> None:
+    """Merge the stage's small loads into few files, and print the folders that are no longer needed."""
+    compact.compact_stage(warehouse, options.target_mb * 2**20)
+    for folder in compact.retired_folders(warehouse):
+        print(folder)
 
 
 def _validate(warehouse: Warehouse, run: Run, options: Options) -> None:
-    """Give each of the run's workbooks a status, and explain the rejections."""
+    """Give each file that the run took in a status, and explain the rejections."""
     register = intake.copied_register(warehouse, run)
-    validate.validate(warehouse, run, warehouse.filings(run), register, _validation(options))
+    validate.validate(warehouse, run, warehouse.filings(run), register, _validation(options, csv_files=True))
 
 
 def _report(warehouse: Warehouse, run: Run, options: Options) -> None:
@@ -162,14 +233,20 @@ def _load_dimensions(warehouse: Warehouse, run: Run, options: Options) -> None:
 
 
 def _calculate(warehouse: Warehouse, run: Run, options: Options) -> None:
-    """Score the stage and store the results."""
-    inputs = warehouse.scoring_inputs(intake.copied_register(warehouse, run))
-    calculate.calculate(warehouse, run, inputs, _indicators(options))
+    """Record which loads the stage holds, score them and store the results."""
+    calculate.calculate_stage(warehouse, run, _period(options))
+
+
+def _replay(warehouse: Warehouse, run: Run, options: Options) -> None:
+    """Compute an earlier calculation again from its recorded inputs. Fails if any result is not as stored."""
+    replay.replay(warehouse, run, options.calculation)
+    if differing := replay.differences(warehouse, run, options.calculation).count():
+        raise SystemExit(f"{differing} results differ; see {warehouse.business.replay_differences.path}")
 
 
 def _trace(warehouse: Warehouse, run: Run, options: Options) -> None:
     """Copy the staged rows behind the run's results, and record the rows that decided its scores."""
-    trace.trace(warehouse, run, warehouse.scoring_inputs(intake.copied_register(warehouse, run)))
+    trace.trace(warehouse, run)
 
 
 def _publish(warehouse: Warehouse, run: Run, options: Options) -> None:
@@ -177,25 +254,31 @@ def _publish(warehouse: Warehouse, run: Run, options: Options) -> None:
     publish.publish_calculations(warehouse, run, intake.copied_register(warehouse, run), options.label)
 
 
-_SOURCES = (_inbox_options, _rules_options, _register_options)
+_SOURCES = (_inbox_options, _inventory_options, _rules_options, _register_options)
 _SETTINGS = (_validation_options, _staging_options, _scoring_options, _publishing_options, _tracing_options)
 
 JOBS: dict[str, tuple[Callable[[Warehouse, Run, Options], None], Sequence[Callable]]] = {
     "run-all": (_run_all, (*_SOURCES, *_SETTINGS)),
     "load-rules": (_load_rules, [_rules_options]),
     "copy-register": (_copy_register, [_register_options]),
-    "take-in": (_take_in, [_inbox_options]),
+    "take-in": (_take_in, [_inbox_options, _inventory_options]),
+    "take-over": (_take_over, [_take_over_options]),
+    "watch": (_watch, [_inbox_options, _register_options, _gate_options, _staging_options, _watching_options]),
     "validate": (_validate, [_validation_options]),
     "return-rejects": (_return_rejects, [_returning_options]),
     "report": (_report, [_report_options]),
     "rework": (_rework, []),
     "stage": (_stage, [_staging_options]),
-    "create-tables": (_create_tables, []),
+    "compact": (_compact, [_compaction_options]),
+    "create-tables": (_create_tables, [_naming_options]),
     "load-dimensions": (_load_dimensions, []),
     "calculate": (_calculate, [_scoring_options]),
     "trace": (_trace, []),
+    "replay": (_replay, [_replay_options]),
     "publish": (_publish, [_publishing_options]),
 }
+# These find out for themselves where they stopped.
+_WITHOUT_RUN_ID = ("watch", "compact")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -204,13 +287,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     for name, (job, option_groups) in JOBS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.add_argument("--root", required=True, help="the warehouse's root folder")
-        command.add_argument("--run-id", required=True, help="names the run; pass it again to restart the run")
-        command.add_argument("--clock", type=datetime.fromisoformat, help="the run's time (default: now, in UTC)")
+        command.set_defaults(job=job, run_id=name, clock=None, mart_database=None)
+        if name not in _WITHOUT_RUN_ID:
+            command.add_argument("--run-id", required=True, help="names the run; pass it again to restart the run")
+            command.add_argument("--clock", type=datetime.fromisoformat, help="the run's time (default: now, in UTC)")
         command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         for add_options in option_groups:
             add_options(command)
-        command.set_defaults(job=job)
     options = parser.parse_args(arguments)
     run = Run(options.run_id, options.clock) if options.clock else Run(options.run_id)
     spark = get_session(dict(setting.split("=", 1) for setting in options.conf))
-    options.job(Warehouse(spark, options.root), run, options)
+    options.job(Warehouse(spark, options.root, options.mart_database), run, options)

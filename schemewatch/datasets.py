@@ -142,6 +142,7 @@ ENVELOPE_FIELDS: dict[str, DataType] = {
 
 # Load order is time_added_to_db, one stamp per loaded sheet, then row_id.
 LOAD_FIELDS: dict[str, DataType] = {"time_added_to_db": TimestampNTZType(), "row_id": LongType()}
+COMMON_FIELDS = ENVELOPE_FIELDS | LOAD_FIELDS
 
 
 def struct_of(fields: dict[str, DataType]) -> StructType:
@@ -155,4 +156,4 @@ def declared_schema(dataset: str) -> StructType:
 
 def returns_schema(dataset: str) -> StructType:
     """The staged rows of a dataset, as the scoring code reads them."""
-    return struct_of(ENVELOPE_FIELDS | LOAD_FIELDS | FIELDS[dataset])
+    return struct_of(COMMON_FIELDS | FIELDS[dataset])

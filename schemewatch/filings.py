@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from schemewatch.datasets import SHEET_PREFIX
 from schemewatch.functions.cells import clean_headers, fitted, has_value
-from schemewatch.functions.filenames import is_xlsx
+from schemewatch.functions.filenames import is_csv, is_xlsx
 from schemewatch.operators.frames import as_struct
 from schemewatch.operators.skew import PIECE, join_by_piece, lookup_join, piece_by_serial
 from schemewatch.storage.scratch import checkpoint
@@ -46,7 +46,7 @@ def arrival() -> Column:
 
 
 def is_opened() -> Column:
-    return is_xlsx() & F.col("read_error").isNull()
+    return (is_xlsx() | is_csv()) & F.col("read_error").isNull()
 
 
 def is_dataset_sheet(sheet: Column) -> Column:

@@ -25,7 +25,12 @@ def read_scientific(text: Column | str) -> Column:
     """A number that may have an exponent, as when a spreadsheet stores 0.004 as '4.0000000000000001E-3'."""
     # Spark judges a number's size by its exponent, even that of a zero.
     number = F.regexp_replace(F.regexp_extract(text, _SCIENTIFIC, 1), r"^-?[0.]+[eE].*", "0")
-    return F.nullif(number, F.lit("")).try_cast("decimal(38,6)")
+    return F.nullif(number, F.lit("")).try_cast(AMOUNT)
+
+
+def read_stored_number(text: Column | str) -> Column:
+    """A number as `read_amount` reads it, or one with an exponent."""
+    return F.coalesce(read_amount(text), F.when(as_column(text).rlike("[eE]"), read_scientific(text)))
 
 
 def read_whole_number(text: Column | str, read: Callable[[Column | str], Column] = read_amount) -> Column:
@@ -50,11 +55,11 @@ def days_between(earlier: Column | str, later: Column | str) -> Column:
 
 def reader_for(data_type: DataType, exponents: bool = False) -> Callable[[Column], Column]:
     """The function that converts cell text to one of the types that a return can declare."""
-    number = read_scientific if exponents else read_amount
+    number = read_stored_number if exponents else read_amount
     readers = {
         StringType(): as_column,
         LongType(): lambda text: read_whole_number(text, number),
-        AMOUNT: lambda text: number(text).try_cast(AMOUNT),
+        AMOUNT: number,
         DateType(): read_date,
     }
     if data_type not in readers:

@@ -51,6 +51,11 @@ def summarise(
     )
 
 
+def batch_list(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The number of `rows` and the first and last row_id of every dataset, entity, period and batch."""
+    return summarise(rows, {"rows": F.count("*"), "first_row_id": F.min("row_id")}, by=["dataset", *by])
+
+
 def current(summaries: DataFrame) -> DataFrame:
     """Each entity's summary that holds its last-loaded row. After a late correction that is an old period."""
     return last_row(summaries, [ENTITY], [LOADED, "last_row_id"])

@@ -1,20 +1,22 @@
 """All jobs in order, from the drop folder to the mart."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from schemewatch.functions.periods import Period
 from schemewatch.mart.star import LoadLabel
 from schemewatch.operators.frames import run_together
-from schemewatch.plans.calculate import calculate
+from schemewatch.plans.calculate import calculate_stage
 from schemewatch.plans.intake import copied_register, copy_register, load_rules, take_in
+from schemewatch.plans.manifest import IndicatorSet
 from schemewatch.plans.publish import publish_calculations, published_facts
 from schemewatch.plans.setup import create_tables, load_business_dimensions, seeding_steps
 from schemewatch.plans.stage import validate_and_stage
 from schemewatch.plans.trace import trace
 from schemewatch.plans.validate import DEFAULTS, ValidationOptions
-from schemewatch.scoring.indicator import Indicator
+from schemewatch.scoring.assessment import standard_indicators
 from schemewatch.sources.inbox import Inbox
 from schemewatch.staging.declarations import Declarations
 from schemewatch.warehouse import Run, Warehouse
@@ -28,9 +30,10 @@ def run_all(
     register_tables: Mapping[str, DataFrame],
     options: ValidationOptions = DEFAULTS,
     declarations: Declarations | None = None,
-    indicators: Sequence[Indicator] | None = None,
+    period: Period | None = None,
     label: LoadLabel = "Valid",
     traced: bool = False,
+    indicators: IndicatorSet = standard_indicators,
 ) -> DataFrame:
     """Take in, validate, stage, score and publish, and return the mart's facts. If `traced`, keep the lineage too.
 
@@ -41,7 +44,7 @@ def run_all(
     run_together(
         spark,
         [
-            partial(take_in, warehouse, run, inbox),
+            partial(take_in, warehouse, run, inbox, options.csv_files),
             partial(load_rules, warehouse, field_rules),
             partial(copy_register, warehouse, run, register_tables),
         ],
@@ -51,9 +54,8 @@ def run_all(
     dimensions = partial(load_business_dimensions, warehouse, run, register)
     seeding = (step for layer in (warehouse.business, warehouse.mart) for step in seeding_steps(layer.model, run))
     run_together(spark, [fill_stage, dimensions, *seeding])
-    inputs = warehouse.scoring_inputs(register)
-    calculate(warehouse, run, inputs, indicators)
-    tracing = [partial(trace, warehouse, run, inputs, indicators)] if traced else []
+    calculate_stage(warehouse, run, period, indicators)
+    tracing = [partial(trace, warehouse, run, indicators)] if traced else []
     run_together(spark, [partial(publish_calculations, warehouse, run, register, label), *tracing])
     create_tables(warehouse, run)
     return published_facts(warehouse)

@@ -1,4 +1,8 @@
-"""The publishing job."""
+"""The publishing job.
+
+A load writes to all tables of the mart and is then entered in the mart's log. Until that one write none of it counts:
+not for readers, and not for later loads, which therefore add whatever a stopped one had written.
+"""
 
 from functools import partial
 from typing import get_args
@@ -9,53 +13,65 @@ from pyspark.sql import functions as F
 from schemewatch.functions.periods import moment
 from schemewatch.mart import star
 from schemewatch.mart.latest import merge_scores
-from schemewatch.operators.frames import run_together, union_all
+from schemewatch.operators.frames import constant_frame, run_together, union_all
 from schemewatch.plans.calculate import stored_results
 from schemewatch.plans.setup import seeding_steps
 from schemewatch.register import Register
 from schemewatch.warehouse import FACT_TABLES, Mart, Run, Warehouse
 
 
-def publish_scheme_types(mart: Mart, run: Run, register: Register) -> None:
-    scheme_types = star.scheme_type_dimension(register).withColumn("loaded_at", moment(run.clock))
-    mart.scheme_types.insert_absent(scheme_types, run.id)
-
+def write_parameters(mart: Mart, run: Run, results: DataFrame, register: Register) -> None:
+    """Write the new scheme types, and the parameters of the latest calculation unless it has its snapshot."""
+    load = mart.log.in_turn(run.id)
+    offered = star.scheme_type_dimension(register).withColumn("loaded_at", moment(run.clock))
+    steps = [*seeding_steps(mart.model, run), partial(mart.scheme_types.insert_absent, offered, load)]
+    run_together(results.sparkSession, steps)
+    scheme_types = mart.scheme_types.read({*mart.log.loads(), load})
+    model = (table.read() for table in (mart.model.risks, mart.model.categories, mart.model.impact_bands))
+    mart.parameters.insert_absent(star.parameter_snapshot(results, scheme_types, *model), load)
 
-def snapshot_parameters(mart: Mart, run: Run, results: DataFrame) -> None:
-    """Record the mart's parameters for the latest calculation among the results, unless it has its snapshot."""
-    stored = (mart.scheme_types, mart.model.risks, mart.model.categories, mart.model.impact_bands)
-    mart.parameters.insert_absent(star.parameter_snapshot(results, *(table.read() for table in stored)), run.id)
 
+def write_load(mart: Mart, run: Run, results: DataFrame, register: Register, label: star.LoadLabel = "Valid") -> None:
+    """Write whatever the mart lacks of the results and the register, without letting it count yet.
 
-def publish(
-    warehouse: Warehouse, run: Run, results: DataFrame, register: Register, label: star.LoadLabel = "Valid"
-) -> None:
-    """Add to the mart whatever it lacks of the results and the register. Nothing that is published ever changes.
-
-    `results` must hold whole calculations, since a calculation's totals are written only once.
+    The load is named by its place among the finished ones. So a restart keeps what it had written, unless another load
+    has finished since and may hold the same rows.
     """
     if label not in get_args(star.LoadLabel):
         raise ValueError(f"a load is labelled 'Valid' or 'Invalid', not {label!r}")
-    mart = warehouse.mart
-
-    def parameters() -> None:
-        scheme_types = partial(publish_scheme_types, mart, run, register)
-        run_together(warehouse.spark, [*seeding_steps(mart.model, run), scheme_types])
-        snapshot_parameters(mart, run, results)
-
     offers = [
         (mart.schemes, star.scheme_dimension(register)),
         (mart.trustees, star.trustee_dimension(register)),
         (mart.statistic_totals, star.statistic_totals(results, label)),
         *((table, star.facts(results, kind, label)) for kind, table in mart.facts.items()),
     ]
-    run_together(warehouse.spark, [parameters, *(partial(table.insert_absent, rows, run.id) for table, rows in offers)])
+    load = mart.log.in_turn(run.id)
+    inserts = (partial(table.insert_absent, rows, load) for table, rows in offers)
+    run_together(results.sparkSession, [partial(write_parameters, mart, run, results, register), *inserts])
+
+
+def finish_load(warehouse: Warehouse, run: Run, label: star.LoadLabel = "Valid") -> None:
+    """Let the run's load count, and show it under the mart's names."""
+    log = warehouse.mart.log
+    log.append(constant_frame(warehouse.spark, [(run.id, label, run.clock)], log.schema), log.in_turn(run.id))
+    warehouse.name_mart_tables()
+
+
+def publish(
+    warehouse: Warehouse, run: Run, results: DataFrame, register: Register, label: star.LoadLabel = "Valid"
+) -> None:
+    """Add to the mart whatever it lacks of the results and the register. Nothing that is published ever changes.
+
+    `results` must hold whole calculations, since a calculation's totals are written only once.
+    """
+    write_load(warehouse.mart, run, results, register, label)
+    finish_load(warehouse, run, label)
 
 
 def publish_calculations(warehouse: Warehouse, run: Run, register: Register, label: star.LoadLabel = "Valid") -> None:
     """Publish every finished calculation of the warehouse that is not yet in the mart, and merge its scores.
 
-    Usually that is just this run's, so of the history only the keys are read. Each is published under the id of
+    Usually that is just this run's, and no earlier calculation's facts are read. Each is published under the id of
     the run that calculated it, which lets a later run complete what an earlier one left half published.
     """
     finished = set.intersection(*(set(table.loads()) for table in warehouse.business.results.values()))

@@ -1,27 +1,43 @@
 """The jobs, run on an extract in a scratch warehouse. Each returns what the job stored, as read back."""
 
+import uuid
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schemewatch.functions.periods import LABEL, YEAR
+from schemewatch.filings import dataset_sheets
+from schemewatch.functions.periods import LABEL, YEAR, moment
+from schemewatch.mart.reports import fact_summary
+from schemewatch.operators.batches import LOADED
 from schemewatch.operators.frames import as_struct, run_together, union_all
 from schemewatch.operators.ranking import highest
-from schemewatch.plans import calculate, intake, publish, setup, trace
+from schemewatch.plans import calculate, intake, publish, replay, setup, trace
 from schemewatch.plans.end_to_end import run_all
+from schemewatch.plans.manifest import pinned
 from schemewatch.plans.stage import stage, validate_and_stage
 from schemewatch.plans.validate import explain_rejections, return_rejects, rework, route_workbooks, validate
 from schemewatch.register import APPOINTMENT_SCHEMA
 from schemewatch.scoring.assessment import Assessment, standard_indicators
 from schemewatch.scoring.deciding import DETAILS
 from schemewatch.scoring.queries import REPORTING_PERIOD
-from schemewatch.sources.extract import Extract
+from schemewatch.sources.extract import OWN_TABLES, Extract
 from schemewatch.sources.register_tables import unstacked
+from schemewatch.staging.declarations import Declarations
+from schemewatch.staging.queries import SECOND_LOAD_FROM
+from schemewatch.staging.stage import stamped
 from schemewatch.storage.schemas import LINEAGE
+from schemewatch.storage.scratch import checkpoint
+from schemewatch.validation.gate import gate
+from schemewatch.validation.mandatory import mandatory_rules
+from schemewatch.validation.outcomes import VALID
 from schemewatch.validation.returning import read_back
 from schemewatch.warehouse import Run, Warehouse
 
+# Returns loaded from this time on come after the calculation that is replayed, unless the caller names another.
+LATER_RETURNS_FROM = datetime(2024, 8, 10)
+
 
 def _warehouse_with_rules(extract: Extract) -> Warehouse:
     warehouse = Warehouse.scratch(extract.spark)
@@ -49,12 +65,30 @@ def stage_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _warehouse_with_rules(extract)
     route_workbooks(warehouse, run, extract.filings, extract.register)
     stage(warehouse, run, extract.filings.sheet_rows)
-    per_table = warehouse.stage.origins().groupBy("submission_id", "table_name").count()
-    outcomes = warehouse.staged.read().join(per_table, "submission_id", "left")
-    return outcomes.groupBy("submission_id", "status", "status_code", "area").agg(
-        F.expr("sort_array(collect_list(table_name)) AS staged_tables"),
-        F.expr("coalesce(sum(count), 0) AS staged_rows"),
-    )
+    outcomes = warehouse.staged.read().select("submission_id", "status", "status_code", "area")
+    return warehouse.stage.rows_by_submission(outcomes)
+
+
+def widen_stage_types(spark: SparkSession, data_dir: str, third_load_from: datetime = SECOND_LOAD_FROM) -> DataFrame:
+    """Every column of the accepted workbooks, with its type and figures after each of three loads.
+
+    The first load has each table's earliest workbook, and the second the others that came before `third_load_from`.
+    """
+    warehouse, extract = Warehouse.scratch(spark), Extract(spark, data_dir)
+    routed = gate(extract.filings, mandatory_rules(extract.table("field_rules")), extract.register)
+    accepted = routed.where(VALID.applies() & ~F.col("columns_collide"))
+    sheets = stamped(checkpoint(dataset_sheets(accepted, "received_at")), Run("1").clock)
+    earliest = sheets.groupBy("sheet_name").agg(F.min_by("submission_id", LOADED).alias("submission_id"))
+    sheets = sheets.join(earliest.selectExpr("submission_id", "1 AS load_no").distinct(), "submission_id", "left")
+    by_date = F.when(F.col("received_at") < moment(third_load_from), 2).otherwise(3)
+    sheets = checkpoint(sheets.withColumn("load_no", F.coalesce("load_no", by_date)))
+
+    def profile_after(load_no: int) -> DataFrame:
+        own = sheets.where(F.col("load_no") == load_no)
+        warehouse.stage.append(own, extract.filings.sheet_rows, str(load_no), Declarations.of_datasets())
+        return warehouse.stage.column_profile().select(F.lit(load_no).alias("load_no"), "*").drop("column_rows")
+
+    return union_all(map(profile_after, (1, 2, 3)))
 
 
 def master_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,6 +169,37 @@ def calculation_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return copies.select("calculation_id", "dataset", "row_id", "entity_id", "indicator_ids")
 
 
+def replay_calculation(spark: SparkSession, data_dir: str, later_from: datetime = LATER_RETURNS_FROM) -> DataFrame:
+    """What the returns loaded from `later_from` on changed in each result, and how many rows the earlier one used.
+
+    The earlier calculation is reproduced and traced only after those returns have been staged and scored.
+    """
+    warehouse, extract = Warehouse.scratch(spark), Extract(spark, data_dir)
+    register, early = unstacked(extract.register), F.col(LOADED) < moment(later_from)
+    for run, loaded in ((Run("1"), early), (Run("2"), ~early)):
+        returns = {name: rows.where(loaded) for name, rows in extract.records_by_table().items()}
+        sources = ((intake.take_over, returns), (intake.copy_register, register))
+        run_together(spark, (partial(job, warehouse, run, tables) for job, tables in sources))
+        calculate.calculate_stage(warehouse, run, REPORTING_PERIOD, archive=extract.history)
+    old = trace.finished_calculation(warehouse, Run("1"))
+    steps = [
+        partial(replay.replay, warehouse, Run("3"), old.calculation_id),
+        lambda: trace.record_lineage(warehouse, old, *pinned(warehouse, old.run_id)),
+    ]
+    changed = replay.changes(run_together(spark, steps)[0], calculate.stored_results(warehouse, ["2"]))
+    counted = changed.join(trace.rows_used(warehouse, old), replay.RESULT_KEY, "left")
+    return counted.selectExpr(*changed.columns[:5], "coalesce(rows, 0) AS old_rows", *changed.columns[5:])
+
+
+def indexed_current_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current scores of the indicators on the four large datasets, from a stage whose index spares the history."""
+    warehouse, extract = Warehouse.scratch(spark), Extract(spark, data_dir)
+    intake.take_over(warehouse, Run("1"), extract.records_by_table())
+    indicators = [each for each in standard_indicators(REPORTING_PERIOD) if each.dataset in OWN_TABLES]
+    outcomes = Assessment(warehouse.scoring_inputs(extract.register), indicators).outcomes()
+    return outcomes.where("scored").select("entity_id", "indicator_id", YEAR, LABEL, "metric", "score")
+
+
 def deciding_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """What decided each score of indicators 9, 18, 19 and 20, as added to the evidence table."""
     warehouse = Warehouse.scratch(spark)
@@ -152,13 +217,31 @@ def publish_datamart(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.published_facts(warehouse)
 
 
+def query_mart_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What plain SQL sees of the mart after a load, after a second one that stops unfinished, and after a third."""
+    database, extract = f"mart_{uuid.uuid4().hex}", Extract(spark, data_dir)
+    warehouse = Warehouse.scratch(spark, database)
+    earlier = extract.history.where(F.col("calculation_id") != highest(extract.history, "calculation_id", 0))
+    attempts = {
+        1: partial(publish.publish, warehouse, Run("1"), earlier),
+        2: partial(publish.write_load, warehouse.mart, Run("2"), extract.history),
+        3: partial(publish.publish, warehouse, Run("3"), extract.history),
+    }
+    reports = []
+    for number, attempt in attempts.items():
+        attempt(extract.register)
+        warehouse.name_mart_tables()
+        reports.append(checkpoint(fact_summary(spark, database).select(F.lit(number).alias("attempt"), "*")))
+    spark.sql(f"DROP DATABASE {database} CASCADE")
+    return union_all(reports)
+
+
 def parameter_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scheme types, indicators and impact row in force for the latest calculation."""
-    mart, run, extract = Warehouse.scratch(spark).mart, Run("1"), Extract(spark, data_dir)
-    scheme_types = partial(publish.publish_scheme_types, mart, run, extract.register)
-    run_together(spark, [*setup.seeding_steps(mart.model, run), scheme_types])
-    publish.snapshot_parameters(mart, run, extract.history)
-    return mart.parameters.read().select(
+    warehouse, run, extract = Warehouse.scratch(spark), Run("1"), Extract(spark, data_dir)
+    publish.write_parameters(warehouse.mart, run, extract.history, extract.register)
+    publish.finish_load(warehouse, run)
+    return warehouse.mart.parameters.read().select(
         "calculation_id", "scheme_type_code", "kri_id", "risk_category_id", "scheme_type_weight", "impact_factor_id"
     )
 
@@ -172,6 +255,7 @@ def inbox_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
         extract.inbox,
         extract.table("field_rules"),
         unstacked(extract.register),
-        indicators=standard_indicators(REPORTING_PERIOD),
+        declarations=Declarations.of_datasets(exponents=True),
+        period=REPORTING_PERIOD,
     )
     return facts.select("entity_id", "indicator_id", "fact_table", YEAR, LABEL, "fact_value")

@@ -33,10 +33,11 @@ def seeding_steps(tables: RiskModel, run: Run) -> list[Callable[[], None]]:
 
 
 def create_tables(warehouse: Warehouse, run: Run) -> None:
-    """Create the business and mart tables that are missing, and seed the risk model in both."""
+    """Create the business and mart tables that are missing, seed the risk model in both, and name the mart's."""
     layers = (warehouse.business, warehouse.mart)
     seeding = (step for layer in layers for step in seeding_steps(layer.model, run))
     run_together(warehouse.spark, [*seeding, *(table.create for layer in layers for table in layer.tables())])
+    warehouse.name_mart_tables()
 
 
 def load_business_dimensions(warehouse: Warehouse, run: Run, register: Register) -> None:

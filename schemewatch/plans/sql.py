@@ -1,6 +1,6 @@
 """What the jobs store, stated for DuckDB."""
 
-from schemewatch.functions.sql import MONTHS, PERIOD_KEY, SCHEMES, codes, month, quarter, standing
+from schemewatch.functions.sql import MONTHS, PERIOD_KEY, SCHEMES, codes, date, month, quarter, scientific, standing
 from schemewatch.mart.sql import CATALOGUE
 from schemewatch.scoring import sql as scoring
 from schemewatch.validation.sql import ENTITY_ERROR_REPORT, ENVELOPE, GATE, MANDATORY_RULES, MISSING_FIELD_REPORT
@@ -209,3 +209,80 @@ uses AS (
 SELECT calculation_id, dataset, row_id, entity_id, list_sort(list(DISTINCT indicator_id)) AS indicator_ids
 FROM uses GROUP BY ALL
 """
+
+_EARLIER_RETURNS = ", ".join(
+    f"{table} AS (FROM main.{table} WHERE time_added_to_db < '2024-08-10')"
+    for table in ("contributions", "accrued_benefits", "holdings", "complaints", "other_returns")
+)
+
+CHANGED_RESULTS = f"""
+SELECT entity_id, indicator_id, o.referenceperiodyear AS old_year, o.referenceperiod AS old_period,
+       o.raw_value AS old_value, coalesce(used, 0) AS old_rows,
+       n.referenceperiodyear AS new_year, n.referenceperiod AS new_period, n.raw_value AS new_value,
+       CASE WHEN o.result_kind IS NULL THEN 'ADDED' WHEN n.result_kind IS NULL THEN 'DROPPED'
+            WHEN old_year != new_year OR old_period != new_period THEN 'OTHER_PERIOD'
+            WHEN old_value IS DISTINCT FROM new_value THEN 'RESTATED' ELSE 'UNCHANGED' END AS change_kind
+FROM (WITH {_EARLIER_RETURNS} FROM ({CALCULATION_RESULTS})) o
+FULL JOIN ({CALCULATION_RESULTS}) n USING (entity_id, indicator_id)
+LEFT JOIN (
+    WITH {_EARLIER_RETURNS}
+    SELECT entity_id, indicator_id, count(*) AS used
+    FROM (SELECT entity_id, unnest(indicator_ids) AS indicator_id FROM ({ROWS_BEHIND_RESULTS})) GROUP BY ALL
+) USING (entity_id, indicator_id)
+"""
+
+SCORES_OF_LARGE_DATASETS = f"""
+SELECT entity_id, indicator_id, referenceperiodyear, referenceperiod, metric, score FROM ({scoring.ALL_SCORES})
+WHERE right(indicator_id, 2)::INT IN (1, 2, 4, 5, 6, 7, 11, 13, 15, 19, 29)
+"""
+
+FACTS_BY_ATTEMPT = f"""
+SELECT attempt, fact_table, calculation_id,
+       coalesce(if(fact_table = 'trustee_ri', NULL, s.scheme_type_code), 'NONE') AS scheme_type_code,
+       coalesce(risk_category_id, 'NONE') AS risk_category_id,
+       count(*) AS facts, count(DISTINCT f.entity_id) AS entities,
+       count(DISTINCT if(fact_table = 'trustee_ri', t.entity_code, s.entity_id)) AS registered_entities,
+       sum(fact_value) AS total_value
+FROM (SELECT *, unnest([1, 2, 3]) AS attempt FROM ({PUBLISHED_FACTS})) f
+LEFT JOIN {SCHEMES} s ON s.entity_id = f.entity_id
+LEFT JOIN {codes("trustee")} t ON t.entity_code = f.entity_id
+LEFT JOIN {CATALOGUE} ON kri_id = indicator_id
+WHERE attempt = 3 OR calculation_id < (SELECT max(calculation_id) FROM calculation_history)
+GROUP BY ALL
+"""
+
+COLUMN_TYPES_BY_LOAD = f"""
+WITH {GATE},
+accepted AS (FROM data_rows SEMI JOIN (FROM gate WHERE status = 'VALID' AND NOT collides) USING (submission_id)),
+loaded AS (
+    SELECT *, CASE
+        WHEN submission_id IN (
+            SELECT first(submission_id ORDER BY received_at, submission_id) FROM accepted GROUP BY sheet_name
+        ) THEN 1
+        WHEN received_at < '2024-04-01' THEN 2 ELSE 3 END AS came_with
+    FROM accepted
+),
+cells AS (
+    SELECT *, {scientific("cell")} AS n, {date("cell")} AS d,
+           came_with = min(if(cell IS NULL, NULL, came_with)) OVER (PARTITION BY table_name, column_name) AS decides
+    FROM (
+        SELECT load_no, came_with, sheet_name AS table_name, table_rows,
+               unnest(names) AS column_name, unnest(row_cells) AS cell
+        FROM (
+            SELECT *, count(*) OVER (PARTITION BY load_no, sheet_name) AS table_rows
+            FROM loaded JOIN (VALUES (1), (2), (3)) loads(load_no) ON came_with <= load_no
+        )
+    )
+)
+SELECT load_no, table_name, column_name,
+       CASE WHEN count(n) FILTER (decides) > count(cell) FILTER (decides) / 2
+                THEN if(bool_and(n = round(n)), 'bigint', 'decimal')
+            WHEN count(d) FILTER (decides) > count(cell) FILTER (decides) / 2 THEN 'date'
+            WHEN count(cell) > 0 THEN 'string' END AS column_type,
+       table_rows, count(cell) AS filled_cells,
+       count(cell) - CASE column_type WHEN 'string' THEN count(cell) WHEN 'date' THEN count(d) ELSE count(n) END
+           AS misfit_cells,
+       if(column_type IN ('bigint', 'decimal'), sum(n), NULL) AS number_total,
+       if(column_type = 'date', min(d), NULL) AS first_date, if(column_type = 'date', max(d), NULL) AS last_date
+FROM cells GROUP BY load_no, table_name, column_name, table_rows
+"""

@@ -1,5 +1,6 @@
 """The staging job."""
 
+from collections.abc import Collection
 from datetime import timedelta
 from functools import partial
 
@@ -7,9 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from schemewatch.filings import Filings, dataset_sheets
-from schemewatch.operators.batches import LOADED
 from schemewatch.operators.frames import run_together
-from schemewatch.operators.ranking import highest
 from schemewatch.plans.audit import log_entries, logging_steps, merged_logs
 from schemewatch.plans.validate import DEFAULTS, ValidationOptions, report_outcomes, route_workbooks
 from schemewatch.register import Register
@@ -21,13 +20,13 @@ from schemewatch.validation.gate import with_ledger_match
 from schemewatch.warehouse import Run, Warehouse
 
 
-def _decide(warehouse: Warehouse, run: Run) -> DataFrame:
+def _decide(warehouse: Warehouse, run: Run, compared: Collection[str]) -> DataFrame:
     """Store what becomes of each valid workbook. The ledger is checked again, as it may have grown since validation."""
     if unfinished := set(warehouse.staged.loads()) - set(warehouse.ledger.loads()) - {run.id}:
         raise RuntimeError(f"run {min(unfinished)} stopped while staging; restart it before staging another")
     valid = warehouse.validated_in(run).where(outcomes.VALID.applies())
     decided = outcomes.route(
-        with_ledger_match(valid, warehouse.ledger.read()),
+        with_ledger_match(valid, warehouse.ledger.look_up(valid, ignoring=compared)),
         (F.col("in_ledger"), outcomes.ALREADY_STAGED),
         (F.col("columns_collide"), outcomes.DUPLICATE_COLUMN),
         otherwise=outcomes.STAGED,
@@ -39,8 +38,8 @@ def _decide(warehouse: Warehouse, run: Run) -> DataFrame:
 def _stamp(warehouse: Warehouse, run: Run, accepted: DataFrame) -> DataFrame:
     """Store each sheet's load time. It follows all earlier ones even if the clock does not, so corrections win."""
     if not warehouse.staged_sheets.has(run.id):
-        latest = highest(warehouse.staged_sheets.read(), LOADED)
-        start = run.clock if latest is None else max(run.clock, latest + timedelta(microseconds=1))
+        latest = warehouse.stage.last_load_time(since=run.clock)
+        start = run.clock if latest is None else latest + timedelta(microseconds=1)
         warehouse.staged_sheets.append(stamped(dataset_sheets(accepted, "received_at"), start), run.id)
     return warehouse.staged_sheets.read([run.id])
 
@@ -51,13 +50,15 @@ def stage(
     sheet_rows: DataFrame,
     declarations: Declarations | None = None,
     export_logs: bool = True,
+    compared: Collection[str] = (),
 ) -> None:
     """Append the sheets of the run's valid workbooks to the stage, extend the ledger and log the outcome.
 
     A workbook is staged whole or not at all. Decisions and load times are stored first and the ledger after the
-    rows, so a restart carries on where the run stopped and ends with the same tables.
+    rows, so a restart carries on where the run stopped and ends with the same tables. The ledger's loads that
+    validation has just `compared` the workbooks with are not searched again.
     """
-    decided = _decide(warehouse, run)
+    decided = _decide(warehouse, run, compared)
     accepted = decided.where(outcomes.STAGED.applies())
     if not warehouse.ledger.has(run.id):
         sheets = _stamp(warehouse, run, accepted)
@@ -83,11 +84,11 @@ def validate_and_stage(
     declarations: Declarations | None = None,
 ) -> None:
     """Both jobs. The valid workbooks are staged while the reports for the rejected ones are being written."""
-    route_workbooks(warehouse, run, filings, register, options)
+    compared = route_workbooks(warehouse, run, filings, register, options)
     run_together(
         warehouse.spark,
         [
-            partial(stage, warehouse, run, filings.sheet_rows, declarations, options.export_logs),
+            partial(stage, warehouse, run, filings.sheet_rows, declarations, options.export_logs, compared),
             partial(report_outcomes, warehouse, run, filings.sheet_rows, register, options),
         ],
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from schemewatch.filings import Filings, dataset_sheets, set_apart
 from schemewatch.operators.frames import run_together, union_all
 from schemewatch.plans.audit import log_entries, logging_steps
+from schemewatch.plans.intake import copied_register
 from schemewatch.register import Register
 from schemewatch.storage.scratch import checkpoint
 from schemewatch.validation import reports, returning
@@ -20,11 +21,17 @@ from schemewatch.warehouse import Run, Warehouse
 
 @dataclass(frozen=True)
 class ValidationOptions:
-    """Without `use_rules` only the envelope is required. `report_pattern` limits the reports to matching file names."""
+    """Without `use_rules` only the envelope is required. `report_pattern` limits the reports to matching file names.
+
+    With `csv_files`, a CSV file passes for a workbook with one sheet. With `staged_only`, a workbook that staging will
+    refuse does not make its copies in the same run resubmissions, just as it does not those in later runs.
+    """
 
     use_rules: bool = True
     report_pattern: str | None = None
     export_logs: bool = True
+    csv_files: bool = False
+    staged_only: bool = False
 
 
 DEFAULTS = ValidationOptions()
@@ -32,13 +39,24 @@ DEFAULTS = ValidationOptions()
 
 def route_workbooks(
     warehouse: Warehouse, run: Run, filings: Filings, register: Register, options: ValidationOptions = DEFAULTS
-) -> None:
-    """Store each workbook's record in the run's VALID, INVALID or RESUBMISSION area. Staging takes over the first."""
+) -> set[str]:
+    """Store each workbook's record in the run's VALID, INVALID or RESUBMISSION area. Staging takes over the first.
+
+    Returns the loads of the ledger that this call has compared them with.
+    """
     if options.use_rules and not warehouse.rules.loads():
         raise LookupError("no mandatory-field rules have been loaded")
-    if not warehouse.validated.has(run.id):
-        routed = gate(filings, warehouse.rules.current(), register, warehouse.ledger.read(), options.use_rules)
-        warehouse.validated.append(routed, run.id)
+    if warehouse.validated.has(run.id):
+        return set()
+    compared, switches = set(warehouse.ledger.loads()), (options.use_rules, options.csv_files, options.staged_only)
+    routed = gate(filings, warehouse.rules.current(), register, warehouse.ledger.look_up, *switches)
+    in_force = {
+        "rules_version": F.lit(warehouse.rules.version()),
+        "rules_used": F.lit(options.use_rules),
+        "reported": reports.is_named_like(options.report_pattern),
+    }
+    warehouse.validated.append(routed.withColumns(in_force), run.id)
+    return compared
 
 
 def _failing_sheets(routed: DataFrame, outcome: Outcome, *carried: str) -> DataFrame:
@@ -48,18 +66,21 @@ def _failing_sheets(routed: DataFrame, outcome: Outcome, *carried: str) -> DataF
     return sheets.where(F.array_contains(numbers, F.col("sheet_no"))).drop(numbers)
 
 
-def explain_rejections(
-    warehouse: Warehouse, run: Run, sheet_rows: DataFrame, register: Register, options: ValidationOptions = DEFAULTS
-) -> None:
-    """Store the rows of the run's failing sheets, each with what is wrong in it."""
-    if warehouse.error_reports.has(run.id):
-        return
-    routed, rules = reports.named_like(warehouse.validated_in(run), options.report_pattern), warehouse.rules.current()
+def _report_rows(warehouse: Warehouse, routed: DataFrame, sheet_rows: DataFrame, register: Register) -> DataFrame:
+    """The rows of some workbooks' failing sheets, each with what is wrong in it by the rules that rejected them."""
+    version, use_rules = routed.select("rules_version", "rules_used").first() or (0, False)
+    rules = warehouse.rules.read([version])
     incomplete, misnamed = _failing_sheets(routed, MISSING_FIELDS), _failing_sheets(routed, WRONG_ENTITY)
     rows = set_apart(sheet_rows, incomplete.union(misnamed))
-    gaps = reports.missing_field_rows(with_requirements(incomplete, rules, options.use_rules), rows, rules)
-    strangers = reports.entity_error_rows(misnamed, rows, register)
-    reports.file_under(warehouse.error_reports, gaps.union(strangers), "report_sheet", run.id)
+    gaps = reports.missing_field_rows(with_requirements(incomplete, rules, use_rules), rows, rules)
+    return gaps.union(reports.entity_error_rows(misnamed, rows, register))
+
+
+def explain_rejections(warehouse: Warehouse, run: Run, sheet_rows: DataFrame, register: Register) -> None:
+    """Store the rows of the run's failing sheets, each with what is wrong in it."""
+    if not warehouse.error_reports.has(run.id):
+        rows = _report_rows(warehouse, warehouse.validated_in(run).where("reported"), sheet_rows, register)
+        reports.file_under(warehouse.error_reports, rows, "report_sheet", run.id)
 
 
 def report_outcomes(
@@ -68,7 +89,7 @@ def report_outcomes(
     """Explain the run's rejections row by row, and log all its workbooks."""
     entries = log_entries(warehouse.validated_in(run), run)
     export_as = "validation_log" if options.export_logs else None
-    explain = partial(explain_rejections, warehouse, run, sheet_rows, register, options)
+    explain = partial(explain_rejections, warehouse, run, sheet_rows, register)
     logging = logging_steps(warehouse, run, warehouse.validation_log, entries, export_as)
     run_together(warehouse.spark, [explain, *logging])
 
@@ -84,17 +105,22 @@ def validate(
 def return_rejects(warehouse: Warehouse, run: Run, file_pattern: str | None = None) -> None:
     """List the run's rejected workbooks with their reasons, and write a CSV file for each sheet that failed.
 
-    The files hold what validation reported, so `file_pattern` should not be wider than its `report_pattern` was.
+    Where validation wrote no report, because of its `report_pattern`, that is worked out now from the files and the
+    register that the run took in. If those are not in the warehouse, nothing is sent and LookupError is raised.
     """
     if not warehouse.error_reports.has(run.id):
         raise LookupError(f"run {run.id} has not been validated")
     if warehouse.returned.has(run.id):
         return
     described = ["area", "routed_name", "reason"]
-    rejected = reports.named_like(warehouse.validated_in(run), file_pattern).where("reason IS NOT NULL")
+    rejected = warehouse.validated_in(run).where(reports.is_named_like(file_pattern) & F.isnotnull("reason"))
+    rows, unreported = [warehouse.error_reports.read([run.id])], rejected.where("status = 'INVALID' AND NOT reported")
+    if not unreported.isEmpty():
+        sources = warehouse.filings(run).sheet_rows, copied_register(warehouse, run)
+        rows.append(checkpoint(_report_rows(warehouse, unreported, *sources)))
     failing = union_all(_failing_sheets(rejected, outcome, *described) for outcome in (MISSING_FIELDS, WRONG_ENTITY))
     failing = checkpoint(failing.withColumn("report_sheet", F.concat("sheet_name", F.lit("_ERROR"))))
-    written = returning.write_sheets(failing, warehouse.error_reports.read([run.id]), warehouse.outbox(run))
+    written = returning.write_sheets(failing, union_all(rows), warehouse.outbox(run))
     unread = rejected.where("status != 'INVALID'").select("submission_id", F.lit(0).alias("sheet_no"), *described)
     warehouse.returned.append(union_all([written, unread]), run.id)
 

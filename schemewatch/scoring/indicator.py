@@ -1,8 +1,9 @@
 """What a risk indicator is, and how any set of them is evaluated."""
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from schemewatch.operators.batches import ENTITY, PERIOD_KEY, current, first_loa
 from schemewatch.operators.frames import union_all
 from schemewatch.register import SCHEME
 from schemewatch.scoring.inputs import Inputs, Summaries, Summary, summarise_all
+from schemewatch.scoring.wants import ALL_BATCHES, EVER_FILED, FIRST, LOOKED_UP, STANDING, Want, for_current_periods
 
 
 @dataclass(frozen=True, eq=False)
@@ -46,8 +48,9 @@ class Indicator:
     expressions over the figures; a null score means that the slice cannot be scored, for the reason in
     `unscorable`. Use `dataclasses.replace` to try other thresholds.
 
-    Lineage takes a score to rest on its whole slice, or with `first_row_only` on its first row. Of the rows that a
-    lookup reads, it needs to be told the datasets that it `consults` in full, or a function for the rows `looked_up`.
+    A score rests on its whole slice, or with `first_row_only` on its first row, and on the related rows. If a lookup
+    reads any others, name the datasets that it `consults` in full, or give a function for the rows of its own dataset
+    that it has `looked_up`. Lineage copies those rows, and scoring may leave all the rest unread.
     """
 
     number: int
@@ -69,6 +72,16 @@ class Indicator:
     def id(self) -> str:
         return kri_id(self.number)
 
+    def wants(self) -> Iterator[Want]:
+        want = partial(Want, self.id, (self.dataset, self.grain))
+        yield want(self.dataset, FIRST if self.first_row_only else STANDING, self.grain)
+        if related := self.related:
+            scope = ALL_BATCHES if related.all_batches else FIRST if related.first_row_only else STANDING
+            yield want(related.dataset, scope, related.grain, related.year, related.label)
+        yield from (want(dataset, EVER_FILED) for dataset in self.consults)
+        if self.looked_up:
+            yield want(self.dataset, LOOKED_UP)
+
 
 def attach(slices: DataFrame, figures: DataFrame, year: Column | None = None, label: Column | None = None) -> DataFrame:
     """Add the figures of each slice's entity for the slice's own period, or for one derived from it."""
@@ -148,7 +161,7 @@ def families_of(indicators: Iterable[Indicator]) -> list[Family]:
 
 def scored_slices(inputs: Inputs, indicator: Indicator) -> DataFrame:
     """The current slice of each registered entity that can be scored, with its figures, metric and score."""
-    family = Family([indicator])
+    family, inputs = Family([indicator]), for_current_periods(inputs, indicator.wants())
     slices, _ = family.slices(inputs, summarise_all(inputs, family.requests))
     scored = slices.where(has_period()).withColumns({"metric": indicator.metric, "score": indicator.score})
     return scored.where("score IS NOT NULL").join(inputs.register.codes(indicator.subject), ENTITY)

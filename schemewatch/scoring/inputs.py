@@ -1,7 +1,7 @@
 """What scoring reads, and how several consumers share one pass over a dataset."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
@@ -34,6 +34,15 @@ class Inputs(Protocol):
     def stacked(self, codes: Sequence[str]) -> DataFrame:
         """The rows of several datasets, with `dataset` and the fields of all of them."""
 
+    def records(self, codes: Sequence[str]) -> DataFrame:
+        """The rows of several datasets, with `dataset`, the common columns and a struct such as d0404 for each."""
+
+    def batches(self) -> DataFrame:
+        """All batches, as `batch_list` lists them."""
+
+    def narrowed(self, codes: Collection[str], choose: Callable[[DataFrame], DataFrame]) -> "Inputs":
+        """The same inputs, but free to leave out those batches of some datasets that `choose` does not return."""
+
 
 @dataclass(frozen=True, eq=False)
 class Summary:

@@ -1,7 +1,7 @@
 """An extract: one folder that holds each input of the jobs as a Parquet table named `<table>.parquet`."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from schemewatch import datasets
+from schemewatch.datasets import COMMON_FIELDS
 from schemewatch.filings import SHEET_ROW_SCHEMA, SUBMISSION_SCHEMA, Filings
+from schemewatch.functions.filenames import is_csv
+from schemewatch.operators.batches import batch_list
 from schemewatch.operators.frames import union_all
 from schemewatch.register import APPOINTMENT_SCHEMA, ENTITY_SCHEMA, Register
 from schemewatch.sources.inbox import TableInbox
@@ -24,7 +27,6 @@ OWN_TABLES = {
 }
 STACKED_TABLE = "other_returns"
 
-_COMMON_FIELDS = datasets.ENVELOPE_FIELDS | datasets.LOAD_FIELDS
 _STRUCTS = {f"d{code}": datasets.struct_of(datasets.FIELDS[code]) for code in datasets.FIELDS if code not in OWN_TABLES}
 
 SCHEMAS: dict[str, StructType | str] = {
@@ -35,9 +37,9 @@ SCHEMAS: dict[str, StructType | str] = {
     "register_entities": ENTITY_SCHEMA,
     "appointments": APPOINTMENT_SCHEMA,
     **{table: datasets.returns_schema(code) for code, table in OWN_TABLES.items()},
-    STACKED_TABLE: datasets.struct_of(_COMMON_FIELDS | {"dataset": StringType()} | _STRUCTS),
+    STACKED_TABLE: datasets.struct_of(COMMON_FIELDS | {"dataset": StringType()} | _STRUCTS),
     "calculation_history": RESULT_HISTORY,
-    "trustee_balance_sheets": datasets.struct_of(_COMMON_FIELDS | datasets.BALANCE_SHEET_FIELDS),
+    "trustee_balance_sheets": datasets.struct_of(COMMON_FIELDS | datasets.BALANCE_SHEET_FIELDS),
 }
 
 
@@ -65,7 +67,7 @@ class Extract:
         """The staged rows of one dataset, with its fields as plain columns."""
         if dataset in OWN_TABLES:
             return self.table(OWN_TABLES[dataset])
-        return self._stacked.where(F.col("dataset") == dataset).select(*_COMMON_FIELDS, f"d{dataset}.*")
+        return self._stacked.where(F.col("dataset") == dataset).select(*COMMON_FIELDS, f"d{dataset}.*")
 
     def table_of(self, dataset: str) -> str:
         return OWN_TABLES.get(dataset, STACKED_TABLE)
@@ -80,23 +82,44 @@ class Extract:
                     sources[name] += f" WHEN '{code}' THEN d{code}.{name}"
             fields = (f"CASE dataset{cases} END AS {name}" for name, cases in sources.items())
             rows = self._stacked.where(F.col("dataset").isin(together))
-            frames.append(rows.selectExpr("dataset", *_COMMON_FIELDS, *fields))
+            frames.append(rows.selectExpr("dataset", *COMMON_FIELDS, *fields))
         return union_all(frames)
 
     def envelopes(self) -> DataFrame:
         """The columns that all datasets share, with `dataset`, for every staged row. Reads each table once."""
-        rows = self._stacked.select("dataset", *_COMMON_FIELDS)
+        rows = self._stacked.select("dataset", *COMMON_FIELDS)
         for code, table in OWN_TABLES.items():
-            rows = rows.union(self.table(table).select(F.lit(code), *_COMMON_FIELDS))
+            rows = rows.union(self.table(table).select(F.lit(code), *COMMON_FIELDS))
         return rows
 
+    def batches(self) -> DataFrame:
+        return batch_list(self.envelopes())
+
+    def narrowed(self, codes: Collection[str], choose: Callable[[DataFrame], DataFrame]) -> "Extract":
+        """An extract has no index, so finding the batches would cost as much as reading them all."""
+        return self
+
+    def records_by_table(self) -> dict[str, DataFrame]:
+        """Each table of staged returns, with `dataset`, the common columns and a struct such as d0404 per dataset."""
+        tables = {STACKED_TABLE: self._stacked}
+        for code, table in OWN_TABLES.items():
+            fields = F.struct(*datasets.FIELDS[code]).alias(f"d{code}")
+            tables[table] = self.table(table).select(F.lit(code).alias("dataset"), *COMMON_FIELDS, fields)
+        return tables
+
+    def records(self, codes: Sequence[str]) -> DataFrame:
+        rows = union_all(self.records_by_table().values()).where(F.col("dataset").isin(*codes))
+        return rows.select("dataset", *COMMON_FIELDS, *(f"d{code}" for code in codes))
+
     @cached_property
     def register(self) -> Register:
         return Register(self.table("register_entities"), self.table("appointments"))
 
     @cached_property
     def filings(self) -> Filings:
-        return Filings(self.table("submissions"), self.table("sheet_rows"))
+        """The reader that fills an extract does not name a CSV file's sheet, so those files count as unopened."""
+        unopened = F.coalesce("read_error", F.when(is_csv(), "not a workbook"))
+        return Filings(self.table("submissions").withColumn("read_error", unopened), self.table("sheet_rows"))
 
     @cached_property
     def inbox(self) -> TableInbox:

@@ -1,7 +1,8 @@
 """Declared columns: which submitted header fills which typed column of a stage table."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -23,17 +24,24 @@ class DeclaredColumn(NamedTuple):
     headers: Sequence[str]
 
 
+def in_envelope(name: str, data_type: DataType) -> bool:
+    """Whether a declared column is one of those that all tables share."""
+    return datasets.ENVELOPE_FIELDS.get(name) == data_type
+
+
 @dataclass(frozen=True)
 class Declarations:
     """Typed columns by table name. A clean header matches a declared one if `header_key` makes them equal.
 
     A declared header that is as long as a staged name can be is taken to be cut, and matches whatever follows it.
-    With `exponents`, numbers may be written as spreadsheets store them, such as 4.0000000000000001E-3.
+    With `exponents`, numbers may be written as spreadsheets store them, such as 4.0000000000000001E-3. `column_names`
+    gives the names under which a sheet's columns, declared or not, are kept.
     """
 
     tables: Mapping[str, Sequence[DeclaredColumn]] = field(default_factory=dict)
     header_key: Callable[[Column], Column] = snake_case
     exponents: bool = False
+    column_names: Callable[[str], Column] = staged_names
 
     @classmethod
     def of_datasets(
@@ -98,7 +106,7 @@ class Declarations:
         )
 
     def typed(self, rows: DataFrame, keep: Sequence[Column | str]) -> DataFrame:
-        """The `keep` columns, a struct per declared table that is filled in that table's rows, and `unreadable`.
+        """The `keep` columns, `unreadable`, the envelope, and for each table a struct of its other declared columns.
 
         Cells are converted in one loop. A conversion per column would generate more code than the JIT compiles.
         """
@@ -117,11 +125,16 @@ class Declarations:
         def failed(value: Column) -> Column:
             return value["filled"].isNotNull() & ~F.array_max(F.array(*(value[kind].isNotNull() for kind in types)))
 
-        def struct_for(table: str) -> Column:
-            columns = enumerate(self.tables[table])
-            fields = (f"converted[{index}].{kind.typeName()} AS {name}" for index, (name, kind, _) in columns)
-            return F.when(F.col("table_name") == table, F.expr(f"struct({', '.join(fields)})")).alias(table)
+        def shared(name: str, kind: str) -> Column:
+            return F.expr(f"get(converted, int(array_position(converted.filled, '{name}')) - 1).{kind} AS {name}")
+
+        def struct_for(table: str) -> Iterator[Column]:
+            columns = (column for column in enumerate(self.tables[table]) if not in_envelope(*column[1][:2]))
+            if fields := [f"converted[{index}].{kind.typeName()} AS {name}" for index, (name, kind, _) in columns]:
+                yield F.when(F.col("table_name") == table, F.expr(f"struct({', '.join(fields)})")).alias(table)
 
         rows = rows.withColumn("converted", F.transform("declared", converted))
         unreadable = F.sort_array(F.filter("converted", failed)["filled"]).alias("unreadable")
-        return rows.select(*keep, unreadable, *map(struct_for, self.tables))
+        kinds = {name: data_type.typeName() for name, data_type in datasets.ENVELOPE_FIELDS.items()}
+        envelope = (shared(name, kind) for name, kind in kinds.items() if kind in types)
+        return rows.select(*keep, unreadable, *envelope, *chain.from_iterable(map(struct_for, self.tables)))

@@ -72,11 +72,13 @@ def stage_evolving_schema(
     early = F.col("received_at") < moment(second_load_from)
     for run_id, arrived in (("1", early), ("2", ~early)):
         stage.append(stamped(sheets.where(arrived), Run(run_id).clock), filings.sheet_rows, run_id, Declarations())
-    return stage.column_profile()
+    in_use = stage.column_profile().where("column_rows > 0")
+    return in_use.select("table_name", "column_name", "table_rows", "filled_cells")
 
 
 def infer_stage_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every submitted column with the type that its cells suggest, and its figures once staged under that type."""
-    stage, filings = Warehouse.scratch(spark).inferred_stage, Extract(spark, data_dir).filings
-    stage.append(dataset_sheets(filings.submissions), filings.sheet_rows, "1")
-    return stage.column_profile("1")
+    stage, run, filings = Warehouse.scratch(spark).stage, Run("1"), Extract(spark, data_dir).filings
+    sheets = stamped(dataset_sheets(filings.submissions, "received_at"), run.clock)
+    stage.append(sheets, filings.sheet_rows, run.id, Declarations(column_names=as_column))
+    return stage.column_profile().drop("table_rows", "column_rows").fillna("string", ["column_type"])

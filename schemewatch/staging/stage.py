@@ -3,35 +3,44 @@
 Filers can invent any number of headers and sheet names, so neither is part of a schema. A load is one write, with a
 folder per table, and every row has:
 
-- table_name, submission_id, sheet_no, row_no and time_added_to_db: where it came from, and its load order;
-- `submitted`, a map from staged name to the cell as filed, which `Stage.submitted` turns into columns;
-- if its table is declared, a struct named like the table with the declared columns in their types, and `unreadable`,
-  the names of those whose cell could not be converted.
+- table_name, submission_id, sheet_no and row_no: where it came from;
+- time_added_to_db and row_id: its load order, by which the files are sorted;
+- all its cells, as filed and as numbers or dates (see `columns`);
+- if its table is declared, the envelope, a struct named like the table with the other declared columns in their types,
+  and `unreadable`, the names of those whose cell could not be converted.
+
+Beside the rows, each load leaves an index of its batches and the types that all columns have after it.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from schemewatch import datasets
+from schemewatch.datasets import COMMON_FIELDS, SHEET_PREFIX
 from schemewatch.filings import ROW_KEY, SHEET_KEY, data_rows
-from schemewatch.functions.cells import cells_under, leftmost_positions, staged_names
+from schemewatch.functions.cells import leftmost_positions
 from schemewatch.functions.periods import moment
-from schemewatch.operators.batches import LOADED
-from schemewatch.operators.frames import as_struct
-from schemewatch.operators.ranking import numbered
-from schemewatch.operators.skew import salted_join
-from schemewatch.staging.declarations import Declarations
-from schemewatch.storage.tables import NamedTables
-
+from schemewatch.operators.batches import LOADED, batch_list
+from schemewatch.operators.frames import as_struct, run_together, union_all
+from schemewatch.operators.ranking import highest, numbered
+from schemewatch.operators.skew import lookup_join, piece_by_hash, salted_join
+from schemewatch.staging import columns
+from schemewatch.staging.declarations import Declarations, in_envelope
+from schemewatch.staging.pruning import TICK, tick_of
+from schemewatch.storage.tables import LOAD_NAME, Loads, NamedTables, Table
+
+LOAD_ORDER = [TICK, "row_id"]
 _COLUMNS = (
-    f"table_name string, submission_id bigint, sheet_no int, row_no int, {LOADED} timestamp_ntz, "
-    "submitted map<string,string>, unreadable array<string>"
+    f"table_name string, submission_id bigint, sheet_no int, row_no int, {TICK} bigint, unreadable array<string>, "
+    + ", ".join(f"{name} {data_type.simpleString()}" for name, data_type in COMMON_FIELDS.items())
 )
+_WITH_CELLS = f"{_COLUMNS}, {columns.STORED}"
 
 
 def stamped(sheets: DataFrame, start: datetime) -> DataFrame:
@@ -40,46 +49,127 @@ def stamped(sheets: DataFrame, start: datetime) -> DataFrame:
     return in_order.withColumn(LOADED, moment(start) + F.expr("INTERVAL 1 MICROSECOND * sequence")).drop("sequence")
 
 
+def _dataset() -> Column:
+    return F.substr("table_name", F.lit(len(SHEET_PREFIX) + 1)).alias("dataset")
+
+
+def as_staged(records: DataFrame) -> DataFrame:
+    """Rows with `dataset`, the common columns and a struct such as d0404 per dataset, in the stage's own layout."""
+    placed = {"table_name": F.concat(F.lit(SHEET_PREFIX), "dataset"), TICK: tick_of(F.col(LOADED))}
+    structs = {f"d{code}": SHEET_PREFIX + code for code in datasets.FIELDS}
+    return records.withColumns(placed).withColumnsRenamed(structs).drop("dataset")
+
+
 @dataclass(frozen=True)
 class Stage:
     tables: NamedTables
+    index: Table
+    types: Table
 
     def append(self, sheets: DataFrame, sheet_rows: DataFrame, load: str, declarations: Declarations) -> None:
-        """Append the data rows of stamped sheets to their tables. Of two equal staged names, the leftmost is kept."""
-        named = declarations.with_positions(sheets).withColumn("names", staged_names("headers"))
-        positions = leftmost_positions("names").alias("positions")
-        layouts = named.select(*SHEET_KEY, "sheet_name", "width", LOADED, "declared", positions)
-        rows = data_rows(layouts, sheet_rows).withColumnRenamed("sheet_name", "table_name")
-        stored = ["table_name", *ROW_KEY, LOADED, cells_under("positions").alias("submitted")]
-        self.tables.append(declarations.typed(rows, keep=stored), load, order=ROW_KEY)
-
-    def typed(self, table_name: str, columns: StructType, loads: Iterable[str] | None = None) -> DataFrame:
+        """Append the data rows of stamped sheets to their tables. Of two equal column names, the leftmost is kept."""
+        keyed = sheets.withColumn("keys", F.transform(declarations.column_names("headers"), columns.key_of))
+        if not self.tables.has(load):
+            placed = declarations.with_positions(keyed).withColumn("positions", leftmost_positions("keys"))
+            placed = placed.withColumns({"table_name": F.col("sheet_name"), TICK: tick_of(F.col(LOADED))})
+            layouts = placed.select(*SHEET_KEY, "table_name", "width", LOADED, TICK, "declared", "positions")
+            rows = data_rows(layouts, sheet_rows).withColumn("row_id", F.col("row_no").cast("bigint"))
+            stored = ["table_name", *ROW_KEY, LOADED, *LOAD_ORDER, *columns.stored_cells("positions")]
+            self.tables.append(declarations.typed(rows, keep=stored), load, LOAD_ORDER)
+        headers = keyed.selectExpr("sheet_name AS table_name", "explode(keys) AS key")
+        run_together(sheets.sparkSession, [partial(self._index, load), partial(self._type_columns, headers, load)])
+
+    def take_over(self, records: DataFrame, load: str) -> None:
+        """Append returns that were staged elsewhere, with their load times and row ids. See `as_staged`."""
+        self.tables.append(as_staged(records), load, LOAD_ORDER)
+        self._index(load)
+
+    def _batches_from_rows(self, loads: Loads, *by: str) -> DataFrame:
+        rows = self.tables.read_all(f"{_COLUMNS}, {LOAD_NAME} string", loads)
+        return batch_list(rows.select("*", _dataset()), by=[TICK, *by])
+
+    def _index(self, load: str) -> None:
+        self.index.append(self._batches_from_rows([load]), load)
+
+    def _type_columns(self, headers: DataFrame, load: str) -> None:
+        cells = union_all([columns.cells_of(self.tables.read_all(_WITH_CELLS, [load])), headers])
+        self.types.append(columns.types_after(self.column_types(), cells), self.types.in_turn(load))
+
+    def batches(self, loads: Collection[str]) -> DataFrame:
+        """The index of some loads, with each batch's LOAD_NAME. A load that has none yet is read instead."""
+        indexed = self.index.read(loads, f"{self.index.schema}, {LOAD_NAME} string")
+        missing = set(loads) - set(self.index.loads())
+        return indexed.unionByName(self._batches_from_rows(missing, LOAD_NAME)) if missing else indexed
+
+    def last_load_time(self, since: datetime) -> datetime | None:
+        """The newest batch's load time, if it is not before `since`. Usually the index's statistics alone say no."""
+        return highest(self.batches(self.tables.loads()).where(F.col(TICK) >= tick_of(moment(since))), LOADED)
+
+    def typed(self, table_name: str, declared: StructType, loads: Loads = None, with_cells: bool = False) -> DataFrame:
         """A table's rows, with some of its declared columns as plain columns."""
-        rows = self.tables.read_one(table_name, as_struct(_COLUMNS).add(table_name, columns), loads)
+        stored = as_struct(_WITH_CELLS if with_cells else _COLUMNS)
+        if not (own := [field for field in declared if not in_envelope(field.name, field.dataType)]):
+            return self.tables.read_one(table_name, stored, loads)
+        rows = self.tables.read_one(table_name, stored.add(table_name, StructType(own)), loads)
         return rows.select("*", f"{table_name}.*").drop(table_name)
 
-    def returns(self, dataset: str, loads: Iterable[str] | None = None) -> DataFrame:
+    def returns(self, dataset: str, loads: Loads = None, condition: str = "true") -> DataFrame:
         """A dataset's declared columns, for scoring. A sheet is a batch, so its row numbers serve as row_id."""
-        rows = self.typed(datasets.SHEET_PREFIX + dataset, datasets.declared_schema(dataset), loads)
-        return rows.withColumn("row_id", F.col("row_no").cast("bigint")).select(datasets.returns_schema(dataset).names)
+        rows = self.typed(SHEET_PREFIX + dataset, datasets.declared_schema(dataset), loads)
+        return rows.where(condition).selectExpr(*datasets.returns_schema(dataset).names)
+
+    def records(self) -> DataFrame:
+        """The declared columns of all tables, as `take_over` takes them."""
+        stored = as_struct(_COLUMNS)
+        for code, fields in datasets.FIELDS.items():
+            stored.add(SHEET_PREFIX + code, datasets.struct_of(fields))
+        structs = (F.col(SHEET_PREFIX + code).alias(f"d{code}") for code in datasets.FIELDS)
+        return self.tables.read_all(stored).select(_dataset(), *COMMON_FIELDS, *structs)
+
+    def column_types(self) -> DataFrame:
+        """Every column submitted so far: its table_name, column_name and column_type."""
+        return self.types.read(sorted(self.types.loads())[-1:])
 
-    def submitted(self, table_name: str, columns: Sequence[str]) -> DataFrame:
-        """A table's rows with the chosen columns, as filed, in the struct `submitted`, so that no header can clash.
+    def _read_columns(self, table_name: str, types: Mapping[str, str | None], struct: str) -> DataFrame:
+        cells = F.struct(*(columns.read_as(name, column_type).alias(name) for name, column_type in types.items()))
+        return self.tables.read_one(table_name, _WITH_CELLS).select(*ROW_KEY, LOADED, cells.alias(struct))
 
-        A row is null in the columns that its sheet lacked. `column_profile` lists the columns that there are.
+    def fields(self, table_name: str, names: Sequence[str] | None = None) -> DataFrame:
+        """A table's rows with some or all submitted columns, each in its present type, in the struct `fields`.
+
+        A row is null in the columns that its sheet lacked, and where its cell does not fit; see `misfits`.
         """
-        cells = F.struct(*(F.col("submitted")[column].alias(column) for column in columns))
-        return self.tables.read_one(table_name, _COLUMNS).select(*ROW_KEY, LOADED, cells.alias("submitted"))
+        known = self.column_types().where(F.col("table_name") == table_name)
+        known = known if names is None else known.where(F.col("column_name").isin(*names))
+        types = dict(known.select("column_name", "column_type").collect())
+        return self._read_columns(table_name, {name: types.get(name) for name in names or sorted(types)}, "fields")
+
+    def submitted(self, table_name: str, names: Sequence[str]) -> DataFrame:
+        """A table's rows with the chosen columns, as filed, in the struct `submitted`, so that no header can clash."""
+        return self._read_columns(table_name, dict.fromkeys(names), "submitted")
+
+    def misfits(self) -> DataFrame:
+        """The place and the text of every cell that is not of its column's type."""
+        cells = columns.cells_of(self.tables.read_all(_WITH_CELLS), *ROW_KEY).where("text IS NOT NULL")
+        types = self.column_types().withColumn("key", columns.key_of(F.col("column_name")))
+        typed = lookup_join(cells, types, ["table_name", "key"], piece_by_hash(F.struct(*ROW_KEY)))
+        return typed.where(columns.is_misfit()).select(*ROW_KEY, *columns.COLUMN_KEY, "column_type", "text")
 
     def origins(self) -> DataFrame:
         """table_name and submission_id of every staged row."""
-        return self.tables.read_all(_COLUMNS).select("table_name", "submission_id")
+        return self.tables.read_all("table_name string, submission_id bigint")
+
+    def rows_by_submission(self, workbooks: DataFrame) -> DataFrame:
+        """Add the staged_tables that hold each workbook's rows, in order, and the number of its staged_rows."""
+        per_table = self.origins().groupBy("submission_id", "table_name").count()
+        by_workbook = workbooks.join(per_table, "submission_id", "left").groupBy(workbooks.columns)
+        tables = F.sort_array(F.collect_list("table_name")).alias("staged_tables")
+        return by_workbook.agg(tables, F.expr("coalesce(sum(count), 0) AS staged_rows"))
 
     def column_profile(self) -> DataFrame:
-        """Every submitted column of every table, with the table's rows and the column's filled cells."""
-        rows = self.tables.read_all(_COLUMNS)
-        cells = rows.select("table_name", F.explode("submitted").alias("column_name", "cell"))
-        filled = cells.groupBy("table_name", "column_name").agg(F.count("cell").alias("filled_cells"))
-        sizes = rows.groupBy("table_name").agg(F.count("*").alias("table_rows"))
-        profile = salted_join(filled, sizes, ["table_name"], by="column_name")
-        return profile.select("table_name", "column_name", "table_rows", "filled_cells")
+        """Every submitted column of every table, with its table_rows and the figures of `columns.profiled`."""
+        figures = columns.profiled(self.column_types(), columns.cells_of(self.tables.read_all(_WITH_CELLS)))
+        sizes = self.origins().groupBy("table_name").agg(F.count("*").alias("table_rows"))
+        profile = salted_join(figures, sizes, ["table_name"], "column_name", "left").fillna(0, ["table_rows"])
+        described = [*columns.COLUMN_KEY, "column_type"]
+        return profile.select(*described, "table_rows", *figures.drop(*described).columns)

@@ -16,7 +16,8 @@ MANDATORY_FIELDS = "line_no bigint, dataset_code string, field_name string, erro
 
 ROUTED_WORKBOOK = (
     f"{SUBMISSION_SCHEMA}, fingerprint string, data_rows bigint, sound boolean, columns_collide boolean, "
-    f"sheets_missing_fields array<int>, sheets_with_wrong_entity array<int>, {_OUTCOME}"
+    "sheets_missing_fields array<int>, sheets_with_wrong_entity array<int>, rules_version int, "
+    f"rules_used boolean, reported boolean, {_OUTCOME}"
 )
 ERROR_REPORT = (
     f"{_SHEET_ROW}, report_sheet string, entity_id string, common_id string, error_code string, "
@@ -27,7 +28,11 @@ RETURNED_SHEET = (
     "submission_id bigint, sheet_no int, area string, routed_name string, reason string, report_sheet string, "
     "file_path string"
 )
-INFERRED_COLUMN = "table_name string, column_name string, column_type string"
+STAGE_COLUMN = "table_name string, column_name string, column_type string"
+STAGED_BATCH = (
+    f"dataset string, entity_id string, {_PERIOD}, time_added_to_db timestamp_ntz, load_tick bigint, "
+    "rows bigint, first_row_id bigint, last_row_id bigint"
+)
 STAGED_SHEET = (
     "submission_id bigint, sheet_no int, sheet_name string, headers array<string>, width int, "
     "time_added_to_db timestamp_ntz"
@@ -58,6 +63,18 @@ def _results(value_type: str) -> str:
 RESULT_HISTORY = _results("decimal(24,6)")
 RESULT = _results("decimal(38,6)")
 CALCULATION = "calculation_id bigint, calculated_at timestamp_ntz, run_id string"
+CALCULATION_INPUTS = (
+    "run_id string, stage_loads array<string>, register_run_id string, reporting_year bigint, "
+    "reporting_label string, indicator_ids array<string>"
+)
+_OUTCOME_OF_RESULT = (
+    "struct<referenceperiodyear:bigint,referenceperiod:string,raw_value:decimal(38,6),"
+    "regulatory_mitigation:bigint,onsite_mitigation:bigint>"
+)
+REPLAY_DIFFERENCE = (
+    "run_id string, calculation_id bigint, entity_id string, indicator_id string, "
+    f"stored {_OUTCOME_OF_RESULT}, recomputed {_OUTCOME_OF_RESULT}"
+)
 ASSESSMENT = (
     f"calculation_id bigint, entity_id string, subject string, indicator_id string, scored boolean, {_PERIOD}, "
     "metric double, score int, reason string, figures array<struct<label:string,value:string>>"
@@ -78,6 +95,7 @@ LATEST_SCORE = (
     "version bigint"
 )
 
+MART_LOAD = "run_id string, valid_invalid string, finished_at timestamp_ntz"
 RISK_CATEGORY = (
     "risk_category_id string, risk_category_name string, category_weight decimal(3,2), loaded_at timestamp_ntz"
 )

@@ -1,11 +1,13 @@
 """The validation gate: one outcome for every submitted workbook, from a single pass over the cells."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from schemewatch.filings import SHEET_KEY, Filings, arrival, dataset_sheets, is_opened
 from schemewatch.functions.cells import cell_at, has_repeats, staged_names
-from schemewatch.functions.filenames import is_workbook, was_sent_back
+from schemewatch.functions.filenames import is_return, was_sent_back
 from schemewatch.operators.skew import piece_by_hash, spread_join, with_group_value
 from schemewatch.register import Register
 from schemewatch.storage.scratch import checkpoint
@@ -42,14 +44,16 @@ def _inspect_sheets(filings: Filings, rules: DataFrame, register: Register, use_
     return with_filer(inspected, register).withColumn("entity_fault", entity_fault)
 
 
-def inspect_workbooks(filings: Filings, rules: DataFrame, register: Register, use_rules: bool = True) -> DataFrame:
+def inspect_workbooks(
+    filings: Filings, rules: DataFrame, register: Register, use_rules: bool = True, csv_files: bool = False
+) -> DataFrame:
     """What can be said of each workbook on its own.
 
     Adds its fingerprint (null unless it could be read), data_rows, the numbers of the sheets that fail each
     check, the first entity_fault, whether two of its stage column names collide, and whether it is `sound`: valid
     but for being a copy.
     """
-    workbooks = filings.submissions.where(is_workbook())
+    workbooks = filings.submissions.where(is_return(csv_files))
     sheets = _inspect_sheets(Filings(workbooks.where(~was_sent_back()), filings.sheet_rows), rules, register, use_rules)
 
     def sheets_failing(verdict: str) -> Column:
@@ -82,17 +86,26 @@ def with_ledger_match(workbooks: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def gate(
-    filings: Filings, rules: DataFrame, register: Register, ledger: DataFrame | None = None, use_rules: bool = True
+    filings: Filings,
+    rules: DataFrame,
+    register: Register,
+    ledger: Callable[[DataFrame], DataFrame] | None = None,
+    use_rules: bool = True,
+    csv_files: bool = False,
+    staged_only: bool = False,
 ) -> DataFrame:
-    """Inspect and route every workbook. Only a valid workbook makes later copies of it resubmissions."""
-    workbooks = checkpoint(inspect_workbooks(filings, rules, register, use_rules))
-    valid_arrival = F.when(F.col("sound"), arrival())
+    """Inspect and route every workbook. `ledger` returns its entries for the fingerprints of some workbooks.
+
+    Only a valid workbook makes later copies of it resubmissions, and with `staged_only` only one that staging accepts.
+    """
+    workbooks = checkpoint(inspect_workbooks(filings, rules, register, use_rules, csv_files))
+    valid_arrival = F.when(F.col("sound") & ~(F.col("columns_collide") & staged_only), arrival())
     compared = with_group_value(
         workbooks, ["fingerprint"], piece_by_hash("submission_id"), "first_valid", F.min, valid_arrival
     )
     seen_before = F.col("first_valid") < arrival()
     if ledger is not None:
-        compared, seen_before = with_ledger_match(compared, ledger), seen_before | F.col("in_ledger")
+        compared, seen_before = with_ledger_match(compared, ledger(workbooks)), seen_before | F.col("in_ledger")
     routed = outcomes.route(
         compared,
         (was_sent_back(), outcomes.SENT_BACK_UNFIXED),

@@ -44,7 +44,8 @@ def missing_field_report(spark: SparkSession, data_dir: str, file_pattern: str |
     """Row by row, the mandatory fields that the failing sheets lack."""
     extract = Extract(spark, data_dir)
     rules, sheet_rows = mandatory_rules(extract.table("field_rules")), extract.filings.sheet_rows
-    sheets = with_requirements(dataset_sheets(reports.named_like(extract.filings.submissions, file_pattern)), rules)
+    matching = extract.filings.submissions.where(reports.is_named_like(file_pattern))
+    sheets = with_requirements(dataset_sheets(matching), rules)
     failing = checkpoint(check_fields(sheets, sheet_rows).where("NOT passed"))
     return _stored_report(reports.missing_field_rows(failing, set_apart(sheet_rows, failing), rules))
 

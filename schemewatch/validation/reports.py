@@ -21,9 +21,9 @@ USUAL_ID = ("COMMON:NE", "Common Entity_ID : NO_ERROR")
 OTHER_ID = ("UNCOMMON:E", "Different Entity_ID : ERROR")
 
 
-def named_like(submissions: DataFrame, pattern: str | None) -> DataFrame:
-    """The submissions whose file name holds a match of a regular expression; all if there is no pattern."""
-    return submissions if pattern is None else submissions.where(file_name().rlike(pattern))
+def is_named_like(pattern: str | None) -> Column:
+    """Whether a submission's file name holds a match of a regular expression; true if there is no pattern."""
+    return F.lit(True) if pattern is None else file_name().rlike(pattern)
 
 
 def _rows_to_report(sheets: DataFrame, sheet_rows: DataFrame, *carried: Column | str) -> DataFrame:

@@ -14,7 +14,7 @@ FINDINGS = ["ERROR_CODE", "ERROR_DESCRIPTION"]
 _BYTE_ORDER_MARK = "\ufeff"
 
 
-def _csv_record(cells: Column) -> Column:
+def csv_record(cells: Column) -> Column:
     """Every text is quoted, so only a null is an empty field."""
     quoted = F.transform(cells, lambda cell: F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"')))
     return F.concat(F.array_join(quoted, ",", ""), F.lit("\r\n"))
@@ -28,9 +28,9 @@ def write_sheets(failing_sheets: DataFrame, report_rows: DataFrame, folder: str)
     """
     path = F.format_string("%s/%d/sheet-%d.csv", "area", *SHEET_KEY)
     sheets = failing_sheets.withColumn("file_path", path)
-    header = F.concat(F.lit(_BYTE_ORDER_MARK), _csv_record(F.concat("headers", F.lit(FINDINGS))))
+    header = F.concat(F.lit(_BYTE_ORDER_MARK), csv_record(F.concat("headers", F.lit(FINDINGS))))
     rows = spread_join(report_rows, sheets.select(*SHEET_KEY, "file_path"), SHEET_KEY, piece_by_serial("row_no"))
-    line = _csv_record(F.concat("cells", F.array(*FINDINGS)))
+    line = csv_record(F.concat("cells", F.array(*FINDINGS)))
     lines = rows.select("file_path", "row_no", line).union(sheets.select("file_path", F.lit(None), header))
     return sheets.join(write_text_files(lines, folder), "file_path")
 

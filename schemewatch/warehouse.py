@@ -1,21 +1,18 @@
 """The warehouse: every table that the jobs keep, under one root folder."""
 
-from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
-from posixpath import basename
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from schemewatch.catalogue import SCHEME_KRI, STATISTIC, TRUSTEE_KRI
-from schemewatch.datasets import SHEET_PREFIX
 from schemewatch.filings import Filings
-from schemewatch.operators.frames import union_all
 from schemewatch.register import SCHEME, TRUSTEE, Register
-from schemewatch.staging.inferred import InferredStage
+from schemewatch.staging.inputs import StagedInputs
 from schemewatch.staging.stage import Stage
 from schemewatch.storage import schemas
+from schemewatch.storage.catalog import offer_by_name
 from schemewatch.storage.scratch import new_folder
 from schemewatch.storage.tables import CsvExport, NamedTables, SnapshotTable, Table, TableFolder, UpsertTable
 
@@ -39,26 +36,6 @@ class Run:
             raise ValueError("a run's clock is a time without zone, like all times in the warehouse")
 
 
-@dataclass(frozen=True)
-class StagedInputs:
-    """Some loads of a stage, with a register, as the inputs of scoring."""
-
-    spark: SparkSession
-    stage: Stage
-    loads: Collection[str]
-    register: Register
-
-    def returns(self, dataset: str) -> DataFrame:
-        return self.stage.returns(dataset, self.loads)
-
-    def table_of(self, dataset: str) -> str | None:
-        name = SHEET_PREFIX + dataset
-        return name if self.stage.tables.folders_of(name, self.loads) else None
-
-    def stacked(self, codes: Sequence[str]) -> DataFrame:
-        return union_all(self.returns(code).withColumn("dataset", F.lit(code)) for code in codes)
-
-
 class RiskModel:
     """The catalogue as tables. The business layer and the mart each keep a copy."""
 
@@ -80,6 +57,8 @@ class Business:
             kind: folder.table(kind, schemas.BUSINESS_ENTITY, key=["entity_id"]) for kind in (SCHEME, TRUSTEE)
         }
         self.calculations = folder.table("calculation", schemas.CALCULATION)
+        self.manifests = folder.table("calculation_inputs", schemas.CALCULATION_INPUTS)
+        self.replay_differences = folder.table("replay_difference", schemas.REPLAY_DIFFERENCE)
         self.assessments = folder.table("assessment", schemas.ASSESSMENT)
         self.evidence = folder.table("evidence", schemas.EVIDENCE)
         self.results = {kind: folder.table(kind, schemas.RESULT) for kind in FACT_TABLES}
@@ -93,28 +72,35 @@ class Business:
 
 
 class Mart:
-    """The star schema, and the calculations that have been published to it."""
+    """The star schema, the `log` of its finished loads, and the calculations that have been published to it."""
 
     def __init__(self, folder: TableFolder) -> None:
         run = "calculation_id"
         self.model = RiskModel(folder)
-        self.schemes = folder.table("scheme", schemas.SCHEME, key=["scheme_id"])
-        self.trustees = folder.table("trustee", schemas.TRUSTEE, key=["trustee_id"])
-        self.scheme_types = folder.table("scheme_type", schemas.SCHEME_TYPE, key=["scheme_type_key"])
-        self.facts = {kind: folder.table(name, schemas.FACT, key=["result_id"]) for kind, name in FACT_TABLES.items()}
-        self.statistic_totals = folder.table("stat_ki_sum", schemas.STATISTIC_TOTAL, key=[run, "indicator_id"])
-        self.parameters = folder.table("calculation_parameter_value", schemas.PARAMETER_SNAPSHOT, key=[run])
+        self.log = folder.table("load_log", schemas.MART_LOAD)
+        loaded = partial(folder.table, confirmed_by=self.log)
+        self.schemes = loaded("scheme", schemas.SCHEME, key=["scheme_id"])
+        self.trustees = loaded("trustee", schemas.TRUSTEE, key=["trustee_id"])
+        self.scheme_types = loaded("scheme_type", schemas.SCHEME_TYPE, key=["scheme_type_key"])
+        self.facts = {
+            kind: loaded(name, schemas.FACT, key=[run, "result_id"], partition_by=[run], found_by=run)
+            for kind, name in FACT_TABLES.items()
+        }
+        self.statistic_totals = loaded("stat_ki_sum", schemas.STATISTIC_TOTAL, key=[run, "indicator_id"])
+        self.parameters = loaded("calculation_parameter_value", schemas.PARAMETER_SNAPSHOT, key=[run])
         self.published = folder.table("calculation", schemas.CALCULATION)
 
     def tables(self) -> list[Table]:
-        """The tables besides those of the model."""
+        """The star's tables besides those of the model, dimensions before facts."""
         dimensions = [self.schemes, self.trustees, self.scheme_types]
-        return [*dimensions, *self.facts.values(), self.statistic_totals, self.parameters, self.published]
+        return [*dimensions, *self.facts.values(), self.statistic_totals, self.parameters]
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark = spark
+    """With a `mart_database`, the jobs also keep the mart's tables under their names in Spark's catalog."""
+
+    def __init__(self, spark: SparkSession, root: str, mart_database: str | None = None) -> None:
+        self.spark, self.mart_database = spark, mart_database
         self.root = str(root).rstrip("/")
         intake, validation, stage, logs = map(self._folder, ["intake", "validation", "stage", "logs"])
 
@@ -129,10 +115,12 @@ class Warehouse:
 
         self.staged = stage.table("workbooks", schemas.ROUTED_WORKBOOK, partition_by=["area"])
         self.staged_sheets = stage.table("sheets", schemas.STAGED_SHEET)
-        self.ledger = stage.table("ledger", schemas.LEDGER)
-        self.stage = Stage(NamedTables(spark, f"{stage.path}/returns"))
-        inferred_columns = stage.table("inferred_columns", schemas.INFERRED_COLUMN)
-        self.inferred_stage = InferredStage(inferred_columns, NamedTables(spark, f"{stage.path}/inferred"))
+        self.ledger = stage.table("ledger", schemas.LEDGER, found_by="fingerprint")
+        self.stage = Stage(
+            tables=NamedTables(spark, f"{stage.path}/returns"),
+            index=stage.table("batches", schemas.STAGED_BATCH),
+            types=stage.table("columns", schemas.STAGE_COLUMN),
+        )
         self.register_copies = self._folder("stage/register")
         self.register_snapshots = stage.table("register_snapshots", schemas.REGISTER_SNAPSHOT)
 
@@ -144,9 +132,9 @@ class Warehouse:
         self.mart = Mart(self._folder("mart"))
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
+    def scratch(cls, spark: SparkSession, mart_database: str | None = None) -> "Warehouse":
         """An empty warehouse in the cluster's shared scratch folder, for trying a job out."""
-        return cls(spark, new_folder(spark, "warehouse"))
+        return cls(spark, new_folder(spark, "warehouse"), mart_database)
 
     def _folder(self, name: str) -> TableFolder:
         return TableFolder(self.spark, f"{self.root}/{name}")
@@ -170,11 +158,16 @@ class Warehouse:
             raise LookupError(f"run {run.id} has not been validated")
         return self.validated.read([run.id])
 
-    def scoring_inputs(self, register: Register) -> StagedInputs:
-        """The stage as scoring sees it: only the runs that have reached the ledger, so never half a workbook."""
-        return StagedInputs(self.spark, self.stage, list(self.ledger.loads()), register)
+    def scorable_loads(self) -> list[str]:
+        """The stage's loads, without that of a run which stopped before it reached the ledger."""
+        return sorted(set(self.stage.tables.loads()) - (set(self.staged.loads()) - set(self.ledger.loads())))
 
-    def create_mart_views(self) -> None:
-        """Make the mart's tables, as they are now, available to `spark.sql` under their names."""
-        for table in (*self.mart.model.tables(), *self.mart.tables()):
-            table.read().createOrReplaceTempView(basename(table.path))
+    def scoring_inputs(self, register: Register) -> StagedInputs:
+        """The stage as scoring sees it now."""
+        return StagedInputs(self.stage, self.scorable_loads(), register)
+
+    def name_mart_tables(self) -> None:
+        """Bring the `mart_database`, if there is one, up to date with the mart's finished loads."""
+        if self.mart_database:
+            tables = [*self.mart.model.tables(), *self.mart.tables()]
+            offer_by_name(self.spark, self.mart_database, f"{self.root}/catalog/{self.mart_database}", tables)

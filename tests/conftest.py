@@ -6,6 +6,7 @@ import pytest
 from schemewatch.session import get_session
 from schemewatch.warehouse import Warehouse
 from tests.messy_extract import write_messy_extract
+from tests.site import write_site
 
 
 @pytest.fixture(scope="session")
@@ -47,6 +48,11 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, tmp_path / "warehouse")
 
 
+@pytest.fixture
+def site(spark, tmp_path) -> Path:
+    return write_site(spark, tmp_path)
+
+
 @pytest.fixture
 def no_broadcasts(spark):
     """Plan joins as they are planned when neither side is small."""

@@ -105,6 +105,11 @@ STATEMENTS = {
     staging.infer_stage_types: staging_sql.INFERRED_COLUMN_PROFILE,
     analytics.reconcile_member_contributions: analytics_sql.RECONCILED_MEMBERS,
     validation.rejection_follow_up: validation_sql.FOLLOWED_REJECTIONS,
+    plans.replay_calculation: plans_sql.CHANGED_RESULTS,
+    plans.query_mart_by_name: plans_sql.FACTS_BY_ATTEMPT,
+    plans.widen_stage_types: plans_sql.COLUMN_TYPES_BY_LOAD,
+    plans.indexed_current_scores: plans_sql.SCORES_OF_LARGE_DATASETS,
+    analytics.issuer_exposure: analytics_sql.ISSUER_EXPOSURES,
 }
 
 

@@ -10,7 +10,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql.types import LongType, StringType
 
-from schemewatch import cli, datasets
+from schemewatch import datasets
 from schemewatch.functions.cells import NULL_MARKERS
 from schemewatch.mart.latest import latest_scores
 from schemewatch.plans import intake, queries, sql
@@ -18,17 +18,15 @@ from schemewatch.plans.publish import published_facts
 from schemewatch.plans.trace import copied_rows
 from schemewatch.storage.tables import LoadFolders
 from schemewatch.warehouse import Warehouse
+from tests.site import ENVELOPE, FILER, FIRST_FACTS, contribution_return, facts, job, run_all
 from tests.support import in_order, rows, run_sql, write_extract
-from tests.xlsx import Raw, as_table, read_naively, workbook
-
-ENVELOPE = ["ReportCode", "Entity_ID", "EntityName", "ReferencePeriodYear", "ReferencePeriod"]
-FILER = ["R", "S", "Scheme", 2024, "May"]
+from tests.xlsx import as_table, read_naively, workbook
 
 
 def typed_naively(text: str | None, data_type):
     if data_type == StringType():
         return text
-    if not re.fullmatch(r"-?[0-9]{1,17}(\.[0-9]+)?", (text or "").strip()):
+    if not re.fullmatch(r"-?[0-9]{1,17}(\.[0-9]+)?([eE][+-]?[0-9]{1,3})?", (text or "").strip()):
         return None
     number = Decimal(text.strip()).quantize(Decimal("0.000001"), ROUND_HALF_UP)
     return number if data_type != LongType() else None if number % 1 else int(number)
@@ -77,55 +75,6 @@ def test_the_mart_holds_what_the_steps_give_one_by_one(spark, any_extract, tmp_p
     assert rows(queries.inbox_to_mart(spark, any_extract)) == expected
 
 
-def contribution_return(receipt_date: str, amount: int, card: str | None = "N1") -> bytes:
-    """A return under the headers of the supervisor's forms, with a valuation sheet beside the contributions."""
-    contributions = ["Ghana Card Number", "Contributions Receipt Date", "Contribution Amount"]
-    return workbook(
-        {
-            "Dataset_0404": [ENVELOPE + contributions, [*FILER, card, receipt_date, amount]],
-            "Dataset_0303": [[*ENVELOPE, "PSA Fees"], [*FILER, Raw("><v>4.0000000000000001E-3</v>")]],
-        }
-    )
-
-
-@pytest.fixture
-def site(spark, tmp_path) -> Path:
-    """A drop folder with one late return and one incomplete one, a rules sheet and a register of one scheme."""
-    (tmp_path / "inbox/2024").mkdir(parents=True)
-    (tmp_path / "inbox/2024/_may.xlsx").write_bytes(contribution_return("20/6/2024", 100))
-    (tmp_path / "inbox/Dataset_0404-b.xlsx").write_bytes(contribution_return("1/6/2024", 5, card=None))
-    (tmp_path / "rules.csv").write_text(
-        "dataset_code_id,datafield name,validation for submission deadline\n"
-        "Dataset_0404,Ghana Card Number,Mandatory Field\n"
-    )
-    for kind, (key, code) in {"scheme": (1, "S"), "scheme_type": (2, "T2")}.items():
-        entity = spark.sql(f"SELECT {key} AS entity_key, '{code}' AS entity_code")
-        entity.write.parquet(f"{tmp_path}/register/schemes_{kind}")
-    return tmp_path
-
-
-def job(site: Path, name: str, run_id: str, *options: str) -> None:
-    cli.main([name, "--root", f"{site}/root", "--run-id", run_id, "--clock", "2024-07-05T09:00", *options])
-
-
-def run_all(site: Path, run_id: str, *options: str) -> None:
-    sources = ["--inbox", f"{site}/inbox", "--rules", f"{site}/rules.csv", "--register", f"{site}/register"]
-    job(site, "run-all", run_id, *sources, "--regulator", "PSA", *options)
-
-
-def facts(warehouse: Warehouse) -> list[tuple]:
-    return rows(published_facts(warehouse), "calculation_id", "indicator_id", "referenceperiod", "fact_value")
-
-
-FIRST_FACTS = [
-    (1, "KRI_ID_0001", "May", 4),
-    (1, "KRI_ID_0016", "May", 4),
-    (1, "KRI_ID_0028", "June", 1),
-    (1, "STAT_ID_0003", "May", 100),
-    (1, "STAT_ID_0022", "May", None),
-]
-
-
 def test_jobs_run_one_by_one_and_a_correction_follows_in_the_next_run(spark, site):
     job(site, "load-rules", "a", "--rules", f"{site}/rules.csv")
     job(site, "copy-register", "a", "--register", f"{site}/register")
@@ -147,7 +96,7 @@ def test_jobs_run_one_by_one_and_a_correction_follows_in_the_next_run(spark, sit
     job(site, "trace", "a")
 
     (site / "inbox/2024/corrected.xlsx").write_bytes(contribution_return("10/6/2024", 120))
-    run_all(site, "b", "--label", "Invalid", "--period", "2024", "July", "--trace")
+    run_all(site, "b", "--label", "Invalid", "--period", "2024", "July", "--trace", "--mart-database", "two_runs")
     assert facts(warehouse) == [
         *FIRST_FACTS,
         (2, "KRI_ID_0001", "May", 1),
@@ -166,10 +115,9 @@ def test_jobs_run_one_by_one_and_a_correction_follows_in_the_next_run(spark, sit
         (2, 100, ["STAT_ID_0003", "STAT_ID_0022"]),
         (2, 120, ["KRI_ID_0001", "STAT_ID_0003", "STAT_ID_0022"]),
     ]
-    warehouse.create_mart_views()
     sizes = {"risk_category": 6, "risk": 29, "impact_factor_values": 4, "scheme": 1}
     sizes |= {"stat_ki_sum": 2 * 2, "calculation_parameter_value": 2 * 29}
-    assert {view: spark.table(view).count() for view in sizes} == sizes
+    assert {name: spark.table(f"two_runs.{name}").count() for name in sizes} == sizes
 
 
 def test_mitigation_under_the_forms_headers_reaches_the_mart(spark, site):
@@ -185,6 +133,18 @@ def test_mitigation_under_the_forms_headers_reaches_the_mart(spark, site):
     assert rows(published, "referenceperiod", "regulatory_mitigation", "onsite_mitigation") == [("Q2", 2, 3)]
 
 
+def test_a_sheet_that_validation_did_not_report_still_goes_back_with_its_rows(site):
+    job(site, "load-rules", "a", "--rules", f"{site}/rules.csv")
+    job(site, "copy-register", "a", "--register", f"{site}/register")
+    job(site, "take-in", "a", "--inbox", f"{site}/inbox")
+    job(site, "validate", "a", "--report-pattern", "^nothing")
+    (site / "rules.csv").write_text((site / "rules.csv").read_text().replace("Ghana Card Number", "Entity_ID"))
+    job(site, "load-rules", "b", "--rules", f"{site}/rules.csv")
+    job(site, "return-rejects", "a")
+    [line] = csv.DictReader((site / "root/exports/returned/a/INVALID/2/sheet-1.csv").read_text().splitlines())
+    assert (line["contribution amount"], line["ERROR_CODE"]) == ("5", "0::1")
+
+
 class Stop(Exception):
     pass
 
@@ -194,7 +154,7 @@ def test_a_run_that_is_stopped_again_and_again_ends_with_the_same_mart(spark, si
     save = LoadFolders._save
 
     def stopping(table, writer, load):
-        if stops and table.path.endswith(stops[0]) and load == "a":
+        if stops and table.path.endswith(stops[0]) and load in ("a", "00000001-a"):
             raise Stop(stops.pop(0))
         save(table, writer, load)
 

@@ -20,6 +20,7 @@ from schemewatch.plans.stage import stage, validate_and_stage
 from schemewatch.plans.validate import ValidationOptions, return_rejects, rework, route_workbooks, validate
 from schemewatch.sources.extract import Extract
 from schemewatch.staging.declarations import Declarations
+from schemewatch.staging.queries import infer_stage_types
 from schemewatch.staging.stage import Stage, stamped
 from schemewatch.validation import follow_up
 from schemewatch.validation.fingerprint import fingerprinted
@@ -28,7 +29,7 @@ from schemewatch.validation.mandatory import mandatory_rules
 from schemewatch.validation.queries import rejection_follow_up
 from schemewatch.validation.reports import as_sheet
 from schemewatch.warehouse import Run
-from tests.support import rows, write_extract
+from tests.support import plan_of, rows, write_extract
 
 CLOCK = datetime(2024, 7, 1)
 ENVELOPE = ["ReportCode", "Entity_ID", "EntityName", "ReferencePeriodYear", "ReferencePeriod"]
@@ -225,19 +226,54 @@ def test_columns_take_the_type_of_most_of_their_cells(warehouse, extract_of):
     }
     body = [list(cells) for cells in zip(*columns.values(), strict=True)]
     extract = extract_of({"a.xlsx": [("Dataset_9", list(columns), body)]})
-    stage = warehouse.inferred_stage
-    stage.append(dataset_sheets(extract.filings.submissions), extract.filings.sheet_rows, "1")
-    assert rows(stage.column_profile("1").drop("table_name")) == [
+    assert rows(infer_stage_types(extract.spark, extract.folder).drop("table_name")) == [
         ("day", "date", 3, 1, None, date(2020, 1, 1), date(2024, 2, 29)),
         ("empty", "string", 0, 0, None, None, None),
         ("fraction", "decimal", 3, 1, Decimal("1.004"), None, None),
         ("half", "string", 2, 0, None, None, None),
         ("whole", "bigint", 3, 1, 2033, None, None),
     ]
-    misfits = rows(stage.cells("1").where("misfit IS NOT NULL"), "row_no", "column_name", "misfit")
+    sheets = stamped(dataset_sheets(extract.filings.submissions, "received_at"), CLOCK)
+    warehouse.stage.append(sheets, extract.filings.sheet_rows, "1", Declarations())
+    misfits = rows(warehouse.stage.misfits(), "row_no", "column_name", "text")
     assert misfits == [(4, "day", "29/2/2023"), (4, "fraction", "1e18"), (4, "whole", "1,250.00")]
 
 
+def test_undeclared_columns_keep_their_type_and_widen_to_decimals(warehouse, extract_of):
+    names = ("Units", "Code", "Due", "Later", "it's [\"odd\"]?", "")
+    loads = [("7", "x1", "1/2/2024", None, "1", "2"), ("2.5", "007", "5", "3/4/2024", "n/a", "3")]
+    for number, cells in (*enumerate(loads, 1), (2, loads[1])):
+        extract = extract_of({"a.xlsx": [sheet(row("A", "May", *cells), more=names)]}, number)
+        validate_and_stage(warehouse, Run(str(number)), extract.filings, extract.register)
+        if number == 1:
+            first = warehouse.stage.fields("Dataset_9", ["units", "later"]).select("fields.*")
+            assert first.dtypes == [("units", "bigint"), ("later", "string")] and rows(first) == [(7, None)]
+
+    fields = warehouse.stage.fields("Dataset_9", [name.lower() for name in names])
+    assert fields.select("fields.units").dtypes == [("units", "decimal(24,6)")]
+    assert rows(fields.select("fields.*")) == [
+        (Decimal("2.5"), "007", None, date(2024, 4, 3), None, 3),
+        (7, "x1", date(2024, 2, 1), None, 1, 2),
+    ]
+    misfits = rows(warehouse.stage.misfits(), "submission_id", "row_no", "column_name", "text")
+    assert misfits == [(2, 2, "due", "5"), (2, 2, names[4], "n/a")]
+    stored_types = warehouse.stage.types.read().where("column_name = 'units'")
+    assert rows(stored_types, "column_type") == [("bigint",), ("decimal",)]
+
+    alone = warehouse.stage.fields("Dataset_9").select("fields.units")
+    assert "ReadSchema: struct<parsed:struct<0:decimal(24,6)>>" in plan_of(alone)
+    for file in Path(warehouse.stage.tables.path).rglob("*.parquet"):
+        assert "parsed.typed_value._units.typed_value" in [column.path for column in pq.ParquetFile(file).schema]
+
+
+def test_rejects_are_not_sent_back_without_their_rows(warehouse, extract_of):
+    extract, run = extract_of({"a.xlsx": [sheet(row("A", None))]}), Run("1")
+    validate(warehouse, run, extract.filings, extract.register, ValidationOptions(report_pattern="^b"))
+    with pytest.raises(LookupError, match="has not taken in"):
+        return_rejects(warehouse, run)
+    assert not Path(warehouse.outbox(run)).exists()
+
+
 def test_every_failing_sheet_goes_back_as_a_file_of_its_own(warehouse, extract_of):
     awkward = 'a,"b"\r\né\r'
     workbooks = {
