@@ -35,15 +35,28 @@ class Want(NamedTuple):
     year: Column | None = None
     label: Column | None = None
 
-    def as_column(self) -> Column:
-        """The want as a struct, for a result of its indicator."""
-        grain, year, label = (EVER_FILED, "0L", "''") if self.scope == EVER_FILED else (self.grain.value, YEAR, LABEL)
-        rows = f"'{self.dataset}' AS dataset, '{self.scope}' AS scope, '{grain}' AS grain"
-        period = f"{year} AS year, {label} AS label"
-        want = F.expr(f"if(indicator_id = '{self.indicator_id}', struct({rows}, {period}), NULL)")
+    def period(self) -> Column:
+        """The wanted year and label, for a result of the indicator."""
+        if self.scope == EVER_FILED:
+            return F.expr("struct(0L AS year, '' AS label)")
+        period = F.expr(f"struct({YEAR} AS year, {LABEL} AS label)")
         for name, other in (("year", self.year), ("label", self.label)):
-            want = want if other is None else want.withField(name, other)
-        return want
+            period = period if other is None else period.withField(name, other)
+        return period
+
+
+def _wanted(results: DataFrame, wants: Iterable[Want]) -> DataFrame:
+    """A row for each result and distinct want of its indicator. The wants are constants, so they are broadcast."""
+    periods, listed = {}, set()
+    for want in (want for want in wants if want.scope != LOOKED_UP):
+        derivation = want.scope == EVER_FILED, repr(want.year), repr(want.label)
+        period_no, _ = periods.setdefault(derivation, (len(periods), want))
+        grain = EVER_FILED if want.scope == EVER_FILED else want.grain.value
+        listed.add((want.indicator_id, want.dataset, want.scope, grain, period_no))
+    schema = "indicator_id string, dataset string, scope string, grain string, period_no int"
+    paired = results.join(F.broadcast(constant_frame(results.sparkSession, sorted(listed), schema)), "indicator_id")
+    paired = paired.withColumn("period", F.get(F.array(*(want.period() for _, want in periods.values())), "period_no"))
+    return paired.select(ENTITY, "indicator_id", "dataset", "scope", "grain", "period.*")
 
 
 def _labels() -> Column:
@@ -55,13 +68,11 @@ def _labels() -> Column:
 def claims(results: DataFrame, batches: DataFrame, wants: Iterable[Want]) -> DataFrame:
     """The rows of `batches` that each result wants, with its indicator_id and the want's `scope`."""
     key = ["dataset", ENTITY, "grain", "year", "label"]
-    own = F.array(*(want.as_column() for want in wants if want.scope != LOOKED_UP))
-    wanted = results.select(ENTITY, "indicator_id", F.inline(F.array_compact(own)))
     offered = batches.select("*", _labels()).withColumn("year", F.expr(f"if(grain = '{EVER_FILED}', 0L, {YEAR})"))
     newest_first = Window.partitionBy(*key, "indicator_id", "scope").orderBy(F.desc(LOADED), "first_row_id")
     stands, is_first = F.col(LOADED) == F.first(LOADED).over(newest_first), F.rank().over(newest_first) == 1
     in_scope = F.when(F.col("scope") == FIRST, is_first).when(F.col("scope") == STANDING, stands)
-    matched = wanted.join(offered, key).withColumn("in_scope", in_scope.otherwise(True))
+    matched = _wanted(results, wants).join(offered, key).withColumn("in_scope", in_scope.otherwise(True))
     return matched.where("in_scope").select(*batches.columns, "indicator_id", "scope")
 
 
@@ -72,8 +83,7 @@ def _needed_now(wants: Sequence[Want], batches: DataFrame) -> DataFrame:
     by_grain = newest.select("*", _labels())
     periods = by_grain.selectExpr(ENTITY, YEAR, f"label AS {LABEL}", "dataset || grain AS indicator_id")
     renamed = (want._replace(indicator_id=want.dated_by[0] + want.dated_by[1].value) for want in wants)
-    claimed = claims(periods, batches, {repr(want): want for want in renamed}.values())
-    return newest.unionByName(claimed.select(batches.columns))
+    return newest.unionByName(claims(periods, batches, renamed).select(batches.columns))
 
 
 def for_current_periods(inputs: Inputs, wants: Iterable[Want]) -> Inputs:
