@@ -1,21 +1,26 @@
 """Finding benchmark items in documents, even with other numbers, names and units.
 
 1. Documents and items are reduced to templates, and every window of a few places is hashed. One that is mostly
-   slots is extended until it has enough fixed words, or to the whole item.
+   slots is extended until it has enough fixed words.
 2. The windows are hash-joined. A Bloom filter of the items' windows, of bounded size, keeps nearly all of the corpus
    out of that join.
 3. Matching windows that follow each other form a passage. A passage is a leak if it is long enough and its slots are
    consistent: where the item uses one value twice, so does the document, and the other way round.
-4. Up to here one item stands for all that share a window. The documents with a leak are then compared with each of
-   those items, so that every leaked one is named.
+4. Up to here one item stands for all that share a window. The documents with a leak are then compared with the items
+   that they have a telling window of, so that every leaked one is named. Items with one template are named as a class.
 
 Names are known by their capitals, which a copy in upper or lower case has lost. So each text has two readings, one
-with names as slots and one with names as plain words. An item shorter than a window has too little fixed wording to be
-known with other values, so it is one window of its own length, hashed with its values.
+with names as slots and one with names as plain words.
+
+An item with too few places or fixed words for a window is matched whole, in further readings: by a template that keeps
+the signs of arithmetic and has a slot for every numeral, and word for word. The filter also holds the beginnings of
+such items, so one pass finds them at any length: a stretch is extended for as long as the filter knows it.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import logging
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -25,8 +30,8 @@ from pyspark.sql import functions as F
 
 from schemewatch.llm.batches import expand_texts
 from schemewatch.llm.documents import DOCUMENT, document_key, with_findings, without
-from schemewatch.llm.templates import Template, template_of
-from schemewatch.llm.tokens import SYMBOL, RunHasher, run_starts, tokenize
+from schemewatch.llm.templates import Template, detailed_template_of, template_of, wording_of
+from schemewatch.llm.tokens import RunHasher, run_starts, scrambled, tokenize
 from schemewatch.operators.ranking import first_row
 from schemewatch.operators.skew import lookup_join, piece_by_hash
 from schemewatch.operators.tasks import Columns, map_batches
@@ -34,121 +39,152 @@ from schemewatch.storage.scratch import checkpoint
 
 # 32 MB. A larger benchmark lets more windows through to the join, which gives the same result.
 MAX_FILTER_CELLS = 2**22
-_NAMES_AS_SLOTS, _NAMES_AS_WORDS = range(2)
+
+_READINGS = (
+    partial(template_of, names=True),
+    partial(template_of, names=False),
+    partial(detailed_template_of, names=True),
+    partial(detailed_template_of, names=False),
+    wording_of,
+)
+_NAMES_AS_SLOTS, _NAMES_AS_WORDS, _WHOLE, _, _WORD_FOR_WORD = range(len(_READINGS))
+# Stands in for a reading in the rows that only go into the filter.
+_BEGINNING = -1
+_WINDOW_KEY = ["reading", "window"]
 _WINDOW_SCHEMA = "reading int, window bigint, position int, places int, back array<int>"
+_log = logging.getLogger(__name__)
 
 WindowFilter = Callable[[np.ndarray], np.ndarray]
 
 
-class Reading(NamedTuple):
-    """One way to cut a text into windows, which are extended to `min_fixed` fixed words. A `literal` one has no slots.
-
-    A `sparse` one is for whole items that have fixed words, but fewer than that.
-    """
-
-    length: int
-    names: bool = False
-    min_fixed: int = 0
-    literal: bool = False
-    sparse: bool = False
-
-    def windows(self, template: Template) -> tuple[np.ndarray, np.ndarray]:
-        """The windows' starts and hashes."""
-        if not (self.literal or self.sparse):
-            return template.windows(self.length, self.min_fixed)
-        starts = run_starts(template.text_no, self.length)
-        if self.sparse:
-            before = template.fixed_before()
-            fixed = before[starts + self.length] - before[starts]
-            starts = starts[(fixed > 0) & (fixed < self.min_fixed)]
-        return starts, RunHasher(template.value if self.literal else template.symbols())(starts, starts + self.length)
-
-    def back_references(self, template: Template, starts: np.ndarray) -> np.ndarray:
-        if self.literal:
-            return np.full(len(starts) * self.length, -1, np.int32)
-        return template.back_references()[starts[:, None] + np.arange(self.length)].ravel()
-
-
 @dataclass(frozen=True)
 class LeakRule:
     """A leak has `min_words` places in matching windows, or all of a shorter item's.
 
-    An item of fewer than `window_words` places is found word for word. One of fewer than `min_item_words` would occur
-    by chance, and is no sign of a leak. `min_consistency` is the share of slots that must agree; it is below 1 because
-    two numbers of a question may be equal by chance.
+    An item of fewer than `min_item_words` words, numerals and signs would occur by chance, and is no sign of a leak.
+    One with fewer than `min_item_fixed` fixed words is found only word for word. `min_consistency` is the share of
+    slots that must agree; it is below 1 because two numbers of a question may be equal by chance.
     """
 
     window_words: int = 8
     min_words: int = 13
     min_consistency: float = 0.8
     min_item_words: int = 5
+    min_item_fixed: int = 2
 
     @property
     def min_fixed(self) -> int:
         return (self.window_words + 1) // 2
 
-    def readings(self) -> list[Reading]:
-        literal = (Reading(length, literal=True) for length in range(self.min_item_words, self.window_words))
-        return [*(Reading(self.window_words, names, self.min_fixed) for names in (True, False)), *literal]
-
-
-def _templates(texts: list[str]) -> dict[bool, Template]:
-    """With names as slots, and without."""
-    tokens = tokenize(texts)
-    words = tokens.where(tokens.shape != SYMBOL)
-    return {names: template_of(words, names) for names in (True, False)}
-
 
-def _sparse_readings(benchmark: DataFrame, rule: LeakRule) -> list[Reading]:
-    """A reading for each length of the items in which no window can be extended to enough fixed words."""
-
-    def expand(texts: list[str]) -> tuple[np.ndarray, Columns]:
-        found = []
-        for names, template in _templates(texts).items():
-            edges = np.searchsorted(template.text_no, np.arange(len(texts) + 1))
-            places, fixed = np.diff(edges), np.diff(template.fixed_before()[edges])
-            sparse = np.flatnonzero((places >= rule.window_words) & (fixed > 0) & (fixed < rule.min_fixed))
-            found.append((sparse, places[sparse], np.full(len(sparse), names)))
-        text_no, places, names = map(np.concatenate, zip(*found, strict=True))
-        return text_no, {"places": places, "names": names}
-
-    shapes = expand_texts(benchmark, F.col("item_id"), expand, "places int, names boolean").drop("item_id").distinct()
-    return [Reading(places, names, rule.min_fixed, sparse=True) for places, names in sorted(shapes.collect())]
+class _Found(NamedTuple):
+    """Windows of one reading and length."""
 
+    reading: int
+    template: Template
+    starts: np.ndarray
+    hashes: np.ndarray
+    length: int
 
-def _windows(
-    rows: DataFrame, keep: Column, readings: Mapping[int, Reading], wanted: WindowFilter | None = None
-) -> DataFrame:
-    """A row per template window and reading, with the back references of the window's places."""
 
-    def expand(texts: list[str]) -> tuple[np.ndarray, Columns]:
-        templates, found = _templates(texts), []
-        for number, reading in readings.items():
-            template = templates[reading.names]
-            starts, hashes = reading.windows(template)
-            hashes = hashes.view(np.int64)
-            if wanted:
-                kept = wanted(hashes)
-                starts, hashes = starts[kept], hashes[kept]
-            text_no, back = template.text_no[starts], reading.back_references(template, starts)
-            first, end = np.searchsorted(template.text_no, [text_no, text_no + 1])
-            numbers, lengths = np.full(len(starts), number), np.full(len(starts), reading.length)
-            found.append((text_no, numbers, hashes, starts - first, end - first, lengths, back))
-        text_no, numbers, window, position, places, lengths, back = map(np.concatenate, zip(*found, strict=True))
-        back = pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(lengths))), back)
-        return text_no, {"reading": numbers, "window": window, "position": position, "places": places, "back": back}
-
-    return expand_texts(rows, keep, expand, _WINDOW_SCHEMA)
-
-
-def _item_index(benchmark: DataFrame, rule: LeakRule) -> tuple[DataFrame, dict[int, Reading]]:
-    """The items' windows, and the readings that it takes to find them."""
-    readings = dict(enumerate([*rule.readings(), *_sparse_readings(benchmark, rule)]))
-    windows = _windows(benchmark, F.col("item_id"), readings)
-    fitting = windows.where((F.col("reading") <= _NAMES_AS_WORDS) | (F.size("back") == F.col("places")))
-    index = checkpoint(fitting.withColumnsRenamed({"position": "item_position", "back": "item_back"}))
-    in_use = index.agg(F.collect_set("reading")).first()[0]
-    return index, {number: reading for number, reading in readings.items() if number in in_use or not reading.literal}
+def _as_rows(all_found: Iterable[_Found]) -> tuple[np.ndarray, Columns]:
+    """A row per window, with the back references of its places."""
+    rows, references = [], {}
+    for reading, template, starts, hashes, length in all_found:
+        if reading not in references:
+            references[reading] = template.back_references()
+        text_no, back = template.text_no[starts], references[reading][starts[:, None] + np.arange(length)].ravel()
+        first, end = np.searchsorted(template.text_no, [text_no, text_no + 1])
+        readings, lengths = np.full(len(starts), reading), np.full(len(starts), length)
+        rows.append((text_no, readings, hashes.view(np.int64), starts - first, end - first, lengths, back))
+    text_no, readings, window, position, places, lengths, back = map(np.concatenate, zip(*rows, strict=True))
+    back = pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(lengths))), back)
+    return text_no, {"reading": readings, "window": window, "position": position, "places": places, "back": back}
+
+
+class _Items:
+    """A block of benchmark items in all readings."""
+
+    def __init__(self, texts: list[str], rule: LeakRule) -> None:
+        tokens = tokenize(texts)
+        self.rule, self.templates = rule, [read(tokens) for read in _READINGS]
+        self.edges = [np.searchsorted(template.text_no, np.arange(len(texts) + 1)) for template in self.templates]
+        places = np.diff(self.edges)
+        fixed = np.diff([own.fixed_before()[edges] for own, edges in zip(self.templates, self.edges, strict=True)])
+        short = (places[_NAMES_AS_SLOTS] < rule.window_words) | (fixed[_NAMES_AS_SLOTS] < rule.min_fixed)
+        self.matched_whole = short & (places >= rule.min_item_words) & (fixed >= rule.min_item_fixed)
+        self.by_template = ~short | self.matched_whole[_WHOLE]
+        self.searched = self.by_template | self.matched_whole[_WORD_FOR_WORD]
+
+    def classes(self) -> np.ndarray:
+        """A hash that items share if they have the same template and use their slots alike."""
+        hashes = np.zeros(len(self.searched), np.uint64)
+        for reading, chosen in ((_WORD_FOR_WORD, self.searched), (_WHOLE, self.by_template)):
+            template, edges = self.templates[reading], self.edges[reading]
+            hasher = RunHasher(template.symbols() ^ scrambled(template.back_references()))
+            hashes[chosen] = hasher(edges[:-1][chosen], edges[1:][chosen])
+        return hashes.view(np.int64)
+
+    def windows(self) -> Iterator[_Found]:
+        size, shortest = self.rule.window_words, self.rule.min_item_words
+        for reading, (template, edges) in enumerate(zip(self.templates, self.edges, strict=True)):
+            if reading < _WHOLE:
+                yield _Found(reading, template, *template.windows(size, self.rule.min_fixed), size)
+                continue
+            hasher = RunHasher(template.symbols())
+            for item in np.flatnonzero(self.matched_whole[reading]):
+                ends = np.arange(edges[item] + shortest, edges[item + 1] + 1)
+                starts = np.full(len(ends), edges[item])
+                yield _Found(_BEGINNING, template, starts, hashes := hasher(starts, ends), 0)
+                yield _Found(reading, template, starts[-1:], ~hashes[-1:], ends[-1] - starts[-1])
+
+
+def _known_windows(texts: list[str], readings: Iterable[int], rule: LeakRule, known: WindowFilter) -> Iterator[_Found]:
+    """The documents' windows that pass the filter. A whole item is known by the complement of its hash."""
+    tokens = tokenize(texts)
+    for reading in readings:
+        template = _READINGS[reading](tokens)
+        if reading < _WHOLE:
+            starts, hashes = template.windows(rule.window_words, rule.min_fixed)
+            kept = known(hashes)
+            yield _Found(reading, template, starts[kept], hashes[kept], rule.window_words)
+            continue
+        hasher, text_no, length = RunHasher(template.symbols()), np.append(template.text_no, -1), rule.min_item_words
+        starts = run_starts(template.text_no, length)
+        while len(starts):
+            begun = known(hashes := hasher(starts, starts + length))
+            starts, whole = starts[begun], ~hashes[begun]
+            complete = known(whole)
+            yield _Found(reading, template, starts[complete], whole[complete], length)
+            starts, length = starts[text_no[starts + length] == text_no[starts]], length + 1
+
+
+def _classified(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
+    """The items, with whether each is `searched` for and the `first_item_id` of its class."""
+
+    def classify(texts: list[str]) -> tuple[np.ndarray, Columns]:
+        items = _Items(texts, rule)
+        return np.arange(len(texts)), {"text": texts, "class": items.classes(), "searched": items.searched}
+
+    schema = "text string, class bigint, searched boolean"
+    items = checkpoint(expand_texts(benchmark, F.col("item_id"), classify, schema))
+    firsts = items.where("searched").groupBy("class").agg(F.min("item_id").alias("first_item_id"))
+    return items.join(firsts, "class", "left")
+
+
+def item_classes(benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+    """For every item, whether it is `searched` for, and if so the `first_item_id` that names it in `with_leaks`."""
+    return _classified(benchmark, rule).select("item_id", "first_item_id", "searched")
+
+
+def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
+    """The distinct windows of each class of items."""
+    items = _classified(benchmark, rule)
+    if too_short := items.where("NOT searched").count():
+        _log.warning("%d benchmark items are too short to be searched for; item_classes lists them", too_short)
+    first = F.col("first_item_id").alias("item_id")
+    windows = expand_texts(items, first, lambda texts: _as_rows(_Items(texts, rule).windows()), _WINDOW_SCHEMA)
+    return checkpoint(windows.withColumnsRenamed({"position": "item_position", "back": "item_back"}).distinct())
 
 
 def _bloom_filter(windows: DataFrame) -> WindowFilter:
@@ -168,7 +204,7 @@ def _bloom_filter(windows: DataFrame) -> WindowFilter:
     shared = windows.sparkSession.sparkContext.broadcast(table)
 
     def may_hold(hashes: np.ndarray) -> np.ndarray:
-        cell, bits = marks(hashes).values()
+        cell, bits = marks(hashes.view(np.int64)).values()
         return shared.value[cell] & bits == bits
 
     return may_hold
@@ -194,8 +230,8 @@ def _leaked_passages(matches: DataFrame, rule: LeakRule, apart: Sequence[str] =
     """
     keys, length = [DOCUMENT, "reading", *apart], F.size("agreement")
     in_order = Window.partitionBy(*keys).orderBy("position")
-    step = F.col("position") - F.lag("position").over(in_order)
-    breaks = step > F.when(F.col("reading") == _NAMES_AS_SLOTS, 2 * length).otherwise(length)
+    step = F.when(F.col("reading") < _WHOLE, F.col("position") - F.lag("position").over(in_order))
+    breaks = step.isNull() | (step > F.when(F.col("reading") == _NAMES_AS_SLOTS, 2 * length).otherwise(length))
     windows = _best_matches(matches, keys)
     windows = windows.withColumns({"breaks": breaks, "new": F.least(step, F.lit(length))})
     windows = windows.withColumn("passage", F.count_if("breaks").over(in_order))
@@ -203,6 +239,8 @@ def _leaked_passages(matches: DataFrame, rule: LeakRule, apart: Sequence[str] =
     passages = windows.groupBy(*keys, "passage").agg(
         F.sum("new").alias("words"),
         F.min("places").alias("item_words"),
+        F.min("position").alias("start"),
+        F.max(F.col("position") + length).alias("end"),
         F.sum(F.size(new_slots)).alias("slots"),
         F.sum(F.size(F.array_remove(new_slots, False))).alias("agreeing"),
         F.collect_set("item_id").alias("item_ids"),
@@ -214,13 +252,18 @@ def _leaked_passages(matches: DataFrame, rule: LeakRule, apart: Sequence[str] =
 
 def _search(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> tuple[DataFrame, DataFrame]:
     """The documents' windows that an item may have too, and the items' windows."""
-    index, readings = _item_index(benchmark, rule)
-    windows = _windows(docs, document_key().alias(DOCUMENT), readings, _bloom_filter(index))
-    return checkpoint(windows.drop("places")), index
+    items = _item_windows(benchmark, rule)
+    index, known = items.where(F.col("reading") != _BEGINNING), _bloom_filter(items)
+    readings = {_NAMES_AS_SLOTS, *index.agg(F.collect_set("reading")).first()[0]}
+
+    def expand(texts: list[str]) -> tuple[np.ndarray, Columns]:
+        return _as_rows(_known_windows(texts, readings, rule, known))
+
+    return checkpoint(expand_texts(docs, document_key().alias(DOCUMENT), expand, _WINDOW_SCHEMA).drop("places")), index
 
 
 def _matches(candidates: DataFrame, index: DataFrame) -> DataFrame:
-    return lookup_join(candidates, index, ["reading", "window"], piece_by_hash(DOCUMENT))
+    return lookup_join(candidates, index, _WINDOW_KEY, piece_by_hash(DOCUMENT))
 
 
 def _leaks(candidates: DataFrame, index: DataFrame, rule: LeakRule) -> DataFrame:
@@ -238,21 +281,40 @@ def _all_item_ids() -> Column:
     return F.array_sort(F.array_distinct(F.flatten(F.collect_set("item_ids"))))
 
 
+def _matches_by_item(candidates: DataFrame, index: DataFrame) -> DataFrame:
+    """All of a document's matches with each item of which it has a telling window.
+
+    A window tells if no other item has it, or if the item has no rarer one. So a preamble that all items share is
+    joined only to the items that something else points to, and never multiplies the rows.
+    """
+    counted = index.join(index.groupBy(_WINDOW_KEY).agg(F.count_distinct("item_id").alias("items")), _WINDOW_KEY)
+    tells = F.col("items") == F.min("items").over(Window.partitionBy("item_id", "reading"))
+    marked = checkpoint(counted.withColumn("tells", tells).drop("items"))
+    telling = checkpoint(_matches(candidates, marked.where("tells")))
+    suspects = telling.select(DOCUMENT, "item_id").distinct()
+    shared = lookup_join(suspects, marked.where("NOT tells"), ["item_id"], piece_by_hash(DOCUMENT))
+    return telling.unionByName(shared.join(candidates, [DOCUMENT, *_WINDOW_KEY]))
+
+
 def _named_leaks(candidates: DataFrame, index: DataFrame, rule: LeakRule) -> DataFrame:
-    """As `_leaks`, with every item whose own windows make a leak."""
-    leaks = checkpoint(_leaks(candidates, index, rule))
-    leaking = lookup_join(candidates, leaks.select(DOCUMENT), [DOCUMENT], how="left_semi")
-    passages = _leaked_passages(_matches(leaking, index), rule, apart=["item_id", "places"])
-    named = leaks.join(passages.groupBy(DOCUMENT).agg(_all_item_ids().alias("named")), DOCUMENT, "left")
-    return named.select(DOCUMENT, F.coalesce("named", "item_ids").alias("item_ids"), "words")
+    """As `_leaks`, with every item that has leaked whole, or in a passage that is not just part of another item's."""
+    matches = _matches_by_item(candidates, index.where("item_id IS NOT NULL"))
+    extent = F.struct("end", (-F.col("start")).alias("earliness"))
+    widest = F.max(extent).over(Window.partitionBy(DOCUMENT, "reading").orderBy("start"))
+    passages = _leaked_passages(matches, rule, apart=["item_id", "places"]).withColumn("widest", widest)
+    own = passages.where((F.col("widest") == extent) | (F.col("words") >= F.col("item_words")))
+    named = own.groupBy(DOCUMENT).agg(_all_item_ids().alias("named"))
+    leaks = _leaks(candidates, index, rule).join(named, DOCUMENT, "left")
+    return leaks.select(DOCUMENT, F.coalesce("named", "item_ids").alias("item_ids"), "words")
 
 
 def with_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """Add `contaminated`, the `item_ids` of `benchmark` (item_id, text) found, and `leaked_words`, the longest leak.
 
     Null and empty texts match nothing, and an empty benchmark leaves all documents clean. Every item that is a leak by
-    itself is listed, also where several share a template. If none is, the leak is pieced together from several items,
-    and the shortest with each piece is listed. An item without an id contaminates but is not listed.
+    itself is listed, those with one template under their smallest id; `item_classes` has the others. If none is, the
+    leak is pieced together or shared by many items, and the shortest with each piece is listed. An item without an id
+    contaminates but is not listed.
     """
 
     def verdict(leak: Column) -> dict[str, Column]:

@@ -9,6 +9,7 @@ import numpy as np
 
 from schemewatch.llm.tokens import (
     DIGIT,
+    SYMBOL,
     TITLE,
     UNIT_SIGN,
     RunHasher,
@@ -38,6 +39,7 @@ KNOWN_WORDS = {
         cent cents dollar dollars euro euros yen rupee rupees percent degree degrees""",
     PRONOUN: "he she they him her them his hers their",
 }
+_OPERATORS = tokenize(["+ - − * × / ÷ ^ = < >"]).word
 _LISTED = tokenize(list(KNOWN_WORDS.values()))
 _LISTED_WORDS, _LISTED_KINDS = _LISTED.word, np.array(list(KNOWN_WORDS), np.uint8)[_LISTED.text_no]
 
@@ -93,8 +95,8 @@ class Template(NamedTuple):
         return distances
 
 
-def template_of(words: Tokens, names: bool) -> Template:
-    """Neighbouring tokens of one kind fill one slot, as "1,250" and "Mary Ann" do. `words` must hold no punctuation."""
+def _template(words: Tokens, names: bool, apart: np.ndarray | bool = False) -> Template:
+    """Neighbouring tokens of one kind fill one slot, as "1,250" and "Mary Ann" do, unless they are to stand `apart`."""
     kind = np.full(len(words.word), WORD, np.uint8)
     kind[words.shape == TITLE] = NAME if names else WORD
     kind[words.shape == DIGIT] = NUMBER
@@ -104,7 +106,7 @@ def template_of(words: Tokens, names: bool) -> Template:
 
     opens = np.ones(len(kind), bool)
     opens[1:] = (kind[1:] == WORD) | (kind[1:] != kind[:-1]) | (words.text_no[1:] != words.text_no[:-1])
-    starts = np.flatnonzero(opens)
+    starts = np.flatnonzero(opens | apart)
     text_no, kind = words.text_no[starts], kind[starts]
     value = RunHasher(words.word)(starts, np.append(starts, len(opens))[1:])
 
@@ -114,3 +116,26 @@ def template_of(words: Tokens, names: bool) -> Template:
     for column in (kind, value):
         column[signs], column[signs + 1] = column[signs + 1], column[signs]
     return Template(text_no, kind, value)
+
+
+def template_of(tokens: Tokens, names: bool) -> Template:
+    """Without any punctuation, so a whole sum or list of numbers is one slot."""
+    return _template(tokens.where(tokens.shape != SYMBOL), names)
+
+
+def _is_spoken(tokens: Tokens) -> np.ndarray:
+    return (tokens.shape != SYMBOL) | (positions_in(tokens.word, _OPERATORS) >= 0)
+
+
+def detailed_template_of(tokens: Tokens, names: bool) -> Template:
+    """Signs of arithmetic are words, and every numeral is a slot of its own."""
+    numeral, spoken = tokens.shape == DIGIT, _is_spoken(tokens)
+    continued = np.zeros(len(numeral), bool)
+    continued[2:] = numeral[:-2] & (tokens.start[2:] - tokens.end[:-2] == 1)
+    return _template(tokens.where(spoken), names, apart=(numeral & ~continued)[spoken])
+
+
+def wording_of(tokens: Tokens) -> Template:
+    """Word for word, with the signs of arithmetic and without slots."""
+    words = tokens.where(_is_spoken(tokens))
+    return Template(words.text_no, np.full(len(words.word), WORD, np.uint8), words.word)

@@ -1,9 +1,13 @@
+import random
+import re
+
 import pytest
 
 from schemewatch.llm import queries
-from schemewatch.llm.decontamination import drop_contaminated, with_leaks
+from schemewatch.llm.decontamination import drop_contaminated, item_classes, with_leaks
 from schemewatch.operators.frames import constant_frame
-from tests.llm.support import collected, documents, prose, table, with_clashing_columns
+from tests.llm.support import collected, documents, prose, table, with_clashing_columns, words
+from tests.support import rows, rows_shuffled
 
 # A word problem made up for these tests.
 QUESTION = (
@@ -31,7 +35,7 @@ CASES = {
     "a few shared words": ("how much money will Bo need to pay for all that", []),
     "two items in a very long text": (f"{SHORT} {prose(5, 30_000)} {ORIGINAL}", [1, 2, 7]),
     "items shorter than a window": (f"{prose(7)} WHAT IS THE CAPITAL OF PERU; name 3 moons of Mars", [8, 9]),
-    "an item shorter than a window, with other values": ("What is the capital of Chad? Name 4 moons of Mars.", []),
+    "an item shorter than a window, with other values": ("What is the capital of Chad? Name 4 moons of Mars.", [8, 9]),
     "too short an item": ("Why?", []),
     "clean": (prose(6), []),
     "empty": ("", []),
@@ -43,11 +47,17 @@ def benchmark(spark, items=ITEMS):
     return constant_frame(spark, items, "item_id bigint, text string")
 
 
+def with_all_members(verdicts, items):
+    classes = rows(item_classes(items).distinct(), "item_id", "first_item_id")
+    found = collected(verdicts)
+    return [row | {"item_ids": [item for item, first in classes if first in row["item_ids"]]} for row in found]
+
+
 @pytest.fixture(scope="module")
 def verdicts(spark):
     texts = [text for text, _ in CASES.values()]
     docs = documents(spark, [*texts, (100, ORIGINAL), (100, ORIGINAL), (100, "Clean."), (None, prose(51, 3))])
-    return collected(with_leaks(with_clashing_columns(docs), benchmark(spark)))
+    return with_all_members(with_leaks(with_clashing_columns(docs), benchmark(spark)), benchmark(spark))
 
 
 @pytest.mark.parametrize("case", CASES)
@@ -110,5 +120,43 @@ def test_items_that_are_mostly_slots_are_found_with_other_values(spark):
 def test_all_items_with_a_leaked_template_are_named_but_not_one_that_shares_a_few_words(spark):
     variant = QUESTION.format("Ana", "Ike", "Ana", "Ike", "Ike", 8, 9, "$4", "her")
     items = [(1, ORIGINAL), (2, variant), (3, f"{prose(70, 1)} need to pay for all of the fruit")]
-    [row] = collected(with_leaks(documents(spark, [variant]), benchmark(spark, items)))
+    [row] = with_all_members(with_leaks(documents(spark, [variant]), benchmark(spark, items)), benchmark(spark, items))
     assert row["item_ids"] == [1, 2]
+
+
+def test_short_and_number_heavy_items_are_found_as_they_are_and_with_other_values(spark):
+    # Questions made up for this test.
+    forms = ["What is {} * {} + {} - {} / {}?", "Sort the numbers:" + " {}," * 14, "Calculate the mean of" + " {}" * 10]
+    forms += ["Convert {} miles per hour to km.", "{} " * 6]
+    texts = [form.format(*range(40 * number + 10, 400)) for number, form in enumerate(forms)]
+    items = benchmark(spark, [*enumerate(texts), (5, "Why not?")])
+    expected = {f"{prose(1)} {text} {prose(2)}": [number] for number, text in enumerate(texts)}
+    expected |= {form.format(*(f"1,{n}.5" for n in range(200, 220))): [number] for number, form in enumerate(forms[:4])}
+    expected |= {forms[4].format(*range(6)): [], "What is 1 + 2 * 3 - 4 / 5?": [], forms[0].format(*[7] * 5): []}
+    found = collected(with_leaks(documents(spark, list(expected)), items))
+    assert [row["item_ids"] for row in found] == list(expected.values())
+    assert rows(item_classes(items).where("NOT searched"), "item_id") == [(5,)]
+
+
+def test_generated_items_are_found_as_by_a_plain_template_matcher(spark):
+    draw = random.Random(9)
+
+    def filled(form: list[str]) -> str:
+        numbers = iter(draw.sample(range(1000), len(form)))
+        return " ".join(str(next(numbers)) if place == "#" else place for place in form)
+
+    forms = [["ka", *draw.choices(["lo", "mi", "#"], k=draw.randint(3, 5)), "zu"] for _ in range(25)]
+    texts = [filled(draw.choices(["ka", "lo", "mi", "#", "zu"], k=600)) for _ in range(60)]
+    patterns = [" ".join(form).replace("#", r"\d+") for form in forms]
+    expected = [[number for number, pattern in enumerate(patterns) if re.search(pattern, text)] for text in texts]
+    items = benchmark(spark, list(enumerate(map(filled, forms))))
+    assert 10 < sum(map(bool, expected)) < len(texts)
+    assert [row["item_ids"] for row in with_all_members(with_leaks(documents(spark, texts), items), items)] == expected
+
+
+def test_a_shared_preamble_neither_names_every_item_nor_multiplies_rows(spark):
+    items = [" ".join(words(0, 20) + words(number, 15)) for number in range(1, 301)]
+    docs, found = documents(spark, [f"{prose(900)} {item}" for item in items[:100]]), []
+    items = benchmark(spark, list(enumerate(items)))
+    assert rows_shuffled(spark, lambda: found.extend(collected(with_leaks(docs, items)))) < 200_000
+    assert [row["item_ids"] for row in found] == [[number] for number in range(100)]
