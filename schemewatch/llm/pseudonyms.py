@@ -11,18 +11,47 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from schemewatch.functions.periods import MONTHS
 from schemewatch.llm.documents import text_or_empty, with_derived
-from schemewatch.llm.expressions import bound, matches_of, with_matches_replaced
+from schemewatch.llm.expressions import bound, matches_of, running, with_matches_replaced
 from schemewatch.llm.feistel import Feistel
 
 # A character is replaced by one of the same alphabet, in the same case. Any other character stays.
-_ALPHABETS = (string.digits, string.ascii_lowercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ")
-_MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
-_DATE_LAYOUTS = ("yyyy-MM-dd", "dd/MM/yyyy", "d/M/yyyy", "dd.MM.yyyy", "d.M.yyyy", "d MMMM yyyy", "MMMM d, yyyy")
+_ALPHABETS = (
+    string.digits,
+    string.ascii_lowercase,
+    "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ",
+    "абвгдеёжзийклмнопрстуфхцчшщъыьэюя",
+    "αβγδεζηθικλμνξοπρστυφχψω",
+)
+_MONTH = f"(?:{'|'.join([*MONTHS, *(month[:3] for month in MONTHS)])})"
+# In order of preference.
+_DATE_LAYOUTS = (
+    *("yyyy-MM-dd", "dd/MM/yyyy", "d/M/yyyy", "dd.MM.yyyy", "d.M.yyyy", "MM/dd/yyyy", "M/d/yyyy"),
+    *("d MMMM yyyy", "MMMM d, yyyy", "d MMM yyyy", "MMM d, yyyy"),
+)
 # The years 1800 to 2199 are one cycle of the calendar, whose 146,097 days are 189 times 773.
 _YEAR, _FIRST_DAY, _DAY_RADICES = r"(?:18|19|20|21)\d\d", "1800-01-01", [189, 773]
-# A value does not touch a letter or digit, except that a time of day may follow it.
-_BEFORE_VALUE, _AFTER_VALUE = r"(?<![\p{L}\p{N}])", r"(?:(?![\p{L}\p{N}])|(?=T\d\d:))"
+# A walk along the days' permutation ends at each step with a chance of at least 0.39, so none is this long.
+_LONGEST_WALK = 128
+# A value touches no digit and no letter of a script that spaces its words, except that a time of day may follow it.
+_WORD_CHARACTERS = r"\p{Ll}\p{Lu}\p{N}"
+_BEFORE_VALUE, _AFTER_VALUE = f"(?<![{_WORD_CHARACTERS}])", rf"(?:(?![{_WORD_CHARACTERS}])|(?=T\d\d:))"
+_EMAIL = r"[{0}][{0}._%+-]{{0,63}}+@[{0}.-]{{1,250}}\.[\p{{Ll}}\p{{Lu}}]{{2,63}}".format(_WORD_CHARACTERS)
+# Country calling codes by the most digits that follow them.
+_CALLING_CODES = {
+    8: "45|47|65",
+    9: "27|31|32|33|34|36|40|41|46|48|51|56|61|66",
+    10: "1|7|20|30|39|44|52|57|63|81|82|90|91|92",
+    11: "55|86",
+}
+_PHONE = "|".join(
+    [
+        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}",
+        *(rf"\+(?:{codes})(?:[ .-]?\d){{{digits - 1},{digits}}}" for digits, codes in _CALLING_CODES.items()),
+        r"\+[1-9](?:[ .-]?\d){7,14}",
+    ]
+)
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 
 
@@ -130,27 +159,38 @@ def _ip_address(value: Column, cipher: Feistel) -> Column:
 
 
 def _date(value: Column, cipher: Feistel) -> Column:
-    """Valid if the calendar has it, read day first. One day has one pseudonym in all layouts."""
+    """Valid if the calendar has it, read day first where possible. One day has one pseudonym in all layouts.
+
+    Only a day after the 12th can be told from a month. The permutation is walked until it reaches a day of the same
+    kind, so that a pseudonym is read the same way round as its original.
+    """
     first_day, block = F.lit(_FIRST_DAY).cast("date"), _DAY_RADICES[1]
 
+    def walk(day: Column) -> Column:
+        def step(reached: Column, step_no: Column) -> Column:
+            day_no = F.datediff(reached, first_day)
+            places = cipher.permute(F.array(F.floor(day_no / block), day_no % block), F.lit(_DAY_RADICES), "date")
+            following = bound(places, lambda new: F.date_add(first_day, new[0] * block + new[1]))
+            return F.when((step_no > 0) & ((F.day(reached) > 12) == (F.day(day) > 12)), reached).otherwise(following)
+
+        return F.when(day.isNotNull(), F.aggregate(F.sequence(F.lit(0), F.lit(_LONGEST_WALK)), day, step))
+
     def change(readings: Column) -> Column:
-        def spell(places: Column) -> Column:
-            day = F.date_add(first_day, places[0] * block + places[1])
+        def spell(day: Column) -> Column:
             layouts = enumerate(_DATE_LAYOUTS)
             return F.coalesce(*(F.when(readings[at].isNotNull(), F.date_format(day, layout)) for at, layout in layouts))
 
-        day_no = F.datediff(F.array_min(readings), first_day)
-        places = F.array(F.floor(day_no / block), day_no % block)
-        return F.when(day_no.isNotNull(), bound(cipher.permute(places, F.lit(_DAY_RADICES), "date"), spell))
+        return bound(bound(F.get(F.array_compact(readings), 0), walk), spell)
 
     return bound(F.array(*(F.try_to_date(value, layout) for layout in _DATE_LAYOUTS)), change)
 
 
 def _email(value: Column, cipher: Feistel) -> Column:
-    """Punctuation and the top-level domain stay."""
-    ending = r"\.[^.]+$"
+    """Punctuation and the top-level domain stay. A name whose letters are all of other alphabets cannot be replaced."""
+    ending, letters = r"\.[^.]+$", "".join(_ALPHABETS[1:])
     name = F.regexp_replace(value, ending, "")
-    return F.concat(_permute_characters(name, cipher, "email"), F.regexp_extract(value, ending, 0))
+    pseudonym = F.concat(_permute_characters(name, cipher, "email"), F.regexp_extract(value, ending, 0))
+    return F.when(value.rlike(rf"(?iu)^(?:\P{{L}}*@|[^@]*[{letters}])"), pseudonym)
 
 
 @dataclass(frozen=True)
@@ -163,50 +203,113 @@ class Format:
 
 
 FORMATS = (
-    Format("email", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@[\p{L}\p{N}.-]{1,250}\.\p{L}{2,63}", _email),
+    Format("email", _EMAIL, _email),
     Format("card", r"\d{16}|[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
     Format("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)", _iban),
     Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security_number),
-    Format("phone", r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+[1-9](?:[ .-]?\d){7,14}", _phone),
+    Format("phone", _PHONE, _phone),
     Format("ip_address", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)", _ip_address),
     Format("date", rf"{_YEAR}-\d\d-\d\d|(?:\d\d?[./]\d\d?[./]|[1-3]?\d {_MONTH} |{_MONTH} [1-3]?\d, ){_YEAR}", _date),
 )
 
 
-def _replace_values(docs: DataFrame, cipher: Feistel, formats: tuple[Format, ...]) -> DataFrame:
-    pattern = f"{_BEFORE_VALUE}(?:{'|'.join(known.pattern for known in formats)}){_AFTER_VALUE}"
+def _entry(pseudonym: Column, kind: str | None, length: Column) -> Column:
+    return F.struct(pseudonym.alias("pseudonym"), F.lit(kind).cast("string").alias("kind"), length.alias("length"))
+
+
+def _no_value() -> Column:
+    return _entry(F.lit(""), None, F.lit(0))
+
+
+def _longest_valid(match: Column, cipher: Feistel, formats: tuple[Format, ...]) -> Column:
+    """The entry for the longest valid value that a match begins with. It may have run on into a word or number."""
 
     def outcome(value: Column) -> Column:
         def attempt(known: Format) -> Column:
             pseudonym = F.when(value.rlike(f"^(?:{known.pattern})$"), known.pseudonym(value, cipher))
-            return bound(pseudonym, lambda new: F.when(new.isNotNull(), entry(new, known.kind)))
+            return bound(pseudonym, lambda new: F.when(new.isNotNull(), _entry(new, known.kind, F.length(value))))
+
+        return F.coalesce(*map(attempt, formats), _no_value())
+
+    def shorten(found: Column, groups: Column) -> Column:
+        shorter = F.call_function("substring_index", match, F.lit(" "), groups)
+        return F.when(found["length"] > 0, found).otherwise(bound(shorter, outcome))
+
+    return F.aggregate(F.sequence(F.size(F.split(match, " ")), F.lit(1)), _no_value(), shorten)
+
 
-        def entry(new: Column, kind: str | None) -> Column:
-            return F.struct(new.alias("value"), F.lit(kind).cast("string").alias("kind"))
+def _without_overlaps(entries: Column, starts: Column) -> Column:
+    """Going from left to right, blank each entry that starts within a value taken before it."""
 
-        return F.coalesce(*map(attempt, formats), entry(value, None))
+    def state(reach: Column, covered: Column) -> Column:
+        return F.struct(reach.alias("reach"), covered.alias("covered"))
 
-    def result(outcomes: Column) -> dict[str, Column]:
-        kinds = F.array_compact(outcomes["kind"])
-        rewritten = with_matches_replaced(text_or_empty(), pattern, outcomes["value"])
-        return {
-            "text": F.when(F.size(kinds) > 0, rewritten).otherwise(F.col("text")),
-            "n_pseudonyms": F.size(kinds),
-            "pseudonym_kinds": kinds,
-        }
+    def take(so_far: Column, at: Column) -> Column:
+        return (
+            F.when(entries[at]["length"] == 0, so_far)
+            .when(starts[at] < so_far["reach"], state(so_far["reach"], F.array_append(so_far["covered"], at)))
+            .otherwise(state(starts[at] + entries[at]["length"], so_far["covered"]))
+        )
 
-    return with_derived(docs, F.transform(matches_of(text_or_empty(), pattern), outcome), result)
+    def blanked(covered: Column) -> Column:
+        return F.transform(entries, lambda own, at: F.when(F.array_contains(covered, at), _no_value()).otherwise(own))
+
+    nothing_taken = state(F.lit(0), F.array().cast("array<int>"))
+    return bound(F.aggregate(F.sequence(F.lit(0), F.size(entries) - 1), nothing_taken, take)["covered"], blanked)
+
+
+def _rewritten(pieces: Column, entries: Column) -> Column:
+    """The new `text` and the `kinds` replaced, from a text cut wherever a value may start and each cut's entry."""
+
+    def with_starts(starts: Column) -> Column:
+        def with_values(values: Column) -> Column:
+            def joined(reach: Column) -> Column:
+                def piece(value: Column, at: Column) -> Column:
+                    return F.concat(value["pseudonym"], F.substr(pieces[at + 1], reach[at] - starts[at] + 1))
+
+                return F.concat_ws("", pieces[0], F.transform(values, piece))
+
+            ends = F.transform(values, lambda value, at: starts[at] + value["length"])
+            text = bound(running(ends, F.greatest), joined)
+            return F.struct(text.alias("text"), F.array_compact(values["kind"]).alias("kinds"))
+
+        return bound(_without_overlaps(entries, starts), with_values)
+
+    return bound(running(F.transform(pieces, lambda piece: F.length(piece))), with_starts)
+
+
+def _replace_values(docs: DataFrame, cipher: Feistel, formats: tuple[Format, ...]) -> DataFrame:
+    """The pattern only looks ahead, so a match that proves invalid hides no value that starts within it."""
+    pattern = f"{_BEFORE_VALUE}(?=((?:{'|'.join(known.pattern for known in formats)}){_AFTER_VALUE}))"
+    # With a space in front, there is a piece before the first cut.
+    padded = F.concat(F.lit(" "), text_or_empty())
+
+    def replaced(entries: Column) -> Column:
+        rewritten = bound(F.split(padded, pattern), lambda pieces: _rewritten(pieces, entries))
+        return F.when(F.array_max(entries["length"]) > 0, rewritten)
+
+    def result(new: Column) -> dict[str, Column]:
+        kinds = F.coalesce(new["kinds"], F.array())
+        text = F.coalesce(F.substr(new["text"], F.lit(2)), "text")
+        return {"text": text, "n_pseudonyms": F.size(kinds), "pseudonym_kinds": kinds}
+
+    entries = F.transform(matches_of(padded, pattern, 1), lambda match: _longest_valid(match, cipher, formats))
+    return with_derived(docs, bound(entries, replaced), result)
 
 
 def pseudonymise(docs: DataFrame, key: str, formats: tuple[Format, ...] = FORMATS) -> DataFrame:
     """Replace each valid value in `text`; add `n_pseudonyms` and `pseudonym_kinds`, in order of occurrence.
 
-    Values that fail validation stay, as do null and empty texts. Where two patterns match at one place, the first
-    format wins. Whoever has `key` can undo the result, and so can whoever reads the query's plan or event log.
+    Values that fail validation stay, as do null and empty texts. Of valid values that overlap, the first wins,
+    then the longest. Whoever has `key` can undo the result, and so can whoever reads the query's plan or event log.
     """
     return _replace_values(docs, Feistel(key), formats)
 
 
 def restore(docs: DataFrame, key: str, formats: tuple[Format, ...] = FORMATS) -> DataFrame:
-    """Undo `pseudonymise`. A date that was written without leading zeros may come back with them."""
+    """Undo `pseudonymise`.
+
+    A date may come back with leading zeros or its month in full. A card's pseudonym is mistaken if it happens to make
+    another valid card with four digits just before it.
+    """
     return _replace_values(docs, Feistel(key, inverse=True), formats)

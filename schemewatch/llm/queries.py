@@ -54,11 +54,15 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with its personal data replaced, under the key in the setting PSEUDONYM_KEY_SETTING."""
+    """Every document with its personal data replaced, under the key in the setting PSEUDONYM_KEY_SETTING.
+
+    Without that setting the key is a public one, and every row says so in `key_kind`.
+    """
     key = spark.conf.get(PSEUDONYM_KEY_SETTING, _TRIAL_KEY)
     if key == _TRIAL_KEY:
         _log.warning("%s is not set, so anyone can undo these pseudonyms", PSEUDONYM_KEY_SETTING)
-    return pseudonymise(_texts(spark, folder), key)
+    key_kind = "public" if key == _TRIAL_KEY else "own"
+    return pseudonymise(_texts(spark, folder), key).withColumn("key_kind", F.lit(key_kind))
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

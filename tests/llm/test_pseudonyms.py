@@ -1,5 +1,7 @@
 """Every address, card, account and number in this module is made up or a published test value."""
 
+import hashlib
+import random
 import re
 from datetime import date, datetime
 
@@ -33,9 +35,15 @@ VALID = {
     "29 February 2000": "date",
     "February 29, 2000": "date",
     "01.01.1800": "date",
+    "12/25/1990": "date",
+    "25 Dec 1990": "date",
+    "1990-12-25": "date",
+    "иван.петров@почта.рф": "email",
+    "ES91 2100 0418 4502 0005 1332": "iban",
+    "BE68 5390 0754 7034": "iban",
 }
 INVALID = ["4111111111111112", "GB83WEST12345698765432", "666-12-3456", "123-00-4567", "256.1.1.1", "1.2.3.4.5"]
-INVALID += ["2001-02-29", "31 April 2020", "12345", "x4111111111111111", "ann@localhost", "", "🙂"]
+INVALID += ["2001-02-29", "31 April 2020", "12345", "x4111111111111111", "ann@localhost", "", "🙂", "անի@օրինակ.am"]
 
 
 def digits(text):
@@ -86,6 +94,37 @@ def test_a_value_stays_linked_across_spellings(replaced):
     layouts = {"29/02/2000": "%d/%m/%Y", "29 February 2000": "%d %B %Y", "February 29, 2000": "%B %d, %Y"}
     days = {datetime.strptime(new[value], layout).date() for value, layout in layouts.items()}
     assert days == {date.fromisoformat(new["2000-02-29"])}
+    christmas = datetime.fromisoformat(new["1990-12-25"])
+    assert christmas.strftime("%m/%d/%Y,%d %b %Y") == f"{new['12/25/1990']},{new['25 Dec 1990']}"
+
+
+def test_a_value_gets_its_pseudonym_whatever_stands_beside_it(spark, replaced):
+    card, draw = "4111 1111 1111 1111", random.Random(4)
+    texts = [
+        ["paid in 2024 ", card],
+        ["ES91 2100 0418 4502 0005 1332", " 50 EUR"],
+        ["BE68 5390 0754 7034", " BANK"],
+        ["信用卡", "4111111111111111", "号请联系", "Ann.Lée42@mail.example.com", "谢谢"],
+        ["+44 20 7946 0958", " 24 hours"],
+        [card, " ", card, " ", card],
+    ]
+    gaps = [" ", "; ", " 7 ", " 12345 ", " EUR ", "号", "\n", " 2001-02-29 "]
+    texts += [[part for _ in range(4) for part in (draw.choice(list(VALID)), draw.choice(gaps))] for _ in range(100)]
+    found = collected(pseudonymise(documents(spark, list(map("".join, texts))), KEY))
+    expected = ["".join(replaced[part][0] if part in VALID else part for part in parts) for parts in texts]
+    assert [row["text"] for row in found] == expected
+
+
+def test_the_network_equals_a_plain_one(replaced):
+    def sha256(text):
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    places = [int(digit) for digit in "2025550143"]
+    for step in range(10):
+        seed = sha256(sha256(f"phone:{KEY}") + f"{{{step}, {[10] * 10}, {places[1 - step % 2 :: 2]}}}")
+        for at in range(step % 2, 10, 2):
+            places[at] = (places[at] + int(sha256(f"{seed}{at}")[:15], 16)) % 10
+    assert digits(replaced["202.555.0143"][0]) == "".join(map(str, places))
 
 
 def test_the_network_is_a_permutation_that_depends_on_the_key(spark):
