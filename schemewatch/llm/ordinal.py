@@ -1,12 +1,13 @@
 """Ordinal regression on hashed text features: learnt from a bounded sample of rated documents, applied to all.
 
-Spark draws the sample, hashes its texts and tests every feature for a trend with the grade. Only the sample's values
-of the strongest MAX_FEATURES features are collected for the fit, and the model is of that size too.
+Spark draws the sample, hashes its texts and tests every feature for a trend with the grade. Every feature that
+shows one is used, and only the sample's values of those are collected for the fit. So the sample bounds the model too.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise, starmap
+from itertools import chain, pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,6 @@ from schemewatch.operators.tasks import Columns, map_batches
 from schemewatch.storage.scratch import checkpoint
 
 MAX_EXAMPLES = 20_000
-MAX_FEATURES = 2_000
 HASH_BITS = 40
 # A chi-squared value that one in two thousand unrelated features reaches by chance.
 _MIN_EVIDENCE = 12
@@ -57,19 +57,38 @@ class FeatureSpace:
         return SparseRows(row[used], column[used], value[used] * self.scales[column[used]])
 
 
+def _passages(text: str, length: int) -> list[str]:
+    """The whole text, in passages of at most `length` characters that overlap by at least a quarter."""
+    spare = max(len(text) - length, 0)
+    starts = np.linspace(0, spare, math.ceil(spare / (0.75 * length)) + 1, dtype=int)
+    return [text[start : start + length] for start in starts]
+
+
 @dataclass(frozen=True)
 class OrdinalModel:
-    """One weight vector for all grades, and a threshold between each grade and the next."""
+    """One weight vector for all grades, and a threshold between each grade and the next.
+
+    With a `passage_length`, a longer text is scored in passages and its odds are the mean of theirs. Chance evidence
+    then no longer adds up with length, and one passage among n decides if it has n times the odds that it takes alone.
+    """
 
     space: FeatureSpace
     weights: np.ndarray
     grades: list[int]
     thresholds: list[float]
+    passage_length: int | None = None
+
+    def scores(self, texts: list[str]) -> np.ndarray:
+        if self.passage_length is None:
+            return self.space.matrix(texts).dot(self.weights, len(texts))
+        passages = [_passages(text, self.passage_length) for text in texts]
+        counts = np.fromiter(map(len, passages), int)
+        scores = self.space.matrix(list(chain.from_iterable(passages))).dot(self.weights, counts.sum())
+        return np.logaddexp.reduceat(scores, np.cumsum(counts) - counts) - np.log(counts)
 
     def score(self) -> Column:
         """The place of each row's `text` on the scale that the thresholds divide."""
-        space, weights = self.space, self.weights
-        return per_text(lambda texts: space.matrix(decoded(texts)).dot(weights, len(texts)), "double")
+        return per_text(lambda texts: self.scores(decoded(texts)), "double")
 
     def at_least(self, score: Column, grade: int) -> Column:
         """The probability of `grade` or a higher one."""
@@ -103,8 +122,8 @@ def _rated_sample(docs: DataFrame, ratings: DataFrame, max_examples: int) -> Dat
     return checkpoint(rated.groupBy("doc_id", "grade").agg(F.min("text").alias("text")))
 
 
-def _strongest_features(sample: DataFrame, featurize: Featurizer, grades: np.ndarray) -> FeatureSpace:
-    """Rank features by the Cochran-Armitage trend test, at the cut between grades where each is most telling.
+def _telling_features(sample: DataFrame, featurize: Featurizer, grades: np.ndarray) -> FeatureSpace:
+    """Choose features by the Cochran-Armitage trend test, at the cut between grades where each is most telling.
 
     One example of each feature is discounted, so that no one-off can pass.
     """
@@ -133,8 +152,7 @@ def _strongest_features(sample: DataFrame, featurize: Featurizer, grades: np.nda
     schema = ", ".join(["hash bigint, n bigint, x double, xx double", *(f"`xy{cut}` double" for cut in share_above)])
     sums = map_batches(sample.select(text_bytes(), "grade"), partial_sums, schema).groupBy("hash")
     trends = sums.agg(F.array_max(F.array(*starmap(trend, share_above.items()))).alias("best")).select("hash", "best.*")
-    ranked = trends.where(F.col("evidence") >= _MIN_EVIDENCE).orderBy(F.desc("evidence"), "hash")
-    chosen = ranked.limit(MAX_FEATURES).toArrow()
+    chosen = trends.where(F.col("evidence") >= _MIN_EVIDENCE).toArrow().sort_by("hash")
     return FeatureSpace(featurize, chosen["hash"].to_numpy(), chosen["scale"].to_numpy())
 
 
@@ -149,7 +167,7 @@ def training_set(
     sample = _rated_sample(docs, ratings, max_examples)
     rated = sample.select("doc_id", "grade").toArrow().sort_by("doc_id")
     grades = rated["grade"].to_numpy()
-    space = _strongest_features(sample, featurize, grades)
+    space = _telling_features(sample, featurize, grades)
 
     def entries(texts: list[str]) -> tuple[np.ndarray, Columns]:
         row, column, value = space.matrix(texts)

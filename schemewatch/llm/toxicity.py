@@ -12,6 +12,7 @@ from schemewatch.llm.tokens import SYMBOL, tokenize
 
 # Letting a toxic document through is taken to cost four times as much as losing a harmless one.
 REJECTION_PROBABILITY = 0.2
+PASSAGE_CHARACTERS = 3000
 _STEM_LENGTHS = range(4, 9)
 _SHORT_TEXT_WORDS = 150
 
@@ -41,7 +42,8 @@ def fit_severity(docs: DataFrame, ratings: DataFrame, max_examples: int = MAX_EX
     Where raters only said 0 or 1, the toxic examples are split into mild (1) and severe (2).
     """
     training = training_set(docs, ratings, word_features, max_examples)
-    return (_graded_by_intensity(training) if set(training.grades) == {0, 1} else training).fit()
+    graded = _graded_by_intensity(training) if set(training.grades) == {0, 1} else training
+    return replace(graded.fit(), passage_length=PASSAGE_CHARACTERS)
 
 
 def with_severity(
@@ -50,7 +52,7 @@ def with_severity(
     """Add `expected_severity`, `toxic_probability` (of any grade above 0) and `toxic`, without a shuffle.
 
     A null or empty text has no features and scores like a text without abuse. Equal texts score alike, and a
-    probability equal to `rejection_probability` is toxic.
+    probability equal to `rejection_probability` is toxic. A long text is judged by all its passages.
     """
 
     def verdict(score: Column) -> dict[str, Column]:

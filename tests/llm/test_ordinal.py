@@ -68,6 +68,35 @@ def test_severity_of_odd_rows(spark, severity_model):
     assert with_severity(documents(spark, []), severity_model).isEmpty()
 
 
+def test_scores_equal_a_plain_computation_and_a_tie_meets_its_threshold(spark, severity_model):
+    def plain_probabilities(model, text):
+        weight_of = dict(zip(model.space.hashes, model.space.scales * model.weights, strict=True))
+        _, hashes, values = model.space.featurize([text])
+        score = sum(weight_of.get(feature, 0) * value for feature, value in zip(hashes, values, strict=True))
+        return [1 / (1 + np.exp(threshold - score)) for threshold in model.thresholds]
+
+    docs = documents(spark, [styled(seed, seed % 3) + " " + abusive(seed, seed % 4) for seed in range(60)])
+    quality_model = fit_quality(docs, ratings(spark, [(seed, seed % 3) for seed in range(60)]))
+    found = collected(with_quality(with_severity(docs, severity_model), quality_model))
+    for row in found:
+        severe, good = (plain_probabilities(model, row["text"]) for model in (severity_model, quality_model))
+        assert (row["expected_severity"], row["toxic_probability"]) == pytest.approx((sum(severe), severe[0]), 1e-5)
+        assert (row["expected_grade"], row["tail_probability"]) == pytest.approx((sum(good), good[-1]), 1e-5)
+    tied = with_severity(docs, severity_model, found[0]["toxic_probability"])
+    tied = collected(with_quality(tied, quality_model, min_probability=found[0]["tail_probability"]))[0]
+    assert (found[0]["toxic"], found[0]["selected"], tied["toxic"], tied["selected"]) == (False, False, True, True)
+
+
+def test_a_clean_book_stays_clean_and_a_toxic_passage_in_it_is_found(spark, sample_extract):
+    corpus = Corpus(spark, sample_extract)
+    model = fit_severity(corpus.table("documents"), corpus.severity_ratings())
+    scored = collected(with_severity(corpus.table("documents"), model))
+    half = " ".join(row["text"] for row in scored if not row["toxic"])[:1_200_000]
+    toxic = sorted((row["expected_severity"], row["text"]) for row in scored if row["toxic"])
+    books = documents(spark, [f"{half} {half}", f"{half} {toxic[len(toxic) // 2][1]} {half}"])
+    assert [row["toxic"] for row in collected(with_severity(books, model))] == [False, True]
+
+
 @pytest.mark.parametrize(("grades", "expected"), [([], 0.0), ([0, 0], 0.0), ([2, 2], 2.0)])
 def test_without_two_grades_the_model_is_constant(spark, grades, expected):
     docs = documents(spark, ["one text", None])
