@@ -32,6 +32,8 @@ _CLAUSE_END = re.compile(r"([,;:|]\s+)")
 _WORD = re.compile(r"\s*(\S+)\s*")
 _WORDS_PER_CUT = 8
 _WINDOW_SEED = 1
+# The first UTF-8 bytes of Chinese and Japanese characters.
+_UNSPACED = bytes(range(0xE3, 0xEA))
 _RESULT = pa.struct({"text": pa.string(), "sentences": pa.int64(), "ranges": pa.list_(pa.list_(pa.int32()))})
 
 
@@ -115,10 +117,14 @@ class SpanRule:
         return list(zip(chosen.tolist(), offsets[chosen].tolist(), offsets[chosen + size].tolist(), strict=True))
 
 
-def _plain(sentences: Iterable[str]) -> tuple[list[bytes], list[int]]:
-    """The sentences in lower case with one space after each word, and their numbers of words."""
-    plain = [" ".join([*sentence.lower().split(), ""]).encode() for sentence in sentences]
-    return plain, [sentence.count(b" ") for sentence in plain]
+def _plain(sentences: Iterable[str]) -> list[bytes]:
+    """The sentences in lower case, with one space after each word."""
+    return [" ".join([*sentence.lower().split(), ""]).encode() for sentence in sentences]
+
+
+def _sentence_runs(plain: list[bytes], rule: SpanRule) -> list[tuple[int, int]]:
+    """The rule's spans. In scripts without spaces, every character counts as a word."""
+    return rule.spans([own.count(b" ") + len(own) - len(own.translate(None, _UNSPACED)) for own in plain])
 
 
 def _spans(docs: DataFrame, rule: SpanRule) -> DataFrame:
@@ -128,9 +134,10 @@ def _spans(docs: DataFrame, rule: SpanRule) -> DataFrame:
     """
 
     def digests(text: str) -> bytes:
-        sentences, counts = _plain(rule.sentences(text))
+        sentences = _plain(rule.sentences(text))
         plain, offsets = b"".join(sentences), list(accumulate(map(len, sentences), initial=0))
-        runs = [xxhash.xxh3_128_digest(plain[offsets[start] : offsets[end]]) for start, end in rule.spans(counts)]
+        spans = _sentence_runs(sentences, rule)
+        runs = [xxhash.xxh3_128_digest(plain[offsets[start] : offsets[end]]) for start, end in spans]
         # Seeded apart, or a window with just the words of a run of sentences would count as its repeat.
         windows = [xxhash.xxh3_128_digest(plain[start:end], _WINDOW_SEED) for _, start, end in rule.windows(plain)]
         return b"".join(runs + windows)
@@ -148,8 +155,8 @@ def _spans(docs: DataFrame, rule: SpanRule) -> DataFrame:
 
 def _repeats(sentences: list[str], offsets: list[int], first_spans: set[int], rule: SpanRule) -> Iterator[list[int]]:
     """Each span that is not a first occurrence, as [start, end) in code points. `offsets` are the sentences'."""
-    plain, counts = _plain(sentences)
-    before, spans = list(accumulate(counts, initial=0)), rule.spans(counts)
+    plain = _plain(sentences)
+    before, spans = list(accumulate((own.count(b" ") for own in plain), initial=0)), _sentence_runs(plain, rule)
 
     def offset_of(word_no: int) -> int:
         if word_no == before[-1]:

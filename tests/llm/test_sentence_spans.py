@@ -53,6 +53,8 @@ def test_repeated_rows_stay_alike_and_a_null_id_comes_last(results):
 
 def test_a_whole_copy_becomes_empty_however_it_is_punctuated(spark):
     texts = [*STUFFED, " ".join(words(20, 16)), prose(21, 2, 20), f"{prose(22, 3, 20)} Yes. No. So. Well."]
+    # Made-up Chinese: sentences of ideographs, without any space.
+    texts.append("".join("".join(map(chr, range(start, start + 40))) + "。" for start in range(0x4E00, 0x5058, 40)))
     found = [row["text"] for row in collected(remove_repeated_spans(documents(spark, texts * 2)))]
     assert all(found[: len(STUFFED)])
     assert found[len(STUFFED) :] == texts[len(STUFFED) :] + [""] * len(texts)
