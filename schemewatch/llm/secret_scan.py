@@ -39,7 +39,10 @@ RULES = (
     Rule("access", "AKIA[A-Z0-9]{14,}"),
     Rule("hex", "[0-9a-f]{16,}"),
 )
-SUSPECT = Rule("random", "[A-Za-z0-9+/_-]{20,}={0,2}")
+_IN_TOKEN = "[A-Za-z0-9+/_-]"
+# Under 20 characters the tests cannot clear ordinary words, so a token must also mix both cases with digits.
+_MIXED = "".join(f"(?={_IN_TOKEN}*{kind})" for kind in ("[0-9]", "[A-Z]", "[a-z]"))
+SUSPECT = Rule("random", f"(?<!{_IN_TOKEN})(?={_IN_TOKEN}{{16}})(?:(?={_IN_TOKEN}{{20}})|{_MIXED}){_IN_TOKEN}+={{0,2}}")
 KINDS = [rule.kind for rule in (*RULES, SUSPECT)]
 
 # For each stratum, the least evidence that clears a token.

@@ -75,6 +75,12 @@ def test_random_keys_are_found_and_ordinary_tokens_cleared(spark):
     assert np.mean([span in row["secrets"] for span, row in zip(spans, found[len(ORDINARY) :], strict=True)]) >= 0.97
 
 
+def test_keys_of_sixteen_characters_reach_the_battery_and_words_of_that_length_do_not(spark):
+    texts = ["misunderstandings", "Responsibilities", *(key(seed, 16) for seed in range(200))]
+    found = [bool(row["secrets"]) for row in collected(with_secrets(documents(spark, texts)))]
+    assert found[:2] == [False, False] and np.mean(found[2:]) >= 0.9
+
+
 def test_the_rules_match_a_plain_search_on_odd_rows(spark):
     generator = random.Random(0)
     parts = ["token", "API_KEY", "secret", "ſecret", " : ", "AKIA", "0123abcd", "Q7Z9X2M4", *'="🙂 \n.']
