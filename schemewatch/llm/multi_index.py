@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from schemewatch.llm.codebooks import Codebooks
 from schemewatch.llm.tokens import scrambled
-from schemewatch.operators.frames import empty_frame
+from schemewatch.operators.frames import empty_frame, union_all
 from schemewatch.operators.tasks import Columns, map_batches
 from schemewatch.storage.scratch import checkpoint
 
@@ -215,11 +215,13 @@ def nearest_neighbours(
 ) -> DataFrame:
     """`query_id`, `rank`, `vec_id` and `distance` of each query's `k` nearest found, or of all if there are fewer.
 
-    A query does not find the vector with its own id, and ties go to the smaller id. These rows take no part: those
-    with a null id; vectors that are null, all zero, or hold a null or non-finite value; and vectors of another length
-    than most have. Of rows with the same id, the smallest vector counts.
+    A query does not find the vector with its own id, and ties go to the smaller id. It searches the vectors of its own
+    length, for which there is an index each. Rows with a null id take no part, and neither do vectors that are null,
+    all zero, or hold a null or non-finite value. Of rows with the same id and length, the smallest vector counts. Empty
+    frames give no rows, and other columns are ignored.
     """
-    index = build_index(vectors)
-    if index is None:
-        return empty_frame(vectors.sparkSession, RESULT_SCHEMA)
-    return search(index, queries, k, entries_needed(index, queries, k, target_recall))
+    found = [empty_frame(vectors.sparkSession, RESULT_SCHEMA)]
+    for (length,) in _usable(queries).select(F.size("embedding")).distinct().collect():
+        if index := build_index(vectors.where(F.size("embedding") == length)):
+            found.append(search(index, queries, k, entries_needed(index, queries, k, target_recall)))
+    return union_all(found)

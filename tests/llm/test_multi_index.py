@@ -64,6 +64,11 @@ def test_odd_rows_take_no_part(spark):
     assert found == [(0, 1, 1, 3.0), (0, 2, 2, 3.0), (1, 1, 0, 3.0), (1, 2, 2, 6.0)]
 
 
+def test_vectors_of_a_rarer_length_are_searched_too(spark):
+    frame = vectors(spark, [(0, [1.0, 0.0]), (1, [1.0, 3.0]), (2, [9.0, 0.0]), (3, [1.0]), (4, [5.0])])
+    assert rows(nearest_neighbours(frame, frame.where("vec_id IN (0, 3)"), k=1)) == [(0, 1, 1, 3.0), (3, 1, 4, 4.0)]
+
+
 @pytest.mark.parametrize(
     ("pairs", "asked"), [([], "true"), ([(0, [2.0])], "true"), ([(0, [1.0]), (1, [2.0])], "false")]
 )
