@@ -61,6 +61,14 @@ def test_every_document_left_is_encoded(stage_results):
         assert (row["n_tokens"] > 0) == bool(row["text"])
 
 
+def test_a_whole_run_applies_every_stage(spark, tmp_path):
+    texts = [(seed, prose(seed) + ABUSE * (seed < 10)) for seed in range(40)] + [(40, prose(20)), (41, "So" + SECRET)]
+    labels = [(seed, 1, int(seed < 10)) for seed in range(40)]
+    found = collected(corpus_pipeline.run(spark, write_corpus(spark, tmp_path, texts, labels, [(0, prose(39))])))
+    assert [row["doc_id"] for row in found] == [*range(10, 39), 41]
+    assert "[REDACTED]" in found[-1]["text"] and all(row["decodes_to_text"] for row in found)
+
+
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], []))
     assert "token_ids" in result.columns and result.isEmpty()
