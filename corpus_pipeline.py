@@ -1,6 +1,8 @@
 """From raw documents to token ids: drop what should not be trained on, redact secrets, and encode the rest.
 
-Each stage takes a Spark session, the documents that the stage before it kept, and the corpus's folder.
+Each stage takes a Spark session, the documents that the stage before it kept, and the corpus's folder. In every
+stage long texts are read whole, no documents give no rows, repeated rows are treated alike, and other columns pass
+through whatever their names and nulls.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +15,10 @@ from schemewatch.storage.scratch import new_folder, working_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the corpus's labels rejects. Without labels, all stay."""
+    """Drop the documents that a model of the corpus's labels rejects.
+
+    Without labels all stay, and so do null and empty texts. A long text goes if a passage of it is toxic enough.
+    """
     corpus = Corpus(spark, sf_dir)
     return toxicity.drop_toxic(docs, toxicity.fit_severity(corpus.table("documents"), corpus.severity_ratings()))
 
