@@ -1,6 +1,6 @@
 """Turning a choice of batches into what a scan of the stage may skip.
 
-Rows lie in the order of their load times, so the batches that nobody wants form long stretches. A load without a wanted
+Rows mostly lie in load order, so the batches that nobody wants form long stretches. A load without a wanted
 batch is not opened, and within the others, merged ones above all, the longest stretches become a filter by which
 Parquet skips files and pages. What is left is a superset of the wanted batches, and never part of a batch.
 """

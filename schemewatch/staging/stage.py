@@ -4,7 +4,7 @@ Filers can invent any number of headers and sheet names, so neither is part of a
 folder per table, and every row has:
 
 - table_name, submission_id, sheet_no and row_no: where it came from;
-- time_added_to_db and row_id: its load order, by which the files are sorted;
+- time_added_to_db and row_id: its load order, which is that of its origin if submissions are numbered as they arrive;
 - all its cells, as filed and as numbers or dates (see `columns`);
 - if its table is declared, the envelope, a struct named like the table with the other declared columns in their types,
   and `unreadable`, the names of those whose cell could not be converted.
@@ -75,7 +75,7 @@ class Stage:
             layouts = placed.select(*SHEET_KEY, "table_name", "width", LOADED, TICK, "declared", "positions")
             rows = data_rows(layouts, sheet_rows).withColumn("row_id", F.col("row_no").cast("bigint"))
             stored = ["table_name", *ROW_KEY, LOADED, *LOAD_ORDER, *columns.stored_cells("positions")]
-            self.tables.append(declarations.typed(rows, keep=stored), load, LOAD_ORDER)
+            self.tables.append(declarations.typed(rows, keep=stored), load, ROW_KEY)
         headers = keyed.selectExpr("sheet_name AS table_name", "explode(keys) AS key")
         run_together(sheets.sparkSession, [partial(self._index, load), partial(self._type_columns, headers, load)])
 

@@ -25,7 +25,7 @@ INVENTORY = "key string, size bigint, last_modified_date timestamp, is_latest bo
 def test_ranges_of_any_size_give_the_rows_of_whole_files(spark, tmp_path):
     # Made-up files, many of them malformed: stray and unclosed quotes, lone returns, marks and invalid bytes.
     draw = random.Random(5)
-    pieces = [b'"', b'"', b'""', b",", b",", b"\n", b"\n", b"\r\n", b"\r", b"a", "é﻿".encode()]
+    pieces = [b'"', b'"', b'""', b",", b",", b"\n", b"\n", b"\r\n", b"\r", b"a", "é\ufeff".encode()]
     contents = [b"".join(draw.choices(pieces, k=draw.randrange(80))) for _ in range(250)]
     contents += [b'\xef\xbb\xbf"h\n1",h2\n' + content for content in contents[:50]]
     contents += [b"a,b\n" * 9 + b"\xff\n", b'h\n"' + b"line\n" * 50 + b'"\nlast']
