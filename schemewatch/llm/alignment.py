@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from schemewatch.llm.batches import per_text
 from schemewatch.llm.documents import spare_name, with_derived
 from schemewatch.llm.lockstep import Encoded, merge
-from schemewatch.llm.tokenizer_pair import TokenizerPair
+from schemewatch.llm.tokenizer_pair import PairEncoder, TokenizerPair
 from schemewatch.storage.scratch import checkpoint, working_folder
 
 COLUMNS = {
@@ -109,10 +109,13 @@ def with_alignment(docs: DataFrame, tokenizers: TokenizerPair, columns: Sequence
     A text that is null or empty, or whose tokens would not spell it, has no tokens: zeros, empty lists and ''. Repeated
     rows get the same result and an empty frame stays empty. Other columns pass through unless these replace them.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizers)
+    # Plain values, which executors can unpack without this package. Each task gets its own copy of the empty list.
+    models, encoders = docs.sparkSession.sparkContext.broadcast(tuple(tokenizers)), []
 
     def align(texts: pa.Array) -> pa.StructArray:
-        block = _AlignedBlock(*shared.value.encode(texts.to_pylist()))
+        if not encoders:
+            encoders.append(PairEncoder(TokenizerPair(*models.value)))
+        block = _AlignedBlock(*encoders[0].encode(texts.to_pylist()))
         return pa.StructArray.from_arrays([getattr(block, name)() for name in columns], list(columns))
 
     aligned = per_text(align, f"struct<{','.join(f'{name}:{COLUMNS[name]}' for name in columns)}>")

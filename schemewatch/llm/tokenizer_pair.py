@@ -5,13 +5,13 @@ goes through the two libraries once instead of at every occurrence.
 """
 
 import os
-from array import array
-from dataclasses import dataclass
-from functools import cached_property
+from itertools import repeat
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -21,6 +21,7 @@ from schemewatch.llm.vocabulary import Vocabulary
 REMEMBERED_BYTES = 2**22
 _SPACE_MARK = "▁"
 _SPACE = ord(" ")
+_IDS = pa.list_(pa.int32())
 # The first UTF-8 bytes of all white space beyond ASCII.
 _MAY_START_WHITE_SPACE = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -39,12 +40,7 @@ def _word_edges(data: bytes, text_edges: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edges)
 
 
-def _spelling(tokens: list[bytes], ids: list[int]) -> bytes:
-    return b"".join([tokens[number] for number in ids])
-
-
-@dataclass(frozen=True)
-class TokenizerPair:
+class TokenizerPair(NamedTuple):
     """The two models as read from their files, so that executors need no copy, and the bytes of each one's tokens."""
 
     a_model: str
@@ -63,37 +59,48 @@ class TokenizerPair:
         a_tokens = Vocabulary.from_file(byte_level_json).contents_by_id()
         return cls(Path(byte_level_json).read_text(encoding="utf-8"), b_model, a_tokens, b_tokens)
 
-    @cached_property
-    def _libraries(self) -> tuple[Tokenizer, SentencePieceProcessor]:
+
+class PairEncoder:
+    """Both tokenizers at work in one task. It remembers the ids of up to REMEMBERED_BYTES of words."""
+
+    def __init__(self, tokenizers: TokenizerPair) -> None:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        byte_level = Tokenizer.from_str(self.a_model)
-        byte_level.encode_special_tokens = True
-        byte_level.no_truncation()
-        byte_level.no_padding()
-        return byte_level, SentencePieceProcessor(model_proto=self.b_model)
-
-    @cached_property
-    def _token_lengths(self) -> list[np.ndarray]:
-        return [np.fromiter(map(len, tokens), np.int64) for tokens in (self.a_tokens, self.b_tokens)]
-
-    @cached_property
-    def _remembered(self) -> dict[bytes, tuple[bytes, bytes]]:
-        return {}
-
-    def _encode_words(self, words: list[bytes]) -> list[tuple[bytes, bytes]]:
-        """The packed A and B ids of words that start with a space. Both are empty if either spells something else."""
-        known, (byte_level, pieces) = self._remembered, self._libraries
-        if sum(map(len, known)) > REMEMBERED_BYTES:
-            known.clear()
-        new = [word for word in words if word not in known]
-        texts = [word.decode(errors="replace") for word in new]
-        all_a = (encoding.ids for encoding in byte_level.encode_batch_fast(texts, add_special_tokens=False))
-        all_b = pieces.encode([text[1:] for text in texts], num_threads=1)
-        for word, a, b in zip(new, all_a, all_b, strict=True):
-            faithful = _spelling(self.a_tokens, a) == word == _spelling(self.b_tokens, b)
-            known[word] = (array("i", a).tobytes(), array("i", b).tobytes()) if faithful else (b"", b"")
-        return [known[word] for word in words]
+        self._byte_level = Tokenizer.from_str(tokenizers.a_model)
+        self._byte_level.encode_special_tokens = True
+        self._byte_level.no_truncation()
+        self._byte_level.no_padding()
+        self._pieces = SentencePieceProcessor(model_proto=tokenizers.b_model)
+        self._tokens = [pa.array(tokens, pa.binary()) for tokens in (tokenizers.a_tokens, tokenizers.b_tokens)]
+        self._forget()
+
+    def _forget(self) -> None:
+        self._numbers, self._bytes = {}, 0
+        self._ids, self._faithful = [pa.array([], _IDS)] * 2, np.zeros(0, bool)
+
+    def _learn(self, words: pa.Array) -> None:
+        """Encode new words, which start with a space, and note for each whether both encodings spell it."""
+        raw = words.to_pylist()
+        texts = [word.decode(errors="replace") for word in raw]
+        a = [encoding.ids for encoding in self._byte_level.encode_batch_fast(texts, add_special_tokens=False)]
+        sides = pa.array(a, _IDS), pa.array(self._pieces.encode([text[1:] for text in texts], num_threads=1), _IDS)
+        faithful = np.ones(len(raw), bool)
+        for ids, tokens in zip(sides, self._tokens, strict=True):
+            spelt = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, tokens.take(ids.values)), b"")
+            faithful &= pc.equal(spelt, words).to_numpy(zero_copy_only=False)
+        self._numbers.update(zip(raw, range(len(self._numbers), len(self._numbers) + len(raw)), strict=True))
+        self._ids = [pa.concat_arrays(both) for both in zip(self._ids, sides, strict=True)]
+        self._faithful, self._bytes = np.append(self._faithful, faithful), self._bytes + sum(map(len, raw))
+
+    def _numbered(self, words: pa.Array) -> np.ndarray:
+        """The number under which each of some distinct words is remembered."""
+        if self._bytes > REMEMBERED_BYTES:
+            self._forget()
+        numbers = np.fromiter(map(self._numbers.get, words.to_numpy(zero_copy_only=False), repeat(-1)), np.int64)
+        if len(new := np.flatnonzero(numbers < 0)):
+            numbers[new] = len(self._numbers) + np.arange(len(new))
+            self._learn(words.take(new))
+        return numbers
 
     def encode(self, texts: list[bytes]) -> tuple[Encoded, Encoded]:
         """Both tokenisations of a space and each text. One that is empty, or that either would alter, has no tokens."""
@@ -102,17 +109,17 @@ class TokenizerPair:
         word_edges = _word_edges(data, text_edges)
         buffers = [None, pa.py_buffer(word_edges), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.large_binary(), len(word_edges) - 1, buffers).dictionary_encode()
-        sides = list(zip(*self._encode_words(words.dictionary.to_pylist()), strict=True))
+        word_no = self._numbered(words.dictionary)[words.indices.to_numpy()]
 
-        word_no, first_words = words.indices.to_numpy(), np.searchsorted(word_edges, text_edges)
-        faithful = np.logical_and.reduceat(np.fromiter(map(bool, sides[0]), bool)[word_no], first_words[:-1])
+        first_words = np.searchsorted(word_edges, text_edges)
+        faithful = np.logical_and.reduceat(self._faithful[word_no], first_words[:-1])
         word_no = word_no[np.repeat(faithful, np.diff(first_words))]
         first_words = np.append(0, np.cumsum(np.diff(first_words) * faithful))
 
-        def gathered(packed: tuple[bytes, ...], token_lengths: np.ndarray) -> Encoded:
-            ids = np.frombuffer(b"".join(packed), "i")
-            in_order = pa.ListArray.from_arrays(np.cumsum([0, *map(len, packed)]) // ids.itemsize, ids).take(word_no)
+        def gathered(by_word: pa.ListArray, tokens: pa.Array) -> Encoded:
+            in_order = by_word.take(word_no)
             ids = in_order.values.to_numpy()
-            return Encoded(ids, np.cumsum(token_lengths[ids]), in_order.offsets.to_numpy()[first_words])
+            ends = np.cumsum(pc.binary_length(tokens).to_numpy()[ids], dtype=np.int64)
+            return Encoded(ids, ends, in_order.offsets.to_numpy()[first_words])
 
-        return tuple(map(gathered, sides, self._token_lengths))
+        return tuple(map(gathered, self._ids, self._tokens))

@@ -36,8 +36,8 @@ def libraries() -> tuple[Tokenizer, SentencePieceProcessor]:
 
 
 @pytest.fixture(scope="module")
-def tokenizers():
-    return corpus.standard_tokenizers()
+def encoder():
+    return tokenizer_pair.PairEncoder(corpus.standard_tokenizers())
 
 
 def tokens_plainly(text: str | None) -> tuple[list, list]:
@@ -99,18 +99,17 @@ def test_lockstep_merging_links_exactly_the_overlapping_tokens(texts, lane_token
 
 @settings(max_examples=400, deadline=None)
 @given(st.lists(st.text("   \n\t\x1c\x85\xa0\u1680\u2003\u3000▁'sthe.1é汉", max_size=14) | st.text(), min_size=1))
-def test_encoding_word_by_word_equals_encoding_whole_texts(tokenizers, texts):
-    sides = tokenizers.encode([text.encode() for text in texts])
+def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, texts):
+    sides = encoder.encode([text.encode() for text in texts])
     for number, text in enumerate(texts):
         found = [side.ids[side.offsets[number] : side.offsets[number + 1]].tolist() for side in sides]
         assert found == [[token[0] for token in side] for side in tokens_plainly(text)]
 
 
-def test_forgetting_words_changes_nothing(monkeypatch):
+def test_forgetting_words_changes_nothing(encoder, monkeypatch):
     monkeypatch.setattr(tokenizer_pair, "REMEMBERED_BYTES", 100)
-    forgetful = corpus.standard_tokenizers()
     for text in (prose(1), prose(2), prose(1)):
-        assert forgetful.encode([text.encode()])[1].ids.tolist() == libraries()[1].encode(text)
+        assert encoder.encode([text.encode()])[1].ids.tolist() == libraries()[1].encode(text)
 
 
 def test_odd_long_and_repeated_documents(spark):
