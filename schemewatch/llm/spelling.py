@@ -25,13 +25,15 @@ LATIN_WORD = r"[A-Za-zÀ-ÿ]+"
 
 
 def word_occurrences(docs: DataFrame, pattern: str = LATIN_WORD) -> DataFrame:
-    """`doc_id` and `word` for every match of the pattern, with A to Z in lower case.
+    """`doc_id` and `word` for every match of the pattern, once A to Z are in lower case.
 
     Null and empty texts have no words, long ones are read whole, and a repeated row counts again. Other columns are
     ignored.
     """
-    runs = docs.select("doc_id", F.explode(F.regexp_extract_all(text_or_empty(), F.lit(pattern), 0)).alias("word"))
-    return runs.withColumn("word", F.translate("word", ascii_uppercase, ascii_lowercase))
+    text = text_or_empty()
+    is_ascii = F.octet_length(text) == F.length(text)
+    lowered = F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+    return docs.select("doc_id", F.explode(F.regexp_extract_all(lowered, F.lit(pattern), 0)).alias("word"))
 
 
 def node_pairs(vocabulary: DataFrame) -> DataFrame:
