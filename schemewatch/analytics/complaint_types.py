@@ -28,30 +28,37 @@ def _word_weights(examples: DataFrame, types: DataFrame) -> DataFrame:
     )
 
 
+def _likeliest_types(word_sets: DataFrame, weights: DataFrame) -> DataFrame:
+    """The best `type` for each `word_set` that has a known word. Ties go to the last type in alphabetical order."""
+    words = word_sets.select("word_set", F.size("words").alias("size"), F.explode("words").alias("word"))
+    matched = lookup_join(words, weights, ["word"], piece_by_hash("word_set"))
+    # Summed in decimal, so that types tie exactly whatever order the words arrive in.
+    likelihood = F.expr("sum(CAST(gain AS decimal(18,9))) + max(prior - size * cost_per_word) AS likelihood")
+    by_type = matched.groupBy("word_set", "type").agg(likelihood)
+    return by_type.groupBy("word_set").agg(F.max_by("type", F.struct("likelihood", "type")).alias("type"))
+
+
 def suggest_types(complaints: DataFrame, learn_before: datetime) -> DataFrame:
     """filed_type and suggested_type for every described complaint loaded from `learn_before` on.
 
     A multinomial naive Bayes model learns from the distinct words of the typed complaints loaded before then. Its
     counts stay in a table, so every word and every type is learnt. The likeliest of the types that share a word with
-    the description is suggested, or else the commonest type. Different spellings of a type count as one.
+    the description is suggested, or else the commonest type. Different spellings of a type count as one. Descriptions
+    with the same set of words are scored once, however many complaints have them.
     """
     words = F.regexp_extract_all(F.lower("description_of_complaint"), F.lit(r"[\p{L}\p{N}]+"), 0)
     described = complaints.where("description_of_complaint IS NOT NULL").select(
         "row_id",
         (F.col(LOADED) >= moment(learn_before)).alias("is_new"),
         loose_key("type_of_complaint").alias("filed_type"),
-        F.array_distinct(words).alias("words"),
+        F.sort_array(F.array_distinct(words)).alias("words"),
     )
     examples = described.where("NOT is_new AND filed_type IS NOT NULL").withColumnRenamed("filed_type", "type")
     sizes = F.count("*").alias("complaints"), F.sum(F.size("words")).alias("length")
     types = checkpoint(examples.groupBy("type").agg(*sizes))
-    new = described.where("is_new")
-    new_words = new.select("row_id", F.size("words").alias("size"), F.explode("words").alias("word"))
-    matched = lookup_join(new_words, _word_weights(examples, types), ["word"], piece_by_hash("row_id"))
-    # Summed in decimal, so that equal descriptions tie exactly whatever order their words arrive in.
-    likelihood = F.expr("sum(CAST(gain AS decimal(18,9))) + max(prior - size * cost_per_word) AS likelihood")
-    by_type = matched.groupBy("row_id", "type").agg(likelihood)
-    best = by_type.groupBy("row_id").agg(F.max_by("type", F.struct("likelihood", "type")).alias("type"))
+    new = described.where("is_new").withColumn("word_set", F.unhex(F.md5(F.array_join("words", " "))))
+    best = _likeliest_types(new.select("word_set", "words").distinct(), _word_weights(examples, types))
     commonest = types.agg(F.min_by("type", F.struct(-F.col("complaints"), "type"))).scalar()
     suggestion = F.coalesce("type", commonest).alias("suggested_type")
-    return new.join(best, "row_id", "left").select("row_id", "filed_type", suggestion)
+    scored = lookup_join(new.drop("words"), best, ["word_set"], piece_by_hash("row_id"), "left")
+    return scored.select("row_id", "filed_type", suggestion)

@@ -22,7 +22,9 @@ from schemewatch.operators.frames import constant_frame
 from schemewatch.scoring.prudential import ALLOCATION_CAPS
 from schemewatch.scoring.sql import ALLOCATION_LIMITS
 from schemewatch.sources.extract import Extract
-from tests.support import assert_same_rows, rows, run_sql, write_extract
+from tests.support import assert_same_rows, rows, rows_shuffled, run_sql, write_extract
+
+COMPLAINTS = "row_id int, time_added_to_db timestamp_ntz, type_of_complaint string, description_of_complaint string"
 
 
 def test_distinct_contributors_are_within_five_percent(spark, any_extract):
@@ -136,16 +138,47 @@ def test_suggestions_with_little_to_learn_from(spark, earlier, expected):
     before, after = datetime(2024, 6, 30), datetime(2024, 7, 1)
     lines = [(-1, before, kind, text) for kind, text in earlier]
     lines += [(number, after, None, text) for number, text in enumerate(["un écart", "UN ÉCART", "late!", "", None])]
-    schema = "row_id int, time_added_to_db timestamp_ntz, type_of_complaint string, description_of_complaint string"
-    assert [row[-1] for row in rows(suggest_types(constant_frame(spark, lines, schema), after))] == expected
+    assert [row[-1] for row in rows(suggest_types(constant_frame(spark, lines, COMPLAINTS), after))] == expected
 
 
 def test_the_rarest_of_many_types_can_be_suggested(spark):
     before, after = datetime(2024, 6, 30), datetime(2024, 7, 1)
     lines = [(-1, before, f"type{number}", f"about matter{number}") for number in range(300)] * 2
     lines += [(-1, before, "Rare", "about zebras"), (1, after, None, "About the zebras"), (2, after, None, "matter299")]
-    schema = "row_id int, time_added_to_db timestamp_ntz, type_of_complaint string, description_of_complaint string"
-    assert rows(suggest_types(constant_frame(spark, lines, schema), after)) == [(1, None, "rare"), (2, None, "type299")]
+    suggested = rows(suggest_types(constant_frame(spark, lines, COMPLAINTS), after))
+    assert suggested == [(1, None, "rare"), (2, None, "type299")]
+
+
+def test_suggestions_equal_a_plain_naive_bayes(spark):
+    generator, before, after = np.random.default_rng(5), datetime(2024, 6, 30), datetime(2024, 7, 1)
+    texts = [[f"w{word}" for word in generator.integers(25, size=generator.integers(1, 5))] for _ in range(500)]
+    examples = [(f"type{generator.integers(6)}", set(text)) for text in texts[:300]]
+    vocabulary = set().union(*(words for _, words in examples))
+
+    def likelihoods(words):
+        for kind in {kind for kind, _ in examples}:
+            own = [seen for other, seen in examples if other == kind]
+            uses = Counter(word for seen in own for word in seen)
+            shares = [(uses[word] + 0.01) / (uses.total() + 0.01 * len(vocabulary)) for word in words]
+            if words & set(uses):
+                yield kind, np.log(len(own)) + np.log(shares).sum()
+
+    lines = [(-1, before, kind, " ".join(words)) for kind, words in examples]
+    lines += [(number, after, None, " ".join(texts[number])) for number in range(300, 500)]
+    suggested = rows(suggest_types(constant_frame(spark, lines, COMPLAINTS), after), "row_id", "suggested_type")
+    assert [number for number, _ in suggested] == list(range(300, 500))
+    for number, kind in suggested:
+        plain = dict(likelihoods(set(texts[number])))
+        assert plain[kind] == pytest.approx(max(plain.values()))
+
+
+def test_equal_descriptions_meet_the_types_only_once(spark, no_broadcasts):
+    before, after, types, copies = datetime(2024, 6, 30), datetime(2024, 7, 1), 100, 2000
+    lines = [(-1, before, f"type{number}", f"about matter{number}") for number in range(types)]
+    lines += [(number, after, None, ("About matter7", "matter7, about")[number % 2]) for number in range(copies)]
+    complaints, found = constant_frame(spark, lines, COMPLAINTS), []
+    shuffled = rows_shuffled(spark, lambda: found.extend(rows(suggest_types(complaints, after), "suggested_type")))
+    assert found == [("type7",)] * copies and shuffled < types * copies / 10
 
 
 def test_a_rating_is_mitigated_likelihood_times_impact(spark, tmp_path):
