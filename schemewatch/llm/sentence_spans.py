@@ -1,8 +1,8 @@
 """Removing passages that occurred before, by sliding spans of sentences.
 
-Every run of a few consecutive sentences is hashed, and one aggregation over the whole corpus finds each hash's first
-occurrence. It is combined map-side, so a passage that a third of all documents share costs one row per task. The first
-occurrences are joined back to their documents, where every other span is a repeat and loses its sentences.
+Every run of a few consecutive sentences is hashed. Repeats within a block of texts are settled where it is read, so a
+passage that a third of all documents share sends one hash per block. The blocks' first occurrences meet in one shuffle.
+Only the repeats go back to their documents, which lose the sentences that they cover.
 
 A passage that starts or ends inside a sentence may hold no such run. So windows of a fixed number of words are spans
 too, chosen by winnowing (Schleimer et al., 2003): every long passage holds one, the same wherever the passage stands.
@@ -18,14 +18,15 @@ from itertools import accumulate, pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from schemewatch.llm.batches import blocks, decoded, expand_texts, text_bytes
+from schemewatch.llm.batches import blocks, decoded, text_bytes
 from schemewatch.llm.documents import DOCUMENT, document_key, with_findings
 from schemewatch.llm.tokens import scrambled
-from schemewatch.operators.tasks import Columns, send_package_with_tasks
+from schemewatch.operators.tasks import Columns, map_batches, send_package_with_tasks
 
+COMBINED_BYTES = 2**23
 # A piece keeps the white space after it, so a text is the concatenation of its pieces.
 _SENTENCE_END = re.compile(r"""([.!?…]["'”’)\]]*\s+|[\n。！？]\s*)""")
 _CLAUSE_END = re.compile(r"([,;:|]\s+)")
@@ -127,34 +128,52 @@ def _sentence_runs(plain: list[bytes], rule: SpanRule) -> list[tuple[int, int]]:
     return rule.spans([own.count(b" ") + len(own) - len(own.translate(None, _UNSPACED)) for own in plain])
 
 
-def _spans(docs: DataFrame, rule: SpanRule) -> DataFrame:
-    """A 128-bit hash per span, since 64 bits would collide in a large corpus. It ignores case and spacing.
-
-    A text's spans are numbered 2, 4, 6 and so on, and the last gets 1 more, so that a complete set can be recognised.
-    """
-
-    def digests(text: str) -> bytes:
-        sentences = _plain(rule.sentences(text))
-        plain, offsets = b"".join(sentences), list(accumulate(map(len, sentences), initial=0))
-        spans = _sentence_runs(sentences, rule)
-        runs = [xxhash.xxh3_128_digest(plain[offsets[start] : offsets[end]]) for start, end in spans]
-        # Seeded apart, or a window with just the words of a run of sentences would count as its repeat.
-        windows = [xxhash.xxh3_128_digest(plain[start:end], _WINDOW_SEED) for _, start, end in rule.windows(plain)]
-        return b"".join(runs + windows)
-
-    def expand(texts: list[str]) -> tuple[np.ndarray, Columns]:
-        hashed = [digests(text) for text in texts]
-        counts = [len(packed) // 16 for packed in hashed]
-        high, low = np.frombuffer(b"".join(hashed), np.int64).reshape(-1, 2).T.copy()
-        span_no = np.concatenate([2 * np.arange(1, count + 1, dtype=np.int32) for count in counts])
-        span_no += span_no == 2 * np.repeat(counts, counts)
-        return np.repeat(np.arange(len(texts)), counts), {"span_no": span_no, "high": high, "low": low}
-
-    return expand_texts(docs, document_key().alias(DOCUMENT), expand, "span_no int, high bigint, low bigint")
-
-
-def _repeats(sentences: list[str], offsets: list[int], first_spans: set[int], rule: SpanRule) -> Iterator[list[int]]:
-    """Each span that is not a first occurrence, as [start, end) in code points. `offsets` are the sentences'."""
+def _digests(text: str, rule: SpanRule) -> bytes:
+    """A 128-bit hash per span, since 64 bits would collide in a large corpus. It ignores case and spacing."""
+    sentences = _plain(rule.sentences(text))
+    plain, offsets = b"".join(sentences), list(accumulate(map(len, sentences), initial=0))
+    spans = _sentence_runs(sentences, rule)
+    runs = [xxhash.xxh3_128_digest(plain[offsets[start] : offsets[end]]) for start, end in spans]
+    # Seeded apart, or a window with just the words of a run of sentences would count as its repeat.
+    windows = [xxhash.xxh3_128_digest(plain[start:end], _WINDOW_SEED) for _, start, end in rule.windows(plain)]
+    return b"".join(runs + windows)
+
+
+def _spans_of_block(keys: pa.StructArray, texts: pa.Array, rule: SpanRule) -> Columns:
+    """The spans of the block's distinct documents. Only a span's first occurrence in the block keeps its hash."""
+    positions = {tuple(key.values()): at for at, key in enumerate(keys.to_pylist())}
+    in_order = [positions[key] for key in sorted(positions)]
+    hashed = [_digests(text, rule) for text in decoded(texts.take(in_order))]
+    counts, packed = np.array([len(own) // 16 for own in hashed]), pa.py_buffer(b"".join(hashed))
+    # Values are numbered in the order in which they first occur, so a repeat does not raise the highest number.
+    numbers = pa.Array.from_buffers(pa.binary(16), counts.sum(), [None, packed]).dictionary_encode().indices
+    repeated = np.diff(np.maximum.accumulate(numbers.to_numpy()), prepend=-1) == 0
+    high, low = (pa.array(half, mask=repeated) for half in np.frombuffer(packed, np.int64).reshape(-1, 2).T.copy())
+    span_no = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    owners = {name: keys.field(name).take(np.repeat(in_order, counts)) for name in ("doc_id", "text_hash")}
+    return owners | {"span_no": span_no, "high": high, "low": low}
+
+
+def _repeated_spans(docs: DataFrame, rule: SpanRule) -> DataFrame:
+    """For each document that has any, the numbers of its spans that are not first occurrences, as `repeated`."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for keys, texts in (batch.columns for batch in batches):
+            yield from (_spans_of_block(keys[block], texts[block], rule) for block in blocks(texts, COMBINED_BYTES))
+
+    schema = f"doc_id {docs.select('doc_id').dtypes[0][1]}, text_hash bigint, span_no int, high bigint, low bigint"
+    spans = map_batches(docs.select(document_key(), text_bytes()), hashed, schema)
+    # Settled repeats only pass through the shuffle, spread by their document instead of their hash.
+    routed = spans.withColumn("high", F.coalesce("high", F.xxhash64("doc_id", "text_hash")))
+    occurrences = Window.partitionBy("high", "low").orderBy(F.asc_nulls_last("doc_id"), "text_hash", "span_no")
+    repeats = routed.withColumn("rank", F.rank().over(occurrences)).where("low IS NULL OR rank > 1")
+    document = F.struct(F.isnull("doc_id").alias("unnumbered"), "doc_id", "text_hash").alias(DOCUMENT)
+    by_document = repeats.groupBy("doc_id", "text_hash").agg(F.collect_set("span_no").alias("repeated"))
+    return by_document.select(document, "repeated")
+
+
+def _repeats(sentences: list[str], offsets: list[int], repeated: set[int], rule: SpanRule) -> Iterator[list[int]]:
+    """Each of the `repeated` spans as [start, end) in code points. `offsets` are the sentences'."""
     plain = _plain(sentences)
     before, spans = list(accumulate((own.count(b" ") for own in plain), initial=0)), _sentence_runs(plain, rule)
 
@@ -164,27 +183,27 @@ def _repeats(sentences: list[str], offsets: list[int], first_spans: set[int], ru
         at = bisect_right(before, word_no) - 1
         return offsets[at + 1] - len(sentences[at].split(maxsplit=word_no - before[at])[-1])
 
-    for span_no, (start, end) in enumerate(spans, 1):
-        if span_no not in first_spans:
+    for span_no, (start, end) in enumerate(spans):
+        if span_no in repeated:
             yield [offsets[start], offsets[end]]
-    for span_no, (start, _, _) in enumerate(rule.windows(b"".join(plain)), len(spans) + 1):
-        if span_no not in first_spans:
+    for span_no, (start, _, _) in enumerate(rule.windows(b"".join(plain)), len(spans)):
+        if span_no in repeated:
             yield [offset_of(start), offset_of(start + rule.window_words)]
 
 
-def _trimmed(text: str, first_spans: set[int], rule: SpanRule) -> dict:
-    if 2 * len(first_spans) + 1 in first_spans:
+def _trimmed(text: str, repeated: set[int], rule: SpanRule) -> dict:
+    if not repeated:
         return {"text": None, "sentences": 0, "ranges": []}
     sentences = list(rule.sentences(text))
     offsets, ranges = list(accumulate(map(len, sentences), initial=0)), []
-    for start, end in sorted(_repeats(sentences, offsets, {span_no // 2 for span_no in first_spans}, rule)):
+    for start, end in sorted(_repeats(sentences, offsets, repeated, rule)):
         if ranges and start <= ranges[-1][1]:
             ranges[-1][1] = max(ranges[-1][1], end)
         else:
             ranges.append([start, end])
     kept = (text[end:start] for (_, end), (start, _) in pairwise([(0, 0), *ranges, (len(text), len(text))]))
     touched = {at for start, end in ranges for at in range(bisect_right(offsets, start) - 1, bisect_left(offsets, end))}
-    return {"text": "".join(kept) if ranges else None, "sentences": len(touched), "ranges": ranges}
+    return {"text": "".join(kept), "sentences": len(touched), "ranges": ranges}
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -195,23 +214,21 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     is, and a whole copy becomes empty. Rows equal in id and text do not count as repeats of each other. A sentence
     counts as removed if it loses any of its words.
     """
-    firsts = _spans(docs, rule).groupBy("high", "low").agg(F.min(F.struct(DOCUMENT, "span_no")).alias("first"))
-    by_document = firsts.select("first.*").groupBy(DOCUMENT).agg(F.collect_list("span_no").alias("first_spans"))
     send_package_with_tasks()
 
     @F.arrow_udf("text string, sentences bigint, ranges array<array<int>>")
     def trim(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, first_spans in batches:
+        for texts, repeated in batches:
             for block in blocks(texts):
-                pairs = zip(decoded(texts[block]), first_spans[block].to_pylist(), strict=True)
+                pairs = zip(decoded(texts[block]), repeated[block].to_pylist(), strict=True)
                 yield pa.array([_trimmed(text, set(spans or ()), rule) for text, spans in pairs], _RESULT)
 
     def result(found: Column) -> dict[str, Column]:
-        trimmed = trim(text_bytes(), found["first_spans"])
+        trimmed = trim(text_bytes(), found["repeated"])
         return {
             "text": F.coalesce(trimmed["text"], "text"),
             "removed_sentences": trimmed["sentences"],
             "removed_ranges": trimmed["ranges"],
         }
 
-    return with_findings(docs, by_document, result, rare=False)
+    return with_findings(docs, _repeated_spans(docs, rule), result, rare=False)

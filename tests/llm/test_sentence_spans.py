@@ -2,7 +2,7 @@ import re
 
 import pytest
 
-from schemewatch.llm import queries
+from schemewatch.llm import queries, sentence_spans
 from schemewatch.llm.sentence_spans import SpanRule, remove_repeated_spans
 from tests.llm.support import collected, documents, prose, table, with_clashing_columns, words
 
@@ -82,6 +82,21 @@ def test_a_repeat_of_51_words_is_found_wherever_its_sentences_end(spark):
         assert row["removed_sentences"] > 0
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_the_result_does_not_depend_on_which_texts_are_read_together(spark, partitions):
+    own = {doc_id: prose(600 + doc_id) for doc_id in range(20, 0, -1)}
+    texts = [(None, PASSAGE), *((doc_id, f"{text} {PASSAGE}") for doc_id, text in own.items())]
+    found = collected(remove_repeated_spans(documents(spark, texts * 3).repartition(partitions)))
+    expected = {None: ""} | {doc_id: f"{text} " for doc_id, text in own.items()} | {1: f"{own[1]} {PASSAGE}"}
+    assert len(found) == 3 * len(texts) and {(row["doc_id"], row["text"]) for row in found} == set(expected.items())
+
+
+def test_only_repeats_are_sent_back_to_their_documents(spark):
+    docs = documents(spark, [prose(700, 30), prose(701, 3), prose(701, 3), None])
+    sent = sentence_spans._repeated_spans(docs, SpanRule()).select("document.doc_id", "repeated")
+    assert [tuple(row) for row in sent.collect()] == [(2, [0])]
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_spans(documents(spark, [])).isEmpty()
 
