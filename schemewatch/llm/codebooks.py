@@ -7,6 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 
 _LLOYD_STEPS = 10
+_DISTANCES_AT_ONCE = 2**20
 
 
 def _squared_distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
@@ -14,11 +15,16 @@ def _squared_distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return (centroids**2).sum(axis=1) - 2 * points @ centroids.T
 
 
+def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    parts = np.array_split(points, len(points) * len(centroids) // _DISTANCES_AT_ONCE + 1)
+    return np.concatenate([_squared_distances(part, centroids).argmin(axis=1) for part in parts])
+
+
 def _centroids(points: np.ndarray, count: int) -> np.ndarray:
     """A few steps of k-means from the first distinct points. Any centroids give right results, good ones sooner."""
     centroids = np.array(list({point.tobytes(): point for point in points}.values())[:count])
     for _ in range(_LLOYD_STEPS):
-        nearest = _squared_distances(points, centroids).argmin(axis=1)
+        nearest = _nearest(points, centroids)
         sums, sizes = np.zeros_like(centroids), np.bincount(nearest, minlength=len(centroids))
         np.add.at(sums, nearest, points)
         centroids = sums[sizes > 0] / sizes[sizes > 0, None]
@@ -42,8 +48,8 @@ class Codebooks:
         return map(_squared_distances, np.array_split(vectors, 2, axis=-1), (self.front, self.back))
 
     def cells_of(self, vectors: np.ndarray) -> np.ndarray:
-        front, back = self._distances(vectors)
-        return front.argmin(axis=1) * len(self.back) + back.argmin(axis=1)
+        front, back = map(_nearest, np.array_split(vectors, 2, axis=1), (self.front, self.back))
+        return front * len(self.back) + back
 
     def nearest_cells(self, query: np.ndarray) -> Iterator[int]:
         """All cells by rising summed distance, lazily (the multi-sequence algorithm of Babenko and Lempitsky, 2012)."""

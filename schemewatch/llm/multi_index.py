@@ -11,7 +11,6 @@ spans many blocks, and each query is shuffled to the blocks that it visits.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,18 +25,19 @@ from schemewatch.operators.tasks import Columns, map_batches
 from schemewatch.storage.scratch import checkpoint
 
 MAX_TRAINING_VECTORS = 20_000
-MAX_CENTROIDS = 256
 CALIBRATION_QUERIES = 100
 TARGET_RECALL = 0.97
 RESULT_SCHEMA = "query_id bigint, rank int, vec_id bigint, distance double"
 _MATCH_SCHEMA = "query_id bigint, vec_id bigint, cell int, distance double"
 _ENTRIES_PER_CELL = 8
+_TRAINING_VECTORS_PER_CENTROID = 10
 _BLOCK_VALUES = 2**22
+_VALUES_AT_ONCE = 2**20
 
 
 @dataclass(frozen=True)
 class MultiIndex:
-    """`entries` has every indexed vector with its `cell`. The rest has at most MAX_CENTROIDS² numbers."""
+    """`entries` has every indexed vector with its `cell`. The size of the training sample bounds the rest."""
 
     entries: DataFrame
     codebooks: Codebooks
@@ -59,6 +59,16 @@ def _sample(vectors: DataFrame, size: int) -> pa.Table:
     return vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(size).toArrow()
 
 
+def centroids_per_half(count: int, max_training_vectors: int = MAX_TRAINING_VECTORS) -> int:
+    """Enough for cells of about eight of the `count` vectors, as far as the training sample can tell centroids apart.
+
+    The default sample serves 32 million vectors, with 32 MB of cell sizes; twice the sample serves four times as many.
+    Beyond that every vector is still indexed, in fuller cells.
+    """
+    supported = max(max_training_vectors // _TRAINING_VECTORS_PER_CENTROID, 1)
+    return min(math.isqrt(count // _ENTRIES_PER_CELL) + 1, supported)
+
+
 def build_index(vectors: DataFrame, max_training_vectors: int = MAX_TRAINING_VECTORS) -> MultiIndex | None:
     """Index every usable vector, with centroids learnt from at most `max_training_vectors`. None if there is none."""
     usable = checkpoint(_usable(vectors))
@@ -67,7 +77,7 @@ def build_index(vectors: DataFrame, max_training_vectors: int = MAX_TRAINING_VEC
         return None
     dimensions, count = commonest
     usable = usable.where(F.size("embedding") == dimensions)
-    centroids = min(math.isqrt(count // _ENTRIES_PER_CELL) + 1, MAX_CENTROIDS)
+    centroids = centroids_per_half(count, max_training_vectors)
     codebooks = Codebooks.fit(_matrix(_sample(usable, max_training_vectors), dimensions), centroids)
 
     def quantise(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -92,23 +102,44 @@ class _Block:
         self.vectors = _matrix(entries, dimensions)
         self._squares = np.square(self.vectors).sum(axis=1)
 
-    def _shortlist(self, rows: np.ndarray, vector: np.ndarray, k: int) -> np.ndarray:
-        """The rows that may be among the nearest, by dot products with a wide margin for their rounding."""
-        rough = self._squares[rows] - 2 * (self.vectors.take(rows, axis=0) @ vector)
-        margin = 1e-9 * (self._squares[rows] + vector @ vector)
-        return rows[~(rough - margin > np.partition(rough + margin, k - 1)[k - 1])] if len(rows) > k else rows
-
-    def nearest(self, queries: pa.RecordBatch | pa.Table, k: int, eligible: Iterator[np.ndarray | bool]) -> Columns:
-        """For each query, the `k` nearest of its `eligible` entries by exact distance, apart from itself."""
-        found = []
-        vectors = _matrix(queries, self.vectors.shape[1])
-        for query_id, vector, mask in zip(queries["vec_id"].to_numpy(), vectors, eligible, strict=False):
-            rows = self._shortlist(np.flatnonzero(mask & (self.ids != query_id)), vector, k)
-            distances = np.sqrt(np.square(self.vectors[rows] - vector).sum(axis=1))
-            best = np.argsort(distances, kind="stable")[:k]
-            found.append((np.full(len(best), query_id), self.ids[rows[best]], self.cells[rows[best]], distances[best]))
-        names = ("query_id", "vec_id", "cell", "distance")
-        return dict(zip(names, map(np.concatenate, zip(*found, strict=True)), strict=True))
+    def _eligible(self, queries: pa.RecordBatch | pa.Table) -> np.ndarray:
+        """Queries by entries: all but the query itself, within its `visited` cells if it has that column."""
+        eligible = queries["vec_id"].to_numpy()[:, None] != self.ids
+        if "visited" in queries.schema.names:
+            bits = np.frombuffer(b"".join(queries["visited"].to_pylist()), np.uint8).reshape(len(queries), -1)
+            eligible &= np.unpackbits(bits, axis=1).view(bool)[:, self.cells - queries["cell"][0].as_py()]
+        return eligible
+
+    def _shortlist(self, vectors: np.ndarray, eligible: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The (query, entry) pairs that may be nearest, by one matrix product with a wide margin for its rounding."""
+        rows = np.flatnonzero(eligible.any(axis=0))
+        eligible = eligible[:, rows]
+        if len(rows) > k:
+            rough = self._squares[rows] - 2 * vectors @ self.vectors[rows].T
+            margin = 1e-9 * (self._squares[rows] + np.square(vectors).sum(axis=1, keepdims=True))
+            bound = np.partition(np.where(eligible, rough + margin, np.inf), k - 1, axis=1)[:, k - 1, None]
+            eligible &= ~(rough - margin > bound)
+        asked, listed = np.nonzero(eligible)
+        return asked, rows[listed]
+
+    def nearest(self, queries: pa.RecordBatch | pa.Table, k: int) -> Iterator[Columns]:
+        """For each query, the `k` nearest of its eligible entries by exact distance."""
+        dimensions, step = self.vectors.shape[1], max(_VALUES_AT_ONCE // len(self.ids), 1)
+        for some in (queries.slice(start, step) for start in range(0, len(queries), step)):
+            vectors = _matrix(some, dimensions)
+            asked, rows = self._shortlist(vectors, self._eligible(some), k)
+            # Copies of one vector all tie, so a shortlist can be as long as the block.
+            parts = np.array_split(np.arange(len(rows)), len(rows) * dimensions // _VALUES_AT_ONCE + 1)
+            differences = (self.vectors[rows[part]] - vectors[asked[part]] for part in parts)
+            distances = np.sqrt(np.concatenate([np.square(part).sum(axis=1) for part in differences]))
+            places = np.arange(len(asked)) - np.searchsorted(asked, asked)
+            best = np.lexsort((distances, asked))[places < k]
+            yield {
+                "query_id": some["vec_id"].to_numpy()[asked[best]],
+                "vec_id": self.ids[rows[best]],
+                "cell": self.cells[rows[best]],
+                "distance": distances[best],
+            }
 
 
 def _ranked(matches: DataFrame, k: int) -> DataFrame:
@@ -120,6 +151,27 @@ def _searchable(index: MultiIndex, queries: DataFrame) -> DataFrame:
     return _usable(queries).where(F.size("embedding") == index.dimensions)
 
 
+def _entries_before(index: MultiIndex, query: np.ndarray, cells: list[int]) -> list[int]:
+    """How many entries a query visits before it reaches each of `cells`. The traversal stops at the last of them."""
+    order, wanted, before, visited = index.codebooks.nearest_cells(query), set(cells), {}, 0
+    while len(before) < len(wanted):
+        if (cell := next(order)) in wanted:
+            before[cell] = visited
+        visited += index.cell_sizes.item(cell)
+    return [before[cell] for cell in cells]
+
+
+def _cells_to_visit(codebooks: Codebooks, sizes: np.ndarray, query: np.ndarray, to_visit: int) -> np.ndarray:
+    """The query's nearest cells with entries, until they hold `to_visit`, in the order of their numbers."""
+    cells = []
+    for cell in codebooks.nearest_cells(query):
+        if size := sizes.item(cell):
+            cells.append(cell)
+            if (to_visit := to_visit - size) <= 0:
+                break
+    return np.sort(cells)
+
+
 def entries_needed(index: MultiIndex, queries: DataFrame, k: int, target_recall: float = TARGET_RECALL) -> int:
     """How many entries a query must visit for `target_recall`.
 
@@ -131,16 +183,14 @@ def entries_needed(index: MultiIndex, queries: DataFrame, k: int, target_recall:
         return k + 1
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return (_Block(batch, dimensions).nearest(sample, k, repeat(True)) for batch in batches)
+        for batch in filter(len, batches):
+            yield from _Block(batch, dimensions).nearest(sample, k)
 
     truth = _ranked(map_batches(index.entries, brute_force, _MATCH_SCHEMA), k).toArrow()
-    depths = [np.zeros(0)]
+    owners, cells, depths = truth["query_id"].to_numpy(), truth["cell"].to_numpy(), []
     for query_id, vector in zip(sample["vec_id"].to_numpy(), _matrix(sample, dimensions), strict=True):
-        order = np.fromiter(index.codebooks.nearest_cells(vector), np.int64)
-        visited_before = np.zeros_like(index.cell_sizes)
-        visited_before[order[1:]] = np.cumsum(index.cell_sizes[order[:-1]])
-        depths.append(visited_before[truth["cell"].to_numpy()[truth["query_id"].to_numpy() == query_id]])
-    depth = np.quantile(np.concatenate(depths), target_recall, method="higher") if len(truth) else 0
+        depths += _entries_before(index, vector, cells[owners == query_id].tolist())
+    depth = np.quantile(depths, target_recall, method="higher") if depths else 0
     return max(int(depth), k) + 1
 
 
@@ -153,23 +203,24 @@ def _dealt_to_blocks(index: MultiIndex, queries: DataFrame, to_visit: int, block
     end_cells = np.searchsorted(cell_ends, np.minimum(block_starts + block_size, cell_ends[-1])) + 1
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        ends = np.cumsum(sizes)
         for batch in batches:
             cell, lot = batch["cell"].to_numpy(), scrambled(batch["vec_id"].to_numpy()).view(np.int64)
-            block = (cell_ends[cell] - 1 - lot % sizes[cell]) // block_size
+            block = (ends[cell] - 1 - lot % sizes[cell]) // block_size
             yield {name: batch[name] for name in batch.schema.names} | {"block": block}
 
+    def marked(block: int, cells: np.ndarray) -> bytes:
+        visited = np.zeros(end_cells[block] - first_cells[block], bool)
+        visited[cells - first_cells[block]] = True
+        return np.packbits(visited).tobytes()
+
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        size_of = sizes.tolist()
         for batch in batches:
             for row, vector in enumerate(_matrix(batch, dimensions)):
-                visited, missing = np.zeros(len(sizes), bool), to_visit
-                for cell in codebooks.nearest_cells(vector):
-                    visited[cell], missing = size_of[cell] > 0, missing - size_of[cell]
-                    if missing <= 0:
-                        break
-                so_far = np.concatenate(([0], np.cumsum(visited)))
-                blocks = np.flatnonzero(so_far[end_cells] > so_far[first_cells])
-                bits = [np.packbits(visited[first_cells[block] : end_cells[block]]).tobytes() for block in blocks]
+                cells = _cells_to_visit(codebooks, sizes, vector, to_visit)
+                starts, ends = np.searchsorted(cells, first_cells), np.searchsorted(cells, end_cells)
+                blocks = np.flatnonzero(ends > starts)
+                bits = [marked(block, cells[starts[block] : ends[block]]) for block in blocks]
                 query = {name: batch[name].take(np.full(len(blocks), row)) for name in batch.schema.names}
                 yield query | {"cell": first_cells[blocks], "block": blocks, "visited": bits}
 
@@ -184,10 +235,6 @@ def search(index: MultiIndex, queries: DataFrame, k: int, to_visit: int) -> Data
     tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     block_size = max(min(math.ceil(count / tasks), _BLOCK_VALUES // dimensions), 1)
 
-    def eligible(block: _Block, visits: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for first_cell, bits in zip(visits["cell"].to_pylist(), visits["visited"].to_pylist(), strict=True):
-            yield np.unpackbits(np.frombuffer(bits, np.uint8)).view(bool)[block.cells - first_cell]
-
     def rerank(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         """Hold one block's entries at a time, and stream its visits past them."""
         block_no, entries, block = None, [], None
@@ -200,7 +247,7 @@ def search(index: MultiIndex, queries: DataFrame, k: int, to_visit: int) -> Data
                     entries.append(rows)
                 elif entries:
                     block = block or _Block(pa.Table.from_batches(entries), dimensions)
-                    yield block.nearest(rows, k, eligible(block, rows))
+                    yield from block.nearest(rows, k)
 
     # Queries are small but slow to route, so they get more tasks than their size would earn them.
     spread = _searchable(index, queries).repartition(tasks, F.xxhash64("vec_id"))
@@ -211,7 +258,11 @@ def search(index: MultiIndex, queries: DataFrame, k: int, to_visit: int) -> Data
 
 
 def nearest_neighbours(
-    vectors: DataFrame, queries: DataFrame, k: int = 10, target_recall: float = TARGET_RECALL
+    vectors: DataFrame,
+    queries: DataFrame,
+    k: int = 10,
+    target_recall: float = TARGET_RECALL,
+    max_training_vectors: int = MAX_TRAINING_VECTORS,
 ) -> DataFrame:
     """`query_id`, `rank`, `vec_id` and `distance` of each query's `k` nearest found, or of all if there are fewer.
 
@@ -222,6 +273,6 @@ def nearest_neighbours(
     """
     found = [empty_frame(vectors.sparkSession, RESULT_SCHEMA)]
     for (length,) in _usable(queries).select(F.size("embedding")).distinct().collect():
-        if index := build_index(vectors.where(F.size("embedding") == length)):
+        if index := build_index(vectors.where(F.size("embedding") == length), max_training_vectors):
             found.append(search(index, queries, k, entries_needed(index, queries, k, target_recall)))
     return union_all(found)

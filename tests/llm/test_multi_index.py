@@ -1,11 +1,12 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from schemewatch.llm import multi_index, queries
 from schemewatch.llm.codebooks import Codebooks
-from schemewatch.llm.multi_index import build_index, entries_needed, nearest_neighbours, search
+from schemewatch.llm.multi_index import build_index, centroids_per_half, entries_needed, nearest_neighbours, search
 from schemewatch.operators.frames import constant_frame
 from tests.llm.support import table, with_clashing_columns
 from tests.support import rows
@@ -46,6 +47,34 @@ def test_clustered_vectors_need_only_a_small_part_of_the_index(spark):
     assert recall(search(index, frame.where("vec_id % 50 = 0"), 10, to_visit), points, range(0, 5000, 50)) >= 0.9
 
 
+def test_the_visited_share_falls_as_clustered_vectors_grow(spark):
+    generator, shares = np.random.default_rng(3), []
+    for count in (1000, 4000, 16000):
+        centres = generator.normal(size=(count // 50, 16))
+        points = centres[generator.integers(len(centres), size=count)] + generator.normal(0, 0.2, (count, 16))
+        frame = vectors(spark, enumerate(points.tolist()))
+        index, asked = build_index(frame), frame.where("vec_id % 100 = 0")
+        to_visit = entries_needed(index, asked, 10)
+        assert recall(search(index, asked, 10, to_visit), points, range(0, count, 100)) >= 0.9
+        shares.append(to_visit / count)
+    assert shares[0] > 2 * shares[1] > 4 * shares[2]
+
+
+def test_codebooks_grow_with_the_table_as_far_as_the_sample_allows():
+    assert [centroids_per_half(count) for count in (1, 80_000, 8_000_000, 10**9)] == [1, 101, 1001, 2000]
+    assert centroids_per_half(10**9, max_training_vectors=40_000) == 4000
+
+
+def test_reranking_in_small_steps_gives_the_exact_neighbours(monkeypatch):
+    monkeypatch.setattr(multi_index, "_VALUES_AT_ONCE", 200)
+    points = np.random.default_rng(4).integers(1, 4, (60, 3)).astype(float)
+    entries = pa.table({"vec_id": range(60), "embedding": points.tolist(), "cell": [0] * 60})
+    found = np.concatenate([step["vec_id"] for step in multi_index._Block(entries, 3).nearest(entries, 5)])
+    for own, nearest in enumerate(found.reshape(60, 5).tolist()):
+        order = np.argsort(np.linalg.norm(points - points[own], axis=1), kind="stable")
+        assert nearest == order[order != own][:5].tolist()
+
+
 def test_a_crowded_cell_is_spread_and_ties_go_to_smaller_ids(spark):
     points = np.random.default_rng(2).normal(size=(1500, 8))
     points[::3] = points[0]
