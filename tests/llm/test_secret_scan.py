@@ -1,11 +1,15 @@
 """Every key, token and password in this module is made up for the test."""
 
 import hashlib
+import math
 import random
 import re
 import string
+from collections import Counter, defaultdict
+from itertools import groupby
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from schemewatch.llm import queries
@@ -45,6 +49,58 @@ def by_rule(text):
     return sorted(spans, key=lambda span: span[1])
 
 
+def normal_tail(z):
+    return math.erfc(z / math.sqrt(2)) / 2
+
+
+def chi_squared_tail(statistic, freedom):
+    variance = 2 / (9 * freedom)
+    return normal_tail((math.cbrt(statistic / freedom) - 1 + variance) / math.sqrt(variance))
+
+
+def pearson(drawn, urn):
+    expected = {kind: len(drawn) * count / len(urn) for kind, count in Counter(urn).items()}
+    return sum((drawn.count(kind) - count) ** 2 / count for kind, count in expected.items())
+
+
+def plain_battery(token):
+    """A token's encoding and p-value, from the textbook form of each test."""
+    token, n = token.translate(str.maketrans("-_", "+/")), len(token)
+    name, _, alphabet = next(known for known in ENCODINGS if re.fullmatch(known.pattern, token))
+    classes, urn = ([(own.isdigit(), own.isupper()) for own in text] for text in (token, alphabet))
+    between, kinds = pearson(classes, urn), len(set(urn))
+    within = pearson(token, alphabet) - between
+    tails = [chi_squared_tail(between, kinds - 1), chi_squared_tail(within, len(alphabet) - kinds)]
+    squares, cubes = (sum(count**power for count in Counter(classes).values()) for power in (2, 3))
+    if variance := (squares * (squares + n * (n + 1)) - 2 * n * cubes - n**3) / (n * n * (n - 1)):
+        tails.append(2 * normal_tail(abs(len(list(groupby(classes))) - (n + 1 - squares / n)) / math.sqrt(variance)))
+    places = np.array([alphabet.index(own) for own in token], float)
+    if (places := places - places.mean()).any():
+        correlation = places @ np.roll(places, 1) / (places @ places)
+        tails.append(2 * normal_tail(abs(correlation + 1 / (n - 1)) * math.sqrt(n + 1)))
+    surprise = -math.log(max(math.prod(tails), 1e-300))
+    return name, math.exp(-surprise) * sum(surprise**power / math.factorial(power) for power in range(4))
+
+
+def plain_spans(texts):
+    """For each text, the spans of the rules and of the suspects that Benjamini and Hochberg's procedure leaves."""
+    strata, spans = defaultdict(list), list(map(by_rule, texts))
+    for text_no, text in enumerate(texts):
+        for match in re.finditer("([A-Za-z0-9+/_-]{16,})={0,2}", text or ""):
+            if len(match[1]) >= 20 or all(re.search(kind, match[1]) for kind in ("[0-9]", "[A-Z]", "[a-z]")):
+                name, p = plain_battery(match[1])
+                rounded_up = 2 ** (math.ceil(4 * math.log2(p)) / 4)
+                strata[name, len(match[1]).bit_length() - 5].append((rounded_up, text_no, match.span()))
+    for (_, band), suspects in strata.items():
+        suspects.sort()
+        step = FALSE_DISCOVERY_RATE / 4**band / len(suspects)
+        cleared = max((rank for rank, (p, _, _) in enumerate(suspects, 1) if p <= rank * step), default=0)
+        for _, text_no, span in suspects[cleared:]:
+            if span not in [found[1:] for found in spans[text_no]]:
+                spans[text_no].append(("random", *span))
+    return [sorted(own, key=lambda span: span[1]) for own in spans]
+
+
 def p_values(spark, tokens):
     return [row["p"] for row in collected(documents(spark, tokens).withColumn("p", randomness(F.col("text"))))]
 
@@ -58,6 +114,23 @@ def test_random_tokens_get_roughly_uniform_p_values(spark):
     assert np.mean(p < 0.01) < 0.025 and 0.4 < np.mean(p < 0.5) < 0.6
 
 
+def test_p_values_equal_a_plain_computation(spark):
+    keys = [key(seed, 16 + seed, known.alphabet) for known in ENCODINGS for seed in range(0, 60, 4)]
+    tokens = [*ORDINARY, "a" * 30, *keys]
+    for tested, (name, p) in zip(p_values(spark, tokens), map(plain_battery, tokens), strict=True):
+        assert tested == {"encoding": name, "p_value": pytest.approx(p, rel=0.015, abs=1e-200)}
+
+
+def test_all_spans_equal_a_plain_computation(spark):
+    alphabets = [known.alphabet for known in ENCODINGS]
+    keys = [key(seed, 16 + seed % 60, alphabets[seed % len(alphabets)]) for seed in range(200)]
+    frames = ["é {} and {}== 🙂", "see {}, token: {}", "{}\n{}"]
+    texts = [frames[at % 3].format(ORDINARY[at % len(ORDINARY)], own) for at, own in enumerate(keys)]
+    found = collected(with_secrets(documents(spark, texts)))
+    assert [[tuple(span.values()) for span in row["secrets"]] for row in found] == plain_spans(texts)
+    assert {span["kind"] for row in found for span in row["secrets"]} == {"assign", "hex", "random"}
+
+
 def test_cutoffs_follow_benjamini_and_hochberg(spark):
     tokens = [key(seed, 24) for seed in range(100)] + ["".join(words(seed, 6)).title() for seed in range(100)]
     tokens = [token for token, row in zip(tokens, p_values(spark, tokens), strict=True) if row["encoding"] == "base62"]
@@ -113,12 +186,14 @@ def test_no_documents_give_no_rows(spark):
 
 
 def test_the_findings_in_a_corpus_match_a_plain_search(spark, sample_extract):
-    def expected(doc):
+    def listed(spans):
+        return ",".join(":".join(map(str, span)) for span in spans)
+
+    def expected(doc, all_spans):
         spans = by_rule(doc["text"])
-        listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in RULES)
-        return doc["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest()
+        return doc["doc_id"], *counts, hashlib.sha256(listed(spans).encode()).hexdigest(), listed(all_spans)
 
-    result = queries.secret_findings(spark, sample_extract)
+    docs, result = table(sample_extract, "documents"), queries.secret_findings(spark, sample_extract)
     assert not re.search("Python|Exchange", plan_of(result, "simple"))
-    assert rows(result.drop("spans")) == sorted(map(expected, table(sample_extract, "documents")))
+    assert rows(result) == sorted(map(expected, docs, plain_spans([doc["text"] for doc in docs])))
