@@ -3,7 +3,8 @@
 A file-source stream reports new files, oldest first and in batches of bounded size, without reading them. Spark's
 source passes over empty files, names that start with '_' or '.', and files that were replaced, yet every upload must
 get a status. So a batch takes, from the executors' own listing, all files that no run has seen up to its newest, and
-whatever is newer than the last batch is swept up afterwards.
+whatever is newer than the last batch is swept up afterwards. That listing is compared with the earlier arrivals once
+per catch-up, however many batches follow.
 
 Each batch is an ordinary run. It stores its list of files first and every step only once, so a run that stopped is
 simply restarted, and the ledger keeps out content that was staged however long ago and in either format.
@@ -11,22 +12,22 @@ simply restarted, and the ledger keeps out content that was staged however long
 
 import time
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache, partial
+from itertools import count
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from schemewatch.operators.ranking import highest
 from schemewatch.plans.intake import take_files, unseen_files
 from schemewatch.plans.stage import validate_and_stage
 from schemewatch.plans.validate import ValidationOptions
 from schemewatch.register import Register
-from schemewatch.sources.inbox import FolderInbox, Inbox
+from schemewatch.sources.inbox import FolderInbox
 from schemewatch.staging.declarations import Declarations
-from schemewatch.staging.pruning import tick_of
-from schemewatch.storage.scratch import checkpoint
+from schemewatch.storage.scratch import working_folder
 from schemewatch.streaming import running
+from schemewatch.streaming.backlog import END_OF_TIME, Backlog
 from schemewatch.validation import outcomes
 from schemewatch.warehouse import Run, Warehouse
 
@@ -55,36 +56,48 @@ class DropFolder:
         logs = warehouse.validation_log, warehouse.staging_log, warehouse.master_log
         return all(table.has(run_id) for table in (warehouse.error_reports, warehouse.ledger, *logs))
 
-    def _process(self, run: Run, inbox: Inbox, files: DataFrame) -> None:
+    def _process(self, run: Run, inbox: FolderInbox, previous: Run | None = None) -> None:
+        """A new run takes the whole of `inbox`; one that stopped takes the files that it had chosen."""
         options = ValidationOptions(self.use_rules, export_logs=False, csv_files=self.csv_files, staged_only=True)
-        take_files(self.warehouse, run, inbox, files)
+        take_files(self.warehouse, run, inbox, inbox.listing, previous)
         filings = self.warehouse.filings(run)
         validate_and_stage(self.warehouse, run, filings, self.register(), options, self.declarations)
 
-    def _take(self, inbox: Inbox, arrived: Column) -> None:
-        """Finish the last run if it stopped, and then start another if any unseen file has `arrived`."""
-        runs, unseen = self._runs(), unseen_files(self.warehouse, inbox, self.csv_files)
+    def _backlog(self, scratch: str) -> Backlog:
+        """Finish the last run if it stopped, and set aside the files that no run has seen."""
+        inbox, runs = FolderInbox.scan(self.warehouse.spark, self.folder), self._runs()
         if runs and not self._is_finished(runs[-1]):
-            self._process(Run(runs[-1]), inbox, self.warehouse.arrivals.read(runs[-1:]))
-        if not (files := checkpoint(unseen.where(arrived))).isEmpty():
-            self._process(Run(f"{RUN_PREFIX}{len(runs) + 1:08d}"), inbox, files)
+            self._process(Run(runs[-1]), inbox)
+        return Backlog(replace(inbox, listing=unseen_files(self.warehouse, inbox, self.csv_files)), f"{scratch}/files")
 
-    def catch_up(self) -> None:
-        """Stage all that has arrived, in order of arrival. How that is split into batches never changes the result."""
-        spark = self.warehouse.spark
-        # Listed once, and only after the stream has settled which files it will report.
-        inbox = cache(partial(FolderInbox.scan, spark, self.folder))
+    def _follow(self, take: Callable[[int], None]) -> None:
+        """Call `take` with the time of the newest file of each batch that the stream reports."""
 
         def take_batch(files: DataFrame, _: int) -> None:
             # The stream knows times only to the millisecond.
             if (newest := highest(files.selectExpr("unix_micros(modificationTime) + 999 AS tick"), "tick")) is not None:
-                self._take(inbox(), tick_of(F.col("received_at")) <= newest)
+                take(newest)
 
         options = {"maxFilesPerTrigger": self.files_per_batch, "recursiveFileLookup": True, "ignoreMissingFiles": True}
-        stream = spark.readStream.load(str(self.folder), "binaryFile", _FILE_SCHEMA, **options)
+        stream = self.warehouse.spark.readStream.load(str(self.folder), "binaryFile", _FILE_SCHEMA, **options)
         progress = f"{self.warehouse.root}/intake/drop_folder_progress"
         running.start(stream.select("modificationTime"), take_batch, progress, every=None).awaitTermination()
-        self._take(inbox(), F.lit(True))
+
+    def catch_up(self) -> None:
+        """Stage all that has arrived, in order of arrival. How that is split into batches never changes the result."""
+        with working_folder(self.warehouse.spark, "backlog") as scratch:
+            # Listed once, and only after the stream has settled which files it will report.
+            backlog, numbers, previous = cache(partial(self._backlog, scratch)), count(len(self._runs()) + 1), None
+
+            def take(until: int) -> None:
+                nonlocal previous
+                if due := backlog().take(until):
+                    run = Run(f"{RUN_PREFIX}{next(numbers):08d}")
+                    self._process(run, due, previous)
+                    previous = run
+
+            self._follow(take)
+            take(END_OF_TIME)
 
     def watch(self, pause_seconds: float) -> None:
         """Catch up again and again, until interrupted."""
