@@ -5,6 +5,7 @@ goes through the two libraries once instead of at every occurrence.
 """
 
 import os
+from collections.abc import Iterable
 from itertools import repeat
 from pathlib import Path
 from typing import NamedTuple
@@ -15,10 +16,12 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from schemewatch.llm.batches import decoded
 from schemewatch.llm.lockstep import Encoded
 from schemewatch.llm.vocabulary import Vocabulary
 
 REMEMBERED_BYTES = 2**22
+WORDS_PER_RUN = 32
 _SPACE_MARK = "▁"
 _SPACE = ord(" ")
 _IDS = pa.list_(pa.int32())
@@ -40,6 +43,23 @@ def _word_edges(data: bytes, text_edges: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edges)
 
 
+def _edges(values: pa.Array) -> np.ndarray:
+    """Where each value would start, and the last one end, if their bytes were joined."""
+    return np.append(0, np.cumsum(pc.binary_length(values).to_numpy(), dtype=np.int64))
+
+
+def _cut_at(data: bytes, edges: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
+
+
+def _in_runs(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Up to WORDS_PER_RUN words at a time, joined only where they stay apart, and the number of words in each run."""
+    data, edges = b"".join(words.to_numpy(zero_copy_only=False)), _edges(words)
+    starts_run = ~np.isin(edges, _word_edges(data, edges[:0]), kind="table")
+    starts_run[::WORDS_PER_RUN] = True
+    return _cut_at(data, edges[starts_run]), np.diff(np.flatnonzero(starts_run))
+
+
 class TokenizerPair(NamedTuple):
     """The two models as read from their files, so that executors need no copy, and the bytes of each one's tokens."""
 
@@ -78,19 +98,43 @@ class PairEncoder:
         self._numbers, self._bytes = {}, 0
         self._ids, self._faithful = [pa.array([], _IDS)] * 2, np.zeros(0, bool)
 
-    def _learn(self, words: pa.Array) -> None:
-        """Encode new words, which start with a space, and note for each whether both encodings spell it."""
-        raw = words.to_pylist()
-        texts = [word.decode(errors="replace") for word in raw]
+    def _encoded(self, stretches: pa.Array) -> tuple[list[pa.ListArray], np.ndarray]:
+        """Both libraries' ids for stretches of text that start with a space, and for each whether both spell it."""
+        texts = decoded(stretches)
         a = [encoding.ids for encoding in self._byte_level.encode_batch_fast(texts, add_special_tokens=False)]
-        sides = pa.array(a, _IDS), pa.array(self._pieces.encode([text[1:] for text in texts], num_threads=1), _IDS)
-        faithful = np.ones(len(raw), bool)
+        sides = [pa.array(a, _IDS), pa.array(self._pieces.encode([text[1:] for text in texts], num_threads=1), _IDS)]
+        faithful = np.ones(len(texts), bool)
         for ids, tokens in zip(sides, self._tokens, strict=True):
             spelt = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, tokens.take(ids.values)), b"")
-            faithful &= pc.equal(spelt, words).to_numpy(zero_copy_only=False)
-        self._numbers.update(zip(raw, range(len(self._numbers), len(self._numbers) + len(raw)), strict=True))
+            faithful &= pc.equal(spelt, stretches).to_numpy(zero_copy_only=False)
+        return sides, faithful
+
+    def _remember(self, words: pa.Array, sides: Iterable[pa.ListArray], faithful: np.ndarray) -> range:
+        numbers = range(len(self._numbers), len(self._numbers) + len(words))
+        self._numbers.update(zip(words.to_numpy(zero_copy_only=False), numbers, strict=True))
         self._ids = [pa.concat_arrays(both) for both in zip(self._ids, sides, strict=True)]
-        self._faithful, self._bytes = np.append(self._faithful, faithful), self._bytes + sum(map(len, raw))
+        self._faithful, self._bytes = np.append(self._faithful, faithful), self._bytes + words.total_values_length
+        return numbers
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Encode and remember new words, and return their numbers.
+
+        A call into a library costs more than a word does, so words go in runs, whose ids are then cut apart by their
+        lengths in bytes. That needs ids that spell the run; the words of any other run are encoded one by one.
+        """
+        runs, sizes = _in_runs(words)
+        sides, faithful = self._encoded(runs)
+        is_cut, numbers = np.repeat(faithful, sizes), np.empty(len(words), np.int64)
+        cut, others = words.filter(is_cut), words.filter(~is_cut)
+
+        def by_word(by_run: pa.ListArray, tokens: pa.Array) -> pa.ListArray:
+            ids = by_run.filter(faithful).flatten()
+            return pa.ListArray.from_arrays(np.searchsorted(_edges(tokens.take(ids)), _edges(cut)), ids)
+
+        numbers[is_cut] = self._remember(cut, map(by_word, sides, self._tokens), np.ones(len(cut), bool))
+        if len(others):
+            numbers[~is_cut] = self._remember(others, *self._encoded(others))
+        return numbers
 
     def _numbered(self, words: pa.Array) -> np.ndarray:
         """The number under which each of some distinct words is remembered."""
@@ -98,8 +142,7 @@ class PairEncoder:
             self._forget()
         numbers = np.fromiter(map(self._numbers.get, words.to_numpy(zero_copy_only=False), repeat(-1)), np.int64)
         if len(new := np.flatnonzero(numbers < 0)):
-            numbers[new] = len(self._numbers) + np.arange(len(new))
-            self._learn(words.take(new))
+            numbers[new] = self._learn(words.take(new))
         return numbers
 
     def encode(self, texts: list[bytes]) -> tuple[Encoded, Encoded]:
@@ -107,8 +150,7 @@ class PairEncoder:
         data = b"".join(b" " + text for text in texts)
         text_edges = np.cumsum([0, *(len(text) + 1 for text in texts)])
         word_edges = _word_edges(data, text_edges)
-        buffers = [None, pa.py_buffer(word_edges), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(word_edges) - 1, buffers).dictionary_encode()
+        words = _cut_at(data, word_edges).dictionary_encode()
         word_no = self._numbered(words.dictionary)[words.indices.to_numpy()]
 
         first_words = np.searchsorted(word_edges, text_edges)

@@ -112,6 +112,16 @@ def test_forgetting_words_changes_nothing(encoder, monkeypatch):
         assert encoder.encode([text.encode()])[1].ids.tolist() == libraries()[1].encode(text)
 
 
+@pytest.mark.parametrize("words_per_run", [1, 3, 32])
+def test_a_word_that_is_not_spelt_spoils_only_its_own_text(monkeypatch, words_per_run):
+    monkeypatch.setattr(tokenizer_pair, "WORDS_PER_RUN", words_per_run)
+    texts = ["plain first words", "a mark▁inside", "", "ends in spaces  ", " leading", "a", "line\n\n", prose(5), " "]
+    sides = tokenizer_pair.PairEncoder(corpus.standard_tokenizers()).encode([text.encode() for text in texts])
+    for number, text in enumerate(texts):
+        found = [side.ids[side.offsets[number] : side.offsets[number + 1]].tolist() for side in sides]
+        assert found == [[token[0] for token in side] for side in tokens_plainly(text)]
+
+
 def test_odd_long_and_repeated_documents(spark):
     unbroken = "".join(random.Random(3).choices("abc汉012", k=5000))
     texts = [*ODD_TEXTS, prose(4, 14_000), unbroken, (None, "twice over"), (None, "twice over")]
