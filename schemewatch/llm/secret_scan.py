@@ -77,25 +77,28 @@ def fit_cutoffs(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_R
 
 
 def _found(rule: Rule, stands: Callable[[Column], Column] | None = None) -> Column:
-    """The (start, kind_no, end) of a rule's matches. Positions are only worked out for the few texts that have any."""
+    """The (start, kind_no, end, secret_start) of a rule's matches, worked out only for the few texts that have any."""
     text = text_or_empty()
 
-    def span(secret: Column, end: Column) -> Column:
-        start, kind_no = end - F.length(secret), F.lit(KINDS.index(rule.kind))
+    def span(match: Column, end: Column) -> Column:
+        secret = F.regexp_extract(match, rule.pattern, rule.group) if rule.group else match
+        start, kind_no = end - F.length(match), F.lit(KINDS.index(rule.kind))
+        secret_start = (end - F.length(secret)).alias("secret_start")
         kept = stands(secret) if stands else F.length(secret) >= rule.min_length
-        return F.when(kept, F.struct(start.alias("start"), kind_no.alias("kind_no"), end.alias("end")))
+        return F.when(kept, F.struct(start.alias("start"), kind_no.alias("kind_no"), end.alias("end"), secret_start))
 
-    def located(secrets: Column) -> Column:
-        spans = F.array_compact(F.zip_with(secrets, match_ends(text, rule.pattern), span))
-        return F.when(F.size(secrets) > 0, spans).otherwise(F.array())
+    def located(matches: Column) -> Column:
+        spans = F.array_compact(F.zip_with(matches, match_ends(text, rule.pattern), span))
+        return F.when(F.size(matches) > 0, spans).otherwise(F.array())
 
-    return bound(matches_of(text, rule.pattern, rule.group), located)
+    return bound(matches_of(text, rule.pattern), located)
 
 
-def secret_spans(cutoffs: Cutoffs) -> Column:
+def secret_spans(cutoffs: Cutoffs, values_only: bool = False) -> Column:
     """The secrets in `text` as (kind, start, end), in code points with the end exclusive, by start and then kind.
 
-    Spans of different rules may overlap. A suspect that a rule has found exactly is not listed again.
+    A span is a rule's whole match, so that of an assignment starts at its name, or with `values_only` at its value.
+    Spans of different rules may overlap. A suspect that is exactly the secret of a match is not listed again.
     """
     least_to_clear = F.create_map(*(F.lit(part) for entry in sorted(cutoffs.items()) for part in entry))
 
@@ -103,8 +106,11 @@ def secret_spans(cutoffs: Cutoffs) -> Column:
         cutoff = least_to_clear.cast("map<string, int>")[tested["stratum"]]
         return F.coalesce(tested["evidence"] < cutoff, F.lit(True))
 
+    def value_of(span: Column) -> Column:
+        return span.withField("start", span["secret_start"])
+
     def as_suspect(span: Column) -> Column:
-        return span.withField("kind_no", F.lit(KINDS.index(SUSPECT.kind)))
+        return value_of(span).withField("kind_no", F.lit(KINDS.index(SUSPECT.kind)))
 
     def named(span: Column) -> Column:
         kind = F.lit(KINDS)[span["kind_no"]]
@@ -112,7 +118,8 @@ def secret_spans(cutoffs: Cutoffs) -> Column:
 
     def with_suspects(by_rule: Column) -> Column:
         suspects = _found(SUSPECT, lambda suspect: bound(_evidence(suspect), not_cleared))
-        return F.concat(by_rule, F.array_except(suspects, F.transform(by_rule, as_suspect)))
+        listed = F.transform(by_rule, value_of) if values_only else by_rule
+        return F.concat(listed, F.array_except(suspects, F.transform(by_rule, as_suspect)))
 
     return F.transform(F.sort_array(bound(F.concat(*map(_found, RULES)), with_suspects)), named)
 
@@ -145,5 +152,5 @@ def redact_secrets(docs: DataFrame, cutoffs: Cutoffs | None = None, marker: str
 
         return F.when(F.size(spans) > 0, bound(F.encode(text_or_empty(), "UTF-32"), joined)).otherwise(F.col("text"))
 
-    spans = secret_spans(fit_cutoffs(docs) if cutoffs is None else cutoffs)
+    spans = secret_spans(fit_cutoffs(docs) if cutoffs is None else cutoffs, values_only=True)
     return with_derived(docs, spans, lambda found: {"text": redacted(found)})

@@ -39,9 +39,9 @@ def key(seed, length=32, alphabet=string.ascii_letters + string.digits):
     return "".join(random.Random(seed).choices(alphabet, k=length))
 
 
-def by_rule(text):
+def by_rule(text, values_only=False):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(group if values_only else 0))
         for kind, (pattern, group, least) in RULES.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -96,7 +96,7 @@ def plain_spans(texts):
         step = FALSE_DISCOVERY_RATE / 4**band / len(suspects)
         cleared = max((rank for rank, (p, _, _) in enumerate(suspects, 1) if p <= rank * step), default=0)
         for _, text_no, span in suspects[cleared:]:
-            if span not in [found[1:] for found in spans[text_no]]:
+            if span not in [found[1:] for found in by_rule(texts[text_no], values_only=True)]:
                 spans[text_no].append(("random", *span))
     return [sorted(own, key=lambda span: span[1]) for own in spans]
 
@@ -166,6 +166,13 @@ def test_the_rules_match_a_plain_search_on_odd_rows(spark):
         assert [tuple(span.values()) for span in row["secrets"] if span["kind"] != "random"] == by_rule(row["text"])
 
 
+def test_an_assignment_spans_its_name_and_only_its_value_must_be_long(spark):
+    texts = ["🙂 Token = 'aaaabbbbcccc'", "password=aaaabbbbccc", "api_key:0123456789abcdef"]
+    found = collected(with_secrets(documents(spark, texts)))
+    expected = [[("assign", 2, 23)], [], [("assign", 0, 24), ("hex", 8, 24)]]
+    assert [[tuple(span.values()) for span in row["secrets"]] for row in found] == expected
+
+
 def test_redaction_replaces_each_stretch_once(spark):
     hexadecimal = key(1, 40, "0123456789abcdef")
     cases = {
