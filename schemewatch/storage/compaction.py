@@ -3,21 +3,26 @@
 A merge is written beside the loads, its rows are counted against theirs, and only then does one small write send
 readers to it. So they see every row exactly once at any time, wherever the job stops. The replaced folders are retired,
 not deleted, since a query that is running may still read them; `retired_folders` lists them for the storage's operator.
+
+Large named tables are merged in `stretches`, which writes their rows once and nothing else. The rest are shuffled.
 """
 
 import hashlib
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from posixpath import basename
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from schemewatch.storage import files
+from schemewatch.operators.frames import run_together, union_all
+from schemewatch.storage import files, stretches
 from schemewatch.storage.scratch import checkpoint
-from schemewatch.storage.tables import LOAD_NAME, LoadFolders, NamedTables, Table, load_of_row
+from schemewatch.storage.tables import LOAD_NAME, LoadFolders, NamedTables, SortedFile, Table, load_of_row
 
 TARGET_BYTES = 256 * 2**20
 # A merge ends at this many full files, which bounds the work that a stop can lose.
@@ -33,6 +38,11 @@ def _tallies(table: LoadFolders) -> Table:
     return Table(table.spark, f"{table.merges.path}/tally", _TALLY)
 
 
+def _with_load_name(stored: DataFrame) -> DataFrame:
+    named = stored if LOAD_NAME in stored.columns else stored.withColumn(LOAD_NAME, F.lit(None).cast("string"))
+    return named.withColumn(LOAD_NAME, load_of_row())
+
+
 @dataclass(frozen=True)
 class Merge:
     """The rewriting of some `folders`, which hold the given loads and `size` bytes, as one."""
@@ -51,26 +61,62 @@ class Merge:
     def _counted(self, rows: DataFrame, time: str) -> DataFrame:
         name = F.col("table_name") if self._tables else F.lit(basename(self.table.path))
         per_file = rows.groupBy(name.alias("table_name"), "_metadata.file_path", "_metadata.file_size").count()
-        folder = F.regexp_replace("file_path", "/[^/]*$", "")
+        folder = F.regexp_replace("file_path", "(/[0-9]+)?/[^/]*$", "")
         figures = F.count_distinct(folder), F.count("*"), F.sum("count"), F.sum("file_size")
         return per_file.groupBy("table_name").agg(*figures).toDF("table_name", *(f"{f}_{time}" for f in _FIGURES))
 
     def _into_files(self, rows: DataFrame, before: DataFrame) -> DataFrame:
         """Ranges take a pass over the rows to find, which is spared if no table needs more than one file."""
-        if self._tables and before.where(F.col("bytes_before") > self.target_bytes).isEmpty():
-            return rows.repartition(*self._tables)
-        return rows.repartitionByRange(max(math.ceil(self.size / self.target_bytes), 1), *self._tables, *self.order)
+        size = self.size
+        if self._tables:
+            size, largest = before.agg(F.sum("bytes_before"), F.max("bytes_before")).first()
+            if (largest or 0) <= self.target_bytes:
+                return rows.repartition(*self._tables)
+        return rows.repartitionByRange(max(math.ceil(size / self.target_bytes), 1), *self._tables, *self.order)
+
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        return self.table.spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(*folders)
+
+    def _in_order(self, schema: StructType, file: Sequence[stretches.Stretch]) -> DataFrame:
+        def read(stretch: stretches.Stretch) -> DataFrame:
+            stored = self.table.spark.read.schema(schema).parquet(*stretch.folders, recursiveFileLookup=True)
+            rows = _with_load_name(stored).where(F.col(self.order[0]).between(stretch.first, stretch.last))
+            return rows.coalesce(1).sortWithinPartitions(*self.order)
+
+        return union_all(map(read, file)).coalesce(1)
+
+    def _unshuffled_files(self, stored: DataFrame, before: DataFrame) -> list[SortedFile]:
+        """The files of the tables that are too large for one sort and can be merged in stretches, largest first."""
+        if not self._tables or not self.order or dict(stored.dtypes)[self.order[0]] != "bigint":
+            return []
+        too_large = f"rows_before > {stretches.ROWS_PER_SORT} OR bytes_before > {stretches.BYTES_PER_SORT}"
+        large = before.where(too_large).select("bytes_before", "rows_before", "table_name").dropna().collect()
+        if not large:
+            return []
+        of_large = stored.where(F.col("table_name").isin([table.table_name for table in large]))
+        folders = stretches.folders_by_table(of_large, self.order[0])
+
+        def files_of(size: int, rows: int, name: str) -> list[SortedFile]:
+            if not (planned := stretches.stretches_by_file(folders[name], rows, size, self.target_bytes)):
+                return []
+            schema = self._read({folder for file in planned for stretch in file for folder in stretch.folders}).schema
+            return [(name, partial(self._in_order, schema, file)) for file in planned]
+
+        steps = (partial(files_of, *table) for table in sorted(large, reverse=True))
+        return [file for own in run_together(self.table.spark, steps) for file in own]
 
     def write(self) -> None:
-        """Write the replacement, with every column that any of the loads has, and count both. Readers see no change."""
+        """Write the replacement, with every column of each table's loads, and count both. Readers see no change."""
         spark, tallies = self.table.spark, _tallies(self.table)
         if tallies.has(self.name):
             return
-        stored = spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(*self.folders)
+        stored = self._read(self.folders)
         before = checkpoint(self._counted(stored, "before"))
-        named = stored if LOAD_NAME in stored.columns else stored.withColumn(LOAD_NAME, F.lit(None).cast("string"))
-        rows = self._into_files(named.withColumn(LOAD_NAME, load_of_row()), before)
-        folder = self.table.write_merge(rows, self.name, self.order)
+        ready, others = self._unshuffled_files(stored, before), F.lit(True)
+        if ready:
+            others = F.isnull("table_name") | ~F.col("table_name").isin(sorted({name for name, _ in ready}))
+        rows = self._into_files(_with_load_name(stored).where(others), before.where(others))
+        folder = self.table.write_merge(rows, self.name, self.order, ready)
         after = self._counted(spark.read.schema(rows.schema).parquet(folder, recursiveFileLookup=True), "after")
         tallies.append(before.join(after, "table_name", "full").withColumn("merge", F.lit(self.name)), self.name)
 

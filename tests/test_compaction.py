@@ -10,11 +10,11 @@ from schemewatch.operators.frames import constant_frame, union_all
 from schemewatch.plans.compact import compact_stage, compaction_log, control_totals
 from schemewatch.plans.intake import take_over
 from schemewatch.sources.extract import Extract
-from schemewatch.storage import compaction
+from schemewatch.storage import compaction, stretches
 from schemewatch.storage.compaction import Merge, compact, due_merges, merge_history, retired_folders
 from schemewatch.storage.tables import NamedTables, Table
 from schemewatch.warehouse import Run
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, rows, rows_shuffled
 
 SCHEMA = "table_name string, place bigint, added string, load_name string"
 
@@ -90,6 +90,39 @@ def test_files_hold_ranges_of_the_target_size_and_large_loads_stay(spark, tmp_pa
     assert len(files) == 3 and sum(files, []) == sorted(sum(files, []))
 
 
+def test_a_large_table_is_merged_in_order_without_a_shuffle(spark, tmp_path):
+    tables, size = NamedTables(spark, str(tmp_path / "100% new")), 200_000
+
+    def append(load: int, place: str) -> None:
+        large = spark.range(0, size, 1, 2).selectExpr("'a' AS table_name", f"{place} AS place")
+        both = large.union(spark.range(1).selectExpr("'b'", "id"))
+        tables.append(both.selectExpr("*", "to_variant_object(map('at', place)) AS cells"), load, ["place"])
+
+    def assert_merged(loads: int) -> None:
+        assert rows_shuffled(spark, lambda: compact(tables, ["place"], target_bytes=4_000_000)) < 1000
+        files = sorted(Path(tables.loads()[str(loads - 1)], "table=a").rglob("*.parquet"))
+        places = [place for file in files for place in pq.ParquetFile(file).read(["place"])["place"].to_pylist()]
+        assert len(files) > 1 and places == list(range(loads * size))
+        stored = tables.read_all(f"{SCHEMA}, cells variant").where("variant_get(cells, '$.at', 'bigint') = place")
+        expected = [(name, str(load), count) for name, count in (("a", size), ("b", 1)) for load in range(loads)]
+        assert rows(stored.groupBy("table_name", "load_name").count()) == expected
+
+    for load, place in enumerate(["2 * id", "2 * id + 1", f"{2 * size} + id"]):
+        append(load, place)
+    assert_merged(3)
+    assert rows(merge_history(tables), "table_name", "loads_before", "loads_after") == [("a", 3, 1), ("b", 3, 1)]
+
+
+@pytest.mark.parametrize("place", ["nullif(id, 7)", "7L", "xxhash64(id)"])
+def test_null_equal_and_unsorted_keys_are_left_to_the_shuffle(spark, tmp_path, monkeypatch, place):
+    monkeypatch.setattr(stretches, "ROWS_PER_SORT", 4096)
+    tables = NamedTables(spark, str(tmp_path))
+    for load in range(2):
+        tables.append(spark.range(0, 40_000, 1, 1).selectExpr("'a' AS table_name", f"{place} AS place"), load, [])
+    assert rows_shuffled(spark, lambda: compact(tables, ["place"])) >= 80_000
+    assert tables.read_all(SCHEMA).count() == 80_000 and len(tables.finished_merges()) == 1
+
+
 def test_a_backlog_is_merged_in_bounded_steps(spark, tmp_path, monkeypatch):
     tables, expected = small_loads(spark, tmp_path, 6)
     monkeypatch.setattr(compaction, "FILES_PER_MERGE", 1)
