@@ -4,6 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import functions as F
 
+from schemewatch.operators.ranking import numbered
 from schemewatch.sources.inbox import FolderInbox
 from schemewatch.staging.pruning import tick_of
 from schemewatch.storage.scratch import checkpoint
@@ -25,6 +26,15 @@ class Backlog:
         self._inbox, self._stored = inbox, listed.sparkSession.read.schema(listed.schema).parquet(folder)
         self._taken_until = -END_OF_TIME
 
+    def batch_ends(self, files_per_batch: int) -> list[int]:
+        """The time of each batch's last file, in order. Empty and hidden files, mostly leftovers, are not counted."""
+        counted = self._stored.where("size_bytes > 0 AND file_path NOT RLIKE '(^|/)[_.]'").select("tick")
+        files, newest = counted.agg(F.count("*"), F.max("tick")).first()
+        if files <= files_per_batch:
+            return [] if newest is None else [newest]
+        full = numbered(counted, ["tick"], "place").where(F.col("place") % files_per_batch == 0)
+        return sorted({newest, *(row.tick for row in full.collect())})
+
     def take(self, until: int = END_OF_TIME) -> FolderInbox | None:
         """The files not yet handed out that arrived by `until`, in microseconds since 1970. None if there are none."""
         if until <= self._taken_until:

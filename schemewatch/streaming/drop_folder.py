@@ -1,19 +1,18 @@
 """Watching the drop folder, and taking raw files through the gate into the stage as they arrive.
 
-A file-source stream reports new files, oldest first and in batches of bounded size, without reading them. Spark's
-source passes over empty files, names that start with '_' or '.', and files that were replaced, yet every upload must
-get a status. So a batch takes, from the executors' own listing, all files that no run has seen up to its newest, and
-whatever is newer than the last batch is swept up afterwards. That listing is compared with the earlier arrivals once
-per catch-up, however many batches follow.
+The executors list the folder and compare it with the earlier arrivals, once per catch-up. A file-source stream over the
+folder itself would bring every file's status to the driver, again at each start, so the stream follows a queue instead,
+with one small note for each batch of bounded size. A batch takes all files that no run has seen up to the time in its
+note, and whatever is newer than the last batch is swept up afterwards.
 
 Each batch is an ordinary run. It stores its list of files first and every step only once, so a run that stopped is
 simply restarted, and the ledger keeps out content that was staged however long ago and in either format.
 """
 
 import time
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import cache, partial
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -25,6 +24,7 @@ from schemewatch.plans.validate import ValidationOptions
 from schemewatch.register import Register
 from schemewatch.sources.inbox import FolderInbox
 from schemewatch.staging.declarations import Declarations
+from schemewatch.storage.files import locate, write_note
 from schemewatch.storage.scratch import working_folder
 from schemewatch.streaming import running
 from schemewatch.streaming.backlog import END_OF_TIME, Backlog
@@ -33,7 +33,6 @@ from schemewatch.warehouse import Run, Warehouse
 
 RUN_PREFIX = "drop-"
 FILES_PER_BATCH = 100_000
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 @dataclass(frozen=True)
@@ -48,6 +47,10 @@ class DropFolder:
     declarations: Declarations | None = None
     files_per_batch: int = FILES_PER_BATCH
 
+    def __post_init__(self) -> None:
+        if self.files_per_batch < 1:
+            raise ValueError("a batch must hold at least one file")
+
     def _runs(self) -> list[str]:
         return sorted(run_id for run_id in self.warehouse.arrivals.loads() if run_id.startswith(RUN_PREFIX))
 
@@ -70,33 +73,36 @@ class DropFolder:
             self._process(Run(runs[-1]), inbox)
         return Backlog(replace(inbox, listing=unseen_files(self.warehouse, inbox, self.csv_files)), f"{scratch}/files")
 
-    def _follow(self, take: Callable[[int], None]) -> None:
-        """Call `take` with the time of the newest file of each batch that the stream reports."""
+    def _follow(self, ends: Sequence[int], take: Callable[[int], None]) -> None:
+        """Queue the batches that end at these times, and call `take` with the end of each that the stream reports."""
+        spark, queue = self.warehouse.spark, f"{self.warehouse.root}/intake/drop_folder_queue"
+        file_system, notes = locate(spark, f"{queue}/batches")
+        file_system.mkdirs(notes)
+        for end in ends:
+            write_note(spark, f"{queue}/batches/{uuid.uuid4().hex}.csv", str(end))
 
-        def take_batch(files: DataFrame, _: int) -> None:
-            # The stream knows times only to the millisecond.
-            if (newest := highest(files.selectExpr("unix_micros(modificationTime) + 999 AS tick"), "tick")) is not None:
-                take(newest)
+        def take_batch(note: DataFrame, _: int) -> None:
+            until = highest(note, "until", -END_OF_TIME)
+            # Notes with equal file times come in any order, which must not join their batches.
+            for end in (*(earlier for earlier in ends if earlier < until), until):
+                take(end)
 
-        options = {"maxFilesPerTrigger": self.files_per_batch, "recursiveFileLookup": True, "ignoreMissingFiles": True}
-        stream = self.warehouse.spark.readStream.load(str(self.folder), "binaryFile", _FILE_SCHEMA, **options)
-        progress = f"{self.warehouse.root}/intake/drop_folder_progress"
-        running.start(stream.select("modificationTime"), take_batch, progress, every=None).awaitTermination()
+        stream = spark.readStream.option("maxFilesPerTrigger", 1).csv(f"{queue}/batches", "until bigint")
+        running.start(stream, take_batch, f"{queue}/progress", every=None).awaitTermination()
 
     def catch_up(self) -> None:
         """Stage all that has arrived, in order of arrival. How that is split into batches never changes the result."""
         with working_folder(self.warehouse.spark, "backlog") as scratch:
-            # Listed once, and only after the stream has settled which files it will report.
-            backlog, numbers, previous = cache(partial(self._backlog, scratch)), count(len(self._runs()) + 1), None
+            backlog, numbers, previous = self._backlog(scratch), count(len(self._runs()) + 1), None
 
             def take(until: int) -> None:
                 nonlocal previous
-                if due := backlog().take(until):
+                if due := backlog.take(until):
                     run = Run(f"{RUN_PREFIX}{next(numbers):08d}")
                     self._process(run, due, previous)
                     previous = run
 
-            self._follow(take)
+            self._follow(backlog.batch_ends(self.files_per_batch), take)
             take(END_OF_TIME)
 
     def watch(self, pause_seconds: float) -> None:

@@ -83,3 +83,7 @@ def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
 
 def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
     return _counted(spark, "shuffleRecordsWritten", action)
+
+
+def bytes_to_driver(spark: SparkSession, action: Callable[[], object]) -> int:
+    return _counted(spark, "resultSize", action)

@@ -29,6 +29,11 @@ def test_every_file_is_handed_out_once_and_equal_times_stay_together(spark, tmp_
     assert backlog.take() is None
 
 
+def test_batches_end_after_so_many_files_that_are_not_empty(spark, tmp_path):
+    backlog = Backlog(inbox_of(spark, 8), f"{tmp_path}/files")
+    assert [backlog.batch_ends(files) for files in (3, 7)] == [[3, 6, 7], [7]]
+
+
 def test_an_empty_inbox_has_no_backlog(spark, tmp_path):
     assert Backlog(inbox_of(spark, 0), f"{tmp_path}/files").take() is None
 

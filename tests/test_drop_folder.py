@@ -9,7 +9,7 @@ from schemewatch import cli
 from schemewatch.streaming.drop_folder import file_outcomes
 from schemewatch.warehouse import Warehouse
 from tests.site import ENVELOPE, FILER, job, stopped_at
-from tests.support import rows
+from tests.support import bytes_to_driver, rows
 from tests.xlsx import workbook
 
 
@@ -85,3 +85,14 @@ def test_a_backlog_is_cut_into_batches_and_csv_files_are_optional(site, warehous
     catch_up(site, "--files-per-batch", "1")
     assert len(warehouse.arrivals.loads()) == 2
     assert rows(file_outcomes(warehouse), "file_path", "status") == sorted((file[0], file[2]) for file in FILES[:3])
+
+
+def test_the_listing_of_the_folder_does_not_reach_the_driver(spark, site, warehouse):
+    def sent_with(folders: int) -> int:
+        for number in range(folders):
+            (site / "drop" / str(number)).mkdir(parents=True, exist_ok=True)
+            (site / "drop" / str(number) / "cover letter.txt").write_text("no return")
+        return bytes_to_driver(spark, lambda: catch_up(site))
+
+    with_few = sent_with(20)
+    assert sent_with(1000) < 1.5 * with_few
