@@ -54,6 +54,19 @@ def test_a_current_score_reads_as_much_with_24_loads_as_with_one(spark, warehous
     assert score_history(warehouse.scoring_inputs(register), [late_contributions()]).count() == 3 + 24 * (SCHEMES - 1)
 
 
+def test_many_small_batches_are_shuffled_once_for_a_current_score(spark, warehouse):
+    schemes = constant_frame(spark, [(0, "scheme", "0", None, None, None)], ENTITY_SCHEMA)
+    register, scores = Register(schemes, constant_frame(spark, [], APPOINTMENT_SCHEMA)), []
+    row_by_row = F.expr("time_added_to_db + INTERVAL 1 MICROSECOND * row_id")
+    warehouse.stage.take_over(monthly_contributions(spark, 0).withColumn("time_added_to_db", row_by_row), "1")
+
+    def score() -> None:
+        scores.extend(rows(current_scores(warehouse.scoring_inputs(register), late_contributions())))
+
+    assert rows_shuffled(spark, score) < 1.1 * SCHEMES * MEMBERS
+    assert scores == [("0", 2022, "January", 10, 1)]
+
+
 def test_a_load_without_its_index_still_counts(spark, warehouse):
     warehouse.stage.tables.append(as_staged(monthly_contributions(spark, 0)), "1", LOAD_ORDER)
     assert rows(warehouse.stage.batches(["1"]), "rows", "load_name") == [(MEMBERS, "1")] * SCHEMES
