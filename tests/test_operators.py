@@ -6,11 +6,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from schemewatch.operators import skew
+from schemewatch.operators.batches import SLICE_KEY, rows_of_batches
 from schemewatch.operators.components import connected_components
 from schemewatch.operators.frames import constant_frame, over_all_cores, run_together
 from schemewatch.operators.kmeans import refine_groups
 from schemewatch.operators.ranking import consecutive_runs, numbered
-from tests.support import assert_same_rows, plan_of, rows
+from tests.support import assert_same_rows, plan_of, rows, rows_shuffled
 
 
 @pytest.fixture
@@ -50,6 +51,23 @@ def test_a_lookup_is_broadcast_only_if_it_measures_small(skewed, monkeypatch):
     assert not hinted()
 
 
+@pytest.mark.parametrize("how, key_type", [("inner", "bigint"), ("left_semi", "int"), ("left", "bigint")])
+def test_a_selective_join_equals_a_plain_join(skewed, monkeypatch, how, key_type):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 50)
+    many, lookup = skewed[0], skewed[1].withColumn("key", F.col("key").cast(key_type))
+    joined = skew.lookup_join(many, lookup, ["key"], skew.piece_by_hash("id"), how, selective=True)
+    assert_same_rows(joined, many.join(lookup, "key", how))
+
+
+def test_batches_too_many_to_broadcast_leave_the_other_rows_unshuffled(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 20_000)
+    period = "2024L AS referenceperiodyear", "'May' AS referenceperiod", "timestamp_seconds(id div 10) time_added_to_db"
+    staged = spark.range(200_000).selectExpr("id AS row_id", "string(id div 200) AS entity_id", *period)
+    chosen, found = rows_of_batches(staged, staged.where("row_id % 200 = 0").select(SLICE_KEY)), []
+    assert rows_shuffled(spark, lambda: found.extend(rows(chosen, "row_id"))) < 20_000
+    assert found == [(number,) for number in range(200_000) if number % 200 < 10]
+
+
 @pytest.mark.parametrize("combine", [F.min, F.max, F.sum])
 def test_group_values_equal_a_window(skewed, combine):
     many = skewed[0].where("key IS NOT NULL")
